@@ -1,0 +1,63 @@
+"""Wherever the library takes a rule or a measure, it takes a `Column` or its SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Expression = Column | str
+
+
+def as_column(expression: Expression) -> Column:
+    """The expression as a `Column`. A plain column name is SQL text too."""
+    return F.expr(expression) if isinstance(expression, str) else expression
+
+
+def named(expressions: Mapping[str, Expression]) -> list[Column]:
+    """The expressions under their names, for `select` and `agg`."""
+    return [
+        F.expr(f"{value} AS {quoted(name)}") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
+    ]
+
+
+def derive(rows: DataFrame, /, **expressions: Expression) -> DataFrame:
+    """Add or replace columns in one projection."""
+    return rows.withColumns({name: as_column(value) for name, value in expressions.items()})
+
+
+def project(rows: DataFrame, /, *kept: str, **expressions: Expression) -> DataFrame:
+    """Keep only the listed columns, followed by the computed ones."""
+    return rows.select(*(F.expr(quoted(name)) for name in kept), *named(expressions))
+
+
+def summarize(rows: DataFrame, by: Iterable[str], /, **measures: Expression) -> DataFrame:
+    """One row per group with the given aggregates; exactly one row if `by` is empty."""
+    return rows.groupBy(*map(quoted, by)).agg(*named(measures))
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | bool | float | Decimal | date | None) -> str:
+    """A constant as SQL text."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, float):
+        return f"double('{float(value)!r}')"
+    return str(value)
+
+
+def literal_list(values: Iterable[str | float | Decimal | date]) -> str:
+    """Constants as the right side of `IN`. An empty list matches nothing."""
+    return f"({', '.join(map(literal, values)) or 'NULL'})"

@@ -1,0 +1,121 @@
+"""Geometry for the neighbour join: cutting points into regions that a search can rule out.
+
+The same cuts serve twice. Fitted to a sample, they decide which points Spark shuffles together;
+inside a task, they spare most of the distance computations.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+_CUT_SAMPLE = 1000
+_SMALLEST_SIDE = 0.05
+
+
+@dataclass(frozen=True)
+class Box:
+    """A box along a region's own principal axes, which hugs points that share a category."""
+
+    axes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @staticmethod
+    def around(points: np.ndarray) -> Box:
+        """The box that holds the points."""
+        axes = _spread(points)[1]
+        turned = points @ axes
+        return Box(axes, turned.min(axis=0), turned.max(axis=0))
+
+    def distance(self, points: np.ndarray) -> np.ndarray:
+        """How far each point is from the box, and so at least from anything in it."""
+        turned = points @ self.axes
+        outside = turned - np.clip(turned, self.low, self.high)
+        return np.sqrt(np.einsum("ij,ij->i", outside, outside))
+
+
+@dataclass(frozen=True)
+class Cut:
+    """A plane with a unit normal. Each side is cut further or is a region, known by its number."""
+
+    normal: np.ndarray
+    offset: float
+    below: Cut | int
+    above: Cut | int
+
+
+def cut_regions(points: np.ndarray, size: int) -> tuple[Cut | int, list[np.ndarray]]:
+    """Cut the points into regions of at most `size`, and list the rows in each region."""
+    regions: list[np.ndarray] = []
+
+    def cut(rows: np.ndarray) -> Cut | int:
+        if len(rows) > size:
+            normal, offset = _best_plane(points[rows[:: 1 + len(rows) // _CUT_SAMPLE]])
+            above = points[rows] @ normal > offset
+            if 0 < above.sum() < len(rows):
+                return Cut(normal, offset, cut(rows[~above]), cut(rows[above]))
+        regions.append(rows)
+        return len(regions) - 1
+
+    return cut(np.arange(len(points))), regions
+
+
+def regions_within(
+    cuts: Cut | int, points: np.ndarray, reach: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each region with the rows of the points in it, or within their `reach` of all its planes.
+
+    The caller may lower `reach` between two regions, and the rest of the walk takes account of it.
+    """
+    reach = np.zeros(len(points)) if reach is None else reach
+    pending = [(cuts, np.arange(len(points)))]
+    while pending:
+        node, rows = pending.pop()
+        if not len(rows):
+            continue
+        if isinstance(node, int):
+            yield node, rows
+            continue
+        height = points[rows] @ node.normal - node.offset
+        pending.append((node.above, rows[height > -reach[rows]]))
+        pending.append((node.below, rows[height <= reach[rows]]))
+
+
+def _spread(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The variances of the points along their principal axes, rising, and those axes."""
+    centred = points - points.mean(axis=0)
+    return np.linalg.eigh(centred.T @ centred / len(points))
+
+
+def _best_plane(points: np.ndarray) -> tuple[np.ndarray, float]:
+    """A plane through a gap between the points, or else through the median of their long axis.
+
+    Any plane gives right answers, but one through a gap is rarely within a search's reach. Gaps
+    are sought by two-means from the longest axes. Its later steps are whitened, because the gap
+    between two categories runs where each side is thin, not where the points spread most.
+    """
+    variances, axes = _spread(points)
+    centre = points.mean(axis=0)
+    centred = points - centre
+    whitening = axes / (variances + 0.01 * variances[-1] + 1e-30) @ axes.T
+    best, best_gap = (axes[:, -1], float(np.median(points @ axes[:, -1]))), 0.0
+    for start in axes.T[-3:]:
+        above = centred @ start > 0
+        for step in range(6):
+            if not _SMALLEST_SIDE <= above.mean() <= 1 - _SMALLEST_SIDE:
+                break
+            high, low = centred[above].mean(axis=0), centred[~above].mean(axis=0)
+            normal = whitening @ (high - low) if step >= 2 else high - low
+            normal /= np.linalg.norm(normal)
+            height = centred @ normal
+            upper, lower = high @ normal, low @ normal
+            between = above.mean() * upper**2 + (1 - above.mean()) * lower**2
+            above = height > (upper + lower) / 2
+        else:
+            gap = between / (height.var() - between + 0.1 * variances[-1])
+            if gap > best_gap:
+                best, best_gap = (normal, float(centre @ normal + (upper + lower) / 2)), gap
+    return best
