@@ -1,5 +1 @@
-"""Expressions over one row or one group, all made of Spark built-ins.
-
-Most helpers compose SQL text. It reads like the business rule that it states, and reaches Spark
-in one call where the same tree of `Column` objects would take dozens.
-"""
+"""Expressions over one row or one group, and the NumPy helpers that run inside tasks."""

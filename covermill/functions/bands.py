@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Mapping
 
-from covermill.functions.expressions import literal
+from pyspark.sql import Column
 
+from covermill.functions.columns import Expression, as_column
+from covermill.functions.conditions import first_match
 
-@dataclass(frozen=True)
-class Bands:
-    """Each band runs from its edge, included, to the next edge; the last one has no end."""
+# The lower edge of each band, with its label.
+Bands = Mapping[float, str]
 
-    edges: tuple[float, ...]
-    labels: tuple[str, ...]
 
-    def __post_init__(self) -> None:
-        if not self.edges or len(self.edges) != len(self.labels):
-            raise ValueError("Bands need at least one edge and exactly one label per edge")
-        if any(low >= high for low, high in pairwise(self.edges)):
-            raise ValueError("Band edges must rise")
-
-
-def band(number: str, bands: Bands) -> str:
-    """The label of the band that holds the number; null for null or below the first edge."""
-    cases = [
-        f"WHEN {number} >= {literal(edge)} THEN {literal(label)}"
-        for edge, label in zip(bands.edges, bands.labels, strict=True)
-    ]
-    return f"CASE {' '.join(reversed(cases))} END"
+def band(number: Expression, bands: Bands) -> Column:
+    """The label of the highest edge that the number reaches; null for null or below all edges."""
+    value = as_column(number)
+    return first_match((value >= edge, bands[edge]) for edge in sorted(bands, reverse=True))

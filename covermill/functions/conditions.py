@@ -10,14 +10,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions.expressions import Expression, as_column, literal, quoted
+from covermill.functions.columns import Expression, as_column
 
 
 def holds(condition: Expression) -> Column:
     """The condition, false where it is unknown, so that it can be negated and counted safely."""
-    if isinstance(condition, str):
-        return F.expr(f"coalesce({condition}, false)")
-    return F.coalesce(condition, F.lit(False))
+    return F.coalesce(as_column(condition), F.lit(False))
 
 
 def add_flags(rows: DataFrame, conditions: Mapping[str, Expression]) -> DataFrame:
@@ -30,9 +28,9 @@ def any_of(conditions: Iterable[Expression]) -> Column:
     return holds(reduce(operator.or_, map(as_column, conditions), F.lit(False)))
 
 
-def all_present(columns: Iterable[str]) -> str:
-    """The SQL condition that none of the named columns is null."""
-    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true"
+def all_present(columns: Iterable[str]) -> Column:
+    """True if none of the named columns is null."""
+    return reduce(operator.and_, map(F.isnotnull, columns), F.lit(True))
 
 
 def first_match(cases: Iterable[tuple[Expression, Any]], default: Any = None) -> Column:
@@ -44,14 +42,15 @@ def first_match(cases: Iterable[tuple[Expression, Any]], default: Any = None) ->
     return F.lit(default) if chain is None else chain.otherwise(default)
 
 
-def recode(column: str, mapping: Mapping[Any, Any], default: Any = None) -> Column:
-    """Translate a column through a short dictionary; other values and null give `default`."""
-    cases = [f"WHEN {literal(code)} THEN {literal(value)}" for code, value in mapping.items()]
-    if not cases:
-        return F.expr(literal(default))
-    return F.expr(f"CASE {quoted(column)} {' '.join(cases)} ELSE {literal(default)} END")
+def all_matches(conditions: Mapping[str, Expression]) -> Column:
+    """An array with the names of the conditions that hold."""
+    names = [F.when(as_column(condition), name) for name, condition in conditions.items()]
+    return F.array_compact(F.array(*names))
 
 
-def nulls_last(column: str) -> list[str]:
-    """Sort keys under which, ascending, null comes after every value."""
-    return [f"{quoted(column)} IS NULL", quoted(column)]
+def recode(column: Column | str, mapping: Mapping[Any, Any], default: Any = None) -> Column:
+    """Translate a column through a short dictionary; other values and null give `default`."""
+    if not mapping:
+        return F.lit(default)
+    table = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
+    return F.coalesce(F.try_element_at(table, column), F.lit(default))

@@ -1,10 +1,11 @@
-"""Ages, weeks and month labels, as SQL text. None of them reads the clock."""
+"""Ages, weeks and month labels. None of them reads the clock."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from covermill.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DAYS_PER_YEAR = 365.2425
 
@@ -12,26 +13,26 @@ DAYS_PER_YEAR = 365.2425
 LAUNCH_DAY = date(2022, 12, 12)
 
 
-def years_between(start: str, end: str) -> str:
+def years_between(start: Column | str, end: Column | str) -> Column:
     """Mean Gregorian years from `start` to `end`, unrounded and possibly negative."""
-    return f"(datediff({end}, {start}) / {literal(DAYS_PER_YEAR)})"
+    return F.datediff(end, start) / DAYS_PER_YEAR
 
 
-def whole_years_between(start: str, end: str) -> str:
+def whole_years_between(start: Column | str, end: Column | str) -> Column:
     """`years_between`, rounded down."""
-    return f"int(floor({years_between(start, end)}))"
+    return F.floor(years_between(start, end)).cast("int")
 
 
-def week_number(day: str, origin: date = LAUNCH_DAY) -> str:
+def week_number(day: Column | str, origin: date = LAUNCH_DAY) -> Column:
     """Whole weeks from `origin` to `day`; negative before it."""
-    return f"int(floor(datediff({day}, {literal(origin)}) / 7))"
+    return F.floor(F.datediff(day, F.lit(origin)) / 7).cast("int")
 
 
-def month_ordinal(day: str) -> str:
-    """Months since year 0, so that a difference counts calendar months and ignores days."""
-    return f"(year({day}) * 12 + month({day}) - 1)"
+def month_ordinal(day: Column | str) -> Column:
+    """A count of months, so that a difference of two ignores the days."""
+    return F.year(day) * 12 + F.month(day)
 
 
-def month_label(day: str) -> str:
+def month_label(day: Column | str) -> Column:
     """The month of a date or timestamp as `yyyy-MM`, whatever the session's time zone."""
-    return f"date_format(date({day}), 'yyyy-MM')"
+    return F.date_format(F.to_date(day), "yyyy-MM")

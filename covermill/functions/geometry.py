@@ -11,6 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Distances are rounded to this many decimals before ranking, so that noise doesn't break ties.
+DECIMALS = 6
+_ROUNDING = 10.0**-DECIMALS
+
+_REGION_SIZE = 1024
 _CUT_SAMPLE = 1000
 _SMALLEST_SIDE = 0.05
 
@@ -84,6 +89,82 @@ def regions_within(
         pending.append((node.below, rows[height <= reach[rows]]))
 
 
+def region_of(cuts: Cut | int, points: np.ndarray) -> np.ndarray:
+    """The number of the region that each point lies in."""
+    regions = np.empty(len(points), dtype=np.int32)
+    for region, rows in regions_within(cuts, points):
+        regions[rows] = region
+    return regions
+
+
+def closest(
+    points: np.ndarray, stock: np.ndarray, k: int, limit: np.ndarray | float, slack: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's `k` closest rows of the stock, looking no further than its `limit`.
+
+    Returns their distances, infinite where there are fewer, their row numbers, and the radius
+    within which anything else would have to lie to make the list.
+
+    A list entry is the complex number distance + row × i. NumPy sorts those by real and then by
+    imaginary part, so one sort breaks ties too.
+    """
+    best = np.full((len(points), k), complex(np.inf, 0))
+    radius = np.full(len(points), limit)
+    reach = radius / (1 + slack)
+
+    def visit(region: int, rows: np.ndarray) -> None:
+        rows = rows[boxes[region].distance(points[rows]) <= reach[rows]]
+        for start in range(0, len(rows), _REGION_SIZE):
+            block = rows[start : start + _REGION_SIZE]
+            hit, entries = _within(points[block], stock, regions[region], radius[block], k)
+            block = block[hit]
+            best[block] = np.sort(np.hstack([best[block], entries]), axis=1, kind="stable")[:, :k]
+            radius[block] = np.minimum(radius[block], best[block, -1].real + _ROUNDING)
+            reach[block] = radius[block] / (1 + slack)
+
+    if len(stock):
+        cuts, regions = cut_regions(stock, max(_REGION_SIZE, k))
+        boxes = [Box.around(stock[rows]) for rows in regions]
+        homes = region_of(cuts, points)
+        for region in np.unique(homes):
+            visit(region, np.flatnonzero(homes == region))
+        for region, rows in regions_within(cuts, points, reach):
+            visit(region, rows[homes[rows] != region])
+    return best.real, best.imag.astype(int), radius
+
+
+def _within(
+    points: np.ndarray, stock: np.ndarray, rows: np.ndarray, radius: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The points with any of the stock's `rows` in their radius, and those entries, padded.
+
+    A matrix product screens the pairs. It loses precision on close ones, so it is given a margin,
+    and the few pairs that pass are measured directly.
+    """
+    origin = stock[rows[0]]
+    near, offered = points - origin, stock[rows] - origin
+    own, theirs = np.einsum("ij,ij->i", near, near), np.einsum("ij,ij->i", offered, offered)
+    partial = near @ (-2 * offered.T)
+    partial += theirs
+    margin = 1e-12 * (own + theirs.max())
+    passed = partial <= (radius**2 + margin - own)[:, None]
+
+    crowded = np.flatnonzero(np.count_nonzero(passed, axis=1) > 2 * k)
+    if len(crowded):
+        screened, own, margin = partial[crowded], own[crowded], margin[crowded]
+        kth = np.sqrt(np.partition(screened, k - 1, axis=1)[:, k - 1] + own + margin) + _ROUNDING
+        passed[crowded] = screened <= (kth**2 + margin - own)[:, None]
+
+    point, column = np.divmod(np.flatnonzero(passed), len(rows))
+    apart = points[point] - stock[rows[column]]
+    distances = np.sqrt(np.einsum("ij,ij->i", apart, apart)).round(DECIMALS)
+    hit, first, line = np.unique(point, return_index=True, return_inverse=True)
+    slot = np.arange(len(point)) - first[line]
+    entries = np.full((len(hit), slot.max(initial=0) + 1), complex(np.inf, 0))
+    entries[line, slot] = distances + 1j * rows[column]
+    return hit, entries
+
+
 def _spread(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The variances of the points along their principal axes, rising, and those axes."""
     centred = points - points.mean(axis=0)

@@ -1,74 +1,72 @@
-"""Sums, ratios and number parsing, as SQL text. They behave alike with ANSI mode on or off."""
+"""Sums, ratios and number parsing. They behave alike with ANSI mode on or off."""
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
-from covermill.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from covermill.functions.columns import Expression, as_column
 
 # An optional minus, digits, and at most one decimal point or comma followed by digits.
 _DECIMAL_TEXT = r"\A-?[0-9]+([.,][0-9]+)?\z"
 
 
-def total(amount: str, where: str | None = None) -> str:
-    """Aggregate: the sum as a double, 0 if there is nothing to add.
+def total(amount: Expression, where: Expression | None = None) -> Column:
+    """Aggregate: the sum over the rows that meet a condition, 0 if there is nothing to add.
 
-    Decimals are added as decimals and converted afterwards, so money stays exact to the cent.
+    Counts stay whole numbers and money stays a decimal, exact to the cent.
     """
-    return f"coalesce(double(sum({_only(amount, where)})), 0D)"
+    value = as_column(amount)
+    return F.coalesce(F.sum(value if where is None else F.when(as_column(where), value)), F.lit(0))
 
 
-def tally(count: str, where: str | None = None) -> str:
-    """Aggregate: the sum of counts made earlier, 0 if there is nothing to add."""
-    return f"coalesce(sum({_only(count, where)}), 0L)"
+def totals(names: Iterable[str], where: Expression | None = None) -> list[Column]:
+    """Aggregates: the `total` of each column, under its own name."""
+    return [total(name, where).alias(name) for name in names]
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: Expression, denominator: Expression) -> Column:
     """A division in doubles that gives null for a zero denominator."""
-    return f"try_divide(double({numerator}), double({denominator}))"
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator))
 
 
-def share(part: str, whole: str) -> str:
+def share(part: Expression, whole: Expression) -> Column:
     """`part` over `whole`, 0 where there is no whole."""
-    return f"coalesce({ratio(part, whole)}, 0D)"
+    return F.coalesce(ratio(part, whole), F.lit(0.0))
 
 
-def whole_percent(part: str, whole: str) -> str:
+def whole_percent(part: Expression, whole: Expression) -> Column:
     """A percentage of two counts as a whole number, exact halves going to the even one."""
-    return f"bigint(rint({ratio(f'100 * ({part})', whole)}))"
+    return F.rint(ratio(100 * as_column(part), whole)).cast("bigint")
 
 
-def sum_present(numbers: Iterable[str]) -> str:
+def sum_present(numbers: Iterable[Column | str]) -> Column:
     """The sum across one row, nulls counting as 0."""
-    return "(" + " + ".join(f"coalesce({number}, 0)" for number in numbers) + ")"
+    zero = F.lit(0)
+    return reduce(operator.add, (F.coalesce(number, zero) for number in numbers), zero)
 
 
-def finite(number: str) -> str:
+def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return _only(number, f"abs({number}) < double('inf')")
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def parse_decimal(text: str, data_type: str = "double") -> str:
+def parse_decimal(text: Column | str, data_type: str = "double") -> Column:
     """Read a number written with a decimal point or comma; anything else gives null."""
-    return _only(
-        f"try_cast(replace(trim({text}), ',', '.') AS {data_type})",
-        f"trim({text}) RLIKE {literal(_DECIMAL_TEXT)}",
-    )
-
-
-def double_array(values: Iterable[float]) -> str:
-    """An array literal of finite doubles."""
-    return f"cast(array({', '.join(f'{float(value)!r}D' for value in values)}) AS array<double>)"
+    trimmed = F.trim(text)
+    number = F.replace(trimmed, F.lit(","), F.lit(".")).try_cast(data_type)
+    return F.when(trimmed.rlike(_DECIMAL_TEXT), number)
 
 
-def stable_uniform(key: str, seed: int) -> str:
+def stable_uniform(key: str, seed: int) -> Column:
     """A number in [0, 1) that looks random but depends on the key and the seed alone.
 
     MD5 is used so that any other tool can draw the same number for a key.
     """
-    digest = f"md5(concat('{int(seed)}:', string({key})))"
-    return f"(bigint(conv(substr({digest}, 1, 8), 16, 10)) / {2**32}D)"
-
-
-def _only(value: str, condition: str | None) -> str:
-    return value if condition is None else f"if({condition}, {value}, NULL)"
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32

@@ -9,7 +9,8 @@ import pyarrow as pa
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as one row per list."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy(zero_copy_only=False).reshape(len(whole), -1)
+    values = whole.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(whole), len(values) // len(whole))
 
 
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:

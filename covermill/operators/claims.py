@@ -3,44 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from covermill.functions.conditions import all_present
+from covermill.functions.columns import aliased
+from covermill.functions.conditions import holds
 from covermill.functions.dates import month_label, month_ordinal
-from covermill.functions.expressions import derive, literal, literal_list, project, summarize
-from covermill.functions.numbers import tally, total
+from covermill.functions.numbers import ratio, total, totals
 from covermill.operators.joins import lookup
-from covermill.operators.ledger import label_months
-from covermill.operators.periods import Calendar
+from covermill.operators.periods import Calendar, label_months
 from covermill.operators.policies import SEGMENT
+from covermill.operators.reshape import decimals_as_doubles
+from covermill.workspace import materialize
 
-# Codes of the claims system.
-OPEN_STATUS = "OUVERT"
-CLOSED_PHASE = "CLOTURE"
-MATERIAL_NATURE = "MATÉRIEL"
-INJURY_NATURES = ("CORPOREL", "MAT/CORP")
-GLASS_ACCIDENTS = ("BRIS DE GLACE REMPLACÉ", "BRIS DE GLACE RÉPARÉ")
-
-IS_OPEN = f"status = {literal(OPEN_STATUS)}"
 LOSS_DATE = "coalesce(claim_date, date_opened)"
 
-# The kinds of claim in the accounts: which claims count, and whether their reserve is reported.
-# Out of prudence, a claim counts as bodily injury unless it is known to be material damage only.
-_KINDS = {
-    "claim": ("true", True),
-    "closed": (f"phase = {literal(CLOSED_PHASE)}", False),
-    "injury": (f"nature IS DISTINCT FROM {literal(MATERIAL_NATURE)}", True),
-    "glass": (f"accident_type IN {literal_list(GLASS_ACCIDENTS)}", False),
+# Kinds of claim, in the codes of the claims system. Out of prudence, the accounts count a claim as
+# bodily injury unless it is known to be material damage only.
+IS_OPEN = "status = 'OUVERT'"
+HAS_KNOWN_INJURY = "nature IN ('CORPOREL', 'MAT/CORP')"
+ACCOUNTED_KINDS = {
+    "claim": "true",
+    "closed": "phase = 'CLOTURE'",
+    "injury": "nature IS DISTINCT FROM 'MATÉRIEL'",
+    "glass": "accident_type IN ('BRIS DE GLACE REMPLACÉ', 'BRIS DE GLACE RÉPARÉ')",
 }
+_KINDS_WITH_RESERVE = ("claim", "injury")
 
 
 def claims_with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Every claim with its `loss_date`, whether a policy `matched`, and that policy's columns."""
     marked = policies.withColumn("matched", F.lit(True))
     joined = lookup(claims, marked, {"policy_name": "policy_number"})
-    return derive(joined, loss_date=LOSS_DATE, matched="matched IS NOT NULL")
+    return joined.withColumns({"loss_date": F.expr(LOSS_DATE), "matched": holds("matched")})
 
 
 def claims_by_month(
@@ -50,47 +47,77 @@ def claims_by_month(
 
     Every segment that has any claim gets every calendar month, with zeros where nothing happened.
     """
-    measures: dict[str, str] = {}
-    for kind, (condition, with_reserve) in _KINDS.items():
-        measures[f"{kind}_count"] = f"count_if({condition})"
+    measures = {}
+    for kind, condition in ACCOUNTED_KINDS.items():
+        measures[f"{kind}_count"] = F.count_if(F.expr(condition))
         measures[f"{kind}_cost"] = total("total_cost", condition)
-        if with_reserve:
+        if kind in _KINDS_WITH_RESERVE:
             measures[f"{kind}_reserve"] = total("reserved", condition)
 
-    dated = derive(claims.where(all_present(by)), loss_month=calendar.month_of("loss_date"))
-    occurred = summarize(dated, ["loss_month", *by], **measures)
-    dense = summarize(
-        derive(occurred, month=calendar.every_month()),
-        ["month", *by],
-        **{
-            name: (tally if name.endswith("_count") else total)(name, "loss_month = month")
-            for name in measures
-        },
+    occurred = (
+        claims.dropna(subset=list(by))
+        .groupBy(calendar.month_of("loss_date").alias("loss_month"), *by)
+        .agg(*aliased(measures))
+    )
+    dense = (
+        decimals_as_doubles(occurred)
+        .withColumn("month", calendar.every_month())
+        .groupBy("month", *by)
+        .agg(*totals(measures, "loss_month = month"))
     )
     return label_months(dense, calendar)
 
 
 def reporting_triangle(claims: DataFrame) -> DataFrame:
     """Claims by loss month and by the calendar months that passed before they were opened."""
-    delayed = project(
-        claims.where("date_opened IS NOT NULL"),
-        "total_cost",
-        loss_month=month_label(LOSS_DATE),
-        delay_months=f"greatest({month_ordinal('date_opened')} - {month_ordinal(LOSS_DATE)}, 0)",
-    )
-    cells = summarize(
-        delayed,
-        ["loss_month", "delay_months"],
-        claim_count="count(*)",
-        claim_cost="coalesce(sum(total_cost), 0)",
+    loss_date = F.expr(LOSS_DATE)
+    delay = F.greatest(month_ordinal("date_opened") - month_ordinal(loss_date), F.lit(0))
+    cells = (
+        claims.where("date_opened IS NOT NULL")
+        .groupBy(month_label(loss_date).alias("loss_month"), delay.alias("delay_months"))
+        .agg(F.count("*").alias("claim_count"), total("total_cost").alias("claim_cost"))
     )
     # A loss month has one row per delay, however many claims it holds.
     loss_month = Window.partitionBy("loss_month")
     so_far = loss_month.orderBy("delay_months")
     count_to_date = F.sum("claim_count").over(so_far)
-    return derive(
-        cells,
-        count_to_date=count_to_date,
-        cost_to_date=F.sum("claim_cost").over(so_far),
-        reported_share=count_to_date / F.sum("claim_count").over(loss_month),
+    return cells.withColumns(
+        {
+            "count_to_date": count_to_date,
+            "cost_to_date": F.sum("claim_cost").over(so_far),
+            "reported_share": count_to_date / F.sum("claim_count").over(loss_month),
+        }
+    )
+
+
+def unreported_claims(claims: DataFrame, as_of: date) -> DataFrame:
+    """Per loss month, the claims still to be reported after `as_of`, by the chain-ladder method.
+
+    From one month of delay to the next, a loss month is expected to grow as the older ones did
+    together. `as_of` should be a month's last day, or the latest month looks too quiet.
+    """
+    loss_date, today = F.expr(LOSS_DATE), F.lit(as_of)
+    known = claims.where((F.col("date_opened") <= today) & (loss_date <= today))
+    age = month_ordinal(today) - month_ordinal(F.to_date("loss_month", "yyyy-MM"))
+    triangle = materialize(reporting_triangle(known).withColumn("age_months", age))
+
+    # Each cell counts once for every step of delay that its loss month has reached.
+    steps = triangle.withColumn("step", F.expr("explode(sequence(0, age_months))"))
+    growth = ratio(
+        total("claim_count", "step < age_months AND delay_months <= step + 1"),
+        total("claim_count", "step < age_months AND delay_months <= step"),
+    )
+    factors = (
+        steps.groupBy("step")
+        .agg(F.coalesce(growth, F.lit(1.0)).alias("growth"))
+        .select("step", F.product("growth").over(Window.orderBy(F.desc("step"))).alias("factor"))
+    )
+    months = triangle.groupBy("loss_month", "age_months").agg(F.sum("claim_count").alias("seen"))
+    return lookup(months, factors, {"age_months": "step"}).selectExpr(
+        "loss_month",
+        "age_months",
+        "seen AS reported_claims",
+        "factor AS development_factor",
+        "seen * factor AS ultimate_claims",
+        "seen * (factor - 1) AS unreported_claims",
     )

@@ -8,22 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions.conditions import add_flags, nulls_last
-from covermill.functions.expressions import derive, summarize
+from covermill.functions.conditions import holds
 from covermill.functions.numbers import ratio
 from covermill.operators.joins import lookup
-from covermill.operators.ordering import distinct_on, first_by, preceding_totals
+from covermill.operators.ordering import distinct_on, first_by, nulls_last, preceding_totals
 from covermill.operators.policies import IS_BOUND
 
-# How to find each end of a history. Undated quotes lose either way, and ties go to the lowest
-# job number, whose bitwise complement is the highest.
-_ENDS = {
-    "first": {"order": [*nulls_last("submission_created_at"), "job_number"], "last": False},
-    "last": {"order": ["submission_created_at", "~job_number"], "last": True},
-}
+ENDS = ("first", "last")
 
 _COHORT_COUNTS = {
     "accounts": "true",
@@ -36,11 +30,11 @@ _COHORT_COUNTS = {
 
 def pick_quote(submissions: DataFrame, key: str = "account_id", which: str = "first") -> DataFrame:
     """The "first" or "last" quote of each non-null key, with all its columns."""
-    return distinct_on(submissions.where(F.isnotnull(key)), [key], **_ENDS[which])
+    return distinct_on(submissions.dropna(subset=[key]), [key], _order(which), which == "last")
 
 
 def attribute_conversion(
-    quotes: DataFrame, carry: Sequence[str] = (), which: Sequence[str] = ("first", "last")
+    quotes: DataFrame, carry: Sequence[str] = (), which: Sequence[str] = ENDS
 ) -> DataFrame:
     """One row per account and end of its history (`which`): that quote and the account's binding.
 
@@ -48,26 +42,28 @@ def attribute_conversion(
     binding is the bound submission with the earliest bind date. `bind_delay` counts days from
     the quote to it, and is negative if the account went on asking after it bound.
     """
-    taken = ["job_number", "quote_day", "viewed", *carry]
-    binding = first_by(["bind_date", "total_premium_rpt"], [*nulls_last("bind_date"), "job_number"])
-    accounts = summarize(
-        quotes.where("account_id IS NOT NULL"),
-        ["account_id"],
-        **{f"{end}_quote": first_by(taken, **_ENDS[end]) for end in which},
-        binding=f"{binding} FILTER (WHERE bound)",
+    taken = list(dict.fromkeys(["job_number", "quote_day", "viewed", *carry]))
+    binding = first_by(
+        ["bind_date", "total_premium_rpt"], [*nulls_last("bind_date"), "job_number"], where="bound"
     )
-    pairs = ", ".join(f"'{end}', {end}_quote" for end in which)
-    ends = accounts.selectExpr("*", f"stack({len(which)}, {pairs}) AS (which, quote)")
-    credited = ends.selectExpr(
-        "account_id",
-        "which",
-        "quote.*",
-        "binding IS NOT NULL AS account_bound",
-        "datediff(binding.bind_date, quote.quote_day) AS bind_delay",
-        "binding",
+    chosen = [F.struct(F.lit(end), first_by(taken, _order(end), end == "last")) for end in which]
+    delay = F.datediff("binding.bind_date", "quote.quote_day")
+    return (
+        quotes.where("account_id IS NOT NULL")
+        .groupBy("account_id")
+        .agg(F.array(*chosen).alias("ends"), binding.alias("binding"))
+        .select("account_id", "binding", F.inline("ends").alias("which", "quote"))
+        .select(
+            "account_id",
+            "which",
+            "quote.*",
+            F.isnotnull("binding").alias("account_bound"),
+            delay.alias("bind_delay"),
+            holds(delay == 0).alias("bound_0"),
+            holds(delay <= 3).alias("bound_3"),
+            F.col("binding.total_premium_rpt").alias("bound_premium"),
+        )
     )
-    timed = add_flags(credited, {"bound_0": "bind_delay = 0", "bound_3": "bind_delay <= 3"})
-    return derive(timed, bound_premium="double(binding.total_premium_rpt)").drop("binding")
 
 
 def cohort_conversion(attributed: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -76,50 +72,68 @@ def cohort_conversion(attributed: DataFrame, by: Sequence[str]) -> DataFrame:
     The price shown belongs to the chosen quote but the binding to the account, so a conversion
     rate can exceed 1.
     """
-    counts = {name: f"count_if({test})" for name, test in _COHORT_COUNTS.items()}
-    return derive(
-        summarize(attributed, by, **counts),
-        footprint=ratio("viewed", "accounts"),
-        conversion_rate=ratio("bound", "viewed"),
-        conversion_0=ratio("bound_0", "viewed"),
-        conversion_3=ratio("bound_3", "viewed"),
-    )
+    counts = [F.count_if(F.expr(test)).alias(name) for name, test in _COHORT_COUNTS.items()]
+    rates = {
+        "footprint": ratio("viewed", "accounts"),
+        "conversion_rate": ratio("bound", "viewed"),
+        "conversion_0": ratio("bound_0", "viewed"),
+        "conversion_3": ratio("bound_3", "viewed"),
+    }
+    return attributed.groupBy(*by).agg(*counts).withColumns(rates)
 
 
 def first_last_comparison(attributed: DataFrame) -> DataFrame:
     """Daily cohorts by first quote, beside the rates of accounts whose last quote fell that day."""
-    cohorts = cohort_conversion(attributed.where("quote_day IS NOT NULL"), ["quote_day", "which"])
 
-    def of(which: str, column: str) -> str:
-        return f"max(if(which = '{which}', {column}, NULL))"
-
-    return summarize(
-        cohorts,
-        ["quote_day"],
-        **{name: of("first", name) for name in _COHORT_COUNTS},
-        footprint_first=of("first", "footprint"),
-        conversion_first=of("first", "conversion_rate"),
-        conversion_first_0=of("first", "conversion_0"),
-        conversion_first_3=of("first", "conversion_3"),
-        footprint_last=of("last", "footprint"),
-        conversion_last=of("last", "conversion_rate"),
-    ).where("accounts IS NOT NULL")
+    def of(which: str, column: str) -> Column:
+        return F.max(F.when(F.col("which") == which, F.col(column)))
+
+    return (
+        cohort_conversion(attributed.where("quote_day IS NOT NULL"), ["quote_day", "which"])
+        .groupBy("quote_day")
+        .agg(
+            *(of("first", name).alias(name) for name in _COHORT_COUNTS),
+            of("first", "footprint").alias("footprint_first"),
+            of("first", "conversion_rate").alias("conversion_first"),
+            of("first", "conversion_0").alias("conversion_first_0"),
+            of("first", "conversion_3").alias("conversion_first_3"),
+            of("last", "footprint").alias("footprint_last"),
+            of("last", "conversion_rate").alias("conversion_last"),
+        )
+        .where("accounts IS NOT NULL")
+    )
 
 
 def duplicate_rows(rows: DataFrame, key: Sequence[str], count: str = "copies") -> DataFrame:
     """All rows whose non-null key occurs more than once, with that number in the column `count`."""
-    repeated = summarize(rows, key, **{count: "count(*)"}).where(F.col(count) > 1)
+    repeated = rows.groupBy(*key).agg(F.count("*").alias(count)).where(F.col(count) > 1)
     return lookup(rows, repeated, key, "inner")
 
 
 def repeat_bindings(submissions: DataFrame) -> DataFrame:
-    """The bound submissions of accounts that bound more than once, numbered by time."""
-    shown = ["job_number", "account_id", "policy_number", "bind_date", "total_premium_rpt"]
-    bound = submissions.where(IS_BOUND).select(*shown, "submission_created_at")
-    numbered = preceding_totals(
-        duplicate_rows(bound, ["account_id"], "bound_count"),
-        ["account_id"],
-        [F.asc_nulls_last("submission_created_at"), "job_number"],
-        earlier=("sum", "1L"),
+    """The bound submissions of accounts that bound more than once, with their `bound_count`."""
+    bound = submissions.where(IS_BOUND).select(
+        "job_number",
+        "account_id",
+        "submission_created_at",
+        "policy_number",
+        "bind_date",
+        "total_premium_rpt",
     )
-    return numbered.selectExpr(*shown, "bound_count", "coalesce(earlier, 0) + 1 AS bound_order")
+    return duplicate_rows(bound, ["account_id"], "bound_count")
+
+
+def number_bindings(bindings: DataFrame) -> DataFrame:
+    """Add `bound_order`, which numbers each account's bindings from 1 by the time of the quote."""
+    by_time = [F.asc_nulls_last("submission_created_at"), "job_number"]
+    counted = preceding_totals(bindings, ["account_id"], by_time, {"bound_order": F.lit(1)})
+    return counted.withColumn("bound_order", F.col("bound_order") + 1)
+
+
+def _order(which: str) -> list[Column]:
+    """Undated quotes lose at either end, and ties go to the lowest job number."""
+    if which == "first":
+        return [*nulls_last("submission_created_at"), F.col("job_number")]
+    if which == "last":
+        return [F.col("submission_created_at"), F.bitwise_not("job_number")]
+    raise ValueError(f"Unknown end {which!r}: use 'first' or 'last'")

@@ -9,19 +9,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive, literal, project, quoted, summarize
-from covermill.functions.numbers import tally, whole_percent
+from covermill.functions.columns import aliased
+from covermill.functions.numbers import totals, whole_percent
 from covermill.operators.funnel import TOTAL
 from covermill.operators.quotes import RISK_BANDS, created_on, funnel_flags, risk_bands
-from covermill.sources.tables import literal_rows
+from covermill.operators.reshape import also_under, literal_rows, melt_measures
 
 # Each dimension, with the categories that are listed even when they are empty.
 DIMENSIONS: Mapping[str, Sequence[str]] = {
     "policy_risk_profile": (),
-    **{name: bands.labels for name, (_, bands) in RISK_BANDS.items()},
+    **{name: tuple(bands.values()) for name, (_, bands) in RISK_BANDS.items()},
 }
 
 _CHANNELS = ("organic", "campaign", "total")
@@ -42,62 +42,58 @@ def two_day_counts(
     total over its non-null categories. `position` orders the rows of a dimension for reading.
     """
     counts = {
-        f"{stage}_{number}": f"count_if({test} AND quote_day = {literal(day)})"
+        f"{stage}_{number}": F.count_if(F.expr(test) & (F.col("quote_day") == day))
         for stage, test in _STAGES.items()
         for number, day in zip(_DAYS, days, strict=True)
     }
-    categories = ", ".join(f"{literal(name)}, string({quoted(name)})" for name in dimensions)
-    quotes = risk_bands(funnel_flags(created_on(submissions, *days))).selectExpr(
-        "quote_day",
-        "viewed",
-        "contract",
-        "CASE WHEN NOT is_from_aggregator THEN 'organic'"
-        f" WHEN is_from_aggregator AND utm_campaign = {literal(campaign)} THEN 'campaign'"
-        " END AS channel",
-        f"stack({len(dimensions)}, {categories}) AS (dimension, category)",
+    from_site = F.col("is_from_aggregator")
+    in_campaign = from_site & (F.col("utm_campaign") == campaign)
+    quotes = risk_bands(funnel_flags(created_on(submissions, *days))).withColumn(
+        "channel", F.when(~from_site, "organic").when(in_campaign, "campaign")
     )
-    cells = summarize(quotes.where("category IS NOT NULL"), _KEY[:3], **counts)
-    cells = derive(cells, channel="explode(array(channel, 'total'))").where("channel IS NOT NULL")
-    cells = derive(cells, is_total="explode(array(false, true))")
-    cells = derive(cells, category=f"if(is_total, {literal(TOTAL)}, category)")
-    return summarize(
-        cells.unionByName(_skeleton(submissions, dimensions), allowMissingColumns=True),
-        _KEY,
-        position="coalesce(max(position), -1)",
-        **{name: tally(name) for name in counts},
+    facts = ["channel", "quote_day", "viewed", "contract"]
+    cells = (
+        melt_measures(quotes, facts, dimensions, "dimension", "category", "string")
+        .where("category IS NOT NULL")
+        .groupBy("channel", "dimension", "category")
+        .agg(*aliased(counts))
+    )
+    return (
+        also_under(cells, "channel", "total")
+        .where("channel IS NOT NULL")
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .withColumn("category", F.when(F.col("is_total"), TOTAL).otherwise(F.col("category")))
+        .unionByName(_skeleton(submissions.sparkSession, dimensions), allowMissingColumns=True)
+        .groupBy(*_KEY)
+        .agg(F.max("position").alias("position"), *totals(counts))
     )
 
 
 def footprint_conversion(counts: DataFrame) -> DataFrame:
     """From `two_day_counts`: volume, the share shown a price, and contracts per price shown."""
-    return project(
-        counts,
+    return counts.select(
         *_KEY,
         "position",
-        **{f"quotes_{n}": f"quote_{n}" for n in _DAYS},
-        **{f"footprint_{n}": whole_percent(f"viewed_{n}", f"quote_{n}") for n in _DAYS},
-        **{f"conversion_{n}": whole_percent(f"contract_{n}", f"viewed_{n}") for n in _DAYS},
+        *(F.col(f"quote_{n}").alias(f"quotes_{n}") for n in _DAYS),
+        *(whole_percent(f"viewed_{n}", f"quote_{n}").alias(f"footprint_{n}") for n in _DAYS),
+        *(whole_percent(f"contract_{n}", f"viewed_{n}").alias(f"conversion_{n}") for n in _DAYS),
     )
 
 
 def mix_distribution(counts: DataFrame) -> DataFrame:
     """From `two_day_counts`: each category's share of quotes, prices shown and contracts."""
-    names = {f"{stage}_share_{n}": f"{stage}_{n}" for stage in _STAGES for n in _DAYS}
-    # A dimension has one row per category by now.
+    # A dimension has one row per category by now, and its total is the largest.
     dimension = Window.partitionBy("channel", "dimension")
-    totals = {f"all_{count}": F.max(count).over(dimension) for count in names.values()}
-    return project(
-        counts.withColumns(totals),
-        *_KEY,
-        "position",
-        **{
-            name: f"if(is_total, 100L, {whole_percent(count, f'all_{count}')})"
-            for name, count in names.items()
-        },
-    )
+    names = {f"{stage}_share_{n}": f"{stage}_{n}" for stage in _STAGES for n in _DAYS}
+    whole = F.when(F.col("is_total"), 100)
+    shares = {
+        name: whole.otherwise(whole_percent(count, F.max(count).over(dimension)))
+        for name, count in names.items()
+    }
+    return counts.select(*_KEY, "position", *aliased(shares))
 
 
-def _skeleton(submissions: DataFrame, dimensions: Mapping[str, Sequence[str]]) -> DataFrame:
+def _skeleton(spark: SparkSession, dimensions: Mapping[str, Sequence[str]]) -> DataFrame:
     rows = [
         (channel, dimension, category, position == len(declared), position)
         for channel in _CHANNELS
@@ -105,4 +101,4 @@ def _skeleton(submissions: DataFrame, dimensions: Mapping[str, Sequence[str]]) -
         for position, category in enumerate([*declared, TOTAL])
     ]
     columns = "channel string, dimension string, category string, is_total boolean, position int"
-    return literal_rows(submissions.sparkSession, rows, columns)
+    return literal_rows(spark, rows, columns)

@@ -3,34 +3,36 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
 
 from covermill.errors import ControlError
-from covermill.functions.expressions import Expression, summarize
+from covermill.functions.columns import Expression, aliased
 from covermill.operators.reshape import stack_tables
 
 logger = logging.getLogger(__name__)
 
 
-def control_totals(stages: Mapping[str, DataFrame], /, **measures: Expression) -> DataFrame:
+def control_totals(
+    stages: Mapping[str, DataFrame], measures: Mapping[str, Expression]
+) -> DataFrame:
     """One row per named `stage` with the same aggregates over each.
 
     These are real aggregations rather than observed metrics, which count rows twice when a lost
     executor's work is redone and would then raise false alarms.
     """
-    totals = {name: summarize(rows, [], **measures) for name, rows in stages.items()}
-    return stack_tables(totals, "stage")
+    aggregates = aliased(measures)
+    return stack_tables({name: rows.agg(*aggregates) for name, rows in stages.items()}, "stage")
 
 
-def require_unchanged(totals: DataFrame, measures: Sequence[str]) -> list[Row]:
+def require_unchanged(totals: DataFrame, measures: Iterable[str]) -> dict[str, Row]:
     """Log `control_totals` and return them; raise `ControlError` if a listed measure varies."""
-    stages = totals.collect()
-    for stage in stages:
+    stages = {stage["stage"]: stage for stage in totals.collect()}
+    for stage in stages.values():
         logger.info("Control totals: %s", stage.asDict())
     for measure in measures:
-        values = {stage["stage"]: stage[measure] for stage in stages}
+        values = {name: stage[measure] for name, stage in stages.items()}
         if len(set(values.values())) > 1:
             raise ControlError(f"{measure} changed between steps: {values}")
     return stages

@@ -5,15 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covermill.functions.conditions import all_present
-from covermill.functions.expressions import derive, literal, project, quoted, summarize
-from covermill.functions.numbers import double_array
+from covermill.functions.columns import Expression, aliased, as_column
 from covermill.operators.joins import lookup
 from covermill.operators.ordering import preceding_totals
-from covermill.sources.workspace import materialize
+from covermill.workspace import materialize
 
 QUARTILES: Mapping[str, float] = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -26,13 +24,16 @@ def frequency_table(
     rows: DataFrame, columns: Sequence[str], count: str = "count", keep_nulls: bool = True
 ) -> DataFrame:
     """The number of rows with each combination of values, in the column named by `count`."""
-    counted = rows if keep_nulls else rows.where(all_present(columns))
-    return summarize(counted, columns, **{count: "count(*)"})
+    counted = rows if keep_nulls else rows.dropna(subset=list(columns))
+    return counted.groupBy(*columns).agg(F.count("*").alias(count))
 
 
-def crosstab_counts(rows: DataFrame, by: Sequence[str], cells: Mapping[str, str]) -> DataFrame:
-    """One row per group and one count per named SQL condition. An empty cell is null."""
-    return summarize(rows, by, **{name: f"sum(if({test}, 1L, NULL))" for name, test in cells.items()})
+def crosstab_counts(
+    rows: DataFrame, by: Sequence[Column | str], cells: Mapping[str, Expression]
+) -> DataFrame:
+    """One row per group and one count per named condition. An empty cell is null."""
+    counts = {name: F.sum(F.when(as_column(test), 1)) for name, test in cells.items()}
+    return rows.groupBy(*by).agg(*aliased(counts))
 
 
 def describe_by(
@@ -43,30 +44,36 @@ def describe_by(
     Spark's own exact percentile holds all values of a group in one task. Here the distinct values
     are ranked across the cluster, and only those next to a wanted rank contribute to the answer.
     """
-    values = project(rows, *by, _value=f"double({quoted(column)})")
-    counted = summarize(values, [*by, "_value"], _copies="count(_value)")
-    ranked = preceding_totals(counted, by, ["_value"], _before=("sum", "_copies"))
-    sizes = summarize(
-        ranked, by, n="sum(_copies)", mean_value="try_divide(sum(_copies * _value), sum(_copies))"
+    value, copies, before, size = map(F.col, ("_value", "_copies", "_before", "n"))
+    counted = (
+        rows.select(*by, F.col(column).cast("double").alias("_value"))
+        .groupBy(*by, "_value")
+        .agg(F.count(value).alias("_copies"))
+    )
+    ranked = preceding_totals(counted, by, ["_value"], {"_before": copies})
+    sizes = ranked.groupBy(*by).agg(
+        F.sum(copies).alias("n"), F.try_divide(F.sum(copies * value), F.sum(copies)).alias("_mean")
     )
 
-    def value_at(rank: str) -> str:
-        start = "coalesce(_before, 0)"
-        return f"max(if({rank} >= {start} AND {rank} < {start} + _copies, _value, NULL))"
-
-    def quantile(fraction: float) -> str:
-        place = f"({literal(float(fraction))} * (n - 1))"
-        low, high = value_at(f"floor{place}"), value_at(f"ceil{place}")
-        return f"{low} + ({place} - floor{place}) * ({high} - {low})"
-
-    return summarize(
-        _with_group_facts(ranked, sizes, by),
-        [*by, "n"],
-        mean_value="max(mean_value)",
-        std_value="if(n > 1, sqrt(sum(_copies * pow(_value - mean_value, 2)) / (n - 1)), NULL)",
-        min_value="min(_value)",
-        **{name: quantile(fraction) for name, fraction in quantiles.items()},
-        max_value="max(_value)",
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(rank < before + copies, value))
+
+    def quantile(fraction: float) -> Column:
+        place = (size - 1) * float(fraction)
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        return low + (place - F.floor(place)) * (high - low)
+
+    squares = F.sum(copies * (value - F.col("_mean")) ** 2)
+    return (
+        _with_group_facts(ranked, sizes, by)
+        .groupBy(*by, "n")
+        .agg(
+            F.max("_mean").alias("mean_value"),
+            F.sqrt(F.try_divide(squares, size - 1)).alias("std_value"),
+            F.min(value).alias("min_value"),
+            *(quantile(fraction).alias(name) for name, fraction in quantiles.items()),
+            F.max(value).alias("max_value"),
+        )
     )
 
 
@@ -78,22 +85,18 @@ def approximate_quantiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Each group's count `n` and, from a mergeable sketch, a value near each quantile's rank."""
-    fractions, accuracy = double_array(quantiles.values()), math.ceil(1 / rank_error)
-    sketched = summarize(
-        rows.where(all_present([column])),
-        by,
-        n="count(*)",
-        found=f"percentile_approx(double({quoted(column)}), {fractions}, {accuracy})",
+    found = F.percentile_approx(
+        F.col(column).cast("double"), list(quantiles.values()), math.ceil(1 / rank_error)
     )
-    picks = {name: f"found[{place}]" for place, name in enumerate(quantiles)}
-    return project(sketched, *by, "n", **picks)
+    picks = {name: found[place] for place, name in enumerate(quantiles)}
+    return rows.dropna(subset=[column]).groupBy(*by).agg(F.count("*").alias("n"), *aliased(picks))
 
 
 def histogram(
     rows: DataFrame,
-    axes: Mapping[str, str],
+    axes: Mapping[str, Expression],
     bins: int,
-    counts: Mapping[str, str],
+    counts: Mapping[str, Expression],
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Counts in the occupied cells of equal-width bins, in one dimension or several.
@@ -101,40 +104,51 @@ def histogram(
     `axes` maps the name of a bin column to the number that it cuts, and `counts` maps the name of
     a count to its condition. Bins are numbered from 0 and span the group's own range, which is
     returned as `<axis>_min` and `<axis>_max`; the largest value falls in the last bin.
+
+    Equal points are counted first, so the input is read once although the range is needed too.
     """
-    numbers = {f"_{axis}": f"double({number})" for axis, number in axes.items()}
-    points = derive(rows, **numbers).where(all_present(numbers))
-    limits = {f"{axis}_{end}": f"{end}(_{axis})" for axis in axes for end in ("min", "max")}
-    binned = derive(
-        _with_group_facts(points, summarize(points, by, **limits), by),
-        **{
-            axis: f"if(_{axis} = {axis}_max, {bins - 1}, int(least({bins - 1},"
-            f" floor({bins} * (_{axis} - {axis}_min) / ({axis}_max - {axis}_min)))))"
-            for axis in axes
-        },
+    numbers = {axis: as_column(number).cast("double") for axis, number in axes.items()}
+    points = materialize(
+        rows.groupBy(*by, *aliased(numbers))
+        .agg(*(F.count_if(as_column(test)).alias(name) for name, test in counts.items()))
+        .dropna(subset=list(axes))
+    )
+    limits = {
+        f"{axis}_{end}": extreme(axis)
+        for axis in axes
+        for end, extreme in (("min", F.min), ("max", F.max))
+    }
+
+    def bin_of(axis: str) -> Column:
+        low, high = F.col(f"{axis}_min"), F.col(f"{axis}_max")
+        place = F.floor(F.try_divide(bins * (F.col(axis) - low), high - low))
+        return F.least(place, F.lit(bins - 1)).cast("int")
+
+    return (
+        _with_group_facts(points, points.groupBy(*by).agg(*aliased(limits)), by)
+        .groupBy(*by, *(bin_of(axis).alias(axis) for axis in axes), *limits)
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
-    tallies = {name: f"count_if({test})" for name, test in counts.items()}
-    return summarize(binned, [*by, *axes, *limits], **tallies)
 
 
 def full_histogram(
     rows: DataFrame, column: str, bins: int, by: Sequence[str] = (), count: str = "count"
 ) -> DataFrame:
     """Every bin of a one-dimensional `histogram`, empty ones included, with its edges."""
-    occupied = histogram(rows, {"bin": quoted(column)}, bins, {"_rows": "true"}, by)
-    # A group has at most `bins` occupied cells.
-    groups = summarize(
-        occupied,
-        [*by, "bin_min", "bin_max"],
-        _cells="map_from_entries(collect_list(struct(bin, _rows)))",
-    )
-    return project(
-        derive(groups, bin_index=f"explode(sequence(0, {bins - 1}))"),
-        *by,
-        "bin_index",
-        bin_low=f"bin_min + (bin_max - bin_min) * bin_index / {bins}",
-        bin_high=f"bin_min + (bin_max - bin_min) * (bin_index + 1) / {bins}",
-        **{count: "coalesce(try_element_at(_cells, bin_index), 0L)"},
+    index, low, high = F.col("bin_index"), F.col("bin_min"), F.col("bin_max")
+    return (
+        histogram(rows, {"bin": column}, bins, {"_rows": "true"}, by)
+        .groupBy(*by, "bin_min", "bin_max")
+        # A group has at most `bins` occupied cells.
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "_rows"))).alias("_cells"))
+        .withColumn("bin_index", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .select(
+            *by,
+            index,
+            (low + (high - low) * index / bins).alias("bin_low"),
+            (low + (high - low) * (index + 1) / bins).alias("bin_high"),
+            F.coalesce(F.try_element_at("_cells", index), F.lit(0)).alias(count),
+        )
     )
 
 
@@ -142,70 +156,63 @@ def density_curve(
     rows: DataFrame,
     column: str,
     by: Sequence[str],
-    bounds: tuple[float | str, float | str],
-    bw_adjust: float | str = 1.0,
+    bounds: tuple[float | Column, float | Column],
+    bw_adjust: float | Column = 1.0,
     points: int = 200,
     scale_within: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each group's Gaussian kernel `density` at evenly spaced values `x` between the bounds.
 
     Values outside the bounds are dropped first, and a group needs two different values. The
-    bandwidth is Scott's rule times `bw_adjust`. Bounds and factor may name columns that are
+    bandwidth is Scott's rule times `bw_adjust`. Bounds and factor may be columns that are
     constant within a group. With `scale_within`, a subset of `by`, the curves that share a chart
     are scaled by their shares of its values, so that together they have area 1.
 
-    Equal values are counted first, and each then adds only to the grid points in its reach.
+    Each value adds only to the grid points in its reach. `rows` is read twice.
     """
-    shape = {"_low": bounds[0], "_high": bounds[1], "_adjust": bw_adjust, "_value": quoted(column)}
-    values = project(rows, *by, **{name: f"double({number})" for name, number in shape.items()})
-    inside = values.where("_value >= _low AND _value <= _high")
-    counted = materialize(summarize(inside, [*by, *shape], _copies="count(*)"))
-    curves = materialize(_curve_settings(counted, by, points, scale_within))
-
-    reach = f"{_KERNEL_REACH} * _width"
-    near = derive(
-        _with_group_facts(counted.select(*by, "_value", "_copies"), curves, by),
-        _from=f"int(greatest(0, ceil((_value - {reach} - _low) / _step)))",
-        _to=f"int(least({points - 1}, floor((_value + {reach} - _low) / _step)))",
-    ).where("_width IS NOT NULL AND _from <= _to")
-    sums = summarize(
-        derive(near, point_index="explode(sequence(_from, _to))"),
-        [*by, "point_index"],
-        _mass="sum(_copies * exp(-0.5D * pow((_low + point_index * _step - _value) / _width, 2)))",
-    )
-    grid = derive(curves, point_index=f"explode(sequence(0, {points - 1}))")
-    density = f"(_mass / (_chart_size * _width * {literal(math.sqrt(2 * math.pi))}))"
-    return project(
-        lookup(grid, sums, [*by, "point_index"], match_nulls=True),
-        *by,
-        "point_index",
-        x=f"_low + (_high - _low) * point_index / {points - 1}",
-        density=f"if({density} >= {literal(_NEGLIGIBLE_DENSITY)}, {density}, 0D)",
+    shape = {"_low": bounds[0], "_high": bounds[1], "_adjust": bw_adjust}
+    value, low, high, width = map(F.col, (column, "_low", "_high", "_width"))
+    inside = rows.withColumns(
+        {name: F.lit(number).cast("double") for name, number in shape.items()}
+    ).where(value.between(low, high))
+
+    # The window runs over one row per curve.
+    chart = Window.partitionBy(*(by if scale_within is None else scale_within))
+    curves = materialize(
+        inside.groupBy(*by, *shape)
+        .agg(
+            F.count("*").alias("_size"),
+            F.when(F.min(value) < F.max(value), F.stddev_samp(value)).alias("_spread"),
+        )
+        .withColumn("_chart_size", F.sum("_size").over(chart))
+        .withColumn("_width", F.expr("_adjust * _spread * pow(_size, -0.2D)"))
+        .where("_width > 0")
     )
 
-
-def _curve_settings(
-    counted: DataFrame, by: Sequence[str], points: int, scale_within: Sequence[str] | None
-) -> DataFrame:
-    """Per group with two different values: its grid, its bandwidth and the size of its chart."""
-    means = summarize(counted, by, _mean="sum(_copies * _value) / sum(_copies)")
-    groups = summarize(
-        _with_group_facts(counted, means, by),
-        [*by, "_low", "_high", "_adjust"],
-        _size="sum(_copies)",
-        _values="count(*)",
-        _squares="sum(_copies * pow(_value - _mean, 2))",
+    def place(x: Column) -> Column:
+        return (x - low) / (high - low) * (points - 1)
+
+    def on_grid(table: DataFrame, first: Column, last: Column, height: Column) -> DataFrame:
+        indices = F.sequence(first.cast("int"), last.cast("int"))
+        return (
+            table.withColumn("point_index", F.explode(F.when(first <= last, indices)))
+            .withColumn("x", low + (high - low) * F.col("point_index") / (points - 1))
+            .select(*by, "point_index", "x", height.alias("height"))
+        )
+
+    start, end, reach = F.lit(0), F.lit(points - 1), _KERNEL_REACH * width
+    kernel = F.exp(-0.5 * ((F.col("x") - value) / width) ** 2) / (width * math.sqrt(2 * math.pi))
+    bumps = on_grid(
+        _with_group_facts(inside.select(*by, column), curves, by).where("_width > 0"),
+        F.greatest(start, F.ceil(place(value - reach))),
+        F.least(end, F.floor(place(value + reach))),
+        kernel / F.col("_chart_size"),
     )
-    chart = by if scale_within is None else scale_within
-    sized = _with_group_facts(groups, summarize(counted, chart, _chart_size="sum(_copies)"), chart)
-    return project(
-        sized.where("_values > 1"),
-        *by,
-        "_low",
-        "_high",
-        "_chart_size",
-        _step=f"(_high - _low) / {points - 1}",
-        _width="_adjust * sqrt(_squares / (_size - 1)) * pow(_size, -0.2D)",
+    density = F.sum("height")
+    return (
+        bumps.union(on_grid(curves, start, end, F.lit(0.0)))
+        .groupBy(*by, "point_index", "x")
+        .agg(F.when(density >= _NEGLIGIBLE_DENSITY, density).otherwise(0.0).alias("density"))
     )
 
 

@@ -3,60 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions.conditions import add_flags, first_match
-from covermill.functions.expressions import (
-    Expression,
-    as_column,
-    derive,
-    literal,
-    literal_list,
-    summarize,
-)
+from covermill.functions.columns import Expression, as_column
+from covermill.functions.conditions import first_match, holds
 from covermill.functions.numbers import total
 from covermill.operators.claims import IS_OPEN
-from covermill.operators.joins import attach_totals, flag_exists, lookup
+from covermill.operators.joins import flag_exists, lookup
 from covermill.operators.policies import policies_of
-from covermill.operators.segments import NO_HISTORY_PROFILE, YOUNG_PROFILE
 
 # Document types and states as the back office spells them; one apostrophe is curly.
-DRIVING_LICENCE = "Permis de conduire"
-REGISTRATION = "Certificat d’immatriculation"
-SIGNED_CONTRACT = "Contrat signe"
-SECOND_DRIVING_LICENCE = "Permis de conduire un second conducteur"
-CLAIMS_HISTORY = "Relevé d'information des différentes compagnies d'assurance"
-VALIDATED_STATUS = "Validé"
-COMPLETED_SIGNATURE = "Complété"
-
-GRACE_DAYS = 55
-
-IS_COMPLETED = f"etat = {literal(COMPLETED_SIGNATURE)}"
-_NEVER_INSURED = (
-    "md_crm_coefficient = 1 AND "
-    f"policy_risk_profile IN {literal_list([NO_HISTORY_PROFILE, YOUNG_PROFILE])}"
-)
-
-# When each type of document is mandatory. Types that aren't listed never are.
-MANDATORY_WHEN: Mapping[str, Expression] = {
-    DRIVING_LICENCE: "true",
-    REGISTRATION: "true",
-    SIGNED_CONTRACT: "true",
-    SECOND_DRIVING_LICENCE: "sd_driver_id IS NOT NULL",
-    CLAIMS_HISTORY: f"({_NEVER_INSURED}) IS NOT TRUE",
+IS_COMPLETED = "etat = 'Complété'"
+IS_VALIDATED = "document_status = 'Validé' OR (document_type = 'Contrat signe' AND signed)"
+MANDATORY_WHEN = {
+    "Permis de conduire": "true",
+    "Certificat d’immatriculation": "true",
+    "Contrat signe": "true",
+    "Permis de conduire un second conducteur": "sd_driver_id IS NOT NULL",
+    "Relevé d'information des différentes compagnies d'assurance": (
+        "(md_crm_coefficient = 1"
+        " AND policy_risk_profile IN ('No Previous Insurance', 'Young Driver')) IS NOT TRUE"
+    ),
 }
 
+# What the conditions may know about the policyholder.
+DECLARED = ("sd_driver_id", "md_crm_coefficient", "policy_risk_profile")
+
+
+@dataclass(frozen=True)
+class DocumentRules:
+    """When each type of document is mandatory, and the days of cover allowed for providing it.
+
+    Types that aren't listed are never mandatory.
+    """
+
+    mandatory_when: Mapping[str, Expression] = field(default_factory=MANDATORY_WHEN.copy)
+    grace_days: int = 55
+
 
 def policy_files(
     submissions: DataFrame, issue_records: DataFrame, signatures: DataFrame
 ) -> DataFrame:
-    """One row per bound policy: whether it is `issued` and `signed`, and what its holder declared."""
-    policies = policies_of(
-        submissions, ["ph_email", "sd_driver_id", "md_crm_coefficient", "policy_risk_profile"]
-    )
+    """One row per bound policy: whether it is `issued` and `signed`, and what was `DECLARED`."""
+    policies = policies_of(submissions, ["ph_email", *DECLARED])
     issued = issue_records.where("issue_date IS NOT NULL")
     policies = flag_exists(policies, issued, ["policy_number"], "issued")
     signed = signatures.where(IS_COMPLETED)
@@ -64,67 +57,68 @@ def policy_files(
 
 
 def document_checks(
-    documents: DataFrame,
-    files: DataFrame,
-    as_of: date,
-    mandatory_when: Mapping[str, Expression] = MANDATORY_WHEN,
-    grace_days: int = GRACE_DAYS,
+    documents: DataFrame, files: DataFrame, as_of: date, rules: DocumentRules = DocumentRules()
 ) -> DataFrame:
-    """Judge each document of the policies in `policy_files`, and date its deadline.
+    """Each document of the policies in `policy_files`, with its file, its verdict and deadline.
 
     A completed electronic signature validates the signed contract. The source's own flags are
     unreliable and play no part.
     """
     kind = F.col("document_type")
-    checked = add_flags(
-        lookup(documents, files, ["policy_number"], "inner"),
+    cases = ((kind == name, as_column(when)) for name, when in rules.mandatory_when.items())
+    validated, mandatory = holds(IS_VALIDATED), holds(first_match(cases, False))
+    deadline = F.date_add("period_start", rules.grace_days)
+    return lookup(documents, files, ["policy_number"], "inner").withColumns(
         {
-            "validated": f"document_status = {literal(VALIDATED_STATUS)}"
-            f" OR signed AND document_type = {literal(SIGNED_CONTRACT)}",
-            "mandatory": first_match(
-                ((kind == name, as_column(when)) for name, when in mandatory_when.items()), False
-            ),
-        },
-    )
-    deadline = f"date_add(period_start, {grace_days})"
-    return derive(
-        checked.select(*documents.columns, "issued", "signed", "validated", "mandatory"),
-        pending="mandatory AND NOT validated",
-        deadline=deadline,
-        days_left=f"datediff({deadline}, {literal(as_of)})",
+            "validated": validated,
+            "mandatory": mandatory,
+            "pending": mandatory & ~validated,
+            "deadline": deadline,
+            "days_left": F.datediff(deadline, F.lit(as_of)),
+        }
     )
 
 
-def pending_documents(checked: DataFrame) -> DataFrame:
-    """Put each policy's counts of mandatory, validated and pending documents on its documents."""
-    return attach_totals(
-        checked,
-        ["policy_number"],
-        n_mandatory="count_if(mandatory)",
-        n_validated="count_if(validated)",
-        n_pending="count_if(pending)",
-        policy_pending="bool_or(pending)",
+def pending_documents(
+    documents: DataFrame, files: DataFrame, as_of: date, rules: DocumentRules = DocumentRules()
+) -> DataFrame:
+    """`document_checks`, with the policy's counts of mandatory, validated and pending documents.
+
+    The counts need only three narrow columns. They are added to the files first, so that whole
+    documents, with their long comments, go through a single join.
+    """
+    counted = (
+        document_checks(documents, files, as_of, rules)
+        .groupBy(*files.columns)
+        .agg(
+            F.count_if("mandatory").alias("n_mandatory"),
+            F.count_if("validated").alias("n_validated"),
+            F.count_if("pending").alias("n_pending"),
+            F.bool_or("pending").alias("policy_pending"),
+        )
     )
+    return document_checks(documents, counted, as_of, rules).drop(*DECLARED)
 
 
 def cancellation_worklist(checked: DataFrame, claims: DataFrame) -> DataFrame:
     """One row per policy with a pending document, its nearest deadline and its open claims."""
     # Only mandatory types can be pending, so the set of types is short for any policy.
-    policies = summarize(
-        checked.where("pending"),
-        ["policy_number"],
-        issued="bool_or(issued)",
-        n_pending="count(*)",
-        pending_types="sort_array(collect_set(document_type))",
-        deadline="min(deadline)",
-        days_left="min(days_left)",
-        overdue="coalesce(min(days_left) < 0, false)",
+    policies = (
+        checked.where("pending")
+        .groupBy("policy_number")
+        .agg(
+            F.bool_or("issued").alias("issued"),
+            F.count("*").alias("n_pending"),
+            F.sort_array(F.collect_set("document_type")).alias("pending_types"),
+            F.min("deadline").alias("deadline"),
+            F.min("days_left").alias("days_left"),
+        )
+        .withColumn("overdue", holds("days_left < 0"))
     )
-    open_claims = summarize(
-        claims.where(IS_OPEN).withColumnRenamed("policy_name", "policy_number"),
-        ["policy_number"],
-        open_claims="count(*)",
-        open_reserve=total("reserved"),
+    open_claims = (
+        claims.where(IS_OPEN)
+        .groupBy(F.col("policy_name").alias("policy_number"))
+        .agg(F.count("*").alias("open_claims"), total("reserved").alias("open_reserve"))
     )
     listed = policies.join(open_claims, "policy_number", "left")
     return listed.fillna(0, ["open_claims", "open_reserve"])

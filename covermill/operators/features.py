@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive, literal, project, summarize
-from covermill.functions.numbers import tally
+from covermill.functions.columns import aliased
+from covermill.functions.numbers import total
 from covermill.operators.joins import lookup
-from covermill.operators.market import MARKET_YEAR, REQUEST, RISK_ANSWERS, market_requests
-from covermill.operators.quotes import history_counts
+from covermill.operators.market import MARKET_YEAR, REQUEST, market_requests
+from covermill.operators.quotes import QUOTE_DAY, history_counts
 from covermill.operators.reshape import stack_tables
 
 ORIGINS = ("quote", "market")
 
 # Each feature as found in a quote and in a market request. The site knows only years, so ages
 # are differences of years on both sides.
-_NUMBERS = {
-    "driver_age": ("{year} - year(md_birthdate)", "{year} - annee_naissance"),
-    "licence_years": ("{year} - year(md_license_date)", "{year} - annee_permis"),
-    "vehicle_age": ("{year} - year(vh_circulation_date)", "{year} - annee_vehicule"),
+_AGES = {
+    "driver_age": ("year(md_birthdate)", "annee_naissance"),
+    "licence_years": ("year(md_license_date)", "annee_permis"),
+    "vehicle_age": ("year(vh_circulation_date)", "annee_vehicule"),
+}
+_AMOUNTS = {
     "crm": ("100 * md_crm_coefficient", "auto_pri_his_bonus_taux"),
     "months_insured": ("months_insured", "auto_pri_his_assur_anteced"),
     "n_claims": ("n_claims", "nb_sinistres"),
@@ -33,42 +36,39 @@ _CATEGORIES = {
     "title": ("md_prefix", "civilite"),
 }
 
-NUMERIC_FEATURES = tuple(_NUMBERS)
+NUMERIC_FEATURES = (*_AGES, *_AMOUNTS)
 CODED_FEATURES = tuple(f"{feature}_code" for feature in _CATEGORIES)
 
 
 def stack_sources(submissions: DataFrame, offers: DataFrame, year: int = MARKET_YEAR) -> DataFrame:
-    """One row per quote and per request (`origin`, `row_id`), categories still in their own words."""
-    sources = (
-        (history_counts(submissions), "job_number"),
-        (market_requests(offers, ["couverture_demandee", *RISK_ANSWERS]), REQUEST),
-    )
-    described = {
-        origin: project(
-            rows,
-            row_id=key,
-            **{
-                name: f"bigint({pair[side].format(year=f'{year}L')})"
-                for name, pair in _NUMBERS.items()
-            },
-            **{name: pair[side] for name, pair in _CATEGORIES.items()},
-        )
-        for side, (origin, (rows, key)) in enumerate(zip(ORIGINS, sources, strict=True))
-    }
-    return stack_tables(described, "origin")
+    """One row per quote and per request (`origin`, `row_id`), categories in their own words.
+
+    Quotes keep their `quote_day`, which saves joining back to the submissions for it.
+    """
+
+    def described(rows: DataFrame, side: int, **identity: str) -> DataFrame:
+        ages = {name: year - F.expr(pair[side]).cast("bigint") for name, pair in _AGES.items()}
+        amounts = {name: F.expr(pair[side]).cast("bigint") for name, pair in _AMOUNTS.items()}
+        categories = {name: pair[side] for name, pair in _CATEGORIES.items()}
+        return rows.select(*aliased({**identity, **ages, **amounts, **categories}))
+
+    quotes = described(history_counts(submissions), 0, row_id="job_number", quote_day=QUOTE_DAY)
+    requests = described(market_requests(offers), 1, row_id=REQUEST)
+    return stack_tables({"quote": quotes, "market": requests}, "origin")
 
 
 def harmonize_sources(stacked: DataFrame, feature_map: DataFrame) -> DataFrame:
-    """Replace each category of `stack_sources` by its shared code, null if the map has none."""
-    codes = _shared_codes(feature_map)
-    for feature in _CATEGORIES:
-        entries = project(
-            codes.where(f"feature = {literal(feature)}"),
-            "origin",
-            **{feature: "raw_value", f"{feature}_code": "shared_value"},
-        )
-        stacked = lookup(stacked, entries, ["origin", feature])
-    return stacked.drop(*_CATEGORIES)
+    """Replace each category of `stack_sources` by its shared code, null if the map has none.
+
+    The map is kept by hand. Where it gives a value two codes, the first in order applies.
+    """
+    # With one code per feature side by side, all six joins share one prepared table.
+    codes = (F.min(F.when(F.col("feature") == name, F.col("shared_value"))) for name in _CATEGORIES)
+    table = feature_map.groupBy("origin", "raw_value").agg(F.array(*codes).alias("codes"))
+    for place, feature in enumerate(_CATEGORIES):
+        found = lookup(stacked, table, {"origin": "origin", feature: "raw_value"})
+        stacked = found.withColumn(f"{feature}_code", F.get("codes", place)).drop("codes", feature)
+    return stacked
 
 
 def compare_categories(stacked: DataFrame, feature_map: DataFrame) -> DataFrame:
@@ -76,22 +76,29 @@ def compare_categories(stacked: DataFrame, feature_map: DataFrame) -> DataFrame:
 
     A category that isn't `mapped`, or is `found_in` only one source, can't help to match them.
     """
-    pairs = ", ".join(f"{literal(feature)}, {feature}" for feature in _CATEGORIES)
     key = ["feature", "origin", "raw_value"]
-    values = stacked.selectExpr("origin", f"stack({len(_CATEGORIES)}, {pairs}) AS (feature, raw_value)")
-    coded = derive(
-        lookup(summarize(values, key, found="count(*)"), _shared_codes(feature_map), key),
-        mapped="shared_value IS NOT NULL",
-        category="coalesce(shared_value, raw_value)",
-    )
-    return summarize(
-        coded,
-        ["feature", "mapped", "category"],
-        **{f"{origin}_rows": tally("found", f"origin = {literal(origin)}") for origin in ORIGINS},
-        found_in="if(min(origin) = max(origin), min(origin), 'both')",
+    values = stacked.unpivot("origin", list(_CATEGORIES), "feature", "raw_value")
+    codes = feature_map.groupBy(*key).agg(F.min("shared_value").alias("shared_value"))
+    coded = values.groupBy(*key).count().join(codes, key, "left")
+    return _per_side(
+        coded.withColumn("mapped", F.isnotnull("shared_value")).withColumn(
+            "category", F.coalesce("shared_value", "raw_value")
+        ),
+        "feature",
+        "mapped",
+        "category",
     )
 
 
-def _shared_codes(feature_map: DataFrame) -> DataFrame:
-    """The map is kept by hand. Where it gives a value two codes, the first in order applies."""
-    return summarize(feature_map, ["feature", "origin", "raw_value"], shared_value="min(shared_value)")
+def one_sided_codes(risks: DataFrame) -> DataFrame:
+    """The codes in the output of `harmonize_sources` that only one of the sources has."""
+    combinations = risks.groupBy("origin", *CODED_FEATURES).count()
+    codes = combinations.unpivot(["origin", "count"], list(CODED_FEATURES), "feature", "code")
+    return _per_side(codes.dropna(), "feature", "code").where("found_in != 'both'")
+
+
+def _per_side(counts: DataFrame, *by: str) -> DataFrame:
+    return counts.groupBy(*by).agg(
+        *(total("count", F.col("origin") == side).alias(f"{side}_rows") for side in ORIGINS),
+        F.expr("if(min(origin) = max(origin), min(origin), 'both')").alias("found_in"),
+    )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from covermill.functions.conditions import add_flags, any_of
-from covermill.functions.expressions import derive, literal, literal_list, summarize
 from covermill.operators.claims import IS_OPEN
 from covermill.operators.joins import lookup
 from covermill.operators.policies import policies_of
@@ -29,7 +30,7 @@ class FraudRules:
     late_days: int = 10
     many_quotes: int = 10
     # Accident types for which nobody else can confirm the story.
-    no_third_party: tuple[str, ...] = (
+    no_third_party: Sequence[str] = (
         "ACC 2 VTM SANS TIERS IDENTIFIÉ (DELIT DE FUITE)",
         "CHOC ANIMAL SAUVAGE",
     )
@@ -37,29 +38,26 @@ class FraudRules:
 
 def watched_policies(submissions: DataFrame, watch_list: DataFrame) -> DataFrame:
     """One row per policy number with its id, its start and its largest `watch_count`."""
-    counts = summarize(watch_list, ["policy_id"], watch_count="max(counts)")
+    counts = watch_list.groupBy("policy_id").agg(F.max("counts").alias("watch_count"))
     policies = policies_of(submissions, ["policy_id", "policy_period_start"])
     return lookup(policies, counts, ["policy_id"])
 
 
 def fraud_indicators(claims: DataFrame, rules: FraudRules = FraudRules()) -> DataFrame:
     """Add four flags and the `review_note` to claims that were joined to `watched_policies`."""
-    timed = derive(
-        claims,
-        days_from_start="datediff(loss_date, policy_period_start)",
-        days_to_open="datediff(date_opened, loss_date)",
-    )
+    from_start = F.datediff("loss_date", "policy_period_start")
+    to_open = F.datediff("date_opened", "loss_date")
     flagged = add_flags(
-        timed,
+        claims.withColumns({"days_from_start": from_start, "days_to_open": to_open}),
         {
-            "near_start": f"days_from_start < {rules.near_start_days}",
-            "late": f"days_to_open > {rules.late_days}",
-            "no_third_party": f"accident_type IN {literal_list(rules.no_third_party)}",
-            "many_quotes": f"watch_count > {rules.many_quotes}",
+            "near_start": from_start < rules.near_start_days,
+            "late": to_open > rules.late_days,
+            "no_third_party": F.col("accident_type").isin(*rules.no_third_party),
+            "many_quotes": F.col("watch_count") > rules.many_quotes,
         },
     )
-    parts = (f"if({flag}, {literal(note)}, '')" for flag, note in REVIEW_NOTES.items())
-    return derive(flagged, review_note=f"concat({', '.join(parts)})")
+    notes = (F.when(flagged[flag], note) for flag, note in REVIEW_NOTES.items())
+    return flagged.withColumn("review_note", F.concat_ws("", *notes))
 
 
 def claims_to_review(claims: DataFrame, rules: FraudRules = FraudRules()) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The funnel from quote to price shown, lead and policy, with each prospect counted once."""
+"""The funnel from quote to price shown, lead and policy, with each prospect counted once.
+
+Weights are set before any cut by channel or flag. A prospect can thus be split between the rows
+of a report, and the rows still add up to the total.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive, literal, literal_list, quoted, summarize
-from covermill.functions.numbers import ratio, share, total
-from covermill.operators.prospects import dedup_weights, link_prospects
-from covermill.operators.quotes import CHANNEL, funnel_flags, known_on
-from covermill.sources.tables import literal_rows
+from covermill.functions.columns import Expression
+from covermill.functions.conditions import all_matches, any_of
+from covermill.functions.numbers import ratio, share, sum_present, total, totals
+from covermill.operators.prospects import cell_weights, link_prospects
+from covermill.operators.quotes import funnel_flags, known_on
+from covermill.operators.reshape import also_under, literal_rows, melt_measures
 
 # The report date itself, the six days before it, and anything older or undated.
 DAY, WEEK, OLDER = "1. D day", "2. W Week", "3. > 1 week"
@@ -23,15 +29,18 @@ _WEEK_DAYS = 7
 ANY_TITLE = "At least one below conditions"
 NONE_TITLE = "None above condition respected"
 
-# Aggregates over `weighted_quotes`. All are additive, so totals can be made from partial sums.
-FUNNEL_MEASURES: Mapping[str, str] = {
-    "quotes": "count(*)",
-    "submitted": total("submitted_weight"),
-    "viewed": total("viewed_weight"),
-    "leads": total("lead_weight"),
-    "policies": "count_if(bound)",
+# Each column of a report, with the expression over `cell_weights` that it sums.
+FUNNEL_MEASURES: Mapping[str, Expression] = {
+    "quotes": "submitted_quotes",
+    "submitted": "submitted_weight",
+    "viewed": "viewed_weight",
+    "leads": "lead_weight",
+    "policies": "bound_quotes",
 }
 
+# A report's flags travel as the bits of one number.
+_MAX_FLAGS = 63
+
 
 @dataclass(frozen=True)
 class FlagGroup:
@@ -44,59 +53,69 @@ class FlagGroup:
         """The flag columns that the group reads, in the order of its rows."""
         return [self.within, *self.flags] if self.within else list(self.flags)
 
-    def rows(self, number: int) -> dict[str, str]:
-        """The group's report rows: their titles and the SQL conditions for belonging to them."""
-        scope = f"{quoted(self.within)} AND " if self.within else ""
-        tests = {flag.replace("_", " "): scope + quoted(flag) for flag in self.columns()}
-        some = quoted(self.within) if self.within else " OR ".join(tests.values())
-        titled = {ANY_TITLE: some, **tests, NONE_TITLE: f"({some}) IS NOT TRUE"}
-        return {f"{number}. {title}": test for title, test in titled.items()}
+    def titles(self) -> list[str]:
+        """The titles of the group's rows."""
+        return [ANY_TITLE, *(flag.replace("_", " ") for flag in self.columns()), NONE_TITLE]
 
+    def conditions(self) -> list[Column]:
+        """For each of the `titles`, the condition for belonging to that row."""
+        tests = [F.col(flag) for flag in self.columns()]
+        if self.within:
+            tests = [tests[0] & test for test in tests]
+        some = any_of(tests[:1] if self.within else tests)
+        return [some, *tests, ~some]
 
-def report_rows(groups: Sequence[FlagGroup]) -> dict[str, str]:
-    """All rows of a flag report in reading order: the total, then each group's."""
-    rows = {TOTAL: "true"}
-    for number, group in enumerate(groups):
-        rows.update(group.rows(number))
-    return rows
+
+def report_titles(groups: Sequence[FlagGroup]) -> list[str]:
+    """The rows of a flag report in reading order: the total, then each group's under its number."""
+    numbered = (f"{n}. {title}" for n, group in enumerate(groups) for title in group.titles())
+    return [TOTAL, *numbered]
 
 
 def recency_bucket(quotes: DataFrame, as_of: date) -> DataFrame:
     """Drop quotes made after `as_of` and put the others in a `bucket` by their `quote_day`."""
-    return derive(known_on(quotes, as_of), bucket=_bucket("quote_day", literal(as_of)))
+    return known_on(quotes, as_of).withColumn("bucket", _bucket("quote_day", F.lit(as_of)))
 
 
-def weighted_quotes(submissions: DataFrame, as_of: date) -> DataFrame:
-    """The quotes known on `as_of`, with their prospect, recency bucket and stage weights.
+def reported_quotes(submissions: DataFrame, as_of: date) -> DataFrame:
+    """The quotes known on `as_of`, with their funnel flags, prospect and recency bucket."""
+    return recency_bucket(link_prospects(submissions, readable=True), as_of)
 
-    Weights are set here, once, before any cut by channel or flag. A prospect can thus be split
-    between rows of a report, and the rows still add up to the total.
-    """
-    return dedup_weights(recency_bucket(link_prospects(submissions, readable=True), as_of))
+
+def funnel_totals(
+    quotes: DataFrame,
+    by: Sequence[str],
+    measures: Mapping[str, Expression] = FUNNEL_MEASURES,
+    amounts: Sequence[str] = (),
+) -> DataFrame:
+    """The measures of `reported_quotes` per group, and the plain sums of any `amounts`."""
+    sums = [total(value).alias(name) for name, value in measures.items()]
+    return cell_weights(quotes, by, amounts).groupBy(*by).agg(*sums, *totals(amounts))
 
 
 def funnel_by_axis(
-    quotes: DataFrame, axes: Sequence[str], measures: Mapping[str, str] = FUNNEL_MEASURES
+    quotes: DataFrame, axes: Sequence[str], measures: Mapping[str, Expression] = FUNNEL_MEASURES
 ) -> DataFrame:
     """The measures for each value of each axis, as text, and a total per axis, in one pass."""
-    key = ["axis", "axis_value", "is_total"]
-    values = ", ".join(f"{literal(axis)}, string({quoted(axis)})" for axis in axes)
-    along = quotes.selectExpr("*", f"stack({len(axes)}, {values}) AS (axis, axis_value)")
-    cells = derive(summarize(along, key[:2], **measures), is_total="explode(array(false, true))")
+    cells = funnel_totals(quotes, axes, measures)
     empty_totals = literal_rows(
         quotes.sparkSession, [(axis, True) for axis in axes], "axis string, is_total boolean"
     )
-    labelled = derive(
-        cells.unionByName(empty_totals, allowMissingColumns=True),
-        axis_value=f"if(is_total, {literal(TOTAL)}, axis_value)",
+    return (
+        melt_measures(cells, list(measures), axes, "axis", "axis_value", "string")
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .unionByName(empty_totals, allowMissingColumns=True)
+        .withColumn("axis_value", F.when(F.col("is_total"), TOTAL).otherwise(F.col("axis_value")))
+        .groupBy("axis", "axis_value", "is_total")
+        .agg(*totals(measures))
     )
-    return summarize(labelled, key, **_summed(measures))
 
 
 def flag_funnel_report(
     quotes: DataFrame,
     groups: Sequence[FlagGroup],
-    measures: Mapping[str, str] = FUNNEL_MEASURES,
+    measures: Mapping[str, Expression] = FUNNEL_MEASURES,
+    amounts: Sequence[str] = (),
     axis: str = "bucket",
 ) -> DataFrame:
     """The measures per `channel`, report row (`title`) and value of `axis`, each with a total.
@@ -104,14 +123,24 @@ def flag_funnel_report(
     A quote belongs to many rows. Quotes are therefore first summed per combination of flags, and
     only those few sums are copied to their rows: one pass, however long the report is.
     """
-    flags = dict.fromkeys(flag for group in groups for flag in group.columns())
-    sums = {f"_{name}": measure for name, measure in measures.items()}
-    combinations = summarize(derive(quotes, channel=CHANNEL), ["channel", axis, *flags], **sums)
-    titles = (f"if({test}, {literal(title)}, NULL)" for title, test in report_rows(groups).items())
-    copied = derive(combinations, title=f"explode(array({', '.join(titles)}))")
-    copied = derive(copied.where("title IS NOT NULL"), channel="explode(array(channel, 'total'))")
-    copied = derive(copied, **{axis: f"explode(array(string({quoted(axis)}), {literal(TOTAL)}))"})
-    return summarize(copied, ["channel", "title", axis], **_summed(measures, prefix="_"))
+    flags = list(dict.fromkeys(flag for group in groups for flag in group.columns()))
+    if len(flags) > _MAX_FLAGS:
+        raise ValueError(f"A report can use {_MAX_FLAGS} different flags; split this one in two")
+    bits = sum_present(F.when(F.col(flag), F.lit(1 << bit)) for bit, flag in enumerate(flags))
+    combinations = funnel_totals(
+        quotes.withColumn("_bits", bits), ["channel", axis, "_bits"], measures, amounts
+    )
+    conditions = [F.lit(True), *(test for group in groups for test in group.conditions())]
+    titles = all_matches(dict(zip(report_titles(groups), conditions, strict=True)))
+    # The sums wait in a struct, because a flag may have the name of a measure.
+    copied = combinations.select(
+        "channel",
+        axis,
+        F.struct(*measures, *amounts).alias("_sums"),
+        *(F.getbit("_bits", F.lit(n)).cast("boolean").alias(flag) for n, flag in enumerate(flags)),
+    ).select("channel", axis, "_sums.*", F.explode(titles).alias("title"))
+    with_totals = also_under(also_under(copied, "channel", "total"), axis, TOTAL)
+    return with_totals.groupBy("channel", "title", axis).agg(*totals([*measures, *amounts]))
 
 
 def funnel_history(submissions: DataFrame, report_dates: Sequence[date]) -> DataFrame:
@@ -121,61 +150,56 @@ def funnel_history(submissions: DataFrame, report_dates: Sequence[date]) -> Data
     old on every date are merged, which bounds a prospect's journey by the span of the dates, and
     prospects with the same journey are counted together before it is replayed for each date.
     """
-    long_ago = literal(min(report_dates) - timedelta(days=_WEEK_DAYS))
-    quotes = link_prospects(known_on(submissions, max(report_dates)))
-    days = summarize(
-        derive(quotes, day=f"greatest(quote_day, {long_ago})"),
-        ["prospect_id", "day"],
-        submitted="count(*)",
-        viewed="count_if(viewed)",
-        leads="count_if(named)",
-        policies="count_if(bound)",
-    )
-    journeys = summarize(
-        days,
-        ["prospect_id"],
-        journey="sort_array(collect_list(struct(day, submitted, viewed, leads, policies)))",
+    long_ago = F.lit(min(report_dates) - timedelta(days=_WEEK_DAYS))
+    weighted = ("submitted", "viewed", "leads")
+    journeys = (
+        link_prospects(known_on(submissions, max(report_dates)))
+        .groupBy("prospect_id", F.greatest("quote_day", long_ago).alias("day"))
+        .agg(
+            F.count("*").alias("submitted"),
+            F.count_if("viewed").alias("viewed"),
+            F.count_if("named").alias("leads"),
+            F.count_if("bound").alias("policies"),
+        )
+        .groupBy("prospect_id")
+        .agg(F.sort_array(F.collect_list(F.struct("day", *weighted, "policies"))).alias("journey"))
+        .groupBy("journey")
+        .agg(F.count("*").alias("prospects"))
     )
-    replayed = derive(
-        summarize(journeys, ["journey"], prospects="count(*)"),
-        report_date=f"explode(array{literal_list(sorted(set(report_dates)))})",
+    so_far = {
+        f"all_{name}": F.aggregate(f"journey.{name}", F.lit(0).cast("bigint"), lambda a, b: a + b)
+        for name in weighted
+    }
+    steps = (
+        journeys.withColumn("report_date", F.explode(F.lit(sorted(set(report_dates)))))
+        .withColumn("journey", F.expr("filter(journey, step -> step.day <= report_date)"))
+        .withColumns(so_far)
+        .select("*", F.inline("journey"))
     )
-    stages = ("submitted", "viewed", "leads")
-    so_far = derive(replayed, journey="filter(journey, step -> step.day <= report_date)")
-    steps = derive(
-        so_far,
-        **{f"all_{name}": f"aggregate(journey.{name}, 0L, (a, b) -> a + b)" for name in stages},
-    ).selectExpr("*", "inline(journey)")
-    return summarize(
-        derive(steps, bucket=_bucket("day", "report_date")),
-        ["report_date", "bucket"],
-        quotes="sum(prospects * submitted)",
-        **{name: total(share(f"prospects * {name}", f"all_{name}")) for name in stages},
-        policies="sum(prospects * policies)",
+    return steps.groupBy("report_date", _bucket("day", F.col("report_date")).alias("bucket")).agg(
+        total("prospects * submitted").alias("quotes"),
+        *(total(F.col("prospects") * share(name, f"all_{name}")).alias(name) for name in weighted),
+        total("prospects * policies").alias("policies"),
     )
 
 
 def daily_footprint(submissions: DataFrame) -> DataFrame:
     """Quotes, prices shown and contracts per day and channel, not de-duplicated. Takes a stream."""
-    viewed, contracts = "count_if(viewed)", "count_if(contract)"
-    return summarize(
-        derive(funnel_flags(submissions).where("quote_day IS NOT NULL"), channel=CHANNEL),
-        ["quote_day", "channel"],
-        quotes="count(*)",
-        viewed=viewed,
-        contracts=contracts,
-        footprint=ratio(viewed, "count(*)"),
-        conversion_rate=ratio(contracts, viewed),
-    )
-
-
-def _bucket(day: str, report_date: str) -> str:
+    quotes, viewed, contracts = F.count("*"), F.count_if("viewed"), F.count_if("contract")
     return (
-        f"CASE WHEN {day} = {report_date} THEN {literal(DAY)}"
-        f" WHEN datediff({report_date}, {day}) < {_WEEK_DAYS} THEN {literal(WEEK)}"
-        f" ELSE {literal(OLDER)} END"
+        funnel_flags(submissions)
+        .where("quote_day IS NOT NULL")
+        .groupBy("quote_day", "channel")
+        .agg(
+            quotes.alias("quotes"),
+            viewed.alias("viewed"),
+            contracts.alias("contracts"),
+            ratio(viewed, quotes).alias("footprint"),
+            ratio(contracts, viewed).alias("conversion_rate"),
+        )
     )
 
 
-def _summed(measures: Mapping[str, str], prefix: str = "") -> dict[str, str]:
-    return {name: f"coalesce(sum({quoted(prefix + name)}), 0)" for name in measures}
+def _bucket(day: str, report_date: Column) -> Column:
+    age = F.datediff(report_date, day)
+    return F.when(age == 0, DAY).when(age < _WEEK_DAYS, WEEK).otherwise(OLDER)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive, literal, project, summarize
 from covermill.operators.joins import attach_totals, lookup
-from covermill.operators.quotes import ANONYMOUS_NAME
-from covermill.sources.workspace import materialize
+from covermill.workspace import materialize
 
 
 def identity_clusters(quotes: DataFrame) -> DataFrame:
@@ -20,26 +19,29 @@ def identity_clusters(quotes: DataFrame) -> DataFrame:
     placeholders that would merge strangers. A shared value links its holders to the lowest of
     them, not to each other, so links grow with the quotes and not with their pairs.
     """
-    identifiers = f"array(string(account_id), {_folded('vh_license_plate')}, {_folded('ph_email')})"
-    is_named = f"NOT contains(lower(ph_first_name), {literal(ANONYMOUS_NAME)})"
+    identifiers = F.array(
+        F.col("account_id").cast("string"), _folded("vh_license_plate"), _folded("ph_email")
+    )
+    is_named = ~F.lower("ph_first_name").contains("anonymous")
+    # Each prospect is one node of the graph, known by its lowest job number.
     members = materialize(
-        project(
-            attach_totals(quotes, ["prospect_id"], node="min(job_number)"),
-            "job_number",
-            "node",
-            "bound",
-            identifiers=f"if({is_named}, {identifiers}, NULL)",
+        attach_totals(quotes, ["prospect_id"], F.min("job_number").alias("node")).select(
+            "job_number", "node", "bound", F.when(is_named, identifiers).alias("identifiers")
         )
     )
-    held = members.selectExpr("node", "posexplode(identifiers) AS (kind, value)").where("value != ''")
-    shared = summarize(held, ["kind", "value"], root="min(node)", highest="max(node)")
-    links = lookup(held, shared.where("root < highest"), ["kind", "value"], "inner")
-    clustered = derive(
-        lookup(members, connected_components(links.select("node", "root")), ["node"]),
-        cluster_id="coalesce(root, node)",
+    held = members.select("node", F.posexplode("identifiers").alias("kind", "value"))
+    held = held.where("value != ''")
+    shared = held.groupBy("kind", "value").agg(
+        F.min("node").alias("root"), F.max("node").alias("highest")
     )
+    links = lookup(held, shared.where("root < highest"), ["kind", "value"], "inner")
+    roots = connected_components(links.select("node", "root"))
+    clustered = lookup(members, roots, ["node"]).withColumn("cluster_id", F.coalesce("root", "node"))
     return attach_totals(
-        clustered, ["cluster_id"], cluster_quotes="count(*)", cluster_bound="bool_or(bound)"
+        clustered,
+        ["cluster_id"],
+        F.count("*").alias("cluster_quotes"),
+        F.bool_or("bound").alias("cluster_bound"),
     ).select("job_number", "cluster_id", "cluster_quotes", "cluster_bound")
 
 
@@ -50,8 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014): the links never grow in number, and the passes
     grow only with the logarithm of a chain's length. Each pass ends in a reliable checkpoint.
     """
-    ordered = links.toDF("a", "b").where("a != b")
-    edges = materialize(project(ordered, node="greatest(a, b)", root="least(a, b)").distinct())
+    pairs = links.toDF("a", "b").where("a != b")
+    edges = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
@@ -59,24 +61,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest id around it."""
-    lowest = summarize(edges, ["node"], lowest="min(root)")
+    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = lookup(edges, lowest, {"root": "node"})
-    return project(moved, "node", root="coalesce(lowest, root)")
+    return moved.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    around = attach_totals(edges, ["node"], lowest="min(root)")
-    return project(around, node="if(root = lowest, node, root)", root="lowest").distinct()
+    around = attach_totals(edges, ["node"], F.min("root").alias("lowest"))
+    return around.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a root has just one, and is no root itself."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, is_member)")
-    uses = summarize(ends, ["id"], is_member="bool_or(is_member)", uses="count(*)")
-    return uses.where("is_member AND uses > 1").isEmpty()
+    return (
+        edges.unpivot([], ["node", "root"], "role", "id")
+        .groupBy("id")
+        .agg(F.expr("bool_or(role = 'node') AND count(*) > 1").alias("unsettled"))
+        .where("unsettled")
+        .isEmpty()
+    )
 
 
-def _folded(text: str) -> str:
+def _folded(text: str) -> Column:
     """Without outer spaces, and with the letters A to Z, but no others, in lower case."""
-    return f"translate(trim({text}), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)

@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from covermill.functions.expressions import project, quoted
-from covermill.operators.ordering import distinct_on
+from pyspark.sql import functions as F
 
 # Of two versions of an invoice, the greater in these columns is current. Nulls are lowest.
 VERSION_ORDER = (
@@ -28,11 +26,14 @@ def invoice_changes(
     so the outcome is the same however the feed is cut or ordered, and a replay changes nothing.
     """
     rest = [name for name in batch.columns if name != "invoice_id" and name not in order]
-    ranking = [quoted(name) for name in (*order, *rest)]
-    version = f"struct({', '.join(ranking)})"
-    newest = distinct_on(batch, ["invoice_id"], ranking, last=True)
-    known = project(batch.limit(0) if current is None else current, "invoice_id", previous=version)
+    version = F.struct(*order, *rest)
+    newest = batch.groupBy("invoice_id").agg(F.max(version).alias("version"))
+    stored = batch.limit(0) if current is None else current
     # Narrowing the table to the batch's ids first lets a small batch avoid shuffling all of it.
-    touched = known.join(newest.select("invoice_id"), "invoice_id", "left_semi")
-    compared = newest.join(touched, "invoice_id", "left")
-    return compared.where(f"previous IS NULL OR {version} > previous")
+    touched = stored.join(newest, "invoice_id", "left_semi")
+    return (
+        newest.join(touched.select("invoice_id", version.alias("previous")), "invoice_id", "left")
+        .where("previous IS NULL OR version > previous")
+        .select("invoice_id", "version.*", "previous")
+        .select(*batch.columns, "previous")
+    )

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.errors import SchemaError
 from covermill.functions.conditions import holds
-from covermill.functions.expressions import Expression, quoted, summarize
 
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -31,29 +30,27 @@ def lookup(
     names = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     _require_same_types(rows, table, names)
     hidden = {theirs: f"_table_key_{place}" for place, theirs in enumerate(names.values())}
-    left = rows.withColumn("_row_hash", F.xxhash64(*map(quoted, names)))
-    right = table.withColumn("_table_hash", F.xxhash64(*map(quoted, hidden)))
-    equals = "<=>" if match_nulls else "="
-    matches = [f"{quoted(ours)} {equals} {hidden[theirs]}" for ours, theirs in names.items()]
-    condition = F.expr(" AND ".join(["_row_hash = _table_hash", *matches]))
-    joined = left.join(right.withColumnsRenamed(hidden), condition, how)
+    left = rows.withColumn("_row_hash", F.xxhash64(*names))
+    right = table.withColumn("_table_hash", F.xxhash64(*hidden)).withColumnsRenamed(hidden)
+    pairs = [(F.col(ours), F.col(hidden[theirs])) for ours, theirs in names.items()]
+    matches = [ours.eqNullSafe(theirs) if match_nulls else ours == theirs for ours, theirs in pairs]
+    joined = left.join(right, [F.expr("_row_hash = _table_hash"), *matches], how)
     return joined.drop("_row_hash", "_table_hash", *hidden.values())
 
 
-def attach_totals(rows: DataFrame, by: Sequence[str], /, **totals: Expression) -> DataFrame:
+def attach_totals(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put aggregates of each group on the group's rows; rows with a null key get nulls.
 
     A window would send a whole group through one task. Here the totals are combined before the
     shuffle and joined back. `rows` is evaluated twice, so materialize it first if it is costly.
     """
-    return lookup(rows, summarize(rows, by, **totals), by)
+    return lookup(rows, rows.groupBy(*by).agg(*aggregates), by)
 
 
 def flag_exists(rows: DataFrame, other: DataFrame, on: Keys, name: str) -> DataFrame:
     """Add a flag that says whether the row's key occurs in `other`. Nulls match nothing."""
     keys = other.select(*(on.values() if isinstance(on, Mapping) else on)).distinct()
-    found = lookup(rows, keys.withColumn(name, F.lit(True)), on)
-    return found.withColumn(name, holds(quoted(name)))
+    return lookup(rows, keys.withColumn(name, F.lit(True)), on).withColumn(name, holds(name))
 
 
 def _require_same_types(rows: DataFrame, table: DataFrame, names: Mapping[str, str]) -> None:

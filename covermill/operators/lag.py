@@ -16,11 +16,10 @@ from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive, literal, summarize
-from covermill.functions.numbers import double_array
 from covermill.operators.prospects import prospect_summary
-from covermill.sources.tables import literal_rows
+from covermill.operators.reshape import literal_rows
 
 FEATURES = ("not_yet_bought", "anonymous")
 
@@ -50,7 +49,7 @@ class LagModel:
 def conversion_lags(quotes: DataFrame) -> DataFrame:
     """The `prospect_summary` of prospects with a dated quote, with their `lag` in days."""
     dated = prospect_summary(quotes).where("first_day IS NOT NULL")
-    return derive(dated, lag="datediff(last_day, first_day)")
+    return dated.withColumn("lag", F.datediff("last_day", "first_day"))
 
 
 def fit_conversion_lag(quotes: DataFrame, alpha: float = 1.0) -> dict[str, LagModel]:
@@ -58,15 +57,18 @@ def fit_conversion_lag(quotes: DataFrame, alpha: float = 1.0) -> dict[str, LagMo
 
     The penalty is `alpha` times half the sum of the squared slopes.
     """
-    cells = summarize(
-        conversion_lags(quotes),
-        [*FEATURES, *OUTCOMES.values()],
-        prospects="count(*)",
-        days="sum(lag)",
-        days_log_days="sum(if(lag > 0, lag * ln(lag), 0D))",
-        shortest="min(lag)",
-        longest="max(lag)",
-    ).collect()
+    cells = (
+        conversion_lags(quotes)
+        .groupBy(*FEATURES, *OUTCOMES.values())
+        .agg(
+            F.count("*").alias("prospects"),
+            F.sum("lag").alias("days"),
+            F.expr("sum(if(lag > 0, lag * ln(lag), 0D))").alias("days_log_days"),
+            F.min("lag").alias("shortest"),
+            F.max("lag").alias("longest"),
+        )
+        .collect()
+    )
     # Four flags make at most 16 cells. Sorting them makes the arithmetic repeatable.
     return {
         outcome: _fit(outcome, [cell for cell in sorted(cells) if cell[flag]], alpha)
@@ -90,18 +92,19 @@ def pending_conversion(quotes: DataFrame, model: LagModel, as_of: date) -> DataF
     not a forecast of policies. Converted and undated quotes score 0. There are only four means,
     so their tails are tabulated once and each quote just looks its value up.
     """
-    aged = derive(quotes, age_days=f"datediff({literal(as_of)}, quote_day)")
-    if model.intercept is None:
-        return derive(aged, expected_days="double(NULL)", probability="0D")
-    means = [model.expected_days(*flags) for flags in product((False, True), repeat=2)]
-    case = "2 * int(not_yet_bought) + int(anonymous)"
-    tails = f"array({', '.join(double_array(poisson_tail(mean)) for mean in means)})[{case}]"
-    return derive(
-        aged,
-        expected_days=f"{double_array(means)}[{case}]",
-        probability=f"CASE WHEN {OUTCOMES[model.outcome]} THEN 0D WHEN age_days < 0 THEN 1D"
-        f" ELSE coalesce(get({tails}, age_days), 0D) END",
-    )
+    age = F.datediff(F.lit(as_of), "quote_day")
+    expected, chance = F.lit(None).cast("double"), F.lit(0.0)
+    if model.intercept is not None:
+        means = [model.expected_days(*flags) for flags in product((False, True), repeat=2)]
+        tails = F.array(*(F.lit(poisson_tail(mean)) for mean in means))
+        case = F.expr("2 * int(not_yet_bought) + int(anonymous)")
+        expected = F.get(F.lit(means), case)
+        chance = (
+            F.when(F.col(OUTCOMES[model.outcome]), 0.0)
+            .when(age < 0, 1.0)
+            .otherwise(F.coalesce(F.get(F.get(tails, case), age), chance))
+        )
+    return quotes.withColumns({"age_days": age, "expected_days": expected, "probability": chance})
 
 
 def poisson_tail(mean: float) -> np.ndarray:

@@ -1,29 +1,30 @@
 """Written and earned premium and exposure.
 
 An invoice is *written* in the month in which its policy period was bound and *earned* day by day
-over the cover. The work is split in two, so that reports need not expand every invoice by month:
+over the cover. The work is split, so that reports need not expand every invoice by month:
 
 1. `invoice_shares` finds how much each invoice row writes and earns over the whole calendar.
-2. `spread_by_month` distributes such amounts over months. The distribution depends only on the
-   `TERMS` columns, so rows may be summed by those, and anything else, in between.
+2. `period_postings` pools the instalments of a policy period. Statements and controls start here.
+3. `spread_by_month` distributes such amounts over months. The distribution depends only on the
+   `TERMS` columns, so rows may be summed by those, and anything else, beforehand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from covermill.errors import ControlError
-from covermill.functions.conditions import all_present
-from covermill.functions.expressions import derive, literal, project, summarize
-from covermill.functions.numbers import share, total
+from covermill.functions.columns import aliased
+from covermill.functions.conditions import all_present, holds
+from covermill.functions.numbers import share, total, totals
 from covermill.operators.joins import attach_totals, lookup
-from covermill.operators.periods import Calendar, period_overlap, touched_months
-from covermill.sources.workspace import materialize
+from covermill.operators.periods import Calendar, label_months, period_overlap, touched_months
 
 INVOICE_KEY = ("policy_number", "invoice_number")
-TERMS = ("cover_start", "cover_end", "bound_month")
+TERMS = ("cover_start", "cover_end", "cover_days", "bound_month")
 PREMIUM = "premium_ht_paid_to_insurer"
 
 PREMIUMS = ("written_premium", "earned_premium")
@@ -37,19 +38,17 @@ _DURATION = "datediff(cover_end, cover_start)"
 
 def calendar_coverage(invoices: DataFrame, calendar: Calendar) -> DataFrame:
     """One row that says how far the invoices' covers and binding dates stray from the calendar."""
-    ends_after = f"count_if({_COVER_END} > {literal(calendar.stop)})"
-    return summarize(
-        invoices,
-        [],
-        invoice_rows="count(*)",
-        first_effective="min(policy_period_effective_date)",
-        first_bound="min(policy_period_bound_date)",
-        last_end=f"max({_COVER_END})",
-        ends_after=ends_after,
-        starts_before=f"count_if(policy_period_effective_date < {literal(calendar.begin)})",
-        bound_outside=f"count_if(NOT {calendar.holds('policy_period_bound_date')})",
-        covered=f"{ends_after} = 0",
-    )
+    start, end = F.col("policy_period_effective_date"), F.expr(_COVER_END)
+    bound_inside = calendar.holds(calendar.month_of("policy_period_bound_date"))
+    return invoices.agg(
+        F.count("*").alias("invoice_rows"),
+        F.min(start).alias("first_effective"),
+        F.min("policy_period_bound_date").alias("first_bound"),
+        F.max(end).alias("last_end"),
+        F.count_if(end > calendar.stop).alias("ends_after"),
+        F.count_if(start < calendar.begin).alias("starts_before"),
+        F.count_if(~bound_inside).alias("bound_outside"),
+    ).withColumn("covered", F.col("ends_after") == 0)
 
 
 def require_covered(invoices: DataFrame, calendar: Calendar) -> None:
@@ -65,73 +64,84 @@ def require_covered(invoices: DataFrame, calendar: Calendar) -> None:
 def invoice_shares(invoices: DataFrame, calendar: Calendar) -> DataFrame:
     """What each invoice row writes and earns over the calendar, as ratios and as premium.
 
-    The rows of one policy and invoice number share one unit of each ratio, so a repeated row
+    The rows of one policy and invoice number share one unit of each ratio, so a `repeated` row
     doesn't count twice. An invoice with no day of cover, such as one cancelled from inception,
-    earns what it writes. Rows without numbers, or with nothing in the calendar, are left out.
-    A cover that ends after the calendar fails the query.
+    earns what it writes. Rows without numbers are left out. A cover that ends after the calendar
+    fails the query.
     """
-    weighed = _with_weights(_numbered_rows(invoices, calendar), calendar)
+    weighed = _weighed_rows(invoices, calendar)
     # Nearly all invoices have one row and are their own total, which keeps this table small.
-    repeated = summarize(
-        weighed,
-        INVOICE_KEY,
-        invoice_rows="count(*)",
-        written_total="sum(written_weight)",
-        earned_total="sum(earned_weight)",
-    ).where("invoice_rows > 1")
-    totalled = derive(
-        lookup(weighed, repeated, INVOICE_KEY),
-        repeated="invoice_rows IS NOT NULL",
-        written_ratio=share("written_weight", "coalesce(written_total, written_weight)"),
-        earned_total="coalesce(earned_total, earned_weight)",
+    repeated = (
+        weighed.groupBy(*INVOICE_KEY)
+        .agg(
+            F.count("*").alias("invoice_rows"),
+            F.sum("written_weight").alias("written_total"),
+            F.sum("earned_weight").alias("earned_total"),
+        )
+        .where("invoice_rows > 1")
     )
-    rated = derive(
-        totalled,
-        earned_ratio="if(earned_total > 0, earned_weight / earned_total, double(written_ratio = 1))",
+    written = share("written_weight", "coalesce(written_total, written_weight)")
+    earned = F.coalesce(
+        F.try_divide("earned_weight", F.coalesce("earned_total", "earned_weight")),
+        (written == 1).cast("double"),
     )
-    return project(
-        rated,
+    premium = F.coalesce("premium", F.lit(0.0))
+    return lookup(weighed, repeated, INVOICE_KEY).select(
         *INVOICE_KEY,
         "policy_period_id",
         *TERMS,
         "premium",
         "is_cancellation",
         "cancelled",
-        "repeated",
-        *RATIOS,
-        written_premium="written_ratio * coalesce(premium, 0D)",
-        earned_premium="earned_ratio * coalesce(premium, 0D)",
+        F.isnotnull("invoice_rows").alias("repeated"),
+        written.alias("written_ratio"),
+        earned.alias("earned_ratio"),
+        (written * premium).alias("written_premium"),
+        (earned * premium).alias("earned_premium"),
     )
 
 
-def period_shares(shares: DataFrame) -> DataFrame:
-    """Sum `invoice_shares` per policy period and terms, and add the period's exposure.
+def period_postings(shares: DataFrame) -> DataFrame:
+    """Sum `invoice_shares` per policy period and terms, counting the `invoice_rows`.
 
-    A policy period counts as one policy, however many invoices it has. Net written exposure
-    leaves out cancellations. Rows without a period id keep their premium and have no exposure.
+    Only an invoice that needs a closer look keeps its number: one with several rows, or one that
+    doesn't earn what it writes. The others are pooled under a null `invoice_number`.
+
+    Net ratios leave out cancellations. Paying ratios leave out fees, which carry no premium.
     """
-    periods = summarize(
-        shares,
-        ["policy_number", "policy_period_id", *TERMS],
-        **{measure: total(measure) for measure in (*PREMIUMS, *RATIOS)},
-        net_written_ratio=total("written_ratio", "NOT cancelled"),
+    irregular = F.expr("repeated OR written_ratio != earned_ratio")
+    paying = F.expr("premium IS DISTINCT FROM 0")
+    return (
+        shares.withColumn("invoice_number", F.when(irregular, shares["invoice_number"]))
+        .groupBy(*INVOICE_KEY, "policy_period_id", *TERMS)
+        .agg(
+            F.count("*").alias("invoice_rows"),
+            *totals([*PREMIUMS, *RATIOS]),
+            total("written_ratio", "NOT cancelled").alias("net_written_ratio"),
+            total("written_ratio", paying).alias("paying_ratio"),
+            total("written_ratio", paying & ~shares["is_cancellation"]).alias("net_paying_ratio"),
+        )
     )
+
+
+def with_exposure(postings: DataFrame) -> DataFrame:
+    """Add the `EXPOSURES` to `period_postings`, which are read twice.
+
+    A policy period counts as one policy, however many invoices it has. Postings without a period
+    id keep their premium and have no exposure.
+    """
     totalled = attach_totals(
-        materialize(periods),
+        postings,
         ["policy_period_id"],
-        written_total="sum(written_ratio)",
-        earned_total="sum(earned_ratio)",
-    )
-    return project(
-        totalled,
-        "policy_number",
-        "policy_period_id",
-        *TERMS,
-        *PREMIUMS,
-        written_exposure=share("written_ratio", "written_total"),
-        net_written_exposure=share("net_written_ratio", "written_total"),
-        earned_exposure=share("earned_ratio", "earned_total"),
+        F.sum("written_ratio").alias("written_total"),
+        F.sum("earned_ratio").alias("earned_total"),
     )
+    exposures = {
+        "written_exposure": share("written_ratio", "written_total"),
+        "net_written_exposure": share("net_written_ratio", "written_total"),
+        "earned_exposure": share("earned_ratio", "earned_total"),
+    }
+    return totalled.withColumns(exposures).drop("written_total", "earned_total")
 
 
 def spread_by_month(rows: DataFrame, calendar: Calendar, measures: Sequence[str]) -> DataFrame:
@@ -140,32 +150,26 @@ def spread_by_month(rows: DataFrame, calendar: Calendar, measures: Sequence[str]
     Measures whose name starts with `earned` follow the days of cover, or go to the binding month
     if there are none. All others go to the binding month.
     """
-    marked = derive(
-        rows,
-        _cover_days=_cover_days(calendar),
-        _written_month=f"if(bound_month >= 0 AND bound_month < {calendar.size}, bound_month, NULL)",
-    )
-    months = derive(
-        period_overlap(marked, "cover_start", "cover_end", calendar, also="_written_month"),
-        _days=f"CASE WHEN overlap_days IS NULL THEN 0 WHEN {_DURATION} <= 1 THEN 1"
-        " ELSE overlap_days END",
-        _written="double(month <=> _written_month)",
-    ).where("_days > 0 OR _written > 0")
-    earned = "if(_cover_days > 0, _days / _cover_days, _written)"
-    spread = {
-        name: f"{name} * {earned if name.startswith('earned') else '_written'} + 0D"
+    bound_month = F.when(calendar.holds(F.col("bound_month")), F.col("bound_month"))
+    months = period_overlap(rows, "cover_start", "cover_end", calendar, also=bound_month)
+    days = F.expr(f"nvl2(overlap_days, if({_DURATION} <= 1, 1, overlap_days), 0)")
+    written = F.expr("double(month <=> bound_month)")
+    earned = F.coalesce(F.try_divide(days, "cover_days"), written)
+    # Adding zero turns the -0.0 of a refund's idle months into 0.0.
+    amounts = {
+        name: F.col(name) * (earned if name.startswith("earned") else written) + 0.0
         for name in measures
     }
-    return derive(months, **spread).select(*rows.columns, "month")
+    return months.where(days + written > 0).withColumns(amounts).drop("overlap_days")
 
 
 def monthly_totals(
     rows: DataFrame, calendar: Calendar, by: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
     """Sum measures per group and `month`, spreading them only after summing by the terms."""
-    sums = {measure: total(measure) for measure in measures}
-    by_terms = summarize(rows, dict.fromkeys([*by, *TERMS]), **sums)
-    return summarize(spread_by_month(by_terms, calendar, measures), [*by, "month"], **sums)
+    sums = totals(measures)
+    by_terms = rows.groupBy(*dict.fromkeys([*by, *TERMS])).agg(*sums)
+    return spread_by_month(by_terms, calendar, measures).groupBy(*by, "month").agg(*sums)
 
 
 def premium_ledger(shares: DataFrame, calendar: Calendar) -> DataFrame:
@@ -174,60 +178,72 @@ def premium_ledger(shares: DataFrame, calendar: Calendar) -> DataFrame:
     Only invoices with several rows need regrouping; the rest is expanded without a shuffle.
     """
     measures = (*RATIOS, *PREMIUMS)
-    columns = (*INVOICE_KEY, "month", *measures)
     single = spread_by_month(shares.where("NOT repeated"), calendar, measures)
     repeated = monthly_totals(shares.where("repeated"), calendar, INVOICE_KEY, measures)
-    return label_months(single.select(*columns).unionByName(repeated), calendar)
+    return label_months(single.select(*repeated.columns).union(repeated), calendar)
 
 
-def policy_exposure(periods: DataFrame, calendar: Calendar) -> DataFrame:
-    """From `period_shares`, the exposure of each policy period and policy per month."""
-    known = periods.where("policy_period_id IS NOT NULL")
-    monthly = monthly_totals(known, calendar, ["policy_period_id", "policy_number"], EXPOSURES)
-    return label_months(monthly, calendar)
+def ledger_by_month(postings: DataFrame, calendar: Calendar) -> DataFrame:
+    """From `period_postings`, the totals of `premium_ledger` per `month`, without building it.
 
+    `written_rows` and `earned_rows` count the ledger's rows with a positive ratio.
+    """
+    numbered = F.isnotnull("invoice_number")
+    pooled = (
+        postings.withColumn("policy_number", F.when(numbered, postings["policy_number"]))
+        .groupBy(*INVOICE_KEY, *TERMS)
+        .agg(*totals(["invoice_rows", *RATIOS, *PREMIUMS]))
+    )
 
-def label_months(rows: DataFrame, calendar: Calendar) -> DataFrame:
-    """Turn the `month` number into the `accounting_period` label, in the same place."""
-    return derive(rows, month=calendar.label()).withColumnRenamed("month", "accounting_period")
-
+    def ledger_rows(ratio: str) -> Column:
+        """Each pooled row is an invoice, while the rows of a numbered invoice make one."""
+        invoice_rows = total("invoice_rows", F.col(ratio) > 0)
+        return F.when(numbered, F.least(invoice_rows, F.lit(1))).otherwise(invoice_rows)
 
-def _numbered_rows(invoices: DataFrame, calendar: Calendar) -> DataFrame:
-    too_late = (
-        f"raise_error(concat('A cover ends on ', {_COVER_END},"
-        f" ', after the calendar stops on {calendar.stop}'))"
+    counts = {f"{side}_rows": ledger_rows(f"{side}_ratio") for side in ("written", "earned")}
+    return (
+        spread_by_month(pooled, calendar, [*RATIOS, *PREMIUMS])
+        .groupBy(*INVOICE_KEY, "month")
+        .agg(*aliased(counts), *totals(PREMIUMS))
+        .groupBy("month")
+        .agg(*totals([*counts, *PREMIUMS]))
     )
-    ends_after = f"{_COVER_END} > {literal(calendar.stop)}"
-    return project(
-        invoices.where(f"if({ends_after}, {too_late}, {all_present(INVOICE_KEY)})"),
+
+
+def policy_exposure(postings: DataFrame, calendar: Calendar) -> DataFrame:
+    """From `period_postings`, the exposure of each policy period and policy per month."""
+    known = with_exposure(postings.where("policy_period_id IS NOT NULL"))
+    monthly = monthly_totals(known, calendar, ["policy_period_id", "policy_number"], EXPOSURES)
+    return label_months(monthly, calendar)
+
+
+def _weighed_rows(invoices: DataFrame, calendar: Calendar) -> DataFrame:
+    """The numbered rows with their terms, and the part that they write and earn in the calendar."""
+    end = F.expr(_COVER_END)
+    too_late = F.format_string(f"A cover ends on %s, after {calendar.stop}", end.cast("string"))
+    kept = F.when(end > calendar.stop, F.raise_error(too_late)).otherwise(all_present(INVOICE_KEY))
+    rows = invoices.where(kept).select(
         *INVOICE_KEY,
         "policy_period_id",
-        cover_start="policy_period_effective_date",
-        cover_end=_COVER_END,
-        bound_month=calendar.offset("policy_period_bound_date"),
-        premium=f"double({PREMIUM})",
-        is_cancellation="is_cancellation IS TRUE",
-        cancelled="is_cancellation IS TRUE OR policy_period_cancellation_date IS NOT NULL",
+        F.col("policy_period_effective_date").alias("cover_start"),
+        end.alias("cover_end"),
+        calendar.month_of("policy_period_bound_date").alias("bound_month"),
+        F.col(PREMIUM).cast("double").alias("premium"),
+        holds("is_cancellation").alias("is_cancellation"),
+        holds("is_cancellation OR policy_period_cancellation_date IS NOT NULL").alias("cancelled"),
     )
+    weights = {
+        "written_weight": holds(calendar.holds(F.col("bound_month"))).cast("double"),
+        "earned_weight": F.expr(f"cover_days / greatest({_DURATION}, 1)"),
+    }
+    return rows.withColumn("cover_days", _cover_days(calendar)).withColumns(weights)
 
 
-def _with_weights(rows: DataFrame, calendar: Calendar) -> DataFrame:
-    """Keep rows that touch the calendar, with the part that they write and earn inside it."""
-    return derive(
-        rows,
-        written_weight=f"if(bound_month >= 0 AND bound_month < {calendar.size}, 1D, 0D)",
-        earned_weight=f"{_cover_days(calendar)} / greatest({_DURATION}, 1)",
-    ).where("written_weight > 0 OR earned_weight > 0")
-
-
-def _cover_days(calendar: Calendar) -> str:
+def _cover_days(calendar: Calendar) -> Column:
     """Days of cover in the calendar. A cover of up to one day counts one per month it touches."""
+    duration = F.expr(_DURATION)
     first, last = touched_months("cover_start", "cover_end", calendar)
-    clipped = (
-        f"datediff(least(cover_end, {literal(calendar.stop)}),"
-        f" greatest(cover_start, {literal(calendar.begin)}))"
-    )
-    return (
-        f"greatest(0, CASE WHEN {_DURATION} > 1 THEN {clipped}"
-        f" WHEN {_DURATION} >= 0 THEN {last} - {first} + 1 END)"
+    clipped = F.datediff(
+        F.least("cover_end", F.lit(calendar.stop)), F.greatest("cover_start", F.lit(calendar.begin))
     )
+    return F.greatest(F.lit(0), F.when(duration > 1, clipped).when(duration >= 0, last - first + 1))

@@ -1,4 +1,4 @@
-"""Our price among the offers that competitors list on a comparison site.
+"""What competitors offer on a comparison site, and what our own tariff answers.
 
 A request (`custom_qr_id`) can be displayed many times, so every step starts by reducing offers
 and tariff answers to one row per request. Prices stay decimals until they are divided.
@@ -6,19 +6,16 @@ and tariff answers to one row per request. Prices stay decimals until they are d
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions.conditions import add_flags, nulls_last, recode
-from covermill.functions.expressions import derive, literal, literal_list, project, summarize
-from covermill.functions.numbers import parse_decimal, ratio, sum_present
-from covermill.operators.distributions import frequency_table
-from covermill.operators.joins import lookup
-from covermill.operators.ordering import distinct_on, first_by
-from covermill.sources.schemas import PRICED_QUOTES
+from covermill.functions.columns import aliased
+from covermill.functions.conditions import first_match
+from covermill.functions.numbers import parse_decimal, sum_present
+from covermill.operators.ordering import first_by, first_values, nulls_last
+from covermill.schemas import PRICED_QUOTES
 
 REQUEST = "custom_qr_id"
 MARKET_YEAR = 2023
@@ -29,28 +26,19 @@ COVERS = ("tiers", "vol_incendie", "tous_risques")
 # The competitor that we measure ourselves against sells under two codes.
 BENCHMARK_INSURERS = ("Assureur 10", "Assureur 46")
 
-# The marketing segments and the yearly assistance fee that each pays on top of the premium.
+# The labels of the marketing segments.
 NEW_LICENCE_18_21 = "1. Jeune permis - 18-21 ans"
 NEW_LICENCE_OVER_21 = "2. Jeune permis - > 21 ans"
 STANDARD = "3. Standard"
 NO_HISTORY = "4. Sans Antécédent"
-ASSISTANCE_FEES: Mapping[str, float] = {
-    NEW_LICENCE_18_21: 21.6,
-    NEW_LICENCE_OVER_21: 21.6,
-    STANDARD: 17.5,
-    NO_HISTORY: 25,
-}
 
 # What a visitor declares about the risk, repeated on each offer.
-_SEGMENTING_ANSWERS = (
+RISK_ANSWERS = (
     "annee_naissance",
     "annee_permis",
+    "annee_vehicule",
     "auto_pri_his_bonus_taux",
     "auto_pri_his_assur_anteced",
-)
-RISK_ANSWERS = (
-    *_SEGMENTING_ANSWERS,
-    "annee_vehicule",
     "nb_sinistres",
     "km_annuel",
     "usage_vehicule",
@@ -62,7 +50,6 @@ RISK_ANSWERS = (
 )
 
 GUARANTEES = tuple(name for name in PRICED_QUOTES if name.startswith("pp_"))
-POSITION_FLAGS = ("priced", "own_top5", "benchmark_top5")
 
 # The site lists the five cheapest offers, and takes its median over at most ten.
 _LISTED, _COUNTED = 5, 10
@@ -70,32 +57,33 @@ _LISTED, _COUNTED = 5, 10
 
 def marketing_segment(offers: DataFrame, year: int = MARKET_YEAR) -> DataFrame:
     """Add the `segment`, from the row's own answers. Drivers with a malus have none."""
-    new_licence = f"annee_permis > {year - 3}"
-    cases = {
-        NEW_LICENCE_18_21: f"{new_licence} AND annee_naissance BETWEEN {year - 21} AND {year - 18}",
-        NEW_LICENCE_OVER_21: f"{new_licence} AND annee_naissance < {year - 21}",
-        STANDARD: f"NOT {new_licence} AND auto_pri_his_assur_anteced >= 9",
-        NO_HISTORY: f"NOT {new_licence} AND auto_pri_his_assur_anteced < 9",
-    }
-    chain = " ".join(f"WHEN {test} THEN {literal(segment)}" for segment, test in cases.items())
-    return derive(offers, segment=f"if(auto_pri_his_bonus_taux <= 100, CASE {chain} END, NULL)")
+    born, months_insured = F.col("annee_naissance"), F.col("auto_pri_his_assur_anteced")
+    new_licence = F.col("annee_permis") > year - 3
+    segment = (
+        F.when(new_licence & born.between(year - 21, year - 18), NEW_LICENCE_18_21)
+        .when(new_licence & (born < year - 21), NEW_LICENCE_OVER_21)
+        .when(~new_licence & (months_insured >= 9), STANDARD)
+        .when(~new_licence & (months_insured < 9), NO_HISTORY)
+    )
+    return offers.withColumn("segment", F.when(F.col("auto_pri_his_bonus_taux") <= 100, segment))
 
 
-def market_requests(offers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per request, with `columns` of its first offer."""
-    first = summarize(offers, [REQUEST], _first=first_by(columns, ["custom_offer_id"]))
-    return first.select(REQUEST, "_first.*")
+def market_requests(offers: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per request: the cover, median and answers of its first offer, and any aggregates."""
+    answers = first_values(["couverture_demandee", "mediane", *RISK_ANSWERS], "custom_offer_id")
+    return offers.groupBy(REQUEST).agg(*answers, *aggregates)
 
 
-def rank_prices(ranks: Sequence[int]) -> dict[str, str]:
+def rank_prices(ranks: Iterable[int]) -> dict[str, Column]:
     """Aggregates: the lowest price at each displayed rank. Ranks are the site's, not recomputed."""
-    return {f"rank{rank}_price": f"min(if(position_vue = {rank}, prix, NULL))" for rank in ranks}
+    position, price = F.col("position_vue"), F.col("prix")
+    return {f"rank{rank}_price": F.min(F.when(position == rank, price)) for rank in ranks}
 
 
-def best_benchmark_offer(insurers: Sequence[str]) -> str:
+def best_benchmark_offer(insurers: Sequence[str]) -> Column:
     """Aggregate: rank and price of the best-ranked, then cheapest, offer of these insurers."""
-    best = first_by(["position_vue", "prix"], [*nulls_last("position_vue"), *nulls_last("prix")])
-    return f"{best} FILTER (WHERE assureur IN {literal_list(insurers)})"
+    order = [*nulls_last("position_vue"), *nulls_last("prix")]
+    return first_by(["position_vue", "prix"], order, where=F.col("assureur").isin(*insurers))
 
 
 def request_summary(
@@ -103,100 +91,77 @@ def request_summary(
     ranks: Sequence[int] = (1, 3, 5),
     insurers: Sequence[str] = BENCHMARK_INSURERS,
     year: int = MARKET_YEAR,
-    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per request: its cover and segment, prices by rank, and the benchmark's offer.
+    """One row per request: its cover, segment and answers, prices by rank, and the benchmark's.
 
-    The request's answers, and any in `carry`, are those of its first offer. `offer_count` is the
-    number of distinct offers, which the site never counts beyond ten.
+    `offer_count` is the number of distinct offers, which the site never counts beyond ten.
     """
-    answers = dict.fromkeys(["couverture_demandee", "mediane", *_SEGMENTING_ANSWERS, *carry])
-    prices = rank_prices(ranks)
-    requests = summarize(
-        offers,
-        [REQUEST],
-        _first=first_by(list(answers), ["custom_offer_id"]),
-        _benchmark=best_benchmark_offer(insurers),
-        **prices,
-    )
-    # Counted apart, so that only ids are shuffled for it and unused counts cost nothing.
-    counts = summarize(
-        offers, [REQUEST], offer_count=f"int(least(count(DISTINCT custom_offer_id), {_COUNTED}))"
+    prices, benchmark = rank_prices(ranks), best_benchmark_offer(insurers)
+    # This sketch keeps the 64-bit hashes of up to 16 offers, so it is exact as far as the site
+    # counts. A distinct count would shuffle every offer instead of one row per request.
+    distinct_offers = F.theta_sketch_estimate(F.theta_sketch_agg("custom_offer_id", 4))
+    requests = market_requests(
+        offers, *aliased({**prices, "benchmark": benchmark, "offers": distinct_offers})
     )
-    summary = project(
-        marketing_segment(requests.select("*", "_first.*"), year),
+    return marketing_segment(requests, year).select(
         REQUEST,
-        cover="couverture_demandee",
-        segment="segment",
-        driver_age=f"try_subtract({year}, annee_naissance)",
-        **{name: name for name in ("mediane", *prices)},
-        benchmark_rank="_benchmark.position_vue",
-        benchmark_price="_benchmark.prix",
-        **{name: name for name in carry},
+        F.col("couverture_demandee").alias("cover"),
+        "segment",
+        F.try_subtract(F.lit(year), "annee_naissance").alias("driver_age"),
+        "mediane",
+        *prices,
+        F.col("benchmark.position_vue").alias("benchmark_rank"),
+        F.col("benchmark.prix").alias("benchmark_price"),
+        F.least("offers", F.lit(_COUNTED)).cast("int").alias("offer_count"),
+        *RISK_ANSWERS,
     )
-    return summary.join(counts, REQUEST, "left")
 
 
 def inferred_offer_count(offers: DataFrame) -> DataFrame:
     """How many insurers answered each request, read from the site's median on its first display.
 
-    The median of five answers is the third price, of six the mean of the third and fourth, and so
-    on up to nine; above the fifth price there were ten. Equal or missing prices can leave several
-    counts possible: `inferred_offers` is the lowest and `most_offers` the highest. `basis` is
-    "median" if one count fits, "range" if several do, and "listed" if none does, in which case
-    only the offers on display are counted.
+    If the price at rank r is the median, there were 2r - 1 answers. If it lies below, there were
+    at least 2r, and if above, at most 2r - 2. Equal or missing prices can leave several counts
+    possible: `inferred_offers` is the lowest and `most_offers` the highest. `basis` is "median"
+    if they agree, "range" if not, and "listed" if there is no median to go by. A price that
+    contradicts the lowest count, such as one inflated a hundredfold, is ignored.
     """
     ranks = range(1, _LISTED + 1)
-    displays = summarize(
-        offers,
-        [REQUEST, "requested_at", "mediane"],
-        first_offer="min(custom_offer_id)",
-        listed_offers=f"least(greatest(max(position_vue), 1), {_LISTED})",
-        **rank_prices(ranks),
-    )
-    prices = list(rank_prices(ranks))
-
-    def bounds(rank: int) -> tuple[str, str]:
-        """A price that isn't shown lies between the nearest ones that are."""
-        below, above = prices[:rank][::-1], prices[rank - 1 :]
-        return f"coalesce({', '.join([*below, '0'])})", f"coalesce({', '.join([*above, '1e99'])})"
-
-    def fits(answers: int) -> str:
-        (low_a, high_a), (low_b, high_b) = bounds((answers + 1) // 2), bounds(answers // 2 + 1)
-        # The site rounds its median to the cent. A tie with an unlisted price is not assumed.
-        floor = f"> {low_a} + {low_b}" if answers == _COUNTED else f">= {low_a} + {low_b} - 0.015"
-        within = f"2 * mediane {floor} AND 2 * mediane <= {high_a} + {high_b} + 0.015"
-        return f"if(listed_offers <= {answers} AND {within}, {answers}, NULL)"
-
-    def shown(answers: int) -> str:
-        middle = prices[(answers - 1) // 2 : answers // 2 + 1]
-        return f"if({' + '.join(middle)} IS NOT NULL, {fits(answers)}, NULL)"
-
-    judged = derive(
-        distinct_on(displays, [REQUEST], ["first_offer"]),
-        _shown=f"array_compact(array({', '.join(map(shown, range(1, _COUNTED)))}))",
-        _possible=f"array_compact(array({', '.join(map(fits, range(1, _COUNTED + 1)))}))",
+    prices = rank_prices(ranks)
+    listed = F.least(F.greatest(F.max("position_vue"), F.lit(1)), F.lit(_LISTED))
+    displays = (
+        offers.withColumn("prix", F.expr("if(prix > 0, prix, NULL)"))
+        .groupBy(REQUEST, "requested_at", "mediane")
+        .agg(*aliased({**prices, "listed_offers": listed, "first": F.min("custom_offer_id")}))
+        .groupBy(REQUEST)
+        .agg(*first_values(["mediane", "listed_offers", *prices], "first"))
     )
-    return project(
-        derive(judged, _counts="if(array_size(_shown) > 0, _shown, _possible)"),
-        REQUEST,
-        mediane="double(mediane)",
-        listed_offers="listed_offers",
-        inferred_offers="coalesce(array_min(_counts), listed_offers)",
-        most_offers="array_max(_counts)",
-        basis="CASE array_size(_counts) WHEN 0 THEN 'listed' WHEN 1 THEN 'median' ELSE 'range' END",
+    median, fewest = F.col("mediane"), F.col("inferred_offers")
+    at_rank = list(zip(ranks, map(F.col, prices), strict=True))
+    exactly = [F.when(price == median, 2 * rank - 1) for rank, price in at_rank]
+    at_least = [F.when(price < median, 2 * rank) for rank, price in at_rank]
+    at_most = [F.when(price > median, 2 * rank - 2) for rank, price in at_rank]
+    ceilings = [F.when(count >= fewest, count) for count in (F.greatest(*exactly), *at_most)]
+    basis = [("mediane IS NULL", "listed"), ("inferred_offers = most_offers", "median")]
+    return (
+        displays.withColumn(
+            "inferred_offers", F.greatest("listed_offers", F.least(*exactly), *at_least)
+        )
+        .withColumn("most_offers", F.least(F.lit(_COUNTED), *ceilings))
+        .withColumn("basis", first_match(basis, "range"))
+        .drop(*prices)
     )
 
 
 def parse_pure_premiums(priced: DataFrame) -> DataFrame:
-    """Turn the guarantees' texts into numbers, and add their sum and the count of unreadable ones."""
+    """Turn the guarantees' texts into numbers, and add their sum and how many were unreadable."""
     numbers = {name: parse_decimal(name) for name in GUARANTEES}
     unreadable = (
-        f"int(trim({name}) NOT IN ('', 'nan') AND {number} IS NULL)"
+        F.when(~F.trim(name).isin("", "nan") & F.isnull(number), 1)
         for name, number in numbers.items()
     )
-    parsed = derive(priced, bad_fields=sum_present(unreadable), **numbers)
-    return derive(parsed, pure_premium=sum_present(GUARANTEES))
+    parsed = priced.withColumns({**numbers, "bad_fields": sum_present(unreadable)})
+    return parsed.withColumn("pure_premium", sum_present(GUARANTEES))
 
 
 def attach_cover_prices(
@@ -207,133 +172,24 @@ def attach_cover_prices(
     Of several answers, one with a premium beats one without, and then the last saved wins.
     """
     parts = {"ht": "premium_ht", "ttc": "premium_ttc", "pp": "pure_premium"}
-    best = first_by(list(parts.values()), ["premium_ht IS NOT NULL", "line_id"], last=True)
-    answers = summarize(
-        priced,
-        ["id_client"],
-        **{f"_{n}": f"{best} FILTER (WHERE cover = {literal(c)})" for n, c in enumerate(covers)},
-    )
-    columns = {
-        f"{prefix}_{cover}": f"_{number}.{part}"
-        for number, cover in enumerate(covers)
-        for prefix, part in parts.items()
-    }
-    return requests.join(project(answers, **{REQUEST: "id_client"}, **columns), REQUEST, "left")
+    columns = {}
+    for cover in covers:
+        saved = F.when(F.col("cover") == cover, F.col("line_id"))
+        accepted = F.when(F.isnotnull("premium_ht"), saved)
+        for prefix, part in parts.items():
+            best = F.nvl2(F.max(accepted), F.max_by(part, accepted), F.max_by(part, saved))
+            columns[f"{prefix}_{cover}"] = best
+    answers = priced.groupBy(F.col("id_client").alias(REQUEST)).agg(*aliased(columns))
+    return requests.join(answers, REQUEST, "left")
 
 
 def requested_cover_price(requests: DataFrame, priced: DataFrame) -> DataFrame:
     """Add our last price for the cover that each request asked for; nulls if we gave none."""
-    answers = project(
-        priced.where("premium_ht IS NOT NULL AND id_client IS NOT NULL"),
-        "cover",
-        "line_id",
-        **{REQUEST: "id_client"},
-        price_ht="premium_ht",
-        price_ttc="premium_ttc",
-        pure_premium="pure_premium",
+    names = {"id_client": REQUEST, "premium_ht": "price_ht", "premium_ttc": "price_ttc"}
+    latest = (
+        priced.where("premium_ht IS NOT NULL")
+        .withColumnsRenamed(names)
+        .groupBy(REQUEST, "cover")
+        .agg(*first_values(["price_ht", "price_ttc", "pure_premium"], "line_id", last=True))
     )
-    latest = distinct_on(answers, [REQUEST, "cover"], ["line_id"], last=True).drop("line_id")
     return requests.join(latest, [REQUEST, "cover"], "left")
-
-
-def add_assistance_fee(requests: DataFrame, fees: Mapping[str, float] = ASSISTANCE_FEES) -> DataFrame:
-    """Add the segment's `assistance_fee`, 0 without one, and `own_price`, what a customer pays."""
-    exact = {segment: Decimal(str(fee)) for segment, fee in fees.items()}
-    charged = requests.withColumn("assistance_fee", recode("segment", exact, Decimal("0.00")))
-    return derive(charged, own_price="price_ttc + assistance_fee")
-
-
-def market_position(requests: DataFrame) -> DataFrame:
-    """Add whether we priced the request, would be in the top five, and the benchmark is.
-
-    `only_benchmark` and `only_own` mark, among requests we priced, those where just one of us is.
-    """
-    placed = add_flags(
-        requests,
-        {
-            "priced": "price_ht IS NOT NULL",
-            "own_top5": "own_price <= rank5_price",
-            "benchmark_top5": "benchmark_price IS NOT NULL",
-        },
-    )
-    return derive(
-        placed,
-        only_benchmark="priced AND benchmark_top5 AND NOT own_top5",
-        only_own="own_top5 AND NOT benchmark_top5",
-    )
-
-
-def top5_overlap(positioned: DataFrame) -> DataFrame:
-    """Requests per cover and combination of the `POSITION_FLAGS`, with their share of the cover."""
-    counts = frequency_table(positioned, ["cover", *POSITION_FLAGS], "requests", keep_nulls=False)
-    cover_total = F.sum("requests").over(Window.partitionBy("cover"))
-    return counts.withColumn("cover_share", F.col("requests") / cover_total)
-
-
-def price_gap(positioned: DataFrame, scope: str = "outside_top5") -> DataFrame:
-    """Our gap to the benchmark's price, and the expected loss ratio at either price.
-
-    The scope is "both_priced", or only those of them where we are "outside_top5". The benchmark's
-    price is brought back to before tax at our own tax rate.
-    """
-    scopes = {"outside_top5": "own_price > rank5_price", "both_priced": "true"}
-    if scope not in scopes:
-        raise ValueError(f"Unknown scope {scope!r}: use one of {', '.join(scopes)}")
-    return project(
-        positioned.where(f"priced AND benchmark_top5 AND {scopes[scope]}"),
-        REQUEST,
-        "cover",
-        own_price="double(own_price)",
-        benchmark_price="double(benchmark_price)",
-        own_elr=ratio("pure_premium", "price_ht"),
-        benchmark_elr=_loss_ratio_at("benchmark_price"),
-        gap="double(own_price - benchmark_price)",
-        gap_ratio=ratio("own_price - benchmark_price", "benchmark_price"),
-    )
-
-
-def assistance_loss_ratio(positioned: DataFrame) -> DataFrame:
-    """The expected loss ratio of each priced request, without and with the assistance fee.
-
-    A competitor's listed price includes assistance. `adjusted_elr` counts our fee as premium too,
-    taxed at the same rate, and so compares like for like with the benchmark's ratio.
-    """
-    return project(
-        positioned.where("priced"),
-        REQUEST,
-        "cover",
-        "segment",
-        "price_ht",
-        "price_ttc",
-        "assistance_fee",
-        "own_price",
-        "pure_premium",
-        own_elr=ratio("pure_premium", "price_ht"),
-        adjusted_elr=_loss_ratio_at("own_price"),
-    )
-
-
-def own_rank(positioned: DataFrame, offers: DataFrame) -> DataFrame:
-    """The place our price would take among each request's insurers, and the cut to reach fifth.
-
-    An insurer counts once, at its lowest price, and a tie goes to us.
-    """
-    insurers = summarize(offers, [REQUEST, "assureur"], price="min(if(assureur IS NULL, NULL, prix))")
-    ours = project(
-        positioned.where("own_price IS NOT NULL"),
-        REQUEST,
-        "cover",
-        "own_price",
-        cut_to_top5="double(if(own_price < rank5_price, 0, own_price - rank5_price))",
-    )
-    ranked = summarize(
-        lookup(insurers, ours, [REQUEST], "inner"),
-        ours.columns,
-        competitors="count(price)",
-        own_rank="1 + count_if(price < own_price)",
-    )
-    return ranked.select(REQUEST, "cover", "own_price", "competitors", "own_rank", "cut_to_top5")
-
-
-def _loss_ratio_at(price_with_tax: str) -> str:
-    return ratio("pure_premium", ratio(f"double({price_with_tax}) * price_ht", "price_ttc"))

@@ -1,35 +1,61 @@
-"""Train/test labels, and a classifier over categorical risk factors."""
+"""Train/test labels, and a scorecard that turns categorical risk factors into a probability."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from covermill.functions.columns import Expression, aliased, as_column
+from covermill.functions.conditions import recode
 from covermill.functions.dates import LAUNCH_DAY, week_number
-from covermill.functions.expressions import derive, literal, quoted, summarize
-from covermill.functions.numbers import ratio, stable_uniform, tally
-from covermill.sources.tables import literal_rows
-from covermill.sources.workspace import materialize
+from covermill.functions.numbers import ratio, stable_uniform, total
+from covermill.operators.reshape import literal_rows
+from covermill.workspace import materialize
 
 TEST_SHARE = 0.2
 SEED = 0
 
-_HASHED_COLUMNS = 2**14
+_INTERCEPT = "(intercept)"
+_MISSING = "(missing)"
+_ROC_STEPS = 10_000
 
 
-def split_rows(rows: DataFrame, key: str, test_size: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+@dataclass(frozen=True)
+class Scorecard:
+    """Log-odds: the intercept plus the points of each factor's level. Unknown levels add 0."""
+
+    intercept: float
+    points: Mapping[str, Mapping[str, float]]
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per factor and level, to store and to read."""
+        rows = [(name, *entry) for name, levels in self.points.items() for entry in levels.items()]
+        columns = "factor string, level string, points double"
+        return literal_rows(spark, [(_INTERCEPT, "", self.intercept), *rows], columns)
+
+    @staticmethod
+    def from_table(table: DataFrame) -> Scorecard:
+        """The inverse of `to_table`."""
+        points: dict[str, dict[str, float]] = {}
+        for factor, level, value in table.collect():
+            points.setdefault(factor, {})[level] = value
+        return Scorecard(points.pop(_INTERCEPT)[""], points)
+
+
+def split_rows(
+    rows: DataFrame, key: str, test_size: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add `split`, "train" or "test". A key keeps its side on every run and in every table."""
     if not 0 <= test_size <= 1:
         raise ValueError("The test share must lie between 0 and 1")
-    drawn = stable_uniform(quoted(key), seed)
-    return derive(rows, split=f"if({drawn} < {literal(float(test_size))}, 'test', 'train')")
+    is_test = stable_uniform(key, seed) < test_size
+    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def modelling_columns(
@@ -41,71 +67,88 @@ def modelling_columns(
     origin: date = LAUNCH_DAY,
 ) -> DataFrame:
     """Add what a modelling tool expects: the `week_number` since launch and the `split`."""
-    return split_rows(derive(rows, week_number=week_number(day, origin)), key, test_size, seed)
-
+    weekly = rows.withColumn("week_number", week_number(day, origin))
+    return split_rows(weekly, key, test_size, seed)
 
-def fit_classifier(
-    rows: DataFrame, label: str, factors: Mapping[str, str], prior_rows: float = 30.0
-) -> PipelineModel:
-    """A logistic regression of a flag on named SQL expressions, each taken as a category.
 
-    Null is a category too, and hashing spares a pass to list them. Rows with equal factors are
-    merged into one weighted row first, so iterations get cheaper per row as the table grows. The
-    ridge penalty weighs as much as about `prior_rows` rows, and so fades on large tables.
+def fit_scorecard(
+    rows: DataFrame,
+    label: str,
+    factors: Mapping[str, Expression],
+    prior_rows: float = 30.0,
+    max_levels: int = 1000,
+) -> Scorecard:
+    """A logistic regression of a flag on named factors, each taken as a category, null included.
+
+    Rows with equal factors are merged into one weighted row first, so iterations get cheaper per
+    row as the table grows. The ridge penalty weighs as much as about `prior_rows` rows, and so
+    fades on large tables. All rows take part, but only the `max_levels` commonest levels get
+    points of their own.
     """
-    columns = _factor_columns(factors)
-    labelled = derive(rows, **columns, label=f"double({quoted(label)})")
-    # Half a row of each label keeps the fit defined when the rows have only one, or none.
-    prior = literal_rows(rows.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
-    merged = summarize(labelled, [*columns, "label"], weight="double(count(*))")
-    cells = materialize(merged.unionByName(prior, allowMissingColumns=True))
-    size = cells.selectExpr("sum(weight)").first()[0]
-    hasher = FeatureHasher(inputCols=list(columns), outputCol="_features", numFeatures=_HASHED_COLUMNS)
-    regression = LogisticRegression(
-        featuresCol="_features",
-        weightCol="weight",
-        probabilityCol="_chances",
-        rawPredictionCol="",
-        predictionCol="",
-        family="binomial",
-        standardization=False,
-        regParam=prior_rows / (4 * size),
-        maxIter=25,
-        tol=1e-4,
+    names = {f"_{name}": value for name, value in factors.items()}
+    levels = F.array(*(F.concat(F.lit(f"{name}="), _level(f"_{name}")) for name in factors))
+    cells = materialize(
+        rows.groupBy(*aliased(names)).agg(
+            F.count("*").alias("weight"), F.avg(F.col(label).cast("int")).alias("label")
+        )
+    ).select(levels.alias("levels"), "weight", "label")
+    commonest = (
+        cells.select(F.explode("levels").alias("level"), "weight")
+        .groupBy("level")
+        .agg(F.sum("weight").alias("weight"))
+        .orderBy(F.desc("weight"), "level")
+        .take(max_levels)
     )
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    if not commonest:
+        return Scorecard(0.0, {})
+
+    vocabulary = [row["level"] for row in commonest]
+    size = sum(row["weight"] for row in commonest) / len(factors)
+    # One undecided row keeps the fit defined when the real ones all have the same label.
+    prior = literal_rows(
+        rows.sparkSession, [([], 1, 0.5)], "levels array<string>, weight bigint, label double"
+    )
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features")
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=prior_rows / (4 * size), tol=1e-3
+    ).fit(materialize(encoder.transform(cells.union(prior)).drop("levels")))
+
+    points: dict[str, dict[str, float]] = {}
+    for entry, coefficient in sorted(zip(vocabulary, model.coefficients.toArray(), strict=True)):
+        factor, _, level = entry.partition("=")
+        points.setdefault(factor, {})[level] = float(coefficient)
+    return Scorecard(model.intercept, points)
 
 
-def score_rows(rows: DataFrame, model: PipelineModel, factors: Mapping[str, str]) -> DataFrame:
-    """Add the `probability` that a model fitted on these factors gives each row."""
-    scored = model.transform(derive(rows, **_factor_columns(factors)))
-    return scored.select(*rows.columns, vector_to_array("_chances")[1].alias("probability"))
+def score_rows(rows: DataFrame, card: Scorecard, factors: Mapping[str, Expression]) -> DataFrame:
+    """Add the `probability` that a scorecard fitted on these factors gives each row."""
+    points = (recode(_level(factors[name]), levels, 0.0) for name, levels in card.points.items())
+    log_odds = F.aggregate(F.array(*points, F.lit(card.intercept)), F.lit(0.0), lambda a, b: a + b)
+    return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def classifier_quality(scored: DataFrame, label: str) -> DataFrame:
-    """Per `split`: rows, the label's share, the mean probability and the area under the ROC curve."""
-    steps = summarize(
-        derive(scored, step="int(probability * 10000)"),
-        ["split", "step"],
-        positives=f"count_if({quoted(label)})",
-        negatives=f"count_if(NOT {quoted(label)})",
-        chances="sum(probability)",
+    """Per `split`: rows, the label's share, mean probability and the area under the ROC curve."""
+    steps = scored.groupBy("split", F.floor(F.col("probability") * _ROC_STEPS).alias("step")).agg(
+        F.count_if(label).alias("positives"),
+        F.count_if(~F.col(label)).alias("negatives"),
+        F.sum("probability").alias("chances"),
     )
-    # A split has at most 10,001 steps.
+    # The window runs over the steps, not the rows. A tie counts as half a win.
     up_to = F.sum("negatives").over(Window.partitionBy("split").orderBy("step"))
-    size = tally("positives + negatives")
-    return summarize(
-        derive(steps, negatives_up_to=up_to),
-        ["split"],
-        row_count=size,
-        label_share=ratio("sum(positives)", size),
-        mean_probability=ratio("sum(chances)", size),
-        area_under_roc=ratio(
-            "sum(positives * (negatives_up_to - negatives / 2))",
-            "double(sum(positives)) * sum(negatives)",
-        ),
+    size = total("positives + negatives")
+    pairs = total("positives").cast("double") * total("negatives")
+    return (
+        steps.withColumn("beaten", up_to - F.col("negatives") / 2)
+        .groupBy("split")
+        .agg(
+            size.alias("row_count"),
+            ratio(total("positives"), size).alias("label_share"),
+            ratio(total("chances"), size).alias("mean_probability"),
+            ratio(total("positives * beaten"), pairs).alias("area_under_roc"),
+        )
     )
 
 
-def _factor_columns(factors: Mapping[str, str]) -> dict[str, str]:
-    return {f"factor_{name}": f"coalesce(string({value}), '')" for name, value in factors.items()}
+def _level(factor: Expression) -> Column:
+    return F.coalesce(as_column(factor).cast("string"), F.lit(_MISSING))

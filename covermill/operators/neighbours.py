@@ -1,75 +1,65 @@
 """The k-nearest-neighbour join, exact by default, without comparing all pairs.
 
-1. Equal vectors are merged. Queries are searched once per distinct vector, and of equal candidates
-   only the k lowest ids are kept, since no other could win a tie.
-2. Candidates are cut into cells of bounded size, along planes fitted to a bounded sample.
-3. Each query is searched in its own cell. Its k-th neighbour there limits how far the true
-   neighbours can be.
-4. It is then sent to just those other cells whose bounding box lies within that distance,
-   typically two or three, and the lists are merged.
-
-A task never holds more than a cell's worth of candidates and a batch of queries: a cell with many
-queries is searched by several tasks, and a cell that outgrew the sample is split into shards.
+1. Of candidates with equal vectors only the k lowest ids are kept, as no other could win a tie.
+2. Candidates are cut into cells along planes fitted to a bounded sample. A cell that turns out too
+   large is dealt into several parts; any other cell is one part.
+3. Each query is searched in one part of its own cell. Its k-th neighbour there limits how far the
+   true neighbours can be.
+4. It is then sent to just those other parts whose cell lies within that distance, typically two
+   or three, and the lists are merged.
+
+A task never holds more than one part and a bounded number of queries: a part with many queries is
+searched by several tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions.expressions import Expression, derive, project, summarize
+from covermill.functions import geometry
+from covermill.functions.geometry import Box, Cut
 from covermill.functions.vectors import as_lists, as_matrix
-from covermill.operators.joins import attach_totals, lookup
-from covermill.operators.regions import Box, Cut, cut_regions, regions_within
-from covermill.sources.tables import literal_rows
-from covermill.sources.workspace import materialize
+from covermill.operators.joins import lookup
+from covermill.operators.ordering import first_per_key
+from covermill.operators.reshape import literal_rows
+from covermill.workspace import materialize
 
-# Distances are rounded to this many decimals before ranking, so that noise doesn't break ties.
-DECIMALS = 6
-_ROUNDING = 10.0**-DECIMALS
-
-# These bound the sample at 2^19 vectors and the cuts and boxes sent to tasks at some 50 MB.
+# These bound the sample at 2^19 vectors, the cells at some ten thousand, and the planes and boxes
+# that tasks receive at some 50 MB for 20 dimensions.
 _MAX_SAMPLE = 2**19
 _SAMPLE_PER_CELL = (64, 1024)
-
-_REGION_SIZE = 1024
 _QUERIES_PER_TASK = (2_000, 50_000)
-_ROUTING_ROWS = 200_000
-_FOUND = "point long, vector array<double>, cell int, found array<struct<distance:double,id:long>>"
-
 
-@dataclass(frozen=True)
-class Neighbours:
-    """The result of a search. Queries with equal vectors share a `point` and hence a list."""
-
-    members: DataFrame
-    lists: DataFrame
-
-    def edges(self) -> DataFrame:
-        """One row per query `id` and `neighbour_rank` from 1, with `neighbour_id` and `distance`."""
-        listed = lookup(self.members, self.lists, ["point"], "inner")
-        return project(
-            listed.selectExpr("id", "posexplode(found) AS (place, neighbour)"),
-            "id",
-            neighbour_rank="place + 1",
-            neighbour_id="neighbour.id",
-            distance="neighbour.distance",
-        )
+_LISTS = "id long, distances array<double>, neighbour_ids array<long>"
+_LISTS_AND_VISITS = f"{_LISTS}, vector array<double>, radius double, elsewhere array<int>"
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """How the candidates are cut: the planes, and each cell's box and number of shards."""
+    """How the candidates are cut: the planes, and each cell's box and part numbers."""
 
     cuts: Cut | int
     boxes: dict[int, Box]
-    shards: dict[int, int]
+    parts: dict[int, range]
+
+    def parts_within(self, points: np.ndarray, reach: np.ndarray, skipped: int) -> pa.ListArray:
+        """For each point, the parts of all cells within its reach, except one."""
+        pairs = [np.zeros((0, 2), dtype=np.int32)]
+        for cell, rows in geometry.regions_within(self.cuts, points, reach):
+            others = [part for part in self.parts.get(cell, ()) if part != skipped]
+            if others:
+                near = rows[self.boxes[cell].distance(points[rows]) <= reach[rows]]
+                pairs += [np.column_stack([near, np.full_like(near, part)]) for part in others]
+        row, part = np.concatenate(pairs).T
+        lengths = np.bincount(row, minlength=len(points))
+        return as_lists(part[np.argsort(row)].astype(np.int32), lengths)
 
 
 def nearest_neighbours(
@@ -78,90 +68,105 @@ def nearest_neighbours(
     k: int = 20,
     slack: float = 0.0,
     cell_size: int = 32_768,
-) -> Neighbours:
-    """The `k` candidates closest to each query, by Euclidean distance and then by lowest id.
+) -> DataFrame:
+    """For each query `id`, the `distances` and `neighbour_ids` of its `k` closest candidates.
 
-    Both inputs have a unique bigint `id` and a `vector` of finite doubles. With `slack` above 0
-    the search is approximate: it skips places that could bring a neighbour closer by only a
-    factor 1 + `slack`, so no listed distance exceeds the true one by more than that factor.
+    Both inputs have a unique bigint `id` and a `vector` of finite doubles. Lists are ordered by
+    Euclidean distance, rounded to six decimals, and then by id. Merge equal queries beforehand.
+
+    With `slack` above 0 the search is approximate: it skips places that could bring a neighbour
+    closer by only a factor 1 + `slack`, so no distance exceeds the true one by more than that.
     """
     if k < 1 or slack < 0 or cell_size < k:
         raise ValueError("The search needs k >= 1, slack >= 0 and cell_size >= k")
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    # Spark applies this limit in every task before the shuffle, so a hot vector isn't gathered.
-    eligible = materialize(candidates.select("id", "vector", copy.alias("n")).where(f"n <= {k}"))
-    placed, cells = _place_candidates(eligible.drop("n"), cell_size)
-
-    merged = attach_totals(queries.select("id", "vector"), ["vector"], point="min(id)")
-    members = materialize(derive(merged, vector="if(id = point, vector, NULL)"))
-    points = _in_own_cell(members.where("id = point").select("point", "vector"), cells)
-
-    lists = materialize(_search(points, placed, cells, k, slack, all_shards=False))
-    if isinstance(cells.cuts, Cut) or sum(cells.shards.values()) > 1:
-        visits = materialize(_visits_elsewhere(lists, cells, k, slack))
-        more = _search(visits, placed, cells, k, slack, all_shards=True)
-        merge = f"slice(sort_array(array_distinct(flatten(collect_list(found)))), 1, {k})"
-        lists = summarize(lists.union(more.where("array_size(found) > 0")), ["point"], found=merge)
-    return Neighbours(members.select("id", "point"), lists.select("point", "found"))
-
-
-def neighbour_averages(
-    neighbours: Neighbours, candidates: DataFrame, /, **measures: Expression
-) -> DataFrame:
+    queries, candidates = queries.select("id", "vector"), candidates.select("id", "vector")
+    eligible = materialize(first_per_key(candidates, [F.xxhash64("vector"), "vector"], "id", k))
+
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        return _closest(asked, offered, k, slack)[0]
+
+    size = eligible.count()
+    if size <= cell_size:
+        asked, offered = (rows.withColumn("part", F.lit(0)) for rows in (queries, eligible))
+        return _search_parts(asked, offered, search, _LISTS)
+
+    placed, cells = _place_candidates(eligible, size, cell_size)
+
+    def search_home(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        lists, radius = _closest(asked, offered, k, slack)
+        points, home = as_matrix(asked["vector"]), asked["part"][0].as_py()
+        return (
+            lists.append_column("vector", asked["vector"])
+            .append_column("radius", pa.array(radius))
+            .append_column("elsewhere", cells.parts_within(points, radius / (1 + slack), home))
+        )
+
+    at_home = materialize(queries.withColumn("part", _cell_of(cells.cuts)))
+    first = materialize(_search_parts(at_home, placed, search_home, _LISTS_AND_VISITS))
+    visits = first.select("id", "vector", "radius", F.explode("elsewhere").alias("part"))
+    return _merge_lists(first, _search_parts(visits, placed, search, _LISTS), k)
+
+
+def neighbour_edges(lists: DataFrame, key: str) -> DataFrame:
+    """One row per `key` and `neighbour_rank` from 1, with `neighbour_id` and `distance`."""
+    return lists.select("*", F.posexplode("neighbour_ids").alias("place", "neighbour_id")).select(
+        key,
+        (F.col("place") + 1).alias("neighbour_rank"),
+        "neighbour_id",
+        F.get("distances", "place").alias("distance"),
+    )
+
+
+def neighbour_averages(lists: DataFrame, candidates: DataFrame, *aggregates: Column) -> DataFrame:
     """For each query `id`, its number of `neighbours` and aggregates over their rows.
 
-    `candidates` has the `id` and whatever the measures read. Equal queries are computed once.
+    `candidates` has the `id` and whatever the aggregates read.
     """
-    pairs = neighbours.lists.selectExpr("point", "explode(found.id) AS id")
-    means = summarize(lookup(pairs, candidates, ["id"]), ["point"], neighbours="count(*)", **measures)
-    return lookup(neighbours.members, means, ["point"]).drop("point").fillna(0, ["neighbours"])
+    pairs = lists.select("id", F.explode_outer("neighbour_ids").alias("neighbour_id"))
+    described = lookup(pairs, candidates, {"neighbour_id": "id"})
+    return described.groupBy("id").agg(F.count("neighbour_id").alias("neighbours"), *aggregates)
 
 
-def _place_candidates(candidates: DataFrame, cell_size: int) -> tuple[DataFrame, _Cells]:
-    """Give each candidate its `cell`, and measure the cells."""
-    size = candidates.count()
-    if size <= cell_size:
-        return derive(candidates, cell="0"), _Cells(0, {}, {0: 1})
-
+def _place_candidates(
+    candidates: DataFrame, size: int, cell_size: int
+) -> tuple[DataFrame, _Cells]:
+    """Give each candidate its `part`, and measure the cells. A cell's first part has its number."""
     fewest, most = _SAMPLE_PER_CELL
     stride = max(1, cell_size // most, math.ceil(size / _MAX_SAMPLE))
-    drawn = candidates.where(f"pmod(xxhash64(id), {stride}) = 0").toArrow().sort_by("id")
-    sample = as_matrix(drawn["vector"])
-    cuts, regions = cut_regions(sample, max(min(fewest, cell_size), cell_size // stride))
-    drafted = {cell: Box.around(sample[rows]) for cell, rows in enumerate(regions)}
-    draft = _Cells(cuts, drafted, {})
+    drawn = candidates.where(F.xxhash64("id") % stride == 0).toArrow()
+    sample = as_matrix(drawn.sort_by("id")["vector"])
+    cuts, regions = geometry.cut_regions(sample, max(min(fewest, cell_size), cell_size // stride))
+    axes = [Box.around(sample[rows]).axes for rows in regions]
 
-    placed = _in_own_cell(candidates, draft)
-    boxes, shards = {}, {}
-    for cell, count, low, high in _measure_cells(placed, draft, sample.shape[1]).collect():
-        boxes[cell] = Box(drafted[cell].axes, np.array(low), np.array(high))
-        shards[cell] = math.ceil(count / (2 * cell_size))
-    return placed, _Cells(cuts, boxes, shards)
+    placed = materialize(candidates.withColumn("cell", _cell_of(cuts)))
+    boxes, parts = {}, {}
+    for cell, count, low, high in _measure_cells(placed, axes).collect():
+        boxes[cell] = Box(axes[cell], np.array(low), np.array(high))
+        parts[cell] = range(cell, len(axes) * math.ceil(count / (2 * cell_size)), len(axes))
 
+    oversized = [(cell, len(numbers)) for cell, numbers in parts.items() if len(numbers) > 1]
+    split = lookup(placed, literal_rows(placed.sparkSession, oversized, "cell int, n int"), ["cell"])
+    part = F.col("cell") + len(axes) * F.pmod(F.hash("id"), F.coalesce("n", F.lit(1)))
+    return split.select("id", "vector", part.alias("part")), _Cells(cuts, boxes, parts)
 
-def _in_own_cell(points: DataFrame, cells: _Cells) -> DataFrame:
-    if not isinstance(cells.cuts, Cut):
-        return derive(points, cell="0")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gathered(batches):
-            homes = np.empty(len(table), dtype=np.int32)
-            for cell, rows in regions_within(cells.cuts, as_matrix(table["vector"])):
-                homes[rows] = cell
-            yield from table.append_column("cell", pa.array(homes)).to_batches()
+def _cell_of(cuts: Cut | int) -> Column:
+    @F.arrow_udf("int")
+    def locate(vectors):
+        return pa.array(geometry.region_of(cuts, as_matrix(vectors)))
 
-    return materialize(points.mapInArrow(place, derive(points, cell="int(NULL)").schema))
+    return locate("vector")
 
 
-def _measure_cells(placed: DataFrame, cells: _Cells, dimensions: int) -> DataFrame:
-    """One row per cell: its size, and the extent of all its points along the sample's axes."""
+def _measure_cells(placed: DataFrame, axes: list[np.ndarray]) -> DataFrame:
+    """One row per cell: its size, and the extent of all its points along its axes."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gathered(batches):
-            table = table.sort_by("cell")
-            present, starts = np.unique(table["cell"].to_numpy(), return_index=True)
-            groups = zip(present, np.split(as_matrix(table["vector"]), starts[1:]), strict=True)
-            turned = [points @ cells.boxes[cell].axes for cell, points in groups]
+        for batch in filter(len, batches):
+            ordered = batch.sort_by("cell")
+            present, starts = np.unique(ordered["cell"].to_numpy(), return_index=True)
+            groups = zip(present, np.split(as_matrix(ordered["vector"]), starts[1:]), strict=True)
+            turned = [points @ axes[cell] for cell, points in groups]
             yield pa.record_batch(
                 {
                     "cell": present,
@@ -171,147 +176,77 @@ def _measure_cells(placed: DataFrame, cells: _Cells, dimensions: int) -> DataFra
                 }
             )
 
-    return summarize(
-        placed.mapInArrow(measure, "cell int, size long, low array<double>, high array<double>"),
-        ["cell"],
-        size="sum(size)",
-        low=f"array({', '.join(f'min(low[{axis}])' for axis in range(dimensions))})",
-        high=f"array({', '.join(f'max(high[{axis}])' for axis in range(dimensions))})",
+    dimensions = range(len(axes[0]))
+    return (
+        placed.mapInArrow(measure, "cell int, size long, low array<double>, high array<double>")
+        .groupBy("cell")
+        .agg(
+            F.sum("size"),
+            F.array(*(F.min(F.get("low", axis)) for axis in dimensions)),
+            F.array(*(F.max(F.get("high", axis)) for axis in dimensions)),
+        )
     )
 
 
-def _visits_elsewhere(lists: DataFrame, cells: _Cells, k: int, slack: float) -> DataFrame:
-    """Each query once for every cell that could improve its list, with the `radius` to beat."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gathered(batches):
-            points, homes = as_matrix(table["vector"]), table["cell"].to_numpy()
-            reach = table["radius"].to_numpy() / (1 + slack)
-            queries = table.drop_columns("cell").combine_chunks()
-            for cell, rows in regions_within(cells.cuts, points, reach):
-                if cell not in cells.boxes:
-                    continue
-                # The first search saw only one shard of the query's own cell.
-                rows = rows if cells.shards[cell] > 1 else rows[homes[rows] != cell]
-                rows = rows[cells.boxes[cell].distance(points[rows]) <= reach[rows]]
-                target = pa.array(np.full(len(rows), cell, dtype=np.int32))
-                yield from queries.take(rows).append_column("cell", target).to_batches()
-
-    radius = f"coalesce(get(found, {k - 1}).distance + {_ROUNDING}, double('inf'))"
-    bounded = project(lists, "point", "vector", radius=radius, cell="cell")
-    return bounded.mapInArrow(route, "point long, vector array<double>, radius double, cell int")
-
-
-def _search(
-    visits: DataFrame, placed: DataFrame, cells: _Cells, k: int, slack: float, all_shards: bool
+def _search_parts(
+    visits: DataFrame,
+    placed: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """Bring each visit together with the candidates of its cell, in tasks of bounded size.
+    """Bring each visit together with the candidates of its `part`, in tasks of bounded size.
 
-    A cell's visits are dealt into lanes, and each pair of a lane and a shard is one numbered task.
+    A part's visits are dealt among as many tasks as they need, and each gets a copy of the part.
     """
     spark = visits.sparkSession
-    load = sorted(summarize(visits, ["cell"], visits="count(*)").collect())
+    load = sorted(visits.groupBy("part").count().collect())
     even_share = sum(count for _, count in load) / spark.sparkContext.defaultParallelism
     per_task = math.ceil(np.clip(even_share, *_QUERIES_PER_TASK))
     plan, tasks = [], 0
-    for cell, count in load:
-        lanes, shards = math.ceil(count / per_task), cells.shards.get(cell, 1)
-        searched = shards if all_shards else 1
-        plan.append((cell, tasks, lanes, shards, searched))
-        tasks += lanes * searched
-    numbering = literal_rows(spark, plan, "cell int, first int, lanes int, shards int, searched int")
-
-    def dealt(rows: DataFrame, lane: str, shard: str) -> DataFrame:
-        spread = derive(lookup(rows, numbering, ["cell"], "inner"), lane=lane, shard=shard)
-        numbered = derive(spread.where("shard < searched"), task="int(first + shard * lanes + lane)")
+    for part, count in load:
+        plan.append((part, tasks, math.ceil(count / per_task)))
+        tasks += plan[-1][-1]
+    numbering = literal_rows(spark, plan, "part int, first_task int, tasks int")
+    nothing = literal_rows(spark, [], schema).toArrow()
+
+    def dealt(rows: DataFrame, task: str) -> DataFrame:
+        numbered = lookup(rows, numbering, ["part"], "inner").withColumn("task", F.expr(task))
         return numbered.select(*rows.columns, "task").repartitionById(max(tasks, 1), "task")
 
-    def search_task(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        found = _closest(queries, candidates.sort_by("id"), k, slack)
-        return queries.select(["point", "vector", "cell"]).append_column("found", found)
-
-    asked = dealt(visits, "pmod(xxhash64(point), lanes)", "explode(sequence(0, searched - 1))")
-    offered = dealt(placed, "explode(sequence(0, lanes - 1))", "pmod(hash(id), shards)")
-    return asked.groupBy("task").cogroup(offered.groupBy("task")).applyInArrow(search_task, _FOUND)
-
-
-def _closest(queries: pa.Table, candidates: pa.Table, k: int, slack: float) -> pa.ListArray:
-    """One task's search: each query's closest candidates, within its `radius` if it has one.
-
-    A list entry is the complex number distance + row × i. NumPy sorts those by real and then by
-    imaginary part, and the rows are in order of id, so one sort applies the tie-break too.
-    """
-    best = np.full((len(queries), k), complex(np.inf, 0))
-    if len(queries) and len(candidates):
-        points, stock = as_matrix(queries["vector"]), as_matrix(candidates["vector"])
-        bounded = "radius" in queries.column_names
-        radius = queries["radius"].to_numpy().copy() if bounded else np.full(len(points), np.inf)
-        reach = radius / (1 + slack)
-        cuts, regions = cut_regions(stock, max(_REGION_SIZE, k))
-        boxes = [Box.around(stock[rows]) for rows in regions]
-
-        def visit(region: int, rows: np.ndarray) -> None:
-            rows = rows[boxes[region].distance(points[rows]) <= reach[rows]]
-            for start in range(0, len(rows), _REGION_SIZE):
-                block = rows[start : start + _REGION_SIZE]
-                hit, entries = _within(points[block], stock, regions[region], radius[block], k)
-                block = block[hit]
-                best[block] = np.sort(np.hstack([best[block], entries]), axis=1, kind="stable")[:, :k]
-                radius[block] = np.minimum(radius[block], best[block, -1].real + _ROUNDING)
-                reach[block] = radius[block] / (1 + slack)
-
-        homes = np.empty(len(points), dtype=int)
-        for region, rows in regions_within(cuts, points):
-            homes[rows] = region
-            visit(region, rows)
-        for region, rows in regions_within(cuts, points, reach):
-            visit(region, rows[homes[rows] != region])
-
-    filled = np.isfinite(best.real)
-    ids = candidates["id"].to_numpy()[best.imag[filled].astype(int)]
-    entries = pa.StructArray.from_arrays([best.real[filled], ids], ["distance", "id"])
-    return as_lists(entries, filled.sum(axis=1))
-
-
-def _within(
-    points: np.ndarray, stock: np.ndarray, rows: np.ndarray, radius: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The points with any of the stock's `rows` in their radius, and those entries, padded.
-
-    A matrix product screens the pairs. It loses precision on close ones, so it is given a margin,
-    and the few pairs that pass are measured directly.
-    """
-    origin = stock[rows[0]]
-    near, offered = points - origin, stock[rows] - origin
-    own, theirs = np.einsum("ij,ij->i", near, near), np.einsum("ij,ij->i", offered, offered)
-    partial = near @ (-2 * offered.T)
-    partial += theirs
-    margin = 1e-12 * (own + theirs.max())
-    passed = partial <= (radius**2 + margin - own)[:, None]
-
-    crowded = np.flatnonzero(np.count_nonzero(passed, axis=1) > 2 * k)
-    if len(crowded):
-        screened, own, margin = partial[crowded], own[crowded], margin[crowded]
-        kth = np.sqrt(np.partition(screened, k - 1, axis=1)[:, k - 1] + own + margin) + _ROUNDING
-        passed[crowded] = screened <= (kth**2 + margin - own)[:, None]
-
-    point, column = np.divmod(np.flatnonzero(passed), len(rows))
-    apart = points[point] - stock[rows[column]]
-    distances = np.sqrt(np.einsum("ij,ij->i", apart, apart)).round(DECIMALS)
-    hit, first, line = np.unique(point, return_index=True, return_inverse=True)
-    slot = np.arange(len(point)) - first[line]
-    entries = np.full((len(hit), slot.max(initial=0) + 1), complex(np.inf, 0))
-    entries[line, slot] = distances + 1j * rows[column]
-    return hit, entries
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Larger batches, so that a walk over thousands of cuts is shared by many rows."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        held.append(batch)
-        if sum(map(len, held)) >= _ROUTING_ROWS:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+    def search_task(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        return search(asked, offered) if len(asked) else nothing
+
+    asked = dealt(visits, "first_task + pmod(hash(id), tasks)")
+    offered = dealt(placed, "explode(sequence(first_task, first_task + tasks - 1))")
+    return asked.groupBy("task").cogroup(offered.groupBy("task")).applyInArrow(search_task, schema)
+
+
+def _closest(
+    asked: pa.Table, offered: pa.Table, k: int, slack: float
+) -> tuple[pa.Table, np.ndarray]:
+    """One task's lists, within each query's `radius` if it has one, and the radius left to beat."""
+    offered = offered.sort_by("id")
+    points = as_matrix(asked["vector"])
+    stock = as_matrix(offered["vector"]) if len(offered) else points[:0]
+    limit = asked["radius"].to_numpy() if "radius" in asked.column_names else math.inf
+    distances, rows, radius = geometry.closest(points, stock, k, limit, slack)
+    filled = np.isfinite(distances)
+    lists = {
+        "id": asked["id"],
+        "distances": as_lists(distances[filled], filled.sum(axis=1)),
+        "neighbour_ids": as_lists(offered["id"].to_numpy()[rows[filled]], filled.sum(axis=1)),
+    }
+    return pa.table(lists), radius
+
+
+def _merge_lists(first: DataFrame, more: DataFrame, k: int) -> DataFrame:
+    """Improve each first list with what other parts found, at most `k` entries from each."""
+    entries = F.arrays_zip("distances", "neighbour_ids")
+    found = more.where("array_size(distances) > 0").groupBy("id")
+    joined = first.join(found.agg(F.flatten(F.collect_list(entries)).alias("more")), "id", "left")
+    best = F.slice(F.sort_array(F.concat("more", entries)), 1, k)
+    return joined.withColumn("best", F.when(F.isnotnull("more"), best)).selectExpr(
+        "id",
+        "coalesce(best.distances, distances) AS distances",
+        "coalesce(best.neighbour_ids, neighbour_ids) AS neighbour_ids",
+    )

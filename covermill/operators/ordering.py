@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive, quoted, summarize
+from covermill.functions.columns import Expression, aliased, as_column, quoted
+from covermill.functions.numbers import sum_present
 from covermill.operators.joins import lookup
-from covermill.sources.workspace import materialize
+from covermill.workspace import materialize
 
-# How the aggregate over earlier slices (a) combines with that within a slice (b).
-_COMBINE = {
-    "sum": "coalesce({a} + {b}, {a}, {b})",
-    "min": "least({a}, {b})",
-    "max": "greatest({a}, {b})",
-}
 
+def nulls_last(column: str) -> list[Column]:
+    """Sort keys for `first_by` under which null comes after every value."""
+    return [F.isnull(column), F.col(column)]
 
-def first_by(columns: Sequence[str], order: Sequence[str], last: bool = False) -> str:
+
+def first_values(columns: Iterable[str], row_id: Column | str, last: bool = False) -> list[Column]:
+    """Aggregates: each column of the row with the lowest, or highest, non-null `row_id`."""
+    pick = F.max_by if last else F.min_by
+    return [pick(name, row_id).alias(name) for name in columns]
+
+
+def first_by(
+    columns: Iterable[str],
+    order: Sequence[Expression],
+    last: bool = False,
+    where: Expression = "true",
+) -> Column:
     """Aggregate: a struct of `columns` from the row that sorts first, or last, by `order`.
 
-    `order` lists SQL expressions, all ascending with nulls lowest.
+    All keys ascend, with nulls lowest. It is null if no row meets the condition.
     """
-    values = ", ".join(map(quoted, columns))
-    keys = ", ".join(f"{key} AS key_{place}" for place, key in enumerate(order))
-    return f"{'max_by' if last else 'min_by'}(struct({values}), struct({keys}))"
+    key = F.when(as_column(where), F.struct(*map(as_column, order)))
+    return (F.max_by if last else F.min_by)(F.struct(*map(quoted, columns)), key)
 
 
 def distinct_on(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Expression], last: bool = False
 ) -> DataFrame:
     """One whole row per key: the first, or last, by `order`.
 
@@ -40,10 +49,17 @@ def distinct_on(
     others = [name for name in rows.columns if name not in keys]
     if not others:
         return rows.distinct()
-    chosen = summarize(rows, keys, _chosen=first_by(others, order, last))
-    return chosen.selectExpr(
-        *(quoted(name) if name in keys else f"_chosen.{quoted(name)}" for name in rows.columns)
-    )
+    chosen = rows.groupBy(*keys).agg(first_by(others, order, last).alias("_chosen"))
+    return chosen.select(*keys, "_chosen.*").selectExpr(*map(quoted, rows.columns))
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: str, n: int) -> DataFrame:
+    """The first `n` rows of each key.
+
+    For `n` up to 1000, Spark applies the limit in every task before the shuffle too.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
 
 def top_rows(
@@ -55,42 +71,45 @@ def top_rows(
 
 
 def preceding_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], /, **totals: tuple[str, str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column | str],
+    maxima: Mapping[str, Column | str] | None = None,
 ) -> DataFrame:
-    """Add aggregates over the rows that come before each row in its group; null on the first.
+    """Add sums and maxima over the rows that come before each row in its group.
 
-    Each total is a pair of "sum", "min" or "max" and a SQL expression. `order` must leave no ties
-    within a group.
+    On a group's first row, sums are 0 and maxima null. `order` must leave no ties in a group.
 
     The rows are cut into ranges of about equal size, so a hot group spreads over many slices.
     Each slice scans its own part and then adds what the group's earlier slices hold. The ranges
     are drawn from a sample, hence the checkpoint: both passes must see the same ones.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged)
+    values = {**sums, **(maxima or {})}
+    folds = {name: F.sum if name in sums else F.max for name in values}
     earlier = (Window.unboundedPreceding, -1)
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(*earlier)
     over_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(*earlier)
 
-    folds = {name: F.expr(f"{fold}({value})") for name, (fold, value) in totals.items()}
-    carried = summarize(sliced, ["_slice", *by], **folds).select(
-        "_slice",
-        *by,
-        F.count("_slice").over(over_slices).alias("_earlier_slices"),
-        *(
-            F.expr(f"{fold}({name})").over(over_slices).alias(f"_carried_{name}")
-            for name, (fold, _) in totals.items()
-        ),
+    ranged = rows.repartitionByRange(*by, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    folded = {name: fold(values[name]) for name, fold in folds.items()}
+    carried = (
+        sliced.groupBy("_slice", *by)
+        .agg(*aliased(folded))
+        .select(
+            "_slice",
+            *by,
+            F.count("_slice").over(over_slices).alias("_earlier_slices"),
+            *(fold(name).over(over_slices).alias(f"_was_{name}") for name, fold in folds.items()),
+        )
     )
     # Only the group that crosses into a slice carries anything: at most one row per slice.
-    crossing = F.broadcast(carried.where("_earlier_slices > 0").drop("_earlier_slices"))
-
-    scanned = sliced.withColumns({name: fold.over(in_slice) for name, fold in folds.items()})
-    combined = derive(
-        lookup(scanned, crossing, ["_slice", *by], match_nulls=True),
-        **{
-            name: _COMBINE[fold].format(a=f"_carried_{name}", b=name)
-            for name, (fold, _) in totals.items()
-        },
+    crossing = F.broadcast(carried.where("_earlier_slices > 0"))
+
+    scanned = sliced.withColumns({name: value.over(in_slice) for name, value in folded.items()})
+    return lookup(scanned, crossing, ["_slice", *by], match_nulls=True).select(
+        *rows.columns,
+        *(sum_present([f"_was_{name}", name]).alias(name) for name in sums),
+        *(F.greatest(f"_was_{name}", name).alias(name) for name in maxima or ()),
     )
-    return combined.drop("_slice", *(f"_carried_{name}" for name in totals))

@@ -14,52 +14,48 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.errors import SchemaError
-from covermill.functions.expressions import derive, literal, quoted, summarize
+from covermill.functions.conditions import recode
 from covermill.functions.vectors import as_lists
 
-# The cross-products form a square matrix of this side at most, which one machine decomposes.
+# The cross-products form a square matrix of about this side at most, which one machine decomposes.
 MAX_COLUMNS = 1000
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """Rows as raw columns: 1, each number less its minimum, where numbers are present, categories."""
+    """Rows as raw columns: 1, where numbers are present, each less its minimum, the categories."""
 
     minimums: Mapping[str, float]
     levels: Mapping[str, Sequence[str]]
 
     def names(self) -> list[str]:
-        """The columns that the axes combine: the numbers, then `feature=level` for each category."""
+        """The columns that the axes combine: the numbers, then `feature=level` per category."""
         coded = (f"{name}={level}" for name, levels in self.levels.items() for level in levels)
         return [*self.minimums, *coded]
 
-    def inputs(self) -> list[str]:
-        """SQL for the arrays that `raw` takes."""
-        return [
-            "1D AS _constant",
-            *(f"double({quoted(name)})" for name in self.minimums),
-            *(f"string({quoted(name)})" for name in self.levels),
-        ]
+    def inputs(self) -> list[Column]:
+        """What `raw` takes: 1, the shifted numbers, and each category's place among its levels."""
+        numbers = (F.col(name).cast("double") - low for name, low in self.minimums.items())
+        places = (
+            recode(F.col(name).cast("string"), {level: n for n, level in enumerate(levels)}, -1)
+            for name, levels in self.levels.items()
+        )
+        return [F.lit(1.0), *numbers, *places]
 
     def raw(self, inputs: Sequence[pa.Array]) -> np.ndarray:
         """The raw columns of a batch, as the rows of a matrix."""
-        constant, *features = inputs
-        numbers = [
-            column.to_numpy(zero_copy_only=False) - lowest
-            for column, lowest in zip(features, self.minimums.values(), strict=False)
-        ]
+        constant, *features = (column.to_numpy(zero_copy_only=False) for column in inputs)
+        numbers, places = features[: len(self.minimums)], features[len(self.minimums) :]
         indicators = [
-            pc.equal(column, level).fill_null(False).to_numpy(zero_copy_only=False)
-            for column, levels in zip(features[len(numbers) :], self.levels.values(), strict=True)
-            for level in levels
+            place == np.arange(len(levels))[:, None]
+            for place, levels in zip(places, self.levels.values(), strict=True)
         ]
         present = [~np.isnan(number) for number in numbers]
-        return np.vstack([constant.to_numpy(), *map(np.nan_to_num, numbers), *present, *indicators])
+        return np.vstack([constant, *present, *map(np.nan_to_num, numbers), *indicators])
 
 
 @dataclass(frozen=True)
@@ -86,8 +82,8 @@ def fit_axes(
     centring = np.zeros((len(products), width))
     for column in range(width):
         # A number is centred where it is present, which leaves a missing one at the mean.
-        value, base = (1 + column, 1 + numbers + column) if column < numbers else (1 + numbers + column, 0)
-        centring[value, column], centring[base, column] = 1.0, -sums[value] / sums[base]
+        value, present = 1 + numbers + column, 1 + column if column < numbers else 0
+        centring[value, column], centring[present, column] = 1.0, -sums[value] / sums[present]
     covariance = centring.T @ products @ centring / (size - 1)
     deviations = np.sqrt(np.diag(covariance))
 
@@ -101,36 +97,49 @@ def pca_scores(rows: DataFrame, axes: PrincipalAxes) -> DataFrame:
     """Add each row's `scores` on the axes and their Euclidean length, `score_norm`."""
     encoding, weights = axes.encoding, axes.raw_weights
 
-    def project_batch(*inputs):
-        scores = np.zeros((len(inputs[0]), weights.shape[1]))
+    @F.arrow_udf("array<double>")
+    def project(*inputs):
+        size, dimensions = len(inputs[0]), weights.shape[1]
+        scores = np.zeros((dimensions, size))
         # Adding column by column gives equal rows equal scores, which a matrix product may not.
         for column, weight in zip(encoding.raw(inputs), weights, strict=True):
-            used = np.flatnonzero(column)
-            scores[used] += column[used, None] * weight
-        return as_lists(scores.ravel(), np.full(len(scores), weights.shape[1]))
-
-    projected = F.arrow_udf(project_batch, "array<double>")(*map(F.expr, encoding.inputs()))
-    return derive(
-        rows.withColumn("scores", projected),
-        score_norm="sqrt(aggregate(scores, 0D, (so_far, score) -> so_far + score * score))",
-    )
+            scores += weight[:, None] * column
+        return as_lists(scores.T.ravel(), np.full(size, dimensions))
 
+    squares = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score * score)
+    scored = rows.withColumn("scores", project(*encoding.inputs()))
+    return scored.withColumn("score_norm", F.sqrt(squares))
 
-def _varying_columns(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Encoding:
+
+def _varying_columns(
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+) -> Encoding:
     """Find the numbers that vary and the categories that some rows have and others don't."""
-    entries = [
-        *(f"{literal(name)}, string(NULL), double({quoted(name)})" for name in numeric),
-        *(f"{literal(name)}, string({quoted(name)}), double(NULL)" for name in categorical),
-    ]
-    stacked = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (name, level, number)")
-    seen = summarize(stacked, ["name", "level"], low="min(number)", high="max(number)")
-    found = seen.orderBy("name", "level").take(MAX_COLUMNS + 1)
+
+    def entry(name: str, level: Column, low: Column, high: Column) -> Column:
+        parts = F.struct(F.lit(name), level, low, high)
+        return parts.cast("struct<name:string,level:string,low:double,high:double>")
+
+    nothing = F.lit(None)
+    entries = F.array(
+        *(entry(name, nothing, F.min(name), F.max(name)) for name in numeric),
+        *(entry(name, F.col(name), nothing, nothing) for name in categorical),
+    )
+    found = (
+        rows.groupBy(*categorical)
+        .agg(entries.alias("entries"))
+        .select(F.inline("entries"))
+        .groupBy("name", "level")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .orderBy("name", "level")
+        .take(MAX_COLUMNS + 1)
+    )
     if len(found) > MAX_COLUMNS:
-        raise SchemaError(f"The features encode to over {MAX_COLUMNS} columns; merge rare categories")
-    ranges = {row["name"]: row for row in found if row["low"] != row["high"]}
+        raise SchemaError(f"The features make over {MAX_COLUMNS} columns; merge rare categories")
+    lowest = {row["name"]: row["low"] for row in found if row["low"] != row["high"]}
     values = {name: [row["level"] for row in found if row["name"] == name] for name in categorical}
     return Encoding(
-        {name: ranges[name]["low"] for name in numeric if name in ranges},
+        {name: lowest[name] for name in numeric if name in lowest},
         {
             name: [level for level in levels if level is not None]
             for name, levels in values.items()
@@ -149,6 +158,12 @@ def _cross_products(rows: DataFrame, encoding: Encoding, side: int) -> np.ndarra
             products += raw @ raw.T
         yield pa.record_batch({"cell": np.arange(side * side), "product": products.ravel()})
 
-    partial = rows.selectExpr(*encoding.inputs()).mapInArrow(sum_task, "cell long, product double")
-    cells = summarize(partial, ["cell"], product="double(sum(cast(product AS decimal(38, 9))))")
-    return np.array([cell["product"] for cell in sorted(cells.collect())]).reshape(side, side)
+    inputs = (column.alias(f"input_{n}") for n, column in enumerate(encoding.inputs()))
+    cells = (
+        rows.select(*inputs)
+        .mapInArrow(sum_task, "cell long, product double")
+        .groupBy("cell")
+        .agg(F.expr("double(sum(cast(product AS decimal(38, 9))))"))
+        .collect()
+    )
+    return np.array([product for _, product in sorted(cells)]).reshape(side, side)

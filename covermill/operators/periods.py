@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covermill.functions.dates import month_ordinal
-from covermill.functions.expressions import derive, literal, project
 
 
 @dataclass(frozen=True)
@@ -48,61 +48,62 @@ class Calendar:
             raise ValueError(f"{label} is outside the calendar {self.first} to {self.last}")
         return month
 
-    def offset(self, day: str) -> str:
-        """SQL: the month number of a date; below 0 or from `size` on outside the calendar."""
-        return f"({month_ordinal(day)} - {_ordinal(self.first)})"
+    def month_of(self, day: Column | str) -> Column:
+        """The month number of a date; below 0 or from `size` on outside the calendar."""
+        return month_ordinal(day) - _ordinal(self.first)
 
-    def holds(self, day: str) -> str:
-        """SQL: whether the date lies in one of the months."""
-        return f"({day} >= {literal(self.begin)} AND {day} < {literal(self.stop)})"
+    def holds(self, month: Column) -> Column:
+        """Whether a month number lies in the calendar."""
+        return month.between(0, self.size - 1)
 
-    def month_of(self, day: str) -> str:
-        """SQL: the month number of a date, null outside the calendar."""
-        return f"if({self.holds(day)}, {self.offset(day)}, NULL)"
+    def first_day(self, month: Column | str) -> Column:
+        """The first day of a month number; `size` itself gives `stop`."""
+        return F.add_months(F.lit(self.begin), month)
 
-    def first_day(self, month: str) -> str:
-        """SQL: the first day of a month number; `size` itself gives `stop`."""
-        days = (literal(self._first_day(number)) for number in range(self.size + 1))
-        return f"array({', '.join(days)})[{month}]"
+    def label(self, month: Column | str) -> Column:
+        """A month number as `yyyy-MM`."""
+        labels = [f"{self._first_day(number):%Y-%m}" for number in range(self.size)]
+        return F.get(F.lit(labels), month)
 
-    def label(self, month: str = "month") -> str:
-        """SQL: a month number as `yyyy-MM`."""
-        labels = (literal(f"{self._first_day(number):%Y-%m}") for number in range(self.size))
-        return f"array({', '.join(labels)})[{month}]"
-
-    def every_month(self) -> str:
-        """SQL: a generator that repeats a row for each month number."""
-        return f"explode(sequence(0, {self.size - 1}))"
+    def every_month(self) -> Column:
+        """A generator that repeats a row for each month number."""
+        return F.explode(F.sequence(F.lit(0), F.lit(self.size - 1)))
 
     def _first_day(self, month: int) -> date:
-        year, month_of_year = divmod(_ordinal(self.first) + month, 12)
+        year, month_of_year = divmod(_ordinal(self.first) - 1 + month, 12)
         return date(year, month_of_year + 1, 1)
 
 
 def month_calendar(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per month: its number, label, first day and the first day of the next month."""
-    return project(
-        spark.range(calendar.size).selectExpr("int(id) AS month"),
-        "month",
-        accounting_period=calendar.label(),
-        month_begin=calendar.first_day("month"),
-        month_stop=calendar.first_day("month + 1"),
+    month = F.col("id").cast("int")
+    return spark.range(calendar.size, numPartitions=1).select(
+        month.alias("month"),
+        calendar.label(month).alias("accounting_period"),
+        calendar.first_day(month).alias("month_begin"),
+        calendar.first_day(month + 1).alias("month_stop"),
     )
 
 
-def touched_months(start: str, end: str, calendar: Calendar) -> tuple[str, str]:
-    """SQL: the first and last month that the days from `start` to `end` overlap or border.
+def label_months(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """Turn the `month` number into the `accounting_period` label, in the same place."""
+    labelled = rows.withColumn("month", calendar.label("month"))
+    return labelled.withColumnRenamed("month", "accounting_period")
+
+
+def touched_months(start: str, end: str, calendar: Calendar) -> tuple[Column, Column]:
+    """The first and last month that the days from `start` to `end` overlap or border.
 
     The interval touches nothing if the first is above the last. Both dates must be present.
     """
     return (
-        f"greatest({calendar.offset(f'date_sub({start}, 1)')}, 0)",
-        f"least({calendar.offset(end)}, {calendar.size - 1})",
+        F.greatest(calendar.month_of(F.date_sub(start, 1)), F.lit(0)),
+        F.least(calendar.month_of(end), F.lit(calendar.size - 1)),
     )
 
 
 def period_overlap(
-    rows: DataFrame, start: str, end: str, calendar: Calendar, also: str | None = None
+    rows: DataFrame, start: str, end: str, calendar: Calendar, also: Column | None = None
 ) -> DataFrame:
     """Repeat each row for every `month` that its interval touches, with the `overlap_days`.
 
@@ -111,21 +112,23 @@ def period_overlap(
     Months are generated per row, so this interval join needs no shuffle.
     """
     first, last = touched_months(start, end, calendar)
-    ranged = derive(rows, _first=f"if({start} <= {end}, {first}, NULL)", _last=last)
-    months = "if(_first <= _last, sequence(_first, _last), array())"
-    if also:
-        listed = f"{also} IS NULL OR {also} >= _first AND {also} <= _last"
-        months = f"if({listed}, {months}, concat({months}, array({also})))"
-    days = (
-        f"datediff(least({end}, {calendar.first_day('month + 1')}),"
-        f" greatest({start}, {calendar.first_day('month')}))"
+    ranged = rows.withColumns({"_first": F.when(rows[start] <= rows[end], first), "_last": last})
+    months = F.expr("if(_first <= _last, sequence(_first, _last), array())")
+    if also is not None:
+        months = F.when(~F.array_contains(months, also), F.array_append(months, also)).otherwise(
+            months
+        )
+    days = F.datediff(
+        F.least(end, calendar.first_day(F.col("month") + 1)),
+        F.greatest(start, calendar.first_day("month")),
+    )
+    return (
+        ranged.withColumn("month", F.explode(months))
+        .withColumn("overlap_days", F.when(F.expr("month >= _first AND month <= _last"), days))
+        .drop("_first", "_last")
     )
-    return derive(
-        derive(ranged, month=f"explode({months})"),
-        overlap_days=f"if(month >= _first AND month <= _last, {days}, NULL)",
-    ).drop("_first", "_last")
 
 
 def _ordinal(label: str) -> int:
     month = datetime.strptime(label, "%Y-%m")
-    return month.year * 12 + month.month - 1
+    return month.year * 12 + month.month

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import project, summarize
+from covermill.functions.conditions import first_match
 from covermill.functions.numbers import total
-from covermill.operators.joins import lookup
-from covermill.operators.ordering import first_by
+from covermill.operators.ordering import first_values
 from covermill.operators.reshape import stack_tables
 
 IS_BOUND = "period_status = 'Bound'"
@@ -22,9 +22,8 @@ def policies_of(submissions: DataFrame, columns: Sequence[str]) -> DataFrame:
     A number can be on several bound submissions. Taking the lowest job number keeps joins from
     multiplying premium, claims or documents.
     """
-    bound = submissions.where(f"{IS_BOUND} AND policy_number IS NOT NULL")
-    first = summarize(bound, ["policy_number"], _policy=first_by(columns, ["job_number"]))
-    return first.select("policy_number", "_policy.*")
+    bound = submissions.where(IS_BOUND).where("policy_number IS NOT NULL")
+    return bound.groupBy("policy_number").agg(*first_values(columns, "job_number"))
 
 
 def audit_policy_numbers(
@@ -36,22 +35,20 @@ def audit_policy_numbers(
     Each table is first reduced to one row per number, so the join has no hot key.
     """
     used = {
-        name: summarize(
-            rows.withColumnRenamed(number, "policy_number"),
-            ["policy_number"],
-            row_count="count(*)",
-            amount=total(amount) if amount else "double(NULL)",
+        name: rows.groupBy(F.col(number).alias("policy_number")).agg(
+            F.count("*").alias("row_count"),
+            (total(amount) if amount else F.lit(None)).cast("double").alias("amount"),
         )
         for name, (rows, number, amount) in tables.items()
     }
-    bindings = summarize(submissions.where(IS_BOUND), ["policy_number"], bindings="count(*)")
-    checked = lookup(stack_tables(used, "source_table"), bindings, ["policy_number"])
-    return project(
-        checked.where("bindings IS DISTINCT FROM 1"),
-        "source_table",
-        "policy_number",
-        problem="CASE WHEN policy_number IS NULL THEN 'missing'"
-        " WHEN bindings IS NULL THEN 'unknown' ELSE 'ambiguous' END",
-        row_count="row_count",
-        amount="amount",
+    bound = submissions.where(IS_BOUND)
+    bindings = bound.groupBy("policy_number").agg(F.count("*").alias("bindings"))
+    problem = first_match(
+        [("policy_number IS NULL", "missing"), ("bindings IS NULL", "unknown")], "ambiguous"
+    )
+    return (
+        stack_tables(used, "source_table")
+        .join(bindings, "policy_number", "left")
+        .where("bindings IS DISTINCT FROM 1")
+        .select("source_table", "policy_number", problem.alias("problem"), "row_count", "amount")
     )

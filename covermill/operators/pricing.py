@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from covermill.functions.expressions import literal, project, quoted
+from covermill.functions.columns import aliased, quoted
+from covermill.functions.conditions import all_matches
 from covermill.functions.numbers import finite
-from covermill.sources.schemas import PRICING_REQUESTS, require_columns
+from covermill.schemas import PRICING_REQUESTS, require_columns
 
 Record = Mapping[str, Any]
 
@@ -20,74 +23,81 @@ Record = Mapping[str, Any]
 # and `premium_ttc` or an exception for each. Spark retries tasks, so it may see a record twice.
 Tariff = Callable[[Sequence[Record]], Sequence[Record | Exception]]
 
-PAYLOAD_COLUMNS = tuple(name for name in PRICING_REQUESTS if name not in ("request_id", "prep_note"))
+# The request's own id and the preparer's remark are internal.
+PAYLOAD_COLUMNS = tuple(
+    name for name in PRICING_REQUESTS if name not in ("request_id", "prep_note")
+)
 CHUNK_SIZE = 18
 
-_RESULT = pa.schema(
+_ANSWER = pa.schema(
     {
-        "request_id": pa.int64(),
-        "id_client": pa.int64(),
         "ok": pa.bool_(),
         "premium_ht": pa.float64(),
         "premium_ttc": pa.float64(),
         "message": pa.string(),
     }
 )
-_RESULT_COLUMNS = (
-    "request_id long, id_client long, ok boolean, premium_ht double, premium_ttc double,"
-    " message string"
-)
 
 # Yearly base premiums of the rehearsal tariff, per package.
 _REHEARSAL_BASE = {"RC": 400, "RC+": 520, "TR": 740}
 
 
 def json_payloads(
-    requests: DataFrame, keep: Sequence[str] = ("request_id",), columns: Sequence[str] = PAYLOAD_COLUMNS
+    requests: DataFrame,
+    keep: Sequence[str] = ("request_id",),
+    columns: Sequence[str] = PAYLOAD_COLUMNS,
 ) -> DataFrame:
-    """The `keep` columns and each request as a JSON `payload`, with the count and names of its keys.
+    """The `keep` columns and each request as a JSON `payload`, with its keys counted and listed.
 
     Missing values are left out, however they were spelled: null, NaN, infinity or the text "nan".
     """
     require_columns(requests.columns, [*keep, *columns], "The pricing requests")
     types = dict(requests.dtypes)
 
-    def cleaned(name: str) -> str:
+    def cleaned(name: str) -> Column:
+        value = F.col(quoted(name))
         if types[name] in ("double", "float"):
-            return finite(quoted(name))
-        return f"nullif({quoted(name)}, 'nan')" if types[name] == "string" else quoted(name)
-
-    fields = ", ".join(f"{cleaned(name)} AS {quoted(name)}" for name in columns)
-    present = (f"if({cleaned(name)} IS NULL, NULL, {literal(name)})" for name in sorted(columns))
-    names = f"array_compact(array({', '.join(present)}))"
-    return project(
-        requests,
+            return finite(value)
+        return F.when(value != "nan", value) if types[name] == "string" else value
+
+    fields = {name: cleaned(name) for name in sorted(columns)}
+    names = all_matches({name: F.isnotnull(value) for name, value in fields.items()})
+    return requests.select(
         *keep,
-        payload=f"to_json(struct({fields}), map('ignoreNullFields', 'true'))",
-        n_fields=f"array_size({names})",
-        field_names=names,
+        F.to_json(F.struct(*aliased(fields)), {"ignoreNullFields": "true"}).alias("payload"),
+        F.array_size(names).alias("n_fields"),
+        names.alias("field_names"),
     )
 
 
 def batch_price(payloads: DataFrame, tariff: Tariff, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Price each row's `payload`, in chunks. A failure is recorded and doesn't stop the others.
+    """Replace each row's `payload` by the tariff's answer: `ok`, two premiums and a `message`.
 
-    Every partition calls the tariff at the same time, so their number sets the load on it.
+    Requests are sent in chunks. A failure is recorded and doesn't stop the others. Every
+    partition calls the tariff at the same time, so their number sets the load on it.
     """
     if chunk_size < 1:
         raise ValueError("A chunk holds at least one request")
 
+    def price_block(block: pa.Table) -> pa.Table:
+        texts = block["payload"].to_pylist()
+        chunks = (texts[start : start + chunk_size] for start in range(0, len(texts), chunk_size))
+        outcomes = [_outcome(answer) for chunk in chunks for answer in _ask(tariff, chunk)]
+        kept, answers = block.drop_columns("payload"), pa.Table.from_pylist(outcomes, _ANSWER)
+        return pa.table(kept.columns + answers.columns, kept.column_names + answers.column_names)
+
     def price_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        while block := list(islice(rows, 256 * chunk_size)):
-            for start in range(0, len(block), chunk_size):
-                chunk = block[start : start + chunk_size]
-                answers = _ask(tariff, [row["payload"] for row in chunk])
-                for row, answer in zip(chunk, answers, strict=True):
-                    row.update(_outcome(answer))
-            yield pa.RecordBatch.from_pylist(block, _RESULT)
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            block = pa.Table.from_batches([*waiting, batch])
+            full_chunks = len(block) - len(block) % chunk_size
+            yield from price_block(block[:full_chunks]).to_batches()
+            waiting = block[full_chunks:].to_batches()
+        if waiting:
+            yield from price_block(pa.Table.from_batches(waiting)).to_batches()
 
-    return payloads.select("request_id", "id_client", "payload").mapInArrow(price_task, _RESULT_COLUMNS)
+    fields = [*payloads.drop("payload").schema, *from_arrow_schema(_ANSWER)]
+    return payloads.mapInArrow(price_task, StructType(fields))
 
 
 def per_request(price: Callable[[Record], Record]) -> Tariff:
@@ -130,7 +140,8 @@ def _ask(tariff: Tariff, payloads: Sequence[str]) -> list[Record | Exception]:
 def _outcome(answer: Record | Exception) -> dict[str, Any]:
     if not isinstance(answer, Exception):
         try:
-            return {"ok": True, **{name: float(answer[name]) for name in ("premium_ht", "premium_ttc")}}
+            premiums = {name: float(answer[name]) for name in ("premium_ht", "premium_ttc")}
+            return {"ok": True, **premiums}
         except (KeyError, TypeError, ValueError) as error:
             answer = error
     return {"ok": False, "message": f"{type(answer).__name__}: {answer}"}

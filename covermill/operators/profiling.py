@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covermill.functions.expressions import literal, project, quoted, summarize
+from covermill.functions.columns import quoted
+from covermill.functions.numbers import ratio, total
+from covermill.operators.reshape import literal_rows
 
 
 def profile_columns(
@@ -17,51 +22,45 @@ def profile_columns(
 
     Extremes are found in the column's own order and then shown as text. Exact distinct counts
     shuffle each distinct value once; with `exact=False` they are estimated and nothing large is
-    shuffled.
+    shuffled. Columns of one type are stacked and profiled together, so each is read once.
     """
-    fields = [
-        field
-        for field in rows.schema.fields
-        if (isinstance(field.dataType, T.AtomicType) if columns is None else field.name in columns)
-    ]
-    records = ", ".join(_summary(field, exact) for field in fields)
-    summaries = summarize(rows, [], columns=f"array({records})").selectExpr("inline(columns)")
-    if exact:
-        summaries = summaries.join(_distinct_counts(rows, fields), "column_name", "left")
-    return project(
-        summaries,
-        "column_name",
-        "row_count",
-        "null_count",
-        distinct_count="coalesce(distinct_count, 0L)",
-        min_value="min_value",
-        max_value="max_value",
-        mean_value="mean_value",
-    )
+    names_by_type = defaultdict(list)
+    for field in rows.schema if columns is None else (rows.schema[name] for name in columns):
+        if isinstance(field.dataType, T.AtomicType):
+            names_by_type[field.dataType].append(field.name)
+    profiles = (_profile(rows, names, kind, exact) for kind, names in names_by_type.items())
+    return reduce(DataFrame.union, profiles)
 
 
-def _summary(field: T.StructField, exact: bool) -> str:
-    column = quoted(field.name)
-    is_number = isinstance(field.dataType, T.NumericType)
-    is_time = isinstance(field.dataType, T.TimestampType | T.TimestampNTZType)
-    as_text = "substring_index(string({}), '.', 1)" if is_time else "string({})"
-    parts = {
-        "column_name": literal(field.name),
-        "row_count": "count(*)",
-        "null_count": f"count(*) - count({column})",
-        "min_value": as_text.format(f"min({column})"),
-        "max_value": as_text.format(f"max({column})"),
-        "mean_value": f"avg(double({column}))" if is_number else "double(NULL)",
-    }
-    if not exact:
-        parts["distinct_count"] = f"approx_count_distinct({column}, 0.02)"
-    return f"struct({', '.join(f'{value} AS {name}' for name, value in parts.items())})"
+def _profile(rows: DataFrame, names: Sequence[str], kind: T.DataType, exact: bool) -> DataFrame:
+    values = rows.unpivot([], [quoted(name) for name in names], "column_name", "value")
+    if exact:
+        counted = values.groupBy("column_name", "value").agg(F.count("*").alias("copies"))
+        distinct = F.count("value")
+    else:
+        counted = values.withColumn("copies", F.lit(1))
+        distinct = F.approx_count_distinct("value", 0.02)
+    listed = literal_rows(rows.sparkSession, zip(names), "column_name string")
+
+    mean = F.lit(None).cast("double")
+    if isinstance(kind, T.NumericType):
+        mean = ratio(total("copies * double(value)"), total("copies", "value IS NOT NULL"))
+    return (
+        counted.unionByName(listed, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            total("copies").alias("row_count"),
+            total("copies", "value IS NULL").alias("null_count"),
+            distinct.alias("distinct_count"),
+            _as_text(F.min("value"), kind).alias("min_value"),
+            _as_text(F.max("value"), kind).alias("max_value"),
+            mean.alias("mean_value"),
+        )
+    )
 
 
-def _distinct_counts(rows: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    """Stacking values into one narrow column is far cheaper than many distinct aggregates."""
-    texts = ", ".join(f"string({quoted(field.name)})" for field in fields)
-    values = rows.selectExpr(f"posexplode(array({texts})) AS (place, value)")
-    counts = summarize(values.dropna().distinct(), ["place"], distinct_count="count(*)")
-    names = ", ".join(literal(field.name) for field in fields)
-    return project(counts, "distinct_count", column_name=f"array({names})[place]")
+def _as_text(value: Column, kind: T.DataType) -> Column:
+    """Times are shown to the second."""
+    text = value.cast("string")
+    is_time = isinstance(kind, T.TimestampType | T.TimestampNTZType)
+    return F.substring_index(text, ".", 1) if is_time else text

@@ -1,20 +1,21 @@
 """Prospects: one person asking about one car, however often and through whichever channel.
 
 A pricing robot is a prospect with millions of quotes, so nothing here gathers a prospect's quotes
-in one place. Except for `link_prospects`, operators take quotes with `prospect_id` and the
-funnel flags.
+in one place. Operators take the output of `link_prospects`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covermill.functions.columns import aliased
+from covermill.functions.conditions import holds
 from covermill.functions.dates import week_number
-from covermill.functions.expressions import derive, literal, project, summarize
+from covermill.functions.numbers import share, totals
 from covermill.operators.joins import attach_totals, lookup
 from covermill.operators.ordering import preceding_totals
 from covermill.operators.quotes import CHANNEL, funnel_flags
@@ -24,13 +25,13 @@ PROSPECT_KEY = ("md_birthdate", "vh_make", "vh_model", "md_postcode")
 
 JOURNEY_FLAGS = ("not_yet_bought", "aggregator", "anonymous", "named", "bound")
 
-# Each weight, with the test for the quotes among which a prospect's one unit is shared.
-STAGE_WEIGHTS: Mapping[str, str] = {
-    "submitted_weight": "true",
-    "called_weight": "called",
-    "viewed_weight": "viewed",
-    "lead_weight": "named",
-    "bound_weight": "bound",
+# The stages of the funnel, with the test for a quote having reached each.
+STAGES = {
+    "submitted": "true",
+    "called": "called",
+    "viewed": "viewed",
+    "lead": "named",
+    "bound": "bound",
 }
 
 # Declared facts for which a lower value gets a better price.
@@ -50,45 +51,59 @@ def link_prospects(submissions: DataFrame, readable: bool = False) -> DataFrame:
     joined by underscores. The other also records their lengths, and so stays unambiguous when a
     make or model contains an underscore.
     """
-    parts = "string(md_birthdate), '_', vh_make, '_', vh_model, '_', md_postcode"
-    lengths = "" if readable else ", '|', octet_length(vh_make), '|', octet_length(vh_model)"
-    identifier = f"coalesce(concat({parts}{lengths}), string(job_number))"
-    return derive(funnel_flags(submissions), prospect_id=identifier)
+    lengths = [] if readable else [F.octet_length("vh_make"), F.octet_length("vh_model")]
+    texts = [part.cast("string") for part in (*map(F.col, PROSPECT_KEY), *lengths)]
+    separated = [piece for text in texts for piece in (F.lit("_"), text)][1:]
+    identifier = F.coalesce(F.concat(*separated), F.col("job_number").cast("string"))
+    return funnel_flags(submissions).withColumn("prospect_id", identifier)
 
 
 def prospect_summary(quotes: DataFrame) -> DataFrame:
     """One row per prospect: the flags that any quote has, and the number and span of quotes."""
-    return summarize(
-        quotes,
-        ["prospect_id"],
-        **{flag: f"bool_or({flag})" for flag in JOURNEY_FLAGS},
-        quotes="count(*)",
-        first_day="min(quote_day)",
-        last_day="max(quote_day)",
+    return quotes.groupBy("prospect_id").agg(
+        *(F.bool_or(flag).alias(flag) for flag in JOURNEY_FLAGS),
+        F.count("*").alias("quotes"),
+        F.min("quote_day").alias("first_day"),
+        F.max("quote_day").alias("last_day"),
     )
 
 
-def dedup_weights(quotes: DataFrame, weights: Mapping[str, str] = STAGE_WEIGHTS) -> DataFrame:
-    """Weight quotes so that each prospect counts once at every funnel stage that it reached.
+def dedup_weights(quotes: DataFrame) -> DataFrame:
+    """Weight quotes so that each prospect counts once at every stage that it reached.
+
+    Adds `<stage>_weight`, and as `<stage>_quotes` the number of the prospect's quotes sharing it.
+    """
+    weights = {
+        f"{stage}_weight": share(test, f"{stage}_quotes") for stage, test in STAGES.items()
+    }
+    return attach_totals(quotes, ["prospect_id"], *_stage_counts()).withColumns(weights)
+
+
+def cell_weights(
+    quotes: DataFrame, by: Sequence[Column | str], amounts: Sequence[str] = ()
+) -> DataFrame:
+    """Per prospect and report cell, its `<stage>_quotes` and the sum of their `dedup_weights`.
 
-    Adds each weight, and as `<weight>_quotes` the number of quotes that share it.
+    `amounts` names more columns to sum. Reports use this form because it reads the quotes once
+    and joins nothing. The window is safe: by then even a robot has only one row per cell.
     """
-    counts = {f"{name}_quotes": f"count_if({test})" for name, test in weights.items()}
-    return derive(
-        attach_totals(quotes, ["prospect_id"], **counts),
-        **{name: f"if({test}, 1 / {name}_quotes, 0D)" for name, test in weights.items()},
+    cells = quotes.groupBy("prospect_id", *by).agg(*_stage_counts(), *totals(amounts))
+    # Leading with the hash lets the sort compare numbers instead of long texts.
+    prospect = Window.partitionBy(F.xxhash64("prospect_id"), "prospect_id")
+    counts = {f"{stage}_weight": f"{stage}_quotes" for stage in STAGES}
+    return cells.withColumns(
+        {weight: share(count, F.sum(count).over(prospect)) for weight, count in counts.items()}
     )
 
 
 def submission_watchlist(quotes: DataFrame, many_quotes: int = 10) -> DataFrame:
     """For each bound `policy_id`, how many quotes its prospect asked for, and if that is many."""
-    asked = summarize(quotes, ["prospect_id"], counts="count(*)", bought="bool_or(bound)")
-    bound = quotes.where("bound AND policy_id IS NOT NULL")
-    return summarize(
-        lookup(bound, asked.where("bought"), ["prospect_id"], "inner"),
-        ["policy_id"],
-        counts="max(counts)",
-        flagged=f"max(counts) > {many_quotes}",
+    buyers = prospect_summary(quotes).where("bound").select("prospect_id", "quotes")
+    return (
+        lookup(quotes.where("bound AND policy_id IS NOT NULL"), buyers, ["prospect_id"], "inner")
+        .groupBy("policy_id")
+        .agg(F.max("quotes").alias("counts"))
+        .withColumn("flagged", F.col("counts") > many_quotes)
     )
 
 
@@ -96,37 +111,41 @@ def declaration_changes(quotes: DataFrame) -> DataFrame:
     """Bound quotes that follow other quotes of their prospect, and which facts got better.
 
     Comparing with the worst earlier value is the same as comparing with every earlier quote, so
-    a running maximum replaces the pairs. `premium_drop` is the fall from the highest earlier price.
+    a running maximum replaces the pairs. `premium_drop` is the fall from the top earlier price.
     """
     facts = {**_DECLARATIONS, "premium": "total_premium_rpt"}
-    dated = quotes.where("submission_created_at IS NOT NULL")
-    buyers = summarize(dated.where("bound"), ["prospect_id"], until="max(submission_created_at)")
-    relevant = lookup(dated, buyers, ["prospect_id"], "inner").where("submission_created_at <= until")
+    buyers = (
+        quotes.where("bound")
+        .groupBy("prospect_id")
+        .agg(F.max("submission_created_at").alias("last_bound_at"))
+    )
     # A bound quote appears twice: to be audited, and, sorted after all audits of its instant, as
     # evidence for later ones. Quotes of the same instant therefore don't see each other.
-    roles = project(
-        relevant,
-        "prospect_id",
-        "submission_created_at",
-        "job_number",
-        "policy_number",
-        evidence="explode(if(bound, array(false, true), array(true)))",
-        **facts,
+    roles = (
+        lookup(quotes, buyers, ["prospect_id"], "inner")
+        .where("submission_created_at <= last_bound_at")
+        .select(
+            "prospect_id",
+            "submission_created_at",
+            "job_number",
+            "policy_number",
+            F.expr("explode(if(bound, array(false, true), array(true))) AS evidence"),
+            *aliased(facts),
+        )
     )
     compared = preceding_totals(
         roles,
         ["prospect_id"],
         ["submission_created_at", "evidence", "job_number"],
-        earlier_quotes=("sum", "bigint(evidence)"),
-        **{f"worst_{name}": ("max", f"if(evidence, {name}, NULL)") for name in facts},
+        sums={"earlier_quotes": F.col("evidence").cast("bigint")},
+        maxima={f"worst_{name}": F.when(F.col("evidence"), F.col(name)) for name in facts},
     )
-    return project(
-        compared.where("NOT evidence AND earlier_quotes > 0"),
+    return compared.where("NOT evidence AND earlier_quotes > 0").select(
         "job_number",
         "policy_number",
         "earlier_quotes",
-        **{name: f"coalesce(worst_{name} > {name}, false)" for name in _DECLARATIONS},
-        premium_drop="double(worst_premium - premium)",
+        *(holds(F.col(f"worst_{name}") > F.col(name)).alias(name) for name in _DECLARATIONS),
+        F.expr("worst_premium - premium AS premium_drop"),
     )
 
 
@@ -135,37 +154,28 @@ def time_to_bind(quotes: DataFrame, as_of: date) -> DataFrame:
 
     Prospects that hadn't bound by `as_of` are censored: they count only as long as they were seen.
     """
-    end = literal(as_of)
-    prospects = summarize(
-        quotes.where(f"quote_day <= {end}"),
-        ["prospect_id"],
-        is_from_aggregator="bool_or(aggregator)",
-        first_day="min(quote_day)",
-        bind_day=f"min(if(bound AND bind_date <= {end}, bind_date, NULL))",
-    )
-    observed = derive(
-        prospects,
-        channel=CHANNEL,
-        duration_days=f"greatest(datediff(coalesce(bind_day, {end}), first_day), 0)",
+    end = F.lit(as_of)
+    bind_day = F.when(F.col("bound") & (F.col("bind_date") <= end), F.col("bind_date"))
+    prospects = (
+        quotes.where(F.col("quote_day") <= end)
+        .groupBy("prospect_id")
+        .agg(
+            F.bool_or("aggregator").alias("is_from_aggregator"),
+            F.min("quote_day").alias("first_day"),
+            F.min(bind_day).alias("bind_day"),
+        )
     )
-    exits = summarize(
-        observed,
-        ["channel", "duration_days"],
-        bound="count(bind_day)",
-        censored="count_if(bind_day IS NULL)",
+    duration = F.greatest(F.datediff(F.coalesce("bind_day", end), "first_day"), F.lit(0))
+    exits = prospects.groupBy(*aliased({"channel": CHANNEL, "duration_days": duration})).agg(
+        F.count("bind_day").alias("bound"), F.count_if(F.isnull("bind_day")).alias("censored")
     )
     # By now a channel has one row per day of duration.
-    by_duration = Window.partitionBy("channel").orderBy("duration_days")
-    onwards = by_duration.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return project(
-        derive(exits, at_risk=F.expr("sum(bound + censored)").over(onwards)),
-        "channel",
-        "duration_days",
-        "at_risk",
-        "bound",
-        "censored",
-        unbound_share=F.product(F.expr("1 - bound / at_risk")).over(by_duration),
-    )
+    channel = Window.partitionBy("channel")
+    at_risk = F.expr("sum(bound + censored)").over(channel.orderBy(F.desc("duration_days")))
+    unbound = F.product(F.expr("1 - bound / at_risk")).over(channel.orderBy("duration_days"))
+    return exits.select(
+        "channel", "duration_days", at_risk.alias("at_risk"), "bound", "censored"
+    ).withColumn("unbound_share", unbound)
 
 
 def estimate_prospects(quotes: DataFrame, sketch_bits: int = 15) -> DataFrame:
@@ -175,21 +185,21 @@ def estimate_prospects(quotes: DataFrame, sketch_bits: int = 15) -> DataFrame:
     are shuffled, and totals merge them, so a prospect seen in two weeks counts once. The default
     size has a standard error of 0.6%.
     """
-    dated = derive(
-        quotes.where("quote_day IS NOT NULL"), week_number=week_number("quote_day"), channel=CHANNEL
-    )
-    sketches = summarize(
-        dated,
-        ["week_number", "channel"],
-        quotes="count(*)",
-        prospects=f"hll_sketch_agg(prospect_id, {sketch_bits})",
-        viewed_prospects=f"hll_sketch_agg(if(viewed, prospect_id, NULL), {sketch_bits})",
+    counted = {
+        "prospects": F.col("prospect_id"),
+        "viewed_prospects": F.when(F.col("viewed"), F.col("prospect_id")),
+    }
+    sketches = {name: F.hll_sketch_agg(ids, sketch_bits) for name, ids in counted.items()}
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counted}
+    return (
+        quotes.where("quote_day IS NOT NULL")
+        .groupBy(week_number("quote_day").alias("week_number"), "channel")
+        .agg(F.count("*").alias("quotes"), *aliased(sketches))
+        .cube("week_number", "channel")
+        .agg(*totals(["quotes"]), *aliased(estimates))
+        .fillna("total", ["channel"])
     )
-    merged = sketches.cube("week_number", "channel").agg(
-        F.sum("quotes").alias("quotes"),
-        *(
-            F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
-            for name in ("prospects", "viewed_prospects")
-        ),
-    )
-    return merged.fillna("total", ["channel"])
+
+
+def _stage_counts() -> list[Column]:
+    return [F.count_if(F.expr(test)).alias(f"{stage}_quotes") for stage, test in STAGES.items()]

@@ -6,15 +6,17 @@ Spark prunes whatever a report doesn't use.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from covermill.functions.bands import Bands, band
 from covermill.functions.conditions import add_flags
 from covermill.functions.dates import whole_years_between, years_between
-from covermill.functions.expressions import derive, literal
 from covermill.functions.numbers import ratio
 from covermill.operators.joins import lookup
 from covermill.operators.policies import IS_BOUND
@@ -23,22 +25,23 @@ QUOTE_DAY = "date(submission_created_at)"
 
 # Reports count a quote of unknown origin as organic; extracts keep it apart.
 CHANNEL = "if(is_from_aggregator, 'aggregator', 'organic')"
-RECORDED_CHANNEL = f"if(is_from_aggregator IS NULL, 'unknown', {CHANNEL})"
-
-# Comparison sites send this first name until the visitor agrees to be contacted.
-ANONYMOUS_NAME = "anonymous"
-_IS_ANONYMOUS = f"contains(ph_first_name, {literal(ANONYMOUS_NAME)})"
+RECORDED_CHANNELS = {
+    "aggregator": "is_from_aggregator = true",
+    "organic": "is_from_aggregator = false",
+    "unknown": "is_from_aggregator IS NULL",
+}
 
+# Comparison sites send "anonymous" as the first name until the visitor agrees to be contacted.
 FUNNEL_FLAGS = {
     "called": "carrier_quote_id IS NOT NULL",
     "viewed": "has_formulas",
     "bound": IS_BOUND,
     "contract": "bind_date IS NOT NULL",
     "aggregator": "is_from_aggregator",
-    "anonymous": _IS_ANONYMOUS,
-    "named": f"NOT {_IS_ANONYMOUS}",
-    "is_lead": f"is_from_aggregator AND NOT {_IS_ANONYMOUS}",
-    "not_yet_bought": f"datediff(vh_purchase_date, {QUOTE_DAY}) > 5",
+    "anonymous": "contains(ph_first_name, 'anonymous')",
+    "named": "NOT contains(ph_first_name, 'anonymous')",
+    "is_lead": "is_from_aggregator AND NOT contains(ph_first_name, 'anonymous')",
+    "not_yet_bought": "datediff(vh_purchase_date, quote_day) > 5",
 }
 
 AGES = {
@@ -56,101 +59,110 @@ HISTORY_COUNTS = {
 
 VEHICLE_FACTS = ("groupe", "classe", "vitesse_maxi", "weight_ratio")
 
-# The reporting bands, each with the number that it cuts. Ages are unrounded years.
+# The reporting bands: the number that each cuts, and its lower edges with their labels.
 RISK_BANDS: Mapping[str, tuple[str, Bands]] = {
     "driver_band": (
         "driver_age",
-        Bands((17.999, 21.999, 30.999, 50.999), ("18-21 ans", "22-30 ans", "31-50 ans", ">50 ans")),
+        {17.999: "18-21 ans", 21.999: "22-30 ans", 30.999: "31-50 ans", 50.999: ">50 ans"},
     ),
     "vehicle_band": (
         "vehicle_age",
-        Bands(
-            (0, 5.999, 10.999, 15.999, 20.999),
-            ("0-5 ans", "6-10 ans", "11-15 ans", "16-20 ans", ">20 ans"),
-        ),
+        {
+            0: "0-5 ans",
+            5.999: "6-10 ans",
+            10.999: "11-15 ans",
+            15.999: "16-20 ans",
+            20.999: ">20 ans",
+        },
     ),
     "licence_band": (
         "licence_years",
-        Bands(
-            (0, 1.999, 3.999, 5.999, 10.999, 13.999, 20.999, 30.999, 40.999, 50.999),
-            (
-                "0-1 ans",
-                "2-3 ans",
-                "4-5 ans",
-                "6-10 ans",
-                "11-13 ans",
-                "14-20 ans",
-                "21-30 ans",
-                "31-40 ans",
-                "41-50 ans",
-                ">50 ans",
-            ),
-        ),
+        {
+            0: "0-1 ans",
+            1.999: "2-3 ans",
+            3.999: "4-5 ans",
+            5.999: "6-10 ans",
+            10.999: "11-13 ans",
+            13.999: "14-20 ans",
+            20.999: "21-30 ans",
+            30.999: "31-40 ans",
+            40.999: "41-50 ans",
+            50.999: ">50 ans",
+        },
     ),
-    "claims_band": ("n_claims", Bands((0, 1, 2), ("0", "1", "2+"))),
+    "claims_band": ("n_claims", {0: "0", 1: "1", 2: "2+"}),
     "crm_band": (
         "md_crm_coefficient",
-        Bands(
-            (0, 0.51, 0.61, 0.71, 0.81, 0.91, 1, 1.01),
-            ("0.5", "0.51-0.6", "0.61-0.7", "0.71-0.8", "0.81-0.9", "0.91-0.99", "1", "1+"),
-        ),
+        {
+            0: "0.5",
+            0.51: "0.51-0.6",
+            0.61: "0.61-0.7",
+            0.71: "0.71-0.8",
+            0.81: "0.81-0.9",
+            0.91: "0.91-0.99",
+            1: "1",
+            1.01: "1+",
+        },
     ),
 }
 
 
 def funnel_flags(submissions: DataFrame) -> DataFrame:
-    """Add `quote_day` and the `FUNNEL_FLAGS`, which are never null."""
-    return add_flags(derive(submissions, quote_day=QUOTE_DAY), FUNNEL_FLAGS)
+    """Add `quote_day`, `channel` and the `FUNNEL_FLAGS`, which are never null."""
+    placed = submissions.withColumns({"quote_day": F.expr(QUOTE_DAY), "channel": F.expr(CHANNEL)})
+    return add_flags(placed, FUNNEL_FLAGS)
 
 
 def derive_ages(submissions: DataFrame, floor: bool = False) -> DataFrame:
     """Add the `AGES` at the wanted start of cover, in years, and `days_uninsured` before it."""
     years = whole_years_between if floor else years_between
-    return derive(
-        submissions,
-        **{name: years(since, "period_start") for name, since in AGES.items()},
-        days_uninsured="datediff(period_start, vh_insurance_end_date)",
-    )
+    ages = {name: years(since, "period_start") for name, since in AGES.items()}
+    gap = F.datediff("period_start", "vh_insurance_end_date")
+    return submissions.withColumns({**ages, "days_uninsured": gap})
 
 
 def history_counts(submissions: DataFrame) -> DataFrame:
     """Add the length of each history and the total `months_insured`, without unnesting them."""
-    return derive(
-        submissions,
-        **{name: f"coalesce(array_size({entries}), 0)" for name, entries in HISTORY_COUNTS.items()},
-        months_insured="coalesce(aggregate(previous_insurers.months_insured, 0L,"
-        " (so_far, months) -> so_far + coalesce(months, 0)), 0L)",
+    counts = {name: F.array_size(entries) for name, entries in HISTORY_COUNTS.items()}
+    counts["months_insured"] = F.expr(
+        "aggregate(previous_insurers.months_insured, 0L, (sum, months) -> sum + nvl(months, 0))"
     )
+    return submissions.withColumns({name: F.coalesce(n, F.lit(0)) for name, n in counts.items()})
 
 
 def vehicle_features(vehicles: DataFrame) -> DataFrame:
     """Add `weight_ratio`, kilograms per horsepower. The lower it is, the sportier the car."""
-    return derive(vehicles, weight_ratio=ratio("poids_a_sec", "puissance_din_cv"))
+    return vehicles.withColumn("weight_ratio", ratio("poids_a_sec", "puissance_din_cv"))
+
+
+def describe_quotes(submissions: DataFrame) -> DataFrame:
+    """Each quote with its funnel flags, whole-year ages and history totals."""
+    return history_counts(derive_ages(funnel_flags(submissions), floor=True))
 
 
 def quotation_base(submissions: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Each quote with its flags, whole-year ages, history totals and catalogue facts."""
-    quotes = history_counts(derive_ages(funnel_flags(submissions), floor=True))
+    """`describe_quotes`, with the `VEHICLE_FACTS` from the catalogue."""
     catalogue = vehicle_features(vehicles).select("sra_identifiant", *VEHICLE_FACTS)
-    return lookup(quotes.drop(*VEHICLE_FACTS), catalogue, {"vh_sra_code": "sra_identifiant"})
+    quotes = describe_quotes(submissions.drop(*VEHICLE_FACTS))
+    return lookup(quotes, catalogue, {"vh_sra_code": "sra_identifiant"})
 
 
 def risk_bands(
     submissions: DataFrame, bands: Mapping[str, tuple[str, Bands]] = RISK_BANDS
 ) -> DataFrame:
-    """Add the label of each reporting band."""
+    """Add the label of each reporting band. Ages are cut in unrounded years."""
     labels = {name: band(number, edges) for name, (number, edges) in bands.items()}
-    return derive(history_counts(derive_ages(submissions)), **labels)
+    return history_counts(derive_ages(submissions)).withColumns(labels)
 
 
 def known_on(submissions: DataFrame, day: date) -> DataFrame:
     """Drop quotes created after the day. Undated quotes stay."""
-    return submissions.where(f"submission_created_at IS NULL OR {QUOTE_DAY} <= {literal(day)}")
+    return submissions.where(F.isnull("submission_created_at") | (F.expr(QUOTE_DAY) <= day))
 
 
 def created_on(submissions: DataFrame, *days: date) -> DataFrame:
     """Keep quotes created on one of the days. Spark turns each test into a range of times."""
-    return submissions.where(" OR ".join(f"{QUOTE_DAY} = {literal(day)}" for day in days))
+    return submissions.where(reduce(operator.or_, (F.expr(QUOTE_DAY) == day for day in days)))
 
 
 def filter_scope(
@@ -160,13 +172,12 @@ def filter_scope(
     status: str | None = None,
     day: date | None = None,
 ) -> DataFrame:
-    """Keep quotes that meet every given criterion. A channel is one of `RECORDED_CHANNEL`."""
-    origins = {"aggregator": "= true", "organic": "= false", "unknown": "IS NULL"}
+    """Keep quotes that meet every given criterion. A channel is one of `RECORDED_CHANNELS`."""
     if channel is not None:
-        if channel not in origins:
-            raise ValueError(f"Unknown channel {channel!r}: use one of {', '.join(origins)}")
-        submissions = submissions.where(f"is_from_aggregator {origins[channel]}")
+        if channel not in RECORDED_CHANNELS:
+            raise ValueError(f"Unknown channel {channel!r}: use {', '.join(RECORDED_CHANNELS)}")
+        submissions = submissions.where(RECORDED_CHANNELS[channel])
     for column, wanted in (("utm_campaign", campaign), ("period_status", status), (QUOTE_DAY, day)):
         if wanted is not None:
-            submissions = submissions.where(f"{column} = {literal(wanted)}")
+            submissions = submissions.where(F.expr(column) == wanted)
     return submissions

@@ -2,114 +2,139 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from covermill.functions.columns import Expression, as_column
 from covermill.functions.conditions import all_present
-from covermill.functions.expressions import derive, literal, project, summarize
-from covermill.functions.numbers import total
+from covermill.functions.numbers import total, totals
+from covermill.operators import ledger
 from covermill.operators.joins import lookup
-from covermill.operators.ledger import INVOICE_KEY, PREMIUM, PREMIUMS, premium_ledger
-from covermill.operators.ordering import top_rows
-from covermill.operators.periods import Calendar
+from covermill.operators.ledger import INVOICE_KEY, PREMIUM, PREMIUMS
+from covermill.operators.ordering import first_per_key
+from covermill.operators.periods import Calendar, month_calendar
 from covermill.operators.policies import SEGMENT
-from covermill.operators.reshape import stack_tables
-from covermill.sources.workspace import materialize
+from covermill.workspace import materialize
+
+# The drill-down is for reading. This also bounds what it broadcasts.
+MAX_DETAILED_EXCEPTIONS = 1000
 
 
 def reconcile_ledger(
-    shares: DataFrame, period_tolerance: float = 0.1, invoice_tolerance: float = 0.01
+    postings: DataFrame, period_tolerance: float = 0.1, invoice_tolerance: float = 0.01
 ) -> DataFrame:
-    """From `invoice_shares`, the exceptions at two values of `check_level`.
+    """From `period_postings`, the exceptions at two values of `check_level`.
 
     A "period" earns more than it wrote; an "invoice" earns more or less. `item` is the period id
-    or the invoice number. Totals over all months are known without expanding the ledger.
+    or the invoice number. Pooled invoices balance by construction and need no check of their own.
     """
-    periods = _balances(shares.where("policy_period_id IS NOT NULL"), "policy_period_id")
-    # A lone row whose two ratios are equal balances exactly, so it needn't be shuffled.
-    invoices = _balances(shares.where("repeated OR written_ratio != earned_ratio"), "invoice_number")
-    return stack_tables(
-        {
-            "period": periods.where(f"difference > {literal(period_tolerance)}"),
-            "invoice": invoices.where(f"abs(difference) > {literal(invoice_tolerance)}"),
-        },
-        "check_level",
+    items = [
+        F.col("policy_period_id").cast("string").alias("period"),
+        F.col("invoice_number").alias("invoice"),
+    ]
+    balances = (
+        postings.unpivot(["policy_number", *PREMIUMS], items, "check_level", "item")
+        .where("item IS NOT NULL")
+        .groupBy("check_level", "policy_number", "item")
+        .agg(*totals(PREMIUMS))
+    )
+    difference = F.expr("round(earned_premium - written_premium, 6)")
+    failed = F.when(F.col("check_level") == "period", difference > period_tolerance).otherwise(
+        F.abs(difference) > invoice_tolerance
     )
+    rounded = {name: F.round(name, 6) for name in PREMIUMS}
+    return balances.where(failed).withColumns({**rounded, "difference": difference})
 
 
 def exception_detail(
-    exceptions: DataFrame, shares: DataFrame, policies: DataFrame, calendar: Calendar, n: int = 1
+    exceptions: DataFrame, invoices: DataFrame, policies: DataFrame, calendar: Calendar, n: int = 1
 ) -> DataFrame:
     """The ledger rows and the policy behind the first `n` exceptions of each level.
 
     A period exception brings up all invoices of its policy, an invoice exception only its own.
-    Only those invoices are expanded by month.
+    The ledger is built for these policies alone.
     """
-    periods = derive(exceptions.where("check_level = 'period'"), item="try_cast(item AS bigint)")
-    invoices = exceptions.where("check_level = 'invoice'")
-    first_periods = top_rows(periods, ["policy_number", "item"], n)
-    first_invoices = top_rows(invoices, ["policy_number", "item"], n)
-    wanted = materialize(
-        stack_tables(
-            {
-                "period": first_periods.select("policy_number").distinct(),
-                "invoice": first_invoices.select("policy_number", "item"),
-            },
-            "check_level",
-        )
+    if not 1 <= n <= MAX_DETAILED_EXCEPTIONS:
+        raise ValueError(f"Drill down into 1 to {MAX_DETAILED_EXCEPTIONS} exceptions at a time")
+    is_period = F.col("check_level") == "period"
+    item = F.col("item")
+    ordered = exceptions.select(
+        "check_level",
+        "policy_number",
+        F.when(~is_period, item).alias("only_invoice"),
+        F.struct("policy_number", F.when(is_period, item.try_cast("bigint")), item).alias("order"),
     )
-    theirs = shares.join(wanted.select("policy_number"), "policy_number", "left_semi")
+    firsts = first_per_key(ordered, ["check_level"], "order", n).drop("order").distinct()
+    wanted = F.broadcast(materialize(firsts))
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return rows.join(wanted, "policy_number", "left_semi")
+
+    shares = ledger.invoice_shares(materialize(theirs(invoices)), calendar)
     listed = (
-        premium_ledger(theirs, calendar)
+        ledger.premium_ledger(shares, calendar)
         .join(wanted, "policy_number")
-        .where("check_level = 'period' OR invoice_number = item")
+        .where("only_invoice IS NULL OR invoice_number = only_invoice")
         .select("check_level", *INVOICE_KEY, "accounting_period", *PREMIUMS)
     )
-    return lookup(listed, policies, ["policy_number"])
+    return lookup(listed, theirs(policies), ["policy_number"])
 
 
 def accounting_controls(
-    invoices: DataFrame, ledger: DataFrame, claims: DataFrame, calendar: Calendar
+    invoices: DataFrame, postings: DataFrame, claims: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """Rows and amount at each `stage` of the accounts, showing where money drops out.
 
     `claims` comes from `claims_with_policy`. Each of the three inputs is read once.
     """
     segmented = all_present(SEGMENT)
-    billed = _stages(
-        invoices,
-        invoices=("true", PREMIUM),
-        invoices_keyed=(all_present(INVOICE_KEY), PREMIUM),
-    )
-    allocated = _stages(
-        ledger,
-        ledger_written=("written_ratio > 0", "written_premium"),
-        ledger_earned=("earned_ratio > 0", "earned_premium"),
+    in_calendar = calendar.holds(calendar.month_of("loss_date"))
+    billed = {
+        "invoices": ("true", PREMIUM),
+        "invoices_keyed": (all_present(INVOICE_KEY), PREMIUM),
+    }
+    allocated = {
+        "ledger_written": ("written_rows", "written_premium"),
+        "ledger_earned": ("earned_rows", "earned_premium"),
+    }
+    claimed = {
+        "claims": ("true", "total_cost"),
+        "claims_with_segment": (segmented, "total_cost"),
+        "claims_in_calendar": (segmented & in_calendar, "total_cost"),
+    }
+    return (
+        _stages(invoices, billed)
+        .union(_stages(ledger.ledger_by_month(postings, calendar), allocated))
+        .union(_stages(claims, claimed))
     )
-    claimed = _stages(
-        claims,
-        claims=("true", "total_cost"),
-        claims_with_segment=(segmented, "total_cost"),
-        claims_in_calendar=(f"{segmented} AND {calendar.holds('loss_date')}", "total_cost"),
-    )
-    return billed.union(allocated).union(claimed)
 
 
-def _balances(shares: DataFrame, item: str) -> DataFrame:
-    sums = summarize(shares, ["policy_number", item], **{name: total(name) for name in PREMIUMS})
-    return project(
-        sums,
-        "policy_number",
-        item=f"string({item})",
-        **{name: f"round({name}, 6)" for name in PREMIUMS},
-        difference="round(earned_premium - written_premium, 6)",
+def monthly_controls(postings: DataFrame, calendar: Calendar) -> DataFrame:
+    """The whole ledger's totals for every month, with the `balance` written but not yet earned.
+
+    In a consistent ledger the balance returns to 0 by the end of the calendar.
+    """
+    months = month_calendar(postings.sparkSession, calendar).select("month", "accounting_period")
+    balance = F.expr("sum(written_premium - earned_premium)").over(Window.orderBy("month"))
+    return (
+        months.join(ledger.ledger_by_month(postings, calendar), "month", "left")
+        .fillna(0)
+        .withColumn("balance", F.round(balance, 2))
+        .drop("month")
     )
 
 
-def _stages(rows: DataFrame, /, **stages: tuple[str, str]) -> DataFrame:
-    """One row per stage, which is given as the condition on its rows and its amount column."""
-    records = ", ".join(
-        f"struct({literal(stage)} AS stage, count_if({condition}) AS row_count,"
-        f" {total(amount, condition)} AS amount)"
-        for stage, (condition, amount) in stages.items()
-    )
-    return summarize(rows, [], stages=f"array({records})").selectExpr("inline(stages)")
+def _stages(rows: DataFrame, stages: Mapping[str, tuple[Expression, str]]) -> DataFrame:
+    """One row per stage, given as what a row counts for (a flag or a number) and its amount."""
+    records = []
+    for stage, (counted, amount) in stages.items():
+        count = as_column(counted).cast("bigint")
+        record = F.struct(
+            F.lit(stage).alias("stage"),
+            total(count).alias("row_count"),
+            total(amount, count > 0).cast("double").alias("amount"),
+        )
+        records.append(record)
+    return rows.agg(F.array(*records).alias("stages")).select(F.inline("stages"))

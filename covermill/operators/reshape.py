@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from covermill.functions.expressions import derive, literal, quoted, summarize
+from covermill.functions.columns import quoted
 from covermill.functions.numbers import finite
-from covermill.sources.schemas import require_columns
+from covermill.schemas import require_columns
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows known to the program, such as a report's skeleton or fitted coefficients.
+
+    Going through Arrow makes them part of the plan, with a known size and no Python worker.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def select_columns(
@@ -36,17 +50,15 @@ def normalize_types(
     """
     if dates is None:
         dates = [name for name, kind in rows.dtypes if kind.startswith("timestamp")]
-    return derive(
-        rows,
-        **{name: f"try_cast({quoted(name)} AS date)" for name in dates},
-        **{name: finite(f"try_cast({quoted(name)} AS double)") for name in numbers},
-    )
+    days = {name: rows[quoted(name)].try_cast("date") for name in dates}
+    doubles = {name: finite(rows[quoted(name)].try_cast("double")) for name in numbers}
+    return rows.withColumns({**days, **doubles})
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """Present decimal columns as doubles, once the exact arithmetic on them is done."""
     decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
-    return derive(rows, **{name: f"double({quoted(name)})" for name in decimals})
+    return rows.withColumns({name: F.col(quoted(name)).cast("double") for name in decimals})
 
 
 def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -55,6 +67,11 @@ def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), labelled)
 
 
+def also_under(rows: DataFrame, column: str, value: str) -> DataFrame:
+    """Every row twice: as it is, and with `value` in the column. Summing then gives subtotals."""
+    return rows.withColumn(column, F.explode(F.array(F.col(column).cast("string"), F.lit(value))))
+
+
 def unnest_history(rows: DataFrame, key: str, column: str) -> DataFrame:
     """One row per entry of a list of records, with its `entry_index` from 0 and its fields."""
     entries = rows.select(key, F.posexplode(column).alias("entry_index", "_entry"))
@@ -62,11 +79,16 @@ def unnest_history(rows: DataFrame, key: str, column: str) -> DataFrame:
 
 
 def melt_measures(
-    rows: DataFrame, ids: Sequence[str], measures: Sequence[str], name: str, value: str = "value"
+    rows: DataFrame,
+    ids: Sequence[str],
+    measures: Iterable[str],
+    name: str,
+    value: str = "value",
+    data_type: str = "double",
 ) -> DataFrame:
-    """Wide to long: one row per measure, with its name and its value as a double."""
-    typed = derive(rows, **{measure: f"double({quoted(measure)})" for measure in measures})
-    return typed.unpivot(list(ids), list(measures), name, value)
+    """Wide to long: one row per measure, with its name and its value in one common type."""
+    typed = [F.col(quoted(measure)).cast(data_type).alias(measure) for measure in measures]
+    return rows.unpivot(list(ids), typed, name, value)
 
 
 def side_by_side(
@@ -74,12 +96,13 @@ def side_by_side(
     by: Sequence[str],
     axis: str,
     suffixes: Mapping[str, str],
-    measures: Sequence[str],
+    measures: Iterable[str],
 ) -> DataFrame:
     """Long to wide: a column `measure_suffix` for each measure and listed value of `axis`."""
-    cells = {
-        f"{measure}_{suffix}": f"sum(if({quoted(axis)} = {literal(value)}, {measure}, NULL))"
+    tests = {suffix: F.col(axis) == value for value, suffix in suffixes.items()}
+    cells = [
+        F.sum(F.when(test, rows[measure])).alias(f"{measure}_{suffix}")
         for measure in measures
-        for value, suffix in suffixes.items()
-    }
-    return summarize(rows, by, **cells)
+        for suffix, test in tests.items()
+    ]
+    return rows.groupBy(*by).agg(*cells)

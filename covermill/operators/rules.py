@@ -7,23 +7,15 @@ from dataclasses import dataclass, field
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covermill.functions.conditions import add_flags, first_match
-from covermill.functions.expressions import (
-    Expression,
-    derive,
-    literal,
-    literal_list,
-    project,
-    quoted,
-    summarize,
-)
-from covermill.functions.numbers import ratio
+from covermill.functions.columns import Expression
+from covermill.functions.conditions import add_flags, all_matches, any_of, first_match
+from covermill.functions.numbers import ratio, total, totals
 from covermill.operators.quotes import created_on
-from covermill.operators.segments import PROFILES, YOUNG_PROFILE
-from covermill.sources.tables import literal_rows
+from covermill.operators.reshape import literal_rows
+from covermill.operators.segments import PROFILES, SEGMENT_FLAGS
 
 # ISO 3166 codes of the members of the European Union.
 EU_COUNTRIES = tuple(
@@ -48,7 +40,8 @@ WATERFALL = (
 class Rulebook:
     """The thresholds of the built-in rules, and the caller's own rules.
 
-    The defaults are assumptions: check them against the carrier's underwriting guide.
+    The defaults are assumptions: check them against the carrier's underwriting guide, or against
+    its answers with `audit_rules`.
 
     `driver`, `vehicle` and `area` map a rule's name to the condition under which a quote breaks
     it. A new name adds a rule, a built-in name replaces that rule, and "false" switches it off.
@@ -71,40 +64,41 @@ class Rulebook:
     vehicle: Mapping[str, Expression] = field(default_factory=dict)
     area: Mapping[str, Expression] = field(default_factory=dict)
 
-    def reasons(self) -> dict[str, str]:
+    def reasons(self) -> dict[str, Column]:
         """The parts of the compound rules, which the decline report shows one by one."""
-        aged_19_23, older = _aged(19, 23), "driver_age > 23"
+        age, weight_ratio = F.col("driver_age"), F.col("weight_ratio")
+        group, price_class, area = F.col("groupe"), F.col("classe"), F.col("md_code_departement")
+        young, adult = age.between(19, 23), age > 23
         return {
-            "ratio_18_24": f"{_aged(18, 24)} AND weight_ratio < {self.min_ratio_18_24}",
-            "ratio_21_24": f"{_aged(21, 24)} AND weight_ratio < {self.min_ratio_18_24}",
-            "ratio_25_30": f"{_aged(25, 30)} AND weight_ratio < {self.min_ratio_25_30}",
-            "young_group": f"{aged_19_23} AND groupe > {self.max_group_19_23}",
-            "young_class": f"{aged_19_23} AND classe > {literal(self.max_class_19_23)}",
-            "adult_group": f"{older} AND groupe > {self.max_group}",
-            "adult_class": f"{older} AND classe > {literal(self.max_class)}",
-            "area_13": "md_code_departement = '13'",
-            "area_93": "md_code_departement = '93'",
+            "ratio_18_24": age.between(18, 24) & (weight_ratio < self.min_ratio_18_24),
+            "ratio_21_24": age.between(21, 24) & (weight_ratio < self.min_ratio_18_24),
+            "ratio_25_30": age.between(25, 30) & (weight_ratio < self.min_ratio_25_30),
+            "young_group": young & (group > self.max_group_19_23),
+            "young_class": young & (price_class > self.max_class_19_23),
+            "adult_group": adult & (group > self.max_group),
+            "adult_class": adult & (price_class > self.max_class),
+            "area_13": area == "13",
+            "area_93": area == "93",
         }
 
     def families(self) -> dict[str, dict[str, Expression]]:
         """Every rule, under the name of the flag that sums up its family."""
-        is_young = f"policy_risk_profile = {literal(YOUNG_PROFILE)}"
-        countries = literal_list(self.licence_countries)
+        min_age = first_match([(SEGMENT_FLAGS["young"], self.min_age_young)], self.min_age)
         return {
             "excluded_driver": {
-                "malus": f"md_crm_coefficient > {self.max_crm}",
-                "too_young": f"driver_age < if({is_young}, {self.min_age_young}, {self.min_age})",
-                "foreign_licence": f"md_license_country NOT IN {countries}",
+                "malus": F.col("md_crm_coefficient") > self.max_crm,
+                "too_young": F.col("driver_age") < min_age,
+                "foreign_licence": ~F.col("md_license_country").isin(*self.licence_countries),
                 "rounds": "vh_usage = 'Tournee'",
                 "was_terminated": "n_terminations > 0",
-                "many_claims": f"n_claims > {self.max_claims}",
+                "many_claims": F.col("n_claims") > self.max_claims,
                 **self.driver,
             },
             "excluded_vehicle": {
                 "low_ratio": "ratio_18_24 OR ratio_25_30",
                 "group_class": "young_group OR young_class OR adult_group OR adult_class",
-                "too_fast": f"vitesse_maxi > {self.max_speed}",
-                "old_vehicle": f"vehicle_age > {self.max_vehicle_age}",
+                "too_fast": F.col("vitesse_maxi") > self.max_speed,
+                "old_vehicle": F.col("vehicle_age") > self.max_vehicle_age,
                 **self.vehicle,
             },
             "excluded_area": {
@@ -123,8 +117,8 @@ def underwriting_rules(base: DataFrame, rulebook: Rulebook = Rulebook()) -> Data
     """Add to `quotation_base` one never-null flag per reason, per rule and per family of rules."""
     families = rulebook.families()
     rules = {name: rule for family in families.values() for name, rule in family.items()}
-    summaries = {name: " OR ".join(map(quoted, family)) for name, family in families.items()}
-    return add_flags(add_flags(add_flags(base, rulebook.reasons()), rules), summaries)
+    summaries = {name: any_of(family) for name, family in families.items()}
+    return add_flags(add_flags(base, rulebook.reasons()), rules).withColumns(summaries)
 
 
 def rule_waterfall(
@@ -140,34 +134,59 @@ def rule_waterfall(
     """
     cell = ["policy_risk_profile", "quote_day"]
     accepted = len(rules) + 1
-    stepped = project(
-        created_on(flagged, *days).where(f"policy_risk_profile IN {literal_list(profiles)}"),
-        *cell,
-        step_number=first_match(((rule, step) for step, rule in enumerate(rules, 1)), accepted),
-        removed="1L",
+    first_broken = first_match(((rule, step) for step, rule in enumerate(rules, 1)), accepted)
+    stepped = (
+        created_on(flagged, *days)
+        .where(F.col("policy_risk_profile").isin(*profiles))
+        .select(*cell, first_broken, F.lit(1))
     )
     skeleton = literal_rows(
         flagged.sparkSession,
         product(profiles, days, range(accepted), [0]),
         "policy_risk_profile string, quote_day date, step_number int, removed bigint",
     )
-    steps = summarize(stepped.union(skeleton), [*cell, "step_number"], removed="sum(removed)")
     whole = Window.partitionBy(*cell)
-    counted = derive(
-        steps,
-        quotes=F.sum("removed").over(whole),
-        gone=F.sum("removed").over(whole.orderBy("step_number")),
-    )
-    return project(
-        counted.where(f"step_number < {accepted}"),
-        *cell,
-        "step_number",
-        rule_name=f"array{literal_list(['all', *rules])}[step_number]",
-        removed="removed",
-        remaining="quotes - gone",
-        remaining_share=ratio("quotes - gone", "quotes"),
+    quotes = F.sum("removed").over(whole)
+    remaining = quotes - F.sum("removed").over(whole.orderBy("step_number"))
+    return (
+        skeleton.union(stepped)
+        .groupBy(*cell, "step_number")
+        .agg(*totals(["removed"]))
+        .select(
+            *cell,
+            "step_number",
+            F.get(F.lit(["all", *rules]), "step_number").alias("rule_name"),
+            "removed",
+            remaining.alias("remaining"),
+            ratio(remaining, quotes).alias("remaining_share"),
+        )
+        .where(F.col("step_number") < accepted)
     )
 
 
-def _aged(low: int, high: int) -> str:
-    return f"driver_age >= {low} AND driver_age <= {high}"
+def audit_rules(base: DataFrame, rulebook: Rulebook = Rulebook()) -> DataFrame:
+    """How well each rule predicts the carrier's refusals, among the quotes that reached it.
+
+    A rule that the carrier applies leaves a `footprint` near 0, also on the `sole_quotes` that
+    break no other rule. The row "none" holds the quotes that break nothing; a low footprint there
+    points to a rule that the rulebook lacks.
+    """
+    rules = {name: name for family in rulebook.families().values() for name in family}
+    combinations = (
+        underwriting_rules(base.where("called"), rulebook)
+        .groupBy(*rules)
+        .agg(F.count("*").alias("quotes"), F.count_if("viewed").alias("viewed"))
+        .withColumn("broken", all_matches(rules))
+    )
+    sole = F.array_size("broken") == 1
+    return (
+        combinations.withColumn("rule_name", F.explode_outer("broken"))
+        .fillna("none", ["rule_name"])
+        .groupBy("rule_name")
+        .agg(
+            *totals(["quotes", "viewed"]),
+            ratio(total("viewed"), total("quotes")).alias("footprint"),
+            total("quotes", sole).alias("sole_quotes"),
+            ratio(total("viewed", sole), total("quotes", sole)).alias("sole_footprint"),
+        )
+    )

@@ -6,56 +6,44 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from covermill.functions.columns import Expression
 from covermill.functions.conditions import add_flags
-from covermill.functions.expressions import Expression, literal
 
-YOUNG_PROFILE = "Young Driver"
-STANDARD_PROFILE = "Standard"
-NO_HISTORY_PROFILE = "No Previous Insurance"
-PROFILES = (YOUNG_PROFILE, STANDARD_PROFILE, NO_HISTORY_PROFILE)
+PROFILES = ("Young Driver", "Standard", "No Previous Insurance")
 
 # A reinsurer segment's label starts with one of these codes and a full stop. Young drivers are
 # split by their driving-school score: good (1a), bad (1b) or absent (2).
 SEGMENT_CODES = ("1a", "1b", "2", "3", "3b", "4")
 
-# Why an earlier insurer ended the contract, for the reasons that make a risk aggravated.
-_TERMINATIONS = {
-    "non_payment": "Non Payment",
-    "ended_claims": "Claims",
-    "ended_false": "False Declaration",
-    "ended_suspension": "Driving License Suspension",
-    "ended_cancellation": "Driving License Cancellation",
-}
-
-
-def in_segment(code: str) -> str:
-    """The SQL condition that a quote's reinsurer segment has this code."""
-    return f"startswith(reinsurer_segment, {literal(code + '.')})"
-
-
+# Past events that make a risk aggravated, as a malus does.
 _AGGRAVATING = {
     "alcohol": "array_contains(previous_license_cancellations_suspensions.reason, 'Alcohol')",
-    **{
-        flag: f"array_contains(previous_terminations.reason, {literal(reason)})"
-        for flag, reason in _TERMINATIONS.items()
-    },
+    "non_payment": "array_contains(previous_terminations.reason, 'Non Payment')",
+    "ended_claims": "array_contains(previous_terminations.reason, 'Claims')",
+    "ended_false": "array_contains(previous_terminations.reason, 'False Declaration')",
+    "ended_suspension": (
+        "array_contains(previous_terminations.reason, 'Driving License Suspension')"
+    ),
+    "ended_cancellation": (
+        "array_contains(previous_terminations.reason, 'Driving License Cancellation')"
+    ),
 }
 
 SEGMENT_FLAGS: Mapping[str, Expression] = {
-    "young": f"policy_risk_profile = {literal(YOUNG_PROFILE)}",
-    "standard": f"policy_risk_profile = {literal(STANDARD_PROFILE)}",
-    "no_history": f"policy_risk_profile = {literal(NO_HISTORY_PROFILE)}",
+    "young": "policy_risk_profile = 'Young Driver'",
+    "standard": "policy_risk_profile = 'Standard'",
+    "no_history": "policy_risk_profile = 'No Previous Insurance'",
     **_AGGRAVATING,
     "aggravated": " OR ".join(["md_crm_coefficient > 1", *_AGGRAVATING.values()]),
     "crm_50": "md_crm_coefficient = 0.5",
     "age_18_21": "driver_age >= 18 AND driver_age <= 21",
     "under_25": "driver_age < 25",
     "from_25": "driver_age >= 25",
-    "good_score": in_segment("1a"),
-    "bad_score": in_segment("1b"),
-    "unscored_under_21": f"{in_segment('2')} AND driver_age < 21",
-    "unscored_21_24": f"{in_segment('2')} AND driver_age >= 21 AND driver_age < 25",
-    "unscored_from_25": f"{in_segment('2')} AND driver_age >= 25",
+    "good_score": "startswith(reinsurer_segment, '1a.')",
+    "bad_score": "startswith(reinsurer_segment, '1b.')",
+    "unscored_under_21": "startswith(reinsurer_segment, '2.') AND driver_age < 21",
+    "unscored_21_24": "startswith(reinsurer_segment, '2.') AND driver_age IN (21, 22, 23, 24)",
+    "unscored_from_25": "startswith(reinsurer_segment, '2.') AND driver_age >= 25",
     "short_history": "months_insured < 9",
     "long_history": "months_insured >= 9",
     "history_0_35": "months_insured >= 0 AND months_insured <= 35",
@@ -65,5 +53,5 @@ SEGMENT_FLAGS: Mapping[str, Expression] = {
 
 
 def segment_flags(quotes: DataFrame, spec: Mapping[str, Expression] = SEGMENT_FLAGS) -> DataFrame:
-    """Add the flags to quotes that have whole-year ages and history totals. Flags may overlap."""
+    """Add the flags to the output of `describe_quotes`. Flags may overlap."""
     return add_flags(quotes, spec)

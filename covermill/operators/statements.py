@@ -7,15 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covermill.functions.conditions import all_present
-from covermill.functions.expressions import derive, project, summarize
-from covermill.functions.numbers import share, total
+from covermill.functions.numbers import share, total, totals
 from covermill.operators.joins import lookup
-from covermill.operators.ledger import EXPOSURES, PREMIUMS, label_months, monthly_totals
-from covermill.operators.periods import Calendar
+from covermill.operators.ledger import EXPOSURES, PREMIUMS, monthly_totals, with_exposure
+from covermill.operators.periods import Calendar, label_months
 from covermill.operators.policies import SEGMENT
 
 # Sums of doubles this close to zero are rounding noise, not a denominator.
@@ -23,26 +21,28 @@ _NEGLIGIBLE = 1e-9
 
 
 def reinsurer_premium(
-    periods: DataFrame,
+    postings: DataFrame,
     policies: DataFrame,
     calendar: Calendar,
     closing_month: str,
     by: Sequence[str] = SEGMENT,
 ) -> DataFrame:
-    """From `period_shares`, premium and exposure per month and segment up to the closing month.
+    """From `period_postings`, premium and exposure per month and segment up to the closing month.
 
     What later months earn is the `unearned_premium` of the closing month's row, including that
     of policies bound later. A segment with nothing else in the closing month still gets the row.
     """
-    closing = calendar.index(closing_month)
-    monthly = _segment_months(periods, policies, calendar, by, (*PREMIUMS, *EXPOSURES))
-    folded = derive(monthly, later=f"month > {closing}", month=f"least(month, {closing})")
-    statement = summarize(
-        folded,
-        ["month", *by],
-        **{name: total(name, "NOT later") for name in PREMIUMS},
-        unearned_premium=f"if(month = {closing}, {total('earned_premium', 'later')}, NULL)",
-        **{name: total(name, "NOT later") for name in EXPOSURES},
+    month, closing = F.col("month"), F.lit(calendar.index(closing_month))
+    segmented = _with_segment(with_exposure(postings), policies, by)
+    statement = (
+        monthly_totals(segmented, calendar, by, (*PREMIUMS, *EXPOSURES))
+        .withColumns({"later": month > closing, "month": F.least(month, closing)})
+        .groupBy("month", *by)
+        .agg(
+            *totals(PREMIUMS, "NOT later"),
+            F.when(month == closing, total("earned_premium", "later")).alias("unearned_premium"),
+            *totals(EXPOSURES, "NOT later"),
+        )
     )
     return label_months(statement, calendar)
 
@@ -55,106 +55,78 @@ def reinsurer_statement(
 
 
 def unearned_snapshot(
-    shares: DataFrame,
-    periods: DataFrame,
+    postings: DataFrame,
     policies: DataFrame,
     calendar: Calendar,
     reporting_month: str,
     by: Sequence[str] = SEGMENT,
 ) -> DataFrame:
-    """One month's premium and exposure per segment, as they stood at that month's end.
+    """From `period_postings`, one month's premium and exposure per segment, as of that month's end.
 
     Stricter than `reinsurer_premium`: only policies already bound count as unearned, and invoices
     without premium, such as fees, write no exposure. The net written exposure drops only rows
     marked `is_cancellation`, since a cancellation date may have been set afterwards.
     """
     month = calendar.index(reporting_month)
-    now = f"month = {month}"
-    monthly = _segment_months(
-        periods, policies, calendar, by, (*PREMIUMS, "earned_exposure"), ["bound_month"]
+    periods = postings.groupBy("policy_period_id").agg(
+        total("paying_ratio", F.col("bound_month") == month).alias("paying_total"),
+        F.sum("earned_ratio").alias("earned_total"),
     )
-    position = summarize(
-        monthly,
-        by,
-        written_premium=total("written_premium", now),
-        earned_premium=total("earned_premium", now),
-        unearned_premium=total("earned_premium", f"month > {month} AND bound_month <= {month}"),
-        earned_exposure=total("earned_exposure", now),
+    exposed = lookup(postings, periods, ["policy_period_id"]).withColumns(
+        {
+            "written_exposure": share("paying_ratio", "paying_total"),
+            "net_written_exposure": share("net_paying_ratio", "paying_total"),
+            "earned_exposure": share("earned_ratio", "earned_total"),
+        }
     )
-    return project(
-        position.join(_policies_written(shares, policies, month, by), list(by), "left"),
-        *by,
-        *PREMIUMS,
-        "unearned_premium",
-        **{name: f"coalesce({name}, 0D)" for name in EXPOSURES},
+    monthly = monthly_totals(
+        _with_segment(exposed, policies, by), calendar, [*by, "bound_month"], PREMIUMS + EXPOSURES
+    )
+    now = F.col("month") == month
+    owed = (F.col("month") > month) & (F.col("bound_month") <= month)
+    return monthly.groupBy(*by).agg(
+        *totals(PREMIUMS, now),
+        total("earned_premium", owed).alias("unearned_premium"),
+        *totals(EXPOSURES, now),
     )
 
 
 def unearned_rollforward(
-    shares: DataFrame, policies: DataFrame, calendar: Calendar, by: Sequence[str] = SEGMENT
+    postings: DataFrame, policies: DataFrame, calendar: Calendar, by: Sequence[str] = SEGMENT
 ) -> DataFrame:
-    """From `invoice_shares`, written, earned and still unearned premium for every month."""
-    monthly = _segment_months(shares, policies, calendar, by, PREMIUMS, ["bound_month"])
-    seen_from = derive(monthly.withColumnRenamed("month", "posted"), month=calendar.every_month())
-    rolled = summarize(
-        seen_from,
-        ["month", *by],
-        **{name: total(name, "posted = month") for name in PREMIUMS},
-        unearned_premium=total("earned_premium", "posted > month AND bound_month <= month"),
+    """From shares or postings, written, earned and still unearned premium for every month."""
+    segmented = _with_segment(postings, policies, by)
+    owed = total("earned_premium", "posted > month AND bound_month <= month")
+    rolled = (
+        monthly_totals(segmented, calendar, [*by, "bound_month"], PREMIUMS)
+        .withColumnRenamed("month", "posted")
+        .withColumn("month", calendar.every_month())
+        .groupBy("month", *by)
+        .agg(*totals(PREMIUMS, "posted = month"), owed.alias("unearned_premium"))
     )
     return label_months(rolled, calendar)
 
 
 def loss_ratios(statement: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
     """Loss ratio and claim frequency of each statement row, for the month and to date."""
-    measures = ("earned_premium", "earned_exposure", "claim_count", "claim_cost")
-    filled = project(
-        statement, "accounting_period", *by, **{name: f"coalesce({name}, 0)" for name in measures}
-    )
+    measures = ["earned_premium", "earned_exposure", "claim_count", "claim_cost"]
+    filled = statement.select("accounting_period", *by, *measures).fillna(0, measures)
     # A segment has at most one row per calendar month.
     so_far = Window.partitionBy(*by).orderBy("accounting_period")
-    summed = filled.withColumns({f"{name}_sum": F.sum(name).over(so_far) for name in measures})
-    return project(
-        summed,
-        *filled.columns,
-        loss_ratio=_per("claim_cost", "earned_premium"),
-        frequency=_per("claim_count", "earned_exposure"),
-        loss_ratio_to_date=_per("claim_cost_sum", "earned_premium_sum"),
-        frequency_to_date=_per("claim_count_sum", "earned_exposure_sum"),
+    to_date = {name: F.sum(name).over(so_far) for name in measures}
+    return filled.withColumns(
+        {
+            "loss_ratio": _per(filled["claim_cost"], filled["earned_premium"]),
+            "frequency": _per(filled["claim_count"], filled["earned_exposure"]),
+            "loss_ratio_to_date": _per(to_date["claim_cost"], to_date["earned_premium"]),
+            "frequency_to_date": _per(to_date["claim_count"], to_date["earned_exposure"]),
+        }
     )
 
 
-def _per(amount: str, base: str) -> str:
-    return f"if(abs({base}) > {_NEGLIGIBLE}, {amount} / {base}, NULL)"
+def _per(amount: Column, base: Column) -> Column:
+    return F.when(F.abs(base) > _NEGLIGIBLE, amount / base)
 
 
 def _with_segment(rows: DataFrame, policies: DataFrame, by: Sequence[str]) -> DataFrame:
-    segments = policies.select("policy_number", *by).where(all_present(by))
-    return lookup(rows, segments, ["policy_number"], "inner")
-
-
-def _segment_months(
-    rows: DataFrame,
-    policies: DataFrame,
-    calendar: Calendar,
-    by: Sequence[str],
-    measures: Sequence[str],
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    return monthly_totals(_with_segment(rows, policies, by), calendar, [*by, *keep], measures)
-
-
-def _policies_written(
-    shares: DataFrame, policies: DataFrame, month: int, by: Sequence[str]
-) -> DataFrame:
-    """Per segment, the policy periods that wrote premium in the month, gross and net."""
-    paying = shares.where(f"bound_month = {month} AND premium IS DISTINCT FROM 0")
-    per_period = summarize(paying, ["policy_period_id"], period_total="sum(written_ratio)")
-    parts = lookup(paying, per_period, ["policy_period_id"], "inner")
-    part = share("written_ratio", "period_total")
-    return summarize(
-        _with_segment(parts, policies, by),
-        by,
-        written_exposure=total(part),
-        net_written_exposure=total(part, "NOT is_cancellation"),
-    )
+    return lookup(rows, policies.select("policy_number", *by).dropna(), ["policy_number"], "inner")

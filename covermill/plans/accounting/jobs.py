@@ -6,9 +6,9 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive, literal, summarize
-from covermill.functions.numbers import total
+from covermill.functions.numbers import totals
 from covermill.operators import ledger, statements
 from covermill.operators.claims import claims_by_month, claims_with_policy
 from covermill.operators.invoices import invoice_changes
@@ -17,10 +17,10 @@ from covermill.operators.periods import Calendar
 from covermill.operators.policies import SEGMENT, policies_of
 from covermill.operators.reconciliation import accounting_controls, reconcile_ledger
 from covermill.plans.reporting import export, log_summary
-from covermill.sources.schemas import INVOICES
+from covermill.schemas import INVOICES
 from covermill.sources.stored import StoredTable, write_table
-from covermill.sources.tables import conform, read_batches, read_table
-from covermill.sources.workspace import materialize
+from covermill.sources.tables import Inbox, conform, read_table
+from covermill.workspace import materialize
 
 
 def close_accounts(
@@ -42,21 +42,21 @@ def close_accounts(
     claims = read_table(spark, data_dir, "claims")
     ledger.require_covered(invoices, calendar)
 
-    shares = materialize(ledger.invoice_shares(invoices, calendar))
+    postings = materialize(ledger.period_postings(ledger.invoice_shares(invoices, calendar)))
     policies = materialize(policies_of(submissions, SEGMENT))
     claims = claims_with_policy(claims, policies)
 
-    controls = accounting_controls(invoices, ledger.premium_ledger(shares, calendar), claims, calendar)
+    controls = accounting_controls(invoices, postings, claims, calendar).coalesce(1)
     log_summary("Control totals", export(controls, f"{output}/control_totals"))
-    log_exceptions(export(reconcile_ledger(shares), f"{output}/reconciliation"))
+    log_exceptions(export(reconcile_ledger(postings), f"{output}/reconciliation"))
 
-    premium = statements.reinsurer_premium(
-        ledger.period_shares(shares), policies, calendar, closing_month
-    )
+    premium = statements.reinsurer_premium(postings, policies, calendar, closing_month)
     statement = statements.reinsurer_statement(premium, claims_by_month(claims, calendar))
     key = ["accounting_period", *SEGMENT]
-    stamped = statement.selectExpr(*key, f"{literal(run_date)} AS run_date", *statement.columns[2:])
-    return export(stamped.repartition(1).sortWithinPartitions(*key), f"{output}/reinsurer_statement")
+    measures = statement.drop(*key).columns
+    stamped = statement.select(*key, F.lit(run_date).alias("run_date"), *measures)
+    # One row per month and segment: a single ordered file suits the reader.
+    return export(stamped.coalesce(1).sortWithinPartitions(*key), f"{output}/reinsurer_statement")
 
 
 def build_ledger(
@@ -66,7 +66,7 @@ def build_ledger(
     invoices = read_table(spark, data_dir, "invoices")
     ledger.require_covered(invoices, calendar)
     entries = ledger.premium_ledger(ledger.invoice_shares(invoices, calendar), calendar)
-    stamped = derive(entries, run_date=literal(run_date))
+    stamped = entries.withColumn("run_date", F.lit(run_date))
     return write_table(stamped, f"{output}/premium_ledger", ["accounting_period"])
 
 
@@ -76,7 +76,7 @@ def merge_invoices(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     A batch is one Parquet file or folder. Only invoices that change are written, and a restart
     goes on with the first batch that wasn't merged.
     """
-    return merge_invoice_batches(spark, read_batches(spark, inbox), output)
+    return merge_invoice_batches(spark, Inbox(spark, inbox), output)
 
 
 def merge_invoice_batches(
@@ -100,7 +100,7 @@ def refresh_ledger(
     Rows add to the earlier ones. Only the policies that a batch touches are recomputed and
     rewritten, and a batch that was applied is skipped. Returns the ledger as stored.
     """
-    return refresh_ledger_batches(spark, read_batches(spark, inbox), output, calendar)
+    return refresh_ledger_batches(spark, Inbox(spark, inbox), output, calendar)
 
 
 def refresh_ledger_batches(
@@ -120,23 +120,25 @@ def refresh_ledger_batches(
         affected = received.append(batch, name).read()
         if entries.exists():
             touched = batch.select("policy_number").distinct()
-            affected = lookup(affected, touched, ["policy_number"], "left_semi")
-        entries.upsert(ledger.premium_ledger(ledger.invoice_shares(affected, calendar), calendar), name)
+            affected = materialize(lookup(affected, touched, ["policy_number"], "left_semi"))
+        shares = ledger.invoice_shares(affected, calendar)
+        entries.upsert(ledger.premium_ledger(shares, calendar), name)
     return entries.read()
 
 
 def ledger_totals(entries: DataFrame) -> DataFrame:
-    """Rows, policies and premium of a ledger per month, to compare it with another copy."""
-    return summarize(
-        entries,
-        ["accounting_period"],
-        ledger_rows="count(*)",
-        policies="count(DISTINCT policy_number)",
-        **{name: total(name) for name in ledger.PREMIUMS},
+    """Rows, policies and premium of a stored ledger per month, to compare it with another copy."""
+    return entries.groupBy("accounting_period").agg(
+        F.count("*").alias("ledger_rows"),
+        F.count_distinct("policy_number").alias("policies"),
+        *totals(ledger.PREMIUMS),
     )
 
 
 def log_exceptions(exceptions: DataFrame) -> None:
     """Report how many policy periods and invoices don't reconcile."""
-    counts = {f"{level}s": f"count_if(check_level = '{level}')" for level in ("period", "invoice")}
-    log_summary("Not reconciled", summarize(exceptions, [], **counts))
+    counts = exceptions.selectExpr(
+        "count_if(check_level = 'period') AS periods",
+        "count_if(check_level = 'invoice') AS invoices",
+    )
+    log_summary("Not reconciled", counts)

@@ -12,11 +12,9 @@ from covermill.operators.periods import Calendar
 from covermill.operators.policies import SEGMENT, audit_policy_numbers, policies_of
 from covermill.operators.reshape import decimals_as_doubles
 from covermill.plans.accounting import jobs
-from covermill.plans.defaults import CLOSING_MONTH, RUN_DATE
+from covermill.plans.defaults import CALENDAR, CLOSING_MONTH, RUN_DATE
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import materialize, scratch_folder
-
-CALENDAR = Calendar()
+from covermill.workspace import materialize, scratch_folder
 
 
 def reinsurer_statement(
@@ -39,7 +37,7 @@ def premium_ledger(spark: SparkSession, data_dir: str, calendar: Calendar = CALE
 
 def policy_exposure(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Written, net written and earned exposure of each policy period per month."""
-    return ledger.policy_exposure(ledger.period_shares(_shares(spark, data_dir, calendar)), calendar)
+    return ledger.policy_exposure(materialize(_postings(spark, data_dir, calendar)), calendar)
 
 
 def reinsurer_premium(
@@ -49,8 +47,9 @@ def reinsurer_premium(
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Premium and exposure per month and segment, with what is unearned at the closing month."""
-    periods = ledger.period_shares(_shares(spark, data_dir, calendar))
-    return statements.reinsurer_premium(periods, _segments(spark, data_dir), calendar, closing_month)
+    postings = materialize(_postings(spark, data_dir, calendar))
+    policies = _segments(spark, data_dir)
+    return statements.reinsurer_premium(postings, policies, calendar, closing_month)
 
 
 def segment_loss_ratio(
@@ -60,28 +59,24 @@ def segment_loss_ratio(
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Loss ratio and claim frequency per segment, monthly and to date."""
-    claims = claims_with_policy(read_table(spark, data_dir, "claims"), _segments(spark, data_dir))
     premium = reinsurer_premium(spark, data_dir, closing_month, calendar)
-    return statements.loss_ratios(
-        statements.reinsurer_statement(premium, claims_by_month(claims, calendar))
-    )
+    claims = claims_by_month(_segmented_claims(spark, data_dir), calendar)
+    return statements.loss_ratios(statements.reinsurer_statement(premium, claims))
 
 
 def unearned_snapshot(
     spark: SparkSession, data_dir: str, month: str = CLOSING_MONTH, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """One month's position per segment, leaving out policies that were bound afterwards."""
-    shares = materialize(_shares(spark, data_dir, calendar))
-    return statements.unearned_snapshot(
-        shares, ledger.period_shares(shares), _segments(spark, data_dir), calendar, month
-    )
+    postings = materialize(_postings(spark, data_dir, calendar))
+    return statements.unearned_snapshot(postings, _segments(spark, data_dir), calendar, month)
 
 
 def unearned_rollforward(
     spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Each segment's unearned premium at every month's end, beside the month's movements."""
-    shares = _shares(spark, data_dir, calendar)
+    shares = ledger.invoice_shares(read_table(spark, data_dir, "invoices"), calendar)
     return statements.unearned_rollforward(shares, _segments(spark, data_dir), calendar)
 
 
@@ -89,7 +84,7 @@ def ledger_reconciliation(
     spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Policy periods and invoices that don't earn what they wrote."""
-    exceptions = materialize(reconciliation.reconcile_ledger(_shares(spark, data_dir, calendar)))
+    exceptions = materialize(reconciliation.reconcile_ledger(_postings(spark, data_dir, calendar)))
     jobs.log_exceptions(exceptions)
     return exceptions
 
@@ -98,18 +93,21 @@ def ledger_exception_detail(
     spark: SparkSession, data_dir: str, n: int = 1, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The ledger rows and the policy behind the first `n` exceptions of each level."""
-    shares = materialize(_shares(spark, data_dir, calendar))
+    invoices = read_table(spark, data_dir, "invoices")
     policies = policies_of(
         read_table(spark, data_dir, "submissions"),
         ["bind_date", "policy_period_start", "policy_period_end", "total_premium_rpt"],
     )
-    exceptions = reconciliation.reconcile_ledger(shares)
+    postings = ledger.period_postings(ledger.invoice_shares(invoices, calendar))
+    exceptions = reconciliation.reconcile_ledger(postings)
     return decimals_as_doubles(
-        reconciliation.exception_detail(exceptions, shares, policies, calendar, n)
+        reconciliation.exception_detail(exceptions, invoices, policies, calendar, n)
     )
 
 
-def calendar_coverage(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def calendar_coverage(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Whether the calendar spans all covers and binding dates. Run it before a close."""
     return ledger.calendar_coverage(read_table(spark, data_dir, "invoices"), calendar)
 
@@ -119,9 +117,16 @@ def accounting_control_totals(
 ) -> DataFrame:
     """Rows and amounts at each step of the accounts."""
     invoices = read_table(spark, data_dir, "invoices")
-    entries = ledger.premium_ledger(ledger.invoice_shares(invoices, calendar), calendar)
-    claims = claims_with_policy(read_table(spark, data_dir, "claims"), _segments(spark, data_dir))
-    return reconciliation.accounting_controls(invoices, entries, claims, calendar)
+    postings = ledger.period_postings(ledger.invoice_shares(invoices, calendar))
+    claims = _segmented_claims(spark, data_dir)
+    return reconciliation.accounting_controls(invoices, postings, claims, calendar)
+
+
+def monthly_control_totals(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """The whole ledger's rows and premium per month, and the balance still to be earned."""
+    return reconciliation.monthly_controls(_postings(spark, data_dir, calendar), calendar)
 
 
 def policy_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +141,14 @@ def policy_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_policy_numbers(read_table(spark, data_dir, "submissions"), tables)
 
 
-def _shares(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
-    return ledger.invoice_shares(read_table(spark, data_dir, "invoices"), calendar)
+def _postings(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
+    invoices = read_table(spark, data_dir, "invoices")
+    return ledger.period_postings(ledger.invoice_shares(invoices, calendar))
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies_of(read_table(spark, data_dir, "submissions"), SEGMENT)
+
+
+def _segmented_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claims_with_policy(read_table(spark, data_dir, "claims"), _segments(spark, data_dir))

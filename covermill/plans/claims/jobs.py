@@ -8,10 +8,11 @@ from covermill.operators.claims import claims_with_policy
 from covermill.operators.controls import control_totals, require_unchanged
 from covermill.operators.fraud import REVIEW_NOTES, FraudRules, claims_to_review, watched_policies
 from covermill.plans.reporting import export
+from covermill.schemas import PRICING_WATCH
 from covermill.sources.delimited import read_delimited
-from covermill.sources.schemas import PRICING_WATCH
+from covermill.sources.stored import StoredTable
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import materialize
+from covermill.workspace import materialize
 
 _CLAIM_COLUMNS = (
     "claim_id",
@@ -22,6 +23,7 @@ _CLAIM_COLUMNS = (
     "status",
     "accident_type",
 )
+_CONTROLS = {"claims": "count(*)", "cost": "sum(total_cost)"}
 
 
 def review_claims(
@@ -33,21 +35,19 @@ def review_claims(
 ) -> DataFrame:
     """Publish the open claims that show a fraud indicator, each with a note for its handler.
 
-    `watch_list` names a CSV to use in place of the hand-kept table, such as the one that
-    `build_watchlist` writes. The job stops if adding policies changes the claims' count or cost.
+    `watch_list` replaces the hand-kept table by a CSV, or by what `build_watchlist` published.
+    The job stops if adding policies changes the claims' count or cost.
     """
     claims = read_table(spark, data_dir, "claims", _CLAIM_COLUMNS)
-    watched = (
-        read_delimited(spark, watch_list, PRICING_WATCH, multiline=False)
-        if watch_list
-        else read_table(spark, data_dir, "pricing_watch")
-    )
+    if watch_list:
+        files = StoredTable(spark, watch_list).paths() or [watch_list]
+        watched = read_delimited(spark, files, PRICING_WATCH, multiline=False)
+    else:
+        watched = read_table(spark, data_dir, "pricing_watch")
     policies = watched_policies(read_table(spark, data_dir, "submissions"), watched)
     joined = materialize(claims_with_policy(claims, policies))
-    totals = control_totals(
-        {"claims": claims, "with_policy": joined}, claims="count(*)", cost="sum(total_cost)"
-    )
-    require_unchanged(totals, ["claims", "cost"])
+    totals = control_totals({"claims": claims, "with_policy": joined}, _CONTROLS)
+    require_unchanged(totals, _CONTROLS)
     review = claims_to_review(joined, rules).select(
         "claim_id",
         "policy_name",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from covermill.operators.periods import Calendar
 from covermill.operators.policies import SEGMENT, policies_of
 from covermill.operators.reshape import decimals_as_doubles
 from covermill.plans.claims import jobs
+from covermill.plans.defaults import CALENDAR, RUN_DATE
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import materialize, scratch_folder
+from covermill.workspace import materialize, scratch_folder
 
 
 def claim_fraud_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def claims_with_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def claims_by_month(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+def claims_by_month(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """All, closed, bodily-injury and windscreen claims per loss month and segment."""
     policies = policies_of(read_table(spark, data_dir, "submissions"), SEGMENT)
     joined = claims.claims_with_policy(read_table(spark, data_dir, "claims"), policies)
@@ -45,20 +48,26 @@ def claim_reporting_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(claims.reporting_triangle(read_table(spark, data_dir, "claims")))
 
 
-def late_claims_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+def unreported_claims(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """How many claims of each loss month have occurred but are still to be reported."""
+    return claims.unreported_claims(read_table(spark, data_dir, "claims"), as_of)
+
+
+def late_claims_histogram(
+    spark: SparkSession, data_dir: str, bins: int = 30, late_days: int = FraudRules.late_days
+) -> DataFrame:
     """Loss date against opening date on a grid, where late claims stand off the diagonal."""
-    axes = {"loss_bin": f"unix_date({claims.LOSS_DATE})", "opened_bin": "unix_date(date_opened)"}
-    is_late = f"datediff(date_opened, {claims.LOSS_DATE}) > {FraudRules().late_days}"
-    counts = {"claim_count": "true", "late_count": is_late}
-    return histogram(read_table(spark, data_dir, "claims"), axes, bins, counts).select(*axes, *counts)
+    loss_date = F.expr(claims.LOSS_DATE)
+    axes = {"loss_bin": F.unix_date(loss_date), "opened_bin": F.unix_date("date_opened")}
+    counts = {"claim_count": "true", "late_count": F.datediff("date_opened", loss_date) > late_days}
+    cells = histogram(read_table(spark, data_dir, "claims"), axes, bins, counts)
+    return cells.select(*axes, *counts)
 
 
 def largest_injury_claims(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """The `n` costliest claims with bodily injury, and their policy's segment."""
     shown = ["policy_name", "nature", "total_cost", "reserved"]
-    injuries = read_table(
-        spark, data_dir, "claims", ["claim_id", *shown], F.col("nature").isin(*claims.INJURY_NATURES)
-    )
+    injuries = read_table(spark, data_dir, "claims", ["claim_id", *shown], claims.HAS_KNOWN_INJURY)
     top = materialize(top_rows(injuries, [F.desc_nulls_last("total_cost"), "claim_id"], n, "place"))
     # Only the submissions of these few claims are grouped into policies.
     theirs = read_table(spark, data_dir, "submissions").join(

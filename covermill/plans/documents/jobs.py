@@ -6,22 +6,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covermill.operators.documents import document_checks, pending_documents, policy_files
+from covermill.operators.documents import DocumentRules, pending_documents, policy_files
 from covermill.plans.reporting import export
 from covermill.sources.tables import read_table
 
 
-def checked_documents(spark: SparkSession, data_dir: str, check_date: date) -> DataFrame:
-    """The `document_checks` of all bound policies in the input folder."""
-    files = policy_files(
+def read_policy_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `policy_files` of all bound policies in the input folder."""
+    return policy_files(
         read_table(spark, data_dir, "submissions"),
         read_table(spark, data_dir, "bound_policies"),
         read_table(spark, data_dir, "signatures"),
     )
-    return document_checks(read_table(spark, data_dir, "policy_documents"), files, check_date)
 
 
-def check_documents(spark: SparkSession, data_dir: str, output: str, check_date: date) -> DataFrame:
+def check_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    check_date: date,
+    rules: DocumentRules = DocumentRules(),
+) -> DataFrame:
     """Publish every document of a bound policy with its verdict, dates and comments, as CSV."""
-    checked = checked_documents(spark, data_dir, check_date).drop("is_mandatory", "is_validated")
-    return export(pending_documents(checked), f"{output}/document_compliance")
+    documents = read_table(spark, data_dir, "policy_documents").drop("is_mandatory", "is_validated")
+    checked = pending_documents(documents, read_policy_files(spark, data_dir), check_date, rules)
+    return export(checked, f"{output}/document_compliance")

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.operators import documents
+from covermill.operators.reshape import decimals_as_doubles
 from covermill.plans.defaults import REPORT_DATE
 from covermill.plans.documents import jobs
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import scratch_folder
+from covermill.workspace import scratch_folder
 
 
 def document_compliance(
@@ -18,16 +19,16 @@ def document_compliance(
 ) -> DataFrame:
     """Whether each document is mandatory, validated or pending, and the days left to provide it."""
     checked = jobs.check_documents(spark, data_dir, scratch_folder(spark, "documents"), check_date)
-    return checked.select(
-        *("document_id", "policy_number", "document_type"),
-        *("issued", "signed", "validated", "mandatory", "pending", "deadline", "days_left"),
-        *("n_mandatory", "n_validated", "n_pending", "policy_pending"),
-    )
+    verdicts = ["issued", "signed", "validated", "mandatory", "pending", "deadline", "days_left"]
+    counts = ["n_mandatory", "n_validated", "n_pending", "policy_pending"]
+    return checked.select("document_id", "policy_number", "document_type", *verdicts, *counts)
 
 
 def cancellation_worklist(
     spark: SparkSession, data_dir: str, check_date: date = REPORT_DATE
 ) -> DataFrame:
     """Policies that still lack a mandatory document, with their deadline and open claims."""
-    checked = jobs.checked_documents(spark, data_dir, check_date)
-    return documents.cancellation_worklist(checked, read_table(spark, data_dir, "claims"))
+    asked = read_table(spark, data_dir, "policy_documents")
+    checked = documents.document_checks(asked, jobs.read_policy_files(spark, data_dir), check_date)
+    claims = read_table(spark, data_dir, "claims")
+    return decimals_as_doubles(documents.cancellation_worklist(checked, claims))

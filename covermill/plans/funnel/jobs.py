@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covermill.errors import ControlError
 from covermill.functions.conditions import recode
-from covermill.functions.expressions import literal
 from covermill.operators import cohorts, comparison, funnel, quotes
 from covermill.operators.controls import control_totals, require_unchanged
 from covermill.operators.lag import fit_conversion_lag, pending_conversion
@@ -24,7 +24,7 @@ from covermill.plans.quotes.jobs import QUOTE_COUNTS
 from covermill.plans.reporting import export, logger
 from covermill.sources.stored import StoredTable, write_report_set
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import materialize
+from covermill.workspace import materialize
 
 _BUCKET_SUFFIXES = {
     funnel.DAY: "day",
@@ -35,7 +35,11 @@ _BUCKET_SUFFIXES = {
 
 
 def daily_funnel(
-    spark: SparkSession, data_dir: str, output: str, report_date: date, rulebook: Rulebook = Rulebook()
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    report_date: date,
+    rulebook: Rulebook = Rulebook(),
 ) -> DataFrame:
     """Publish the funnel per channel, profile and exclusion, allowing for quotes still pending."""
     return funnel_report(spark, data_dir, output, report_date, layouts.DAILY, rulebook)
@@ -55,14 +59,22 @@ def detailed_funnel(
 
 
 def decline_reasons(
-    spark: SparkSession, data_dir: str, output: str, report_date: date, rulebook: Rulebook = Rulebook()
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    report_date: date,
+    rulebook: Rulebook = Rulebook(),
 ) -> DataFrame:
     """Publish the funnel cut by each reason for not showing a price."""
     return funnel_report(spark, data_dir, output, report_date, layouts.DECLINE_REASONS, rulebook)
 
 
 def called_funnel(
-    spark: SparkSession, data_dir: str, output: str, report_date: date, rulebook: Rulebook = Rulebook()
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    report_date: date,
+    rulebook: Rulebook = Rulebook(),
 ) -> DataFrame:
     """Publish the funnel of quotes that reached the carrier, by purchase process and history."""
     return funnel_report(spark, data_dir, output, report_date, layouts.CALLED, rulebook)
@@ -83,24 +95,23 @@ def funnel_report(
     submissions = read_table(spark, data_dir, "submissions")
     base = quotes.quotation_base(submissions, read_table(spark, data_dir, "vehicles"))
     flagged = underwriting_rules(segment_flags(base), rulebook)
-    source = _check_enrichment({"submissions": submissions, "base": base, "rules": flagged}, report_date)
-
-    weighted = funnel.weighted_quotes(flagged, report_date)
-    if "pending" in layout.measures:
-        model = fit_conversion_lag(link_prospects(quotes.known_on(submissions, report_date)))["bound"]
-        logger.info("Fitted %s", model)
-        weighted = pending_conversion(weighted, model, report_date)
-    report = materialize(funnel.flag_funnel_report(weighted, layout.groups, layout.measures))
+    stages = {"submissions": submissions, "base": base, "rules": flagged}
+    policies = _count_policies(stages, report_date)
+
+    reported, amounts = funnel.reported_quotes(flagged, report_date), []
+    if layout.with_pending:
+        models = fit_conversion_lag(link_prospects(quotes.known_on(submissions, report_date)))
+        logger.info("Fitted %s", models["bound"])
+        scored = pending_conversion(reported, models["bound"], report_date)
+        reported, amounts = scored.withColumnRenamed("probability", "pending"), ["pending"]
+    report = materialize(
+        funnel.flag_funnel_report(reported, layout.groups, layout.measures, amounts)
+    )
     if "policies" in layout.measures:
-        _check_policies(report, source["bound_quotes"] - source["later_bound"])
+        _require_policies(report, policies)
     if not layout.per_channel:
         report = report.where("channel = 'total'").drop("channel")
-
-    by = ["channel"] if layout.per_channel else []
-    lines = {title: line for line, title in enumerate(funnel.report_rows(layout.groups), 1)}
-    wide = side_by_side(report.coalesce(1), [*by, "title"], "bucket", _BUCKET_SUFFIXES, layout.measures)
-    ordered = wide.select(recode("title", lines).alias("line"), "*").sortWithinPartitions(*by, "line")
-    write_report_set(ordered, f"{output}/{layout.name}/{report_date}", by)
+    _publish_side_by_side(report, layout, f"{output}/{layout.name}/{report_date}")
     return report
 
 
@@ -128,7 +139,7 @@ def backfill_funnel(
         batch = missing[start : start + dates_per_pass]
         totals = funnel.funnel_history(read_table(spark, data_dir, "submissions"), batch)
         table.replace_partitions(totals.repartition(len(batch), "report_date"), batch)
-    return table.read().where(f"report_date BETWEEN {literal(first_date)} AND {literal(last_date)}")
+    return table.read().where(F.col("report_date").between(first_date, last_date))
 
 
 def compare_footprint(
@@ -144,52 +155,64 @@ def compare_footprint(
 def compare_mix(
     spark: SparkSession, data_dir: str, output: str, day: date, other_day: date, campaign: str
 ) -> DataFrame:
-    """Publish the mix of quotes, prices shown and contracts on two days, per dimension and channel."""
+    """Publish the mix of the funnel's stages on two days, per dimension and channel."""
     submissions = read_table(spark, data_dir, "submissions")
     counts = comparison.two_day_counts(submissions, (day, other_day), campaign)
-    return _publish_comparison(comparison.mix_distribution(counts), f"{output}/mix_distribution/{day}")
+    report = comparison.mix_distribution(counts)
+    return _publish_comparison(report, f"{output}/mix_distribution/{day}")
 
 
 def production_report(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Publish the daily cohorts of accounts, and the list of accounts that bound more than once."""
     submissions = read_table(spark, data_dir, "submissions")
     write_report_set(cohorts.repeat_bindings(submissions), f"{output}/multi_policy_accounts")
-    daily = cohorts.first_last_comparison(cohorts.attribute_conversion(quotes.funnel_flags(submissions)))
-    return export(daily.orderBy("quote_day"), f"{output}/production_conversion")
+    attributed = cohorts.attribute_conversion(quotes.funnel_flags(submissions))
+    daily = cohorts.first_last_comparison(attributed).coalesce(1).sortWithinPartitions("quote_day")
+    return export(daily, f"{output}/production_conversion")
 
 
 def conversion_by_factor(
     spark: SparkSession, data_dir: str, output: str, factor: str = "vehicle_age"
 ) -> DataFrame:
     """Publish footprint and conversion of accounts by a column or age of their first quote."""
-    described = quotes.funnel_flags(read_table(spark, data_dir, "submissions"))
-    described = quotes.history_counts(quotes.derive_ages(described, floor=True))
+    described = quotes.describe_quotes(read_table(spark, data_dir, "submissions"))
     firsts = cohorts.attribute_conversion(described, [factor], which=["first"])
     return export(cohorts.cohort_conversion(firsts, [factor]), f"{output}/conversion_by_{factor}")
 
 
-def _check_enrichment(stages: dict[str, DataFrame], report_date: date) -> Row:
-    later = f"{quotes.QUOTE_DAY} > {literal(report_date)}"
-    totals = control_totals(
-        stages,
+def _count_policies(stages: Mapping[str, DataFrame], report_date: date) -> int:
+    """The bound quotes known on the date, after checking that all stages have the same quotes."""
+    later = F.expr(quotes.QUOTE_DAY) > report_date
+    measures = {
         **QUOTE_COUNTS,
-        later_quotes=f"count_if({later})",
-        later_bound=f"count_if({later} AND {IS_BOUND})",
-    )
-    source = require_unchanged(totals, list(QUOTE_COUNTS))[0]
-    logger.info("%d quotes were made after %s and are left out", source["later_quotes"], report_date)
-    return source
+        "later_quotes": F.count_if(later),
+        "later_bound": F.count_if(later & F.expr(IS_BOUND)),
+    }
+    source = require_unchanged(control_totals(stages, measures), QUOTE_COUNTS)["submissions"]
+    logger.info("%d quotes made after %s are left out", source["later_quotes"], report_date)
+    return source["bound_quotes"] - source["later_bound"]
 
 
-def _check_policies(report: DataFrame, expected: int) -> None:
-    overall = literal(funnel.TOTAL)
-    row = report.where(f"channel = 'total' AND title = {overall} AND bucket = {overall}").first()
+def _require_policies(report: DataFrame, expected: int) -> None:
+    overall = (F.col("title") == funnel.TOTAL) & (F.col("bucket") == funnel.TOTAL)
+    row = report.where("channel = 'total'").where(overall).first()
     reported = row["policies"] if row else 0
     if reported != expected:
         raise ControlError(f"The report counts {reported} bound quotes, the source {expected}")
 
 
+def _publish_side_by_side(report: DataFrame, layout: layouts.FunnelLayout, path: str) -> None:
+    """The layout bounds the report at a few hundred rows, so one task writes it in order."""
+    by = ["channel"] if layout.per_channel else []
+    measures = report.drop(*by, "title", "bucket").columns
+    lines = {title: line for line, title in enumerate(funnel.report_titles(layout.groups), 1)}
+    wide = side_by_side(report.coalesce(1), [*by, "title"], "bucket", _BUCKET_SUFFIXES, measures)
+    numbered = wide.select(recode("title", lines).alias("line"), "*")
+    write_report_set(numbered.sortWithinPartitions(*by, "line"), path, by)
+
+
 def _publish_comparison(report: DataFrame, path: str) -> DataFrame:
     by = ("dimension", "channel")
-    ordered = report.repartition(len(comparison.DIMENSIONS), *by)
-    return export(ordered.sortWithinPartitions(*by, "position", "category"), path, *by).drop("position")
+    spread = report.repartition(len(comparison.DIMENSIONS), *by)
+    ordered = spread.sortWithinPartitions(*by, "position", "category")
+    return export(ordered, path, *by).drop("position")

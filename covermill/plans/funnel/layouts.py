@@ -5,21 +5,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from covermill.functions.numbers import total
+from covermill.functions.columns import Expression
 from covermill.operators.funnel import FUNNEL_MEASURES, FlagGroup
 
 
 @dataclass(frozen=True)
 class FunnelLayout:
-    """A report's folder name, flag groups and measures. A "pending" measure fits the lag model."""
+    """A report's folder name, rows and columns.
+
+    `with_pending` fits the lag model and adds the quotes that are too recent to judge.
+    """
 
     name: str
     groups: Sequence[FlagGroup]
-    measures: Mapping[str, str]
+    measures: Mapping[str, Expression]
     per_channel: bool = True
+    with_pending: bool = False
 
 
-_PENDING = {"pending": total("probability")}
 _WITHOUT_LEADS = {name: measure for name, measure in FUNNEL_MEASURES.items() if name != "leads"}
 
 _EXCLUSIONS = ("excluded_area", "excluded_driver", "excluded_vehicle")
@@ -45,7 +48,8 @@ _STANDARD = FlagGroup((*_EXCLUSIONS, "crm_50", "not_yet_bought"), within="standa
 DAILY = FunnelLayout(
     "daily_funnel",
     (_PROFILES, FlagGroup((*_EXCLUSIONS, "aggravated")), _YOUNG, _STANDARD),
-    {**FUNNEL_MEASURES, **_PENDING},
+    FUNNEL_MEASURES,
+    with_pending=True,
 )
 
 # Here a lead is each hand-over from a comparison site, or an organic prospect who saw a price.
@@ -61,7 +65,7 @@ DETAILED = FunnelLayout(
         FlagGroup(_RULES, within="no_history"),
         FlagGroup(("aggravated", "alcohol", "malus", "non_payment")),
     ),
-    {**FUNNEL_MEASURES, "leads": total("if(aggregator, double(named), viewed_weight)")},
+    {**FUNNEL_MEASURES, "leads": "if(channel = 'aggregator', lead_quotes, viewed_weight)"},
 )
 
 DECLINE_REASONS = FunnelLayout(
@@ -90,8 +94,9 @@ DECLINE_REASONS = FunnelLayout(
         ),
         FlagGroup(("short_history", "many_claims")),
     ),
-    {**_WITHOUT_LEADS, **_PENDING},
+    _WITHOUT_LEADS,
     per_channel=False,
+    with_pending=True,
 )
 
 # Here a prospect is submitted only if one of their quotes really reached the carrier.
@@ -104,6 +109,6 @@ CALLED = FunnelLayout(
         FlagGroup(("young", "ratio_21_24")),
         FlagGroup(("alcohol", "malus", "non_payment", "aggravated", "many_claims")),
     ),
-    {**_WITHOUT_LEADS, "submitted": total("called_weight")},
+    {**_WITHOUT_LEADS, "submitted": "called_weight"},
     per_channel=False,
 )

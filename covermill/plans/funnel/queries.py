@@ -8,12 +8,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.functions.dates import week_number
-from covermill.functions.expressions import derive
 from covermill.operators import cohorts, funnel, quotes, rules
+from covermill.operators.prospects import dedup_weights
+from covermill.operators.reshape import decimals_as_doubles
 from covermill.plans.defaults import CAMPAIGN, REPORT_DATE
 from covermill.plans.funnel import jobs
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import scratch_folder
+from covermill.workspace import scratch_folder
 
 _WEEK = timedelta(days=7)
 
@@ -87,15 +88,16 @@ def conversion_by_vehicle_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's binding, credited once to its first quote and once to its last."""
     submissions = read_table(spark, data_dir, "submissions")
-    return cohorts.attribute_conversion(quotes.funnel_flags(submissions))
+    return decimals_as_doubles(cohorts.attribute_conversion(quotes.funnel_flags(submissions)))
 
 
-def prospect_weights(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def prospect_weights(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """Each quote's recency bucket and its share of its prospect at every stage."""
-    return funnel.weighted_quotes(read_table(spark, data_dir, "submissions"), report_date).select(
-        *("job_number", "prospect_id", "bucket"),
-        *("submitted_weight", "viewed_weight", "lead_weight", "bound_weight", "bound"),
-    )
+    reported = funnel.reported_quotes(read_table(spark, data_dir, "submissions"), report_date)
+    weights = ["submitted_weight", "viewed_weight", "lead_weight", "bound_weight"]
+    return dedup_weights(reported).select("job_number", "prospect_id", "bucket", *weights, "bound")
 
 
 def funnel_by_axis(
@@ -104,9 +106,9 @@ def funnel_by_axis(
     axes: Sequence[str] = ("week_number", "md_code_departement", "utm_campaign"),
     report_date: date = REPORT_DATE,
 ) -> DataFrame:
-    """The de-duplicated funnel along the week or any column of submissions, with totals."""
-    weighted = funnel.weighted_quotes(read_table(spark, data_dir, "submissions"), report_date)
-    return funnel.funnel_by_axis(derive(weighted, week_number=week_number("quote_day")), axes)
+    """The de-duplicated funnel along the week or any categories of submissions, with totals."""
+    reported = funnel.reported_quotes(read_table(spark, data_dir, "submissions"), report_date)
+    return funnel.funnel_by_axis(reported.withColumn("week_number", week_number("quote_day")), axes)
 
 
 def rule_waterfall(
@@ -116,7 +118,17 @@ def rule_waterfall(
     rulebook: rules.Rulebook = rules.Rulebook(),
 ) -> DataFrame:
     """How the rules, one after another, thin out each profile, on a day and a week before."""
-    base = quotes.quotation_base(
-        read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "vehicles")
-    )
-    return rules.rule_waterfall(rules.underwriting_rules(base, rulebook), [day, day - _WEEK])
+    flagged = rules.underwriting_rules(_base(spark, data_dir), rulebook)
+    return rules.rule_waterfall(flagged, [day, day - _WEEK])
+
+
+def rule_audit(
+    spark: SparkSession, data_dir: str, rulebook: rules.Rulebook = rules.Rulebook()
+) -> DataFrame:
+    """Whether the carrier really refuses the quotes that break each rule of the rulebook."""
+    return rules.audit_rules(_base(spark, data_dir), rulebook)
+
+
+def _base(spark: SparkSession, data_dir: str) -> DataFrame:
+    vehicles = read_table(spark, data_dir, "vehicles")
+    return quotes.quotation_base(read_table(spark, data_dir, "submissions"), vehicles)

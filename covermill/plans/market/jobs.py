@@ -7,18 +7,18 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covermill.errors import MissingInputError
 from covermill.functions.dates import month_label
-from covermill.functions.expressions import derive, literal, literal_list
-from covermill.operators import market
+from covermill.operators import market, positioning
 from covermill.operators.distributions import frequency_table
 from covermill.plans.reporting import export, log_summary
+from covermill.schemas import MARKET_OFFERS, PRICED_QUOTES
 from covermill.sources.delimited import read_delimited
-from covermill.sources.schemas import MARKET_OFFERS, PRICED_QUOTES
 from covermill.sources.stored import StoredTable, write_report_set
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import materialize
+from covermill.workspace import stage
 
 _PRICE_FILE_COLUMNS = {
     name: kind for name, kind in PRICED_QUOTES.items() if name not in ("file_month", "cover")
@@ -34,76 +34,97 @@ class PriceFile:
     path: str
 
 
-def load_market_offers(spark: SparkSession, sources: Sequence[str], output: str) -> DataFrame:
+def load_market_offers(
+    spark: SparkSession, sources: Sequence[str], output: str, multiline: bool = True
+) -> DataFrame:
     """Add the site's CSV exports to the table of offers, by month and with their segment.
 
-    An offer that is already stored is skipped, so loading a file twice adds nothing.
+    An offer that is already stored is skipped, so loading a file twice adds nothing. Turn
+    `multiline` off if no value spans lines, so that several tasks can share one large file.
     """
     table = StoredTable(spark, f"{output}/market_offers", partition_by=["file_month"])
-    offers = read_delimited(spark, sources, MARKET_OFFERS).dropDuplicates(["custom_offer_id"])
-    offers = market.marketing_segment(derive(offers, file_month=month_label("requested_at")))
+    offers = (
+        read_delimited(spark, sources, MARKET_OFFERS, multiline=multiline)
+        .dropDuplicates(["custom_offer_id"])
+        .withColumn("file_month", month_label("requested_at"))
+        .transform(market.marketing_segment)
+    )
     if table.exists():
-        offers = materialize(offers)
-        months = [month for (month,) in offers.select("file_month").distinct().collect()]
-        stored = table.read().where(f"file_month IS NULL OR file_month IN {literal_list(months)}")
+        # Copies of an offer share its month, so only the months being loaded are searched.
+        offers, month = stage(offers), F.col("file_month")
+        first, last = offers.agg(F.min(month), F.max(month)).first()
+        stored = table.read().where(month.isNull() | month.between(first, last))
         offers = offers.join(stored, "custom_offer_id", "left_anti")
     loaded = table.append(offers).read()
     log_summary("Offers per segment", frequency_table(loaded, ["segment"], "offers"))
     return loaded
 
 
-def read_priced_quotes(spark: SparkSession, files: Sequence[PriceFile]) -> DataFrame:
+def read_priced_quotes(
+    spark: SparkSession, files: Sequence[PriceFile], multiline: bool = True
+) -> DataFrame:
     """The listed price files as one table, with the month and cover that only the list knows."""
     if not files:
         raise MissingInputError("The list of price files is empty")
     parts = (
-        derive(
-            read_delimited(spark, file.path, _PRICE_FILE_COLUMNS),
-            file_month=literal(file.month),
-            cover=literal(file.cover),
+        read_delimited(spark, file.path, _PRICE_FILE_COLUMNS, multiline=multiline).withColumns(
+            {"file_month": F.lit(file.month), "cover": F.lit(file.cover)}
         )
         for file in files
     )
     return reduce(DataFrame.union, parts).select(*PRICED_QUOTES)
 
 
-def load_priced_quotes(spark: SparkSession, files: Sequence[PriceFile], output: str) -> DataFrame:
+def load_priced_quotes(
+    spark: SparkSession, files: Sequence[PriceFile], output: str, multiline: bool = True
+) -> DataFrame:
     """Publish the carrier's price files as one typed table, replacing only the listed months."""
     table = StoredTable(spark, f"{output}/priced_quotes", partition_by=["file_month"])
-    typed = market.parse_pure_premiums(read_priced_quotes(spark, files))
+    typed = market.parse_pure_premiums(read_priced_quotes(spark, files, multiline))
     return table.replace_partitions(typed, {file.month for file in files}).read()
 
 
 def positioned_requests(
     spark: SparkSession,
     data_dir: str,
-    fees: Mapping[str, float] = market.ASSISTANCE_FEES,
+    fees: Mapping[str, float] = positioning.ASSISTANCE_FEES,
     insurers: Sequence[str] = market.BENCHMARK_INSURERS,
-    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each request in the input folder with its summary, our price and our position."""
-    offers = read_table(spark, data_dir, "market_offers")
     priced = market.parse_pure_premiums(read_table(spark, data_dir, "priced_quotes"))
-    requests = market.request_summary(offers, insurers=insurers, carry=carry)
-    answered = market.requested_cover_price(requests, priced)
-    return market.market_position(market.add_assistance_fee(answered, fees))
+    return (
+        read_table(spark, data_dir, "market_offers")
+        .transform(market.request_summary, insurers=insurers)
+        .transform(market.requested_cover_price, priced)
+        .transform(positioning.add_assistance_fee, fees)
+        .transform(positioning.market_position)
+    )
 
 
 def position_market(
     spark: SparkSession,
     data_dir: str,
     output: str,
-    fees: Mapping[str, float] = market.ASSISTANCE_FEES,
+    fees: Mapping[str, float] = positioning.ASSISTANCE_FEES,
     insurers: Sequence[str] = market.BENCHMARK_INSURERS,
 ) -> DataFrame:
     """Publish our position on each request, and the number of requests per cover and position."""
     shown = positioned_requests(spark, data_dir, fees, insurers).select(
-        *(market.REQUEST, "cover", "segment", "rank5_price", "benchmark_price"),
-        *("price_ht", "price_ttc", "pure_premium", "own_price"),
-        *(*market.POSITION_FLAGS, "only_benchmark", "only_own"),
+        market.REQUEST,
+        "cover",
+        "segment",
+        "rank5_price",
+        "benchmark_price",
+        "price_ht",
+        "price_ttc",
+        "pure_premium",
+        "own_price",
+        *positioning.POSITION_FLAGS,
+        "only_benchmark",
+        "only_own",
     )
     positioned = export(shown, f"{output}/market_positioning")
-    write_report_set(market.top5_overlap(positioned), f"{output}/market_top5_counts")
+    write_report_set(positioning.top5_overlap(positioned), f"{output}/market_top5_counts")
     return positioned
 
 
@@ -112,9 +133,9 @@ def compare_with_benchmark(
     data_dir: str,
     output: str,
     scope: str = "outside_top5",
-    fees: Mapping[str, float] = market.ASSISTANCE_FEES,
+    fees: Mapping[str, float] = positioning.ASSISTANCE_FEES,
     insurers: Sequence[str] = market.BENCHMARK_INSURERS,
 ) -> DataFrame:
     """Publish our price gap to the benchmark where we are "outside_top5", or "both_priced"."""
-    gaps = market.price_gap(positioned_requests(spark, data_dir, fees, insurers), scope)
+    gaps = positioning.price_gap(positioned_requests(spark, data_dir, fees, insurers), scope)
     return export(gaps, f"{output}/benchmark_price_gap")

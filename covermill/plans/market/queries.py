@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive
-from covermill.operators import distributions, market
-from covermill.operators.joins import lookup
-from covermill.operators.reshape import decimals_as_doubles, melt_measures
+from covermill.operators import distributions, market, positioning
+from covermill.operators.profiling import profile_columns
+from covermill.operators.reshape import decimals_as_doubles, literal_rows, melt_measures
 from covermill.plans.market import jobs
 from covermill.plans.reporting import log_summary
-from covermill.sources.tables import literal_rows, read_table
-from covermill.sources.workspace import materialize, scratch_folder
+from covermill.sources.tables import read_table
+from covermill.workspace import materialize, scratch_folder
 
 # Each curve's series, its chart, whether every cover has its own chart, its range and smoothing.
 _CURVES = (
@@ -29,12 +31,18 @@ _CURVE_COLUMNS = (
 
 def market_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's segment, prices at ranks 1, 3 and 5, and the benchmark's best offer."""
-    return decimals_as_doubles(market.request_summary(_offers(spark, data_dir)))
+    summary = market.request_summary(_offers(spark, data_dir))
+    return decimals_as_doubles(summary.drop(*market.RISK_ANSWERS))
+
+
+def market_offer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, range and mean of each column of the site's offers."""
+    return profile_columns(_offers(spark, data_dir))
 
 
 def inferred_offer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many insurers answered each request, as far as the site's median price reveals it."""
-    return market.inferred_offer_count(_offers(spark, data_dir))
+    return decimals_as_doubles(market.inferred_offer_count(_offers(spark, data_dir)))
 
 
 def cover_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,37 +60,48 @@ def market_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_top5_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cover, how our footprint, our top five and the benchmark's overlap."""
-    return market.top5_overlap(jobs.positioned_requests(spark, data_dir))
+    return positioning.top5_overlap(jobs.positioned_requests(spark, data_dir))
 
 
 def own_market_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place our price would take on each request, and the cut that would reach the top five."""
     positioned = jobs.positioned_requests(spark, data_dir)
-    return decimals_as_doubles(market.own_rank(positioned, _offers(spark, data_dir)))
+    return decimals_as_doubles(positioning.own_rank(positioned, _offers(spark, data_dir)))
+
+
+def price_cut_curve(
+    spark: SparkSession, data_dir: str, cuts: Sequence[int] = (0, 5, 10, 15, 20, 25, 30)
+) -> DataFrame:
+    """Top-five share and expected loss ratio per cover if our premiums were some percent lower."""
+    return positioning.price_cut_curve(jobs.positioned_requests(spark, data_dir), cuts)
 
 
 def assistance_adjusted_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected loss ratio of each priced request, with the assistance fee counted as premium."""
+    """The expected loss ratio of each priced request, counting the assistance fee as premium."""
     positioned = jobs.positioned_requests(spark, data_dir)
-    return decimals_as_doubles(market.assistance_loss_ratio(positioned))
+    return decimals_as_doubles(positioning.assistance_loss_ratio(positioned))
 
 
-def benchmark_price_gap(spark: SparkSession, data_dir: str, scope: str = "outside_top5") -> DataFrame:
+def benchmark_price_gap(
+    spark: SparkSession, data_dir: str, scope: str = "outside_top5"
+) -> DataFrame:
     """Prices and expected loss ratios where the benchmark is listed and we miss the top five."""
-    return jobs.compare_with_benchmark(spark, data_dir, scratch_folder(spark, "gap"), scope)
+    output = scratch_folder(spark, "gap")
+    return decimals_as_doubles(jobs.compare_with_benchmark(spark, data_dir, output, scope))
 
 
 def price_gap_summary(spark: SparkSession, data_dir: str, scope: str = "outside_top5") -> DataFrame:
     """Mean, spread and exact quartiles of the gap to the benchmark, per cover."""
-    gaps = market.price_gap(jobs.positioned_requests(spark, data_dir), scope)
+    gaps = positioning.price_gap(jobs.positioned_requests(spark, data_dir), scope)
     values = melt_measures(gaps, ["cover"], ["gap", "gap_ratio"], "measure_name")
     summary = materialize(distributions.describe_by(values, ["cover", "measure_name"], "value"))
+    in_euros = F.col("measure_name") == "gap"
     rounded = {
-        name: f"if(measure_name = 'gap', bround({name}), bround({name}, 2))"
+        name: F.when(in_euros, F.bround(name)).otherwise(F.bround(name, 2))
         for name, kind in summary.dtypes
         if kind == "double"
     }
-    log_summary("Gap to the benchmark", derive(summary, **rounded))
+    log_summary("Gap to the benchmark", summary.withColumns(rounded))
     return summary
 
 
@@ -90,15 +109,15 @@ def market_density_curves(
     spark: SparkSession, data_dir: str, scope: str = "outside_top5", points: int = 200
 ) -> DataFrame:
     """Smoothed distributions of loss ratios, prices and gaps per cover, ready to plot."""
-    gaps = market.price_gap(jobs.positioned_requests(spark, data_dir), scope)
-    values = melt_measures(gaps, ["cover"], [series for series, *_ in _CURVES], "series")
-    charted = derive(
-        lookup(values, literal_rows(spark, _CURVES, _CURVE_COLUMNS), ["series"]),
-        chart_cover="if(per_cover, cover, NULL)",
+    gaps = materialize(positioning.price_gap(jobs.positioned_requests(spark, data_dir), scope))
+    values = (
+        melt_measures(gaps, ["cover"], [series for series, *_ in _CURVES], "series")
+        .join(literal_rows(spark, _CURVES, _CURVE_COLUMNS), "series")
+        .withColumn("chart_cover", F.expr("if(per_cover, cover, NULL)"))
     )
-    chart = ["chart", "chart_cover"]
+    chart, bounds = ["chart", "chart_cover"], (F.col("low"), F.col("high"))
     return distributions.density_curve(
-        charted, "value", [*chart, "series", "cover"], ("low", "high"), "smoothing", points, chart
+        values, "value", [*chart, "series", "cover"], bounds, F.col("smoothing"), points, chart
     ).drop(*chart)
 
 

@@ -2,79 +2,111 @@
 
 Our own quotes come without competitors' prices. Requests on the comparison site have them, so each
 quote borrows the market figures of the requests that describe the most similar risks.
+
+People ask again and again with the same answers. The search and the averages therefore run once
+per distinct `profile` of features, and a single join hands the outcome to the quotes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive, project
 from covermill.functions.numbers import ratio
 from covermill.operators import features
-from covermill.operators.market import POSITION_FLAGS, REQUEST
+from covermill.operators.joins import lookup
+from covermill.operators.market import REQUEST
 from covermill.operators.modelling import modelling_columns
-from covermill.operators.neighbours import Neighbours, nearest_neighbours, neighbour_averages
-from covermill.operators.pca import PrincipalAxes, fit_axes, pca_scores
-from covermill.operators.quotes import QUOTE_DAY
+from covermill.operators.neighbours import nearest_neighbours, neighbour_averages
+from covermill.operators.pca import fit_axes, pca_scores
+from covermill.operators.positioning import POSITION_FLAGS
 from covermill.plans.market.jobs import positioned_requests
 from covermill.plans.reporting import export, log_summary
 from covermill.sources.stored import write_report_set, write_table
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import materialize
+from covermill.workspace import materialize, stage
 
 AXES = 20
 NEIGHBOURS = 20
 
 
+class RiskSpace:
+    """The quotes and market requests of an input folder, on principal axes fitted to both."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, axes: int = AXES) -> None:
+        self.risks = stage(harmonized_risks(spark, data_dir))
+        self.axes = fit_axes(self.risks, features.NUMERIC_FEATURES, features.CODED_FEATURES, axes)
+
+    def scores(self) -> DataFrame:
+        """The `scores` and `score_norm` of every `origin` and `row_id`."""
+        return pca_scores(self.risks, self.axes).select("origin", "row_id", "scores", "score_norm")
+
+    def request_scores(self) -> DataFrame:
+        """The `scores` and `score_norm` of every market request."""
+        requests = pca_scores(self.risks.where("origin = 'market'"), self.axes)
+        return requests.select(F.col("row_id").alias(REQUEST), "scores", "score_norm")
+
+    def quotes(self) -> DataFrame:
+        """Every `job_number` with its `quote_day` and its features as one `profile`."""
+        profile = F.struct(*features.NUMERIC_FEATURES, *features.CODED_FEATURES)
+        return self.risks.where("origin = 'quote'").select(
+            F.col("row_id").alias("job_number"), "quote_day", profile.alias("profile")
+        )
+
+    def similar_requests(self, neighbours: int = NEIGHBOURS, slack: float = 0.0) -> DataFrame:
+        """Each of the `quotes` with the lists that `nearest_neighbours` finds among requests."""
+        profiles, lists = self._search(neighbours, slack)
+        return self._for_each_quote(profiles, lists)
+
+    def market_indicators(
+        self, positioned: DataFrame, neighbours: int = NEIGHBOURS, slack: float = 0.0
+    ) -> DataFrame:
+        """Each of the `quotes` with the means of the market figures of its similar requests."""
+        figures = positioned.select(
+            F.col(REQUEST).alias("id"),
+            "offer_count",
+            "own_top5",
+            "own_price",
+            "pure_premium",
+            F.expr("own_price - benchmark_price AS gap"),
+            ratio("pure_premium", "price_ht").alias("elr"),
+        )
+        profiles, lists = self._search(neighbours, slack)
+        means = neighbour_averages(
+            lists,
+            figures,
+            F.avg("offer_count").alias("mean_offers"),
+            F.avg(F.col("own_top5").cast("int")).alias("top5_share"),
+            F.avg(F.col("own_price").cast("double")).alias("mean_price"),
+            F.avg("pure_premium").alias("mean_pure_premium"),
+            ratio(F.sum("gap"), F.count("gap")).alias("mean_gap"),
+            F.avg("elr").alias("mean_elr"),
+        )
+        return self._for_each_quote(profiles, means)
+
+    def _search(self, neighbours: int, slack: float) -> tuple[DataFrame, DataFrame]:
+        profiles = stage(self.quotes().groupBy("profile").agg(F.min("job_number").alias("id")))
+        scored = pca_scores(profiles.select("id", "profile.*"), self.axes)
+        queries = scored.withColumnRenamed("scores", "vector")
+        candidates = self.request_scores().withColumnsRenamed({REQUEST: "id", "scores": "vector"})
+        return profiles, nearest_neighbours(queries, candidates, neighbours, slack)
+
+    def _for_each_quote(self, profiles: DataFrame, found: DataFrame) -> DataFrame:
+        per_profile = profiles.join(found, "id").drop("id")
+        return lookup(self.quotes(), per_profile, ["profile"]).drop("profile")
+
+
 def harmonized_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All quotes and market requests in the input folder under their shared features."""
     feature_map = read_table(spark, data_dir, "feature_map")
     return features.harmonize_sources(_stacked(spark, data_dir), feature_map)
 
 
-def shared_axes(spark: SparkSession, data_dir: str, axes: int) -> tuple[DataFrame, PrincipalAxes]:
-    """Both sources scored on principal axes that are fitted to them together, and those axes."""
-    risks = materialize(harmonized_risks(spark, data_dir))
-    fitted = fit_axes(risks, features.NUMERIC_FEATURES, features.CODED_FEATURES, axes)
-    return pca_scores(risks, fitted).select("origin", "row_id", "scores", "score_norm"), fitted
-
-
-def similar_requests(scores: DataFrame, neighbours: int, slack: float = 0.0) -> Neighbours:
-    """For each quote among the scores, the market requests closest to it."""
-    quotes, requests = (
-        project(scores.where(scores["origin"] == origin), id="row_id", vector="scores")
-        for origin in features.ORIGINS
-    )
-    return nearest_neighbours(quotes, requests, neighbours, slack)
-
-
-def market_indicators(similar: Neighbours, positioned: DataFrame) -> DataFrame:
-    """For each `job_number`, the means of the market figures of its similar requests."""
-    figures = project(
-        positioned,
-        "offer_count",
-        "own_top5",
-        "own_price",
-        "pure_premium",
-        id=REQUEST,
-        gap="own_price - benchmark_price",
-        elr=ratio("pure_premium", "price_ht"),
-    )
-    return neighbour_averages(
-        similar,
-        figures,
-        mean_offers="avg(offer_count)",
-        top5_share="avg(int(own_top5))",
-        mean_price="avg(double(own_price))",
-        mean_pure_premium="avg(pure_premium)",
-        mean_gap=ratio("sum(gap)", "count(gap)"),
-        mean_elr="avg(elr)",
-    ).withColumnRenamed("id", "job_number")
-
-
 def list_categories(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Publish one list per feature of the categories in quotes and requests, to mend the map by."""
-    return export(_categories(spark, data_dir), f"{output}/category_comparison", "feature")
+    feature_map = read_table(spark, data_dir, "feature_map")
+    categories = features.compare_categories(_stacked(spark, data_dir), feature_map)
+    return export(categories, f"{output}/category_comparison", "feature")
 
 
 def enrich_quotes(
@@ -86,27 +118,28 @@ def enrich_quotes(
     slack: float = 0.0,
 ) -> DataFrame:
     """Publish each quote with its market indicators, week and split, and the scored requests."""
-    one_sided = _categories(spark, data_dir).where("mapped AND found_in != 'both'")
-    log_summary("Codes in only one source", one_sided)
-    scores, _ = shared_axes(spark, data_dir, axes)
-    scored = positioned_requests(spark, data_dir).join(_request_scores(scores), REQUEST, "left")
+    positioned = positioned_requests(spark, data_dir)
+    space = RiskSpace(spark, data_dir, axes)
+    log_summary("Codes in only one source", features.one_sided_codes(space.risks))
+    scored = positioned.join(space.request_scores(), REQUEST, "left")
     requests = write_table(scored, f"{output}/scored_market_requests")
-    indicators = market_indicators(similar_requests(scores, neighbours, slack), requests)
-    dates = read_table(spark, data_dir, "submissions", ["job_number", "submission_created_at"])
-    enriched = modelling_columns(indicators.join(dates, "job_number"), QUOTE_DAY, "job_number")
-    return write_table(enriched.drop("submission_created_at"), f"{output}/market_enriched_quotes")
+    indicators = space.market_indicators(requests, neighbours, slack)
+    enriched = modelling_columns(indicators, "quote_day", "job_number").drop("quote_day")
+    return write_table(enriched, f"{output}/market_enriched_quotes")
 
 
-def export_market_table(spark: SparkSession, data_dir: str, output: str, axes: int = AXES) -> DataFrame:
+def export_market_table(
+    spark: SparkSession, data_dir: str, output: str, axes: int = AXES
+) -> DataFrame:
     """Publish positioned requests as CSV with a column per axis, for an outside modelling tool."""
-    scores, fitted = shared_axes(spark, data_dir, axes)
-    stored = write_table(_request_scores(scores), f"{output}/market_scores")
     positioned = positioned_requests(spark, data_dir).select(
         REQUEST, "cover", "segment", "own_price", "benchmark_price", *POSITION_FLAGS
     )
+    space = RiskSpace(spark, data_dir, axes)
+    stored = write_table(space.request_scores(), f"{output}/market_scores")
     table = materialize(positioned.join(stored, REQUEST, "left"))
-    columns = {f"axis_{axis + 1}": f"scores[{axis}]" for axis in range(len(fitted.variances))}
-    write_report_set(derive(table, **columns).drop("scores"), f"{output}/market_model_table")
+    columns = {f"axis_{n + 1}": F.get("scores", n) for n in range(len(space.axes.variances))}
+    write_report_set(table.withColumns(columns).drop("scores"), f"{output}/market_model_table")
     return table
 
 
@@ -114,12 +147,3 @@ def _stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.stack_sources(
         read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "market_offers")
     )
-
-
-def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    feature_map = read_table(spark, data_dir, "feature_map")
-    return features.compare_categories(_stacked(spark, data_dir), feature_map)
-
-
-def _request_scores(scores: DataFrame) -> DataFrame:
-    return scores.where("origin = 'market'").drop("origin").withColumnRenamed("row_id", REQUEST)

@@ -5,22 +5,25 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covermill.functions.dates import week_number
-from covermill.functions.expressions import derive, summarize
 from covermill.functions.numbers import ratio
-from covermill.operators.funnel import FUNNEL_MEASURES, weighted_quotes
+from covermill.operators.funnel import funnel_totals, reported_quotes
+from covermill.operators.joins import lookup
 from covermill.operators.market import REQUEST
+from covermill.operators.neighbours import neighbour_edges
+from covermill.operators.reshape import decimals_as_doubles
 from covermill.plans.defaults import REPORT_DATE
 from covermill.plans.market.jobs import positioned_requests
 from covermill.plans.matching import jobs
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import scratch_folder
+from covermill.workspace import scratch_folder
 
 
 def harmonized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our quotes and the market's requests, stacked under the same risk features."""
-    return jobs.harmonized_risks(spark, data_dir)
+    return jobs.harmonized_risks(spark, data_dir).drop("quote_day")
 
 
 def category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,23 +33,21 @@ def category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_pca_scores(spark: SparkSession, data_dir: str, axes: int = jobs.AXES) -> DataFrame:
     """The coordinates of every quote and request on principal axes fitted to both."""
-    scores, _ = jobs.shared_axes(spark, data_dir, axes)
-    return scores
+    return jobs.RiskSpace(spark, data_dir, axes).scores()
 
 
 def market_neighbours(
     spark: SparkSession, data_dir: str, neighbours: int = jobs.NEIGHBOURS
 ) -> DataFrame:
     """The market requests closest to each quote, found exactly."""
-    return approx_market_neighbours(spark, data_dir, neighbours, slack=0.0)
+    return _neighbour_rows(spark, data_dir, neighbours, slack=0.0)
 
 
 def approx_market_neighbours(
     spark: SparkSession, data_dir: str, neighbours: int = jobs.NEIGHBOURS, slack: float = 0.25
 ) -> DataFrame:
     """Nearly the closest requests to each quote: none is over 1 + `slack` times too far."""
-    similar = jobs.similar_requests(shared_pca_scores(spark, data_dir), neighbours, slack)
-    return similar.edges().withColumnsRenamed({"id": "job_number", "neighbour_id": REQUEST})
+    return _neighbour_rows(spark, data_dir, neighbours, slack)
 
 
 def market_enriched_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +57,32 @@ def market_enriched_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each positioned request with its scores on the shared axes."""
-    table = jobs.export_market_table(spark, data_dir, scratch_folder(spark, "market-table"))
-    return derive(table, own_price="double(own_price)", benchmark_price="double(benchmark_price)")
+    output = scratch_folder(spark, "market-table")
+    return decimals_as_doubles(jobs.export_market_table(spark, data_dir, output))
 
 
 def weekly_market_funnel(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """Each week's funnel beside how competitive its quotes were."""
-    similar = jobs.similar_requests(shared_pca_scores(spark, data_dir), jobs.NEIGHBOURS)
-    indicators = jobs.market_indicators(similar, positioned_requests(spark, data_dir))
-    weighted = weighted_quotes(read_table(spark, data_dir, "submissions"), report_date)
-    return summarize(
-        derive(weighted, week_number=week_number("quote_day")).join(indicators, "job_number"),
-        ["week_number"],
-        **{name: FUNNEL_MEASURES[name] for name in ("quotes", "policies", "submitted", "viewed")},
-        conversion_rate=ratio(FUNNEL_MEASURES["policies"], FUNNEL_MEASURES["viewed"]),
-        **{name: f"avg({name})" for name in ("mean_offers", "top5_share", "mean_price", "mean_gap")},
+    week = week_number("quote_day")
+    reported = reported_quotes(read_table(spark, data_dir, "submissions"), report_date)
+    weekly_funnel = (
+        funnel_totals(reported.withColumn("week_number", week), ["week_number"])
+        .select("week_number", "quotes", "policies", "submitted", "viewed")
+        .withColumn("conversion_rate", ratio("policies", "viewed"))
     )
+    indicators = ("mean_offers", "top5_share", "mean_price", "mean_gap")
+    weekly_market = (
+        jobs.RiskSpace(spark, data_dir)
+        .market_indicators(positioned_requests(spark, data_dir))
+        .where(F.isnull("quote_day") | (F.col("quote_day") <= report_date))
+        .groupBy(week.alias("week_number"))
+        .agg(*(F.avg(name).alias(name) for name in indicators))
+    )
+    return lookup(weekly_funnel, weekly_market, ["week_number"], match_nulls=True)
+
+
+def _neighbour_rows(spark: SparkSession, data_dir: str, neighbours: int, slack: float) -> DataFrame:
+    similar = jobs.RiskSpace(spark, data_dir).similar_requests(neighbours, slack)
+    return neighbour_edges(similar, "job_number").withColumnRenamed("neighbour_id", REQUEST)

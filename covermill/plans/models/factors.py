@@ -1,41 +1,43 @@
-"""The risk factors that the classifiers learn from, each as a category.
+"""The risk factors that the scorecards learn from, each as a category.
 
 Only what a visitor declares is listed. Statuses, prices, ranks and ids would give the label away.
+`width_bucket(x, 0, top, n)` makes n equal steps, and one category each for below and above.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from covermill.functions.bands import band
+from covermill.functions.columns import Expression
 from covermill.operators.market import MARKET_YEAR
 from covermill.operators.quotes import RISK_BANDS
 from covermill.operators.rules import Rulebook
 
 
-def _steps(number: str, width: float, top: float) -> str:
-    """Equal steps from 0 to `top`, with one category for anything below and one for above."""
-    return f"width_bucket({number}, 0, {top}, {round(top / width)})"
-
-
-# Over quotes with their segment flags and underwriting rules.
-FOOTPRINT_FACTORS: Mapping[str, str] = {
-    **{flag: flag for flag in (*Rulebook().flags(), "aggravated", "alcohol")},
-    **{name: band(number, bands) for name, (number, bands) in RISK_BANDS.items()},
-    "profile": "policy_risk_profile",
-    "known_vehicle": "groupe IS NOT NULL",
-    "excluded": "excluded_driver OR excluded_vehicle OR excluded_area OR aggravated",
-}
-
-# Over positioned requests that carry their risk answers.
-TOP5_FACTORS: Mapping[str, str] = {
-    **{name: name for name in ("cover", "segment", "usage_vehicule", "stationnement", "financement")},
-    "driver_age": _steps("driver_age", 4, 80),
-    "licence_years": _steps(f"{MARKET_YEAR}L - annee_permis", 3, 30),
-    "vehicle_age": _steps(f"{MARKET_YEAR}L - annee_vehicule", 3, 33),
-    "bonus": _steps("auto_pri_his_bonus_taux - 1L", 10, 110),
-    "months_insured": _steps("auto_pri_his_assur_anteced", 9, 36),
-    "claims": _steps("nb_sinistres", 1, 3),
-    "mileage": _steps("km_annuel", 5000, 30000),
-    "dense_area": "substr(code_postal, 1, 2) IN ('13', '93', '98')",
-}
+def footprint_factors(rulebook: Rulebook = Rulebook()) -> dict[str, Expression]:
+    """Factors over quotes with their segment flags and underwriting rules."""
+    return {
+        **{flag: flag for flag in (*rulebook.flags(), "aggravated", "alcohol")},
+        **{name: band(number, bands) for name, (number, bands) in RISK_BANDS.items()},
+        "profile": "policy_risk_profile",
+        "known_vehicle": "groupe IS NOT NULL",
+        "excluded": "excluded_driver OR excluded_vehicle OR excluded_area OR aggravated",
+    }
+
+
+def top5_factors(year: int = MARKET_YEAR) -> dict[str, Expression]:
+    """Factors over positioned requests."""
+    return {
+        "cover": "cover",
+        "segment": "segment",
+        "usage": "usage_vehicule",
+        "parking": "stationnement",
+        "financing": "financement",
+        "driver_age": "width_bucket(driver_age, 0, 80, 20)",
+        "licence_years": f"width_bucket({year}L - annee_permis, 0, 30, 10)",
+        "vehicle_age": f"width_bucket({year}L - annee_vehicule, 0, 33, 11)",
+        "bonus": "width_bucket(auto_pri_his_bonus_taux, 1, 111, 11)",
+        "months_insured": "width_bucket(auto_pri_his_assur_anteced, 0, 36, 4)",
+        "claims": "width_bucket(nb_sinistres, 0, 3, 3)",
+        "mileage": "width_bucket(km_annuel, 0, 30000, 6)",
+        "dense_area": "substr(code_postal, 1, 2) IN ('13', '93', '98')",
+    }

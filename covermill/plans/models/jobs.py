@@ -5,21 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive
+from covermill.functions.columns import Expression, aliased
 from covermill.operators import lag, modelling, quotes
-from covermill.operators.market import REQUEST, RISK_ANSWERS
+from covermill.operators.market import REQUEST
+from covermill.operators.modelling import SEED, TEST_SHARE, Scorecard
 from covermill.operators.prospects import dedup_weights, link_prospects
 from covermill.operators.rules import underwriting_rules
 from covermill.operators.segments import segment_flags
 from covermill.plans.market.jobs import positioned_requests
-from covermill.plans.models.factors import FOOTPRINT_FACTORS, TOP5_FACTORS
+from covermill.plans.models.factors import footprint_factors, top5_factors
 from covermill.plans.reporting import export, log_summary
 from covermill.sources.stored import StoredTable, write_table
 from covermill.sources.tables import read_table
-from covermill.sources.versions import Manifest, Versions
+from covermill.workspace import stage
 
 # The risk as declared. Names, contact details, birth dates and number plates stay out of exports.
 RISK_COLUMNS = (
@@ -64,63 +65,66 @@ def export_footprint_table(
     data_dir: str,
     output: str,
     report_date: date,
-    test_share: float = modelling.TEST_SHARE,
-    seed: int = modelling.SEED,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Publish quotes as CSV with their risk, prospect weight, week and split."""
     known = quotes.known_on(read_table(spark, data_dir, "submissions"), report_date)
-    described = quotes.history_counts(quotes.derive_ages(link_prospects(known), floor=True))
-    weighted = derive(
-        dedup_weights(described, {"weight": "true", "viewed_weight": "viewed"}),
-        prospect_viewed="viewed_weight_quotes > 0",
+    weighted = dedup_weights(link_prospects(quotes.describe_quotes(known)))
+    labelled = modelling.modelling_columns(weighted, "quote_day", "job_number", test_share, seed)
+    table = labelled.select(
+        "job_number",
+        "viewed",
+        (F.col("viewed_quotes") > 0).alias("prospect_viewed"),
+        F.col("submitted_weight").alias("weight"),
+        "week_number",
+        "split",
+        *RISK_COLUMNS,
     )
-    table = modelling.modelling_columns(weighted, "quote_day", "job_number", test_share, seed)
-    shown = ["job_number", "viewed", "prospect_viewed", "weight", "week_number", "split"]
-    return export(table.select(*shown, *RISK_COLUMNS), f"{output}/footprint_model_table")
+    return export(table, f"{output}/footprint_model_table")
 
 
 def train_footprint_model(
     spark: SparkSession,
     data_dir: str,
     output: str,
-    test_share: float = modelling.TEST_SHARE,
-    seed: int = modelling.SEED,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Learn which risks are shown a price; publish the model, its quality and every quote's score."""
-    base = quotes.quotation_base(
-        read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "vehicles")
-    )
-    rows = modelling.split_rows(underwriting_rules(segment_flags(base)), "job_number", test_share, seed)
-    return _train(rows, "job_number", "viewed", FOOTPRINT_FACTORS, f"{output}/footprint_model")
+    """Learn which risks are shown a price; publish the scorecard, its quality and all scores."""
+    vehicles = read_table(spark, data_dir, "vehicles")
+    base = quotes.quotation_base(read_table(spark, data_dir, "submissions"), vehicles)
+    flagged = underwriting_rules(segment_flags(base))
+    rows = modelling.split_rows(flagged, "job_number", test_share, seed)
+    return _train(rows, "job_number", "viewed", footprint_factors(), f"{output}/footprint_model")
 
 
 def train_top5_model(
     spark: SparkSession,
     data_dir: str,
     output: str,
-    test_share: float = modelling.TEST_SHARE,
-    seed: int = modelling.SEED,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Learn for which risks we reach the top five; publish the model, its quality and the scores."""
-    positioned = positioned_requests(spark, data_dir, carry=RISK_ANSWERS)
-    rows = modelling.split_rows(positioned, REQUEST, test_share, seed)
-    return _train(rows, REQUEST, "own_top5", TOP5_FACTORS, f"{output}/top5_model")
+    """Learn where we reach the top five; publish the scorecard, its quality and all scores."""
+    rows = modelling.split_rows(positioned_requests(spark, data_dir), REQUEST, test_share, seed)
+    return _train(rows, REQUEST, "own_top5", top5_factors(), f"{output}/top5_model")
 
 
-def load_classifier(spark: SparkSession, folder: str) -> PipelineModel:
+def load_scorecard(spark: SparkSession, folder: str) -> Scorecard:
     """The model last stored in a training job's folder, such as `<output>/footprint_model`."""
-    versions = Versions(spark, f"{folder}/model")
-    return PipelineModel.load(versions.path(versions.current().folders[0]))
+    return Scorecard.from_table(StoredTable(spark, f"{folder}/scorecard").read())
 
 
-def _train(rows: DataFrame, key: str, label: str, factors: Mapping[str, str], folder: str) -> DataFrame:
-    model = modelling.fit_classifier(rows.where("split = 'train'"), label, factors)
-    versions = Versions(rows.sparkSession, f"{folder}/model")
-    version = versions.next_folder()
-    model.save(versions.path(version))
-    versions.publish(version, Manifest([version]))
+def _train(
+    rows: DataFrame, key: str, label: str, factors: Mapping[str, Expression], folder: str
+) -> DataFrame:
+    examples = stage(rows.select(key, label, "split", *aliased(factors)))
+    columns = {name: name for name in factors}
+    card = modelling.fit_scorecard(examples.where("split = 'train'"), label, columns)
+    write_table(card.to_table(rows.sparkSession).coalesce(1), f"{folder}/scorecard")
 
-    scored = modelling.score_rows(rows, model, factors).select(key, label, "split", "probability")
+    scored = modelling.score_rows(examples, card, columns).drop(*columns)
     scores = write_table(scored, f"{folder}/scores")
     quality = export(modelling.classifier_quality(scores, label), f"{folder}/quality")
     log_summary(f"Quality of the model of {label}", quality)

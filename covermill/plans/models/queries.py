@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive
+from covermill.functions.conditions import all_matches
 from covermill.operators import lag
 from covermill.operators.distributions import full_histogram
 from covermill.operators.prospects import link_prospects, time_to_bind
@@ -14,7 +15,7 @@ from covermill.operators.quotes import known_on
 from covermill.plans.defaults import REPORT_DATE
 from covermill.plans.models import jobs
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import scratch_folder
+from covermill.workspace import scratch_folder
 
 
 def conversion_lag_model(
@@ -38,8 +39,8 @@ def conversion_lag_histogram(
 ) -> DataFrame:
     """Days from first to last quote among prospects who bound: all, and by the model's features."""
     buyers = lag.conversion_lags(_known_quotes(spark, data_dir, report_date)).where("bound")
-    memberships = ", ".join(f"if({flag}, '{flag}', NULL)" for flag in lag.FEATURES)
-    members = derive(buyers, population=f"explode(array_compact(array('all', {memberships})))")
+    populations = all_matches({"all": "true", **{flag: flag for flag in lag.FEATURES}})
+    members = buyers.withColumn("population", F.explode(populations))
     return full_histogram(members, "lag", bins, ["population"], "prospects")
 
 
@@ -55,7 +56,8 @@ def footprint_model_table(
 ) -> DataFrame:
     """Each quote's label, prospect weight, week and split, for modelling who is shown a price."""
     output = scratch_folder(spark, "footprint-table")
-    return jobs.export_footprint_table(spark, data_dir, output, report_date).drop(*jobs.RISK_COLUMNS)
+    table = jobs.export_footprint_table(spark, data_dir, output, report_date)
+    return table.drop(*jobs.RISK_COLUMNS)
 
 
 def footprint_model(spark: SparkSession, data_dir: str) -> DataFrame:

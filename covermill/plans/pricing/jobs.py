@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive, summarize
 from covermill.operators.pricing import CHUNK_SIZE, Tariff, batch_price, json_payloads
 from covermill.plans.reporting import log_summary, logger
 from covermill.sources.stored import StoredTable, write_report_set, write_table
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import scratch_folder
+from covermill.workspace import scratch_folder
+
+_IDENTIFIERS = ("request_id", "id_client", "package_name")
 
 # Requests that one concurrent caller prices between two saves, unless the user says otherwise.
 _REQUESTS_PER_CALLER = 1000 * CHUNK_SIZE
@@ -50,23 +53,28 @@ def price_requests(
     spark = requests.sparkSession
     callers = callers or spark.sparkContext.defaultParallelism
     saved = StoredTable(spark, f"{output}/pricing_results")
-    pending = json_payloads(requests, keep=["request_id", "id_client"])
+    pending = json_payloads(requests, keep=_IDENTIFIERS).select(*_IDENTIFIERS, "payload")
     if saved.exists():
         pending = pending.join(saved.read(), "request_id", "left_anti")
 
-    waves = math.ceil(pending.count() / (save_every or callers * _REQUESTS_PER_CALLER))
-    waves = waves if saved.exists() else max(waves, 1)
-    queue = derive(pending, wave=f"int(pmod(xxhash64(request_id), {max(waves, 1)}))")
-    if waves > 1:
-        # Stored by wave, so that each wave reads its own requests and not the whole table.
-        queue = write_table(queue, scratch_folder(spark, "pricing-queue"), ["wave"])
-    for wave in range(waves):
-        dealt = queue.where(f"wave = {wave}").repartition(callers, "request_id")
-        saved.append(batch_price(dealt, tariff, chunk_size))
-        logger.info("Saved wave %d of %d", wave + 1, waves)
+    for wave in _waves(pending, save_every or callers * _REQUESTS_PER_CALLER):
+        saved.append(batch_price(wave.repartition(callers, "request_id"), tariff, chunk_size))
         time.sleep(pause)
 
-    results = saved.read().join(requests.select("request_id", "package_name"), "request_id")
+    results = saved.read()
     write_report_set(results, f"{output}/prices", ["package_name"])
-    log_summary("Priced", summarize(results, [], requests="count(*)", failed="count_if(NOT ok)"))
+    log_summary("Priced", results.selectExpr("count(*) AS requests", "count_if(NOT ok) AS failed"))
     return results.drop("package_name")
+
+
+def _waves(pending: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The requests in portions of about `size`; always at least one."""
+    waves = max(1, math.ceil(pending.count() / size))
+    queue = pending.withColumn("wave", F.pmod(F.hash("request_id"), F.lit(waves)))
+    if waves > 1:
+        # Stored by wave, so that each wave reads its own requests and not the whole table.
+        folder = scratch_folder(pending.sparkSession, "pricing-queue")
+        queue = write_table(queue.hint("rebalance", "wave"), folder, ["wave"])
+    for wave in range(waves):
+        logger.info("Pricing wave %d of %d", wave + 1, waves)
+        yield queue.where(F.col("wave") == wave).drop("wave")

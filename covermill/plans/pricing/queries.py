@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from covermill.operators.pricing import Tariff, json_payloads, rehearsal_tariff
 from covermill.plans.pricing import jobs
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import scratch_folder
+from covermill.workspace import scratch_folder
 
 
 def pricing_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from covermill.functions.expressions import derive
+from covermill.functions.conditions import first_match
 from covermill.operators import quotes
 from covermill.operators.controls import control_totals, require_unchanged
 from covermill.operators.policies import IS_BOUND
 from covermill.operators.prospects import link_prospects, submission_watchlist
 from covermill.operators.reshape import select_columns, unnest_history
 from covermill.plans.reporting import export
+from covermill.schemas import HISTORIES, VEHICLES
 from covermill.sources.delimited import read_delimited
-from covermill.sources.schemas import HISTORIES, VEHICLES
 from covermill.sources.stored import read_table_set, write_table, write_table_set
 from covermill.sources.tables import read_table
 
@@ -79,8 +80,8 @@ def build_quotation_base(
     submissions = read_table(spark, data_dir, "submissions")
     enriched = quotes.quotation_base(submissions, read_table(spark, data_dir, "vehicles"))
     base = link_prospects(enriched, readable=True)
-    totals = control_totals({"submissions": submissions, "quotation_base": base}, **QUOTE_COUNTS)
-    require_unchanged(totals, list(QUOTE_COUNTS))
+    totals = control_totals({"submissions": submissions, "quotation_base": base}, QUOTE_COUNTS)
+    require_unchanged(totals, QUOTE_COUNTS)
     return write_table(select_columns(base, columns), f"{output}/quotation_base")
 
 
@@ -100,7 +101,8 @@ def extract_submissions(
     scope = quotes.filter_scope(
         read_table(spark, data_dir, "submissions"), channel, campaign, status, day
     )
-    labelled = derive(scope, quote_day=quotes.QUOTE_DAY, channel=quotes.RECORDED_CHANNEL)
+    recorded = first_match((test, name) for name, test in quotes.RECORDED_CHANNELS.items())
+    labelled = scope.withColumns({"quote_day": F.expr(quotes.QUOTE_DAY), "channel": recorded})
     extract = select_columns(labelled, list(dict.fromkeys([*keep, "channel"])), suppress, mode)
     return write_table(extract, f"{output}/submission_extract", ["channel"])
 

@@ -3,35 +3,61 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covermill.functions.dates import week_number
-from covermill.functions.expressions import derive, project, summarize
-from covermill.operators import prospects, quotes, rules, segments
-from covermill.operators.cohorts import repeat_bindings
+from covermill.operators import cohorts, prospects, quotes, rules, segments
 from covermill.operators.distributions import crosstab_counts
 from covermill.operators.identity import identity_clusters
 from covermill.operators.policies import IS_BOUND
 from covermill.operators.profiling import profile_columns
-from covermill.operators.reshape import decimals_as_doubles, stack_tables
+from covermill.operators.reshape import decimals_as_doubles, normalize_types, stack_tables
 from covermill.plans.quotes import jobs
-from covermill.sources.schemas import HISTORIES
+from covermill.schemas import HISTORIES
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import scratch_folder
+from covermill.workspace import scratch_folder
+
+_PUBLISHED_FLAGS = (
+    "young",
+    "standard",
+    "no_history",
+    "alcohol",
+    "non_payment",
+    "aggravated",
+    "crm_50",
+    "age_18_21",
+    "under_25",
+    "from_25",
+    "good_score",
+    "bad_score",
+    "unscored_under_21",
+    "unscored_21_24",
+    "unscored_from_25",
+    "not_yet_bought",
+)
+_FIRST_QUOTE_COLUMNS = (
+    "account_id",
+    "job_number",
+    "submission_created_at",
+    "period_status",
+    "is_from_aggregator",
+    "policy_risk_profile",
+    "package_name",
+)
 
 
 def submission_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the four histories, read back from a freshly stored copy and stacked."""
     tables = jobs.snapshot_submissions(spark, data_dir, scratch_folder(spark, "snapshot"))
-    return project(
-        stack_tables({name: tables[name] for name in HISTORIES}, "history"),
+    return stack_tables({name: tables[name] for name in HISTORIES}, "history").selectExpr(
         "job_number",
         "history",
         "entry_index",
         "event_date",
-        detail="coalesce(category, insurer_name, reason)",
-        n_months="coalesce(months_insured, months_lost)",
-        at_fault="at_fault",
-        amount="double(amount)",
+        "coalesce(category, insurer_name, reason) AS detail",
+        "coalesce(months_insured, months_lost) AS n_months",
+        "at_fault",
+        "double(amount) AS amount",
     )
 
 
@@ -46,13 +72,18 @@ def submission_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(jobs.extract_submissions(spark, data_dir, output))
 
 
+def account_first_quotes(spark: SparkSession, data_dir: str, which: str = "first") -> DataFrame:
+    """One quote per account: the risk as first declared, before any shopping around."""
+    amounts = ["md_crm_coefficient", "total_premium_rpt"]
+    submissions = read_table(spark, data_dir, "submissions", [*_FIRST_QUOTE_COLUMNS, *amounts])
+    return normalize_types(cohorts.pick_quote(submissions, which=which), numbers=amounts)
+
+
 def submission_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote's day, unrounded ages and funnel stages."""
     formatted = quotes.derive_ages(quotes.funnel_flags(_submissions(spark, data_dir)))
-    return formatted.select(
-        *("job_number", "quote_day", *quotes.AGES, "days_uninsured"),
-        *("called", "viewed", "bound", "contract", "is_lead", "not_yet_bought"),
-    )
+    stages = ["called", "viewed", "bound", "contract", "is_lead", "not_yet_bought"]
+    return formatted.select("job_number", "quote_day", *quotes.AGES, "days_uninsured", *stages)
 
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +102,8 @@ def underwriting_rules(
 
 def segment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile, age and score flags by which the funnel reports cut each quote."""
-    aged = quotes.derive_ages(quotes.funnel_flags(_submissions(spark, data_dir)), floor=True)
-    return segments.segment_flags(quotes.history_counts(aged)).select(
-        *("job_number", "young", "standard", "no_history"),
-        *("alcohol", "non_payment", "aggravated", "crm_50"),
-        *("age_18_21", "under_25", "from_25", "good_score", "bad_score"),
-        *("unscored_under_21", "unscored_21_24", "unscored_from_25", "not_yet_bought"),
-    )
+    described = quotes.describe_quotes(_submissions(spark, data_dir))
+    return segments.segment_flags(described).select("job_number", *_PUBLISHED_FLAGS)
 
 
 def prospect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +114,10 @@ def prospect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prospect_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many prospects, with how many quotes, took each kind of journey."""
-    return summarize(
-        prospects.prospect_summary(_linked(spark, data_dir)),
-        ["aggregator", "anonymous", "not_yet_bought", "named", "bound"],
-        prospects="count(*)",
-        quotes="sum(quotes)",
+    return (
+        prospects.prospect_summary(_linked(spark, data_dir))
+        .groupBy("aggregator", "anonymous", "not_yet_bought", "named", "bound")
+        .agg(F.count("*").alias("prospects"), F.sum("quotes").alias("quotes"))
     )
 
 
@@ -113,26 +138,29 @@ def quote_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policies bound after earlier quotes, and which declared facts improved on the way."""
-    return prospects.declaration_changes(_linked(spark, data_dir))
+    return decimals_as_doubles(prospects.declaration_changes(_linked(spark, data_dir)))
 
 
 def multi_policy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bound submissions of accounts that bound more than once."""
-    return decimals_as_doubles(repeat_bindings(_submissions(spark, data_dir)))
+    bindings = cohorts.number_bindings(cohorts.repeat_bindings(_submissions(spark, data_dir)))
+    return decimals_as_doubles(bindings.drop("submission_created_at"))
 
 
 def weekly_policy_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bound submissions by week since launch, with a column per reinsurer segment."""
-    bound = _submissions(spark, data_dir).where(IS_BOUND)
+    bound = read_table(spark, data_dir, "submissions", where=IS_BOUND)
     known = bound.dropna(subset=["submission_created_at", "reinsurer_segment"])
-    cells = {f"seg_{code}": segments.in_segment(code) for code in segments.SEGMENT_CODES}
-    weekly = derive(known, week_number=week_number(quotes.QUOTE_DAY))
-    return crosstab_counts(weekly, ["week_number"], cells)
+    segment, week = F.col("reinsurer_segment"), week_number(F.expr(quotes.QUOTE_DAY))
+    cells = {f"seg_{code}": segment.startswith(f"{code}.") for code in segments.SEGMENT_CODES}
+    return crosstab_counts(known, [week.alias("week_number")], cells)
 
 
-def column_profile(spark: SparkSession, data_dir: str, table: str = "submissions") -> DataFrame:
+def column_profile(
+    spark: SparkSession, data_dir: str, table: str = "submissions", exact: bool = True
+) -> DataFrame:
     """Nulls, distinct values, range and mean of each plain column of an input table."""
-    return profile_columns(read_table(spark, data_dir, table))
+    return profile_columns(read_table(spark, data_dir, table), exact=exact)
 
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:

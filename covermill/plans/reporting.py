@@ -1,27 +1,26 @@
-"""What jobs tell their operator while they run."""
+"""What jobs tell their operator while they run, and how they hand over a report."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from covermill.sources.stored import write_report_set
-from covermill.sources.workspace import materialize
+from covermill.workspace import materialize
 
 logger = logging.getLogger("covermill")
 
 _LOGGED_ROWS = 100
 
 
-def log_summary(title: str, summary: DataFrame) -> list[Row]:
-    """Put a short summary table into the log, and return the rows that were shown."""
-    rows = summary.limit(_LOGGED_ROWS + 1).collect()
+def log_summary(title: str, summary: DataFrame) -> None:
+    """Put a short summary table into the log."""
+    rows = summary.take(_LOGGED_ROWS + 1)
     for row in rows[:_LOGGED_ROWS]:
         logger.info("%s: %s", title, row.asDict())
     if not 0 < len(rows) <= _LOGGED_ROWS:
         logger.info("%s: %s", title, "further rows not shown" if rows else "none")
-    return rows[:_LOGGED_ROWS]
 
 
 def export(rows: DataFrame, path: str, *by: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from covermill.errors import SchemaError
-from covermill.functions.expressions import quoted
+from covermill.functions.columns import quoted
 
 Schema = Mapping[str, str]
 

@@ -6,18 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Results don't depend on any of these; they only make the jobs faster or tidier.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution sizes shuffles, broadcasts sides it has measured and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip their sorts where every partition of one side was measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Two years of monthly partitions are written without sorting the rows by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # A close or a stream's micro-batch generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Stream state is kept per e-mail address, which can outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.ui.enabled": "false",
 }
 
@@ -26,7 +28,5 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("covermill").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("covermill").config(map={**DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

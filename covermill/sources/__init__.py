@@ -1 +1 @@
-"""Reading inputs, writing outputs and keeping intermediate results on shared storage."""
+"""Reading inputs and publishing outputs."""

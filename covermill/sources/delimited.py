@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.errors import MissingInputError
-from covermill.functions.expressions import project, quoted
+from covermill.functions.columns import quoted
 from covermill.functions.numbers import parse_decimal
-from covermill.sources.files import Folder
-from covermill.sources.schemas import Schema, ddl, require_columns
+from covermill.schemas import Schema, ddl, require_columns
+from covermill.sources.files import Folder, escape_glob
 
 # Quoting as spreadsheets do it, no trimming, and timestamps to the microsecond.
 DIALECT = {
@@ -48,7 +48,8 @@ def read_delimited(
         raise MissingInputError(f"Input files not found: {', '.join(missing) or 'none listed'}")
 
     options = {**DIALECT, "sep": sep, "multiLine": multiline, "mode": "FAILFAST"}
-    header = _header(spark, listed, options) or list(schema)
+    patterns = [escape_glob(path) for path in listed]
+    header = _header(spark, patterns, options) or list(schema)
     require_columns(header, schema, f"The header of {listed[0]}")
 
     parsed = {
@@ -57,13 +58,11 @@ def read_delimited(
         if decimal == "," and kind.startswith(_FRACTIONAL_TYPES)
     }
     stored = {name: "string" if name in parsed else schema.get(name, "string") for name in header}
-    rows = spark.read.options(**options, enforceSchema=False).schema(ddl(stored)).csv(listed)
-    return project(rows, **{name: parsed.get(name, quoted(name)) for name in schema})
+    rows = spark.read.options(**options, enforceSchema=False).schema(ddl(stored)).csv(patterns)
+    return rows.withColumns(parsed).selectExpr(*map(quoted, schema))
 
 
-def write_csv(
-    rows: DataFrame, path: str, sep: str = ",", partition_by: Sequence[str] = ()
-) -> None:
+def write_csv(rows: DataFrame, path: str, sep: str = ",", partition_by: Sequence[str] = ()) -> None:
     """Write headed CSV to a new folder, one file per task. An existing folder is an error."""
     options = {**DIALECT, "sep": sep, "timestampNTZFormat": _WRITTEN_TIMESTAMP}
     rows.write.options(**options).partitionBy(*partition_by).csv(path)

@@ -8,12 +8,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.expressions import quoted
+from covermill.functions.columns import quoted
 from covermill.operators.joins import lookup
+from covermill.operators.reshape import literal_rows
+from covermill.schemas import Schema, ddl
 from covermill.sources.delimited import DIALECT, write_csv
 from covermill.sources.files import escape_glob
-from covermill.sources.schemas import Schema, ddl
-from covermill.sources.tables import literal_rows
 from covermill.sources.versions import VERSION_COLUMN, Manifest, Versions
 
 # Updates by key are written beside the table and folded into it once there are this many.
@@ -62,11 +62,8 @@ class StoredTable:
         """The current rows. The DataFrame keeps showing them whatever is written afterwards."""
         manifest = self.versions.current()
         folders, schema = manifest.folders, manifest.schema
-        if self._key and len(folders) > 1:
-            rows = self._updated(self._scan(folders[:1], schema), self._scan(folders[1:], schema))
-        else:
-            rows = self._scan(folders, schema)
-        return rows.selectExpr(*map(quoted, schema))
+        scan = self._scan_updated if self._key and len(folders) > 1 else self._scan
+        return scan(folders, schema).selectExpr(*map(quoted, schema))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
         """Make `rows` the whole content."""
@@ -127,12 +124,14 @@ class StoredTable:
             return reader.options(**DIALECT, multiLine=True).csv(paths)
         return reader.parquet(*paths)
 
-    def _updated(self, base: DataFrame, updates: DataFrame) -> DataFrame:
-        """Each key's rows from the last version that has the key."""
+    def _scan_updated(self, folders: list[str], schema: Schema) -> DataFrame:
+        """Each key's rows from the last folder that has the key."""
+        base, updates = self._scan(folders[:1], schema), self._scan(folders[1:], schema)
         newest = updates.groupBy(*self._key).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
         untouched = lookup(base, newest.select(*self._key), self._key, "left_anti")
-        latest = lookup(updates, newest, [*self._key, VERSION_COLUMN], "left_semi")
-        return untouched.unionByName(latest)
+        if len(folders) > 2:
+            updates = lookup(updates, newest, [*self._key, VERSION_COLUMN], "left_semi")
+        return untouched.unionByName(updates)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from typing import Any
+from collections.abc import Iterator, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from covermill.functions.expressions import quoted
+from covermill.functions.columns import quoted
+from covermill.schemas import TABLES, Schema, require_columns
 from covermill.sources.files import Folder, escape_glob
-from covermill.sources.schemas import TABLES, Schema, require_columns
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies: one Parquet file or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
 
 
 def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
@@ -41,24 +32,21 @@ def read_table(
     columns: Sequence[str] | None = None,
     where: Column | str | None = None,
 ) -> DataFrame:
-    """Scan an input table under its declared schema, with an optional projection and filter.
+    """Scan `<data_dir>/<name>.parquet`, a file or a folder, under the table's declared schema.
 
     The schema is checked against the files instead of being imposed on them, because Parquet
     would fill a missing column with nulls and say nothing.
     """
-    path = table_path(data_dir, name)
+    path = f"{data_dir}/{name}.parquet"
     rows = conform(spark.read.parquet(path), TABLES[name], path)
     if where is not None:
         rows = rows.where(where)
     return rows if columns is None else rows.select(*columns)
 
 
-def read_batches(spark: SparkSession, inbox: str) -> Mapping[str, DataFrame]:
-    """The Parquet files or folders in an inbox by name, in order. Each is opened when asked for."""
-    return _Inbox(spark, inbox)
+class Inbox(Mapping[str, DataFrame]):
+    """The Parquet files or folders under a path by name, in order, each opened when asked for."""
 
-
-class _Inbox(Mapping):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
         self._names = Folder(spark, path).names("[^_.]*")
@@ -73,13 +61,3 @@ class _Inbox(Mapping):
 
     def __len__(self) -> int:
         return len(self._names)
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A few rows known to the program, such as a report's skeleton or fitted coefficients.
-
-    Going through Arrow makes them part of the plan, with a known size and no Python worker.
-    """
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -6,9 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from covermill.schemas import TABLES, ddl
 from covermill.sources.files import escape_glob
-from covermill.sources.schemas import TABLES, ddl
 
 
 @dataclass(frozen=True)
@@ -20,36 +21,33 @@ class Pace:
     """
 
     interval: str | None = None
-    files_per_batch: int = 1000
+    files_per_batch: int = 10_000
 
 
 def arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
     """The Parquet files of an input table, as they appear, under the declared schema."""
     reader = spark.readStream.schema(ddl(TABLES[table]))
+    # By default Spark ignores a file dated a week before the newest one, as a restored file may be.
+    reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
     # Written as a pattern, the path may be a single file as well as a folder.
-    pattern = f"{escape_glob(data_dir)}/{{{table}.parquet}}"
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
+    return reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
 
 
-def run_stream(
-    stream: DataFrame,
-    folder: str,
-    apply: Callable[[DataFrame, str], object],
-    pace: Pace,
-    mode: str = "append",
+def run_stream(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
+    """Run a stream until it ends, keeping its progress under `folder`."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
+    writer.start().awaitTermination()
+
+
+def run_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, str], object], folder: str, pace: Pace
 ) -> None:
     """Hand each micro-batch to `apply` with its name, until the stream ends.
 
-    Progress is kept under `folder`. After a stop, Spark replays the last micro-batch under the same
-    name, and stored tables skip a name they have seen. So rows count exactly once, provided that
-    `apply` writes last the tables that it also reads. There are no watermarks, as they drop rows.
+    After a stop, Spark replays the last micro-batch under the same name, and stored tables skip a
+    name they have seen. So rows count exactly once, provided that `apply` writes last the tables
+    that it also reads.
     """
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, number: apply(rows, f"micro-batch {number}"))
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+    writer = stream.writeStream.foreachBatch(lambda rows, n: apply(rows, f"micro-batch {n}"))
+    run_stream(writer, folder, pace)

@@ -1,18 +1,14 @@
 """The streaming jobs. Each keeps `<output>/<name>/current` up to date and returns it when done.
 
-Growing state lives in stored tables beside the result. A micro-batch is reduced to one row per
-key first, looks up only those keys and writes only what changed, so a hot key is never gathered.
+There are no watermarks, as they drop late rows. State that grows with the data therefore lives in
+stored tables beside the result, not in the executors' memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from covermill.functions.conditions import all_present
-from covermill.functions.dates import month_label
-from covermill.functions.expressions import project, summarize
-from covermill.operators.claims import claims_with_policy
+from covermill.operators.claims import IS_OPEN, claims_with_policy
 from covermill.operators.documents import IS_COMPLETED
 from covermill.operators.fraud import REVIEW_NOTES, FraudRules, claims_to_review, watched_policies
 from covermill.operators.funnel import daily_footprint
@@ -23,55 +19,40 @@ from covermill.operators.policies import IS_BOUND
 from covermill.operators.prospects import PROSPECT_KEY
 from covermill.sources.stored import StoredTable
 from covermill.sources.tables import read_table
-from covermill.sources.workspace import materialize
-from covermill.streaming.feeds import Pace, arriving, run_stream
+from covermill.streaming import increments
+from covermill.streaming.feeds import Pace, arriving, run_batches, run_stream
+from covermill.workspace import materialize
 
 
-def track_footprint(spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def track_footprint(
+    spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep daily volume, footprint and conversion per channel. Late quotes revise their own day."""
     folder = f"{output}/daily_footprint"
     current = StoredTable(spark, f"{folder}/current")
-    # The state is two rows per day, so the whole result can be rewritten each time.
+    # The state is two rows per day, so Spark can hold it and the whole result is rewritten.
     days = daily_footprint(arriving(spark, data_dir, "submissions", pace))
-    run_stream(days, folder, lambda rows, batch: current.replace(rows), pace, mode="complete")
+    writer = days.writeStream.outputMode("complete")
+    run_stream(writer.foreachBatch(lambda rows, _: current.replace(rows)), folder, pace)
     return current.read()
 
 
 def alert_on_requotes(
     spark: SparkSession, data_dir: str, output: str, many_quotes: int = 10, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep one alert per prospect with more than `many_quotes` quotes, dated by the first extra one."""
-    folder, key = f"{output}/requote_alerts", list(PROSPECT_KEY)
-    current = StoredTable(spark, f"{folder}/current", key=key)
-    tallies = StoredTable(spark, f"{folder}/tallies", key=key)
+    """Keep one alert per prospect with more than `many_quotes` quotes."""
+    folder = f"{output}/requote_alerts"
+    current = StoredTable(spark, f"{folder}/current", key=PROSPECT_KEY)
+    tallies = StoredTable(spark, f"{folder}/tallies", key=PROSPECT_KEY)
 
     def apply(quotes: DataFrame, batch: str) -> None:
-        touched = _quote_tallies(quotes, many_quotes + 1)
-        if tallies.exists():
-            touched = summarize(
-                touched.unionByName(tallies.read().join(touched, key, "left_semi")),
-                key,
-                quotes="sum(quotes)",
-                last_at="max(last_at)",
-                bound="bool_or(bound)",
-                earliest=f"slice(sort_array(flatten(collect_list(earliest))), 1, {many_quotes + 1})",
-            )
-        touched = materialize(touched)
-        alerts = project(
-            touched.where(f"quotes > {many_quotes}"),
-            *key,
-            "quotes",
-            first_at="earliest[0]",
-            alert_at=f"earliest[{many_quotes}]",
-            last_at="last_at",
-            bound="bound",
-        )
-        current.upsert(alerts, batch)
+        touched = materialize(increments.quote_tallies(quotes, _so_far(tallies), many_quotes + 1))
+        current.upsert(increments.requote_alerts(touched, many_quotes), batch)
         tallies.upsert(touched, batch)
 
-    feed = arriving(spark, data_dir, "submissions", pace)
-    identified = feed.where(all_present([*key, "submission_created_at"]))
-    run_stream(identified.select(*key, "submission_created_at", "period_status"), folder, apply, pace)
+    needed = [*PROSPECT_KEY, "submission_created_at"]
+    feed = arriving(spark, data_dir, "submissions", pace).dropna(subset=needed)
+    run_batches(feed.select(*needed, "period_status"), apply, folder, pace)
     return current.read()
 
 
@@ -88,60 +69,40 @@ def screen_claims(
     """
     folder = f"{output}/claim_alerts"
     current = StoredTable(spark, f"{folder}/current")
-    policies = materialize(
-        watched_policies(
-            read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "pricing_watch")
-        )
-    )
+    watch_list = read_table(spark, data_dir, "pricing_watch")
+    policies = materialize(watched_policies(read_table(spark, data_dir, "submissions"), watch_list))
 
     def apply(claims: DataFrame, batch: str) -> None:
         alerts = claims_to_review(claims_with_policy(claims, policies), rules)
         current.append(alerts.select("claim_id", "policy_id", "loss_date", *REVIEW_NOTES), batch)
 
-    run_stream(arriving(spark, data_dir, "claims", pace).drop("circumstances"), folder, apply, pace)
+    feed = arriving(spark, data_dir, "claims", pace).where(IS_OPEN)
+    run_batches(feed.drop("circumstances"), apply, folder, pace)
     return current.read()
 
 
 def track_written_premium(
     spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the count and premium of current invoice versions per binding month.
-
-    A correction takes the earlier version out of its month and adds itself to its own.
-    """
+    """Keep the count and premium of current invoice versions per binding month."""
     folder = f"{output}/written_premium"
     current = StoredTable(spark, f"{folder}/current")
     versions = StoredTable(spark, f"{folder}/invoices", key=["invoice_id"])
     order = ("update_time", PREMIUM, "policy_period_bound_date")
 
-    def movements(rows: DataFrame, sign: int) -> DataFrame:
-        return project(
-            rows,
-            accounting_period=month_label("policy_period_bound_date"),
-            invoice_count=f"{sign}L",
-            written_premium=f"{sign} * {PREMIUM}",
-        )
-
     def apply(invoices: DataFrame, batch: str) -> None:
-        known = versions.read() if versions.exists() else None
-        changes = materialize(invoice_changes(invoices, known, order))
-        replaced = changes.where("previous IS NOT NULL").select("previous.*")
-        moved = movements(changes, 1).union(movements(replaced, -1))
-        totals = summarize(
-            moved.union(current.read()) if current.exists() else moved,
-            ["accounting_period"],
-            invoice_count="sum(invoice_count)",
-            written_premium="cast(coalesce(sum(written_premium), 0) AS decimal(28, 2))",
-        )
-        current.replace(totals.where("invoice_count > 0"), batch)
+        changes = materialize(invoice_changes(invoices, _so_far(versions), order))
+        current.replace(increments.written_premium(changes, _so_far(current)), batch)
         versions.upsert(changes.drop("previous"), batch)
 
     feed = arriving(spark, data_dir, "invoices", pace)
-    run_stream(feed.select("invoice_id", *order), folder, apply, pace)
+    run_batches(feed.select("invoice_id", *order), apply, folder, pace)
     return current.read()
 
 
-def match_signatures(spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def match_signatures(
+    spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the bound submissions whose holder has completed a signature, whichever came first.
 
     Signatures are reduced to one per address before the join. A join of the two streams would
@@ -153,50 +114,25 @@ def match_signatures(spark: SparkSession, data_dir: str, output: str, pace: Pace
     policies = StoredTable(spark, f"{folder}/policies")
 
     def apply(events: DataFrame, batch: str) -> None:
-        bound = events.where("job_number IS NOT NULL").drop("sent_at")
-        signed = summarize(events.where("job_number IS NULL"), email, first_sent_at="min(sent_at)")
-        if signers.exists():
-            signed = _earlier_signatures(signed, signers.read())
-        signed = materialize(signed)
-        matches = lookup(bound.union(policies.read()) if policies.exists() else bound, signed, email, "inner")
-        if signers.exists():
-            unchanged = lookup(bound, signed, email, "left_anti")
-            matches = matches.union(lookup(unchanged, signers.read(), email, "inner"))
+        bound, known = events.where("job_number IS NOT NULL").drop("sent_at"), _so_far(signers)
+        signed = materialize(increments.new_signers(events.where("job_number IS NULL"), known))
+        all_bound = bound.union(policies.read()) if policies.exists() else bound
+        matches = lookup(all_bound, signed, email, "inner")
+        if known is not None:
+            others = lookup(bound, signed, email, "left_anti")
+            matches = matches.union(lookup(others, known, email, "inner"))
         current.upsert(matches, batch)
         signers.upsert(signed, batch)
         policies.append(bound, batch)
 
     submissions = arriving(spark, data_dir, "submissions", pace).where(IS_BOUND)
     signatures = arriving(spark, data_dir, "signatures", pace).where(IS_COMPLETED)
-    both = submissions.select("job_number", "policy_number", *email).unionByName(
-        project(signatures, "sent_at", ph_email="recipient_email"), allowMissingColumns=True
+    both = submissions.select("job_number", "policy_number", "ph_email").unionByName(
+        signatures.selectExpr("recipient_email AS ph_email", "sent_at"), allowMissingColumns=True
     )
-    run_stream(both.where(all_present(email)), folder, apply, pace)
+    run_batches(both.dropna(subset=email), apply, folder, pace)
     return current.read()
 
 
-def _quote_tallies(quotes: DataFrame, keep: int) -> DataFrame:
-    """Per prospect: the number of quotes, the last time, any binding and the `keep` earliest times."""
-    counts = summarize(
-        quotes,
-        PROSPECT_KEY,
-        quotes="count(*)",
-        last_at="max(submission_created_at)",
-        bound=f"count_if({IS_BOUND}) > 0",
-    )
-    # Spark applies the limit in every task before the shuffle, so a robot's quotes aren't gathered.
-    place = F.row_number().over(Window.partitionBy(*PROSPECT_KEY).orderBy("submission_created_at"))
-    firsts = quotes.withColumn("place", place).where(f"place <= {keep}")
-    times = summarize(firsts, PROSPECT_KEY, earliest="sort_array(collect_list(submission_created_at))")
-    return counts.join(times, list(PROSPECT_KEY))
-
-
-def _earlier_signatures(signed: DataFrame, signers: DataFrame) -> DataFrame:
-    """The addresses that are new, or now have an earlier signature than the stored one."""
-    stored = signers.join(signed, "ph_email", "left_semi")
-    known = project(stored, "ph_email", known="true", known_at="first_sent_at")
-    return (
-        signed.join(known, "ph_email", "left")
-        .where("known IS NULL OR least(first_sent_at, known_at) IS DISTINCT FROM known_at")
-        .drop("known", "known_at")
-    )
+def _so_far(table: StoredTable) -> DataFrame | None:
+    return table.read() if table.exists() else None

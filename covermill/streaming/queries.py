@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.operators.reshape import decimals_as_doubles
-from covermill.sources.workspace import scratch_folder
 from covermill.streaming import jobs
+from covermill.workspace import scratch_folder
 
 
 def stream_daily_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

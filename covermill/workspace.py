@@ -38,3 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """`materialize` for large tables: as Parquet they are far smaller and can be read by column."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

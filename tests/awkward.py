@@ -174,7 +174,7 @@ def _invoice(dice: _Dice) -> Record:
     starts = ["2022-12-31", "2022-11-15", "2023-01-01", "2023-03-01", "2023-06-30", "2024-01-02"]
     start = dice.choice(starts)
     return {
-        "invoice_id": dice.key(range(300)),
+        "invoice_id": dice.key(range(300)) or 0,
         "policy_number": dice.key(_POLICIES),
         "invoice_number": dice.key([f"I{number}" for number in range(12)]),
         "policy_period_id": dice.key(range(5, 120)),
@@ -227,7 +227,7 @@ def _signature(dice: _Dice) -> Record:
 def _offer(dice: _Dice, number: int) -> Record:
     return {
         "custom_offer_id": number * 7919 % 1009,
-        "custom_qr_id": dice.key(range(90)),
+        "custom_qr_id": dice.key(range(90)) or 0,
         "requested_at": dice.time("2023-03-01", [-1, 0]),
         "assureur": dice.one(["Assureur 10", "Assureur 46", "Assureur 1", "assureur 10", ""]),
         "position_vue": dice.one([1, 2, 3, 4, 5, 5, 6]),

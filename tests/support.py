@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from covermill.sources.schemas import TABLES, ddl
+from covermill.schemas import TABLES, ddl
 
 Record = Mapping[str, Any]
 
