@@ -8,23 +8,65 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-AREAS = (
-    "covermill.plans.accounting",
-    "covermill.plans.claims",
-    "covermill.plans.documents",
-    "covermill.plans.quotes",
-    "covermill.plans.funnel",
-    "covermill.plans.market",
-    "covermill.plans.matching",
-    "covermill.plans.models",
-    "covermill.plans.pricing",
-    "covermill.streaming",
-)
+# Each business area, with the functions of its `jobs` module that are entry points.
+AREAS = {
+    "plans.accounting": ("close_accounts", "build_ledger", "refresh_ledger", "merge_invoices"),
+    "plans.claims": ("review_claims",),
+    "plans.documents": ("check_documents",),
+    "plans.quotes": (
+        "snapshot_submissions",
+        "build_quotation_base",
+        "extract_submissions",
+        "load_vehicle_catalog",
+        "build_watchlist",
+    ),
+    "plans.funnel": (
+        "daily_funnel",
+        "detailed_funnel",
+        "decline_reasons",
+        "called_funnel",
+        "backfill_funnel",
+        "compare_footprint",
+        "compare_mix",
+        "production_report",
+        "conversion_by_factor",
+    ),
+    "plans.market": (
+        "load_market_offers",
+        "load_priced_quotes",
+        "position_market",
+        "compare_with_benchmark",
+    ),
+    "plans.matching": ("list_categories", "enrich_quotes", "export_market_table"),
+    "plans.models": (
+        "fit_lag_model",
+        "export_footprint_table",
+        "train_footprint_model",
+        "train_top5_model",
+    ),
+    "plans.pricing": ("price_table",),
+    "streaming": (
+        "track_footprint",
+        "alert_on_requotes",
+        "screen_claims",
+        "track_written_premium",
+        "match_signatures",
+    ),
+}
+
+
+def named_jobs() -> dict[str, Callable[..., object]]:
+    """The jobs that publish something. All take the session first, and an `output` folder."""
+    return {
+        name: getattr(import_module(f"covermill.{area}.jobs"), name)
+        for area, names in AREAS.items()
+        for name in names
+    }
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each area's `queries` module. All take `(spark, data_dir)`."""
-    modules = [import_module(f"{area}.queries") for area in AREAS]
+    modules = [import_module(f"covermill.{area}.queries") for area in AREAS]
     return {
         name: member
         for module in modules

@@ -57,7 +57,7 @@ def cut_regions(points: np.ndarray, size: int) -> tuple[Cut | int, list[np.ndarr
     regions: list[np.ndarray] = []
 
     def cut(rows: np.ndarray) -> Cut | int:
-        if len(rows) > size:
+        if len(rows) > size and points.shape[1]:
             normal, offset = _best_plane(points[rows[:: 1 + len(rows) // _CUT_SAMPLE]])
             above = points[rows] @ normal > offset
             if 0 < above.sum() < len(rows):

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Iterator
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.operators.pricing import CHUNK_SIZE, Tariff, batch_price, json_payloads
 from covermill.plans.reporting import log_summary, logger
-from covermill.sources.stored import StoredTable, write_report_set, write_table
+from covermill.sources.stored import StoredTable, write_report_set
 from covermill.sources.tables import read_table
-from covermill.workspace import scratch_folder
+from covermill.workspace import stage
 
 _IDENTIFIERS = ("request_id", "id_client", "package_name")
 
@@ -59,7 +59,7 @@ def price_requests(
 
     for wave in _waves(pending, save_every or callers * _REQUESTS_PER_CALLER):
         saved.append(batch_price(wave.repartition(callers, "request_id"), tariff, chunk_size))
-        time.sleep(pause)
+        sleep(pause)
 
     results = saved.read()
     write_report_set(results, f"{output}/prices", ["package_name"])
@@ -73,8 +73,7 @@ def _waves(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     queue = pending.withColumn("wave", F.pmod(F.hash("request_id"), F.lit(waves)))
     if waves > 1:
         # Stored by wave, so that each wave reads its own requests and not the whole table.
-        folder = scratch_folder(pending.sparkSession, "pricing-queue")
-        queue = write_table(queue.hint("rebalance", "wave"), folder, ["wave"])
+        queue = stage(queue.hint("rebalance", "wave"), "wave")
     for wave in range(waves):
         logger.info("Pricing wave %d of %d", wave + 1, waves)
         yield queue.where(F.col("wave") == wave).drop("wave")

@@ -49,7 +49,7 @@ def read_delimited(
 
     options = {**DIALECT, "sep": sep, "multiLine": multiline, "mode": "FAILFAST"}
     patterns = [escape_glob(path) for path in listed]
-    header = _header(spark, patterns, options) or list(schema)
+    header = _header(spark, patterns, sep) or list(schema)
     require_columns(header, schema, f"The header of {listed[0]}")
 
     parsed = {
@@ -68,7 +68,7 @@ def write_csv(rows: DataFrame, path: str, sep: str = ",", partition_by: Sequence
     rows.write.options(**options).partitionBy(*partition_by).csv(path)
 
 
-def _header(spark: SparkSession, paths: list[str], options: dict[str, object]) -> list[str]:
+def _header(spark: SparkSession, paths: list[str], sep: str) -> list[str]:
     """The names on the first line. Spark calls an unnamed column `_c` plus its position."""
-    names = spark.read.options(**options).csv(paths).columns
+    names = spark.read.options(**DIALECT, sep=sep).csv(paths).columns
     return ["" if name == f"_c{position}" else name for position, name in enumerate(names)]

@@ -18,8 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 

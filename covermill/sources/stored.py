@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 from covermill.functions.columns import quoted
 from covermill.operators.joins import lookup
 from covermill.operators.reshape import literal_rows
-from covermill.schemas import Schema, ddl
+from covermill.schemas import ddl
 from covermill.sources.delimited import DIALECT, write_csv
 from covermill.sources.files import escape_glob
 from covermill.sources.versions import VERSION_COLUMN, Manifest, Versions
 
-# Updates by key are written beside the table and folded into it once there are this many.
-MAX_UPDATE_FOLDERS = 16
+# Updates by key are written beside the table and folded into it beyond this many folders.
+MAX_FOLDERS = 16
 
 
 class StoredTable:
     """Parquet or CSV files under one path. Each write takes effect whole or not at all.
 
     A write that names a `batch` already applied does nothing, which makes restarts and replayed
-    micro-batches harmless. `key` is needed to `upsert` and to read a table that was upserted.
+    micro-batches harmless. The options describe writes; a reader needs only the path.
     """
 
     def __init__(
@@ -61,20 +61,24 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them whatever is written afterwards."""
         manifest = self.versions.current()
-        folders, schema = manifest.folders, manifest.schema
-        scan = self._scan_updated if self._key and len(folders) > 1 else self._scan
-        return scan(folders, schema).selectExpr(*map(quoted, schema))
+        if manifest.key and len(manifest.folders) > 1:
+            rows = self._scan_updated(manifest)
+        else:
+            rows = self._scan(manifest, manifest.folders)
+        return rows.selectExpr(*map(quoted, manifest.schema))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
         """Make `rows` the whole content."""
         if not self.has(batch):
-            self._add(rows, [], batch)
+            folder = self._write(rows)
+            self._publish(rows, folder, [folder], batch)
         return self
 
     def append(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
         """Add `rows` to the content."""
         if not self.has(batch):
-            self._add(rows, self._folders(), batch)
+            folder = self._write(rows)
+            self._publish(rows, folder, [*self._folders(), folder], batch)
         return self
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
@@ -82,7 +86,7 @@ class StoredTable:
         if not self._key:
             raise ValueError("An upsert needs the table's key")
         self.append(rows, batch)
-        if len(self._folders()) > MAX_UPDATE_FOLDERS:
+        if len(self._folders()) > MAX_FOLDERS:
             self.replace(self.read())
         return self
 
@@ -95,17 +99,12 @@ class StoredTable:
         written = self.versions.root.names(f"{folder}/{self._partition_by[0]}=*")
         replaced = {str(value) for value in values} | set(map(_partition_value, written))
         kept = [old for old in self._folders() if _partition_value(old) not in replaced]
-        folders = kept + [f"{folder}/{partition}" for partition in written]
-        self.versions.publish(folder, Manifest(folders, dict(rows.dtypes)))
+        self._publish(rows, folder, kept + [f"{folder}/{partition}" for partition in written])
         return self
 
     def _folders(self) -> list[str]:
         return self.versions.current().folders if self.exists() else []
 
-    def _add(self, rows: DataFrame, kept: list[str], batch: str | None) -> None:
-        folder = self._write(rows)
-        self.versions.publish(folder, Manifest([*kept, folder], dict(rows.dtypes), batch))
-
     def _write(self, rows: DataFrame) -> str:
         folder = self.versions.next_folder()
         if self._csv:
@@ -114,23 +113,30 @@ class StoredTable:
             rows.write.partitionBy(*self._partition_by).parquet(self.versions.path(folder))
         return folder
 
-    def _scan(self, folders: list[str], schema: Schema) -> DataFrame:
-        columns = ddl({**schema, VERSION_COLUMN: "int"})
+    def _publish(
+        self, rows: DataFrame, written: str, folders: list[str], batch: str | None = None
+    ) -> None:
+        manifest = Manifest(folders, dict(rows.dtypes), self._key, self._csv, batch)
+        self.versions.publish(written, manifest)
+
+    def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
+        columns = ddl({**manifest.schema, VERSION_COLUMN: "int"})
         if not folders:
             return literal_rows(self._spark, [], columns)
         reader = self._spark.read.schema(columns).option("basePath", self.versions.root.path)
         paths = [escape_glob(self.versions.path(folder)) for folder in folders]
-        if self._csv:
+        if manifest.csv:
             return reader.options(**DIALECT, multiLine=True).csv(paths)
         return reader.parquet(*paths)
 
-    def _scan_updated(self, folders: list[str], schema: Schema) -> DataFrame:
+    def _scan_updated(self, manifest: Manifest) -> DataFrame:
         """Each key's rows from the last folder that has the key."""
-        base, updates = self._scan(folders[:1], schema), self._scan(folders[1:], schema)
-        newest = updates.groupBy(*self._key).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
-        untouched = lookup(base, newest.select(*self._key), self._key, "left_anti")
-        if len(folders) > 2:
-            updates = lookup(updates, newest, [*self._key, VERSION_COLUMN], "left_semi")
+        key, (first, *later) = manifest.key, manifest.folders
+        base, updates = self._scan(manifest, [first]), self._scan(manifest, later)
+        newest = updates.groupBy(*key).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+        untouched = lookup(base, newest.select(*key), key, "left_anti", match_nulls=True)
+        if len(later) > 1:
+            updates = lookup(updates, newest, newest.columns, "left_semi", match_nulls=True)
         return untouched.unionByName(updates)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from covermill.errors import MissingInputError
 from covermill.functions.columns import quoted
 from covermill.schemas import TABLES, Schema, require_columns
 from covermill.sources.files import Folder, escape_glob
@@ -38,7 +39,9 @@ def read_table(
     would fill a missing column with nulls and say nothing.
     """
     path = f"{data_dir}/{name}.parquet"
-    rows = conform(spark.read.parquet(path), TABLES[name], path)
+    if not Folder(spark, path).exists():
+        raise MissingInputError(f"Input table not found: {path}")
+    rows = conform(spark.read.parquet(escape_glob(path)), TABLES[name], path)
     if where is not None:
         rows = rows.where(where)
     return rows if columns is None else rows.select(*columns)

@@ -28,10 +28,12 @@ _MANIFESTS = "_manifests"
 
 @dataclass(frozen=True)
 class Manifest:
-    """What an output consists of: folders relative to its root, oldest first, and their columns."""
+    """An output's folders, relative to its root and oldest first, and how to read them."""
 
     folders: list[str]
     schema: dict[str, str] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    csv: bool = False
     batch: str | None = None
 
 

@@ -40,9 +40,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """`materialize` for large tables: as Parquet they are far smaller and can be read by column."""
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """`materialize` for large tables: as Parquet they are far smaller and can be read in part."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

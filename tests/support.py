@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from covermill.schemas import TABLES, ddl
+from covermill.sources.stored import StoredTable
+from covermill.sources.versions import Versions
 
 Record = Mapping[str, Any]
 
@@ -99,6 +104,33 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
     assert len(found) == len(wanted)
 
 
+def published(spark: SparkSession, path: Path) -> list[dict[str, str]]:
+    """A job's current CSV output as another program reads it, with its folder names as columns."""
+    records = []
+    for folder in map(Path, StoredTable(spark, str(path)).paths()):
+        for file in sorted(folder.rglob("*.csv")):
+            labels = dict(part.split("=") for part in file.relative_to(folder).parts[:-1])
+            with file.open(encoding="utf-8", newline="") as text:
+                records += [{**labels, **record} for record in csv.DictReader(text)]
+    return records
+
+
+@contextmanager
+def stopping_at_write(number: int) -> Iterator[None]:
+    """Expect a job to die once the files of its nth write exist, before they are published."""
+    publish, writes = Versions.publish, count(1)
+
+    def publish_or_stop(*arguments: Any) -> None:
+        if next(writes) == number:
+            raise OSError("stopped by the test")
+        publish(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Versions, "publish", publish_or_stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after running it, with what adaptive execution decided."""
     result.collect()
