@@ -40,6 +40,7 @@ AREAS = {
     "plans.matching": ("list_categories", "enrich_quotes", "export_market_table"),
     "plans.models": (
         "fit_lag_model",
+        "score_pending_quotes",
         "export_footprint_table",
         "train_footprint_model",
         "train_top5_model",

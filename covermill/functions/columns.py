@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -17,7 +18,15 @@ def as_column(expression: Expression) -> Column:
 
 def aliased(expressions: Mapping[str, Expression]) -> list[Column]:
     """The expressions under their names, for `select` and `agg`."""
-    return [as_column(value).alias(name) for name, value in expressions.items()]
+    return [
+        F.expr(f"{value} AS {quoted(name)}") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
+    ]
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map as one literal. `F.lit` would call the JVM several times per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def quoted(name: str) -> str:

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions.columns import Expression, as_column
+from covermill.functions.columns import Expression, as_column, constant, quoted
 
 
 def holds(condition: Expression) -> Column:
     """The condition, false where it is unknown, so that it can be negated and counted safely."""
-    return F.coalesce(as_column(condition), F.lit(False))
+    return F.equal_null(as_column(condition), F.lit(True))
 
 
 def add_flags(rows: DataFrame, conditions: Mapping[str, Expression]) -> DataFrame:
@@ -48,9 +48,15 @@ def all_matches(conditions: Mapping[str, Expression]) -> Column:
     return F.array_compact(F.array(*names))
 
 
-def recode(column: Column | str, mapping: Mapping[Any, Any], default: Any = None) -> Column:
-    """Translate a column through a short dictionary; other values and null give `default`."""
-    if not mapping:
-        return F.lit(default)
-    table = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
-    return F.coalesce(F.try_element_at(table, column), F.lit(default))
+def pack_flags(flags: Sequence[str]) -> Column:
+    """Up to 63 flags as the bits of one number, which is cheap to group and shuffle."""
+    if len(flags) > 63:
+        raise ValueError(f"At most 63 different flags can be used together, not {len(flags)}")
+    bits = (f"shiftleft(bigint({quoted(flag)} IS TRUE), {bit})" for bit, flag in enumerate(flags))
+    return F.expr(" | ".join(bits) or "0L")
+
+
+def recode(column: Column | str, mapping: Mapping[str, float], data_type: str) -> Column:
+    """Turn a text into a number through a short dictionary; other texts and null give 0."""
+    table = constant(dict(mapping), f"map<string, {data_type}>")
+    return F.coalesce(F.try_element_at(table, column), F.lit(0))

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from covermill.functions.columns import Expression, as_column
+from covermill.functions.columns import Expression, aliased, as_column, quoted
 
 # An optional minus, digits, and at most one decimal point or comma followed by digits.
 _DECIMAL_TEXT = r"\A-?[0-9]+([.,][0-9]+)?\z"
@@ -27,7 +27,9 @@ def total(amount: Expression, where: Expression | None = None) -> Column:
 
 def totals(names: Iterable[str], where: Expression | None = None) -> list[Column]:
     """Aggregates: the `total` of each column, under its own name."""
-    return [total(name, where).alias(name) for name in names]
+    if where is None:
+        return aliased({name: f"coalesce(sum({quoted(name)}), 0)" for name in names})
+    return aliased({name: total(quoted(name), where) for name in names})
 
 
 def ratio(numerator: Expression, denominator: Expression) -> Column:

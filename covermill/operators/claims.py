@@ -107,6 +107,7 @@ def unreported_claims(claims: DataFrame, as_of: date) -> DataFrame:
         total("claim_count", "step < age_months AND delay_months <= step + 1"),
         total("claim_count", "step < age_months AND delay_months <= step"),
     )
+    # The window runs over one row per step.
     factors = (
         steps.groupBy("step")
         .agg(F.coalesce(growth, F.lit(1.0)).alias("growth"))

@@ -53,7 +53,8 @@ def stack_sources(submissions: DataFrame, offers: DataFrame, year: int = MARKET_
         return rows.select(*aliased({**identity, **ages, **amounts, **categories}))
 
     quotes = described(history_counts(submissions), 0, row_id="job_number", quote_day=QUOTE_DAY)
-    requests = described(market_requests(offers), 1, row_id=REQUEST)
+    answers = [column for _, column in {**_AGES, **_AMOUNTS, **_CATEGORIES}.values()]
+    requests = described(market_requests(offers, answers), 1, row_id=REQUEST)
     return stack_tables({"quote": quotes, "market": requests}, "origin")
 
 

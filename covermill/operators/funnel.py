@@ -6,16 +6,17 @@ of a report, and the rows still add up to the total.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions.columns import Expression
-from covermill.functions.conditions import all_matches, any_of
-from covermill.functions.numbers import ratio, share, sum_present, total, totals
+from covermill.functions.columns import Expression, constant
+from covermill.functions.conditions import pack_flags
+from covermill.functions.numbers import ratio, share, total, totals
 from covermill.operators.prospects import cell_weights, link_prospects
 from covermill.operators.quotes import funnel_flags, known_on
 from covermill.operators.reshape import also_under, literal_rows, melt_measures
@@ -38,8 +39,14 @@ FUNNEL_MEASURES: Mapping[str, Expression] = {
     "policies": "bound_quotes",
 }
 
-# A report's flags travel as the bits of one number.
-_MAX_FLAGS = 63
+
+class ReportRow(NamedTuple):
+    """A row holds the quotes with `every` flag of one list, `some` of one and `none` of one."""
+
+    title: str
+    every: Sequence[str] = ()
+    some: Sequence[str] = ()
+    none: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -53,23 +60,18 @@ class FlagGroup:
         """The flag columns that the group reads, in the order of its rows."""
         return [self.within, *self.flags] if self.within else list(self.flags)
 
-    def titles(self) -> list[str]:
-        """The titles of the group's rows."""
-        return [ANY_TITLE, *(flag.replace("_", " ") for flag in self.columns()), NONE_TITLE]
-
-    def conditions(self) -> list[Column]:
-        """For each of the `titles`, the condition for belonging to that row."""
-        tests = [F.col(flag) for flag in self.columns()]
-        if self.within:
-            tests = [tests[0] & test for test in tests]
-        some = any_of(tests[:1] if self.within else tests)
-        return [some, *tests, ~some]
+    def rows(self, number: int) -> Iterator[ReportRow]:
+        """The rows of the group, under its number in the report."""
+        scope = (self.within,) if self.within else ()
+        yield ReportRow(f"{number}. {ANY_TITLE}", some=scope or self.flags)
+        for flag in self.columns():
+            yield ReportRow(f"{number}. {flag.replace('_', ' ')}", every=(*scope, flag))
+        yield ReportRow(f"{number}. {NONE_TITLE}", none=scope or self.flags)
 
 
-def report_titles(groups: Sequence[FlagGroup]) -> list[str]:
-    """The rows of a flag report in reading order: the total, then each group's under its number."""
-    numbered = (f"{n}. {title}" for n, group in enumerate(groups) for title in group.titles())
-    return [TOTAL, *numbered]
+def report_rows(groups: Sequence[FlagGroup]) -> list[ReportRow]:
+    """The rows of a flag report in reading order: the total, then each group's."""
+    return [ReportRow(TOTAL), *(row for n, group in enumerate(groups) for row in group.rows(n))]
 
 
 def recency_bucket(quotes: DataFrame, as_of: date) -> DataFrame:
@@ -124,21 +126,9 @@ def flag_funnel_report(
     only those few sums are copied to their rows: one pass, however long the report is.
     """
     flags = list(dict.fromkeys(flag for group in groups for flag in group.columns()))
-    if len(flags) > _MAX_FLAGS:
-        raise ValueError(f"A report can use {_MAX_FLAGS} different flags; split this one in two")
-    bits = sum_present(F.when(F.col(flag), F.lit(1 << bit)) for bit, flag in enumerate(flags))
-    combinations = funnel_totals(
-        quotes.withColumn("_bits", bits), ["channel", axis, "_bits"], measures, amounts
-    )
-    conditions = [F.lit(True), *(test for group in groups for test in group.conditions())]
-    titles = all_matches(dict(zip(report_titles(groups), conditions, strict=True)))
-    # The sums wait in a struct, because a flag may have the name of a measure.
-    copied = combinations.select(
-        "channel",
-        axis,
-        F.struct(*measures, *amounts).alias("_sums"),
-        *(F.getbit("_bits", F.lit(n)).cast("boolean").alias(flag) for n, flag in enumerate(flags)),
-    ).select("channel", axis, "_sums.*", F.explode(titles).alias("title"))
+    packed = quotes.withColumn("_flags", pack_flags(flags))
+    combinations = funnel_totals(packed, ["channel", axis, "_flags"], measures, amounts)
+    copied = _with_titles(combinations, report_rows(groups), flags)
     with_totals = also_under(also_under(copied, "channel", "total"), axis, TOTAL)
     return with_totals.groupBy("channel", "title", axis).agg(*totals([*measures, *amounts]))
 
@@ -200,6 +190,24 @@ def daily_footprint(submissions: DataFrame) -> DataFrame:
     )
 
 
+def _with_titles(sums: DataFrame, rows: Sequence[ReportRow], flags: Sequence[str]) -> DataFrame:
+    """Repeat the sums of each combination of packed `_flags` for every row that it belongs to."""
+
+    def mask(listed: Sequence[str]) -> int:
+        return sum(1 << bit for bit, flag in enumerate(flags) if flag in listed)
+
+    masks = constant(
+        [
+            {"title": title, "every": mask(every), "some": mask(some), "none": mask(none)}
+            for title, every, some, none in rows
+        ],
+        "array<struct<title:string,every:bigint,some:bigint,none:bigint>>",
+    )
+    return sums.select("*", F.inline(masks)).where(
+        "_flags & every = every AND (some = 0 OR _flags & some != 0) AND _flags & none = 0"
+    )
+
+
 def _bucket(day: str, report_date: Column) -> Column:
     age = F.datediff(report_date, day)
     return F.when(age == 0, DAY).when(age < _WEEK_DAYS, WEEK).otherwise(OLDER)

@@ -36,9 +36,9 @@ def identity_clusters(quotes: DataFrame) -> DataFrame:
     )
     links = lookup(held, shared.where("root < highest"), ["kind", "value"], "inner")
     roots = connected_components(links.select("node", "root"))
-    clustered = lookup(members, roots, ["node"]).withColumn("cluster_id", F.coalesce("root", "node"))
+    rooted = lookup(members, roots, ["node"])
     return attach_totals(
-        clustered,
+        rooted.withColumn("cluster_id", F.coalesce("root", "node")),
         ["cluster_id"],
         F.count("*").alias("cluster_quotes"),
         F.bool_or("bound").alias("cluster_bound"),
@@ -52,8 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014): the links never grow in number, and the passes
     grow only with the logarithm of a chain's length. Each pass ends in a reliable checkpoint.
     """
-    pairs = links.toDF("a", "b").where("a != b")
-    edges = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    pairs = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    edges = materialize(pairs.where("node != root").distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges

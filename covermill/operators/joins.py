@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.errors import SchemaError
+from covermill.functions.columns import quoted
 from covermill.functions.conditions import holds
 
 Keys = Sequence[str] | Mapping[str, str]
@@ -32,9 +33,9 @@ def lookup(
     hidden = {theirs: f"_table_key_{place}" for place, theirs in enumerate(names.values())}
     left = rows.withColumn("_row_hash", F.xxhash64(*names))
     right = table.withColumn("_table_hash", F.xxhash64(*hidden)).withColumnsRenamed(hidden)
-    pairs = [(F.col(ours), F.col(hidden[theirs])) for ours, theirs in names.items()]
-    matches = [ours.eqNullSafe(theirs) if match_nulls else ours == theirs for ours, theirs in pairs]
-    joined = left.join(right, [F.expr("_row_hash = _table_hash"), *matches], how)
+    equals = "<=>" if match_nulls else "="
+    matches = [f"{quoted(ours)} {equals} {hidden[theirs]}" for ours, theirs in names.items()]
+    joined = left.join(right, F.expr(" AND ".join(["_row_hash = _table_hash", *matches])), how)
     return joined.drop("_row_hash", "_table_hash", *hidden.values())
 
 

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.functions.columns import constant
 from covermill.operators.prospects import prospect_summary
 from covermill.operators.reshape import literal_rows
 
@@ -96,7 +97,7 @@ def pending_conversion(quotes: DataFrame, model: LagModel, as_of: date) -> DataF
     expected, chance = F.lit(None).cast("double"), F.lit(0.0)
     if model.intercept is not None:
         means = [model.expected_days(*flags) for flags in product((False, True), repeat=2)]
-        tails = F.array(*(F.lit(poisson_tail(mean)) for mean in means))
+        tails = constant([poisson_tail(mean).tolist() for mean in means], "array<array<double>>")
         case = F.expr("2 * int(not_yet_bought) + int(anonymous)")
         expected = F.get(F.lit(means), case)
         chance = (

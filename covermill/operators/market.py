@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from covermill.functions.columns import aliased
 from covermill.functions.conditions import first_match
 from covermill.functions.numbers import parse_decimal, sum_present
-from covermill.operators.ordering import first_by, first_values, nulls_last
+from covermill.operators.ordering import first_by, nulls_last
 from covermill.schemas import PRICED_QUOTES
 
 REQUEST = "custom_qr_id"
@@ -33,12 +33,15 @@ STANDARD = "3. Standard"
 NO_HISTORY = "4. Sans Antécédent"
 
 # What a visitor declares about the risk, repeated on each offer.
-RISK_ANSWERS = (
+_SEGMENTING_ANSWERS = (
     "annee_naissance",
     "annee_permis",
-    "annee_vehicule",
     "auto_pri_his_bonus_taux",
     "auto_pri_his_assur_anteced",
+)
+RISK_ANSWERS = (
+    *_SEGMENTING_ANSWERS,
+    "annee_vehicule",
     "nb_sinistres",
     "km_annuel",
     "usage_vehicule",
@@ -68,10 +71,10 @@ def marketing_segment(offers: DataFrame, year: int = MARKET_YEAR) -> DataFrame:
     return offers.withColumn("segment", F.when(F.col("auto_pri_his_bonus_taux") <= 100, segment))
 
 
-def market_requests(offers: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per request: the cover, median and answers of its first offer, and any aggregates."""
-    answers = first_values(["couverture_demandee", "mediane", *RISK_ANSWERS], "custom_offer_id")
-    return offers.groupBy(REQUEST).agg(*answers, *aggregates)
+def market_requests(offers: DataFrame, answers: Iterable[str], *aggregates: Column) -> DataFrame:
+    """One row per request: the listed columns of its first offer, and any aggregates."""
+    first = F.min_by(F.struct(*dict.fromkeys(answers)), "custom_offer_id").alias("first")
+    return offers.groupBy(REQUEST).agg(first, *aggregates).select("*", "first.*").drop("first")
 
 
 def rank_prices(ranks: Iterable[int]) -> dict[str, Column]:
@@ -91,17 +94,21 @@ def request_summary(
     ranks: Sequence[int] = (1, 3, 5),
     insurers: Sequence[str] = BENCHMARK_INSURERS,
     year: int = MARKET_YEAR,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per request: its cover, segment and answers, prices by rank, and the benchmark's.
+    """One row per request: its cover and segment, prices by rank, and the benchmark's offer.
 
-    `offer_count` is the number of distinct offers, which the site never counts beyond ten.
+    The request's answers, and any in `carry`, are those of its first offer. `offer_count` is the
+    number of distinct offers, which the site never counts beyond ten.
     """
     prices, benchmark = rank_prices(ranks), best_benchmark_offer(insurers)
     # This sketch keeps the 64-bit hashes of up to 16 offers, so it is exact as far as the site
     # counts. A distinct count would shuffle every offer instead of one row per request.
     distinct_offers = F.theta_sketch_estimate(F.theta_sketch_agg("custom_offer_id", 4))
     requests = market_requests(
-        offers, *aliased({**prices, "benchmark": benchmark, "offers": distinct_offers})
+        offers,
+        ["couverture_demandee", "mediane", *_SEGMENTING_ANSWERS, *carry],
+        *aliased({**prices, "benchmark": benchmark, "offers": distinct_offers}),
     )
     return marketing_segment(requests, year).select(
         REQUEST,
@@ -113,7 +120,7 @@ def request_summary(
         F.col("benchmark.position_vue").alias("benchmark_rank"),
         F.col("benchmark.prix").alias("benchmark_price"),
         F.least("offers", F.lit(_COUNTED)).cast("int").alias("offer_count"),
-        *RISK_ANSWERS,
+        *carry,
     )
 
 
@@ -129,12 +136,11 @@ def inferred_offer_count(offers: DataFrame) -> DataFrame:
     ranks = range(1, _LISTED + 1)
     prices = rank_prices(ranks)
     listed = F.least(F.greatest(F.max("position_vue"), F.lit(1)), F.lit(_LISTED))
+    facts = {**prices, "listed_offers": listed, "custom_offer_id": F.min("custom_offer_id")}
     displays = (
         offers.withColumn("prix", F.expr("if(prix > 0, prix, NULL)"))
         .groupBy(REQUEST, "requested_at", "mediane")
-        .agg(*aliased({**prices, "listed_offers": listed, "first": F.min("custom_offer_id")}))
-        .groupBy(REQUEST)
-        .agg(*first_values(["mediane", "listed_offers", *prices], "first"))
+        .agg(*aliased(facts))
     )
     median, fewest = F.col("mediane"), F.col("inferred_offers")
     at_rank = list(zip(ranks, map(F.col, prices), strict=True))
@@ -144,9 +150,8 @@ def inferred_offer_count(offers: DataFrame) -> DataFrame:
     ceilings = [F.when(count >= fewest, count) for count in (F.greatest(*exactly), *at_most)]
     basis = [("mediane IS NULL", "listed"), ("inferred_offers = most_offers", "median")]
     return (
-        displays.withColumn(
-            "inferred_offers", F.greatest("listed_offers", F.least(*exactly), *at_least)
-        )
+        market_requests(displays, ["mediane", "listed_offers", *prices])
+        .withColumn("inferred_offers", F.greatest("listed_offers", F.least(*exactly), *at_least))
         .withColumn("most_offers", F.least(F.lit(_COUNTED), *ceilings))
         .withColumn("basis", first_match(basis, "range"))
         .drop(*prices)
@@ -154,14 +159,19 @@ def inferred_offer_count(offers: DataFrame) -> DataFrame:
 
 
 def parse_pure_premiums(priced: DataFrame) -> DataFrame:
-    """Turn the guarantees' texts into numbers, and add their sum and how many were unreadable."""
+    """Turn the guarantees' texts into numbers, and add their sum and how many were unreadable.
+
+    A table that has been through this already is returned as it is.
+    """
+    if "pure_premium" in priced.columns:
+        return priced
     numbers = {name: parse_decimal(name) for name in GUARANTEES}
-    unreadable = (
-        F.when(~F.trim(name).isin("", "nan") & F.isnull(number), 1)
-        for name, number in numbers.items()
+    filled = F.filter(F.array(*GUARANTEES), lambda text: ~F.trim(text).isin("", "nan"))
+    parsed = priced.withColumns({**numbers, "bad_fields": F.array_size(filled)})
+    readable = F.array_size(F.array_compact(F.array(*GUARANTEES)))
+    return parsed.withColumns(
+        {"bad_fields": F.col("bad_fields") - readable, "pure_premium": sum_present(GUARANTEES)}
     )
-    parsed = priced.withColumns({**numbers, "bad_fields": sum_present(unreadable)})
-    return parsed.withColumn("pure_premium", sum_present(GUARANTEES))
 
 
 def attach_cover_prices(
@@ -185,11 +195,10 @@ def attach_cover_prices(
 
 def requested_cover_price(requests: DataFrame, priced: DataFrame) -> DataFrame:
     """Add our last price for the cover that each request asked for; nulls if we gave none."""
-    names = {"id_client": REQUEST, "premium_ht": "price_ht", "premium_ttc": "price_ttc"}
+    parts = {"price_ht": "premium_ht", "price_ttc": "premium_ttc", "pure_premium": "pure_premium"}
     latest = (
         priced.where("premium_ht IS NOT NULL")
-        .withColumnsRenamed(names)
-        .groupBy(REQUEST, "cover")
-        .agg(*first_values(["price_ht", "price_ttc", "pure_premium"], "line_id", last=True))
+        .groupBy(F.col("id_client").alias(REQUEST), "cover")
+        .agg(*(F.max_by(part, "line_id").alias(name) for name, part in parts.items()))
     )
     return requests.join(latest, [REQUEST, "cover"], "left")

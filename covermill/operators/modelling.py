@@ -85,13 +85,11 @@ def fit_scorecard(
     fades on large tables. All rows take part, but only the `max_levels` commonest levels get
     points of their own.
     """
-    names = {f"_{name}": value for name, value in factors.items()}
-    levels = F.array(*(F.concat(F.lit(f"{name}="), _level(f"_{name}")) for name in factors))
-    cells = materialize(
-        rows.groupBy(*aliased(names)).agg(
-            F.count("*").alias("weight"), F.avg(F.col(label).cast("int")).alias("label")
-        )
-    ).select(levels.alias("levels"), "weight", "label")
+    levels = F.array(*(F.concat(F.lit(f"{name}="), _level(f"cell.{name}")) for name in factors))
+    merged = rows.groupBy(F.struct(*aliased(factors)).alias("cell")).agg(
+        F.count("*").alias("weight"), F.avg(F.col(label).cast("int")).alias("label")
+    )
+    cells = materialize(merged).select(levels.alias("levels"), "weight", "label")
     commonest = (
         cells.select(F.explode("levels").alias("level"), "weight")
         .groupBy("level")
@@ -122,7 +120,7 @@ def fit_scorecard(
 
 def score_rows(rows: DataFrame, card: Scorecard, factors: Mapping[str, Expression]) -> DataFrame:
     """Add the `probability` that a scorecard fitted on these factors gives each row."""
-    points = (recode(_level(factors[name]), levels, 0.0) for name, levels in card.points.items())
+    points = (recode(_level(factors[name]), card.points[name], "double") for name in card.points)
     log_odds = F.aggregate(F.array(*points, F.lit(card.intercept)), F.lit(0.0), lambda a, b: a + b)
     return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 

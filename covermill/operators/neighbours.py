@@ -17,18 +17,21 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from covermill.functions import geometry
+from covermill.functions.columns import constant
 from covermill.functions.geometry import Box, Cut
 from covermill.functions.vectors import as_lists, as_matrix
 from covermill.operators.joins import lookup
 from covermill.operators.ordering import first_per_key
-from covermill.operators.reshape import literal_rows
 from covermill.workspace import materialize
 
 # These bound the sample at 2^19 vectors, the cells at some ten thousand, and the planes and boxes
@@ -41,19 +44,47 @@ _LISTS = "id long, distances array<double>, neighbour_ids array<long>"
 _LISTS_AND_VISITS = f"{_LISTS}, vector array<double>, radius double, elsewhere array<int>"
 
 
+@dataclass(frozen=True)
+class _Numbering:
+    """Consecutive numbers for the pieces of groups: the parts of cells, or the tasks of parts."""
+
+    sizes: np.ndarray
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(self.sizes)]).astype(np.int32)
+
+    def of(self, group: int) -> range:
+        return range(*self.starts[group : group + 2])
+
+    def one_of(self, group: str) -> Column:
+        """One number of the row's group, drawn by its `id`."""
+        first, stop = self._ends(group)
+        return first + F.pmod(F.hash("id", F.lit(group)), stop - first)
+
+    def each_of(self, group: str) -> Column:
+        """A generator that repeats a row for every number of its group."""
+        first, stop = self._ends(group)
+        return F.explode(F.when(first < stop, F.sequence(first, stop - 1)))
+
+    def _ends(self, group: str) -> tuple[Column, Column]:
+        starts = constant(self.starts.tolist(), "array<int>")
+        return F.get(starts, group), F.get(starts, F.col(group) + 1)
+
+
 @dataclass(frozen=True)
 class _Cells:
-    """How the candidates are cut: the planes, and each cell's box and part numbers."""
+    """How the candidates are cut: the planes, and each cell's box and parts."""
 
     cuts: Cut | int
     boxes: dict[int, Box]
-    parts: dict[int, range]
+    parts: _Numbering
 
     def parts_within(self, points: np.ndarray, reach: np.ndarray, skipped: int) -> pa.ListArray:
         """For each point, the parts of all cells within its reach, except one."""
         pairs = [np.zeros((0, 2), dtype=np.int32)]
         for cell, rows in geometry.regions_within(self.cuts, points, reach):
-            others = [part for part in self.parts.get(cell, ()) if part != skipped]
+            others = [part for part in self.parts.of(cell) if part != skipped]
             if others:
                 near = rows[self.boxes[cell].distance(points[rows]) <= reach[rows]]
                 pairs += [np.column_stack([near, np.full_like(near, part)]) for part in others]
@@ -88,9 +119,10 @@ def nearest_neighbours(
     size = eligible.count()
     if size <= cell_size:
         asked, offered = (rows.withColumn("part", F.lit(0)) for rows in (queries, eligible))
-        return _search_parts(asked, offered, search, _LISTS)
+        return _search_parts(asked, offered, 1, search, _LISTS)
 
     placed, cells = _place_candidates(eligible, size, cell_size)
+    parts = cells.parts.starts[-1]
 
     def search_home(asked: pa.Table, offered: pa.Table) -> pa.Table:
         lists, radius = _closest(asked, offered, k, slack)
@@ -101,10 +133,11 @@ def nearest_neighbours(
             .append_column("elsewhere", cells.parts_within(points, radius / (1 + slack), home))
         )
 
-    at_home = materialize(queries.withColumn("part", _cell_of(cells.cuts)))
-    first = materialize(_search_parts(at_home, placed, search_home, _LISTS_AND_VISITS))
+    located = queries.withColumn("cell", _cell_of(cells.cuts))
+    at_home = materialize(located).withColumn("part", cells.parts.one_of("cell"))
+    first = materialize(_search_parts(at_home, placed, parts, search_home, _LISTS_AND_VISITS))
     visits = first.select("id", "vector", "radius", F.explode("elsewhere").alias("part"))
-    return _merge_lists(first, _search_parts(visits, placed, search, _LISTS), k)
+    return _merge_lists(first, _search_parts(visits, placed, parts, search, _LISTS), k)
 
 
 def neighbour_edges(lists: DataFrame, key: str) -> DataFrame:
@@ -127,10 +160,8 @@ def neighbour_averages(lists: DataFrame, candidates: DataFrame, *aggregates: Col
     return described.groupBy("id").agg(F.count("neighbour_id").alias("neighbours"), *aggregates)
 
 
-def _place_candidates(
-    candidates: DataFrame, size: int, cell_size: int
-) -> tuple[DataFrame, _Cells]:
-    """Give each candidate its `part`, and measure the cells. A cell's first part has its number."""
+def _place_candidates(candidates: DataFrame, size: int, cell_size: int) -> tuple[DataFrame, _Cells]:
+    """Give each candidate its `cell` and `part`, and measure the cells."""
     fewest, most = _SAMPLE_PER_CELL
     stride = max(1, cell_size // most, math.ceil(size / _MAX_SAMPLE))
     drawn = candidates.where(F.xxhash64("id") % stride == 0).toArrow()
@@ -139,15 +170,11 @@ def _place_candidates(
     axes = [Box.around(sample[rows]).axes for rows in regions]
 
     placed = materialize(candidates.withColumn("cell", _cell_of(cuts)))
-    boxes, parts = {}, {}
+    boxes, sizes = {}, np.zeros(len(axes))
     for cell, count, low, high in _measure_cells(placed, axes).collect():
-        boxes[cell] = Box(axes[cell], np.array(low), np.array(high))
-        parts[cell] = range(cell, len(axes) * math.ceil(count / (2 * cell_size)), len(axes))
-
-    oversized = [(cell, len(numbers)) for cell, numbers in parts.items() if len(numbers) > 1]
-    split = lookup(placed, literal_rows(placed.sparkSession, oversized, "cell int, n int"), ["cell"])
-    part = F.col("cell") + len(axes) * F.pmod(F.hash("id"), F.coalesce("n", F.lit(1)))
-    return split.select("id", "vector", part.alias("part")), _Cells(cuts, boxes, parts)
+        boxes[cell], sizes[cell] = Box(axes[cell], np.array(low), np.array(high)), count
+    parts = _Numbering(np.ceil(sizes / (2 * cell_size)))
+    return placed.withColumn("part", parts.one_of("cell")), _Cells(cuts, boxes, parts)
 
 
 def _cell_of(cuts: Cut | int) -> Column:
@@ -191,6 +218,7 @@ def _measure_cells(placed: DataFrame, axes: list[np.ndarray]) -> DataFrame:
 def _search_parts(
     visits: DataFrame,
     placed: DataFrame,
+    parts: int,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
@@ -198,27 +226,21 @@ def _search_parts(
 
     A part's visits are dealt among as many tasks as they need, and each gets a copy of the part.
     """
-    spark = visits.sparkSession
-    load = sorted(visits.groupBy("part").count().collect())
-    even_share = sum(count for _, count in load) / spark.sparkContext.defaultParallelism
-    per_task = math.ceil(np.clip(even_share, *_QUERIES_PER_TASK))
-    plan, tasks = [], 0
-    for part, count in load:
-        plan.append((part, tasks, math.ceil(count / per_task)))
-        tasks += plan[-1][-1]
-    numbering = literal_rows(spark, plan, "part int, first_task int, tasks int")
-    nothing = literal_rows(spark, [], schema).toArrow()
-
-    def dealt(rows: DataFrame, task: str) -> DataFrame:
-        numbered = lookup(rows, numbering, ["part"], "inner").withColumn("task", F.expr(task))
-        return numbered.select(*rows.columns, "task").repartitionById(max(tasks, 1), "task")
+    load = dict(visits.groupBy("part").count().collect())
+    counts = np.array([load.get(part, 0) for part in range(parts)])
+    even_share = counts.sum() / visits.sparkSession.sparkContext.defaultParallelism
+    tasks = _Numbering(np.ceil(counts / math.ceil(np.clip(even_share, *_QUERIES_PER_TASK))))
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def per_task(rows: DataFrame, task: Column) -> GroupedData:
+        dealt = rows.withColumn("task", task).repartitionById(max(int(tasks.starts[-1]), 1), "task")
+        return dealt.groupBy("task")
 
     def search_task(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return search(asked, offered) if len(asked) else nothing
 
-    asked = dealt(visits, "first_task + pmod(hash(id), tasks)")
-    offered = dealt(placed, "explode(sequence(first_task, first_task + tasks - 1))")
-    return asked.groupBy("task").cogroup(offered.groupBy("task")).applyInArrow(search_task, schema)
+    asked, offered = per_task(visits, tasks.one_of("part")), per_task(placed, tasks.each_of("part"))
+    return asked.cogroup(offered).applyInArrow(search_task, schema)
 
 
 def _closest(

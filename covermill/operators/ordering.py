@@ -18,12 +18,6 @@ def nulls_last(column: str) -> list[Column]:
     return [F.isnull(column), F.col(column)]
 
 
-def first_values(columns: Iterable[str], row_id: Column | str, last: bool = False) -> list[Column]:
-    """Aggregates: each column of the row with the lowest, or highest, non-null `row_id`."""
-    pick = F.max_by if last else F.min_by
-    return [pick(name, row_id).alias(name) for name in columns]
-
-
 def first_by(
     columns: Iterable[str],
     order: Sequence[Expression],

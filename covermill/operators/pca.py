@@ -38,10 +38,10 @@ class Encoding:
         return [*self.minimums, *coded]
 
     def inputs(self) -> list[Column]:
-        """What `raw` takes: 1, the shifted numbers, and each category's place among its levels."""
-        numbers = (F.col(name).cast("double") - low for name, low in self.minimums.items())
+        """What `raw` takes: 1, the shifted numbers, and each category's place, counted from 1."""
+        numbers = (F.try_subtract(name, F.lit(low)) for name, low in self.minimums.items())
         places = (
-            recode(F.col(name).cast("string"), {level: n for n, level in enumerate(levels)}, -1)
+            recode(name, {level: place for place, level in enumerate(levels, 1)}, "int")
             for name, levels in self.levels.items()
         )
         return [F.lit(1.0), *numbers, *places]
@@ -51,7 +51,7 @@ class Encoding:
         constant, *features = (column.to_numpy(zero_copy_only=False) for column in inputs)
         numbers, places = features[: len(self.minimums)], features[len(self.minimums) :]
         indicators = [
-            place == np.arange(len(levels))[:, None]
+            place == 1 + np.arange(len(levels))[:, None]
             for place, levels in zip(places, self.levels.values(), strict=True)
         ]
         present = [~np.isnan(number) for number in numbers]
@@ -71,7 +71,7 @@ class PrincipalAxes:
 def fit_axes(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], k: int = 20
 ) -> PrincipalAxes:
-    """The `k` axes of largest variance, largest first; fewer if there are fewer columns."""
+    """The `k` axes of largest variance, largest first, or fewer. Categories are text columns."""
     encoding = _varying_columns(rows, numeric, categorical)
     width, numbers = len(encoding.names()), len(encoding.minimums)
     if not width:
@@ -115,19 +115,15 @@ def _varying_columns(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 ) -> Encoding:
     """Find the numbers that vary and the categories that some rows have and others don't."""
-
-    def entry(name: str, level: Column, low: Column, high: Column) -> Column:
-        parts = F.struct(F.lit(name), level, low, high)
-        return parts.cast("struct<name:string,level:string,low:double,high:double>")
-
-    nothing = F.lit(None)
-    entries = F.array(
-        *(entry(name, nothing, F.min(name), F.max(name)) for name in numeric),
-        *(entry(name, F.col(name), nothing, nothing) for name in categorical),
-    )
+    no_level, no_range = F.expr("string(NULL)"), [F.expr("double(NULL)")] * 2
+    entries = [
+        *((F.lit(name), no_level, F.min(name), F.max(name)) for name in numeric),
+        *((F.lit(name), name, *no_range) for name in categorical),
+    ]
+    record = "struct<name:string,level:string,low:double,high:double>"
     found = (
         rows.groupBy(*categorical)
-        .agg(entries.alias("entries"))
+        .agg(F.array(*(F.struct(*entry).cast(record) for entry in entries)).alias("entries"))
         .select(F.inline("entries"))
         .groupBy("name", "level")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
@@ -158,9 +154,10 @@ def _cross_products(rows: DataFrame, encoding: Encoding, side: int) -> np.ndarra
             products += raw @ raw.T
         yield pa.record_batch({"cell": np.arange(side * side), "product": products.ravel()})
 
-    inputs = (column.alias(f"input_{n}") for n, column in enumerate(encoding.inputs()))
+    inputs = encoding.inputs()
     cells = (
         rows.select(*inputs)
+        .toDF(*map(str, range(len(inputs))))
         .mapInArrow(sum_task, "cell long, product double")
         .groupBy("cell")
         .agg(F.expr("double(sum(cast(product AS decimal(38, 9))))"))

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.functions.columns import constant
 from covermill.functions.dates import month_ordinal
 
 
@@ -63,7 +64,7 @@ class Calendar:
     def label(self, month: Column | str) -> Column:
         """A month number as `yyyy-MM`."""
         labels = [f"{self._first_day(number):%Y-%m}" for number in range(self.size)]
-        return F.get(F.lit(labels), month)
+        return F.get(constant(labels, "array<string>"), month)
 
     def every_month(self) -> Column:
         """A generator that repeats a row for each month number."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from covermill.functions.conditions import first_match
 from covermill.functions.numbers import total
-from covermill.operators.ordering import first_values
 from covermill.operators.reshape import stack_tables
 
 IS_BOUND = "period_status = 'Bound'"
@@ -23,7 +22,8 @@ def policies_of(submissions: DataFrame, columns: Sequence[str]) -> DataFrame:
     multiplying premium, claims or documents.
     """
     bound = submissions.where(IS_BOUND).where("policy_number IS NOT NULL")
-    return bound.groupBy("policy_number").agg(*first_values(columns, "job_number"))
+    first = F.min_by(F.struct(*columns), "job_number").alias("first")
+    return bound.groupBy("policy_number").agg(first).select("policy_number", "first.*")
 
 
 def audit_policy_numbers(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from covermill.operators import market
 from covermill.operators.distributions import frequency_table
 from covermill.operators.joins import lookup
 from covermill.operators.market import REQUEST
+from covermill.schemas import MONEY
 
 # The yearly assistance fee that each marketing segment pays on top of the premium.
 ASSISTANCE_FEES: Mapping[str, float] = {
@@ -40,8 +40,7 @@ def add_assistance_fee(
     requests: DataFrame, fees: Mapping[str, float] = ASSISTANCE_FEES
 ) -> DataFrame:
     """Add the segment's `assistance_fee`, 0 without one, and `own_price`, what a customer pays."""
-    exact = {segment: Decimal(str(fee)) for segment, fee in fees.items()}
-    fee = recode("segment", exact, Decimal("0.00"))
+    fee = recode("segment", fees, MONEY)
     return requests.withColumns({"assistance_fee": fee, "own_price": F.col("price_ttc") + fee})
 
 

@@ -117,6 +117,7 @@ def monthly_controls(postings: DataFrame, calendar: Calendar) -> DataFrame:
     In a consistent ledger the balance returns to 0 by the end of the calendar.
     """
     months = month_calendar(postings.sparkSession, calendar).select("month", "accounting_period")
+    # The window runs over one row per month.
     balance = F.expr("sum(written_premium - earned_premium)").over(Window.orderBy("month"))
     return (
         months.join(ledger.ledger_by_month(postings, calendar), "month", "left")
@@ -131,10 +132,7 @@ def _stages(rows: DataFrame, stages: Mapping[str, tuple[Expression, str]]) -> Da
     records = []
     for stage, (counted, amount) in stages.items():
         count = as_column(counted).cast("bigint")
-        record = F.struct(
-            F.lit(stage).alias("stage"),
-            total(count).alias("row_count"),
-            total(amount, count > 0).cast("double").alias("amount"),
-        )
-        records.append(record)
-    return rows.agg(F.array(*records).alias("stages")).select(F.inline("stages"))
+        money = total(amount, count > 0).cast("double")
+        records.append(F.struct(F.lit(stage), total(count), money))
+    summed = rows.agg(F.array(*records).alias("stages"))
+    return summed.select(F.inline("stages")).toDF("stage", "row_count", "amount")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from covermill.functions.columns import quoted
+from covermill.functions.columns import aliased, quoted
 from covermill.functions.numbers import finite
 from covermill.schemas import require_columns
 
@@ -58,7 +58,7 @@ def normalize_types(
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """Present decimal columns as doubles, once the exact arithmetic on them is done."""
     decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
-    return rows.withColumns({name: F.col(quoted(name)).cast("double") for name in decimals})
+    return rows.withColumns({name: F.expr(f"double({quoted(name)})") for name in decimals})
 
 
 def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -78,6 +78,17 @@ def unnest_history(rows: DataFrame, key: str, column: str) -> DataFrame:
     return entries.select(key, "entry_index", "_entry.*")
 
 
+def nest_history(rows: DataFrame, entries: DataFrame, key: str, column: str) -> DataFrame:
+    """The inverse of `unnest_history`, as far as flat rows can tell.
+
+    An empty list comes back as null, and a null entry as a record of nulls.
+    """
+    entry = F.struct(*entries.drop(key, "entry_index").columns).alias("entry")
+    # Each list fitted in one row before, so it does again.
+    ordered = F.sort_array(F.collect_list(F.struct("entry_index", entry)))
+    return rows.join(entries.groupBy(key).agg(ordered["entry"].alias(column)), key, "left")
+
+
 def melt_measures(
     rows: DataFrame,
     ids: Sequence[str],
@@ -87,7 +98,7 @@ def melt_measures(
     data_type: str = "double",
 ) -> DataFrame:
     """Wide to long: one row per measure, with its name and its value in one common type."""
-    typed = [F.col(quoted(measure)).cast(data_type).alias(measure) for measure in measures]
+    typed = aliased({measure: f"cast({quoted(measure)} AS {data_type})" for measure in measures})
     return rows.unpivot(list(ids), typed, name, value)
 
 
@@ -96,13 +107,16 @@ def side_by_side(
     by: Sequence[str],
     axis: str,
     suffixes: Mapping[str, str],
-    measures: Iterable[str],
+    measures: Sequence[str],
 ) -> DataFrame:
-    """Long to wide: a column `measure_suffix` for each measure and listed value of `axis`."""
-    tests = {suffix: F.col(axis) == value for value, suffix in suffixes.items()}
-    cells = [
-        F.sum(F.when(test, rows[measure])).alias(f"{measure}_{suffix}")
+    """Long to wide: a column `measure_suffix` for each measure and listed value of `axis`.
+
+    A group has at most one row per value.
+    """
+    wide = rows.groupBy(*by).pivot(axis, list(suffixes)).agg(F.first(F.struct(*measures)))
+    cells = {
+        f"{measure}_{suffix}": f"{quoted(value)}.{quoted(measure)}"
         for measure in measures
-        for suffix, test in tests.items()
-    ]
-    return rows.groupBy(*by).agg(*cells)
+        for value, suffix in suffixes.items()
+    }
+    return wide.select(*by, *aliased(cells))

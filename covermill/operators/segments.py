@@ -15,26 +15,30 @@ PROFILES = ("Young Driver", "Standard", "No Previous Insurance")
 # split by their driving-school score: good (1a), bad (1b) or absent (2).
 SEGMENT_CODES = ("1a", "1b", "2", "3", "3b", "4")
 
-# Past events that make a risk aggravated, as a malus does.
-_AGGRAVATING = {
-    "alcohol": "array_contains(previous_license_cancellations_suspensions.reason, 'Alcohol')",
-    "non_payment": "array_contains(previous_terminations.reason, 'Non Payment')",
-    "ended_claims": "array_contains(previous_terminations.reason, 'Claims')",
-    "ended_false": "array_contains(previous_terminations.reason, 'False Declaration')",
-    "ended_suspension": (
-        "array_contains(previous_terminations.reason, 'Driving License Suspension')"
-    ),
-    "ended_cancellation": (
-        "array_contains(previous_terminations.reason, 'Driving License Cancellation')"
-    ),
+_ALCOHOL = "array_contains(previous_license_cancellations_suspensions.reason, 'Alcohol')"
+
+# Why an earlier insurer ended the contract, for the reasons that make a risk aggravated.
+_TERMINATIONS = {
+    "non_payment": "'Non Payment'",
+    "ended_claims": "'Claims'",
+    "ended_false": "'False Declaration'",
+    "ended_suspension": "'Driving License Suspension'",
+    "ended_cancellation": "'Driving License Cancellation'",
 }
 
 SEGMENT_FLAGS: Mapping[str, Expression] = {
     "young": "policy_risk_profile = 'Young Driver'",
     "standard": "policy_risk_profile = 'Standard'",
     "no_history": "policy_risk_profile = 'No Previous Insurance'",
-    **_AGGRAVATING,
-    "aggravated": " OR ".join(["md_crm_coefficient > 1", *_AGGRAVATING.values()]),
+    "alcohol": _ALCOHOL,
+    **{
+        flag: f"array_contains(previous_terminations.reason, {reason})"
+        for flag, reason in _TERMINATIONS.items()
+    },
+    "aggravated": (
+        f"md_crm_coefficient > 1 OR {_ALCOHOL} OR exists(previous_terminations.reason,"
+        f" reason -> reason IN ({', '.join(_TERMINATIONS.values())}))"
+    ),
     "crm_50": "md_crm_coefficient = 0.5",
     "age_18_21": "driver_age >= 18 AND driver_age <= 21",
     "under_25": "driver_age < 25",
@@ -42,7 +46,7 @@ SEGMENT_FLAGS: Mapping[str, Expression] = {
     "good_score": "startswith(reinsurer_segment, '1a.')",
     "bad_score": "startswith(reinsurer_segment, '1b.')",
     "unscored_under_21": "startswith(reinsurer_segment, '2.') AND driver_age < 21",
-    "unscored_21_24": "startswith(reinsurer_segment, '2.') AND driver_age IN (21, 22, 23, 24)",
+    "unscored_21_24": "startswith(reinsurer_segment, '2.') AND driver_age BETWEEN 21 AND 24",
     "unscored_from_25": "startswith(reinsurer_segment, '2.') AND driver_age >= 25",
     "short_history": "months_insured < 9",
     "long_history": "months_insured >= 9",

@@ -1,14 +1,16 @@
 -- uses: months
 -- Every invoice row against every month, as an accountant would tabulate it.
 WITH ended AS (
-    SELECT *, coalesce(policy_period_cancellation_date, policy_period_expiration_date) - 1 AS cover_end
+    SELECT *, coalesce(policy_period_cancellation_date, policy_period_expiration_date) - 1
+               AS cover_end
     FROM invoices
     WHERE policy_number IS NOT NULL AND invoice_number IS NOT NULL
 ), measured AS (
     SELECT *,
            if(cover_end = policy_period_effective_date, 1,
               cover_end - policy_period_effective_date) AS duration,
-           least(month_stop, cover_end) - greatest(month_begin, policy_period_effective_date) AS span,
+           least(month_stop, cover_end) - greatest(month_begin, policy_period_effective_date)
+               AS span,
            if(span = 0 AND duration = 1, 1, span) AS covered
     FROM ended, months
 ), weighed AS (

@@ -8,7 +8,8 @@ WITH parts AS (
     FROM ledger_rows
     UNION ALL BY NAME
     SELECT policy_number, is_cancellation,
-           written_ratio / nullif(sum(written_ratio) OVER (PARTITION BY policy_period_id), 0) AS part
+           written_ratio / nullif(sum(written_ratio) OVER (PARTITION BY policy_period_id), 0)
+               AS part
     FROM ledger_rows
     WHERE accounting_period = '2023-06' AND policy_period_id IS NOT NULL
       AND premium_ht_paid_to_insurer IS DISTINCT FROM 0

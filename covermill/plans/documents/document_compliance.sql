@@ -10,10 +10,12 @@ WITH files AS (
            (document_status = 'Validé' OR document_type = 'Contrat signe' AND signed) IS TRUE
                AS validated,
            (document_type IN ('Permis de conduire', 'Certificat d’immatriculation', 'Contrat signe')
-            OR document_type = 'Permis de conduire un second conducteur' AND sd_driver_id IS NOT NULL
+            OR document_type = 'Permis de conduire un second conducteur'
+                AND sd_driver_id IS NOT NULL
             OR document_type = 'Relevé d''information des différentes compagnies d''assurance'
                AND (md_crm_coefficient = 1
-                    AND policy_risk_profile IN ('No Previous Insurance', 'Young Driver')) IS NOT TRUE
+                    AND policy_risk_profile IN ('No Previous Insurance', 'Young Driver'))
+                        IS NOT TRUE
            ) IS TRUE AS mandatory,
            mandatory AND NOT validated AS pending,
            d.period_start + 55 AS deadline,

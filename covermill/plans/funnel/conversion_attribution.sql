@@ -9,7 +9,8 @@ WITH chosen AS (
         PARTITION BY account_id ORDER BY submission_created_at DESC NULLS LAST, job_number) = 1
 ), bindings AS (
     SELECT * FROM quote_facts WHERE bound
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY bind_date NULLS LAST, job_number) = 1
+    QUALIFY row_number() OVER (PARTITION BY account_id
+        ORDER BY bind_date NULLS LAST, job_number) = 1
 )
 SELECT account_id, which, q.job_number, q.quote_day, q.viewed,
        b.job_number IS NOT NULL AS account_bound, (b.bind_date - q.quote_day)::INT AS bind_delay,

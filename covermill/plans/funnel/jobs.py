@@ -205,9 +205,9 @@ def _publish_side_by_side(report: DataFrame, layout: layouts.FunnelLayout, path:
     """The layout bounds the report at a few hundred rows, so one task writes it in order."""
     by = ["channel"] if layout.per_channel else []
     measures = report.drop(*by, "title", "bucket").columns
-    lines = {title: line for line, title in enumerate(funnel.report_titles(layout.groups), 1)}
+    lines = {row.title: line for line, row in enumerate(funnel.report_rows(layout.groups), 1)}
     wide = side_by_side(report.coalesce(1), [*by, "title"], "bucket", _BUCKET_SUFFIXES, measures)
-    numbered = wide.select(recode("title", lines).alias("line"), "*")
+    numbered = wide.select(recode("title", lines, "int").alias("line"), "*")
     write_report_set(numbered.sortWithinPartitions(*by, "line"), path, by)
 
 

@@ -24,7 +24,8 @@ WITH flag_groups(report, number, needs_first, listed) AS (VALUES
     ('decline', 0, false, 'malus aggravated ended_suspension ended_cancellation ended_claims
         ended_false'),
     ('decline', 1, false, 'area_13 area_93 area_monaco'),
-    ('decline', 2, false, 'young_group young_class adult_group adult_class ratio_18_24 ratio_25_30'),
+    ('decline', 2, false, 'young_group young_class adult_group adult_class
+        ratio_18_24 ratio_25_30'),
     ('decline', 3, false, 'short_history many_claims'),
     ('called', 0, false, 'not_yet_bought area_13 area_93 area_monaco'),
     ('called', 1, false, 'standard aggregator long_history'),
@@ -33,7 +34,8 @@ WITH flag_groups(report, number, needs_first, listed) AS (VALUES
     ('called', 4, false, 'alcohol malus non_payment aggravated many_claims')
 ), met AS (
     SELECT job_number, report, number,
-           if(needs_first AND NOT list_contains(raised, flags[1]), [], list_intersect(flags, raised))
+           if(needs_first AND NOT list_contains(raised, flags[1]), [],
+               list_intersect(flags, raised))
                AS met
     FROM quote_flags, (SELECT *, regexp_split_to_array(listed, '\s+') AS flags FROM flag_groups)
 ), titles AS (
@@ -44,7 +46,8 @@ WITH flag_groups(report, number, needs_first, listed) AS (VALUES
     UNION ALL
     SELECT job_number, report, 'Total' FROM met WHERE number = 0
 )
-SELECT report, title, channels.channel, buckets.shown AS bucket, job_number, aggregator, named, bound,
+SELECT report, title, channels.channel, buckets.shown AS bucket, job_number, aggregator,
+       named, bound,
        submitted_weight, called_weight, viewed_weight, lead_weight
 FROM titles JOIN dated_weights USING (job_number),
      unnest(['total', if(aggregator, 'aggregator', 'organic')]) AS channels(channel),

@@ -1,6 +1,7 @@
 -- uses: typed_prices
 WITH best AS (
-    SELECT id_client, cover, premium_ht::DOUBLE AS ht, premium_ttc::DOUBLE AS ttc, pure_premium AS pp
+    SELECT id_client, cover, premium_ht::DOUBLE AS ht, premium_ttc::DOUBLE AS ttc,
+           pure_premium AS pp
     FROM typed_prices
     QUALIFY row_number() OVER (
         PARTITION BY id_client, cover ORDER BY premium_ht IS NULL, line_id DESC) = 1

@@ -89,12 +89,13 @@ def positioned_requests(
     data_dir: str,
     fees: Mapping[str, float] = positioning.ASSISTANCE_FEES,
     insurers: Sequence[str] = market.BENCHMARK_INSURERS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each request in the input folder with its summary, our price and our position."""
     priced = market.parse_pure_premiums(read_table(spark, data_dir, "priced_quotes"))
     return (
         read_table(spark, data_dir, "market_offers")
-        .transform(market.request_summary, insurers=insurers)
+        .transform(market.request_summary, insurers=insurers, carry=carry)
         .transform(market.requested_cover_price, priced)
         .transform(positioning.add_assistance_fee, fees)
         .transform(positioning.market_position)

@@ -10,5 +10,6 @@ SELECT line_id, id_client, file_month, cover, premium_ht, premium_ttc,
        pp[1] AS pp_rc, pp[2] AS pp_vol, pp[3] AS pp_inc,
        pp[4] AS pp_bdg, pp[5] AS pp_dom, pp[6] AS pp_sdc,
        coalesce(list_sum(pp), 0) AS pure_premium,
-       (len([text FOR text IN texts IF text NOT IN ('', 'nan')]) - list_count(pp))::INT AS bad_fields
+       (len([text FOR text IN texts IF text NOT IN ('', 'nan')]) - list_count(pp))::INT
+           AS bad_fields
 FROM parsed

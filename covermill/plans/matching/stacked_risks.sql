@@ -5,7 +5,8 @@ SELECT 'quote' AS origin, job_number AS row_id,
        coalesce(list_sum([entry.months_insured FOR entry IN previous_insurers]), 0)::BIGINT
            AS months_insured,
        coalesce(len(previous_claims), 0) AS n_claims, vh_annual_km::BIGINT AS annual_km,
-       [package_name, vh_usage, vh_parking, vh_financing_method, md_housing, md_prefix] AS raw_values
+       [package_name, vh_usage, vh_parking, vh_financing_method, md_housing, md_prefix]
+           AS raw_values
 FROM submissions
 UNION ALL
 SELECT 'market', custom_qr_id, 2023 - annee_naissance, 2023 - annee_permis, 2023 - annee_vehicule,

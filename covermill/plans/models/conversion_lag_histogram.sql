@@ -9,7 +9,8 @@ WITH members AS (
 )
 SELECT population, bin::INT AS bin_index,
        low + (high - low) * bin / 30 AS bin_low, low + (high - low) * (bin + 1) / 30 AS bin_high,
-       count(*) FILTER (bin = if(lag_days = high, 29, 30 * (lag_days - low) // nullif(high - low, 0)))
+       count(*) FILTER (bin = if(lag_days = high, 29,
+           30 * (lag_days - low) // nullif(high - low, 0)))
            AS prospects
 FROM members, range(30) AS bins(bin)
 GROUP BY ALL

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from covermill.functions.columns import Expression, aliased
 from covermill.operators import lag, modelling, quotes
-from covermill.operators.market import REQUEST
+from covermill.operators.market import REQUEST, RISK_ANSWERS
 from covermill.operators.modelling import SEED, TEST_SHARE, Scorecard
 from covermill.operators.prospects import dedup_weights, link_prospects
 from covermill.operators.rules import underwriting_rules
@@ -60,6 +60,17 @@ def load_lag_model(spark: SparkSession, output: str, outcome: str = "bound") ->
     return {row["outcome"]: lag.LagModel(**row.asDict()) for row in stored}[outcome]
 
 
+def score_pending_quotes(
+    spark: SparkSession, data_dir: str, output: str, report_date: date, outcome: str = "bound"
+) -> DataFrame:
+    """Publish each quote's chance of being too recent to judge, from the stored lag model."""
+    known = quotes.known_on(read_table(spark, data_dir, "submissions"), report_date)
+    model = load_lag_model(spark, output, outcome)
+    scored = lag.pending_conversion(quotes.funnel_flags(known), model, report_date)
+    scores = scored.select("job_number", "age_days", "expected_days", "probability")
+    return write_table(scores, f"{output}/pending_{outcome}")
+
+
 def export_footprint_table(
     spark: SparkSession,
     data_dir: str,
@@ -107,7 +118,8 @@ def train_top5_model(
     seed: int = SEED,
 ) -> DataFrame:
     """Learn where we reach the top five; publish the scorecard, its quality and all scores."""
-    rows = modelling.split_rows(positioned_requests(spark, data_dir), REQUEST, test_share, seed)
+    positioned = positioned_requests(spark, data_dir, carry=RISK_ANSWERS)
+    rows = modelling.split_rows(positioned, REQUEST, test_share, seed)
     return _train(rows, REQUEST, "own_top5", top5_factors(), f"{output}/top5_model")
 
 

@@ -6,7 +6,8 @@ WITH people AS (
     FROM quote_facts WHERE quote_day <= DATE '2023-06-20' GROUP BY person
 ), exits AS (
     SELECT channel, duration_days,
-           (sum(count(*)) OVER (PARTITION BY channel ORDER BY duration_days DESC))::BIGINT AS at_risk,
+           (sum(count(*)) OVER (PARTITION BY channel ORDER BY duration_days DESC))::BIGINT
+               AS at_risk,
            count(bind_day) AS bound, count(*) - count(bind_day) AS censored
     FROM people GROUP BY channel, duration_days
 )

@@ -15,6 +15,8 @@ def pricing_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_payloads(read_table(spark, data_dir, "pricing_requests"))
 
 
-def bulk_pricing(spark: SparkSession, data_dir: str, tariff: Tariff = rehearsal_tariff) -> DataFrame:
+def bulk_pricing(
+    spark: SparkSession, data_dir: str, tariff: Tariff = rehearsal_tariff
+) -> DataFrame:
     """The tariff's answer to every request; by default that of the offline rehearsal tariff."""
     return jobs.price_table(spark, data_dir, scratch_folder(spark, "pricing"), tariff)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from covermill.operators import quotes
 from covermill.operators.controls import control_totals, require_unchanged
 from covermill.operators.policies import IS_BOUND
 from covermill.operators.prospects import link_prospects, submission_watchlist
-from covermill.operators.reshape import select_columns, unnest_history
+from covermill.operators.reshape import nest_history, select_columns, unnest_history
 from covermill.plans.reporting import export
 from covermill.schemas import HISTORIES, VEHICLES
 from covermill.sources.delimited import read_delimited
@@ -70,6 +70,14 @@ def snapshot_submissions(
     return read_table_set(spark, path)
 
 
+def restore_submissions(snapshot: Mapping[str, DataFrame]) -> DataFrame:
+    """Put the five tables of a snapshot together again, so that the operators can work on them."""
+    submissions = snapshot["submissions"]
+    for name in HISTORIES:
+        submissions = nest_history(submissions, snapshot[name], "job_number", name)
+    return submissions
+
+
 def build_quotation_base(
     spark: SparkSession, data_dir: str, output: str, columns: Sequence[str] = BASE_COLUMNS
 ) -> DataFrame:
@@ -107,10 +115,12 @@ def extract_submissions(
     return write_table(extract, f"{output}/submission_extract", ["channel"])
 
 
-def load_vehicle_catalog(spark: SparkSession, source: str, output: str, sep: str = ";") -> DataFrame:
+def load_vehicle_catalog(
+    spark: SparkSession, source: str, output: str, sep: str = ";"
+) -> DataFrame:
     """Publish the delimited vehicle catalogue as a typed table, with the weight-to-power ratio."""
     vehicles = read_delimited(spark, source, VEHICLES, sep)
-    return write_table(quotes.vehicle_features(vehicles), f"{output}/vehicle_catalog")
+    return write_table(quotes.vehicle_features(vehicles), f"{output}/vehicles")
 
 
 def build_watchlist(

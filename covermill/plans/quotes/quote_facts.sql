@@ -11,5 +11,6 @@ SELECT *,
        md_birthdate || '_' || vh_make || '_' || vh_model || '_' || md_postcode AS joined_key,
        coalesce(joined_key, job_number::VARCHAR) AS prospect_id,
        if(joined_key IS NULL, job_number,
-          min(job_number) OVER (PARTITION BY md_birthdate, vh_make, vh_model, md_postcode)) AS person
+          min(job_number) OVER (PARTITION BY md_birthdate, vh_make, vh_model, md_postcode))
+              AS person
 FROM submissions

@@ -13,8 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Joins skip their sorts where every partition of one side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Two years of monthly partitions are written without sorting the rows by month first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # The JVM never compiles a longer method, and a long rulebook can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A close or a stream's micro-batch generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

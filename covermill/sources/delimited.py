@@ -43,7 +43,7 @@ def read_delimited(
     If no value spans lines, `multiline=False` lets Spark split one large file among tasks.
     """
     listed = [paths] if isinstance(paths, str) else list(paths)
-    missing = [path for path in listed if not Folder(spark, path).exists()]
+    missing = [path for path in listed if not Folder(spark, path).has_data()]
     if missing or not listed:
         raise MissingInputError(f"Input files not found: {', '.join(missing) or 'none listed'}")
 

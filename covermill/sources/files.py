@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Spark ignores names that start with an underscore or a full stop.
+VISIBLE = "[^_.]*"
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path."""
@@ -26,6 +29,10 @@ class Folder:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._root)
 
+    def has_data(self) -> bool:
+        """Whether the path is a file, or a folder with something in it that Spark would read."""
+        return self._system.isFile(self._root) or self.last_name(VISIBLE) is not None
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from covermill.errors import MissingInputError
 from covermill.functions.columns import quoted
 from covermill.schemas import TABLES, Schema, require_columns
-from covermill.sources.files import Folder, escape_glob
+from covermill.sources.files import VISIBLE, Folder, escape_glob
+from covermill.sources.stored import StoredTable
+
+_CATALOG = "catalog:"
 
 
 def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
     """Hold any DataFrame to a declared schema: fail on missing columns and cast the others.
 
-    Undeclared columns pass through. Use this on catalogue or JDBC tables before handing them to
-    the operators.
+    Undeclared columns pass through. Use this on any other source, such as a JDBC table, before
+    handing it to the operators.
     """
     found = dict(rows.dtypes)
     require_columns(found, schema, source)
@@ -33,26 +36,39 @@ def read_table(
     columns: Sequence[str] | None = None,
     where: Column | str | None = None,
 ) -> DataFrame:
-    """Scan `<data_dir>/<name>.parquet`, a file or a folder, under the table's declared schema.
+    """Scan an input table under its declared schema, with an optional projection and filter.
+
+    The table is `<data_dir>/<name>.parquet`, a file or a folder, or else what a load job published
+    at `<data_dir>/<name>`. A `data_dir` such as "catalog:motor" names a database instead.
 
-    The schema is checked against the files instead of being imposed on them, because Parquet
-    would fill a missing column with nulls and say nothing.
+    The schema is checked against the source instead of being imposed on it, because Parquet would
+    fill a missing column with nulls and say nothing.
     """
-    path = f"{data_dir}/{name}.parquet"
-    if not Folder(spark, path).exists():
-        raise MissingInputError(f"Input table not found: {path}")
-    rows = conform(spark.read.parquet(escape_glob(path)), TABLES[name], path)
+    rows = _open(spark, str(data_dir), name)
     if where is not None:
         rows = rows.where(where)
     return rows if columns is None else rows.select(*columns)
 
 
+def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if data_dir.startswith(_CATALOG):
+        table = f"{data_dir.removeprefix(_CATALOG)}.{name}"
+        return conform(spark.read.table(table), TABLES[name], table)
+    path = f"{data_dir}/{name}.parquet"
+    if Folder(spark, path).exists():
+        return conform(spark.read.parquet(escape_glob(path)), TABLES[name], path)
+    loaded = StoredTable(spark, f"{data_dir}/{name}")
+    if not loaded.exists():
+        raise MissingInputError(f"Input table not found: {path}")
+    return loaded.read()
+
+
 class Inbox(Mapping[str, DataFrame]):
     """The Parquet files or folders under a path by name, in order, each opened when asked for."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
-        self._names = Folder(spark, path).names("[^_.]*")
+        self._names = Folder(spark, path).names(VISIBLE)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:

@@ -6,7 +6,7 @@ import pytest
 
 from covermill.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
-            # The tests run many short plans, which never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -31,3 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def folders(awkward_dir) -> dict[str, str]:
+    return {"sample": data_folder("sf0.01"), "awkward": awkward_dir}

@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -44,7 +45,7 @@ def arrow_table(name: str, records: Sequence[Record]) -> pa.Table:
     for number, record in enumerate(records, 1):
         assert set(record) <= set(schema.names), set(record) - set(schema.names)
         filled = {key.name: str(number) if key.type == pa.string() else number, **record}
-        rows.append({name: _typed(value, schema.field(name).type) for name, value in filled.items()})
+        rows.append({field.name: _typed(filled.get(field.name), field.type) for field in schema})
     return pa.Table.from_pylist(rows, schema)
 
 
@@ -131,6 +132,12 @@ def stopping_at_write(number: int) -> Iterator[None]:
             yield
 
 
+def run_together(function: Callable[..., Any], cases: Iterable[tuple]) -> dict[tuple, Future]:
+    """The finished calls, by their arguments. One small query at a time leaves most cores idle."""
+    with ThreadPoolExecutor(min(os.cpu_count() or 1, 6)) as pool:
+        return {case: pool.submit(function, *case) for case in cases}
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after running it, with what adaptive execution decided."""
     result.collect()

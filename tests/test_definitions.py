@@ -6,18 +6,24 @@ import pytest
 
 from covermill.catalog import named_queries
 from covermill.plans.definitions import definition_names, sql_definition
-from tests.support import assert_same, data_folder, run_sql
+from tests.support import assert_same, run_sql, run_together
 
 QUERIES = named_queries()
-DEFINED = [name for name in definition_names() if name in QUERIES]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, name):
-    data_dir = data_folder("sf0.01")
-    assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_definition(name)))
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Spark's and DuckDB's answers for the selected tests."""
 
+    def answer(name, data):
+        found = QUERIES[name](spark, folders[data]).toArrow()
+        return found, run_sql(folders[data], sql_definition(name))
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, sql_definition(name)))
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    return run_together(answer, [(case["name"], case["data"]) for case in cases])
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("name", [name for name in definition_names() if name in QUERIES])
+def test_query_matches_its_definition(results, name, data):
+    assert_same(*results[name, data].result())

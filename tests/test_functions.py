@@ -86,5 +86,5 @@ def test_unknown_conditions_do_not_hold(evaluate):
 
 def test_recode(evaluate):
     values = ["it's", "other", None]
-    assert evaluate(conditions.recode("x", {"it's": 1}, 0), "string", values) == [1, 0, 0]
-    assert evaluate(conditions.recode("x", {}, 7), "string", values) == [7, 7, 7]
+    assert evaluate(conditions.recode("x", {"it's": 1}, "int"), "string", values) == [1, 0, 0]
+    assert evaluate(conditions.recode("x", {}, "int"), "string", values) == [0, 0, 0]

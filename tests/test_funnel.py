@@ -74,13 +74,13 @@ def test_reports_sum_the_weights_of_single_quotes(spark, awkward_dir):
     )
 
 
-def test_a_report_can_use_all_63_flags(spark):
+def test_a_report_can_use_63_flags_and_null_is_not_raised(spark):
     reported = funnel.reported_quotes(table(spark, "submissions", {}), DAY)
-    flagged = reported.selectExpr("*", *(f"{n != 40} AS f{n}" for n in range(64)))
+    flagged = reported.selectExpr("*", *(f"nullif({n}, 40) != 3 AS f{n}" for n in range(64)))
     flags = [f"f{n}" for n in range(64)]
     report = funnel.flag_funnel_report(flagged, [FlagGroup(flags[:63])])
     listed = {row["title"] for row in report.collect() if row["title"].startswith("0. f")}
-    assert listed == {f"0. f{n}" for n in range(63) if n != 40}
+    assert listed == {f"0. f{n}" for n in range(63) if n not in (3, 40)}
     with pytest.raises(ValueError, match="63 different flags"):
         funnel.flag_funnel_report(flagged, [FlagGroup(flags)])
 

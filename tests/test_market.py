@@ -13,6 +13,8 @@ from covermill.errors import MissingInputError
 from covermill.operators import market
 from covermill.plans.market import jobs, queries
 from covermill.schemas import MARKET_OFFERS
+from covermill.sources.delimited import write_csv
+from covermill.sources.tables import read_table
 from tests.support import (
     assert_same,
     by_key,
@@ -119,6 +121,15 @@ def test_approximate_quantiles_are_prices_near_the_true_rank(spark, awkward_dir,
             assert fraction <= (values <= estimate).mean() + 0.002
 
 
+def test_loaded_files_feed_the_reports(spark, data_dir, tmp_path):
+    offers, prices, loaded = (str(tmp_path / name) for name in ("offers", "prices", "loaded"))
+    write_csv(read_table(spark, data_dir, "market_offers"), offers)
+    write_csv(read_table(spark, data_dir, "priced_quotes"), prices)
+    jobs.load_market_offers(spark, [offers], loaded)
+    jobs.load_priced_quotes(spark, [jobs.PriceFile("2023-03", "tiers", prices)], loaded)
+    assert_same(jobs.positioned_requests(spark, loaded), jobs.positioned_requests(spark, data_dir))
+
+
 def test_an_offer_is_loaded_once_however_often_it_arrives(spark, tmp_path):
     def export(name, *offers):
         blanks = "," * (len(MARKET_OFFERS) - 3)

@@ -16,7 +16,7 @@ from covermill.operators.reshape import literal_rows
 from covermill.plans.definitions import sql_definition
 from covermill.plans.matching import jobs, queries
 from covermill.sources.stored import StoredTable
-from tests.support import assert_same, data_folder, published, run_sql, write_tables
+from tests.support import assert_same, published, run_sql, run_together, write_tables
 from tests.test_neighbours import brute_force
 
 
@@ -50,8 +50,8 @@ class Expected:
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
-def expected(request, awkward_dir) -> Expected:
-    data_dir = awkward_dir if request.param == "awkward" else data_folder("sf0.01")
+def expected(request, folders) -> Expected:
+    data_dir = folders[request.param]
     risks = run_sql(data_dir, sql_definition("harmonized_features")).to_pandas()
     risks = risks.set_index(["origin", "row_id"]).sort_index()
     numbers = risks[list(NUMERIC_FEATURES)].astype(float)
@@ -71,8 +71,19 @@ def expected(request, awkward_dir) -> Expected:
     return Expected(data_dir, scores, pd.DataFrame(edges, columns=names))
 
 
-def indexed(result, *key):
-    return result.toArrow().to_pandas().set_index(list(key)).sort_index()
+@pytest.fixture(scope="module")
+def result_of(spark, expected):
+    """Gives a query's result, indexed by some of its columns."""
+    tested = [
+        queries.shared_pca_scores,
+        queries.market_neighbours,
+        queries.approx_market_neighbours,
+        queries.market_enriched_quotes,
+        queries.weekly_market_funnel,
+        queries.market_model_table,
+    ]
+    results = run_together(lambda query: query(spark, expected.data_dir).toArrow(), zip(tested))
+    return lambda query, *key: results[query,].result().to_pandas().set_index([*key]).sort_index()
 
 
 def assert_close(found, wanted, tolerance=1e-8):
@@ -90,35 +101,35 @@ def assert_scores(found, wanted):
     np.testing.assert_allclose(found["score_norm"], np.linalg.norm(wanted, axis=1))
 
 
-def test_scores(spark, expected):
-    found = indexed(queries.shared_pca_scores(spark, expected.data_dir), "origin", "row_id")
+def test_scores(result_of, expected):
+    found = result_of(queries.shared_pca_scores, "origin", "row_id")
     assert_scores(found, expected.scores)
 
 
-def test_neighbours(spark, expected):
+def test_neighbours(result_of, expected):
     key = ["job_number", "neighbour_rank"]
-    found = indexed(queries.market_neighbours(spark, expected.data_dir), *key)
+    found = result_of(queries.market_neighbours, *key)
     assert_close(found, expected.edges.set_index(key), tolerance=1.1e-6)
 
 
-def test_approximate_neighbours(spark, expected):
+def test_approximate_neighbours(result_of, expected):
     key = ["job_number", "neighbour_rank"]
-    found = indexed(queries.approx_market_neighbours(spark, expected.data_dir), *key)
+    found = result_of(queries.approx_market_neighbours, *key)
     exact = expected.edges.set_index(key)
     assert found.index.equals(exact.index)
     farthest = exact.groupby("job_number")["distance"].transform("max")
     assert (found["distance"] <= farthest + 1e-5).mean() > 0.95
 
 
-def test_enriched_quotes(spark, expected):
-    found = indexed(queries.market_enriched_quotes(spark, expected.data_dir), "job_number")
+def test_enriched_quotes(result_of, expected):
+    found = result_of(queries.market_enriched_quotes, "job_number")
     weeks = expected.defined("quote_facts").set_index("job_number")["week_number"]
     assert_close(found.drop(columns="split"), expected.indicators().join(weeks))
     splits = expected.defined("footprint_model_table").set_index("job_number")["split"]
     assert (found["split"][splits.index] == splits).all()
 
 
-def test_weekly_funnel(spark, expected):
+def test_weekly_funnel(result_of, expected):
     weeks = expected.defined("quote_facts")[["job_number", "week_number"]]
     quotes = expected.defined("prospect_weights").merge(weeks)
     means = ["mean_offers", "top5_share", "mean_price", "mean_gap"]
@@ -130,19 +141,23 @@ def test_weekly_funnel(spark, expected):
         viewed=("viewed_weight", "sum"),
     )
     wanted["conversion_rate"] = wanted.policies / wanted.viewed.replace(0, np.nan)
-    found = indexed(queries.weekly_market_funnel(spark, expected.data_dir), "week_number")
+    found = result_of(queries.weekly_market_funnel, "week_number")
     assert_close(found, wanted.join(weekly[means].mean()))
 
 
-def test_the_model_table_has_a_column_per_axis(spark, expected, tmp_path):
-    table = jobs.export_market_table(spark, expected.data_dir, str(tmp_path))
-    assert_scores(indexed(table, "custom_qr_id"), expected.scores.loc["market"])
-    plain = table.drop("scores", "score_norm")
-    positions = run_sql(expected.data_dir, sql_definition("market_positioning"))
-    assert_same(plain, positions.select(plain.columns))
+def test_model_table(result_of, expected):
+    found = result_of(queries.market_model_table, "custom_qr_id")
+    assert_scores(found, expected.scores.loc["market"])
+    plain = found.drop(columns=["scores", "score_norm"])
+    positions = expected.defined("market_positioning").set_index("custom_qr_id").sort_index()
+    assert_close(plain, positions[plain.columns])
+
+
+def test_the_exported_table_has_a_column_per_axis(spark, awkward_dir, tmp_path):
+    jobs.export_market_table(spark, awkward_dir, str(tmp_path), axes=3)
     line = published(spark, tmp_path / "market_model_table")[0]
     axes = [float(value) for name, value in line.items() if name.startswith("axis_")]
-    assert len(axes) == expected.scores.shape[1]
+    assert len(axes) == 3
     assert np.linalg.norm(axes) == pytest.approx(float(line["score_norm"]))
 
 

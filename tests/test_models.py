@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from covermill.operators import lag, modelling
+from covermill.operators.market import RISK_ANSWERS
 from covermill.operators.prospects import link_prospects
 from covermill.operators.reshape import literal_rows
 from covermill.plans.definitions import sql_definition
@@ -38,6 +39,12 @@ def test_the_stored_lag_model_minimizes_the_penalized_loss(spark, awkward_dir, t
         assert gradient == pytest.approx([0, 0, 0], abs=1e-9)
 
 
+def test_scoring_from_the_stored_lag_model(spark, awkward_dir, tmp_path):
+    jobs.fit_lag_model(spark, awkward_dir, str(tmp_path), DAY)
+    scores = jobs.score_pending_quotes(spark, awkward_dir, str(tmp_path), DAY)
+    assert_same(scores, run_sql(awkward_dir, sql_definition("pending_conversion")))
+
+
 def test_only_open_dated_quotes_can_be_pending(spark):
     recent = {"submission_created_at": "2023-06-18"}
     records = [recent, {**recent, "period_status": "Bound"}, {}]
@@ -116,7 +123,8 @@ def test_every_awkward_quote_gets_a_probability(spark, awkward_dir):
 def test_a_stored_scorecard_reproduces_the_scores(spark, awkward_dir, tmp_path):
     scores = jobs.train_top5_model(spark, awkward_dir, str(tmp_path)).drop("split")
     card = jobs.load_scorecard(spark, str(tmp_path / "top5_model"))
-    again = modelling.score_rows(positioned_requests(spark, awkward_dir), card, top5_factors())
+    requests = positioned_requests(spark, awkward_dir, carry=RISK_ANSWERS)
+    again = modelling.score_rows(requests, card, top5_factors())
     assert_same(again.select(*scores.columns), scores.where("probability BETWEEN 0 AND 1"))
 
 

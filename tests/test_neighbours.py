@@ -27,10 +27,9 @@ def cloud(seed, size, dimensions=6):
 
 
 def search(spark, queries, candidates, ids, **options):
-    asked, offered = (
-        literal_rows(spark, zip(keys, points.tolist(), strict=True), "id long, vector array<double>")
-        for keys, points in ((range(len(queries)), queries), (ids, candidates))
-    )
+    columns = "id long, vector array<double>"
+    asked = literal_rows(spark, enumerate(queries.tolist()), columns)
+    offered = literal_rows(spark, zip(ids, candidates.tolist(), strict=True), columns)
     lists = sorted(neighbours.nearest_neighbours(asked, offered, **options).collect())
     assert [row["id"] for row in lists] == list(range(len(queries)))
     return [list(zip(row["distances"], row["neighbour_ids"], strict=True)) for row in lists]
@@ -70,7 +69,7 @@ def test_slack_bounds_the_error(spark):
 @pytest.mark.parametrize("offset", [0, 1e4], ids=["near the origin", "far from it"])
 @pytest.mark.parametrize("dimensions", [0, 1, 20])
 def test_the_search_inside_a_task_is_exact(dimensions, offset):
-    queries, stock = (cloud(seed, size, dimensions) + offset for seed, size in ((1, 150), (2, 9000)))
+    queries, stock = cloud(1, 150, dimensions) + offset, cloud(2, 9000, dimensions) + offset
     distances, rows, _ = geometry.closest(queries, stock, 20, np.inf, 0.0)
     exact = np.array(list(brute_force(queries, stock, np.arange(len(stock)), 20)))
     assert (distances == exact[..., 0]).all()

@@ -30,7 +30,8 @@ def test_payloads_parse_back_to_the_values_that_are_present(spark, awkward_dir):
     def present(value):
         return math.isfinite(value) if isinstance(value, float) else value not in (None, "nan")
 
-    found = {row["request_id"]: row for row in queries.pricing_payloads(spark, awkward_dir).collect()}
+    payloads = queries.pricing_payloads(spark, awkward_dir)
+    found = {row["request_id"]: row for row in payloads.collect()}
     records = run_sql(awkward_dir, "SELECT * EXCLUDE prep_note FROM pricing_requests").to_pylist()
     assert len(found) == len(records)
     for record in records:

@@ -14,14 +14,14 @@ from covermill.operators.prospects import PROSPECT_KEY, link_prospects
 from covermill.operators.reshape import literal_rows
 from covermill.plans.definitions import sql_definition
 from covermill.plans.quotes import queries
-from tests.support import assert_same, by_key, data_folder, rows_of, run_sql, table
+from tests.support import assert_same, by_key, rows_of, run_sql, table
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, awkward_dir):
-    return awkward_dir if request.param == "awkward" else data_folder("sf0.01")
+def data_dir(request, folders):
+    return folders[request.param]
 
 
 def test_incomplete_keys_stand_alone_and_underscores_merge_no_one(spark):

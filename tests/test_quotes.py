@@ -105,12 +105,26 @@ def test_a_stopped_refresh_leaves_the_old_snapshot(spark, tmp_path):
     assert (copy["submissions"].count(), copy["previous_claims"].count()) == (2, 0)
 
 
+def test_a_snapshot_restores_every_value_in_its_place(spark, awkward_dir, tmp_path):
+    original = read_table(spark, awkward_dir, "submissions")
+    snapshot = jobs.snapshot_submissions(spark, awkward_dir, str(tmp_path))
+    restored = jobs.restore_submissions(snapshot)
+    assert restored.dtypes == original.dtypes
+    values = original.drop(*HISTORIES).columns + [
+        f"nullif({name}.{field}, array())"
+        for name in HISTORIES
+        for field in original.schema[name].dataType.elementType.names
+    ]
+    assert_same(restored.selectExpr(*values), original.selectExpr(*values))
+
+
 def test_loading_the_vehicle_catalogue(spark, tmp_path):
     source = tmp_path / "cars [2023].csv"
-    lines = [";".join(VEHICLES), 'V1;Citroën; C3 ;"1.2; ""Feel""";28;F;980;80;170', "V2;;;;;;900;0;"]
-    source.write_text("\n".join(lines), encoding="utf-8")
+    lines = ['V1;Citroën; C3 ;"1.2; ""Feel""";28;F;980;80;170', "V2;;;;;;900;0;"]
+    source.write_text("\n".join([";".join(VEHICLES), *lines]), encoding="utf-8")
+    jobs.load_vehicle_catalog(spark, str(source), str(tmp_path))
     assert_same(
-        jobs.load_vehicle_catalog(spark, str(source), str(tmp_path)),
+        read_table(spark, str(tmp_path), "vehicles"),
         [
             ("V1", "Citroën", " C3 ", '1.2; "Feel"', 28, "F", 980, 80, 170, 12.25),
             ("V2", *[None] * 5, 900, 0, None, None),

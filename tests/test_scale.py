@@ -68,14 +68,25 @@ def test_first_rows_of_a_key_are_cut_before_the_shuffle(skewed):
 
 
 def test_a_robot_has_one_row_per_cell_before_it_is_weighted(sample):
-    quotes = funnel.reported_quotes(sample("submissions"), DAY).withColumn("prospect_id", F.lit("r"))
-    assert cell_weights(quotes, ["channel", "bucket"]).count() == 6
+    robot = funnel.reported_quotes(sample("submissions"), DAY).withColumn("prospect_id", F.lit(1))
+    assert cell_weights(robot, ["channel", "bucket"]).count() == 6
 
 
-def test_the_longest_funnel_report_reads_the_quotes_once_and_no_names(sample):
+@pytest.fixture
+def longest_report(sample):
     base = quotes.quotation_base(sample("submissions"), sample("vehicles"))
     reported = funnel.reported_quotes(underwriting_rules(segment_flags(base)), DAY)
-    plan = final_plan(funnel.flag_funnel_report(reported, layouts.DETAILED.groups))
+    return funnel.flag_funnel_report(reported, layouts.DETAILED.groups)
+
+
+def test_the_longest_funnel_report_is_short_enough_to_be_compiled(spark, longest_report, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        longest_report.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_the_longest_funnel_report_reads_the_quotes_once_and_no_names(longest_report):
+    plan = final_plan(longest_report)
     assert plan.count("FileScan") == 2
     assert not re.search("Python|NestedLoop|Cartesian|SortMergeJoin|ph_last_name", plan)
 

@@ -25,10 +25,17 @@ def pairs(spark):
 
 
 def test_an_input_is_cast_to_its_schema_and_keeps_extra_columns(spark, tmp_path):
-    add_file(tmp_path, "pricing_watch", pa.table({"note": ["x"], "counts": [3.0], "policy_id": ["7"]}))
+    rows = pa.table({"note": ["x"], "counts": [3.0], "policy_id": ["7"]})
+    add_file(tmp_path, "pricing_watch", rows)
     assert read_table(spark, str(tmp_path), "pricing_watch").collect() == [("x", 3, 7)]
 
 
+def test_an_input_can_come_from_the_catalog(spark):
+    spark.sql("SELECT 7 AS policy_id, 3 AS counts").createOrReplaceGlobalTempView("pricing_watch")
+    rows = read_table(spark, "catalog:global_temp", "pricing_watch", ["counts"], "policy_id = 7")
+    assert (rows.dtypes, rows.collect()) == ([("counts", "bigint")], [(3,)])
+
+
 def test_a_missing_input_column_is_an_error(spark, tmp_path):
     add_file(tmp_path, "pricing_watch", pa.table({"policy_id": [7]}))
     with pytest.raises(SchemaError, match="lacks required columns: counts"):
@@ -38,12 +45,15 @@ def test_a_missing_input_column_is_an_error(spark, tmp_path):
 def test_a_missing_input_table_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="claims.parquet"):
         read_table(spark, str(tmp_path), "claims")
+    (tmp_path / "_SUCCESS").touch()
+    with pytest.raises(MissingInputError):
+        read_delimited(spark, str(tmp_path), {"a": "int"})
 
 
 @pytest.mark.parametrize("sep", [",", ";"])
 def test_csv_round_trip(spark, tmp_path, sep):
     schema = {"text": "string", "at": "timestamp_ntz", "day": "date", "money": "decimal(12,2)"}
-    texts = [" a ", '"', 'a,"b";c', "a\nb", "a\r\nb", "a\rb", "\\", "#a", "é€😀", "null", "x" * 50_000]
+    texts = [" a ", '"', 'a,"b";c', "a\nb", "a\r\nb", "a\rb", "\\", "#a", "é€😀" * 20_000, "null"]
     rest = (datetime(2023, 3, 26, 2, 30, 0, 1), date(1900, 1, 1), Decimal("-0.01"))
     records = [*((text, *rest) for text in texts), (None, *rest), ("last", None, None, None)]
     write_csv(literal_rows(spark, records, ddl(schema)), str(tmp_path / "out"), sep)
