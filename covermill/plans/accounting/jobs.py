@@ -16,9 +16,9 @@ from covermill.operators.joins import lookup
 from covermill.operators.periods import Calendar
 from covermill.operators.policies import SEGMENT, policies_of
 from covermill.operators.reconciliation import accounting_controls, reconcile_ledger
-from covermill.plans.reporting import export, log_summary
+from covermill.plans.reporting import log_summary
 from covermill.schemas import INVOICES
-from covermill.sources.stored import StoredTable, write_table
+from covermill.sources.stored import StoredTable, write_report_set, write_table
 from covermill.sources.tables import Inbox, conform, read_table
 from covermill.workspace import materialize
 
@@ -47,8 +47,8 @@ def close_accounts(
     claims = claims_with_policy(claims, policies)
 
     controls = accounting_controls(invoices, postings, claims, calendar).coalesce(1)
-    log_summary("Control totals", export(controls, f"{output}/control_totals"))
-    log_exceptions(export(reconcile_ledger(postings), f"{output}/reconciliation"))
+    log_summary("Control totals", write_report_set(controls, f"{output}/control_totals"))
+    log_exceptions(write_report_set(reconcile_ledger(postings), f"{output}/reconciliation"))
 
     premium = statements.reinsurer_premium(postings, policies, calendar, closing_month)
     statement = statements.reinsurer_statement(premium, claims_by_month(claims, calendar))
@@ -56,7 +56,8 @@ def close_accounts(
     measures = statement.drop(*key).columns
     stamped = statement.select(*key, F.lit(run_date).alias("run_date"), *measures)
     # One row per month and segment: a single ordered file suits the reader.
-    return export(stamped.coalesce(1).sortWithinPartitions(*key), f"{output}/reinsurer_statement")
+    ordered = stamped.coalesce(1).sortWithinPartitions(*key)
+    return write_report_set(ordered, f"{output}/reinsurer_statement")
 
 
 def build_ledger(

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from covermill.operators.claims import claims_with_policy
 from covermill.operators.controls import control_totals, require_unchanged
 from covermill.operators.fraud import REVIEW_NOTES, FraudRules, claims_to_review, watched_policies
-from covermill.plans.reporting import export
 from covermill.schemas import PRICING_WATCH
 from covermill.sources.delimited import read_delimited
-from covermill.sources.stored import StoredTable
+from covermill.sources.stored import StoredTable, write_report_set
 from covermill.sources.tables import read_table
 from covermill.workspace import materialize
 
@@ -59,4 +58,4 @@ def review_claims(
         *REVIEW_NOTES,
         "review_note",
     )
-    return export(review, f"{output}/fraud_review")
+    return write_report_set(review, f"{output}/fraud_review")

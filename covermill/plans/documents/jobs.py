@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.operators.documents import DocumentRules, pending_documents, policy_files
-from covermill.plans.reporting import export
+from covermill.sources.stored import write_report_set
 from covermill.sources.tables import read_table
 
 
@@ -30,4 +30,4 @@ def check_documents(
     """Publish every document of a bound policy with its verdict, dates and comments, as CSV."""
     documents = read_table(spark, data_dir, "policy_documents").drop("is_mandatory", "is_validated")
     checked = pending_documents(documents, read_policy_files(spark, data_dir), check_date, rules)
-    return export(checked, f"{output}/document_compliance")
+    return write_report_set(checked, f"{output}/document_compliance")

@@ -21,7 +21,7 @@ from covermill.operators.rules import Rulebook, underwriting_rules
 from covermill.operators.segments import segment_flags
 from covermill.plans.funnel import layouts
 from covermill.plans.quotes.jobs import QUOTE_COUNTS
-from covermill.plans.reporting import export, logger
+from covermill.plans.reporting import logger
 from covermill.sources.stored import StoredTable, write_report_set
 from covermill.sources.tables import read_table
 from covermill.workspace import materialize
@@ -168,7 +168,7 @@ def production_report(spark: SparkSession, data_dir: str, output: str) -> DataFr
     write_report_set(cohorts.repeat_bindings(submissions), f"{output}/multi_policy_accounts")
     attributed = cohorts.attribute_conversion(quotes.funnel_flags(submissions))
     daily = cohorts.first_last_comparison(attributed).coalesce(1).sortWithinPartitions("quote_day")
-    return export(daily, f"{output}/production_conversion")
+    return write_report_set(daily, f"{output}/production_conversion")
 
 
 def conversion_by_factor(
@@ -177,7 +177,8 @@ def conversion_by_factor(
     """Publish footprint and conversion of accounts by a column or age of their first quote."""
     described = quotes.describe_quotes(read_table(spark, data_dir, "submissions"))
     firsts = cohorts.attribute_conversion(described, [factor], which=["first"])
-    return export(cohorts.cohort_conversion(firsts, [factor]), f"{output}/conversion_by_{factor}")
+    rates = cohorts.cohort_conversion(firsts, [factor])
+    return write_report_set(rates, f"{output}/conversion_by_{factor}")
 
 
 def _count_policies(stages: Mapping[str, DataFrame], report_date: date) -> int:
@@ -215,4 +216,4 @@ def _publish_comparison(report: DataFrame, path: str) -> DataFrame:
     by = ("dimension", "channel")
     spread = report.repartition(len(comparison.DIMENSIONS), *by)
     ordered = spread.sortWithinPartitions(*by, "position", "category")
-    return export(ordered, path, *by).drop("position")
+    return write_report_set(ordered, path, by).drop("position")

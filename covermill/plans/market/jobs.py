@@ -13,7 +13,7 @@ from covermill.errors import MissingInputError
 from covermill.functions.dates import month_label
 from covermill.operators import market, positioning
 from covermill.operators.distributions import frequency_table
-from covermill.plans.reporting import export, log_summary
+from covermill.plans.reporting import log_summary
 from covermill.schemas import MARKET_OFFERS, PRICED_QUOTES
 from covermill.sources.delimited import read_delimited
 from covermill.sources.stored import StoredTable, write_report_set
@@ -124,7 +124,7 @@ def position_market(
         "only_benchmark",
         "only_own",
     )
-    positioned = export(shown, f"{output}/market_positioning")
+    positioned = write_report_set(shown, f"{output}/market_positioning")
     write_report_set(positioning.top5_overlap(positioned), f"{output}/market_top5_counts")
     return positioned
 
@@ -139,4 +139,4 @@ def compare_with_benchmark(
 ) -> DataFrame:
     """Publish our price gap to the benchmark where we are "outside_top5", or "both_priced"."""
     gaps = positioning.price_gap(positioned_requests(spark, data_dir, fees, insurers), scope)
-    return export(gaps, f"{output}/benchmark_price_gap")
+    return write_report_set(gaps, f"{output}/benchmark_price_gap")

@@ -21,10 +21,10 @@ from covermill.operators.neighbours import nearest_neighbours, neighbour_average
 from covermill.operators.pca import fit_axes, pca_scores
 from covermill.operators.positioning import POSITION_FLAGS
 from covermill.plans.market.jobs import positioned_requests
-from covermill.plans.reporting import export, log_summary
+from covermill.plans.reporting import log_summary
 from covermill.sources.stored import write_report_set, write_table
 from covermill.sources.tables import read_table
-from covermill.workspace import materialize, stage
+from covermill.workspace import stage
 
 AXES = 20
 NEIGHBOURS = 20
@@ -92,8 +92,9 @@ class RiskSpace:
         return profiles, nearest_neighbours(queries, candidates, neighbours, slack)
 
     def _for_each_quote(self, profiles: DataFrame, found: DataFrame) -> DataFrame:
-        per_profile = profiles.join(found, "id").drop("id")
-        return lookup(self.quotes(), per_profile, ["profile"]).drop("profile")
+        # Profiles compress so well that their file size would tempt Spark to broadcast millions.
+        per_profile = profiles.hint("merge").join(found, "id").drop("id")
+        return lookup(self.quotes().hint("merge"), per_profile, ["profile"]).drop("profile")
 
 
 def harmonized_risks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def list_categories(spark: SparkSession, data_dir: str, output: str) -> DataFram
     """Publish one list per feature of the categories in quotes and requests, to mend the map by."""
     feature_map = read_table(spark, data_dir, "feature_map")
     categories = features.compare_categories(_stacked(spark, data_dir), feature_map)
-    return export(categories, f"{output}/category_comparison", "feature")
+    return write_report_set(categories, f"{output}/category_comparison", ["feature"])
 
 
 def enrich_quotes(
@@ -137,10 +138,11 @@ def export_market_table(
     )
     space = RiskSpace(spark, data_dir, axes)
     stored = write_table(space.request_scores(), f"{output}/market_scores")
-    table = materialize(positioned.join(stored, REQUEST, "left"))
     columns = {f"axis_{n + 1}": F.get("scores", n) for n in range(len(space.axes.variances))}
-    write_report_set(table.withColumns(columns).drop("scores"), f"{output}/market_model_table")
-    return table
+    flat = positioned.join(stored, REQUEST, "left").withColumns(columns).drop("scores")
+    table = write_report_set(flat, f"{output}/market_model_table")
+    scores = F.array(*columns).cast("array<double>")
+    return table.select(*positioned.columns, scores.alias("scores"), "score_norm")
 
 
 def _stacked(spark: SparkSession, data_dir: str) -> DataFrame:

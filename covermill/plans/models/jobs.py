@@ -17,8 +17,8 @@ from covermill.operators.rules import underwriting_rules
 from covermill.operators.segments import segment_flags
 from covermill.plans.market.jobs import positioned_requests
 from covermill.plans.models.factors import footprint_factors, top5_factors
-from covermill.plans.reporting import export, log_summary
-from covermill.sources.stored import StoredTable, write_table
+from covermill.plans.reporting import log_summary
+from covermill.sources.stored import StoredTable, write_report_set, write_table
 from covermill.sources.tables import read_table
 from covermill.workspace import stage
 
@@ -92,7 +92,7 @@ def export_footprint_table(
         "split",
         *RISK_COLUMNS,
     )
-    return export(table, f"{output}/footprint_model_table")
+    return write_report_set(table, f"{output}/footprint_model_table")
 
 
 def train_footprint_model(
@@ -138,6 +138,6 @@ def _train(
 
     scored = modelling.score_rows(examples, card, columns).drop(*columns)
     scores = write_table(scored, f"{folder}/scores")
-    quality = export(modelling.classifier_quality(scores, label), f"{folder}/quality")
+    quality = write_report_set(modelling.classifier_quality(scores, label), f"{folder}/quality")
     log_summary(f"Quality of the model of {label}", quality)
     return scores

@@ -14,10 +14,9 @@ from covermill.operators.controls import control_totals, require_unchanged
 from covermill.operators.policies import IS_BOUND
 from covermill.operators.prospects import link_prospects, submission_watchlist
 from covermill.operators.reshape import nest_history, select_columns, unnest_history
-from covermill.plans.reporting import export
 from covermill.schemas import HISTORIES, VEHICLES
 from covermill.sources.delimited import read_delimited
-from covermill.sources.stored import read_table_set, write_table, write_table_set
+from covermill.sources.stored import read_table_set, write_report_set, write_table, write_table_set
 from covermill.sources.tables import read_table
 
 QUOTE_COUNTS = {"quotes": "count(*)", "bound_quotes": f"count_if({IS_BOUND})"}
@@ -128,4 +127,4 @@ def build_watchlist(
 ) -> DataFrame:
     """Publish how many quotes lie behind each policy, as CSV that `review_claims` can read."""
     linked = link_prospects(read_table(spark, data_dir, "submissions"))
-    return export(submission_watchlist(linked, many_quotes), f"{output}/quote_watchlist")
+    return write_report_set(submission_watchlist(linked, many_quotes), f"{output}/quote_watchlist")

@@ -12,12 +12,14 @@ from covermill.functions.numbers import parse_decimal
 from covermill.schemas import Schema, ddl, require_columns
 from covermill.sources.files import Folder, escape_glob
 
-# Quoting as spreadsheets do it, no trimming, and timestamps to the microsecond.
+# Quoting as spreadsheets do it, and no trimming.
 DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # This would default to the NUL character, which the reader would then drop from values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

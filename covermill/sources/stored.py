@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,7 +127,8 @@ class StoredTable:
         reader = self._spark.read.schema(columns).option("basePath", self.versions.root.path)
         paths = [escape_glob(self.versions.path(folder)) for folder in folders]
         if manifest.csv:
-            return reader.options(**DIALECT, multiLine=True).csv(paths)
+            # With a null marker that occurs nowhere, only an unquoted blank is null and "" stays.
+            return reader.options(**DIALECT, multiLine=True, nullValue=uuid4().hex).csv(paths)
         return reader.parquet(*paths)
 
     def _scan_updated(self, manifest: Manifest) -> DataFrame:
@@ -145,9 +147,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return StoredTable(rows.sparkSession, path, partition_by=partition_by).replace(rows).read()
 
 
-def write_report_set(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Publish the rows as headed CSV in place of an earlier run's, a folder per value of `by`."""
-    StoredTable(rows.sparkSession, path, partition_by=by, csv=True).replace(rows)
+def write_report_set(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """`write_table` as headed CSV, with a folder for each value of `by`."""
+    return StoredTable(rows.sparkSession, path, partition_by=by, csv=True).replace(rows).read()
 
 
 def write_table_set(tables: Mapping[str, DataFrame], path: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +16,7 @@ from covermill.operators.reshape import literal_rows
 from covermill.schemas import ddl
 from covermill.sources import stored
 from covermill.sources.delimited import read_delimited, write_csv
-from covermill.sources.stored import StoredTable
+from covermill.sources.stored import StoredTable, write_report_set
 from covermill.sources.tables import read_table
 from tests.support import add_file, assert_same, stopping_at_write
 
@@ -60,6 +62,20 @@ def test_csv_round_trip(spark, tmp_path, sep):
     assert_same(read_delimited(spark, str(tmp_path / "out"), schema, sep), records)
 
 
+def test_a_published_report_reads_back_exactly(spark, tmp_path):
+    dice, letters = random.Random(1), "\"',;#\\ \t\r\n\0\ufeff\u2028aé😀"
+
+    def text():
+        return dice.choice([None, *("".join(dice.choices(letters, k=size)) for size in range(5))])
+
+    def number():
+        return dice.random() * 10.0 ** dice.randint(-300, 300)
+
+    records = [(text(), number(), text(), text()) for _ in range(5000)]
+    rows = literal_rows(spark, records, "a string, x double, b string, c string")
+    assert Counter(write_report_set(rows, str(tmp_path)).collect()) == Counter(records)
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("﻿b;;a\r\n1,5;0;x\r\n?;1;\r\n", encoding="utf-8")
     rows = read_delimited(spark, str(tmp_path), {"a": "string", "b": "double"}, ";", ",")
