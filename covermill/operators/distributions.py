@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from covermill.functions.columns import Expression, aliased, as_column
 from covermill.operators.joins import lookup
 from covermill.operators.ordering import preceding_totals
-from covermill.workspace import materialize
+from covermill.workspace import materialize, stage
 
 QUARTILES: Mapping[str, float] = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -65,7 +65,7 @@ def describe_by(
 
     squares = F.sum(copies * (value - F.col("_mean")) ** 2)
     return (
-        _with_group_facts(ranked, sizes, by)
+        _with_group_facts(ranked, stage(sizes), by)
         .groupBy(*by, "n")
         .agg(
             F.max("_mean").alias("mean_value"),
@@ -178,7 +178,7 @@ def density_curve(
 
     # The window runs over one row per curve.
     chart = Window.partitionBy(*(by if scale_within is None else scale_within))
-    curves = materialize(
+    curves = stage(
         inside.groupBy(*by, *shape)
         .agg(
             F.count("*").alias("_size"),

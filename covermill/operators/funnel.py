@@ -56,6 +56,10 @@ class FlagGroup:
     flags: Sequence[str]
     within: str | None = None
 
+    def __post_init__(self) -> None:
+        if not self.columns():
+            raise ValueError("A group needs at least one flag")
+
     def columns(self) -> list[str]:
         """The flag columns that the group reads, in the order of its rows."""
         return [self.within, *self.flags] if self.within else list(self.flags)

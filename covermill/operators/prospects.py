@@ -73,9 +73,7 @@ def dedup_weights(quotes: DataFrame) -> DataFrame:
 
     Adds `<stage>_weight`, and as `<stage>_quotes` the number of the prospect's quotes sharing it.
     """
-    weights = {
-        f"{stage}_weight": share(test, f"{stage}_quotes") for stage, test in STAGES.items()
-    }
+    weights = {f"{stage}_weight": share(test, f"{stage}_quotes") for stage, test in STAGES.items()}
     return attach_totals(quotes, ["prospect_id"], *_stage_counts()).withColumns(weights)
 
 

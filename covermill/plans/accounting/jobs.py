@@ -74,8 +74,8 @@ def build_ledger(
 def merge_invoices(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Merge each new batch in the inbox into the table of current invoices, and return the table.
 
-    A batch is one Parquet file or folder. Only invoices that change are written, and a restart
-    goes on with the first batch that wasn't merged.
+    A batch is one Parquet file or folder, moved in when complete. Only invoices that change are
+    written, and a restart goes on with the first batch that wasn't merged.
     """
     return merge_invoice_batches(spark, Inbox(spark, inbox), output)
 

@@ -13,6 +13,7 @@ from covermill.errors import MissingInputError
 from covermill.functions.dates import month_label
 from covermill.operators import market, positioning
 from covermill.operators.distributions import frequency_table
+from covermill.operators.ordering import distinct_on
 from covermill.plans.reporting import log_summary
 from covermill.schemas import MARKET_OFFERS, PRICED_QUOTES
 from covermill.sources.delimited import read_delimited
@@ -45,7 +46,7 @@ def load_market_offers(
     table = StoredTable(spark, f"{output}/market_offers", partition_by=["file_month"])
     offers = (
         read_delimited(spark, sources, MARKET_OFFERS, multiline=multiline)
-        .dropDuplicates(["custom_offer_id"])
+        .transform(distinct_on, ["custom_offer_id"], ["requested_at"])
         .withColumn("file_month", month_label("requested_at"))
         .transform(market.marketing_segment)
     )

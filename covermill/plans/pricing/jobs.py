@@ -29,10 +29,11 @@ def price_table(
     callers: int | None = None,
     save_every: int | None = None,
     pause: float = 0.0,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Price the input folder's prepared requests through a tariff, resuming an earlier run."""
     requests = read_table(spark, data_dir, "pricing_requests")
-    return price_requests(requests, tariff, output, callers, save_every, pause)
+    return price_requests(requests, tariff, output, callers, save_every, pause, retry_failed)
 
 
 def price_requests(
@@ -42,19 +43,23 @@ def price_requests(
     callers: int | None = None,
     save_every: int | None = None,
     pause: float = 0.0,
+    retry_failed: bool = False,
     chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Price every request that has no saved result yet, and publish all results per package.
 
     `callers` tasks, by default one per core, call the tariff at the same time. Results are saved
     after about `save_every` requests, and the job then rests for `pause` seconds. A stopped run
-    loses only the unsaved part. A refusal is a result too, and isn't asked again.
+    loses only the unsaved part. A failure is a result too, and is asked again only with
+    `retry_failed`, as after an outage of the tariff. Give each table of requests its own output.
     """
     spark = requests.sparkSession
     callers = callers or spark.sparkContext.defaultParallelism
     saved = StoredTable(spark, f"{output}/pricing_results")
     pending = json_payloads(requests, keep=_IDENTIFIERS).select(*_IDENTIFIERS, "payload")
     if saved.exists():
+        if retry_failed:
+            saved.replace(saved.read().where("ok"))
         pending = pending.join(saved.read(), "request_id", "left_anti")
 
     for wave in _waves(pending, save_every or callers * _REQUESTS_PER_CALLER):
@@ -70,7 +75,8 @@ def price_requests(
 def _waves(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     """The requests in portions of about `size`; always at least one."""
     waves = max(1, math.ceil(pending.count() / size))
-    queue = pending.withColumn("wave", F.pmod(F.hash("request_id"), F.lit(waves)))
+    # Spark's own hash deals requests to callers, so using it here would leave most of them idle.
+    queue = pending.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(waves)))
     if waves > 1:
         # Stored by wave, so that each wave reads its own requests and not the whole table.
         queue = stage(queue.hint("rebalance", "wave"), "wave")

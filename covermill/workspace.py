@@ -41,7 +41,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """`materialize` for large tables: as Parquet they are far smaller and can be read in part."""
+    """`materialize` as Parquet, which is far smaller, can be read in part and has a known size.
+
+    Spark broadcasts a staged table that turned out small without first shuffling the other side.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
     rows.write.partitionBy(*partition_by).parquet(path)

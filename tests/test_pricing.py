@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from covermill.errors import SchemaError
 from covermill.operators import pricing
@@ -93,3 +94,27 @@ def test_a_restart_prices_only_what_was_not_saved(spark, requests, tmp_path, mon
     ]
     packages = Counter(line["package_name"] for line in published(spark, tmp_path / "prices"))
     assert packages == {"RC": 50, "TR": 50}
+
+
+def test_every_wave_keeps_all_callers_busy(spark, requests, tmp_path):
+    def name_the_task(_):
+        return {"premium_ht": TaskContext.get().taskAttemptId(), "premium_ttc": 0}
+
+    tariff = pricing.per_request(name_the_task)
+    results = jobs.price_requests(requests, tariff, str(tmp_path), callers=2, save_every=50)
+    assert results.select("premium_ht").distinct().count() == 4
+
+
+def test_failures_are_asked_again_only_on_request(requests, tmp_path):
+    def half_down(record):
+        if record["package_name"] == "TR":
+            raise TimeoutError
+        return {"premium_ht": 1, "premium_ttc": 1}
+
+    def premiums(tariff, **options):
+        results = jobs.price_requests(requests, tariff, str(tmp_path), callers=2, **options)
+        return Counter(row["premium_ht"] for row in results.collect())
+
+    assert premiums(pricing.per_request(half_down)) == {1: 50, None: 50}
+    assert premiums(flat_tariff(2)) == {1: 50, None: 50}
+    assert premiums(flat_tariff(2), retry_failed=True) == {1: 50, 2: 50}

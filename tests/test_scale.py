@@ -62,6 +62,16 @@ def test_running_totals_spread_a_hot_group(skewed):
     assert busiest_task_share(numbered) < 0.15
 
 
+def test_running_totals_are_the_same_after_shuffle_output_is_lost(spark, skewed):
+    numbered = ordering.preceding_totals(skewed, ["key"], ["id"], {"earlier": F.lit(1)})
+    hot = numbered.where("key = 0").select("id", "earlier")
+    expected = [(3 * place, place) for place in range(20_000)]
+    assert sorted(hot.collect()) == expected
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(hot.collect()) == expected
+
+
 def test_first_rows_of_a_key_are_cut_before_the_shuffle(skewed):
     plan = final_plan(ordering.first_per_key(skewed, ["key"], "id", 20))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)
