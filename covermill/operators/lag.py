@@ -1,4 +1,4 @@
-"""How long prospects take to convert, and which quotes are too recent to judge.
+"""How long prospects take to convert, and which quotes are too recent to have done so.
 
 The days from a converting prospect's first to last quote are modelled as a Poisson count whose
 mean depends on two flags. Spark reduces the prospects to a handful of sums per combination of

@@ -13,7 +13,7 @@ from covermill.operators.funnel import FUNNEL_MEASURES, FlagGroup
 class FunnelLayout:
     """A report's folder name, rows and columns.
 
-    `with_pending` fits the lag model and adds the quotes that are too recent to judge.
+    `with_pending` fits the lag model and adds the quotes that are too recent to have converted.
     """
 
     name: str

@@ -22,7 +22,7 @@ _WEEK = timedelta(days=7)
 def daily_funnel_report(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """The funnel per channel, profile and exclusion, with the quotes too recent to judge."""
+    """The funnel per channel, profile and exclusion, with the quotes still pending."""
     return jobs.daily_funnel(spark, data_dir, scratch_folder(spark, "funnel"), report_date)
 
 

@@ -31,7 +31,11 @@ NEIGHBOURS = 20
 
 
 class RiskSpace:
-    """The quotes and market requests of an input folder, on principal axes fitted to both."""
+    """The quotes and market requests of an input folder, on principal axes fitted to both.
+
+    The staged risks compress so well that their file size would tempt Spark to broadcast millions
+    of rows. Joins on anything derived from them therefore ask for a merge join.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, axes: int = AXES) -> None:
         self.risks = stage(harmonized_risks(spark, data_dir))
@@ -92,7 +96,6 @@ class RiskSpace:
         return profiles, nearest_neighbours(queries, candidates, neighbours, slack)
 
     def _for_each_quote(self, profiles: DataFrame, found: DataFrame) -> DataFrame:
-        # Profiles compress so well that their file size would tempt Spark to broadcast millions.
         per_profile = profiles.hint("merge").join(found, "id").drop("id")
         return lookup(self.quotes().hint("merge"), per_profile, ["profile"]).drop("profile")
 
@@ -122,7 +125,7 @@ def enrich_quotes(
     positioned = positioned_requests(spark, data_dir)
     space = RiskSpace(spark, data_dir, axes)
     log_summary("Codes in only one source", features.one_sided_codes(space.risks))
-    scored = positioned.join(space.request_scores(), REQUEST, "left")
+    scored = positioned.join(space.request_scores().hint("merge"), REQUEST, "left")
     requests = write_table(scored, f"{output}/scored_market_requests")
     indicators = space.market_indicators(requests, neighbours, slack)
     enriched = modelling_columns(indicators, "quote_day", "job_number").drop("quote_day")

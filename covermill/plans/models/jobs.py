@@ -63,7 +63,7 @@ def load_lag_model(spark: SparkSession, output: str, outcome: str = "bound") ->
 def score_pending_quotes(
     spark: SparkSession, data_dir: str, output: str, report_date: date, outcome: str = "bound"
 ) -> DataFrame:
-    """Publish each quote's chance of being too recent to judge, from the stored lag model."""
+    """Publish each quote's chance of being still pending, from the stored lag model."""
     known = quotes.known_on(read_table(spark, data_dir, "submissions"), report_date)
     model = load_lag_model(spark, output, outcome)
     scored = lag.pending_conversion(quotes.funnel_flags(known), model, report_date)

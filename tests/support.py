@@ -15,6 +15,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -105,6 +106,15 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
     assert len(found) == len(wanted)
 
 
+def closest_pairs(
+    queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int
+) -> Iterator[list[tuple[float, int]]]:
+    """Each query's `k` closest (distance, id) pairs, found by measuring every candidate."""
+    for query in queries:
+        distances = np.linalg.norm(candidates - query, axis=1).round(6)
+        yield [(distances[row], ids[row]) for row in np.lexsort((ids, distances))[:k]]
+
+
 def published(spark: SparkSession, path: Path) -> list[dict[str, str]]:
     """A job's current CSV output as another program reads it, with its folder names as columns."""
     records = []

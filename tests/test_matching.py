@@ -16,8 +16,7 @@ from covermill.operators.reshape import literal_rows
 from covermill.plans.definitions import sql_definition
 from covermill.plans.matching import jobs, queries
 from covermill.sources.stored import StoredTable
-from tests.support import assert_same, published, run_sql, run_together, write_tables
-from tests.test_neighbours import brute_force
+from tests.support import assert_same, closest_pairs, published, run_sql, run_together, write_tables
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,7 @@ def expected(request, folders) -> Expected:
     scores = standard @ np.linalg.svd(standard, full_matrices=False).Vh[:20].T
 
     quotes, requests = scores.loc["quote"], scores.loc["market"]
-    lists = brute_force(quotes.to_numpy(), requests.to_numpy(), requests.index.to_numpy(), 20)
+    lists = closest_pairs(quotes.to_numpy(), requests.to_numpy(), requests.index.to_numpy(), 20)
     edges = [
         (job, rank, request_id, distance)
         for job, found in zip(quotes.index, lists, strict=True)

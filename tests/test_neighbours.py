@@ -8,13 +8,7 @@ import pytest
 from covermill.functions import geometry
 from covermill.operators import neighbours
 from covermill.operators.reshape import literal_rows
-
-
-def brute_force(queries, candidates, ids, k):
-    """Each query's closest (distance, id) pairs."""
-    for query in queries:
-        distances = np.linalg.norm(candidates - query, axis=1).round(6)
-        yield [(distances[row], ids[row]) for row in np.lexsort((ids, distances))[:k]]
+from tests.support import closest_pairs
 
 
 def cloud(seed, size, dimensions=6):
@@ -46,7 +40,7 @@ def test_the_join_is_exact(spark, monkeypatch, candidates, cell_size, sample):
     queries, stock = cloud(1, 200), cloud(2, candidates)
     ids = np.random.default_rng(3).permutation(candidates) + 2**60
     found = search(spark, queries, stock, ids, k=10, cell_size=cell_size)
-    assert found == list(brute_force(queries, stock, ids, 10))
+    assert found == list(closest_pairs(queries, stock, ids, 10))
 
 
 def test_empty_sides(spark):
@@ -59,7 +53,7 @@ def test_slack_bounds_the_error(spark):
     dice = np.random.default_rng(7)
     queries, stock, ids = dice.normal(size=(150, 5)), dice.normal(size=(4000, 5)), np.arange(4000)
     found = np.array(search(spark, queries, stock, ids, k=10, slack=0.5, cell_size=200))
-    exact = np.array(list(brute_force(queries, stock, ids, 10)))
+    exact = np.array(list(closest_pairs(queries, stock, ids, 10)))
     assert (found[..., 0] <= 1.5 * exact[..., 0] + 1e-5).all()
     assert (found[..., 0] <= exact[:, -1:, 0]).mean() > 0.95
     true = np.linalg.norm(stock[found[..., 1].astype(int)] - queries[:, None], axis=2)
@@ -71,6 +65,6 @@ def test_slack_bounds_the_error(spark):
 def test_the_search_inside_a_task_is_exact(dimensions, offset):
     queries, stock = cloud(1, 150, dimensions) + offset, cloud(2, 9000, dimensions) + offset
     distances, rows, _ = geometry.closest(queries, stock, 20, np.inf, 0.0)
-    exact = np.array(list(brute_force(queries, stock, np.arange(len(stock)), 20)))
+    exact = np.array(list(closest_pairs(queries, stock, np.arange(len(stock)), 20)))
     assert (distances == exact[..., 0]).all()
     assert (rows == exact[..., 1]).all()
