@@ -6,11 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from covermill.schemas import TABLES, ddl
 from covermill.sources.files import escape_glob
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORES = 4
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,11 +36,23 @@ def arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> Data
     return reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
 
 
-def run_stream(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
-    """Run a stream until it ends, keeping its progress under `folder`."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
-    writer.start().awaitTermination()
+def run_totals(
+    totals: DataFrame, apply: Callable[[DataFrame], object], folder: str, pace: Pace
+) -> None:
+    """Hand the whole of a small streaming aggregation to `apply` after each micro-batch.
+
+    Spark keeps a state store per shuffle partition, and fixes their number when the stream starts.
+    A cluster's thousands would cost far more than the few rows in them.
+    """
+    conf = totals.sparkSession.conf
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: apply(rows))
+    partitions = conf.get(_PARTITIONS)
+    conf.set(_PARTITIONS, _STATE_STORES)
+    try:
+        query = _start(writer, folder, pace)
+    finally:
+        conf.set(_PARTITIONS, partitions)
+    query.awaitTermination()
 
 
 def run_batches(
@@ -50,4 +65,9 @@ def run_batches(
     that it also reads.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, n: apply(rows, f"micro-batch {n}"))
-    run_stream(writer, folder, pace)
+    _start(writer, folder, pace).awaitTermination()
+
+
+def _start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()

@@ -20,7 +20,7 @@ from covermill.operators.prospects import PROSPECT_KEY
 from covermill.sources.stored import StoredTable
 from covermill.sources.tables import read_table
 from covermill.streaming import increments
-from covermill.streaming.feeds import Pace, arriving, run_batches, run_stream
+from covermill.streaming.feeds import Pace, arriving, run_batches, run_totals
 from covermill.workspace import materialize
 
 
@@ -32,8 +32,7 @@ def track_footprint(
     current = StoredTable(spark, f"{folder}/current")
     # The state is two rows per day, so Spark can hold it and the whole result is rewritten.
     days = daily_footprint(arriving(spark, data_dir, "submissions", pace))
-    writer = days.writeStream.outputMode("complete")
-    run_stream(writer.foreachBatch(lambda rows, _: current.replace(rows)), folder, pace)
+    run_totals(days, current.replace, folder, pace)
     return current.read()
 
 

@@ -10,7 +10,7 @@ import pytest
 from covermill.plans.definitions import sql_definition
 from covermill.streaming import jobs
 from covermill.streaming.feeds import Pace
-from tests.support import add_file, assert_same, rows_of, run_sql, stopping_at_write
+from tests.support import add_file, assert_same, rows_of, run_sql, settings, stopping_at_write
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -55,6 +55,14 @@ def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
     assert rows_of(jobs.track_footprint(spark, str(tmp_path), str(tmp_path)), "quotes") == [(2,)]
 
 
+def test_small_totals_keep_few_state_stores_in_a_wide_session(spark, tmp_path):
+    add_file(tmp_path, "submissions", [{"submission_created_at": "2023-06-20"}])
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        jobs.track_footprint(spark, str(tmp_path), str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("daily_footprint/progress/state/0/[0-9]*"))) == 4
+
+
 def test_a_correction_moves_its_premium_to_another_month(spark, tmp_path):
     for updated, bound, premium in (("02", "01", 10), ("03", "02", 12.01), ("01", "03", 99)):
         version = {
