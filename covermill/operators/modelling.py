@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covermill.functions.columns import Expression, aliased, as_column
+from covermill.functions.columns import Expression, aliased, as_column, constant
 from covermill.functions.conditions import recode
 from covermill.functions.dates import LAUNCH_DAY, week_number
 from covermill.functions.numbers import ratio, stable_uniform, total
@@ -85,11 +85,15 @@ def fit_scorecard(
     fades on large tables. All rows take part, but only the `max_levels` commonest levels get
     points of their own.
     """
-    levels = F.array(*(F.concat(F.lit(f"{name}="), _level(f"cell.{name}")) for name in factors))
     merged = rows.groupBy(F.struct(*aliased(factors)).alias("cell")).agg(
         F.count("*").alias("weight"), F.avg(F.col(label).cast("int")).alias("label")
     )
-    cells = materialize(merged).select(levels.alias("levels"), "weight", "label")
+    levels = F.zip_with(
+        constant([f"{name}=" for name in factors], "array<string>"),
+        F.array(*(_level(f"cell.{name}") for name in factors)),
+        lambda prefix, level: F.concat(prefix, level),
+    )
+    cells = materialize(merged.select(levels.alias("levels"), "weight", "label"))
     commonest = (
         cells.select(F.explode("levels").alias("level"), "weight")
         .groupBy("level")
