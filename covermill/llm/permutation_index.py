@@ -58,8 +58,8 @@ class PermutationIndex:
         most `sample_rows` vectors. Clustered data need few cells and shapeless data most of them.
 
         A vector that is null or zero, has a null or non-finite component or an unusual length, or
-        lacks an id takes no part. Repeated rows are separate candidates, other columns are ignored,
-        and an empty table gives an index that finds nothing.
+        lacks an id takes no part. Repeated rows count once, other columns are ignored, and an
+        empty table gives an index that finds nothing.
         """
         vectors, dimension = checked_vectors(embeddings)
         vectors = vectors.where("embedding IS NOT NULL")
@@ -127,7 +127,7 @@ class PermutationIndex:
             self.entries.withColumn("asks", F.lit(0))
             .unionByName(visits.withColumn("asks", F.lit(1)))
             .repartition(1 + int(self.cell_sizes.sum()) // self.shard_rows, "shard")
-            .sortWithinPartitions("shard", "asks", "vec_id")
+            .sortWithinPartitions("shard", "asks", "vec_id", "embedding")
             .mapInArrow(
                 partial(_search_shards, pivots=len(self.pivots), k=k, patience=patience),
                 "query_id long, vec_id long, score double",
@@ -160,12 +160,13 @@ class InvertedFiles:
 
 
 class _Shard:
-    """The vectors of one shard in order of id, with their inverted files."""
+    """The distinct rows of one shard in order of id, with their inverted files."""
 
     def __init__(self, entries: pa.RecordBatch, pivots: int) -> None:
-        self._ids = entries["vec_id"].to_numpy()
-        self._vectors = as_doubles(entries["embedding"])
-        self._files = InvertedFiles(as_matrix(entries["permutation"]), pivots)
+        ids, vectors = entries["vec_id"].to_numpy(), as_doubles(entries["embedding"])
+        is_new = np.append(True, (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1))
+        self._ids, self._vectors = ids[is_new], vectors[is_new]
+        self._files = InvertedFiles(as_matrix(entries["permutation"])[is_new], pivots)
 
     def nearest(
         self, own_id: int, vector: np.ndarray, permutation: np.ndarray, k: int, patience: float
