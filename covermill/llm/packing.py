@@ -25,7 +25,8 @@ class SumOfSquaresPacker:
     """Places each item so that the squared counts of open bins per gap have the smallest sum.
 
     That keeps a few bins of every gap in stock, so later items tend to find an exact fit. Ties go
-    to the tightest gap.
+    to the tightest gap. A bin is opened only if no open one has room: on an endless stream it can
+    pay to open one for the sake of the stock, but a shard ends before that bin is filled.
     """
 
     def __init__(self, capacity: int) -> None:
@@ -42,15 +43,11 @@ class SumOfSquaresPacker:
         if len(fitting):
             leaving = 1 - 2 * counts[fitting]
             arriving = (2 * counts[fitting - size] + 1) * (fitting > size)
-            growth = leaving + arriving
-            best = growth.argmin()
-            if growth[best] <= 2 * counts[gap - size] + 1:
-                gap = int(fitting[best])
-        if gap == self._capacity:
-            chosen, self.bins = self.bins, self.bins + 1
-        else:
+            gap = int(fitting[(leaving + arriving).argmin()])
             chosen = self._open[gap].pop()
             counts[gap] -= 1
+        else:
+            chosen, self.bins = self.bins, self.bins + 1
         if gap > size:
             self._open[gap - size].append(chosen)
             counts[gap - size] += 1
