@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each result being written to the shared folder and reread."""
+    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))

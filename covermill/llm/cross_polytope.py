@@ -47,8 +47,7 @@ class CrossPolytopeHash:
             bits -= axes[-1].bit_length()
         trial = cls(width, tuple(axes), 1, probes, seed)
 
-        random = np.random.default_rng(seed)
-        first, aside = unit_rows(random.normal(size=(4000, width))), random.normal(size=(4000, width))
+        first, aside = map(unit_rows, np.random.default_rng(seed).normal(size=(2, 4000, width)))
         aside = unit_rows(aside - first * (first * aside).sum(axis=1, keepdims=True))
         second = threshold * first + sqrt(1 - threshold**2) * aside
         meet = trial.buckets(first)[:, :, None] == trial.buckets(second)[:, None, :]
@@ -67,11 +66,11 @@ class CrossPolytopeHash:
         """The combinations of vertices that need the smallest squared changes to be the nearest."""
         rows = rotated.shape[1]
         keys = np.tile(np.arange(1, self.tables + 1, dtype=np.uint64)[:, None], (rows, 1, 1))
-        costs = np.zeros(keys.shape, np.float32)
+        costs, per_table = np.zeros(keys.shape, np.float32), (rows, self.tables, -1)
         for coordinates, axes in zip(rotated, self.axes, strict=True):
             vertices, gaps = _nearest_vertices(coordinates[..., :axes])
-            keys = (scramble(keys)[..., None] + vertices[..., None, :]).reshape(rows, self.tables, -1)
-            costs = (costs[..., None] + gaps[..., None, :] ** 2).reshape(keys.shape)
+            keys = (scramble(keys)[..., None] + vertices[..., None, :]).reshape(per_table)
+            costs = (costs[..., None] + gaps[..., None, :] ** 2).reshape(per_table)
             best = np.argsort(costs, axis=-1, kind="stable")[..., : self.probes]
             keys, costs = np.take_along_axis(keys, best, -1), np.take_along_axis(costs, best, -1)
         return keys.reshape(rows, -1).view(np.int64)

@@ -51,10 +51,8 @@ class DomainClassifier:
         known = labels.selectExpr("bigint(doc_id) AS doc_id", "string(domain) AS domain").dropna()
         chosen = bounded_sample(known, "doc_id", max_examples)
         chosen = chosen.groupBy("doc_id").agg(F.min("domain").alias("domain"))
-        examples = stage(
-            _with_terms(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-            .withColumn("calibrates", lottery("doc_id", "calibration") < 0.5)
-        )
+        examples = _with_terms(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+        examples = stage(examples.withColumn("calibrates", lottery("doc_id", "calibration") < 0.5))
         tally = examples.groupBy("domain").agg(F.count_if(~F.col("calibrates")))
         sizes = dict(sorted(tally.collect()))
         domains = tuple(sizes)
@@ -75,7 +73,8 @@ class DomainClassifier:
         Tokens are the words of the whole text between white space; a null text has none. Rows that
         share a doc_id, null included, count as one document.
         """
-        scored = _evidence(_with_terms(docs.select("doc_id", "text")), self.markers, len(self.domains))
+        worded = _with_terms(docs.select("doc_id", "text"))
+        scored = _evidence(worded, self.markers, len(self.domains))
         logits = [
             sum((F.col("evidence")[at] * slope for at, slope in enumerate(slopes)), F.lit(level))
             for level, *slopes in self.coefficients.T.tolist()
@@ -128,7 +127,7 @@ def _evidence(docs: DataFrame, markers: DataFrame, domains: int, *carried: str)
     The markers are bounded by `markers_per_domain`, and terms are summed where they are read, so
     only one row per document is shuffled.
     """
-    terms = docs.select("doc_id", *carried, "tokens", F.posexplode_outer("terms").alias("at", "word"))
+    terms = docs.select("*", F.posexplode_outer("terms").alias("at", "word"))
     found = terms.join(F.broadcast(markers), F.xxhash64("word") == F.col("term"), "left")
     sums = [F.expr(f"log1p(sum(if(place = {place}, ratio, 0D)))") for place in range(domains)]
     return (

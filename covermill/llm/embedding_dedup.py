@@ -54,7 +54,8 @@ def embedding_duplicates(
         .groupBy(F.xxhash64("embedding").alias("digest"), F.col("embedding").alias("payload"))
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-    hashing = CrossPolytopeHash.plan(dimension, distinct.count(), threshold, miss_rate, probes, seed)
+    size = distinct.count()
+    hashing = CrossPolytopeHash.plan(dimension, size, threshold, miss_rate, probes, seed)
 
     @F.arrow_udf("array<long>")
     def buckets_of(payload: pa.Array) -> pa.Array:

@@ -154,9 +154,8 @@ class LineIndex:
         questions = (
             lines.withColumn("shard", _shard_of_key(self.shards))
             .join(busy, "shard", "left")
-            .selectExpr(
-                "shard", "pmod(xxhash64(doc_id), coalesce(lanes, 1)) AS lane", "1 AS asks", *lines.columns
-            )
+            .withColumn("lane", F.expr("pmod(xxhash64(doc_id), coalesce(lanes, 1))"))
+            .selectExpr("shard", "lane", "1 AS asks", *lines.columns)
         )
         return (
             copies.unionByName(questions, allowMissingColumns=True)
@@ -248,7 +247,8 @@ def _probe_filters(batches: Batches) -> Batches:
         if not asks:
             loaded, cuckoo = shard, CuckooFilter(part["filter"][0].as_py())
         elif shard == loaded:
-            yield part.select(["key", "doc_id"]).filter(cuckoo.contains(_filter_hashes(part["key"])))
+            suspected = cuckoo.contains(_filter_hashes(part["key"]))
+            yield part.select(["key", "doc_id"]).filter(suspected)
 
 
 def _filter_hashes(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -53,7 +53,8 @@ def link_within_buckets(
         .groupBy("bucket")
         .agg(F.max(F.struct("weight", "root"))["root"].alias("heaviest"))
     )
-    seats = cross_tiles(lookup(large, heaviest, ["bucket"]), F.expr("root = heaviest"), block_weight)
+    settled = F.col("root") == F.col("heaviest")
+    seats = cross_tiles(lookup(large, heaviest, ["bucket"]), settled, block_weight)
     return connected_components(classes.union(_spanning_links(seats, payloads, comparer)))
 
 

@@ -97,7 +97,7 @@ def near_duplicate_classes(
         partial(_overlap_comparer, width=shingle_words, threshold=threshold),
         block_docs,
     )
-    copies = lookup(sketches.select("doc_id", "digest"), distinct.select("digest", "id"), ["digest"])
+    copies = lookup(sketches, distinct.select("digest", "id"), ["digest"])
     return with_root(copies, classes).selectExpr(
         "doc_id", "nvl2(doc_id, root, NULL) AS class_id", "coalesce(doc_id = root, true) AS kept"
     )

@@ -117,10 +117,11 @@ class PermutationIndex:
             reach=reach,
             k=k,
         )
+        routed = f"{asked.schema.toDDL()}, permutation array<short>, shard array<long>"
         visits = (
             asked.where("embedding IS NOT NULL")
             .distinct()
-            .mapInArrow(route, f"{asked.schema.toDDL()}, permutation array<short>, shard array<long>")
+            .mapInArrow(route, routed)
             .withColumn("shard", F.explode("shard"))
         )
         found = (
@@ -194,9 +195,10 @@ def _search_shards(batches: Batches, pivots: int, k: int, patience: float) -> Ba
             entries.append(part)
         elif entries:
             shard = shard or _Shard(pa.concat_batches(entries), pivots)
-            ids = part["vec_id"].to_numpy()
-            asked = zip(ids, as_doubles(part["embedding"]), as_matrix(part["permutation"]), strict=True)
-            found, scores = zip(*(shard.nearest(*query, k, patience) for query in asked), strict=True)
+            ids, vectors = part["vec_id"].to_numpy(), as_doubles(part["embedding"])
+            asked = zip(ids, vectors, as_matrix(part["permutation"]), strict=True)
+            lists = [shard.nearest(*query, k, patience) for query in asked]
+            found, scores = zip(*lists, strict=True)
             yield pa.record_batch(
                 {
                     "query_id": np.repeat(ids, list(map(len, found))),
@@ -215,7 +217,7 @@ def _route(
     reach: int,
     k: int,
 ) -> Batches:
-    """Add each query's permutation and the shards of its nearest cells, which hold over `k` rows."""
+    """Add each query's permutation and the shards of its nearest cells, with over `k` rows."""
     ends = cell_sizes.cumsum()
     first_shards, stops = (ends - cell_sizes) // shard_rows, (ends - 1) // shard_rows + 1
 
@@ -224,7 +226,8 @@ def _route(
         cells = order[: max(reach, enough)]
         cells = cells[cell_sizes[cells] > 0]
         counts = stops[cells] - first_shards[cells]
-        return np.unique(np.repeat(stops[cells] - counts.cumsum(), counts) + np.arange(counts.sum()))
+        shifts = np.repeat(stops[cells] - counts.cumsum(), counts)
+        return np.unique(shifts + np.arange(len(shifts)))
 
     for whole in batches:
         for start in range(0, len(whole), 64):
@@ -241,13 +244,11 @@ def _pivot_order(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.nda
     middle = np.median(pivots, axis=0)
     centred = pivots - middle
     halves = (centred * centred).sum(axis=1) / 2
-    orders = [
-        np.argsort(halves - (vectors[start : start + _ROWS_AT_ONCE] - middle) @ centred.T, axis=1)[
-            :, :length
-        ].astype(np.int16)
-        for start in range(0, len(vectors), _ROWS_AT_ONCE)
-    ]
-    return np.concatenate(orders)
+    orders = np.empty((len(vectors), length), np.int16)
+    for start in range(0, len(vectors), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        orders[rows] = np.argsort(halves - (vectors[rows] - middle) @ centred.T)[:, :length]
+    return orders
 
 
 def _spread_pivots(sample: np.ndarray, wanted: int, seed: int) -> np.ndarray:

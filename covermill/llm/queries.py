@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, with the settings used in production."""
+"""Each operator applied to a whole table of a corpus folder, with production settings."""
 
 from __future__ import annotations
 

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covermill.functions.columns import aliased
 from covermill.llm.batches import Batches, portions
 from covermill.llm.frames import annotate, text_or_empty
 
@@ -47,7 +48,7 @@ def remove_repeated_spans(
     """
     key = {"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64(text_or_empty())}
     spans = (
-        docs.select(*(value.alias(name) for name, value in key.items()), text_or_empty().alias("text"))
+        docs.select(*aliased({**key, "text": text_or_empty()}))
         .where("doc_id IS NOT NULL")
         .mapInArrow(
             partial(_hash_spans, sentences=sentences, min_words=min_words, max_words=max_words),
@@ -109,7 +110,8 @@ def _hash_spans(batches: Batches, **shape: int) -> Batches:
         if not lasts:
             continue
         high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        doc_id, version = (np.repeat(batch[name].to_numpy(), counts) for name in ("doc_id", "version"))
+        doc_id = np.repeat(batch["doc_id"].to_numpy(), counts)
+        version = np.repeat(batch["version"].to_numpy(), counts)
         first = np.arange(len(lasts)) - np.repeat(np.cumsum(counts) - counts, counts)
         spans = np.stack([high, low, doc_id, version, first, lasts])
         spans = spans[:, np.lexsort(spans[4::-1])]

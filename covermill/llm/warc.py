@@ -75,10 +75,10 @@ def write_warc(
     distinct = {bytes(page.payload): page for page in sample}
     examples = [_record(*page[:2], payload, None, date) for payload, page in distinct.items()]
     dictionary = _train_dictionary(examples, dictionary_bytes, level)
+    opening = _skippable(_DICTIONARY_FRAME, zstandard.compress(dictionary)) if dictionary else b""
 
     def build_archives(rows: Iterator[tuple]) -> Iterator[tuple]:
         compressor = zstandard.ZstdCompressor(level, _loaded(dictionary), write_checksum=True)
-        opening = _skippable(_DICTIONARY_FRAME, zstandard.compress(dictionary)) if dictionary else b""
         frames = bytearray()
         for row in rows:
             frames += compressor.compress(_record(*row, date))
@@ -88,9 +88,10 @@ def write_warc(
         if frames:
             yield (opening + frames,)
 
+    linked = _with_originals(captures, min_revisit_bytes)
+    archives = map_records(linked, build_archives, "file binary")
     # The text writer copies a string's bytes as they are. It insists on ending each row with a
     # separator, so it is given an empty skippable frame, which every Zstandard reader passes over.
-    archives = map_records(_with_originals(captures, min_revisit_bytes), build_archives, "file binary")
     archives.selectExpr("string(file)").write.options(
         maxRecordsPerFile=1, compression="none", lineSep=_skippable(_SKIPPABLE, b"").decode()
     ).text(folder)
@@ -118,7 +119,8 @@ def restore_pages(records: DataFrame) -> DataFrame:
     """The page_id, url and html of each response and revisit among the rows of `read_warc`."""
     captures = stage(records.where("record_type IN ('response', 'revisit')"))
     responses = captures.where("record_type = 'response'")
-    payloads = responses.groupBy("page_id", "payload_digest").agg(F.first("payload").alias("payload"))
+    key = ["page_id", "payload_digest"]
+    payloads = responses.select(*key, "payload").dropDuplicates(key)
     revisits = lookup(
         captures.where("record_type = 'revisit'").drop("payload"),
         payloads,

@@ -25,7 +25,7 @@ def turned(dice, units, cosine):
 
 
 def test_the_fast_transform_multiplies_by_the_hadamard_matrix():
-    matrix = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)])
+    matrix = np.array([[(-1) ** (i & j).bit_count() for j in range(16)] for i in range(16)])
     values = np.random.default_rng(1).normal(size=(16, 3))
     expected = matrix @ values
     hadamard_transform(values)

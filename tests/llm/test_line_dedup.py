@@ -15,6 +15,8 @@ from covermill.llm.line_dedup import LineIndex, remove_shared_lines
 from tests.llm.support import documents, has_clashing_columns, prose, with_clashing_columns
 from tests.support import assert_same, settings
 
+LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
+
 
 def corpus(seed, ids):
     dice = random.Random(0)
@@ -32,7 +34,7 @@ def brute_force(texts):
     for doc_id, text in sorted(texts.items()):
         lines, kept = text.split("\n"), []
         for line in lines:
-            key = line.strip(" \t\n\v\f\r").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+            key = line.strip(" \t\n\v\f\r").translate(LOWER_CASE)
             if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id:
                 kept.append(line)
         results.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
@@ -99,7 +101,7 @@ def test_an_unfinished_save_is_not_loaded(spark, tmp_path):
 
 
 def test_a_line_in_every_document_is_screened_by_many_tasks(spark):
-    docs = spark.range(9000).selectExpr("id AS doc_id", "'A common footer\\nOwn line ' || id AS text")
+    docs = spark.range(9000).selectExpr("id AS doc_id", "'Same footer\\nOwn line ' || id AS text")
     index = LineIndex.build(docs)
     spread = {
         "spark.sql.shuffle.partitions": "16",

@@ -30,7 +30,8 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def classifier(spark, docs):
     odd = [(None, "en"), (3, None), (10**9, "unseen"), (0, "zz"), (1, DOMAINS[1])]
-    return DomainClassifier.fit(docs, literal_rows(spark, [*enumerate(DOMAINS[:900]), *odd], LABELS))
+    labels = literal_rows(spark, [*enumerate(DOMAINS[:900]), *odd], LABELS)
+    return DomainClassifier.fit(docs, labels)
 
 
 def fitted(spark, tokens, posteriors, shares, total, max_rate):

@@ -88,9 +88,10 @@ def test_crowds_chains_and_borderline_pairs_equal_brute_force(spark):
     dice.shuffle(texts)
 
     bags = list(map(shingles, texts))
-    pairs = (pair for pair in combinations(range(len(texts)), 2))
-    links = [(a, b) for a, b in pairs if bags[a].keys() & bags[b] and overlap(bags[a], bags[b]) >= 0.8]
-    expected = [(n, root, n == root) for n, root in lowest_reachable(range(len(texts)), links).items()]
+    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if bags[a].keys() & bags[b]]
+    links = [(a, b) for a, b in pairs if overlap(bags[a], bags[b]) >= 0.8]
+    lowest = lowest_reachable(range(len(texts)), links)
+    expected = [(n, root, n == root) for n, root in lowest.items()]
     classes = near_duplicate_classes(documents(spark, enumerate(texts)), block_docs=16)
     assert sorted(classes.collect()) == expected
     lose_shuffle_output(spark)
@@ -115,7 +116,7 @@ def test_odd_documents(spark):
     docs = with_clashing_columns(documents(spark, rows), "kept", "class_id")
     assert_same(near_duplicate_classes(docs), expected)
     kept = drop_near_duplicates(docs).collect()
-    assert Counter(row.doc_id for row in kept) == Counter(key for key, _, stays in expected if stays)
+    assert Counter(row.doc_id for row in kept) == Counter(n for n, _, stays in expected if stays)
     assert all(map(has_clashing_columns, kept))
 
 

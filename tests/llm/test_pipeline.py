@@ -30,9 +30,7 @@ def results(spark, tmp_path_factory):
     """The rows after each stage. Every fourth ordinary document is labelled toxic."""
     dice = random.Random(1)
     langs = dice.choices(["en", "fr"], k=len(ORDINARY))
-    texts = [
-        f"{prose(dice, 100, lang)}{' rude' * (n % 4 == 3)}\n{FOOTER}" for n, lang in enumerate(langs)
-    ]
+    texts = [f"{prose(dice, 100, langs[n])}{' rude' * (n % 4 == 3)}\n{FOOTER}" for n in ORDINARY]
     docs = [(n, texts[n], langs[n], "web", len(texts[n])) for n in ORDINARY]
     docs += [
         (1000, None, None, None, None),

@@ -1,4 +1,4 @@
-"""Writing web archives and reading them back. All pages and the damage are made up for the tests."""
+"""Writing web archives and reading them back. The pages and the damage are made up."""
 
 from __future__ import annotations
 
