@@ -48,12 +48,19 @@ def distinct_on(
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: str, n: int) -> DataFrame:
-    """The first `n` rows of each key.
+    """The first `n` rows of each key, without sending all rows of a hot key to one task.
 
-    For `n` up to 1000, Spark applies the limit in every task before the shuffle too.
+    Spark itself cuts before the shuffle only up to a configured `n`. Beyond it, each input
+    partition's share of a key is cut first.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+    def firsts(candidates: DataFrame, *groups: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(order))
+        return candidates.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = firsts(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task")
+    return firsts(rows.drop("_task"), *keys)
 
 
 def top_rows(

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from covermill.errors import MissingInputError
 from covermill.functions.columns import quoted
 from covermill.functions.numbers import parse_decimal
+from covermill.operators.reshape import literal_rows
 from covermill.schemas import Schema, ddl, require_columns
 from covermill.sources.files import Folder, escape_glob
 
@@ -33,35 +39,51 @@ def read_delimited(
     schema: Schema,
     sep: str = ",",
     decimal: str = ".",
-    multiline: bool = True,
+    source_column: str | None = None,
 ) -> DataFrame:
-    """Read the declared columns from files, or folders of files, that share one header.
+    """Read the declared columns from files, or from folders whose files share one header.
 
     Columns are found by name, so their order is free and undeclared ones, such as a saved row
-    index, are dropped. A missing path or column fails at once; a file with another header or an
-    unreadable value fails when it is reached. An empty text is null.
-
+    index, are dropped. A missing path or column fails at once; a file with another header than its
+    folder's first, or with an unreadable value, fails when it is reached. An empty text is null.
     With `decimal=","`, fractions may use a comma or a point, and unreadable ones become null.
-    If no value spans lines, `multiline=False` lets Spark split one large file among tasks.
+    `source_column` adds each row's position in `paths`.
+
+    A first, parallel pass over the lines finds the headers and any quoted line breaks. Files
+    without such breaks are split among tasks; one that has them can only be read by a single task.
     """
     listed = [paths] if isinstance(paths, str) else list(paths)
     missing = [path for path in listed if not Folder(spark, path).has_data()]
     if missing or not listed:
         raise MissingInputError(f"Input files not found: {', '.join(missing) or 'none listed'}")
 
-    options = {**DIALECT, "sep": sep, "multiLine": multiline, "mode": "FAILFAST"}
-    patterns = [escape_glob(path) for path in listed]
-    header = _header(spark, patterns, sep) or list(schema)
-    require_columns(header, schema, f"The header of {listed[0]}")
+    alike, sources = defaultdict(set), []
+    for place, files in enumerate(_inspect_files(spark, listed)):
+        header = tuple(next(csv.reader([files[0].first_line], delimiter=sep))) if files else schema
+        require_columns(header, schema, f"The header of {listed[place]}")
+        for file in files:
+            alike[header, file.spans_lines].add(file.uri)
+            sources.append((file.uri, place))
 
     parsed = {
         name: parse_decimal(quoted(name), kind)
         for name, kind in schema.items()
         if decimal == "," and kind.startswith(_FRACTIONAL_TYPES)
     }
-    stored = {name: "string" if name in parsed else schema.get(name, "string") for name in header}
-    rows = spark.read.options(**options, enforceSchema=False).schema(ddl(stored)).csv(patterns)
-    return rows.withColumns(parsed).selectExpr(*map(quoted, schema))
+
+    def scan(header: Sequence[str], spans_lines: bool) -> DataFrame:
+        kinds = {name: schema.get(name, "string") for name in header}
+        kinds |= dict.fromkeys(parsed, "string")
+        options = {"sep": sep, "multiLine": spans_lines, "mode": "FAILFAST", "enforceSchema": False}
+        files = [escape_glob(unquote(uri)) for uri in sorted(alike[header, spans_lines])]
+        rows = spark.read.options(**DIALECT, **options).schema(ddl(kinds)).csv(files)
+        return rows.selectExpr(*map(quoted, schema), "_metadata.file_path AS _uri")
+
+    nothing = literal_rows(spark, [], ddl({**schema, "_uri": "string"}))
+    rows = reduce(DataFrame.union, (scan(*kind) for kind in alike), nothing)
+    if source_column:
+        rows = rows.join(literal_rows(spark, sources, f"_uri string, {source_column} int"), "_uri")
+    return rows.drop("_uri").withColumns(parsed)
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",", partition_by: Sequence[str] = ()) -> None:
@@ -70,7 +92,27 @@ def write_csv(rows: DataFrame, path: str, sep: str = ",", partition_by: Sequence
     rows.write.options(**options).partitionBy(*partition_by).csv(path)
 
 
-def _header(spark: SparkSession, paths: list[str], sep: str) -> list[str]:
-    """The names on the first line. Spark calls an unnamed column `_c` plus its position."""
-    names = spark.read.options(**DIALECT, sep=sep).csv(paths).columns
-    return ["" if name == f"_c{position}" else name for position, name in enumerate(names)]
+def _inspect_files(spark: SparkSession, paths: list[str]) -> list[list[Row]]:
+    """Per path, its files that aren't blank: `uri`, `first_line` and whether a value `spans_lines`.
+
+    Quotation marks come in pairs, so a line with an odd number of them ends inside a value.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    patterns = [escape_glob(path) for path in paths]
+    lines = reader.text(patterns).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.expr("if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
+        "value",
+    )
+    marks = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    files = (
+        lines.where("trim(value) != ''")
+        .groupBy("uri")
+        .agg(
+            F.min_by("value", "place").alias("first_line"),
+            F.bool_or(marks % 2 == 1).alias("spans_lines"),
+        )
+    )
+    found = {urlsplit(file.uri): file for file in files.collect()}
+    listings = (map(urlsplit, sorted(reader.text(pattern).inputFiles())) for pattern in patterns)
+    return [[found[uri] for uri in listing if uri in found] for listing in listings]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.columns import quoted
@@ -17,8 +19,10 @@ from covermill.sources.delimited import DIALECT, write_csv
 from covermill.sources.files import escape_glob
 from covermill.sources.versions import VERSION_COLUMN, Manifest, Versions
 
-# Updates by key are written beside the table and folded into it beyond this many folders.
-MAX_FOLDERS = 16
+# Additions are written beside the table. A bucket's folders are merged beyond this many.
+MAX_FOLDERS = 8
+
+_BUCKET_COLUMN = "key_bucket"
 
 
 class StoredTable:
@@ -26,6 +30,9 @@ class StoredTable:
 
     A write that names a `batch` already applied does nothing, which makes restarts and replayed
     micro-batches harmless. The options describe writes; a reader needs only the path.
+
+    A table with `cluster_by` columns, by default its `key`, is partitioned into `buckets` by their
+    hash and sorted by them, so that `read_around` can skip most of it.
     """
 
     def __init__(
@@ -36,12 +43,13 @@ class StoredTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         csv: bool = False,
+        cluster_by: Sequence[str] = (),
+        buckets: int = 16,
     ) -> None:
         self.versions = Versions(spark, path)
         self._spark = spark
-        self._key = list(key)
         self._partition_by = list(partition_by)
-        self._csv = csv
+        self._layout = Manifest([], {}, list(key), csv, None, list(cluster_by or key), buckets)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -62,63 +70,111 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them whatever is written afterwards."""
         manifest = self.versions.current()
-        if manifest.key and len(manifest.folders) > 1:
-            rows = self._scan_updated(manifest)
-        else:
-            rows = self._scan(manifest, manifest.folders)
-        return rows.selectExpr(*map(quoted, manifest.schema))
+        return self._read(manifest, manifest.folders)
+
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """Current rows that include all that share their `cluster_by` values with a batch's rows.
+
+        Only the batch's buckets are opened, and in them Spark skips what lies outside the batch's
+        range of the first column. Join the result to the batch to get the exact rows.
+        """
+        manifest = self.versions.current()
+        if not manifest.cluster_by:
+            return self._read(manifest, manifest.folders)
+        leading = F.col(manifest.cluster_by[0])
+        extent = [F.collect_set(_bucket(manifest)), F.min(leading), F.max(leading)]
+        buckets, low, high = batch.agg(*extent).first()
+        wanted = {f"{_BUCKET_COLUMN}={bucket}" for bucket in buckets}
+        folders = [folder for folder in manifest.folders if folder.partition("/")[2] in wanted]
+        return self._read(manifest, folders).where(leading.isNull() | leading.between(low, high))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
         """Make `rows` the whole content."""
         if not self.has(batch):
-            folder = self._write(rows)
-            self._publish(rows, folder, [folder], batch)
+            self._add(rows, self._layout, batch)
         return self
 
     def append(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
-        """Add `rows` to the content."""
+        """Add `rows` to the content, laid out as the table already is."""
         if not self.has(batch):
-            folder = self._write(rows)
-            self._publish(rows, folder, [*self._folders(), folder], batch)
+            earlier = self.versions.current() if self.exists() else self._layout
+            self._merge_crowded_buckets(self._add(rows, earlier, batch))
         return self
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
         """Replace all rows of each key that occurs in `rows`, writing only those."""
-        if not self._key:
+        if not self._layout.key:
             raise ValueError("An upsert needs the table's key")
-        self.append(rows, batch)
-        if len(self._folders()) > MAX_FOLDERS:
-            self.replace(self.read())
-        return self
+        return self.append(rows, batch)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> StoredTable:
         """Make `rows` the content for these values of the first partition column.
 
         A listed value without rows ends up empty. Partitions of other values stay.
         """
-        folder = self._write(rows)
-        written = self.versions.root.names(f"{folder}/{self._partition_by[0]}=*")
+        folder = self._write(rows, self._layout)
+        written = self._subfolders(folder, self._partition_by[0])
         replaced = {str(value) for value in values} | set(map(_partition_value, written))
         kept = [old for old in self._folders() if _partition_value(old) not in replaced]
-        self._publish(rows, folder, kept + [f"{folder}/{partition}" for partition in written])
+        manifest = replace(self._layout, folders=kept + written, schema=dict(rows.dtypes))
+        self.versions.publish(folder, manifest)
         return self
 
     def _folders(self) -> list[str]:
         return self.versions.current().folders if self.exists() else []
 
-    def _write(self, rows: DataFrame) -> str:
+    def _subfolders(self, folder: str, column: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self.versions.root.names(f"{folder}/{column}=*")]
+
+    def _add(self, rows: DataFrame, earlier: Manifest, batch: str | None = None) -> Manifest:
+        """Write the rows, and publish them after the folders of `earlier`."""
+        folder = self._write(rows, earlier)
+        written = self._subfolders(folder, _BUCKET_COLUMN) if earlier.cluster_by else [folder]
+        folders = earlier.folders + written
+        manifest = replace(earlier, folders=folders, schema=dict(rows.dtypes), batch=batch)
+        self.versions.publish(folder, manifest)
+        return manifest
+
+    def _write(self, rows: DataFrame, layout: Manifest) -> str:
         folder = self.versions.next_folder()
-        if self._csv:
-            write_csv(rows, self.versions.path(folder), partition_by=self._partition_by)
+        path, by = self.versions.path(folder), self._partition_by
+        if layout.cluster_by:
+            by = [_BUCKET_COLUMN, *by]
+            bucketed = rows.withColumn(_BUCKET_COLUMN, _bucket(layout)).hint("rebalance", *by)
+            rows = bucketed.sortWithinPartitions(*by, *layout.cluster_by)
+        if layout.csv:
+            write_csv(rows, path, partition_by=by)
         else:
-            rows.write.partitionBy(*self._partition_by).parquet(self.versions.path(folder))
+            rows.write.partitionBy(*by).parquet(path)
         return folder
 
-    def _publish(
-        self, rows: DataFrame, written: str, folders: list[str], batch: str | None = None
-    ) -> None:
-        manifest = Manifest(folders, dict(rows.dtypes), self._key, self._csv, batch)
-        self.versions.publish(written, manifest)
+    def _merge_crowded_buckets(self, manifest: Manifest) -> None:
+        """Merge a bucket's additions, and its first folder too once they are half as large."""
+        crowded, size_of = [], self.versions.root.size_of
+        for first, *later in _by_bucket(manifest.folders):
+            if len(later) >= MAX_FOLDERS:
+                outgrown = 2 * sum(map(size_of, later)) >= size_of(first)
+                crowded += [first, *later] if outgrown else later
+        if crowded:
+            others = sorted(set(manifest.folders) - set(crowded))
+            merged = self._read(manifest, crowded)
+            self._add(merged, replace(manifest, folders=others))
+
+    def _read(self, manifest: Manifest, folders: list[str]) -> DataFrame:
+        """The rows of some folders. With a key, each key's from the last folder that has it."""
+        key, buckets = manifest.key, _by_bucket(folders)
+        later = [folder for bucket in buckets for folder in bucket[1:]]
+        if key and later:
+            base = self._scan(manifest, [bucket[0] for bucket in buckets])
+            updates = self._scan(manifest, later)
+            newest = updates.groupBy(*key).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+            untouched = lookup(base, newest.select(*key), key, "left_anti", match_nulls=True)
+            if max(map(len, buckets)) > 2:
+                updates = lookup(updates, newest, newest.columns, "left_semi", match_nulls=True)
+            rows = untouched.unionByName(updates)
+        else:
+            rows = self._scan(manifest, folders)
+        return rows.selectExpr(*map(quoted, manifest.schema))
 
     def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
         columns = ddl({**manifest.schema, VERSION_COLUMN: "int"})
@@ -131,16 +187,6 @@ class StoredTable:
             return reader.options(**DIALECT, multiLine=True, nullValue=uuid4().hex).csv(paths)
         return reader.parquet(*paths)
 
-    def _scan_updated(self, manifest: Manifest) -> DataFrame:
-        """Each key's rows from the last folder that has the key."""
-        key, (first, *later) = manifest.key, manifest.folders
-        base, updates = self._scan(manifest, [first]), self._scan(manifest, later)
-        newest = updates.groupBy(*key).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
-        untouched = lookup(base, newest.select(*key), key, "left_anti", match_nulls=True)
-        if len(later) > 1:
-            updates = lookup(updates, newest, newest.columns, "left_semi", match_nulls=True)
-        return untouched.unionByName(updates)
-
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish the rows as Parquet in place of an earlier run's, and return them as stored."""
@@ -152,6 +198,18 @@ def write_report_set(rows: DataFrame, path: str, by: Sequence[str] = ()) -> Data
     return StoredTable(rows.sparkSession, path, partition_by=by, csv=True).replace(rows).read()
 
 
+def write_table_and_report(
+    rows: DataFrame, output: str, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Publish a large result as Parquet in `tables/<name>`, and export it as CSV in `<name>`.
+
+    Returns the table, so that later steps read typed columns instead of parsing the export.
+    """
+    table = write_table(rows, f"{output}/tables/{name}")
+    StoredTable(rows.sparkSession, f"{output}/{name}", partition_by=by, csv=True).replace(table)
+    return table
+
+
 def write_table_set(tables: Mapping[str, DataFrame], path: str) -> None:
     """Publish several named Parquet tables that must change together."""
     versions = Versions(next(iter(tables.values())).sparkSession, path)
@@ -170,5 +228,17 @@ def read_table_set(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     }
 
 
+def _bucket(layout: Manifest) -> Column:
+    return F.pmod(F.xxhash64(*layout.cluster_by), F.lit(layout.buckets))
+
+
+def _by_bucket(folders: list[str]) -> list[list[str]]:
+    """The folders of each bucket, oldest first. A table without buckets is a single one."""
+    buckets = defaultdict(list)
+    for folder in folders:
+        buckets[folder.partition("/")[2]].append(folder)
+    return list(buckets.values())
+
+
 def _partition_value(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])

@@ -35,6 +35,8 @@ class Manifest:
     key: list[str] = field(default_factory=list)
     csv: bool = False
     batch: str | None = None
+    cluster_by: list[str] = field(default_factory=list)
+    buckets: int = 1
 
 
 class Versions:

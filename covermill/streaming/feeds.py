@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
 
-from covermill.schemas import TABLES, ddl
+from covermill.errors import CovermillError
+from covermill.functions.conditions import any_of
+from covermill.operators.reshape import stack_tables
+from covermill.schemas import TABLES, ddl, require_columns
 from covermill.sources.files import escape_glob
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORES = 4
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,47 +29,65 @@ class Pace:
     files_per_batch: int = 10_000
 
 
-def arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
-    """The Parquet files of an input table, as they appear, under the declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    # By default Spark ignores a file dated a week before the newest one, as a restored file may be.
-    reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
-    # Written as a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
-
-
-def run_totals(
-    totals: DataFrame, apply: Callable[[DataFrame], object], folder: str, pace: Pace
+def run_batches(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Mapping[str, Sequence[str]],
+    apply: Callable[..., object],
+    folder: str,
+    pace: Pace,
 ) -> None:
-    """Hand the whole of a small streaming aggregation to `apply` after each micro-batch.
+    """Follow the Parquet files of input tables until the stream ends.
+
+    `feeds` names the tables and the columns needed of each. For every micro-batch, `apply` gets the
+    new rows of each table, in that order, and then the batch's name.
 
-    Spark keeps a state store per shuffle partition, and fixes their number when the stream starts.
-    A cluster's thousands would cost far more than the few rows in them.
+    A file that lacks a needed column raises `SchemaError` before its batch is applied; replace the
+    file and start again. After any stop, Spark replays the last micro-batch under the same name,
+    and stored tables skip a name they have seen. So rows count exactly once, provided that `apply`
+    writes last the tables that it also reads.
     """
-    conf = totals.sparkSession.conf
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: apply(rows))
-    partitions = conf.get(_PARTITIONS)
-    conf.set(_PARTITIONS, _STATE_STORES)
-    try:
-        query = _start(writer, folder, pace)
-    finally:
-        conf.set(_PARTITIONS, partitions)
-    query.awaitTermination()
+    refusals: list[CovermillError] = []
 
+    def handle(rows: DataFrame, number: int) -> None:
+        tables = [rows.where(F.col("feed") == feed).select("file", f"{feed}.*") for feed in feeds]
+        try:
+            apply(*map(_checked, tables), f"micro-batch {number}")
+        except CovermillError as refusal:
+            refusals.append(refusal)
+            raise
 
-def run_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], folder: str, pace: Pace
-) -> None:
-    """Hand each micro-batch to `apply` with its name, until the stream ends.
+    streams = {feed: _arriving(spark, data_dir, feed, feeds[feed], pace) for feed in feeds}
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = stack_tables(streams, "feed").writeStream.foreachBatch(handle).trigger(**trigger)
+    try:
+        writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
+    except StreamingQueryException as failure:
+        if refusals:
+            raise refusals[0] from failure
+        raise
+
+
+def _arriving(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], pace: Pace
+) -> DataFrame:
+    """Each new row as a struct named after its table, and the `file` that it came in."""
+    reader = spark.readStream.schema(ddl({name: TABLES[table][name] for name in columns}))
+    # By default Spark ignores a file dated a week before the newest one, as a restored file may be.
+    reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+    # Written as a pattern, the path may be a single file as well as a folder.
+    rows = reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
+    return rows.select(F.col("_metadata.file_path").alias("file"), F.struct(*columns).alias(table))
 
-    After a stop, Spark replays the last micro-batch under the same name, and stored tables skip a
-    name they have seen. So rows count exactly once, provided that `apply` writes last the tables
-    that it also reads.
-    """
-    writer = stream.writeStream.foreachBatch(lambda rows, n: apply(rows, f"micro-batch {n}"))
-    _start(writer, folder, pace).awaitTermination()
 
+def _checked(rows: DataFrame) -> DataFrame:
+    """The rows without their `file`, once it is certain that every file has all their columns.
 
-def _start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    Spark reads a missing column as nulls, so only files with an entirely null one are opened again.
+    """
+    columns = rows.drop("file").columns
+    has_blank = any_of(F.count(name) == 0 for name in columns)
+    for file, _ in rows.groupBy("file").agg(has_blank.alias("suspect")).where("suspect").collect():
+        found = rows.sparkSession.read.parquet(escape_glob(unquote(file))).columns
+        require_columns(found, columns, unquote(file))
+    return rows.drop("file")

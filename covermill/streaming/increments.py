@@ -11,11 +11,30 @@ from pyspark.sql import functions as F
 
 from covermill.functions.conditions import holds
 from covermill.functions.dates import month_label
-from covermill.functions.numbers import total
+from covermill.functions.numbers import ratio, total, totals
 from covermill.operators.ledger import PREMIUM
 from covermill.operators.ordering import first_per_key
 from covermill.operators.policies import IS_BOUND
 from covermill.operators.prospects import PROSPECT_KEY
+from covermill.operators.quotes import CHANNEL, FUNNEL_FLAGS, QUOTE_DAY
+
+
+def daily_footprint(quotes: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Quotes, prices shown and contracts per day and channel after the batch, not de-duplicated."""
+    counted = quotes.where("submission_created_at IS NOT NULL").selectExpr(
+        f"{QUOTE_DAY} AS quote_day",
+        f"{CHANNEL} AS channel",
+        "1L AS quotes",
+        f"bigint({FUNNEL_FLAGS['viewed']}) AS viewed",
+        f"bigint({FUNNEL_FLAGS['contract']}) AS contracts",
+    )
+    return (
+        (counted if stored is None else counted.union(stored.select(counted.columns)))
+        .groupBy("quote_day", "channel")
+        .agg(*totals(["quotes", "viewed", "contracts"]))
+        .withColumn("footprint", ratio("viewed", "quotes"))
+        .withColumn("conversion_rate", ratio("contracts", "viewed"))
+    )
 
 
 def quote_tallies(quotes: DataFrame, stored: DataFrame | None, keep: int) -> DataFrame:

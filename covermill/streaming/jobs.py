@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from covermill.operators.claims import IS_OPEN, claims_with_policy
 from covermill.operators.documents import IS_COMPLETED
 from covermill.operators.fraud import REVIEW_NOTES, FraudRules, claims_to_review, watched_policies
-from covermill.operators.funnel import daily_footprint
 from covermill.operators.invoices import invoice_changes
 from covermill.operators.joins import lookup
 from covermill.operators.ledger import PREMIUM
@@ -20,8 +19,8 @@ from covermill.operators.prospects import PROSPECT_KEY
 from covermill.sources.stored import StoredTable
 from covermill.sources.tables import read_table
 from covermill.streaming import increments
-from covermill.streaming.feeds import Pace, arriving, run_batches, run_totals
-from covermill.workspace import materialize
+from covermill.streaming.feeds import Pace, run_batches
+from covermill.workspace import materialize, scratch_folder, stage
 
 
 def track_footprint(
@@ -30,9 +29,13 @@ def track_footprint(
     """Keep daily volume, footprint and conversion per channel. Late quotes revise their own day."""
     folder = f"{output}/daily_footprint"
     current = StoredTable(spark, f"{folder}/current")
-    # The state is two rows per day, so Spark can hold it and the whole result is rewritten.
-    days = daily_footprint(arriving(spark, data_dir, "submissions", pace))
-    run_totals(days, current.replace, folder, pace)
+
+    def apply(quotes: DataFrame, batch: str) -> None:
+        # There are two rows per day, so the whole result is its own state.
+        current.replace(increments.daily_footprint(quotes, _so_far(current)), batch)
+
+    needed = ["submission_created_at", "is_from_aggregator", "has_formulas", "bind_date"]
+    run_batches(spark, data_dir, {"submissions": needed}, apply, folder, pace)
     return current.read()
 
 
@@ -43,15 +46,16 @@ def alert_on_requotes(
     folder = f"{output}/requote_alerts"
     current = StoredTable(spark, f"{folder}/current", key=PROSPECT_KEY)
     tallies = StoredTable(spark, f"{folder}/tallies", key=PROSPECT_KEY)
+    needed = [*PROSPECT_KEY, "submission_created_at"]
 
     def apply(quotes: DataFrame, batch: str) -> None:
-        touched = materialize(increments.quote_tallies(quotes, _so_far(tallies), many_quotes + 1))
+        quotes = quotes.dropna(subset=needed)
+        known = _so_far(tallies, around=quotes)
+        touched = materialize(increments.quote_tallies(quotes, known, many_quotes + 1))
         current.upsert(increments.requote_alerts(touched, many_quotes), batch)
         tallies.upsert(touched, batch)
 
-    needed = [*PROSPECT_KEY, "submission_created_at"]
-    feed = arriving(spark, data_dir, "submissions", pace).dropna(subset=needed)
-    run_batches(feed.select(*needed, "period_status"), apply, folder, pace)
+    run_batches(spark, data_dir, {"submissions": [*needed, "period_status"]}, apply, folder, pace)
     return current.read()
 
 
@@ -69,14 +73,18 @@ def screen_claims(
     folder = f"{output}/claim_alerts"
     current = StoredTable(spark, f"{folder}/current")
     watch_list = read_table(spark, data_dir, "pricing_watch")
-    policies = materialize(watched_policies(read_table(spark, data_dir, "submissions"), watch_list))
+    policies = StoredTable(spark, scratch_folder(spark, "policies"), cluster_by=["policy_number"])
+    policies.replace(watched_policies(read_table(spark, data_dir, "submissions"), watch_list))
 
     def apply(claims: DataFrame, batch: str) -> None:
-        alerts = claims_to_review(claims_with_policy(claims, policies), rules)
+        claims = claims.where(IS_OPEN)
+        named = stage(claims.selectExpr("policy_name AS policy_number").distinct())
+        theirs = policies.read_around(named).join(named, "policy_number", "left_semi")
+        alerts = claims_to_review(claims_with_policy(claims, theirs), rules)
         current.append(alerts.select("claim_id", "policy_id", "loss_date", *REVIEW_NOTES), batch)
 
-    feed = arriving(spark, data_dir, "claims", pace).where(IS_OPEN)
-    run_batches(feed.drop("circumstances"), apply, folder, pace)
+    needed = ["claim_id", "policy_name", "claim_date", "date_opened", "status", "accident_type"]
+    run_batches(spark, data_dir, {"claims": needed}, apply, folder, pace)
     return current.read()
 
 
@@ -90,12 +98,11 @@ def track_written_premium(
     order = ("update_time", PREMIUM, "policy_period_bound_date")
 
     def apply(invoices: DataFrame, batch: str) -> None:
-        changes = materialize(invoice_changes(invoices, _so_far(versions), order))
+        changes = materialize(invoice_changes(invoices, _so_far(versions, around=invoices), order))
         current.replace(increments.written_premium(changes, _so_far(current)), batch)
         versions.upsert(changes.drop("previous"), batch)
 
-    feed = arriving(spark, data_dir, "invoices", pace)
-    run_batches(feed.select("invoice_id", *order), apply, folder, pace)
+    run_batches(spark, data_dir, {"invoices": ["invoice_id", *order]}, apply, folder, pace)
     return current.read()
 
 
@@ -110,12 +117,18 @@ def match_signatures(
     folder, email = f"{output}/signed_contracts", ["ph_email"]
     current = StoredTable(spark, f"{folder}/current", key=["job_number"])
     signers = StoredTable(spark, f"{folder}/signers", key=email)
-    policies = StoredTable(spark, f"{folder}/policies")
-
-    def apply(events: DataFrame, batch: str) -> None:
-        bound, known = events.where("job_number IS NOT NULL").drop("sent_at"), _so_far(signers)
-        signed = materialize(increments.new_signers(events.where("job_number IS NULL"), known))
-        all_bound = bound.union(policies.read()) if policies.exists() else bound
+    policies = StoredTable(spark, f"{folder}/policies", cluster_by=email)
+
+    def apply(submissions: DataFrame, signatures: DataFrame, batch: str) -> None:
+        bound = submissions.where(IS_BOUND).drop("period_status").dropna(subset=email)
+        completed = signatures.where(IS_COMPLETED).withColumnRenamed("recipient_email", *email)
+        completed = completed.dropna(subset=email)
+        touched = stage(bound.select(email).union(completed.select(email)).distinct())
+        known = _so_far(signers, around=touched)
+        if known is not None:
+            known = known.join(touched, email, "left_semi")
+        signed = stage(increments.new_signers(completed, known))
+        all_bound = bound.union(policies.read_around(signed)) if policies.exists() else bound
         matches = lookup(all_bound, signed, email, "inner")
         if known is not None:
             others = lookup(bound, signed, email, "left_anti")
@@ -124,14 +137,16 @@ def match_signatures(
         signers.upsert(signed, batch)
         policies.append(bound, batch)
 
-    submissions = arriving(spark, data_dir, "submissions", pace).where(IS_BOUND)
-    signatures = arriving(spark, data_dir, "signatures", pace).where(IS_COMPLETED)
-    both = submissions.select("job_number", "policy_number", "ph_email").unionByName(
-        signatures.selectExpr("recipient_email AS ph_email", "sent_at"), allowMissingColumns=True
-    )
-    run_batches(both.dropna(subset=email), apply, folder, pace)
+    feeds = {
+        "submissions": ["job_number", "policy_number", "ph_email", "period_status"],
+        "signatures": ["recipient_email", "etat", "sent_at"],
+    }
+    run_batches(spark, data_dir, feeds, apply, folder, pace)
     return current.read()
 
 
-def _so_far(table: StoredTable) -> DataFrame | None:
-    return table.read() if table.exists() else None
+def _so_far(table: StoredTable, around: DataFrame | None = None) -> DataFrame | None:
+    """The state before this batch, or just the part that may concern the rows `around`."""
+    if not table.exists():
+        return None
+    return table.read() if around is None else table.read_around(around)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,6 +33,8 @@ Record = Mapping[str, Any]
 
 def data_folder(name: str) -> str:
     """A data set under the folder that TEST_DATA_DIR names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -154,6 +157,35 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def scans(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
+    """Afterwards, the description and the number of rows of each file scan in the block."""
+    store, found = spark._jsparkSession.sharedState().statusStore(), []
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def next_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList()
+        return 0 if runs.isEmpty() else runs.last().executionId() + 1
+
+    first = next_execution()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield found
+    for execution in range(first, next_execution()):
+        metrics = store.executionMetrics(execution).toString()
+        measured = dict(re.findall(r"(\d+) -> ([\d,]+)", metrics))
+        for node in listed(store.planGraph(execution).allNodes()):
+            if node.name().startswith(("Scan parquet", "Scan csv")):
+                counter = re.search(r"number of output rows,(\d+)", node.metrics().toString())[1]
+                if counter in measured:
+                    found.append((node.desc(), int(measured[counter].replace(",", ""))))
+
+
+def rows_scanned(found: list[tuple[str, int]], name: str) -> int:
+    """The rows that `scans` read from folders with this in their path."""
+    return sum(rows for description, rows in found if f"/{name}" in description)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import random
 from collections import Counter
 from datetime import date, datetime
@@ -18,7 +19,7 @@ from covermill.sources import stored
 from covermill.sources.delimited import read_delimited, write_csv
 from covermill.sources.stored import StoredTable, write_report_set
 from covermill.sources.tables import read_table
-from tests.support import add_file, assert_same, stopping_at_write
+from tests.support import add_file, assert_same, settings, stopping_at_write
 
 
 @pytest.fixture
@@ -62,6 +63,18 @@ def test_csv_round_trip(spark, tmp_path, sep):
     assert_same(read_delimited(spark, str(tmp_path / "out"), schema, sep), records)
 
 
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path):
+    plain = [(n, f'say "{n}", twice') for n in range(20_000)]
+    broken = [(-n, "two\nlines") for n in range(1, 10_000)]
+    for name, records in (("plain file", plain), ("broken", broken)):
+        with (tmp_path / f"{name}.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([("n", "text"), *records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        rows = read_delimited(spark, str(tmp_path), {"n": "int", "text": "string"})
+        assert_same(rows, plain + broken)
+        assert rows.where("n >= 0").selectExpr("spark_partition_id()").distinct().count() >= 8
+
+
 def test_a_published_report_reads_back_exactly(spark, tmp_path):
     dice, letters = random.Random(1), "\"',;#\\ \t\r\n\0\ufeff\u2028aé😀"
 
@@ -114,7 +127,7 @@ def test_a_named_batch_is_applied_once(spark, tmp_path, pairs):
 
 def test_upserts_replace_all_rows_of_a_key_and_get_folded(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(stored, "MAX_FOLDERS", 3)
-    table = StoredTable(spark, str(tmp_path), key=["key"])
+    table = StoredTable(spark, str(tmp_path), key=["key"], buckets=1)
     table.upsert(pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     table.upsert(pairs(("a", 6), ("b", 7), (None, 8)))
     table.upsert(pairs(("b", 9)))
@@ -124,6 +137,29 @@ def test_upserts_replace_all_rows_of_a_key_and_get_folded(spark, tmp_path, pairs
     assert len(table.paths()) < 3
 
 
+def test_fifty_batches_leave_few_folders_and_a_large_base_untouched(spark, tmp_path):
+    def batch(number, keys):
+        value = f"sha2(string(id + {number}), 256) AS value"
+        return spark.range(*keys, numPartitions=1).selectExpr("id", value)
+
+    table = StoredTable(spark, str(tmp_path), key=["id"], buckets=2)
+    base = table.upsert(batch(0, (0, 20_000))).paths()
+    for number in range(1, 51):
+        table.upsert(batch(number, (number, number + 2)))
+    assert set(base) < set(table.paths()) and len(table.paths()) <= 2 * stored.MAX_FOLDERS
+    latest = "sha2(string(id + if(id > 51, 0, least(id, 50))), 256) AS value"
+    assert_same(table.read(), spark.range(20_000).selectExpr("id", latest))
+
+
+def test_appended_folders_are_merged_without_losing_rows(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(6):
+        table.append(pairs(("same", 1)), f"batch {number}")
+    assert len(table.paths()) <= 2 and table.has("batch 0")
+    assert_same(table.read(), [("same", 1)] * 6)
+
+
 def test_replacing_partitions_leaves_the_others(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path), partition_by=["key"])
     table.replace_partitions(pairs(("01", 1), ("a=b/c", 2), ("gone", 3)), ["01", "a=b/c", "gone"])

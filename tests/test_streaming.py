@@ -7,10 +7,12 @@ import os
 import numpy as np
 import pytest
 
+from covermill.errors import SchemaError
 from covermill.plans.definitions import sql_definition
+from covermill.sources.stored import StoredTable
 from covermill.streaming import jobs
 from covermill.streaming.feeds import Pace
-from tests.support import add_file, assert_same, rows_of, run_sql, settings, stopping_at_write
+from tests.support import add_file, assert_same, rows_of, run_sql, stopping_at_write
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -55,12 +57,35 @@ def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
     assert rows_of(jobs.track_footprint(spark, str(tmp_path), str(tmp_path)), "quotes") == [(2,)]
 
 
-def test_small_totals_keep_few_state_stores_in_a_wide_session(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "table", "column"),
+    [
+        ("stream_daily_footprint", "submissions", "has_formulas"),
+        ("stream_requote_alerts", "submissions", "vh_make"),
+        ("stream_claim_alerts", "claims", "status"),
+        ("stream_written_premium", "invoices", "premium_ht_paid_to_insurer"),
+        ("stream_signed_contracts", "signatures", "etat"),
+    ],
+)
+def test_a_file_without_a_needed_column_stops_the_stream(
+    spark, awkward_dir, tmp_path, name, table, column
+):
+    job, feeds, standing, _ = STREAMS[name]
+    inbox, output = tmp_path / "in box", tmp_path / "out"
+    for each in feeds + standing:
+        add_file(inbox, each, run_sql(awkward_dir, f"FROM {each}"))
+    before = job(spark, str(inbox), str(output)).toArrow()
+    add_file(inbox, table, run_sql(awkward_dir, f"SELECT * EXCLUDE {column} FROM {table}"))
+    with pytest.raises(SchemaError, match=f"part-001.parquet lacks required columns: {column}"):
+        job(spark, str(inbox), str(output))
+    assert_same(StoredTable(spark, str(*output.glob("*/current"))).read(), before)
+
+
+def test_a_stream_leaves_the_settings_of_its_session_alone(spark, tmp_path, monkeypatch):
     add_file(tmp_path, "submissions", [{"submission_created_at": "2023-06-20"}])
-    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
-        jobs.track_footprint(spark, str(tmp_path), str(tmp_path))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    assert len(list(tmp_path.glob("daily_footprint/progress/state/0/[0-9]*"))) == 4
+    monkeypatch.delattr(type(spark.conf), "set")
+    assert rows_of(jobs.track_footprint(spark, str(tmp_path), str(tmp_path)), "quotes") == [(1,)]
+    assert not (tmp_path / "daily_footprint/progress/state").exists()
 
 
 def test_a_correction_moves_its_premium_to_another_month(spark, tmp_path):
