@@ -6,7 +6,7 @@ inside a task, they spare most of the distance computations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,6 +68,14 @@ def cut_regions(points: np.ndarray, size: int) -> tuple[Cut | int, list[np.ndarr
     return cut(np.arange(len(points))), regions
 
 
+def replace_regions(cuts: Cut | int, replacements: Mapping[int, Cut | int]) -> Cut | int:
+    """The cuts with some regions renumbered or cut further."""
+    if isinstance(cuts, int):
+        return replacements.get(cuts, cuts)
+    sides = (replace_regions(side, replacements) for side in (cuts.below, cuts.above))
+    return Cut(cuts.normal, cuts.offset, *sides)
+
+
 def regions_within(
     cuts: Cut | int, points: np.ndarray, reach: np.ndarray | None = None
 ) -> Iterator[tuple[int, np.ndarray]]:

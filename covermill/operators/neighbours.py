@@ -1,14 +1,14 @@
 """The k-nearest-neighbour join, exact by default, without comparing all pairs.
 
 1. Of candidates with equal vectors only the k lowest ids are kept, as no other could win a tie.
-2. Candidates are cut into cells along planes fitted to a bounded sample. A cell that turns out too
-   large is dealt into several parts; any other cell is one part.
-3. Each query is searched in one part of its own cell. Its k-th neighbour there limits how far the
-   true neighbours can be.
-4. It is then sent to just those other parts whose cell lies within that distance, typically two
-   or three, and the lists are merged.
-
-A task never holds more than one part and a bounded number of queries: a part with many queries is
+2. Candidates start as one cell. Every cell that is too large is cut along planes that a task fits
+   to a bounded sample of it, until none is left.
+3. Each query is searched in its own cell. Its k-th neighbour there limits how far the true
+   neighbours can be.
+4. It is then sent to just those other cells that lie within that distance, typically two or three,
+   and the lists are merged.
+
+A task never holds more than one cell and a bounded number of queries: a cell with many queries is
 searched by several tasks.
 """
 
@@ -21,6 +21,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,12 +33,16 @@ from covermill.functions.geometry import Box, Cut
 from covermill.functions.vectors import as_lists, as_matrix
 from covermill.operators.joins import lookup
 from covermill.operators.ordering import first_per_key
+from covermill.operators.reshape import literal_rows
 from covermill.workspace import materialize
 
-# These bound the sample at 2^19 vectors, the cells at some ten thousand, and the planes and boxes
-# that tasks receive at some 50 MB for 20 dimensions.
-_MAX_SAMPLE = 2**19
-_SAMPLE_PER_CELL = (64, 1024)
+CELL_SIZE = 10_000
+
+# A task that cuts a cell sees about this many of its vectors, and at least so many per new cell.
+_SAMPLE_PER_CUT, _SAMPLE_PER_CELL = 2**16, 64
+# Every task receives all planes and boxes, under 1 kB a cell in 20 dimensions. Beyond about this
+# many, cells get larger instead of more numerous.
+_MOST_CELLS = 2**17
 _QUERIES_PER_TASK = (2_000, 50_000)
 
 _LISTS = "id long, distances array<double>, neighbour_ids array<long>"
@@ -46,7 +51,7 @@ _LISTS_AND_VISITS = f"{_LISTS}, vector array<double>, radius double, elsewhere a
 
 @dataclass(frozen=True)
 class _Numbering:
-    """Consecutive numbers for the pieces of groups: the parts of cells, or the tasks of parts."""
+    """Consecutive numbers for the tasks that search each cell."""
 
     sizes: np.ndarray
 
@@ -54,9 +59,6 @@ class _Numbering:
     def starts(self) -> np.ndarray:
         return np.concatenate([[0], np.cumsum(self.sizes)]).astype(np.int32)
 
-    def of(self, group: int) -> range:
-        return range(*self.starts[group : group + 2])
-
     def one_of(self, group: str) -> Column:
         """One number of the row's group, drawn by its `id`."""
         first, stop = self._ends(group)
@@ -74,23 +76,21 @@ class _Numbering:
 
 @dataclass(frozen=True)
 class _Cells:
-    """How the candidates are cut: the planes, and each cell's box and parts."""
+    """How the candidates are cut: the planes, and the box of each cell."""
 
     cuts: Cut | int
     boxes: dict[int, Box]
-    parts: _Numbering
 
-    def parts_within(self, points: np.ndarray, reach: np.ndarray, skipped: int) -> pa.ListArray:
-        """For each point, the parts of all cells within its reach, except one."""
+    def within(self, points: np.ndarray, reach: np.ndarray, skipped: int) -> pa.ListArray:
+        """For each point, all cells within its reach, except one."""
         pairs = [np.zeros((0, 2), dtype=np.int32)]
         for cell, rows in geometry.regions_within(self.cuts, points, reach):
-            others = [part for part in self.parts.of(cell) if part != skipped]
-            if others:
+            if cell != skipped and cell in self.boxes:
                 near = rows[self.boxes[cell].distance(points[rows]) <= reach[rows]]
-                pairs += [np.column_stack([near, np.full_like(near, part)]) for part in others]
-        row, part = np.concatenate(pairs).T
+                pairs.append(np.column_stack([near, np.full_like(near, cell)]))
+        row, cell = np.concatenate(pairs).T
         lengths = np.bincount(row, minlength=len(points))
-        return as_lists(part[np.argsort(row)].astype(np.int32), lengths)
+        return as_lists(cell[np.argsort(row)].astype(np.int32), lengths)
 
 
 def nearest_neighbours(
@@ -98,7 +98,7 @@ def nearest_neighbours(
     candidates: DataFrame,
     k: int = 20,
     slack: float = 0.0,
-    cell_size: int = 32_768,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """For each query `id`, the `distances` and `neighbour_ids` of its `k` closest candidates.
 
@@ -107,37 +107,32 @@ def nearest_neighbours(
 
     With `slack` above 0 the search is approximate: it skips places that could bring a neighbour
     closer by only a factor 1 + `slack`, so no distance exceeds the true one by more than that.
+    `other_cells` counts the cells besides its own that a query had to visit.
     """
     if k < 1 or slack < 0 or cell_size < k:
         raise ValueError("The search needs k >= 1, slack >= 0 and cell_size >= k")
     queries, candidates = queries.select("id", "vector"), candidates.select("id", "vector")
     eligible = materialize(first_per_key(candidates, [F.xxhash64("vector"), "vector"], "id", k))
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _closest(asked, offered, k, slack)[0]
-
-    size = eligible.count()
-    if size <= cell_size:
-        asked, offered = (rows.withColumn("part", F.lit(0)) for rows in (queries, eligible))
-        return _search_parts(asked, offered, 1, search, _LISTS)
-
-    placed, cells = _place_candidates(eligible, size, cell_size)
-    parts = cells.parts.starts[-1]
+    placed, cells = _place_candidates(eligible, cell_size)
 
     def search_home(asked: pa.Table, offered: pa.Table) -> pa.Table:
         lists, radius = _closest(asked, offered, k, slack)
-        points, home = as_matrix(asked["vector"]), asked["part"][0].as_py()
+        points, home = as_matrix(asked["vector"]), asked["cell"][0].as_py()
+        elsewhere = cells.within(points, radius / (1 + slack), home)
+        travelling = pa.array(np.arange(len(asked)), mask=np.diff(elsewhere.offsets) == 0)
         return (
-            lists.append_column("vector", asked["vector"])
+            lists.append_column("vector", asked["vector"].take(travelling))
             .append_column("radius", pa.array(radius))
-            .append_column("elsewhere", cells.parts_within(points, radius / (1 + slack), home))
+            .append_column("elsewhere", elsewhere)
         )
 
-    located = queries.withColumn("cell", _cell_of(cells.cuts))
-    at_home = materialize(located).withColumn("part", cells.parts.one_of("cell"))
-    first = materialize(_search_parts(at_home, placed, parts, search_home, _LISTS_AND_VISITS))
-    visits = first.select("id", "vector", "radius", F.explode("elsewhere").alias("part"))
-    return _merge_lists(first, _search_parts(visits, placed, parts, search, _LISTS), k)
+    def search_away(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        return _closest(asked, offered, k, slack)[0]
+
+    at_home = materialize(queries.withColumn("cell", _cell_of(cells.cuts)))
+    first = materialize(_search_cells(at_home, placed, search_home, _LISTS_AND_VISITS))
+    visits = first.select("id", "vector", "radius", F.explode("elsewhere").alias("cell"))
+    return _merge_lists(first, _search_cells(visits, placed, search_away, _LISTS), k)
 
 
 def neighbour_edges(lists: DataFrame, key: str) -> DataFrame:
@@ -160,21 +155,49 @@ def neighbour_averages(lists: DataFrame, candidates: DataFrame, *aggregates: Col
     return described.groupBy("id").agg(F.count("neighbour_id").alias("neighbours"), *aggregates)
 
 
-def _place_candidates(candidates: DataFrame, size: int, cell_size: int) -> tuple[DataFrame, _Cells]:
-    """Give each candidate its `cell` and `part`, and measure the cells."""
-    fewest, most = _SAMPLE_PER_CELL
-    stride = max(1, cell_size // most, math.ceil(size / _MAX_SAMPLE))
-    drawn = candidates.where(F.xxhash64("id") % stride == 0).toArrow()
-    sample = as_matrix(drawn.sort_by("id")["vector"])
-    cuts, regions = geometry.cut_regions(sample, max(min(fewest, cell_size), cell_size // stride))
-    axes = [Box.around(sample[rows]).axes for rows in regions]
+def _place_candidates(candidates: DataFrame, cell_size: int) -> tuple[DataFrame, _Cells]:
+    """Give each candidate its `cell`, and measure the cells.
+
+    The first cut gives each cell its own axes. Later ones inherit them, which keeps boxes small.
+    """
+    size, dimensions = candidates.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    cell_size = max(cell_size, 2 * size // _MOST_CELLS)
+    cuts, axes, uncut = 0, [np.eye(dimensions or 0)], {0: size}
+    placed, boxes = candidates.withColumn("cell", F.lit(0)), {}
+    while uncut:
+        grafts, divided = {}, set()
+        for cell, (planes, own_axes) in _cut_cells(placed, uncut, cell_size):
+            numbers = [cell, *range(len(axes), len(axes) + len(own_axes) - 1)]
+            axes = own_axes if len(axes) == 1 else axes + [axes[cell]] * (len(numbers) - 1)
+            grafts[cell] = geometry.replace_regions(planes, dict(enumerate(numbers)))
+            divided.update(numbers if len(numbers) > 1 else ())
+        cuts = geometry.replace_regions(cuts, grafts)
+        placed, uncut = materialize(candidates.withColumn("cell", _cell_of(cuts))), {}
+        for cell, count, low, high in _measure_cells(placed, axes).collect():
+            boxes[cell] = Box(axes[cell], np.array(low), np.array(high))
+            if count > 2 * cell_size and cell in divided:
+                uncut[cell] = count
+    return placed, _Cells(cuts, boxes)
+
+
+def _cut_cells(placed: DataFrame, sizes: dict[int, int], cell_size: int) -> list[tuple]:
+    """For each of these cells, planes that cut it to size and the axes of the regions they make."""
+    strides = literal_rows(
+        placed.sparkSession,
+        [(cell, max(1, math.ceil(size / _SAMPLE_PER_CUT))) for cell, size in sizes.items()],
+        "cell int, stride long",
+    )
+    fewest = min(_SAMPLE_PER_CELL, cell_size)
+
+    def cut(drawn: pa.Table) -> pa.Table:
+        sample, stride = as_matrix(drawn.sort_by("id")["vector"]), drawn["stride"][0].as_py()
+        planes, regions = geometry.cut_regions(sample, max(fewest, cell_size // stride))
+        fitted = planes, [Box.around(sample[rows]).axes for rows in regions]
+        return pa.table({"cell": drawn["cell"][:1], "fitted": [cloudpickle.dumps(fitted)]})
 
-    placed = materialize(candidates.withColumn("cell", _cell_of(cuts)))
-    boxes, sizes = {}, np.zeros(len(axes))
-    for cell, count, low, high in _measure_cells(placed, axes).collect():
-        boxes[cell], sizes[cell] = Box(axes[cell], np.array(low), np.array(high)), count
-    parts = _Numbering(np.ceil(sizes / (2 * cell_size)))
-    return placed.withColumn("part", parts.one_of("cell")), _Cells(cuts, boxes, parts)
+    drawn = placed.join(F.broadcast(strides), "cell").where("xxhash64(id) % stride = 0")
+    found = drawn.groupBy("cell").applyInArrow(cut, "cell int, fitted binary").collect()
+    return [(cell, cloudpickle.loads(fitted)) for cell, fitted in sorted(found)]
 
 
 def _cell_of(cuts: Cut | int) -> Column:
@@ -215,19 +238,18 @@ def _measure_cells(placed: DataFrame, axes: list[np.ndarray]) -> DataFrame:
     )
 
 
-def _search_parts(
+def _search_cells(
     visits: DataFrame,
     placed: DataFrame,
-    parts: int,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Bring each visit together with the candidates of its `part`, in tasks of bounded size.
+    """Bring each visit together with the candidates of its `cell`, in tasks of bounded size.
 
-    A part's visits are dealt among as many tasks as they need, and each gets a copy of the part.
+    A cell's visits are dealt among as many tasks as they need, and each gets a copy of the cell.
     """
-    load = dict(visits.groupBy("part").count().collect())
-    counts = np.array([load.get(part, 0) for part in range(parts)])
+    load = dict(visits.groupBy("cell").count().collect())
+    counts = np.array([load.get(cell, 0) for cell in range(max(load, default=0) + 1)])
     even_share = counts.sum() / visits.sparkSession.sparkContext.defaultParallelism
     tasks = _Numbering(np.ceil(counts / math.ceil(np.clip(even_share, *_QUERIES_PER_TASK))))
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
@@ -239,7 +261,7 @@ def _search_parts(
     def search_task(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return search(asked, offered) if len(asked) else nothing
 
-    asked, offered = per_task(visits, tasks.one_of("part")), per_task(placed, tasks.each_of("part"))
+    asked, offered = per_task(visits, tasks.one_of("cell")), per_task(placed, tasks.each_of("cell"))
     return asked.cogroup(offered).applyInArrow(search_task, schema)
 
 
@@ -262,7 +284,7 @@ def _closest(
 
 
 def _merge_lists(first: DataFrame, more: DataFrame, k: int) -> DataFrame:
-    """Improve each first list with what other parts found, at most `k` entries from each."""
+    """Improve each first list with what other cells found, at most `k` entries from each."""
     entries = F.arrays_zip("distances", "neighbour_ids")
     found = more.where("array_size(distances) > 0").groupBy("id")
     joined = first.join(found.agg(F.flatten(F.collect_list(entries)).alias("more")), "id", "left")
@@ -271,4 +293,5 @@ def _merge_lists(first: DataFrame, more: DataFrame, k: int) -> DataFrame:
         "id",
         "coalesce(best.distances, distances) AS distances",
         "coalesce(best.neighbour_ids, neighbour_ids) AS neighbour_ids",
+        "array_size(elsewhere) AS other_cells",
     )

@@ -69,10 +69,17 @@ class PrincipalAxes:
 
 
 def fit_axes(
-    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], k: int = 20
+    rows: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    k: int = 20,
+    max_columns: int = MAX_COLUMNS,
 ) -> PrincipalAxes:
-    """The `k` axes of largest variance, largest first, or fewer. Categories are text columns."""
-    encoding = _varying_columns(rows, numeric, categorical)
+    """The `k` axes of largest variance, largest first, or fewer. Categories are text columns.
+
+    More than `max_columns` numbers and categories are an error; memory grows with their square.
+    """
+    encoding = _varying_columns(rows, numeric, categorical, max_columns)
     width, numbers = len(encoding.names()), len(encoding.minimums)
     if not width:
         return PrincipalAxes(encoding, np.zeros((0, 0)), np.zeros(0), np.zeros((1, 0)))
@@ -112,7 +119,7 @@ def pca_scores(rows: DataFrame, axes: PrincipalAxes) -> DataFrame:
 
 
 def _varying_columns(
-    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], max_columns: int
 ) -> Encoding:
     """Find the numbers that vary and the categories that some rows have and others don't."""
     no_level, no_range = F.expr("string(NULL)"), [F.expr("double(NULL)")] * 2
@@ -128,10 +135,10 @@ def _varying_columns(
         .groupBy("name", "level")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
         .orderBy("name", "level")
-        .take(MAX_COLUMNS + 1)
+        .take(max_columns + 1)
     )
-    if len(found) > MAX_COLUMNS:
-        raise SchemaError(f"The features make over {MAX_COLUMNS} columns; merge rare categories")
+    if len(found) > max_columns:
+        raise SchemaError(f"The features make over {max_columns} columns; merge rare categories")
     lowest = {row["name"]: row["low"] for row in found if row["low"] != row["high"]}
     values = {name: [row["level"] for row in found if row["name"] == name] for name in categorical}
     return Encoding(

@@ -35,7 +35,7 @@ def search(spark, queries, candidates, ids, **options):
     ids=["one cell", "many cells", "oversized cells", "cells smaller than k", "fewer than k"],
 )
 def test_the_join_is_exact(spark, monkeypatch, candidates, cell_size, sample):
-    monkeypatch.setattr(neighbours, "_MAX_SAMPLE", sample)
+    monkeypatch.setattr(neighbours, "_SAMPLE_PER_CUT", sample)
     monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", (60, 60))
     queries, stock = cloud(1, 200), cloud(2, candidates)
     ids = np.random.default_rng(3).permutation(candidates) + 2**60
@@ -43,6 +43,17 @@ def test_the_join_is_exact(spark, monkeypatch, candidates, cell_size, sample):
     assert found == list(closest_pairs(queries, stock, ids, 10))
 
 
+def test_oversized_cells_are_cut_again_until_all_are_small(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_SAMPLE_PER_CUT", 300)
+    points = np.random.default_rng(4).normal(size=(8000, 4))
+    stock = literal_rows(spark, enumerate(points.tolist()), "id long, vector array<double>")
+    placed, cells = neighbours._place_candidates(stock, 100)
+    homes = np.array([cell for _, cell in sorted(placed.select("id", "cell").collect())])
+    assert np.bincount(homes).max() <= 200
+    for cell, box in cells.boxes.items():
+        assert box.distance(points[homes == cell]).max() < 1e-9
+
+
 def test_empty_sides(spark):
     points = cloud(1, 30)
     assert search(spark, points, points[:0], []) == [[]] * 30
