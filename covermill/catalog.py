@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame
 
 # Each business area, with the functions of its `jobs` module that are entry points.
 AREAS = {
-    "plans.accounting": ("close_accounts", "build_ledger", "refresh_ledger", "merge_invoices"),
-    "plans.claims": ("review_claims",),
+    "plans.accounting": (
+        "close_accounts",
+        "close_portfolio",
+        "restate_closed_months",
+        "build_ledger",
+        "refresh_ledger",
+        "merge_invoices",
+    ),
+    "plans.claims": ("review_claims", "prepare_investigations"),
     "plans.documents": ("check_documents",),
     "plans.quotes": (
         "snapshot_submissions",
         "build_quotation_base",
+        "build_reporting_base",
         "extract_submissions",
         "load_vehicle_catalog",
         "build_watchlist",
@@ -25,6 +33,8 @@ AREAS = {
         "detailed_funnel",
         "decline_reasons",
         "called_funnel",
+        "report_from_copy",
+        "backtest_rulebook",
         "backfill_funnel",
         "compare_footprint",
         "compare_mix",
@@ -35,7 +45,9 @@ AREAS = {
         "load_market_offers",
         "load_priced_quotes",
         "position_market",
+        "review_market_months",
         "compare_with_benchmark",
+        "summarize_price_gap",
     ),
     "plans.matching": ("list_categories", "enrich_quotes", "export_market_table"),
     "plans.models": (
@@ -44,8 +56,10 @@ AREAS = {
         "export_footprint_table",
         "train_footprint_model",
         "train_top5_model",
+        "train_price_model",
+        "fit_frequency_model",
     ),
-    "plans.pricing": ("price_table",),
+    "plans.pricing": ("price_table", "reprice_market", "audit_pricing_run"),
     "streaming": (
         "track_footprint",
         "alert_on_requotes",

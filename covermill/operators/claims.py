@@ -40,12 +40,10 @@ def claims_with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return joined.withColumns({"loss_date": F.expr(LOSS_DATE), "matched": holds("matched")})
 
 
-def claims_by_month(
-    claims: DataFrame, calendar: Calendar, by: Sequence[str] = SEGMENT
-) -> DataFrame:
-    """From `claims_with_policy`, count, cost and reserve per loss month and segment.
+def claim_totals(claims: DataFrame, calendar: Calendar, by: Sequence[str] = SEGMENT) -> DataFrame:
+    """From `claims_with_policy`, count, cost and reserve per `loss_month` and segment.
 
-    Every segment that has any claim gets every calendar month, with zeros where nothing happened.
+    Nothing is left out, so the controls can start from these few rows too.
     """
     measures = {}
     for kind, condition in ACCOUNTED_KINDS.items():
@@ -53,14 +51,15 @@ def claims_by_month(
         measures[f"{kind}_cost"] = total("total_cost", condition)
         if kind in _KINDS_WITH_RESERVE:
             measures[f"{kind}_reserve"] = total("reserved", condition)
+    loss_month = calendar.month_of("loss_date").alias("loss_month")
+    return claims.groupBy(loss_month, *by).agg(*aliased(measures))
 
-    occurred = (
-        claims.dropna(subset=list(by))
-        .groupBy(calendar.month_of("loss_date").alias("loss_month"), *by)
-        .agg(*aliased(measures))
-    )
+
+def fill_months(occurred: DataFrame, calendar: Calendar, by: Sequence[str] = SEGMENT) -> DataFrame:
+    """`claim_totals` for every calendar month of every segment that has any claim."""
+    measures = occurred.drop("loss_month", *by).columns
     dense = (
-        decimals_as_doubles(occurred)
+        decimals_as_doubles(occurred.dropna(subset=list(by)))
         .withColumn("month", calendar.every_month())
         .groupBy("month", *by)
         .agg(*totals(measures, "loss_month = month"))
@@ -68,6 +67,16 @@ def claims_by_month(
     return label_months(dense, calendar)
 
 
+def claims_by_month(
+    claims: DataFrame, calendar: Calendar, by: Sequence[str] = SEGMENT
+) -> DataFrame:
+    """From `claims_with_policy`, count, cost and reserve per loss month and segment.
+
+    Every segment that has any claim gets every calendar month, with zeros where nothing happened.
+    """
+    return fill_months(claim_totals(claims, calendar, by), calendar, by)
+
+
 def reporting_triangle(claims: DataFrame) -> DataFrame:
     """Claims by loss month and by the calendar months that passed before they were opened."""
     loss_date = F.expr(LOSS_DATE)

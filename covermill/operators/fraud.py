@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from covermill.functions.conditions import add_flags, any_of
 from covermill.operators.claims import IS_OPEN
 from covermill.operators.joins import lookup
+from covermill.operators.ordering import preceding_totals
 from covermill.operators.policies import policies_of
 
 # What the handler reads for each indicator, in the order in which the note lists them.
@@ -36,10 +37,12 @@ class FraudRules:
     )
 
 
-def watched_policies(submissions: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """One row per policy number with its id, its start and its largest `watch_count`."""
+def watched_policies(
+    submissions: DataFrame, watch_list: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per policy number with its id, its start, its largest `watch_count` and `carry`."""
     counts = watch_list.groupBy("policy_id").agg(F.max("counts").alias("watch_count"))
-    policies = policies_of(submissions, ["policy_id", "policy_period_start"])
+    policies = policies_of(submissions, ["policy_id", "policy_period_start", *carry])
     return lookup(policies, counts, ["policy_id"])
 
 
@@ -63,3 +66,27 @@ def fraud_indicators(claims: DataFrame, rules: FraudRules = FraudRules()) -> Dat
 def claims_to_review(claims: DataFrame, rules: FraudRules = FraudRules()) -> DataFrame:
     """The open claims on which at least one of the `fraud_indicators` is raised."""
     return fraud_indicators(claims.where(IS_OPEN), rules).where(any_of(REVIEW_NOTES))
+
+
+def quotes_behind_claims(claims: DataFrame, quotes: DataFrame, facts: Sequence[str]) -> DataFrame:
+    """Each claim with the `facts` of all its policyholder's quotes, numbered by `quote_order`.
+
+    `claims` has the `prospect_id` and the `binding_job` of its policy, and `quotes` comes from
+    `link_prospects`. A claim without a policy keeps one row. Quotes are numbered once per prospect,
+    in slices, so neither many claims nor a robot's quotes are sorted by a single task.
+    """
+    theirs = lookup(quotes, claims.select("prospect_id").distinct(), ["prospect_id"], "left_semi")
+    numbered = preceding_totals(
+        theirs.select("prospect_id", "job_number", "submission_created_at", *facts),
+        ["prospect_id"],
+        [F.asc_nulls_last("submission_created_at"), "job_number"],
+        {"earlier": F.lit(1)},
+    )
+    return claims.join(numbered, "prospect_id", "left").select(
+        "claim_id",
+        "job_number",
+        *claims.drop("claim_id", "prospect_id", "binding_job").columns,
+        F.expr("earlier + 1 AS quote_order"),
+        F.expr("(job_number = binding_job) IS TRUE AS is_binding"),
+        *facts,
+    )

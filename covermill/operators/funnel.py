@@ -14,12 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covermill.errors import SchemaError
 from covermill.functions.columns import Expression, constant
 from covermill.functions.conditions import pack_flags
-from covermill.functions.numbers import ratio, share, total, totals
+from covermill.functions.numbers import share, total, totals
 from covermill.operators.prospects import cell_weights, link_prospects
-from covermill.operators.quotes import funnel_flags, known_on
-from covermill.operators.reshape import also_under, literal_rows, melt_measures
+from covermill.operators.quotes import known_on
+from covermill.operators.reshape import also_under, literal_rows, melt_measures, side_by_side
 
 # The report date itself, the six days before it, and anything older or undated.
 DAY, WEEK, OLDER = "1. D day", "2. W Week", "3. > 1 week"
@@ -78,9 +79,15 @@ def report_rows(groups: Sequence[FlagGroup]) -> list[ReportRow]:
     return [ReportRow(TOTAL), *(row for n, group in enumerate(groups) for row in group.rows(n))]
 
 
+def report_flags(groups: Sequence[FlagGroup]) -> list[str]:
+    """The flag columns that a report reads."""
+    return list(dict.fromkeys(flag for group in groups for flag in group.columns()))
+
+
 def recency_bucket(quotes: DataFrame, as_of: date) -> DataFrame:
     """Drop quotes made after `as_of` and put the others in a `bucket` by their `quote_day`."""
-    return known_on(quotes, as_of).withColumn("bucket", _bucket("quote_day", F.lit(as_of)))
+    known = quotes.where(F.isnull("quote_day") | (F.col("quote_day") <= as_of))
+    return known.withColumn("bucket", _bucket("quote_day", F.lit(as_of)))
 
 
 def reported_quotes(submissions: DataFrame, as_of: date) -> DataFrame:
@@ -93,30 +100,76 @@ def funnel_totals(
     by: Sequence[str],
     measures: Mapping[str, Expression] = FUNNEL_MEASURES,
     amounts: Sequence[str] = (),
+    few_cells: bool = False,
 ) -> DataFrame:
     """The measures of `reported_quotes` per group, and the plain sums of any `amounts`."""
     sums = [total(value).alias(name) for name, value in measures.items()]
-    return cell_weights(quotes, by, amounts).groupBy(*by).agg(*sums, *totals(amounts))
+    return cell_weights(quotes, by, amounts, few_cells).groupBy(*by).agg(*sums, *totals(amounts))
 
 
 def funnel_by_axis(
-    quotes: DataFrame, axes: Sequence[str], measures: Mapping[str, Expression] = FUNNEL_MEASURES
+    quotes: DataFrame,
+    axes: Sequence[str],
+    measures: Mapping[str, Expression] = FUNNEL_MEASURES,
+    amounts: Sequence[str] = (),
 ) -> DataFrame:
-    """The measures for each value of each axis, as text, and a total per axis, in one pass."""
-    cells = funnel_totals(quotes, axes, measures)
+    """The measures for each value of each axis, as text, and a total per axis, in one pass.
+
+    `amounts` are more columns to sum, such as the chance that a quote is still pending.
+    """
+    cells, summed = funnel_totals(quotes, axes, measures, amounts), [*measures, *amounts]
     empty_totals = literal_rows(
         quotes.sparkSession, [(axis, True) for axis in axes], "axis string, is_total boolean"
     )
     return (
-        melt_measures(cells, list(measures), axes, "axis", "axis_value", "string")
+        melt_measures(cells, summed, axes, "axis", "axis_value", "string")
         .withColumn("is_total", F.explode(F.lit([False, True])))
         .unionByName(empty_totals, allowMissingColumns=True)
-        .withColumn("axis_value", F.when(F.col("is_total"), TOTAL).otherwise(F.col("axis_value")))
-        .groupBy("axis", "axis_value", "is_total")
-        .agg(*totals(measures))
+        .groupBy("axis", _value_or_total(), "is_total")
+        .agg(*totals(summed))
+    )
+
+
+def funnel_by_flag(
+    quotes: DataFrame, axis: str, flags: Sequence[str], amounts: Sequence[str] = ()
+) -> DataFrame:
+    """`funnel_by_axis` along one axis, under a `title` for all quotes and one for each flag."""
+    cell = {"axis_value": F.col(axis).cast("string"), "_flags": pack_flags(flags)}
+    rows = [ReportRow(TOTAL), *(ReportRow(flag.replace("_", " "), (flag,)) for flag in flags)]
+    cells = funnel_totals(quotes.withColumns(cell), list(cell), amounts=amounts)
+    return (
+        _with_titles(cells, rows, flags)
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .groupBy("title", _value_or_total(), "is_total")
+        .agg(*totals([*FUNNEL_MEASURES, *amounts]))
     )
 
 
+def wide_rows(report: DataFrame, by: str, max_values: int = 1000) -> DataFrame:
+    """A report along an axis as one row per `by`, with a column per measure and axis value.
+
+    More than `max_values` values are an error. Values that would get the same column name, as they
+    differ only in case, are told apart by a trailing underscore.
+    """
+    cell = F.struct("is_total", "axis_value")
+    values = report.select(cell).distinct().toDF("cell").orderBy("cell").take(max_values + 2)
+    if len(values) > max_values + 1:
+        raise SchemaError(f"The axis has over {max_values} values, too many for a wide row")
+    if not values:
+        return report.select(by)
+    suffixes: dict[str, str] = {}
+    for ((is_total, value),) in values:
+        suffix = "total" if is_total else "(missing)" if value is None else value
+        while suffix.lower() in map(str.lower, suffixes.values()):
+            suffix += "_"
+        suffixes[str(len(suffixes) + 1)] = suffix
+    kind = "array<struct<is_total:boolean,axis_value:string>>"
+    place = F.array_position(constant([row["cell"].asDict() for row in values], kind), cell)
+    measures = report.drop(by, "axis_value", "is_total").columns
+    numbered = report.withColumn("_place", place.cast("string"))
+    return side_by_side(numbered, [by], "_place", suffixes, measures)
+
+
 def flag_funnel_report(
     quotes: DataFrame,
     groups: Sequence[FlagGroup],
@@ -129,9 +182,10 @@ def flag_funnel_report(
     A quote belongs to many rows. Quotes are therefore first summed per combination of flags, and
     only those few sums are copied to their rows: one pass, however long the report is.
     """
-    flags = list(dict.fromkeys(flag for group in groups for flag in group.columns()))
+    flags = report_flags(groups)
     packed = quotes.withColumn("_flags", pack_flags(flags))
-    combinations = funnel_totals(packed, ["channel", axis, "_flags"], measures, amounts)
+    by = ["channel", axis, "_flags"]
+    combinations = funnel_totals(packed, by, measures, amounts, few_cells=axis == "bucket")
     copied = _with_titles(combinations, report_rows(groups), flags)
     with_totals = also_under(also_under(copied, "channel", "total"), axis, TOTAL)
     return with_totals.groupBy("channel", "title", axis).agg(*totals([*measures, *amounts]))
@@ -177,23 +231,6 @@ def funnel_history(submissions: DataFrame, report_dates: Sequence[date]) -> Data
     )
 
 
-def daily_footprint(submissions: DataFrame) -> DataFrame:
-    """Quotes, prices shown and contracts per day and channel, not de-duplicated. Takes a stream."""
-    quotes, viewed, contracts = F.count("*"), F.count_if("viewed"), F.count_if("contract")
-    return (
-        funnel_flags(submissions)
-        .where("quote_day IS NOT NULL")
-        .groupBy("quote_day", "channel")
-        .agg(
-            quotes.alias("quotes"),
-            viewed.alias("viewed"),
-            contracts.alias("contracts"),
-            ratio(viewed, quotes).alias("footprint"),
-            ratio(contracts, viewed).alias("conversion_rate"),
-        )
-    )
-
-
 def _with_titles(sums: DataFrame, rows: Sequence[ReportRow], flags: Sequence[str]) -> DataFrame:
     """Repeat the sums of each combination of packed `_flags` for every row that it belongs to."""
 
@@ -212,6 +249,10 @@ def _with_titles(sums: DataFrame, rows: Sequence[ReportRow], flags: Sequence[str
     )
 
 
+def _value_or_total() -> Column:
+    return F.when(F.col("is_total"), TOTAL).otherwise(F.col("axis_value")).alias("axis_value")
+
+
 def _bucket(day: str, report_date: Column) -> Column:
     age = F.datediff(report_date, day)
     return F.when(age == 0, DAY).when(age < _WEEK_DAYS, WEEK).otherwise(OLDER)

@@ -3,25 +3,29 @@
 An invoice is *written* in the month in which its policy period was bound and *earned* day by day
 over the cover. The work is split, so that reports need not expand every invoice by month:
 
-1. `invoice_shares` finds how much each invoice row writes and earns over the whole calendar.
-2. `period_postings` pools the instalments of a policy period. Statements and controls start here.
-3. `spread_by_month` distributes such amounts over months. The distribution depends only on the
+1. `invoice_census` finds the invoices with several rows, and the totals that the controls need.
+2. `invoice_shares` finds how much each invoice row writes and earns over the whole calendar.
+3. `period_postings` pools the instalments of a policy period. Statements and controls start here.
+4. `spread_by_month` distributes such amounts over months. The distribution depends only on the
    `TERMS` columns, so rows may be summed by those, and anything else, beforehand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.errors import ControlError
 from covermill.functions.columns import aliased
-from covermill.functions.conditions import all_present, holds
+from covermill.functions.conditions import all_present, any_of, holds
 from covermill.functions.numbers import share, total, totals
 from covermill.operators.joins import attach_totals, lookup
 from covermill.operators.periods import Calendar, label_months, period_overlap, touched_months
+from covermill.operators.reshape import stack_tables
+from covermill.workspace import stage
 
 INVOICE_KEY = ("policy_number", "invoice_number")
 TERMS = ("cover_start", "cover_end", "cover_days", "bound_month")
@@ -51,35 +55,61 @@ def calendar_coverage(invoices: DataFrame, calendar: Calendar) -> DataFrame:
     ).withColumn("covered", F.col("ends_after") == 0)
 
 
-def require_covered(invoices: DataFrame, calendar: Calendar) -> None:
-    """Raise `ControlError` if a cover ends after the calendar, as it would be earned too fast."""
-    coverage = calendar_coverage(invoices, calendar).select("ends_after", "last_end").first()
-    if coverage["ends_after"]:
+def invoice_census(invoices: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row per invoice with several rows, and one without numbers for all others, by `keyed`.
+
+    Nearly all invoices have one row, so the census is small, yet its sums cover the whole table.
+    """
+    sums = {
+        "invoice_rows": "1",
+        "written_total": "written_weight",
+        "earned_total": "earned_weight",
+        PREMIUM: PREMIUM,
+        "ends_after": (F.col("cover_end") > calendar.stop).cast("int"),
+    }
+    keyed = all_present(INVOICE_KEY)
+    repeated = keyed & (F.col("invoice_rows") > 1)
+    numbers = {name: F.when(repeated, F.col(name)) for name in INVOICE_KEY}
+    last_end = F.max("cover_end").alias("cover_end")
+    return (
+        _weighed_rows(invoices, calendar)
+        .groupBy(*INVOICE_KEY)
+        .agg(*aliased({name: total(amount) for name, amount in sums.items()}), last_end)
+        .groupBy(*aliased({**numbers, "keyed": keyed}))
+        .agg(*totals(sums), last_end)
+    )
+
+
+def checked_census(invoices: DataFrame, calendar: Calendar) -> DataFrame:
+    """The staged `invoice_census`. A cover that ends after the calendar raises `ControlError`."""
+    census = stage(invoice_census(invoices, calendar))
+    ends_after, last_end = census.agg(F.sum("ends_after"), F.max("cover_end")).first()
+    if ends_after:
         raise ControlError(
-            f"{coverage['ends_after']} invoice rows have a cover that ends after the calendar, "
-            f"the last on {coverage['last_end']}; extend the calendar beyond {calendar.last}"
+            f"{ends_after} invoice rows have a cover that ends after the calendar, "
+            f"the last on {last_end}; extend the calendar beyond {calendar.last}"
         )
+    return census
 
 
-def invoice_shares(invoices: DataFrame, calendar: Calendar) -> DataFrame:
+def invoice_shares(
+    invoices: DataFrame, calendar: Calendar, census: DataFrame | None = None
+) -> DataFrame:
     """What each invoice row writes and earns over the calendar, as ratios and as premium.
 
     The rows of one policy and invoice number share one unit of each ratio, so a `repeated` row
     doesn't count twice. An invoice with no day of cover, such as one cancelled from inception,
     earns what it writes. Rows without numbers are left out. A cover that ends after the calendar
-    fails the query.
+    fails the query, as it would be earned too fast. Pass the `census` if it is at hand.
     """
-    weighed = _weighed_rows(invoices, calendar)
-    # Nearly all invoices have one row and are their own total, which keeps this table small.
-    repeated = (
-        weighed.groupBy(*INVOICE_KEY)
-        .agg(
-            F.count("*").alias("invoice_rows"),
-            F.sum("written_weight").alias("written_total"),
-            F.sum("earned_weight").alias("earned_total"),
-        )
-        .where("invoice_rows > 1")
+    census = invoice_census(invoices, calendar) if census is None else census
+    repeated = census.where("policy_number IS NOT NULL").select(
+        *INVOICE_KEY, "invoice_rows", "written_total", "earned_total"
     )
+    end = F.expr(_COVER_END)
+    too_late = F.format_string(f"A cover ends on %s, after {calendar.stop}", end.cast("string"))
+    kept = F.when(end > calendar.stop, F.raise_error(too_late)).otherwise(all_present(INVOICE_KEY))
+    weighed = _weighed_rows(invoices.where(kept), calendar)
     written = share("written_weight", "coalesce(written_total, written_weight)")
     earned = F.coalesce(
         F.try_divide("earned_weight", F.coalesce("earned_total", "earned_weight")),
@@ -183,6 +213,43 @@ def premium_ledger(shares: DataFrame, calendar: Calendar) -> DataFrame:
     return label_months(single.select(*repeated.columns).union(repeated), calendar)
 
 
+def restate_ledger(
+    invoices: DataFrame, calendar: Calendar, closing_month: str, cut_off: date
+) -> DataFrame:
+    """What invoice rows updated from `cut_off` on change in the months up to the closing month.
+
+    One row per invoice and closed month whose written or earned premium moved by over a cent, with
+    both versions. The `cause` is "late" if the close had no row of the invoice, else "revised".
+    Only invoices with later rows are spread over months.
+    """
+    is_later = holds(F.col("update_time") >= cut_off)
+    touched = (
+        invoices.groupBy(*INVOICE_KEY)
+        .agg(F.bool_or(is_later).alias("touched"), F.bool_and(is_later).alias("unseen"))
+        .where("touched")
+        .selectExpr(*INVOICE_KEY, "if(unseen, 'late', 'revised') AS cause")
+    )
+    rows = stage(lookup(invoices, touched, INVOICE_KEY, "inner"))
+    versions = {"closed": rows.where(~is_later), "current": rows}
+    shares = {name: invoice_shares(version, calendar) for name, version in versions.items()}
+    sides = ("written", "earned")
+    amounts = {
+        f"{side}_{version}": total(f"{side}_premium", F.col("version") == version)
+        for side in sides
+        for version in versions
+    }
+    moved = [f"abs(round({side}_current - {side}_closed, 6)) > 0.01" for side in sides]
+    adjustments = (
+        spread_by_month(stack_tables(shares, "version"), calendar, PREMIUMS)
+        .where(F.col("month") <= calendar.index(closing_month))
+        .groupBy(*INVOICE_KEY, "month")
+        .agg(*aliased(amounts))
+        .where(any_of(moved))
+        .join(rows.select(*INVOICE_KEY, "cause").distinct(), list(INVOICE_KEY))
+    )
+    return label_months(adjustments.select(*INVOICE_KEY, "month", "cause", *amounts), calendar)
+
+
 def ledger_by_month(postings: DataFrame, calendar: Calendar) -> DataFrame:
     """From `period_postings`, the totals of `premium_ledger` per `month`, without building it.
 
@@ -218,16 +285,14 @@ def policy_exposure(postings: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _weighed_rows(invoices: DataFrame, calendar: Calendar) -> DataFrame:
-    """The numbered rows with their terms, and the part that they write and earn in the calendar."""
-    end = F.expr(_COVER_END)
-    too_late = F.format_string(f"A cover ends on %s, after {calendar.stop}", end.cast("string"))
-    kept = F.when(end > calendar.stop, F.raise_error(too_late)).otherwise(all_present(INVOICE_KEY))
-    rows = invoices.where(kept).select(
+    """The rows with their terms, and the part that they write and earn in the calendar."""
+    rows = invoices.select(
         *INVOICE_KEY,
         "policy_period_id",
         F.col("policy_period_effective_date").alias("cover_start"),
-        end.alias("cover_end"),
+        F.expr(_COVER_END).alias("cover_end"),
         calendar.month_of("policy_period_bound_date").alias("bound_month"),
+        PREMIUM,
         F.col(PREMIUM).cast("double").alias("premium"),
         holds("is_cancellation").alias("is_cancellation"),
         holds("is_cancellation OR policy_period_cancellation_date IS NOT NULL").alias("cancelled"),

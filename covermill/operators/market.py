@@ -71,10 +71,13 @@ def marketing_segment(offers: DataFrame, year: int = MARKET_YEAR) -> DataFrame:
     return offers.withColumn("segment", F.when(F.col("auto_pri_his_bonus_taux") <= 100, segment))
 
 
-def market_requests(offers: DataFrame, answers: Iterable[str], *aggregates: Column) -> DataFrame:
-    """One row per request: the listed columns of its first offer, and any aggregates."""
+def market_requests(
+    offers: DataFrame, answers: Iterable[str], *aggregates: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per request, or request and `within`: columns of its first offer, and aggregates."""
     first = F.min_by(F.struct(*dict.fromkeys(answers)), "custom_offer_id").alias("first")
-    return offers.groupBy(REQUEST).agg(first, *aggregates).select("*", "first.*").drop("first")
+    requests = offers.groupBy(REQUEST, *within).agg(first, *aggregates)
+    return requests.select("*", "first.*").drop("first")
 
 
 def rank_prices(ranks: Iterable[int]) -> dict[str, Column]:
@@ -95,11 +98,13 @@ def request_summary(
     insurers: Sequence[str] = BENCHMARK_INSURERS,
     year: int = MARKET_YEAR,
     carry: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """One row per request: its cover and segment, prices by rank, and the benchmark's offer.
 
     The request's answers, and any in `carry`, are those of its first offer. `offer_count` is the
-    number of distinct offers, which the site never counts beyond ten.
+    number of distinct offers, which the site never counts beyond ten. Offers that differ in the
+    columns `within`, such as their month, are summarized apart.
     """
     prices, benchmark = rank_prices(ranks), best_benchmark_offer(insurers)
     # This sketch keeps the 64-bit hashes of up to 16 offers, so it is exact as far as the site
@@ -109,6 +114,7 @@ def request_summary(
         offers,
         ["couverture_demandee", "mediane", *_SEGMENTING_ANSWERS, *carry],
         *aliased({**prices, "benchmark": benchmark, "offers": distinct_offers}),
+        within=within,
     )
     return marketing_segment(requests, year).select(
         REQUEST,
@@ -121,6 +127,7 @@ def request_summary(
         F.col("benchmark.prix").alias("benchmark_price"),
         F.least("offers", F.lit(_COUNTED)).cast("int").alias("offer_count"),
         *carry,
+        *within,
     )
 
 
@@ -132,6 +139,9 @@ def inferred_offer_count(offers: DataFrame) -> DataFrame:
     possible: `inferred_offers` is the lowest and `most_offers` the highest. `basis` is "median"
     if they agree, "range" if not, and "listed" if there is no median to go by. A price that
     contradicts the lowest count, such as one inflated a hundredfold, is ignored.
+
+    Only a full list of five can hide further answers, so counts run from five to ten. A shorter
+    list has the basis "short list" and no inferred counts; its `listed_offers` are all there is.
     """
     ranks = range(1, _LISTED + 1)
     prices = rank_prices(ranks)
@@ -148,11 +158,17 @@ def inferred_offer_count(offers: DataFrame) -> DataFrame:
     at_least = [F.when(price < median, 2 * rank) for rank, price in at_rank]
     at_most = [F.when(price > median, 2 * rank - 2) for rank, price in at_rank]
     ceilings = [F.when(count >= fewest, count) for count in (F.greatest(*exactly), *at_most)]
-    basis = [("mediane IS NULL", "listed"), ("inferred_offers = most_offers", "median")]
+    is_full = F.col("listed_offers") == _LISTED
+    lowest = F.greatest("listed_offers", F.least(*exactly), *at_least)
+    basis = [
+        (~is_full, "short list"),
+        ("mediane IS NULL", "listed"),
+        ("inferred_offers = most_offers", "median"),
+    ]
     return (
         market_requests(displays, ["mediane", "listed_offers", *prices])
-        .withColumn("inferred_offers", F.greatest("listed_offers", F.least(*exactly), *at_least))
-        .withColumn("most_offers", F.least(F.lit(_COUNTED), *ceilings))
+        .withColumn("inferred_offers", F.when(is_full, lowest))
+        .withColumn("most_offers", F.when(is_full, F.least(F.lit(_COUNTED), *ceilings)))
         .withColumn("basis", first_match(basis, "range"))
         .drop(*prices)
     )
@@ -193,12 +209,18 @@ def attach_cover_prices(
     return requests.join(answers, REQUEST, "left")
 
 
-def requested_cover_price(requests: DataFrame, priced: DataFrame) -> DataFrame:
-    """Add our last price for the cover that each request asked for; nulls if we gave none."""
+def requested_cover_price(
+    requests: DataFrame, priced: DataFrame, within: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Add our last price for the cover that each request asked for; nulls if we gave none.
+
+    A price serves only requests that equal it in the columns `within`. It brings along `carry`.
+    """
     parts = {"price_ht": "premium_ht", "price_ttc": "premium_ttc", "pure_premium": "pure_premium"}
+    parts |= {name: name for name in carry}
     latest = (
         priced.where("premium_ht IS NOT NULL")
-        .groupBy(F.col("id_client").alias(REQUEST), "cover")
+        .groupBy(F.col("id_client").alias(REQUEST), "cover", *within)
         .agg(*(F.max_by(part, "line_id").alias(name) for name, part in parts.items()))
     )
-    return requests.join(latest, [REQUEST, "cover"], "left")
+    return requests.join(latest, [REQUEST, "cover", *within], "left")

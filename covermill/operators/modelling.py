@@ -1,18 +1,20 @@
-"""Train/test labels, and a scorecard that turns categorical risk factors into a probability."""
+"""Train/test labels, and scorecards that turn categorical risk factors into a chance or a price."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import zlib
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covermill.functions.columns import Expression, aliased, as_column, constant
-from covermill.functions.conditions import recode
+from covermill.functions.columns import Expression, aliased, as_column, constant, quoted
 from covermill.functions.dates import LAUNCH_DAY, week_number
 from covermill.functions.numbers import ratio, stable_uniform, total
 from covermill.operators.reshape import literal_rows
@@ -28,7 +30,7 @@ _ROC_STEPS = 10_000
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log-odds: the intercept plus the points of each factor's level. Unknown levels add 0."""
+    """Log-odds or a log-price: the intercept plus the points of each factor's level."""
 
     intercept: float
     points: Mapping[str, Mapping[str, float]]
@@ -47,6 +49,11 @@ class Scorecard:
             points.setdefault(factor, {})[level] = value
         return Scorecard(points.pop(_INTERCEPT)[""], points)
 
+    def total(self, factors: Mapping[str, Expression]) -> Column:
+        """A row's sum of points, given the factors that were fitted. Unknown levels add 0."""
+        points = (_points(_level(factors[name]), levels) for name, levels in self.points.items())
+        return F.aggregate(F.array(*points, F.lit(self.intercept)), F.lit(0.0), lambda a, b: a + b)
+
 
 def split_rows(
     rows: DataFrame, key: str, test_size: float = TEST_SHARE, seed: int = SEED
@@ -72,61 +79,41 @@ def modelling_columns(
 
 
 def fit_scorecard(
-    rows: DataFrame,
-    label: str,
-    factors: Mapping[str, Expression],
-    prior_rows: float = 30.0,
-    max_levels: int = 1000,
+    rows: DataFrame, label: str, factors: Mapping[str, Expression], prior_rows: float = 6.0
 ) -> Scorecard:
     """A logistic regression of a flag on named factors, each taken as a category, null included.
 
-    Rows with equal factors are merged into one weighted row first, so iterations get cheaper per
-    row as the table grows. The ridge penalty weighs as much as about `prior_rows` rows, and so
-    fades on large tables. All rows take part, but only the `max_levels` commonest levels get
-    points of their own.
+    Every level gets points, however rare it is. Rows with equal factors and label are merged into
+    one weighted row first, so iterations get cheaper per row as the table grows. The ridge penalty
+    weighs as much as `prior_rows` undecided rows of each level, and so fades on large tables.
     """
-    merged = rows.groupBy(F.struct(*aliased(factors)).alias("cell")).agg(
-        F.count("*").alias("weight"), F.avg(F.col(label).cast("int")).alias("label")
-    )
-    levels = F.zip_with(
-        constant([f"{name}=" for name in factors], "array<string>"),
-        F.array(*(_level(f"cell.{name}") for name in factors)),
-        lambda prefix, level: F.concat(prefix, level),
-    )
-    cells = materialize(merged.select(levels.alias("levels"), "weight", "label"))
-    commonest = (
-        cells.select(F.explode("levels").alias("level"), "weight")
-        .groupBy("level")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "level")
-        .take(max_levels)
-    )
-    if not commonest:
+    cells = _merged_rows(rows, F.col(label).cast("double"), factors)
+    size = cells.agg(total("weight")).first()[0]
+    if not size:
         return Scorecard(0.0, {})
-
-    vocabulary = [row["level"] for row in commonest]
-    size = sum(row["weight"] for row in commonest) / len(factors)
     # One undecided row keeps the fit defined when the real ones all have the same label.
-    prior = literal_rows(
-        rows.sparkSession, [([], 1, 0.5)], "levels array<string>, weight bigint, label double"
-    )
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features")
-    model = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=prior_rows / (4 * size), tol=1e-3
-    ).fit(materialize(encoder.transform(cells.union(prior)).drop("levels")))
+    prior = literal_rows(rows.sparkSession, [([], 0, 0.5), ([], 1, 0.5)], cells.schema.toDDL())
+    penalty = prior_rows / (4 * size)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
+    return _fit_points(cells.union(prior), regression.setTol(1e-5))
 
-    points: dict[str, dict[str, float]] = {}
-    for entry, coefficient in sorted(zip(vocabulary, model.coefficients.toArray(), strict=True)):
-        factor, _, level = entry.partition("=")
-        points.setdefault(factor, {})[level] = float(coefficient)
-    return Scorecard(model.intercept, points)
+
+def fit_price_card(rows: DataFrame, price: str, factors: Mapping[str, Expression]) -> Scorecard:
+    """A regression of a positive price's logarithm on factors; `rows` must not be empty.
+
+    Huber's loss lets a price that was keyed a hundredfold pull no harder than a moderate one.
+    """
+    cells = _merged_rows(rows, F.log(price), factors)
+    size, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return Scorecard(lowest, {})
+    regression = LinearRegression(loss="huber", weightCol="weight", regParam=10 / size)
+    return _fit_points(cells, regression.setStandardization(False).setTol(1e-4))
 
 
 def score_rows(rows: DataFrame, card: Scorecard, factors: Mapping[str, Expression]) -> DataFrame:
     """Add the `probability` that a scorecard fitted on these factors gives each row."""
-    points = (recode(_level(factors[name]), card.points[name], "double") for name in card.points)
-    log_odds = F.aggregate(F.array(*points, F.lit(card.intercept)), F.lit(0.0), lambda a, b: a + b)
-    return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+    return rows.withColumn("probability", 1 / (1 + F.exp(-card.total(factors))))
 
 
 def classifier_quality(scored: DataFrame, label: str) -> DataFrame:
@@ -152,5 +139,39 @@ def classifier_quality(scored: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _merged_rows(rows: DataFrame, label: Column, factors: Mapping[str, Expression]) -> DataFrame:
+    """Each distinct list of `levels`, written "factor=level", and `label`, with its `weight`."""
+    merged = rows.groupBy(F.struct(*aliased(factors)).alias("cell"), label.alias("label")).count()
+    levels = (F.concat(F.lit(f"{name}="), _level(f"cell.{quoted(name)}")) for name in factors)
+    weight = F.col("count").cast("double").alias("weight")
+    return materialize(merged.select(F.array(*levels).alias("levels"), "label", weight))
+
+
+def _fit_points(cells: DataFrame, regression: Estimator) -> Scorecard:
+    """Fit a linear model to sparse indicators of all levels."""
+    levels = cells.select(F.explode("levels")).distinct()
+    vocabulary = sorted(level for (level,) in levels.collect())
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features")
+    model = regression.fit(materialize(encoder.transform(cells).drop("levels")))
+    return Scorecard(model.intercept, _by_factor(vocabulary, model.coefficients.toArray().tolist()))
+
+
+def _by_factor(entries: Iterable[str], values: Iterable[float]) -> dict[str, dict[str, float]]:
+    points: dict[str, dict[str, float]] = {}
+    for entry, value in zip(entries, values, strict=True):
+        factor, _, level = entry.partition("=")
+        points.setdefault(factor, {})[level] = value
+    return points
+
+
+def _points(level: Column, points: Mapping[str, float]) -> Column:
+    """Spark searches a map entry by entry, so the levels are dealt into maps of a few each."""
+    maps: list[dict[str, float]] = [{} for _ in range(1 + len(points) // 16)]
+    for name, value in points.items():
+        maps[zlib.crc32(name.encode()) % len(maps)][name] = value
+    own = constant(maps, "array<map<string, double>>")[(F.crc32(level) % len(maps)).cast("int")]
+    return F.coalesce(F.try_element_at(own, level), F.lit(0.0))
+
+
 def _level(factor: Expression) -> Column:
     return F.coalesce(as_column(factor).cast("string"), F.lit(_MISSING))

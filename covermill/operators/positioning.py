@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.conditions import add_flags, recode
+from covermill.functions.dates import month_ordinal
 from covermill.functions.numbers import ratio, total
 from covermill.operators import market
 from covermill.operators.distributions import frequency_table
@@ -41,7 +42,9 @@ def add_assistance_fee(
 ) -> DataFrame:
     """Add the segment's `assistance_fee`, 0 without one, and `own_price`, what a customer pays."""
     fee = recode("segment", fees, MONEY)
-    return requests.withColumns({"assistance_fee": fee, "own_price": F.col("price_ttc") + fee})
+    # A price straight from a tariff is a double, whose noise must not decide a tie.
+    price = F.round(F.col("price_ttc") + fee, 6)
+    return requests.withColumns({"assistance_fee": fee, "own_price": price})
 
 
 def market_position(requests: DataFrame) -> DataFrame:
@@ -56,6 +59,37 @@ def market_position(requests: DataFrame) -> DataFrame:
     return add_flags(add_flags(requests, POSITION_FLAGS), overlaps)
 
 
+def position_requests(
+    requests: DataFrame,
+    priced: DataFrame,
+    fees: Mapping[str, float] = ASSISTANCE_FEES,
+    within: Sequence[str] = (),
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Add to `request_summary` our price, as in `requested_cover_price`, and our position."""
+    offered = market.requested_cover_price(requests, priced, within, carry)
+    return market_position(add_assistance_fee(offered, fees))
+
+
+def monthly_review(positioned: DataFrame) -> DataFrame:
+    """Our position per `market_month`, cover and segment, beside the month before's."""
+    gap = F.expr("own_price - benchmark_price")
+    flags = (*POSITION_FLAGS, "only_benchmark", "only_own")
+    months = positioned.groupBy("market_month", "cover", "segment").agg(
+        F.count("*").alias("requests"),
+        *(F.count_if(flag).alias(flag) for flag in flags),
+        ratio(F.count_if("own_top5"), F.count("*")).alias("top5_share"),
+        ratio(F.sum(gap), F.count(gap)).alias("mean_gap"),
+        ratio(F.sum("pure_premium"), F.sum("price_ht")).alias("expected_loss_ratio"),
+    )
+    # The window runs over one row per month.
+    month = month_ordinal(F.try_to_date("market_month", "yyyy-MM"))
+    before = Window.partitionBy("cover", "segment").orderBy(month).rangeBetween(-1, -1)
+    *counts, mean_gap, loss_ratio = months.columns
+    previous = F.max("top5_share").over(before).alias("previous_top5_share")
+    return months.select(*counts, previous, mean_gap, loss_ratio)
+
+
 def top5_overlap(positioned: DataFrame) -> DataFrame:
     """Requests per cover and combination of the `POSITION_FLAGS`, with their share of the cover."""
     counts = frequency_table(positioned, ["cover", *POSITION_FLAGS], "requests", keep_nulls=False)

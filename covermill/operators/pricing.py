@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from covermill.functions.columns import aliased, quoted
 from covermill.functions.conditions import all_matches
 from covermill.functions.numbers import finite
-from covermill.schemas import PRICING_REQUESTS, require_columns
+from covermill.schemas import PRICING_REQUESTS, Schema, ddl, require_columns
 
 Record = Mapping[str, Any]
 
-# A tariff takes a chunk of records and returns, in the same order, a mapping with `premium_ht`
-# and `premium_ttc` or an exception for each. Spark retries tasks, so it may see a record twice.
+# A tariff takes a chunk of records and returns, in the same order, an exception or a mapping with
+# `premium_ht`, `premium_ttc` and any other fields. Spark retries tasks, so it may see a record
+# twice.
 Tariff = Callable[[Sequence[Record]], Sequence[Record | Exception]]
 
 # The request's own id and the preparer's remark are internal.
@@ -29,17 +31,11 @@ PAYLOAD_COLUMNS = tuple(
 )
 CHUNK_SIZE = 18
 
-_ANSWER = pa.schema(
-    {
-        "ok": pa.bool_(),
-        "premium_ht": pa.float64(),
-        "premium_ttc": pa.float64(),
-        "message": pa.string(),
-    }
-)
+_PREMIUMS = {"premium_ht": "double", "premium_ttc": "double"}
 
-# Yearly base premiums of the rehearsal tariff, per package.
+# Yearly base premiums of the rehearsal tariff per package, and the other fields of its answers.
 _REHEARSAL_BASE = {"RC": 400, "RC+": 520, "TR": 740}
+REHEARSAL_FIELDS: Schema = {"pp_rc": "double", "pp_bdg": "double", "pp_dom": "double"}
 
 
 def json_payloads(
@@ -70,20 +66,30 @@ def json_payloads(
     )
 
 
-def batch_price(payloads: DataFrame, tariff: Tariff, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Replace each row's `payload` by the tariff's answer: `ok`, two premiums and a `message`.
+def batch_price(
+    payloads: DataFrame, tariff: Tariff, chunk_size: int = CHUNK_SIZE, fields: Schema | None = None
+) -> DataFrame:
+    """Replace each row's `payload` by the tariff's answer.
+
+    That is `ok`, the two premiums, a typed column for each of the answer's other `fields`, the
+    whole `answer` as JSON, so that undeclared fields aren't lost, and a failure's `message`.
 
-    Requests are sent in chunks. A failure is recorded and doesn't stop the others. Every
-    partition calls the tariff at the same time, so their number sets the load on it.
+    Requests are sent in chunks. A failure is recorded and doesn't stop the others; a premium that
+    is missing or not finite is one, and so is a field of the wrong type. Every partition calls the
+    tariff at the same time, so their number sets the load on it.
     """
     if chunk_size < 1:
         raise ValueError("A chunk holds at least one request")
+    typed = {**_PREMIUMS, **(fields or {})}
+    added = StructType.fromDDL(f"ok boolean, {ddl(typed)}, answer string, message string")
+    layout = to_arrow_schema(added)
+    kinds = {name: layout.field(name).type for name in typed}
 
     def price_block(block: pa.Table) -> pa.Table:
         texts = block["payload"].to_pylist()
         chunks = (texts[start : start + chunk_size] for start in range(0, len(texts), chunk_size))
-        outcomes = [_outcome(answer) for chunk in chunks for answer in _ask(tariff, chunk)]
-        kept, answers = block.drop_columns("payload"), pa.Table.from_pylist(outcomes, _ANSWER)
+        outcomes = [_outcome(answer, kinds) for chunk in chunks for answer in _ask(tariff, chunk)]
+        kept, answers = block.drop_columns("payload"), pa.Table.from_pylist(outcomes, layout)
         return pa.table(kept.columns + answers.columns, kept.column_names + answers.column_names)
 
     def price_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +102,7 @@ def batch_price(payloads: DataFrame, tariff: Tariff, chunk_size: int = CHUNK_SIZ
         if waiting:
             yield from price_block(pa.Table.from_batches(waiting)).to_batches()
 
-    fields = [*payloads.drop("payload").schema, *from_arrow_schema(_ANSWER)]
-    return payloads.mapInArrow(price_task, StructType(fields))
+    return payloads.mapInArrow(price_task, StructType([*payloads.drop("payload").schema, *added]))
 
 
 def per_request(price: Callable[[Record], Record]) -> Tariff:
@@ -121,7 +126,13 @@ def rehearsal_tariff(record: Record) -> Record:
         raise ValueError("the bonus-malus coefficient is missing")
     mileage = 1 + record.get("pol_declared_annual_km", 0) / 100_000
     premium = _REHEARSAL_BASE[record["package_name"]] * record["pol_crm_main_driver"] * mileage
-    return {"premium_ht": premium, "premium_ttc": 1.25 * premium}
+    return {
+        "premium_ht": premium,
+        "premium_ttc": 1.25 * premium,
+        "pp_rc": 300 * record["pol_crm_main_driver"],
+        "pp_bdg": 40 if record.get("opt_glass_breakage") == "Oui" else None,
+        "pp_dom": 170 if record.get("opt_damage") == "Oui" else None,
+    }
 
 
 def _ask(tariff: Tariff, payloads: Sequence[str]) -> list[Record | Exception]:
@@ -137,11 +148,20 @@ def _ask(tariff: Tariff, payloads: Sequence[str]) -> list[Record | Exception]:
     return answers
 
 
-def _outcome(answer: Record | Exception) -> dict[str, Any]:
+def _outcome(answer: Record | Exception, kinds: Mapping[str, pa.DataType]) -> dict[str, Any]:
     if not isinstance(answer, Exception):
         try:
-            premiums = {name: float(answer[name]) for name in ("premium_ht", "premium_ttc")}
-            return {"ok": True, **premiums}
-        except (KeyError, TypeError, ValueError) as error:
+            if not all(math.isfinite(float(answer[name])) for name in _PREMIUMS):
+                raise ValueError("a premium is not finite")
+            values = {name: _typed(answer.get(name), kind) for name, kind in kinds.items()}
+            return {"ok": True, **values, "answer": json.dumps(dict(answer), default=str)}
+        except (KeyError, TypeError, ValueError, OverflowError) as error:
             answer = error
     return {"ok": False, "message": f"{type(answer).__name__}: {answer}"}
+
+
+def _typed(value: Any, kind: pa.DataType) -> Any:
+    """The value as its declared type, tried here so that a bad one fails only its own request."""
+    if value is None:
+        return None
+    return float(value) if pa.types.is_floating(kind) else pa.scalar(value, kind).as_py()

@@ -19,6 +19,7 @@ from covermill.functions.numbers import share, totals
 from covermill.operators.joins import attach_totals, lookup
 from covermill.operators.ordering import preceding_totals
 from covermill.operators.quotes import CHANNEL, funnel_flags
+from covermill.workspace import materialize
 
 # What even an anonymous visitor declares, and so what identifies a prospect.
 PROSPECT_KEY = ("md_birthdate", "vh_make", "vh_model", "md_postcode")
@@ -49,13 +50,17 @@ def link_prospects(submissions: DataFrame, readable: bool = False) -> DataFrame:
     A quote that lacks part of the key stands alone under its job number, so strangers are never
     merged through nulls. The readable id, which published tables show, is just the four parts
     joined by underscores. The other also records their lengths, and so stays unambiguous when a
-    make or model contains an underscore.
+    make or model contains an underscore; with `readable`, it is kept as `person_id`.
     """
-    lengths = [] if readable else [F.octet_length("vh_make"), F.octet_length("vh_model")]
-    texts = [part.cast("string") for part in (*map(F.col, PROSPECT_KEY), *lengths)]
-    separated = [piece for text in texts for piece in (F.lit("_"), text)][1:]
-    identifier = F.coalesce(F.concat(*separated), F.col("job_number").cast("string"))
-    return funnel_flags(submissions).withColumn("prospect_id", identifier)
+
+    def identifier(*parts: Column) -> Column:
+        separated = [piece for part in parts for piece in (F.lit("_"), part.cast("string"))][1:]
+        return F.coalesce(F.concat(*separated), F.col("job_number").cast("string"))
+
+    key = [F.col(name) for name in PROSPECT_KEY]
+    exact = identifier(*key, F.octet_length("vh_make"), F.octet_length("vh_model"))
+    both = {"prospect_id": identifier(*key), "person_id": exact}
+    return funnel_flags(submissions).withColumns(both if readable else {"prospect_id": exact})
 
 
 def prospect_summary(quotes: DataFrame) -> DataFrame:
@@ -78,20 +83,27 @@ def dedup_weights(quotes: DataFrame) -> DataFrame:
 
 
 def cell_weights(
-    quotes: DataFrame, by: Sequence[Column | str], amounts: Sequence[str] = ()
+    quotes: DataFrame,
+    by: Sequence[Column | str],
+    amounts: Sequence[str] = (),
+    few_cells: bool = False,
 ) -> DataFrame:
     """Per prospect and report cell, its `<stage>_quotes` and the sum of their `dedup_weights`.
 
-    `amounts` names more columns to sum. Reports use this form because it reads the quotes once
-    and joins nothing. The window is safe: by then even a robot has only one row per cell.
+    `amounts` names more columns to sum. The quotes are read once. A robot may have as many cells as
+    quotes, so a prospect's totals are joined back, unless the caller knows that there are only
+    `few_cells`, which makes a window safe and saves the join.
     """
     cells = quotes.groupBy("prospect_id", *by).agg(*_stage_counts(), *totals(amounts))
-    # Leading with the hash lets the sort compare numbers instead of long texts.
-    prospect = Window.partitionBy(F.xxhash64("prospect_id"), "prospect_id")
-    counts = {f"{stage}_weight": f"{stage}_quotes" for stage in STAGES}
-    return cells.withColumns(
-        {weight: share(count, F.sum(count).over(prospect)) for weight, count in counts.items()}
-    )
+    sums = {f"_all_{name}": F.sum(f"{name}_quotes") for name in STAGES}
+    if few_cells:
+        # Leading with the hash lets the sort compare numbers instead of long texts.
+        prospect = Window.partitionBy(F.xxhash64("prospect_id"), "prospect_id")
+        summed = cells.withColumns({name: value.over(prospect) for name, value in sums.items()})
+    else:
+        summed = attach_totals(materialize(cells), ["prospect_id"], *aliased(sums))
+    weights = {f"{name}_weight": share(f"{name}_quotes", f"_all_{name}") for name in STAGES}
+    return summed.withColumns(weights).drop(*sums)
 
 
 def submission_watchlist(quotes: DataFrame, many_quotes: int = 10) -> DataFrame:

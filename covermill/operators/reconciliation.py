@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,30 +82,41 @@ def exception_detail(
     return lookup(listed, theirs(policies), ["policy_number"])
 
 
+def exception_counts(exceptions: DataFrame) -> DataFrame:
+    """How many policy periods and invoices `reconcile_ledger` found."""
+    return exceptions.selectExpr(
+        "count_if(check_level = 'period') AS periods",
+        "count_if(check_level = 'invoice') AS invoices",
+    )
+
+
 def accounting_controls(
-    invoices: DataFrame, postings: DataFrame, claims: DataFrame, calendar: Calendar
+    census: DataFrame,
+    postings: DataFrame,
+    claims: DataFrame,
+    calendar: Calendar,
+    by: Sequence[str] = SEGMENT,
 ) -> DataFrame:
     """Rows and amount at each `stage` of the accounts, showing where money drops out.
 
-    `claims` comes from `claims_with_policy`. Each of the three inputs is read once.
+    It reads `invoice_census`, `period_postings` and `claim_totals`, but no input table.
     """
-    segmented = all_present(SEGMENT)
-    in_calendar = calendar.holds(calendar.month_of("loss_date"))
+    segmented, in_calendar = all_present(by), calendar.holds(F.col("loss_month"))
     billed = {
-        "invoices": ("true", PREMIUM),
-        "invoices_keyed": (all_present(INVOICE_KEY), PREMIUM),
+        "invoices": ("invoice_rows", PREMIUM),
+        "invoices_keyed": ("if(keyed, invoice_rows, 0)", PREMIUM),
     }
     allocated = {
         "ledger_written": ("written_rows", "written_premium"),
         "ledger_earned": ("earned_rows", "earned_premium"),
     }
     claimed = {
-        "claims": ("true", "total_cost"),
-        "claims_with_segment": (segmented, "total_cost"),
-        "claims_in_calendar": (segmented & in_calendar, "total_cost"),
+        "claims": ("claim_count", "claim_cost"),
+        "claims_with_segment": (F.when(segmented, F.col("claim_count")), "claim_cost"),
+        "claims_in_calendar": (F.when(segmented & in_calendar, F.col("claim_count")), "claim_cost"),
     }
     return (
-        _stages(invoices, billed)
+        _stages(census, billed)
         .union(_stages(ledger.ledger_by_month(postings, calendar), allocated))
         .union(_stages(claims, claimed))
     )
@@ -128,7 +139,7 @@ def monthly_controls(postings: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _stages(rows: DataFrame, stages: Mapping[str, tuple[Expression, str]]) -> DataFrame:
-    """One row per stage, given as what a row counts for (a flag or a number) and its amount."""
+    """One row per stage, given as what a row counts for and its amount."""
     records = []
     for stage, (counted, amount) in stages.items():
         count = as_column(counted).cast("bigint")

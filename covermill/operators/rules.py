@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from covermill.functions.columns import Expression
 from covermill.functions.conditions import add_flags, all_matches, any_of, first_match
 from covermill.functions.numbers import ratio, total, totals
+from covermill.operators.policies import policies_of
+from covermill.operators.portfolio import loss_ratio
 from covermill.operators.quotes import created_on
-from covermill.operators.reshape import literal_rows
+from covermill.operators.reshape import literal_rows, stack_tables
 from covermill.operators.segments import PROFILES, SEGMENT_FLAGS
+from covermill.workspace import materialize
 
 # ISO 3166 codes of the members of the European Union.
 EU_COUNTRIES = tuple(
@@ -45,6 +48,7 @@ class Rulebook:
 
     `driver`, `vehicle` and `area` map a rule's name to the condition under which a quote breaks
     it. A new name adds a rule, a built-in name replaces that rule, and "false" switches it off.
+    `order` lists the rules or families that a waterfall applies; see `steps`.
     """
 
     max_crm: float = 1.0
@@ -63,6 +67,7 @@ class Rulebook:
     driver: Mapping[str, Expression] = field(default_factory=dict)
     vehicle: Mapping[str, Expression] = field(default_factory=dict)
     area: Mapping[str, Expression] = field(default_factory=dict)
+    order: Sequence[str] = ()
 
     def reasons(self) -> dict[str, Column]:
         """The parts of the compound rules, which the decline report shows one by one."""
@@ -112,6 +117,14 @@ class Rulebook:
         """The names of all rules, each family followed by its summary flag."""
         return [name for family, rules in self.families().items() for name in (*rules, family)]
 
+    def steps(self) -> list[str]:
+        """The `order`, by default the usual one followed by the caller's own rules."""
+        steps = list(self.order or dict.fromkeys([*WATERFALL, *self.driver, *self.vehicle]))
+        unknown = set(steps) - {*self.flags(), *self.reasons()}
+        if unknown:
+            raise ValueError(f"The order names unknown rules: {', '.join(sorted(unknown))}")
+        return steps
+
 
 def underwriting_rules(base: DataFrame, rulebook: Rulebook = Rulebook()) -> DataFrame:
     """Add to `quotation_base` one never-null flag per reason, per rule and per family of rules."""
@@ -164,6 +177,45 @@ def rule_waterfall(
     )
 
 
+def backtest_rules(flagged: DataFrame, results: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """Per profile, the quotes, policies, premium and claims that each rule in turn would remove.
+
+    `results` comes from `policy_results`. A quote, and a policy with the quote that bound it,
+    belongs to the first rule that it breaks, or to a last step, "kept". Each profile has all steps.
+    """
+    names, cell = [*rules, "kept"], ["policy_risk_profile", "step_number"]
+    first_broken = first_match(((rule, step) for step, rule in enumerate(rules, 1)), len(names))
+    stepped = flagged.withColumn("step_number", first_broken)
+    quotes = materialize(stepped.groupBy(*cell).agg(F.count("*").alias("quotes")))
+    every_step = F.explode(F.sequence(F.lit(1), F.lit(len(names)))).alias("step_number")
+    parts = {
+        "quotes": quotes,
+        "policies": policies_of(stepped, cell).join(results, "policy_number", "left"),
+        "steps": quotes.select("policy_risk_profile", every_step),
+    }
+    # The window runs over one row per step.
+    profile = Window.partitionBy("policy_risk_profile")
+    later = profile.orderBy("step_number").rowsBetween(1, Window.unboundedFollowing)
+    return (
+        stack_tables(parts, "part")
+        .groupBy(*cell)
+        .agg(
+            F.expr("count_if(part = 'policies') AS policies"),
+            *totals(["quotes", "earned_premium", "claim_cost"]),
+        )
+        .select(
+            *cell,
+            F.element_at(F.lit(names), F.col("step_number")).alias("rule_name"),
+            "quotes",
+            F.coalesce(F.sum("quotes").over(later), F.lit(0)).alias("remaining"),
+            "policies",
+            "earned_premium",
+            "claim_cost",
+            loss_ratio().alias("loss_ratio"),
+        )
+    )
+
+
 def audit_rules(base: DataFrame, rulebook: Rulebook = Rulebook()) -> DataFrame:
     """How well each rule predicts the carrier's refusals, among the quotes that reached it.
 

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.numbers import totals
-from covermill.operators import ledger, statements
-from covermill.operators.claims import claims_by_month, claims_with_policy
+from covermill.operators import ledger, portfolio, reconciliation, statements
+from covermill.operators.claims import claim_totals, claims_with_policy, fill_months
 from covermill.operators.invoices import invoice_changes
 from covermill.operators.joins import lookup
 from covermill.operators.periods import Calendar
 from covermill.operators.policies import SEGMENT, policies_of
-from covermill.operators.reconciliation import accounting_controls, reconcile_ledger
-from covermill.plans.reporting import log_summary
-from covermill.schemas import INVOICES
+from covermill.operators.quotes import risk_bands
+from covermill.plans.reporting import publish_summary
+from covermill.schemas import INVOICES, require_columns
 from covermill.sources.stored import StoredTable, write_report_set, write_table
 from covermill.sources.tables import Inbox, conform, read_table
-from covermill.workspace import materialize
+from covermill.workspace import materialize, stage
 
 
 def close_accounts(
@@ -30,34 +30,58 @@ def close_accounts(
     closing_month: str,
     run_date: date,
     calendar: Calendar = Calendar(),
+    by: Sequence[str] = SEGMENT,
 ) -> DataFrame:
     """Publish the reinsurer's statement, with its control totals and reconciliation exceptions.
 
-    Nothing is published if a cover ends after the calendar. The statement comes last, so that
-    one which exists has had its controls. A rerun replaces all three.
+    `by` lists the columns or risk bands of a policy's submission that make a segment. Nothing is
+    published if a cover ends after the calendar. The statement comes last, so that one which exists
+    has had its controls. A rerun replaces everything.
     """
-    calendar.index(closing_month)
-    invoices = read_table(spark, data_dir, "invoices")
-    submissions = read_table(spark, data_dir, "submissions")
-    claims = read_table(spark, data_dir, "claims")
-    ledger.require_covered(invoices, calendar)
+    return _Close(spark, data_dir, closing_month, calendar, by).publish_statement(output, run_date)
 
-    postings = materialize(ledger.period_postings(ledger.invoice_shares(invoices, calendar)))
-    policies = materialize(policies_of(submissions, SEGMENT))
-    claims = claims_with_policy(claims, policies)
 
-    controls = accounting_controls(invoices, postings, claims, calendar).coalesce(1)
-    log_summary("Control totals", write_report_set(controls, f"{output}/control_totals"))
-    log_exceptions(write_report_set(reconcile_ledger(postings), f"{output}/reconciliation"))
+def close_portfolio(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    closing_month: str,
+    run_date: date,
+    by: Sequence[str],
+    calendar: Calendar = Calendar(),
+) -> DataFrame:
+    """Close the accounts under any segmentation, and publish the year to date with subtotals.
 
-    premium = statements.reinsurer_premium(postings, policies, calendar, closing_month)
-    statement = statements.reinsurer_statement(premium, claims_by_month(claims, calendar))
-    key = ["accounting_period", *SEGMENT]
-    measures = statement.drop(*key).columns
-    stamped = statement.select(*key, F.lit(run_date).alias("run_date"), *measures)
-    # One row per month and segment: a single ordered file suits the reader.
-    ordered = stamped.coalesce(1).sortWithinPartitions(*key)
-    return write_report_set(ordered, f"{output}/reinsurer_statement")
+    What is lost for lack of a policy or a segment is published too, by reason.
+    """
+    close = _Close(spark, data_dir, closing_month, calendar, by)
+    close.publish_statement(output, run_date)
+    results = portfolio.policy_results(close.postings, close.claims, calendar, closing_month)
+    segments = materialize(portfolio.segment_results(results, close.policies, by))
+    dropped = segments.where("dropped IS NOT NULL").groupBy("dropped")
+    publish_summary(dropped.agg(*totals(portfolio.RESULTS)), f"{output}/dropped_totals")
+    return write_report_set(portfolio.with_subtotals(segments, by), f"{output}/year_to_date")
+
+
+def restate_closed_months(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    closing_month: str,
+    cut_off: date,
+    calendar: Calendar = Calendar(),
+) -> DataFrame:
+    """Publish what invoice rows that missed a close change in its months, with monthly totals."""
+    invoices = read_table(spark, data_dir, "invoices")
+    changes = ledger.restate_ledger(invoices, calendar, closing_month, cut_off)
+    adjustments = write_table(changes, f"{output}/ledger_adjustments")
+    monthly = adjustments.groupBy("accounting_period").agg(
+        F.count("*").alias("invoices"),
+        F.expr("sum(written_current - written_closed) AS written_adjustment"),
+        F.expr("sum(earned_current - earned_closed) AS earned_adjustment"),
+    )
+    publish_summary(monthly, f"{output}/adjustment_totals")
+    return adjustments
 
 
 def build_ledger(
@@ -65,12 +89,31 @@ def build_ledger(
 ) -> DataFrame:
     """Publish the premium ledger, partitioned by month and stamped with the run date."""
     invoices = read_table(spark, data_dir, "invoices")
-    ledger.require_covered(invoices, calendar)
-    entries = ledger.premium_ledger(ledger.invoice_shares(invoices, calendar), calendar)
+    shares = ledger.invoice_shares(invoices, calendar, ledger.checked_census(invoices, calendar))
+    entries = ledger.premium_ledger(stage(shares), calendar)
     stamped = entries.withColumn("run_date", F.lit(run_date))
     return write_table(stamped, f"{output}/premium_ledger", ["accounting_period"])
 
 
+def read_policies(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """One row per policy number with these columns or risk bands of its submission."""
+    submissions = read_table(spark, data_dir, "submissions")
+    if not set(columns) <= set(submissions.columns):
+        submissions = risk_bands(submissions)
+    require_columns(submissions.columns, columns, "A policy")
+    return policies_of(submissions, columns)
+
+
+def read_policy_results(
+    spark: SparkSession, data_dir: str, closing_month: str, calendar: Calendar
+) -> DataFrame:
+    """The `policy_results` of the input folder for the year up to the closing month."""
+    shares = ledger.invoice_shares(read_table(spark, data_dir, "invoices"), calendar)
+    postings = materialize(ledger.period_postings(shares))
+    claims = read_table(spark, data_dir, "claims")
+    return portfolio.policy_results(postings, claims, calendar, closing_month)
+
+
 def merge_invoices(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Merge each new batch in the inbox into the table of current invoices, and return the table.
 
@@ -88,7 +131,8 @@ def merge_invoice_batches(
     for name in batches:
         if not current.has(name):
             batch = conform(batches[name], INVOICES, f"Batch {name}").select(*INVOICES)
-            changes = invoice_changes(batch, current.read() if current.exists() else None)
+            known = current.read_around(batch) if current.exists() else None
+            changes = invoice_changes(batch, known)
             current.upsert(changes.drop("previous"), name)
     return current.read()
 
@@ -111,16 +155,16 @@ def refresh_ledger_batches(
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """`refresh_ledger` for named batches from any source."""
-    received = StoredTable(spark, f"{output}/received_invoices")
+    received = StoredTable(spark, f"{output}/received_invoices", cluster_by=["policy_number"])
     entries = StoredTable(spark, f"{output}/running_ledger", key=["policy_number"])
     for name in batches:
         if entries.has(name):
             continue
         batch = conform(batches[name], INVOICES, f"Batch {name}").select(*INVOICES)
-        ledger.require_covered(batch, calendar)
-        affected = received.append(batch, name).read()
+        ledger.checked_census(batch, calendar)
+        affected = received.append(batch, name).read_around(batch)
         if entries.exists():
-            touched = batch.select("policy_number").distinct()
+            touched = stage(batch.select("policy_number").distinct())
             affected = materialize(lookup(affected, touched, ["policy_number"], "left_semi"))
         shares = ledger.invoice_shares(affected, calendar)
         entries.upsert(ledger.premium_ledger(shares, calendar), name)
@@ -136,10 +180,40 @@ def ledger_totals(entries: DataFrame) -> DataFrame:
     )
 
 
-def log_exceptions(exceptions: DataFrame) -> None:
-    """Report how many policy periods and invoices don't reconcile."""
-    counts = exceptions.selectExpr(
-        "count_if(check_level = 'period') AS periods",
-        "count_if(check_level = 'invoice') AS invoices",
-    )
-    log_summary("Not reconciled", counts)
+class _Close:
+    """What a close starts from. Invoices are read twice, and submissions once."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        closing_month: str,
+        calendar: Calendar,
+        by: Sequence[str],
+    ) -> None:
+        calendar.index(closing_month)
+        self.closing_month, self.calendar, self.by = closing_month, calendar, by
+        self.claims = read_table(spark, data_dir, "claims")
+        self.policies = materialize(read_policies(spark, data_dir, by))
+        invoices = read_table(spark, data_dir, "invoices")
+        self.census = ledger.checked_census(invoices, calendar)
+        shares = ledger.invoice_shares(invoices, calendar, self.census)
+        self.postings = materialize(ledger.period_postings(shares))
+
+    def publish_statement(self, output: str, run_date: date) -> DataFrame:
+        calendar, by, postings, policies = self.calendar, self.by, self.postings, self.policies
+        losses = materialize(claim_totals(claims_with_policy(self.claims, policies), calendar, by))
+        controls = reconciliation.accounting_controls(self.census, postings, losses, calendar, by)
+        publish_summary(controls.coalesce(1), f"{output}/control_totals")
+        exceptions = reconciliation.reconcile_ledger(postings)
+        exceptions = write_report_set(exceptions, f"{output}/reconciliation")
+        publish_summary(reconciliation.exception_counts(exceptions), f"{output}/exception_counts")
+
+        premium = statements.reinsurer_premium(postings, policies, calendar, self.closing_month, by)
+        statement = statements.reinsurer_statement(premium, fill_months(losses, calendar, by), by)
+        key = ["accounting_period", *by]
+        measures = statement.drop(*key).columns
+        stamped = statement.select(*key, F.lit(run_date).alias("run_date"), *measures)
+        # One row per month and segment: a single ordered file suits the reader.
+        ordered = stamped.coalesce(1).sortWithinPartitions(*key)
+        return write_report_set(ordered, f"{output}/reinsurer_statement")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.operators import ledger, reconciliation, statements
-from covermill.operators.claims import claims_by_month, claims_with_policy
+from covermill.operators.claims import claim_totals, claims_by_month, claims_with_policy
 from covermill.operators.periods import Calendar
 from covermill.operators.policies import SEGMENT, audit_policy_numbers, policies_of
 from covermill.operators.reshape import decimals_as_doubles
 from covermill.plans.accounting import jobs
 from covermill.plans.defaults import CALENDAR, CLOSING_MONTH, RUN_DATE
+from covermill.plans.reporting import publish_summary
 from covermill.sources.tables import read_table
 from covermill.workspace import materialize, scratch_folder
 
@@ -29,6 +31,32 @@ def reinsurer_statement(
     return jobs.close_accounts(spark, data_dir, output, closing_month, run_date, calendar)
 
 
+def portfolio_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("package_name", "driver_band"),
+    closing_month: str = CLOSING_MONTH,
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
+    """Premium, claims and loss ratio of the year to date under any segmentation, with subtotals."""
+    output = scratch_folder(spark, "portfolio")
+    return decimals_as_doubles(
+        jobs.close_portfolio(spark, data_dir, output, closing_month, RUN_DATE, by, calendar)
+    )
+
+
+def ledger_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    closing_month: str = CLOSING_MONTH,
+    cut_off: date = date(2023, 7, 1),
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
+    """The adjustments that late and corrected invoices make to months already reported."""
+    output = scratch_folder(spark, "restatement")
+    return jobs.restate_closed_months(spark, data_dir, output, closing_month, cut_off, calendar)
+
+
 def premium_ledger(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """What each invoice writes and earns in each month."""
     output = scratch_folder(spark, "ledger")
@@ -85,7 +113,8 @@ def ledger_reconciliation(
 ) -> DataFrame:
     """Policy periods and invoices that don't earn what they wrote."""
     exceptions = materialize(reconciliation.reconcile_ledger(_postings(spark, data_dir, calendar)))
-    jobs.log_exceptions(exceptions)
+    counts = reconciliation.exception_counts(exceptions)
+    publish_summary(counts, scratch_folder(spark, "exception-counts"))
     return exceptions
 
 
@@ -117,9 +146,10 @@ def accounting_control_totals(
 ) -> DataFrame:
     """Rows and amounts at each step of the accounts."""
     invoices = read_table(spark, data_dir, "invoices")
-    postings = ledger.period_postings(ledger.invoice_shares(invoices, calendar))
-    claims = _segmented_claims(spark, data_dir)
-    return reconciliation.accounting_controls(invoices, postings, claims, calendar)
+    census = materialize(ledger.invoice_census(invoices, calendar))
+    postings = ledger.period_postings(ledger.invoice_shares(invoices, calendar, census))
+    claims = claim_totals(_segmented_claims(spark, data_dir), calendar)
+    return reconciliation.accounting_controls(census, postings, claims, calendar)
 
 
 def monthly_control_totals(

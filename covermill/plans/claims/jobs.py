@@ -1,18 +1,39 @@
-"""The fraud review of open claims."""
+"""The fraud review of open claims, and the files that handlers investigate with."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from covermill.operators.claims import claims_with_policy
+from covermill.functions.conditions import any_of
+from covermill.operators.claims import HAS_KNOWN_INJURY, IS_OPEN, claims_with_policy
 from covermill.operators.controls import control_totals, require_unchanged
-from covermill.operators.fraud import REVIEW_NOTES, FraudRules, claims_to_review, watched_policies
+from covermill.operators.fraud import (
+    REVIEW_NOTES,
+    FraudRules,
+    claims_to_review,
+    fraud_indicators,
+    quotes_behind_claims,
+    watched_policies,
+)
+from covermill.operators.prospects import link_prospects
 from covermill.schemas import PRICING_WATCH
 from covermill.sources.delimited import read_delimited
-from covermill.sources.stored import StoredTable, write_report_set
+from covermill.sources.stored import StoredTable, write_report_set, write_table_and_report
 from covermill.sources.tables import read_table
-from covermill.workspace import materialize
+from covermill.workspace import materialize, stage
+
+# What a handler is told beside the indicators.
+HANDLER_CONTEXT = ("date_opened", "reinsurer_segment", "policy_period_start", "vh_purchase_date")
 
+_POLICY_FACTS = ("reinsurer_segment", "vh_purchase_date")
+_QUOTE_FACTS = (
+    "quote_day",
+    "period_status",
+    "md_crm_coefficient",
+    "vh_annual_km",
+    "total_premium_rpt",
+)
 _CLAIM_COLUMNS = (
     "claim_id",
     "policy_name",
@@ -40,10 +61,11 @@ def review_claims(
     claims = read_table(spark, data_dir, "claims", _CLAIM_COLUMNS)
     if watch_list:
         files = StoredTable(spark, watch_list).paths() or [watch_list]
-        watched = read_delimited(spark, files, PRICING_WATCH, multiline=False)
+        watched = read_delimited(spark, files, PRICING_WATCH)
     else:
         watched = read_table(spark, data_dir, "pricing_watch")
-    policies = watched_policies(read_table(spark, data_dir, "submissions"), watched)
+    submissions = read_table(spark, data_dir, "submissions")
+    policies = watched_policies(submissions, watched, _POLICY_FACTS)
     joined = materialize(claims_with_policy(claims, policies))
     totals = control_totals({"claims": claims, "with_policy": joined}, _CONTROLS)
     require_unchanged(totals, _CONTROLS)
@@ -57,5 +79,39 @@ def review_claims(
         "watch_count",
         *REVIEW_NOTES,
         "review_note",
+        *HANDLER_CONTEXT,
     )
     return write_report_set(review, f"{output}/fraud_review")
+
+
+def prepare_investigations(
+    spark: SparkSession, data_dir: str, output: str, rules: FraudRules = FraudRules()
+) -> DataFrame:
+    """Publish the suspect and the bodily-injury claims, and every quote of their holders.
+
+    Only the claims that `review_claims` lists have a note. Returns the quotes.
+    """
+    quotes = link_prospects(read_table(spark, data_dir, "submissions"), readable=True)
+    policies = watched_policies(
+        quotes.withColumn("binding_job", F.col("job_number")),
+        read_table(spark, data_dir, "pricing_watch"),
+        [*_POLICY_FACTS, "prospect_id", "binding_job"],
+    )
+    is_suspect = F.expr(IS_OPEN) & any_of(REVIEW_NOTES)
+    listed = stage(
+        claims_with_policy(read_table(spark, data_dir, "claims"), policies)
+        .transform(fraud_indicators, rules)
+        .where(is_suspect | F.expr(HAS_KNOWN_INJURY))
+        .select(
+            "claim_id",
+            "policy_name",
+            F.when(is_suspect, F.col("review_note")).alias("review_note"),
+            "loss_date",
+            *HANDLER_CONTEXT,
+            "prospect_id",
+            "binding_job",
+        )
+    )
+    write_report_set(listed.drop("prospect_id"), f"{output}/claims_to_investigate")
+    history = quotes_behind_claims(listed, quotes, _QUOTE_FACTS)
+    return write_table_and_report(history, output, "quotes_behind_claims")

@@ -23,7 +23,14 @@ from covermill.workspace import materialize, scratch_folder
 
 def claim_fraud_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open claims that show a fraud indicator, with the note for their handler."""
-    return jobs.review_claims(spark, data_dir, scratch_folder(spark, "fraud"))
+    review = jobs.review_claims(spark, data_dir, scratch_folder(spark, "fraud"))
+    return review.drop(*jobs.HANDLER_CONTEXT)
+
+
+def claim_investigation_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each suspect or bodily-injury claim with its policy and every quote of the policyholder."""
+    output = scratch_folder(spark, "investigation")
+    return decimals_as_doubles(jobs.prepare_investigations(spark, data_dir, output))
 
 
 def claims_with_policy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.operators.documents import DocumentRules, pending_documents, policy_files
-from covermill.sources.stored import write_report_set
+from covermill.sources.stored import write_table_and_report
 from covermill.sources.tables import read_table
 
 
@@ -27,7 +27,7 @@ def check_documents(
     check_date: date,
     rules: DocumentRules = DocumentRules(),
 ) -> DataFrame:
-    """Publish every document of a bound policy with its verdict, dates and comments, as CSV."""
+    """Publish every document of a bound policy with its verdict, dates and comments."""
     documents = read_table(spark, data_dir, "policy_documents").drop("is_mandatory", "is_validated")
     checked = pending_documents(documents, read_policy_files(spark, data_dir), check_date, rules)
-    return write_report_set(checked, f"{output}/document_compliance")
+    return write_table_and_report(checked, output, "document_compliance")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 
 from covermill.errors import ControlError
 from covermill.functions.conditions import recode
-from covermill.operators import cohorts, comparison, funnel, quotes
+from covermill.operators import cohorts, comparison, funnel, lag, quotes
 from covermill.operators.controls import control_totals, require_unchanged
-from covermill.operators.lag import fit_conversion_lag, pending_conversion
-from covermill.operators.policies import IS_BOUND
-from covermill.operators.prospects import link_prospects
-from covermill.operators.reshape import side_by_side
-from covermill.operators.rules import Rulebook, underwriting_rules
+from covermill.operators.periods import Calendar
+from covermill.operators.prospects import JOURNEY_FLAGS, link_prospects
+from covermill.operators.reshape import literal_rows, side_by_side
+from covermill.operators.rules import Rulebook, backtest_rules, underwriting_rules
 from covermill.operators.segments import segment_flags
+from covermill.plans.accounting.jobs import read_policy_results
 from covermill.plans.funnel import layouts
-from covermill.plans.quotes.jobs import QUOTE_COUNTS
-from covermill.plans.reporting import logger
+from covermill.plans.quotes.jobs import QUOTE_COUNTS, build_reporting_base
+from covermill.plans.reporting import publish_summary
+from covermill.schemas import require_columns
 from covermill.sources.stored import StoredTable, write_report_set
 from covermill.sources.tables import read_table
-from covermill.workspace import materialize
+from covermill.workspace import materialize, stage
 
 _BUCKET_SUFFIXES = {
     funnel.DAY: "day",
@@ -91,30 +92,85 @@ def funnel_report(
     """Publish a funnel report of any layout with its buckets side by side; return it in long form.
 
     The job stops if a bound quote is lost or doubled anywhere between the source and the report.
+    Its control totals, with the number of quotes made after the date, and the coefficients of the
+    lag model are published beside the report. The source is read once to be counted and once to be
+    enriched; all later steps read the few enriched columns that they need.
     """
     submissions = read_table(spark, data_dir, "submissions")
-    base = quotes.quotation_base(submissions, read_table(spark, data_dir, "vehicles"))
-    flagged = underwriting_rules(segment_flags(base), rulebook)
-    stages = {"submissions": submissions, "base": base, "rules": flagged}
-    policies = _count_policies(stages, report_date)
+    flags = ["called", "viewed", *JOURNEY_FLAGS, *funnel.report_flags(layout.groups)]
+    enriched = stage(
+        quotes.quotation_base(submissions, read_table(spark, data_dir, "vehicles"))
+        .transform(segment_flags)
+        .transform(underwriting_rules, rulebook)
+        .transform(link_prospects, readable=True)
+        .select("prospect_id", "person_id", "quote_day", "channel", *dict.fromkeys(flags))
+    )
+    stages = {"submissions": quotes.funnel_flags(submissions), "enriched": enriched}
+    controls = _count_quotes(stages, report_date)
+    counted = require_unchanged(controls, QUOTE_COUNTS)
 
-    reported, amounts = funnel.reported_quotes(flagged, report_date), []
+    reported, amounts = funnel.recency_bucket(enriched, report_date), []
     if layout.with_pending:
-        models = fit_conversion_lag(link_prospects(quotes.known_on(submissions, report_date)))
-        logger.info("Fitted %s", models["bound"])
-        scored = pending_conversion(reported, models["bound"], report_date)
-        reported, amounts = scored.withColumnRenamed("probability", "pending"), ["pending"]
+        path = f"{output}/{layout.name}_lag_model/{report_date}"
+        reported, amounts = _with_pending(reported, report_date, path), ["pending"]
     report = materialize(
         funnel.flag_funnel_report(reported, layout.groups, layout.measures, amounts)
     )
     if "policies" in layout.measures:
-        _require_policies(report, policies)
+        source = counted["submissions"]
+        _require_policies(report, source["bound_quotes"] - source["later_bound"])
+    kept = literal_rows(spark, counted.values(), controls.schema.toDDL()).coalesce(1)
+    publish_summary(kept, f"{output}/{layout.name}_controls/{report_date}")
     if not layout.per_channel:
         report = report.where("channel = 'total'").drop("channel")
     _publish_side_by_side(report, layout, f"{output}/{layout.name}/{report_date}")
     return report
 
 
+def report_from_copy(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    report_date: date,
+    axis: str,
+    flags: Sequence[str] = (),
+    refresh: bool = True,
+    wide: bool = True,
+    rulebook: Rulebook = Rulebook(),
+) -> DataFrame:
+    """Publish all six funnel measures along any axis and per flag, from the stored copy alone.
+
+    Without `refresh`, the copy is used as it is and the source submissions may be absent. With
+    `wide`, each title also gets one row with all axis values side by side.
+    """
+    base = build_reporting_base(spark, data_dir, output, refresh, rulebook)
+    require_columns(base.columns, [axis, *flags], "The reporting base")
+    folder = f"{output}/funnel_by_{axis}"
+    reported = funnel.recency_bucket(base, report_date)
+    reported = _with_pending(reported, report_date, f"{folder}_lag_model/{report_date}")
+    report = materialize(funnel.funnel_by_flag(reported, axis, flags, ["pending"]))
+    write_report_set(report, f"{folder}/{report_date}")
+    if wide:
+        write_report_set(funnel.wide_rows(report, "title"), f"{folder}_wide/{report_date}")
+    return report
+
+
+def backtest_rulebook(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    closing_month: str,
+    rulebook: Rulebook = Rulebook(),
+    calendar: Calendar = Calendar(),
+) -> DataFrame:
+    """Publish the quotes, policies, premium and claims that each rule in turn would remove."""
+    vehicles = read_table(spark, data_dir, "vehicles")
+    base = quotes.quotation_base(read_table(spark, data_dir, "submissions"), vehicles)
+    results = read_policy_results(spark, data_dir, closing_month, calendar)
+    steps = backtest_rules(underwriting_rules(base, rulebook), results, rulebook.steps())
+    return write_report_set(steps, f"{output}/rulebook_backtest")
+
+
 def backfill_funnel(
     spark: SparkSession,
     data_dir: str,
@@ -181,17 +237,25 @@ def conversion_by_factor(
     return write_report_set(rates, f"{output}/conversion_by_{factor}")
 
 
-def _count_policies(stages: Mapping[str, DataFrame], report_date: date) -> int:
-    """The bound quotes known on the date, after checking that all stages have the same quotes."""
-    later = F.expr(quotes.QUOTE_DAY) > report_date
+def _count_quotes(stages: dict[str, DataFrame], report_date: date) -> DataFrame:
+    """Per stage, all quotes and bound ones, and how many of them came after the date."""
+    later = F.col("quote_day") > report_date
     measures = {
-        **QUOTE_COUNTS,
+        "quotes": F.count("*"),
+        "bound_quotes": F.count_if("bound"),
         "later_quotes": F.count_if(later),
-        "later_bound": F.count_if(later & F.expr(IS_BOUND)),
+        "later_bound": F.count_if(later & F.col("bound")),
     }
-    source = require_unchanged(control_totals(stages, measures), QUOTE_COUNTS)["submissions"]
-    logger.info("%d quotes made after %s are left out", source["later_quotes"], report_date)
-    return source["bound_quotes"] - source["later_bound"]
+    return control_totals(stages, measures)
+
+
+def _with_pending(reported: DataFrame, report_date: date, model_path: str) -> DataFrame:
+    """Fit and publish the lag model, and add each quote's chance of being still `pending`."""
+    models = lag.fit_conversion_lag(reported.withColumn("prospect_id", F.col("person_id")))
+    coefficients = lag.coefficient_table(reported.sparkSession, list(models.values()))
+    publish_summary(coefficients.coalesce(1), model_path)
+    scored = lag.pending_conversion(reported, models["bound"], report_date)
+    return scored.withColumnRenamed("probability", "pending")
 
 
 def _require_policies(report: DataFrame, expected: int) -> None:

@@ -11,12 +11,19 @@ from covermill.functions.dates import week_number
 from covermill.operators import cohorts, funnel, quotes, rules
 from covermill.operators.prospects import dedup_weights
 from covermill.operators.reshape import decimals_as_doubles
-from covermill.plans.defaults import CAMPAIGN, REPORT_DATE
+from covermill.plans.defaults import CAMPAIGN, CLOSING_MONTH, REPORT_DATE
 from covermill.plans.funnel import jobs
 from covermill.sources.tables import read_table
 from covermill.workspace import scratch_folder
 
 _WEEK = timedelta(days=7)
+_WATCHED_FLAGS = ("alcohol", "non_payment", "many_claims", "excluded_vehicle", "short_history")
+
+# An example of a tighter rulebook: no drivers in the first year of their licence.
+_TRIAL_RULEBOOK = rules.Rulebook(
+    driver={"new_licence": "licence_years < 1"},
+    order=(*rules.WATERFALL[:2], "new_licence", *rules.WATERFALL[2:]),
+)
 
 
 def daily_funnel_report(
@@ -111,6 +118,31 @@ def funnel_by_axis(
     return funnel.funnel_by_axis(reported.withColumn("week_number", week_number("quote_day")), axes)
 
 
+def stored_copy_reporting(
+    spark: SparkSession,
+    data_dir: str,
+    axis: str = "reinsurer_segment",
+    flags: Sequence[str] = _WATCHED_FLAGS,
+    report_date: date = REPORT_DATE,
+) -> DataFrame:
+    """All six funnel measures per flag and value of an axis, from a freshly stored copy."""
+    output = scratch_folder(spark, "copy-report")
+    return jobs.report_from_copy(spark, data_dir, output, report_date, axis, flags)
+
+
+def rulebook_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    rulebook: rules.Rulebook = _TRIAL_RULEBOOK,
+    closing_month: str = CLOSING_MONTH,
+) -> DataFrame:
+    """What each step of a rulebook would have removed from the whole book, per profile."""
+    output = scratch_folder(spark, "backtest")
+    return decimals_as_doubles(
+        jobs.backtest_rulebook(spark, data_dir, output, closing_month, rulebook)
+    )
+
+
 def rule_waterfall(
     spark: SparkSession,
     data_dir: str,
@@ -119,7 +151,7 @@ def rule_waterfall(
 ) -> DataFrame:
     """How the rules, one after another, thin out each profile, on a day and a week before."""
     flagged = rules.underwriting_rules(_base(spark, data_dir), rulebook)
-    return rules.rule_waterfall(flagged, [day, day - _WEEK])
+    return rules.rule_waterfall(flagged, [day, day - _WEEK], rulebook.steps())
 
 
 def rule_audit(

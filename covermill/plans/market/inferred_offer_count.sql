@@ -14,6 +14,11 @@ WITH displays AS (
                     max(2 * r) FILTER (price < mediane)) AS inferred_offers
     FROM ranks GROUP BY custom_qr_id
 )
+SELECT DISTINCT custom_qr_id, mediane::DOUBLE AS mediane, listed_offers,
+       NULL::INT AS inferred_offers, NULL::INT AS most_offers, 'short list' AS basis
+FROM ranks JOIN lowest USING (custom_qr_id)
+WHERE listed_offers < 5
+UNION ALL
 SELECT custom_qr_id, mediane::DOUBLE AS mediane, listed_offers, inferred_offers,
        least(10, max(2 * r - 1) FILTER (price = ranks.mediane AND 2 * r - 1 >= inferred_offers),
              min(2 * r - 2) FILTER (price > ranks.mediane AND 2 * r - 2 >= inferred_offers))
@@ -21,4 +26,5 @@ SELECT custom_qr_id, mediane::DOUBLE AS mediane, listed_offers, inferred_offers,
        CASE WHEN ranks.mediane IS NULL THEN 'listed'
             WHEN inferred_offers = most_offers THEN 'median' ELSE 'range' END AS basis
 FROM ranks JOIN lowest USING (custom_qr_id)
+WHERE listed_offers = 5
 GROUP BY custom_qr_id, ranks.mediane, listed_offers, inferred_offers

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.errors import MissingInputError
+from covermill.functions.columns import constant
 from covermill.functions.dates import month_label
 from covermill.operators import market, positioning
-from covermill.operators.distributions import frequency_table
+from covermill.operators.distributions import describe_by, frequency_table
 from covermill.operators.ordering import distinct_on
-from covermill.plans.reporting import log_summary
+from covermill.operators.periods import Calendar
+from covermill.operators.reshape import melt_measures
+from covermill.plans.reporting import publish_summary
 from covermill.schemas import MARKET_OFFERS, PRICED_QUOTES
 from covermill.sources.delimited import read_delimited
-from covermill.sources.stored import StoredTable, write_report_set
+from covermill.sources.stored import StoredTable, write_report_set, write_table_and_report
 from covermill.sources.tables import read_table
-from covermill.workspace import stage
+from covermill.workspace import materialize, stage
 
 _PRICE_FILE_COLUMNS = {
     name: kind for name, kind in PRICED_QUOTES.items() if name not in ("file_month", "cover")
@@ -35,17 +36,14 @@ class PriceFile:
     path: str
 
 
-def load_market_offers(
-    spark: SparkSession, sources: Sequence[str], output: str, multiline: bool = True
-) -> DataFrame:
+def load_market_offers(spark: SparkSession, sources: Sequence[str], output: str) -> DataFrame:
     """Add the site's CSV exports to the table of offers, by month and with their segment.
 
-    An offer that is already stored is skipped, so loading a file twice adds nothing. Turn
-    `multiline` off if no value spans lines, so that several tasks can share one large file.
+    An offer that is already stored is skipped, so loading a file twice adds nothing.
     """
     table = StoredTable(spark, f"{output}/market_offers", partition_by=["file_month"])
     offers = (
-        read_delimited(spark, sources, MARKET_OFFERS, multiline=multiline)
+        read_delimited(spark, sources, MARKET_OFFERS)
         .transform(distinct_on, ["custom_offer_id"], ["requested_at"])
         .withColumn("file_month", month_label("requested_at"))
         .transform(market.marketing_segment)
@@ -57,50 +55,78 @@ def load_market_offers(
         stored = table.read().where(month.isNull() | month.between(first, last))
         offers = offers.join(stored, "custom_offer_id", "left_anti")
     loaded = table.append(offers).read()
-    log_summary("Offers per segment", frequency_table(loaded, ["segment"], "offers"))
+    publish_summary(frequency_table(loaded, ["segment"], "offers"), f"{output}/offers_per_segment")
     return loaded
 
 
-def read_priced_quotes(
-    spark: SparkSession, files: Sequence[PriceFile], multiline: bool = True
-) -> DataFrame:
+def read_priced_quotes(spark: SparkSession, files: Sequence[PriceFile]) -> DataFrame:
     """The listed price files as one table, with the month and cover that only the list knows."""
-    if not files:
-        raise MissingInputError("The list of price files is empty")
-    parts = (
-        read_delimited(spark, file.path, _PRICE_FILE_COLUMNS, multiline=multiline).withColumns(
-            {"file_month": F.lit(file.month), "cover": F.lit(file.cover)}
-        )
-        for file in files
-    )
-    return reduce(DataFrame.union, parts).select(*PRICED_QUOTES)
+    paths = [file.path for file in files]
+    rows = read_delimited(spark, paths, _PRICE_FILE_COLUMNS, source_column="file")
+    labels = constant([[file.month, file.cover] for file in files], "array<array<string>>")
+    own = labels[F.col("file")]
+    return rows.withColumns({"file_month": own[0], "cover": own[1]}).select(*PRICED_QUOTES)
 
 
-def load_priced_quotes(
-    spark: SparkSession, files: Sequence[PriceFile], output: str, multiline: bool = True
-) -> DataFrame:
+def load_priced_quotes(spark: SparkSession, files: Sequence[PriceFile], output: str) -> DataFrame:
     """Publish the carrier's price files as one typed table, replacing only the listed months."""
     table = StoredTable(spark, f"{output}/priced_quotes", partition_by=["file_month"])
-    typed = market.parse_pure_premiums(read_priced_quotes(spark, files, multiline))
+    typed = market.parse_pure_premiums(read_priced_quotes(spark, files))
     return table.replace_partitions(typed, {file.month for file in files}).read()
 
 
+def read_offers(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """All offers, or those of one month (`yyyy-MM`), for which only that month's are scanned."""
+    offers = read_table(spark, data_dir, "market_offers")
+    if month is None:
+        return offers
+    span, day = Calendar(month, month), F.to_date("requested_at")
+    if "file_month" in offers.columns:
+        offers = offers.where(F.col("file_month") == month)
+    return offers.where((day >= span.begin) & (day < span.stop))
+
+
+def read_prices(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """The tariff's saved answers with their pure premiums: all, or those of one month's files."""
+    scope = None if month is None else F.col("file_month") == month
+    return market.parse_pure_premiums(read_table(spark, data_dir, "priced_quotes", where=scope))
+
+
 def positioned_requests(
     spark: SparkSession,
     data_dir: str,
     fees: Mapping[str, float] = positioning.ASSISTANCE_FEES,
     insurers: Sequence[str] = market.BENCHMARK_INSURERS,
     carry: Sequence[str] = (),
+    month: str | None = None,
 ) -> DataFrame:
-    """Each request in the input folder with its summary, our price and our position."""
-    priced = market.parse_pure_premiums(read_table(spark, data_dir, "priced_quotes"))
-    return (
-        read_table(spark, data_dir, "market_offers")
-        .transform(market.request_summary, insurers=insurers, carry=carry)
-        .transform(market.requested_cover_price, priced)
-        .transform(positioning.add_assistance_fee, fees)
-        .transform(positioning.market_position)
-    )
+    """Each request of the input folder, or of one month, with its summary, price and position."""
+    offers = read_offers(spark, data_dir, month)
+    requests = market.request_summary(offers, insurers=insurers, carry=carry)
+    return positioning.position_requests(requests, read_prices(spark, data_dir, month), fees)
+
+
+def review_market_months(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    month: str | None = None,
+    fees: Mapping[str, float] = positioning.ASSISTANCE_FEES,
+    insurers: Sequence[str] = market.BENCHMARK_INSURERS,
+) -> DataFrame:
+    """Position each market month, or one, against its own prices, and review all stored months.
+
+    Running one `month` (`yyyy-MM`) reads only its offers and prices, and replaces only its rows.
+    """
+    within = ["market_month"]
+    offers = read_offers(spark, data_dir, month).withColumn(*within, month_label("requested_at"))
+    dated = offers.dropna(subset=within)
+    requests = market.request_summary(dated, insurers=insurers, within=within)
+    priced = read_prices(spark, data_dir, month).withColumnRenamed("file_month", *within)
+    positioned = positioning.position_requests(requests, priced, fees, within)
+    table = StoredTable(spark, f"{output}/monthly_positioning", partition_by=within)
+    stored = table.replace_partitions(positioned, [month]) if month else table.replace(positioned)
+    return write_report_set(positioning.monthly_review(stored.read()), f"{output}/monthly_review")
 
 
 def position_market(
@@ -109,9 +135,10 @@ def position_market(
     output: str,
     fees: Mapping[str, float] = positioning.ASSISTANCE_FEES,
     insurers: Sequence[str] = market.BENCHMARK_INSURERS,
+    month: str | None = None,
 ) -> DataFrame:
     """Publish our position on each request, and the number of requests per cover and position."""
-    shown = positioned_requests(spark, data_dir, fees, insurers).select(
+    shown = positioned_requests(spark, data_dir, fees, insurers, month=month).select(
         market.REQUEST,
         "cover",
         "segment",
@@ -125,7 +152,7 @@ def position_market(
         "only_benchmark",
         "only_own",
     )
-    positioned = write_report_set(shown, f"{output}/market_positioning")
+    positioned = write_table_and_report(shown, output, "market_positioning")
     write_report_set(positioning.top5_overlap(positioned), f"{output}/market_top5_counts")
     return positioned
 
@@ -137,7 +164,33 @@ def compare_with_benchmark(
     scope: str = "outside_top5",
     fees: Mapping[str, float] = positioning.ASSISTANCE_FEES,
     insurers: Sequence[str] = market.BENCHMARK_INSURERS,
+    month: str | None = None,
 ) -> DataFrame:
     """Publish our price gap to the benchmark where we are "outside_top5", or "both_priced"."""
-    gaps = positioning.price_gap(positioned_requests(spark, data_dir, fees, insurers), scope)
+    positioned = positioned_requests(spark, data_dir, fees, insurers, month=month)
+    gaps = positioning.price_gap(positioned, scope)
     return write_report_set(gaps, f"{output}/benchmark_price_gap")
+
+
+def summarize_price_gap(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    scope: str = "outside_top5",
+    month: str | None = None,
+) -> DataFrame:
+    """Publish statistics of the gap to the benchmark per cover, rounded, and return them unrounded.
+
+    Gaps are rounded to whole euros and ratios to two decimals.
+    """
+    gaps = positioning.price_gap(positioned_requests(spark, data_dir, month=month), scope)
+    values = melt_measures(gaps, ["cover"], ["gap", "gap_ratio"], "measure_name")
+    summary = materialize(describe_by(values, ["cover", "measure_name"], "value"))
+    in_euros = F.col("measure_name") == "gap"
+    rounded = {
+        name: F.when(in_euros, F.bround(name)).otherwise(F.bround(name, 2))
+        for name, kind in summary.dtypes
+        if kind == "double"
+    }
+    publish_summary(summary.withColumns(rounded), f"{output}/price_gap_summary")
+    return summary

@@ -11,7 +11,6 @@ from covermill.operators import distributions, market, positioning
 from covermill.operators.profiling import profile_columns
 from covermill.operators.reshape import decimals_as_doubles, literal_rows, melt_measures
 from covermill.plans.market import jobs
-from covermill.plans.reporting import log_summary
 from covermill.sources.tables import read_table
 from covermill.workspace import materialize, scratch_folder
 
@@ -58,6 +57,11 @@ def market_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(jobs.position_market(spark, data_dir, output))
 
 
+def market_month_review(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Our position in each market month, against that month's own prices, per cover and segment."""
+    return jobs.review_market_months(spark, data_dir, scratch_folder(spark, "months"), month)
+
+
 def market_top5_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cover, how our footprint, our top five and the benchmark's overlap."""
     return positioning.top5_overlap(jobs.positioned_requests(spark, data_dir))
@@ -92,17 +96,7 @@ def benchmark_price_gap(
 
 def price_gap_summary(spark: SparkSession, data_dir: str, scope: str = "outside_top5") -> DataFrame:
     """Mean, spread and exact quartiles of the gap to the benchmark, per cover."""
-    gaps = positioning.price_gap(jobs.positioned_requests(spark, data_dir), scope)
-    values = melt_measures(gaps, ["cover"], ["gap", "gap_ratio"], "measure_name")
-    summary = materialize(distributions.describe_by(values, ["cover", "measure_name"], "value"))
-    in_euros = F.col("measure_name") == "gap"
-    rounded = {
-        name: F.when(in_euros, F.bround(name)).otherwise(F.bround(name, 2))
-        for name, kind in summary.dtypes
-        if kind == "double"
-    }
-    log_summary("Gap to the benchmark", summary.withColumns(rounded))
-    return summary
+    return jobs.summarize_price_gap(spark, data_dir, scratch_folder(spark, "gap-summary"), scope)
 
 
 def market_density_curves(

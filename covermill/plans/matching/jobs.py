@@ -17,11 +17,11 @@ from covermill.operators import features
 from covermill.operators.joins import lookup
 from covermill.operators.market import REQUEST
 from covermill.operators.modelling import modelling_columns
-from covermill.operators.neighbours import nearest_neighbours, neighbour_averages
+from covermill.operators.neighbours import CELL_SIZE, nearest_neighbours, neighbour_averages
 from covermill.operators.pca import fit_axes, pca_scores
 from covermill.operators.positioning import POSITION_FLAGS
-from covermill.plans.market.jobs import positioned_requests
-from covermill.plans.reporting import log_summary
+from covermill.plans.market.jobs import positioned_requests, read_offers
+from covermill.plans.reporting import publish_summary
 from covermill.sources.stored import write_report_set, write_table
 from covermill.sources.tables import read_table
 from covermill.workspace import stage
@@ -33,12 +33,22 @@ NEIGHBOURS = 20
 class RiskSpace:
     """The quotes and market requests of an input folder, on principal axes fitted to both.
 
+    With a `month` (`yyyy-MM`), only that month's requests take part.
+
     The staged risks compress so well that their file size would tempt Spark to broadcast millions
     of rows. Joins on anything derived from them therefore ask for a merge join.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, axes: int = AXES) -> None:
-        self.risks = stage(harmonized_risks(spark, data_dir))
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        axes: int = AXES,
+        month: str | None = None,
+        cell_size: int = CELL_SIZE,
+    ) -> None:
+        self.cell_size = cell_size
+        self.risks = stage(harmonized_risks(spark, data_dir, month))
         self.axes = fit_axes(self.risks, features.NUMERIC_FEATURES, features.CODED_FEATURES, axes)
 
     def scores(self) -> DataFrame:
@@ -93,17 +103,17 @@ class RiskSpace:
         scored = pca_scores(profiles.select("id", "profile.*"), self.axes)
         queries = scored.withColumnRenamed("scores", "vector")
         candidates = self.request_scores().withColumnsRenamed({REQUEST: "id", "scores": "vector"})
-        return profiles, nearest_neighbours(queries, candidates, neighbours, slack)
+        return profiles, nearest_neighbours(queries, candidates, neighbours, slack, self.cell_size)
 
     def _for_each_quote(self, profiles: DataFrame, found: DataFrame) -> DataFrame:
         per_profile = profiles.hint("merge").join(found, "id").drop("id")
         return lookup(self.quotes().hint("merge"), per_profile, ["profile"]).drop("profile")
 
 
-def harmonized_risks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All quotes and market requests in the input folder under their shared features."""
+def harmonized_risks(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """All quotes, and all market requests or those of one month, under their shared features."""
     feature_map = read_table(spark, data_dir, "feature_map")
-    return features.harmonize_sources(_stacked(spark, data_dir), feature_map)
+    return features.harmonize_sources(_stacked(spark, data_dir, month), feature_map)
 
 
 def list_categories(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -120,11 +130,15 @@ def enrich_quotes(
     axes: int = AXES,
     neighbours: int = NEIGHBOURS,
     slack: float = 0.0,
+    month: str | None = None,
 ) -> DataFrame:
-    """Publish each quote with its market indicators, week and split, and the scored requests."""
-    positioned = positioned_requests(spark, data_dir)
-    space = RiskSpace(spark, data_dir, axes)
-    log_summary("Codes in only one source", features.one_sided_codes(space.risks))
+    """Publish each quote with its market indicators, week and split, and the scored requests.
+
+    With a `month` (`yyyy-MM`), quotes are matched to that month's requests and prices alone.
+    """
+    positioned = positioned_requests(spark, data_dir, month=month)
+    space = RiskSpace(spark, data_dir, axes, month)
+    publish_summary(features.one_sided_codes(space.risks), f"{output}/one_sided_codes")
     scored = positioned.join(space.request_scores().hint("merge"), REQUEST, "left")
     requests = write_table(scored, f"{output}/scored_market_requests")
     indicators = space.market_indicators(requests, neighbours, slack)
@@ -133,13 +147,13 @@ def enrich_quotes(
 
 
 def export_market_table(
-    spark: SparkSession, data_dir: str, output: str, axes: int = AXES
+    spark: SparkSession, data_dir: str, output: str, axes: int = AXES, month: str | None = None
 ) -> DataFrame:
     """Publish positioned requests as CSV with a column per axis, for an outside modelling tool."""
-    positioned = positioned_requests(spark, data_dir).select(
+    positioned = positioned_requests(spark, data_dir, month=month).select(
         REQUEST, "cover", "segment", "own_price", "benchmark_price", *POSITION_FLAGS
     )
-    space = RiskSpace(spark, data_dir, axes)
+    space = RiskSpace(spark, data_dir, axes, month)
     stored = write_table(space.request_scores(), f"{output}/market_scores")
     columns = {f"axis_{n + 1}": F.get("scores", n) for n in range(len(space.axes.variances))}
     flat = positioned.join(stored, REQUEST, "left").withColumns(columns).drop("scores")
@@ -148,7 +162,7 @@ def export_market_table(
     return table.select(*positioned.columns, scores.alias("scores"), "score_norm")
 
 
-def _stacked(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stacked(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     return features.stack_sources(
-        read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "market_offers")
+        read_table(spark, data_dir, "submissions"), read_offers(spark, data_dir, month)
     )

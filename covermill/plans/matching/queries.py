@@ -68,7 +68,7 @@ def weekly_market_funnel(
     week = week_number("quote_day")
     reported = reported_quotes(read_table(spark, data_dir, "submissions"), report_date)
     weekly_funnel = (
-        funnel_totals(reported.withColumn("week_number", week), ["week_number"])
+        funnel_totals(reported.withColumn("week_number", week), ["week_number"], few_cells=True)
         .select("week_number", "quotes", "policies", "submitted", "viewed")
         .withColumn("conversion_rate", ratio("policies", "viewed"))
     )

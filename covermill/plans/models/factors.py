@@ -8,10 +8,19 @@ from __future__ import annotations
 
 from covermill.functions.bands import band
 from covermill.functions.columns import Expression
+from covermill.operators.features import CODED_FEATURES
 from covermill.operators.market import MARKET_YEAR
 from covermill.operators.quotes import RISK_BANDS
 from covermill.operators.rules import Rulebook
 
+FREQUENCY_FACTORS = (
+    "policy_risk_profile",
+    "package_name",
+    "driver_band",
+    "vehicle_band",
+    "crm_band",
+)
+
 
 def footprint_factors(rulebook: Rulebook = Rulebook()) -> dict[str, Expression]:
     """Factors over quotes with their segment flags and underwriting rules."""
@@ -41,3 +50,17 @@ def top5_factors(year: int = MARKET_YEAR) -> dict[str, Expression]:
         "mileage": "width_bucket(km_annuel, 0, 30000, 6)",
         "dense_area": "substr(code_postal, 1, 2) IN ('13', '93', '98')",
     }
+
+
+def price_factors() -> dict[str, Expression]:
+    """Factors over the features that quotes and market requests share."""
+    return {
+        **{code: code for code in CODED_FEATURES},
+        "driver_age": "width_bucket(driver_age, 16, 80, 32)",
+        "licence_years": "width_bucket(licence_years, 0, 20, 20)",
+        "vehicle_age": "width_bucket(vehicle_age, 0, 33, 11)",
+        "bonus": "width_bucket(crm, 46, 156, 22)",
+        "months_insured": "width_bucket(months_insured, 0, 72, 8)",
+        "claims": "width_bucket(n_claims, 0, 4, 4)",
+        "mileage": "width_bucket(annual_km, 0, 40000, 8)",
+    }

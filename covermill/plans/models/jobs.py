@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 
 from covermill.functions.columns import Expression, aliased
 from covermill.operators import lag, modelling, quotes
-from covermill.operators.market import REQUEST, RISK_ANSWERS
+from covermill.operators.distributions import describe_by
+from covermill.operators.frequency import rating_table
+from covermill.operators.market import REQUEST, RISK_ANSWERS, rank_prices
 from covermill.operators.modelling import SEED, TEST_SHARE, Scorecard
+from covermill.operators.periods import Calendar
 from covermill.operators.prospects import dedup_weights, link_prospects
 from covermill.operators.rules import underwriting_rules
 from covermill.operators.segments import segment_flags
+from covermill.plans.accounting.jobs import read_policies, read_policy_results
 from covermill.plans.market.jobs import positioned_requests
-from covermill.plans.models.factors import footprint_factors, top5_factors
-from covermill.plans.reporting import log_summary
+from covermill.plans.matching.jobs import harmonized_risks
+from covermill.plans.models.factors import (
+    FREQUENCY_FACTORS,
+    footprint_factors,
+    price_factors,
+    top5_factors,
+)
+from covermill.plans.reporting import publish_summary
 from covermill.sources.stored import StoredTable, write_report_set, write_table
 from covermill.sources.tables import read_table
 from covermill.workspace import stage
@@ -123,6 +133,58 @@ def train_top5_model(
     return _train(rows, REQUEST, "own_top5", top5_factors(), f"{output}/top5_model")
 
 
+def train_price_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Learn the market's fifth price from the risk, and estimate it for requests and quotes.
+
+    Publishes the scorecard, all estimates, and per split how large the relative errors are. Without
+    a request to learn from there is no scorecard, and the estimates are null.
+    """
+    folder, factors = f"{output}/price_model", price_factors()
+    labels = (
+        read_table(spark, data_dir, "market_offers", where="position_vue = 5")
+        .groupBy(REQUEST)
+        .agg(*aliased(rank_prices([5])))
+        .where("rank5_price > 0")
+        .selectExpr("'market'", REQUEST, "double(rank5_price)")
+        .toDF("origin", "row_id", "actual_price")
+        .transform(modelling.split_rows, "row_id", test_share, seed)
+    )
+    risks = harmonized_risks(spark, data_dir).join(labels, ["origin", "row_id"], "left")
+    rows = stage(risks.fillna("unlabelled", ["split"]))
+    training, estimate = rows.where("split = 'train'"), F.lit(None).cast("double")
+    if not training.isEmpty():
+        card = modelling.fit_price_card(training, "actual_price", factors)
+        write_table(card.to_table(spark).coalesce(1), f"{folder}/scorecard")
+        estimate = F.exp(card.total(factors))
+    estimated = rows.select(*labels.columns, estimate.alias("predicted_price"))
+    scores = write_table(estimated, f"{folder}/scores")
+    errors = scores.where("actual_price IS NOT NULL").selectExpr(
+        "split", "abs(predicted_price / actual_price - 1) AS relative_error"
+    )
+    publish_summary(describe_by(errors, ["split"], "relative_error"), f"{folder}/quality")
+    return scores
+
+
+def fit_frequency_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    closing_month: str,
+    factors: Sequence[str] = FREQUENCY_FACTORS,
+    calendar: Calendar = Calendar(),
+) -> DataFrame:
+    """Publish a rating table of claim frequency, fitted to the year up to the closing month."""
+    results = read_policy_results(spark, data_dir, closing_month, calendar)
+    policies = read_policies(spark, data_dir, factors).join(results, "policy_number")
+    return write_table(rating_table(policies, factors).coalesce(1), f"{output}/rating_table")
+
+
 def load_scorecard(spark: SparkSession, folder: str) -> Scorecard:
     """The model last stored in a training job's folder, such as `<output>/footprint_model`."""
     return Scorecard.from_table(StoredTable(spark, f"{folder}/scorecard").read())
@@ -138,6 +200,5 @@ def _train(
 
     scored = modelling.score_rows(examples, card, columns).drop(*columns)
     scores = write_table(scored, f"{folder}/scores")
-    quality = write_report_set(modelling.classifier_quality(scores, label), f"{folder}/quality")
-    log_summary(f"Quality of the model of {label}", quality)
+    publish_summary(modelling.classifier_quality(scores, label), f"{folder}/quality")
     return scores

@@ -12,7 +12,7 @@ from covermill.operators import lag
 from covermill.operators.distributions import full_histogram
 from covermill.operators.prospects import link_prospects, time_to_bind
 from covermill.operators.quotes import known_on
-from covermill.plans.defaults import REPORT_DATE
+from covermill.plans.defaults import CLOSING_MONTH, REPORT_DATE
 from covermill.plans.models import jobs
 from covermill.sources.tables import read_table
 from covermill.workspace import scratch_folder
@@ -70,5 +70,18 @@ def top5_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_top5_model(spark, data_dir, scratch_folder(spark, "top5-model"))
 
 
+def market_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelled price that reaches the market's top five, for every request and quote."""
+    return jobs.train_price_model(spark, data_dir, scratch_folder(spark, "price-model"))
+
+
+def claim_frequency_model(
+    spark: SparkSession, data_dir: str, closing_month: str = CLOSING_MONTH
+) -> DataFrame:
+    """The base claim frequency, and the relativity of each level of five risk factors."""
+    output = scratch_folder(spark, "frequency-model")
+    return jobs.fit_frequency_model(spark, data_dir, output, closing_month)
+
+
 def _known_quotes(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
     return link_prospects(known_on(read_table(spark, data_dir, "submissions"), report_date))

@@ -1,24 +1,34 @@
-"""Pricing a whole table of requests, with saved progress."""
+"""Pricing a whole table of requests with saved progress, and what follows from the answers."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.operators.pricing import CHUNK_SIZE, Tariff, batch_price, json_payloads
-from covermill.plans.reporting import log_summary, logger
-from covermill.sources.stored import StoredTable, write_report_set
+from covermill.operators import answers, market, positioning
+from covermill.operators.controls import control_totals, require_unchanged
+from covermill.operators.pricing import (
+    CHUNK_SIZE,
+    PAYLOAD_COLUMNS,
+    Tariff,
+    batch_price,
+    json_payloads,
+)
+from covermill.plans.reporting import logger, publish_summary
+from covermill.schemas import Schema
+from covermill.sources.stored import StoredTable, write_report_set, write_table
 from covermill.sources.tables import read_table
 from covermill.workspace import stage
 
 _IDENTIFIERS = ("request_id", "id_client", "package_name")
 
-# Requests that one concurrent caller prices between two saves, unless the user says otherwise.
-_REQUESTS_PER_CALLER = 1000 * CHUNK_SIZE
+# Requests that one concurrent caller prices between two saves, unless the user says otherwise:
+# a few minutes' work for a remote tariff.
+_REQUESTS_PER_CALLER = 100 * CHUNK_SIZE
 
 
 def price_table(
@@ -30,10 +40,65 @@ def price_table(
     save_every: int | None = None,
     pause: float = 0.0,
     retry_failed: bool = False,
+    columns: Sequence[str] = PAYLOAD_COLUMNS,
+    fields: Schema | None = None,
 ) -> DataFrame:
     """Price the input folder's prepared requests through a tariff, resuming an earlier run."""
     requests = read_table(spark, data_dir, "pricing_requests")
-    return price_requests(requests, tariff, output, callers, save_every, pause, retry_failed)
+    return price_requests(
+        requests, tariff, output, callers, save_every, pause, retry_failed, columns, fields
+    )
+
+
+def reprice_market(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    tariff: Tariff,
+    fields: Schema,
+    columns: Sequence[str] = PAYLOAD_COLUMNS,
+    callers: int | None = None,
+    save_every: int | None = None,
+    pause: float = 0.0,
+) -> DataFrame:
+    """Price the market through a tariff, and publish each request's new position beside the old.
+
+    Pricing works and resumes as in `price_table`. The `fields` whose name starts with `pp_` add up
+    to the pure premium. Of several answers, that of the highest request_id counts.
+    """
+    results = price_table(
+        spark, data_dir, output, tariff, callers, save_every, pause, columns=columns, fields=fields
+    )
+    old_prices = market.parse_pure_premiums(read_table(spark, data_dir, "priced_quotes"))
+    requests = market.request_summary(read_table(spark, data_dir, "market_offers"))
+    before = positioning.position_requests(requests, old_prices)
+    after = positioning.position_requests(
+        before.selectExpr(*requests.columns, "own_top5 AS old_top5"),
+        answers.as_priced_quotes(results),
+        carry=["request_id", *fields],
+    )
+    return write_table(after, f"{output}/repriced_market")
+
+
+def audit_pricing_run(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Publish how the tariff's saved answers match the requests, and the rows set aside.
+
+    Nothing is published unless audited and set-aside rows add up to each input.
+    """
+    priced = read_table(spark, data_dir, "priced_quotes")
+    requests = answers.with_cover(read_table(spark, data_dir, "pricing_requests"))
+    audit = stage(answers.audit_answers(requests, market.parse_pure_premiums(priced)))
+    inputs = {"requests": requests, "answers": priced}
+    set_aside = {name: rows.where(~answers.is_auditable()) for name, rows in inputs.items()}
+    for name, rows in inputs.items():
+        one = F.lit(1).alias(name)
+        accounted = audit.select(name).union(set_aside[name].select(one))
+        stages = {"input": rows.select(one), "audited or set aside": accounted}
+        require_unchanged(control_totals(stages, {name: f"coalesce(sum({name}), 0)"}), [name])
+    for name, rows in set_aside.items():
+        write_report_set(rows, f"{output}/{name}_set_aside")
+    write_report_set(audit, f"{output}/pricing_audit")
+    return audit
 
 
 def price_requests(
@@ -44,10 +109,15 @@ def price_requests(
     save_every: int | None = None,
     pause: float = 0.0,
     retry_failed: bool = False,
+    columns: Sequence[str] = PAYLOAD_COLUMNS,
+    fields: Schema | None = None,
     chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Price every request that has no saved result yet, and publish all results per package.
 
+    The tariff receives the `columns` of each request. Its whole answer is saved, with a typed
+    column for each of the `fields`, such as `{"pp_rc": "double"}`.
+
     `callers` tasks, by default one per core, call the tariff at the same time. Results are saved
     after about `save_every` requests, and the job then rests for `pause` seconds. A stopped run
     loses only the unsaved part. A failure is a result too, and is asked again only with
@@ -56,20 +126,22 @@ def price_requests(
     spark = requests.sparkSession
     callers = callers or spark.sparkContext.defaultParallelism
     saved = StoredTable(spark, f"{output}/pricing_results")
-    pending = json_payloads(requests, keep=_IDENTIFIERS).select(*_IDENTIFIERS, "payload")
+    pending = json_payloads(requests, _IDENTIFIERS, columns).select(*_IDENTIFIERS, "payload")
     if saved.exists():
         if retry_failed:
             saved.replace(saved.read().where("ok"))
         pending = pending.join(saved.read(), "request_id", "left_anti")
 
     for wave in _waves(pending, save_every or callers * _REQUESTS_PER_CALLER):
-        saved.append(batch_price(wave.repartition(callers, "request_id"), tariff, chunk_size))
+        dealt = wave.repartition(callers, "request_id")
+        saved.append(batch_price(dealt, tariff, chunk_size, fields))
         sleep(pause)
 
     results = saved.read()
     write_report_set(results, f"{output}/prices", ["package_name"])
-    log_summary("Priced", results.selectExpr("count(*) AS requests", "count_if(NOT ok) AS failed"))
-    return results.drop("package_name")
+    counts = results.selectExpr("count(*) AS requests", "count_if(NOT ok) AS failed")
+    publish_summary(counts, f"{output}/pricing_counts")
+    return results
 
 
 def _waves(pending: DataFrame, size: int) -> Iterator[DataFrame]:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covermill.operators.pricing import Tariff, json_payloads, rehearsal_tariff
+from covermill.operators.market import REQUEST
+from covermill.operators.pricing import REHEARSAL_FIELDS, Tariff, json_payloads, rehearsal_tariff
+from covermill.operators.reshape import decimals_as_doubles
 from covermill.plans.pricing import jobs
+from covermill.schemas import Schema
 from covermill.sources.tables import read_table
 from covermill.workspace import scratch_folder
 
@@ -19,4 +22,33 @@ def bulk_pricing(
     spark: SparkSession, data_dir: str, tariff: Tariff = rehearsal_tariff
 ) -> DataFrame:
     """The tariff's answer to every request; by default that of the offline rehearsal tariff."""
-    return jobs.price_table(spark, data_dir, scratch_folder(spark, "pricing"), tariff)
+    results = jobs.price_table(spark, data_dir, scratch_folder(spark, "pricing"), tariff)
+    return results.drop("package_name", "answer")
+
+
+def market_repricing(
+    spark: SparkSession,
+    data_dir: str,
+    tariff: Tariff = rehearsal_tariff,
+    fields: Schema = REHEARSAL_FIELDS,
+) -> DataFrame:
+    """Each market request's price, expected loss ratio and position under another tariff."""
+    output = scratch_folder(spark, "repricing")
+    return jobs.reprice_market(spark, data_dir, output, tariff, fields).selectExpr(
+        REQUEST,
+        "cover",
+        "old_top5",
+        "request_id",
+        "price_ht AS premium_ht",
+        *fields,
+        "pure_premium",
+        "own_price AS new_price",
+        "try_divide(pure_premium, price_ht) AS new_elr",
+        "own_top5 AS new_top5",
+    )
+
+
+def pricing_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and cover, whether the tariff answered, and prices that conflict or look low."""
+    output = scratch_folder(spark, "pricing-audit")
+    return decimals_as_doubles(jobs.audit_pricing_run(spark, data_dir, output))

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.conditions import first_match
+from covermill.functions.dates import week_number
 from covermill.operators import quotes
 from covermill.operators.controls import control_totals, require_unchanged
 from covermill.operators.policies import IS_BOUND
 from covermill.operators.prospects import link_prospects, submission_watchlist
 from covermill.operators.reshape import nest_history, select_columns, unnest_history
+from covermill.operators.rules import Rulebook, underwriting_rules
+from covermill.operators.segments import segment_flags
 from covermill.schemas import HISTORIES, VEHICLES
 from covermill.sources.delimited import read_delimited
 from covermill.sources.stored import read_table_set, write_report_set, write_table, write_table_set
@@ -92,6 +95,34 @@ def build_quotation_base(
     return write_table(select_columns(base, columns), f"{output}/quotation_base")
 
 
+def build_reporting_base(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    refresh: bool = True,
+    rulebook: Rulebook = Rulebook(),
+) -> DataFrame:
+    """Publish, from the stored copy, each quote with everything that a funnel report can cut by.
+
+    That is its own columns without the policyholder's, and its prospect, day, week, channel, ages,
+    vehicle, segment flags and rules. Without `refresh`, only the vehicles are read from `data_dir`.
+    The job stops if the number of quotes or of bound quotes differs from the copy's.
+    """
+    copy = snapshot_submissions(spark, data_dir, output, refresh)
+    base = (
+        restore_submissions(copy)
+        .transform(quotes.quotation_base, read_table(spark, data_dir, "vehicles"))
+        .transform(link_prospects, readable=True)
+        .transform(segment_flags)
+        .transform(underwriting_rules, rulebook)
+        .withColumn("week_number", week_number("quote_day"))
+    )
+    totals = control_totals({"copy": copy["submissions"], "base": base}, QUOTE_COUNTS)
+    require_unchanged(totals, QUOTE_COUNTS)
+    personal = [name for name in base.columns if name.startswith("ph_")]
+    return write_table(base.drop(*HISTORIES, *personal), f"{output}/reporting_base")
+
+
 def extract_submissions(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""What jobs tell their operator while they run."""
+"""What jobs tell their operator."""
 
 from __future__ import annotations
 
@@ -6,15 +6,18 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from covermill.sources.stored import write_report_set
+
 logger = logging.getLogger("covermill")
 
-_LOGGED_ROWS = 100
+_PREVIEW_ROWS = 20
 
 
-def log_summary(title: str, summary: DataFrame) -> None:
-    """Put a short summary table into the log."""
-    rows = summary.take(_LOGGED_ROWS + 1)
-    for row in rows[:_LOGGED_ROWS]:
-        logger.info("%s: %s", title, row.asDict())
-    if not 0 < len(rows) <= _LOGGED_ROWS:
-        logger.info("%s: %s", title, "further rows not shown" if rows else "none")
+def publish_summary(summary: DataFrame, path: str) -> DataFrame:
+    """Publish the whole of a summary table as CSV, and show its first rows in the log."""
+    stored = write_report_set(summary, path)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Published %s, which begins:", path)
+        for row in stored.take(_PREVIEW_ROWS):
+            logger.info("  %s", row.asDict())
+    return stored

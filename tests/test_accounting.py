@@ -20,6 +20,7 @@ from covermill.plans.definitions import sql_definition
 from covermill.sources.stored import StoredTable
 from covermill.sources.tables import read_table
 from tests.support import (
+    add_file,
     assert_same,
     by_key,
     published,
@@ -175,6 +176,81 @@ def test_a_close_publishes_its_controls_and_a_rerun_replaces_it(spark, tmp_path,
     assert [line["accounting_period"] for line in lines] == ["2023-01", "2023-02"]
 
 
+@pytest.fixture(scope="module")
+def book(spark, tmp_path_factory):
+    """Policies that earn 1 a day from 15 January, 2 from 21 June and 1 from 10 July.
+
+    Each was bound in its first month. The second also has a fee, and the third no package.
+    """
+    june, july = ("2023-06-21", None, "2023-06-01"), ("2023-07-10", None, "2023-07-01")
+    return write_tables(
+        tmp_path_factory.mktemp("book"),
+        invoices=[
+            invoice(),
+            invoice(*june, 728, policy_number="Q", policy_period_id=2),
+            invoice(*june, 0, policy_number="Q", policy_period_id=2, invoice_number="fee"),
+            invoice(*july, policy_number="R", policy_period_id=3),
+        ],
+        submissions=[
+            {**POLICY, "policy_number": number, "package_name": package}
+            for number, package in (("P", "RC"), ("Q", "TR"), ("R", None), ("P", "TR"))
+        ],
+        claims=[
+            {"policy_name": number, "claim_date": day, "total_cost": 83.5}
+            for number, day in (("P", "2023-06-30"), ("P", "2023-07-01"), ("X", "2023-02-01"))
+        ],
+    )
+
+
+def test_the_snapshot_leaves_out_a_policy_bound_after_the_month(spark, book):
+    # June earns 30 days of the first policy and 10 of the second, which then have 197 and 354 left.
+    expected = ("3. Standard", 728.0, 30.0 + 2 * 10, 197.0 + 2 * 354, 1.0, 1.0, 40 / 364)
+    assert_same(queries.unearned_snapshot(spark, book), [expected])
+
+
+def test_unearned_premium_rolls_forward_by_what_is_written_and_earned(spark, book):
+    months = sorted(queries.unearned_rollforward(spark, book).collect())
+    assert [month.unearned_premium for month in months[:7]] == pytest.approx(
+        [347, 319, 288, 258, 227, 227 + 728 - 50, 905 + 364 - 31 - 62 - 22]
+    )
+    assert (len(months), months[-1].unearned_premium) == (24, 0)
+
+
+def test_a_close_under_another_segmentation_accounts_for_what_it_drops(spark, book, tmp_path):
+    year = jobs.close_portfolio(spark, book, str(tmp_path), "2023-06", RUN_DATE, ["package_name"])
+    assert_same(
+        year.select("package_name", *ledger.PREMIUMS, "claim_count", "loss_ratio"),
+        [("RC", 364, 167, 1, 0.5), ("TR", 728, 20, 0, 0), (None, 1092, 187, 1, 83.5 / 187)],
+    )
+    assert {
+        line["dropped"]: (round(float(line["unearned_premium"])), float(line["claim_cost"]))
+        for line in published(spark, tmp_path / "dropped_totals")
+    } == {"no package_name": (364, 0), "unknown policy": (0, 83.5)}
+    statement = published(spark, tmp_path / "reinsurer_statement")
+    assert Counter(line["package_name"] for line in statement) == {"RC": 6, "TR": 1}
+
+
+def test_a_restatement_is_the_difference_between_two_ledgers(spark, awkward_dir, tmp_path):
+    seen = run_sql(awkward_dir, "FROM invoices WHERE (update_time >= '2023-07-01') IS NOT TRUE")
+    add_file(tmp_path / "close", "invoices", seen)
+    closed, current = (
+        {row[:3]: row[5:] for row in rows_of(run_sql(folder, sql_definition("premium_ledger")))}
+        for folder in (str(tmp_path / "close"), awkward_dir)
+    )
+    known, expected = set(rows_of(seen, *ledger.INVOICE_KEY)), []
+    for key in closed | current:
+        written, earned = zip(closed.get(key, (0, 0)), current.get(key, (0, 0)), strict=True)
+        if key[2] <= "2023-06" and any(abs(round(b - a, 6)) > 0.01 for a, b in (written, earned)):
+            expected.append((*key, "revised" if key[:2] in known else "late", *written, *earned))
+    assert {row[3] for row in expected} == {"late", "revised"}
+
+    cut_off = date(2023, 7, 1)
+    restated = jobs.restate_closed_months(spark, awkward_dir, str(tmp_path), "2023-06", cut_off)
+    assert_same(restated, expected)
+    monthly = published(spark, tmp_path / "adjustment_totals")
+    assert sum(int(line["invoices"]) for line in monthly) == len(expected)
+
+
 def test_a_cover_beyond_the_calendar_stops_everything(spark, tmp_path):
     too_long = invoice("2024-06-01", invoice_number=None)
     data_dir = write_tables(tmp_path / "in", invoices=[too_long], submissions=[POLICY])

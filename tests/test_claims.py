@@ -119,3 +119,35 @@ def test_recent_months_are_expected_to_develop_like_older_ones(spark):
             ("2023-03", 0, 2, 2.5, 5.0, 3.0),
         ],
     )
+
+
+def test_the_handler_gets_the_context_and_all_quotes_in_order(spark, tmp_path):
+    person = {"md_birthdate": "2000-01-01", "vh_make": "A", "vh_model": "B", "md_postcode": "1"}
+    data_dir = write_tables(
+        tmp_path / "in",
+        submissions=[
+            person,
+            policy(1, **person, submission_created_at="2023-02-02", reinsurer_segment="3."),
+            {**person, "submission_created_at": "2023-02-01"},
+        ],
+        claims=[
+            claim("late", opened="2023-04-01"),
+            claim("injury", policy_name="unknown", nature="CORPOREL"),
+            claim("ordinary"),
+        ],
+    )
+    quotes = jobs.prepare_investigations(spark, data_dir, str(tmp_path))
+    assert_same(
+        quotes.select("claim_id", "quote_order", "job_number", "is_binding"),
+        [
+            ("late", 1, 3, False),
+            ("late", 2, 2, True),
+            ("late", 3, 1, False),
+            ("injury", None, None, False),
+        ],
+    )
+    jobs.review_claims(spark, data_dir, str(tmp_path))
+    for name in ("fraud_review", "claims_to_investigate"):
+        (line,) = (line for line in published(spark, tmp_path / name) if line["review_note"])
+        context = [line[fact] for fact in jobs.HANDLER_CONTEXT]
+        assert context == ["2023-04-01", "3.", "2023-03-01", ""]

@@ -7,11 +7,13 @@ from datetime import date
 
 import pytest
 
-from covermill.errors import ControlError
+from covermill.errors import ControlError, SchemaError
 from covermill.operators import funnel
 from covermill.operators.funnel import FlagGroup
 from covermill.operators.prospects import dedup_weights
+from covermill.operators.reshape import literal_rows
 from covermill.plans.funnel import jobs
+from covermill.plans.quotes.jobs import snapshot_submissions
 from covermill.sources.stored import StoredTable
 from covermill.sources.tables import read_table
 from tests.support import add_file, assert_same, published, stopping_at_write, table, write_tables
@@ -88,8 +90,11 @@ def test_a_report_can_use_63_flags_and_null_is_not_raised(spark):
 def test_each_channel_gets_its_buckets_side_by_side(spark, data_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "covermill"):
         jobs.daily_funnel(spark, data_dir, str(tmp_path), DAY)
-    assert "1 quotes made after 2023-06-20" in caplog.text
-    assert "Fitted LagModel(outcome='bound', prospects=1" in caplog.text
+    assert "'later_quotes': 1" in caplog.text
+    controls = published(spark, tmp_path / "daily_funnel_controls" / "2023-06-20")
+    assert [(line["quotes"], line["later_quotes"]) for line in controls] == [("4", "1")] * 2
+    models = published(spark, tmp_path / "daily_funnel_lag_model" / "2023-06-20")
+    assert {line["outcome"]: line["prospects"] for line in models} == {"bound": "1", "lead": "0"}
     lines = published(spark, tmp_path / "daily_funnel" / "2023-06-20")
     shown = ("channel", "quotes_day", "quotes_week", "quotes_older", "quotes_total")
     assert [[line[name] for name in shown] for line in lines if line["line"] == "1"] == [
@@ -139,3 +144,44 @@ def test_a_comparison_lists_bands_in_order_and_leaves_other_dates(spark, data_di
         for line in reports[0]
         if (line["dimension"], line["channel"]) == ("claims_band", "total")
     ] == [("0", "100", "0"), ("1", "", ""), ("2+", "", ""), ("Total", "100", "0")]
+
+
+def test_reports_run_from_the_stored_copy_when_the_source_is_gone(spark, data_dir, tmp_path):
+    snapshot_submissions(spark, data_dir, str(tmp_path))
+    add_file(tmp_path / "catalogue", "vehicles", [])
+    report = jobs.report_from_copy(
+        spark, str(tmp_path / "catalogue"), str(tmp_path), DAY, "channel", ["viewed"], refresh=False
+    )
+    assert_same(
+        report.select("title", "axis_value", "quotes", "submitted"),
+        [
+            ("Total", "Total", 3, 1.0),
+            ("Total", "organic", 2, 2 / 3),
+            ("Total", "aggregator", 1, 1 / 3),
+            ("viewed", "Total", 2, 2 / 3),
+            ("viewed", "organic", 1, 1 / 3),
+            ("viewed", "aggregator", 1, 1 / 3),
+        ],
+    )
+    lines = published(spark, tmp_path / "funnel_by_channel_wide" / "2023-06-20")
+    (line,) = (line for line in lines if line["title"] == "Total")
+    assert (len(line), line["quotes_organic"], line["policies_total"]) == (19, "2", "1")
+    # The only buyer took 7 days, and the open quotes are 6 and 7 days old.
+    assert float(line["pending_organic"]) == pytest.approx(0.5503 + 0.4013, abs=1e-4)
+
+
+def test_a_wide_row_keeps_similar_axis_values_apart(spark):
+    values = [("a.b", False), ("A.B", False), (None, False), ("Total", False), ("Total", True)]
+    records = [("all", *value, n) for n, value in enumerate(values)]
+    columns = "title string, axis_value string, is_total boolean, n int"
+    report = literal_rows(spark, records, columns)
+    assert funnel.wide_rows(report, "title").first().asDict() == {
+        "title": "all",
+        "n_(missing)": 2,
+        "n_A.B": 1,
+        "n_Total": 3,
+        "n_a.b_": 0,
+        "n_total_": 4,
+    }
+    with pytest.raises(SchemaError, match="over 3 values"):
+        funnel.wide_rows(report, "title", max_values=3)

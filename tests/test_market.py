@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 from collections import defaultdict
 
@@ -19,6 +20,7 @@ from tests.support import (
     assert_same,
     by_key,
     data_folder,
+    final_plan,
     published,
     rows_of,
     run_sql,
@@ -77,6 +79,62 @@ def test_the_gap_to_the_benchmark(spark, data_dir, scope, requests):
     )
 
 
+def test_our_rank_counts_each_insurer_once_and_wins_ties(spark, tmp_path):
+    prices = [("A", 1, 450), ("A", 2, 600), ("B", 3, 517.5), (None, 4, 100), ("C", 5, 510.25)]
+    folder = write_tables(
+        tmp_path,
+        market_offers=[offer(1, *rest, assureur=name, **STANDARD_DRIVER) for name, *rest in prices],
+        priced_quotes=[{"id_client": 1, "cover": "tiers", "premium_ht": 400, "premium_ttc": 500}],
+    )
+    assert_same(queries.own_market_rank(spark, folder), [(1, "tiers", 517.5, 3, 3, 7.25)])
+
+
+def test_a_cut_of_two_percent_wins_a_second_request(spark, data_dir):
+    # 500 x 0.98 + 17.50 is below 510, and 500 x 0.99 + 17.50 isn't. Each request costs 300.
+    assert_same(
+        queries.price_cut_curve(spark, data_dir, [0, 1, 2]),
+        [
+            ("tiers", 0, 3, 1, 1 / 3, 400.0, 300 / 400),
+            ("tiers", 1, 3, 1, 1 / 3, 396.0, 300 / 396),
+            ("tiers", 2, 3, 2, 2 / 3, 784.0, 600 / 784),
+        ],
+    )
+
+
+def test_the_assistance_fee_lowers_the_loss_ratio(spark, data_dir):
+    # A fee of 17.50 with a tax of a quarter adds 14 to the premium of 400.
+    ratios = queries.assistance_adjusted_loss_ratio(spark, data_dir)
+    assert_same(ratios.select("own_elr", "adjusted_elr"), [(300 / 400, 300 / 414)] * 3)
+
+
+def test_the_gap_summary_is_published_rounded(spark, data_dir, tmp_path):
+    summary = jobs.summarize_price_gap(spark, data_dir, str(tmp_path))
+    assert by_key(summary, "measure_name", "q50") == {"gap": 67.5, "gap_ratio": 0.15}
+    lines = published(spark, tmp_path / "price_gap_summary")
+    medians = {line["measure_name"]: line["q50"] for line in lines}
+    assert medians == {"gap": "68.0", "gap_ratio": "0.15"}
+
+
+def test_months_reviewed_singly_in_any_order_use_only_their_own_prices(spark, tmp_path):
+    shown = [(1, "01-31 23:59:59"), (1, "02-01"), (2, "02-10"), (3, "04-01")]
+    answer = {"cover": "tiers", "premium_ht": 400, "premium_ttc": 500}
+    folder = write_tables(
+        tmp_path / "in",
+        market_offers=[
+            offer(request, 5, 600, requested_at=f"2023-{day}", **STANDARD_DRIVER)
+            for request, day in shown
+        ],
+        priced_quotes=[{**answer, "id_client": n, "file_month": f"2023-0{n}"} for n in (1, 2, 3)],
+    )
+    for month in ("2023-04", "2023-02", "2023-01", "2023-02"):
+        review = jobs.review_market_months(spark, folder, str(tmp_path), month)
+    assert_same(
+        review.select("market_month", "requests", "top5_share", "previous_top5_share"),
+        [("2023-01", 1, 1.0, None), ("2023-02", 2, 0.5, 1.0), ("2023-04", 1, 0.0, None)],
+    )
+    assert_same(queries.market_month_review(spark, folder), review)
+
+
 def test_the_median_reveals_how_many_insurers_answered(spark):
     dice, truth, complete = random.Random(4), {}, set()
     offers = []
@@ -98,8 +156,12 @@ def test_the_median_reveals_how_many_insurers_answered(spark):
 
     inferred = market.inferred_offer_count(table(spark, "market_offers", *offers)).collect()
     assert len(inferred) == len(truth)
-    for request, _, _, fewest, most, basis in inferred:
-        assert fewest <= truth[request] <= most
+    for request, _, listed, fewest, most, basis in inferred:
+        if listed < 5:
+            assert (fewest, most, basis) == (None, None, "short list")
+            assert listed == truth[request] or request not in complete
+            continue
+        assert 5 <= fewest <= truth[request] <= most <= 10
         if request in complete:
             assert (fewest, basis) == (truth[request], "median")
 
@@ -128,6 +190,9 @@ def test_loaded_files_feed_the_reports(spark, data_dir, tmp_path):
     jobs.load_market_offers(spark, [offers], loaded)
     jobs.load_priced_quotes(spark, [jobs.PriceFile("2023-03", "tiers", prices)], loaded)
     assert_same(jobs.positioned_requests(spark, loaded), jobs.positioned_requests(spark, data_dir))
+    for read in (jobs.read_offers, jobs.read_prices):
+        plan = final_plan(read(spark, loaded, "2023-03"))
+        assert re.search(r"PartitionFilters: \[[^\]]*file_month#\d+ = 2023-03", plan)
 
 
 def test_an_offer_is_loaded_once_however_often_it_arrives(spark, tmp_path):
@@ -143,7 +208,7 @@ def test_an_offer_is_loaded_once_however_often_it_arrives(spark, tmp_path):
         jobs.load_market_offers(spark, [source], str(tmp_path))
     march = export("march.csv", old, (3, "2023-03-01 00:00:00"))
     assert_same(
-        jobs.load_market_offers(spark, [march], str(tmp_path), multiline=False).select(
+        jobs.load_market_offers(spark, [march], str(tmp_path)).select(
             "custom_offer_id", "file_month", "code_postal"
         ),
         [(1, "2023-02", "01230"), (2, None, "01230"), (3, "2023-03", "01230")],

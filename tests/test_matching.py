@@ -16,7 +16,15 @@ from covermill.operators.reshape import literal_rows
 from covermill.plans.definitions import sql_definition
 from covermill.plans.matching import jobs, queries
 from covermill.sources.stored import StoredTable
-from tests.support import assert_same, closest_pairs, published, run_sql, run_together, write_tables
+from tests.support import (
+    assert_same,
+    closest_pairs,
+    data_folder,
+    published,
+    run_sql,
+    run_together,
+    write_tables,
+)
 
 
 @dataclass(frozen=True)
@@ -120,6 +128,40 @@ def test_approximate_neighbours(result_of, expected):
     assert (found["distance"] <= farthest + 1e-5).mean() > 0.95
 
 
+def test_real_scores_over_many_cells(spark):
+    space = jobs.RiskSpace(spark, data_folder("sf0.01"), cell_size=60)
+    requests, vectors = map(np.array, zip(*space.request_scores().drop("score_norm").collect()))
+    asked = sorted(space.scores().where("origin = 'quote'").select("row_id", "scores").collect())
+    points = np.array([scores for _, scores in asked])
+    truth = np.array(list(closest_pairs(points, vectors, requests, 20)))
+    exact, approximate = (
+        space.similar_requests(slack=slack).orderBy("job_number").toArrow().to_pydict()
+        for slack in (0, 0.25)
+    )
+    assert np.array(exact["distances"]) == pytest.approx(truth[..., 0], abs=1.1e-6)
+    assert (exact["neighbour_ids"] == truth[..., 1]).all()
+    assert (approximate["distances"] <= truth[:, -1:, 0] + 1e-5).mean() >= 0.9
+    assert 0 < sum(approximate["other_cells"]) < 0.8 * sum(exact["other_cells"])
+
+
+def test_every_one_sided_code_is_published(spark, tmp_path):
+    codes = [f"cover {n}" for n in range(150)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        submissions=[{"package_name": code} for code in codes],
+        feature_map=[
+            {"feature": "cover", "origin": "quote", "raw_value": code, "shared_value": code}
+            for code in codes
+        ],
+        market_offers=[
+            {"custom_qr_id": month, "requested_at": f"2023-0{month}-01"} for month in (2, 3)
+        ],
+    )
+    enriched = jobs.enrich_quotes(spark, data_dir, str(tmp_path), month="2023-03")
+    assert {line["code"] for line in published(spark, tmp_path / "one_sided_codes")} == set(codes)
+    assert_same(enriched.select("neighbours").distinct(), [(1,)])
+
+
 def test_enriched_quotes(result_of, expected):
     found = result_of(queries.market_enriched_quotes, "job_number")
     weeks = expected.defined("quote_facts").set_index("job_number")["week_number"]

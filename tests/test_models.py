@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from covermill.operators import lag, modelling
+from covermill.operators.frequency import rating_table
 from covermill.operators.market import RISK_ANSWERS
 from covermill.operators.prospects import link_prospects
 from covermill.operators.reshape import literal_rows
@@ -16,7 +17,16 @@ from covermill.plans.definitions import sql_definition
 from covermill.plans.market.jobs import positioned_requests
 from covermill.plans.models import jobs, queries
 from covermill.plans.models.factors import top5_factors
-from tests.support import assert_same, by_key, data_folder, published, rows_of, run_sql, table
+from tests.support import (
+    assert_same,
+    by_key,
+    data_folder,
+    published,
+    rows_of,
+    run_sql,
+    table,
+    write_tables,
+)
 
 DAY = date(2023, 6, 20)
 
@@ -97,6 +107,75 @@ def test_a_scorecard_learns_the_rate_of_each_level(spark):
         assert low <= modelling.score_rows(fresh, card, factors).first()["probability"] <= high
 
 
+def test_a_rare_flag_keeps_its_points_beside_thousands_of_levels(spark):
+    rows = spark.range(300_000).selectExpr(
+        "id % 5000 AS text", "id < 50 AS flag", "id < 50 OR id div 5000 % 4 = 0 AS won"
+    )
+    factors = {"text": "text", "flag": "flag"}
+    card = modelling.fit_scorecard(rows, "won", factors)
+    assert {name: len(levels) for name, levels in card.points.items()} == {"text": 5000, "flag": 2}
+    chances = modelling.score_rows(rows, card, factors).groupBy("flag").avg("probability")
+    assert dict(chances.collect()) == pytest.approx({True: 0.95, False: 0.25}, abs=0.02)
+
+
+def test_the_price_model_meets_held_out_prices(spark, tmp_path):
+    estimates = jobs.train_price_model(spark, data_folder("sf0.1"), str(tmp_path))
+    scores = estimates.toArrow().to_pandas()
+    assert scores["predicted_price"].between(50, 50_000).all()
+    assert (scores["actual_price"].isna() == (scores["split"] == "unlabelled")).all()
+    held_out = scores[scores["split"] == "test"]
+    error = (held_out["predicted_price"] / held_out["actual_price"] - 1).abs().median()
+    assert len(held_out) > 1000 and error < 0.2
+    quality = {line["split"]: line for line in published(spark, tmp_path / "price_model/quality")}
+    assert float(quality["test"]["q50"]) == pytest.approx(error)
+
+
+@pytest.mark.parametrize(("prices", "estimate"), [([0], None), ([500] * 9, 500.0)])
+def test_a_price_model_with_nothing_to_learn(spark, tmp_path, prices, estimate):
+    offers = [{"custom_qr_id": n, "position_vue": 5, "prix": x} for n, x in enumerate(prices)]
+    data_dir = write_tables(tmp_path, submissions=[{}], market_offers=offers)
+    estimates = queries.market_price_model(spark, data_dir).select("predicted_price")
+    assert_same(estimates, [(estimate,)] * (len(prices) + 1))
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_the_rating_table_minimizes_the_penalized_loss(spark, folders, data):
+    def defined(name):
+        return run_sql(folders[data], sql_definition(name)).to_pandas()
+
+    book = defined("policy_results").merge(defined("policies")).merge(defined("risk_bands"))
+    book = book[book["earned_exposure"] > 0].assign(base=None)
+    rates = queries.claim_frequency_model(spark, folders[data]).collect()
+    design = np.array([[value == level for value in book[factor]] for factor, level, *_ in rates])
+    assert (design.sum(axis=0) == 6).all()
+    sums = design @ book.assign(one=1)[["one", "earned_exposure", "claim_count"]].to_numpy(float)
+    assert np.array([rate[2:5] for rate in rates]) == pytest.approx(sums)
+
+    coefficients = np.log([rate.relativity for rate in rates])
+    errors = book["earned_exposure"] * np.exp(coefficients @ design) - book["claim_count"]
+    penalized = np.array([rate.factor != "base" for rate in rates])
+    assert design @ errors + penalized * coefficients == pytest.approx(0, abs=1e-8)
+
+
+def test_without_claims_there_are_no_relativities(spark):
+    columns = "f string, earned_exposure double, claim_count long"
+    rates = rating_table(literal_rows(spark, [("a", 0.5, 0), ("b", 0, 3)], columns), ["f"])
+    assert_same(rates, [("base", None, 1, 0.5, 0, None), ("f", "a", 1, 0.5, 0, None)])
+
+
+def test_prospects_seen_briefly_count_only_while_they_were_seen(spark, tmp_path):
+    def prospect(first_day, bind_day=None):
+        binding = {"period_status": "Bound", "bind_date": f"2023-06-{bind_day}"} if bind_day else {}
+        return {"submission_created_at": f"2023-06-{first_day}", **binding}
+
+    quotes = [prospect(10, 10), prospect(19, 25), prospect(10, 12), prospect(15), prospect(21)]
+    curve = queries.time_to_bind_curve(spark, write_tables(tmp_path, submissions=quotes))
+    assert_same(
+        curve.drop("channel"),
+        [(0, 4, 1, 0, 3 / 4), (1, 3, 0, 1, 3 / 4), (2, 2, 1, 0, 3 / 8), (5, 1, 0, 1, 3 / 8)],
+    )
+
+
 @pytest.mark.parametrize(
     ("train", "name", "label", "least"),
     [

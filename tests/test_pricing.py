@@ -14,7 +14,16 @@ from covermill.errors import SchemaError
 from covermill.operators import pricing
 from covermill.plans.pricing import jobs, queries
 from covermill.sources.stored import StoredTable
-from tests.support import by_key, published, rows_of, run_sql, settings, stopping_at_write, table
+from tests.support import (
+    by_key,
+    published,
+    rows_of,
+    run_sql,
+    settings,
+    stopping_at_write,
+    table,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -118,3 +127,64 @@ def test_failures_are_asked_again_only_on_request(requests, tmp_path):
     assert premiums(pricing.per_request(half_down)) == {1: 50, None: 50}
     assert premiums(flat_tariff(2)) == {1: 50, None: 50}
     assert premiums(flat_tariff(2), retry_failed=True) == {1: 50, 2: 50}
+
+
+def test_a_premium_that_is_no_number_and_a_mistyped_field_are_failures(requests):
+    def erratic(record):
+        odd = {1: {"premium_ht": math.nan}, 2: {"premium_ttc": math.inf}, 3: {"band": "high"}}
+        return {"premium_ht": 1, "premium_ttc": 2, "band": 7, **odd.get(record["id_client"], {})}
+
+    tariff = pricing.per_request(erratic)
+    priced = pricing.batch_price(pricing.json_payloads(requests), tariff, fields={"band": "int"})
+    assert by_key(priced.where("NOT ok"), "request_id", "premium_ht") == dict.fromkeys([1, 2, 3])
+    assert rows_of(priced.where("ok").distinct(), "band") == [(7,)] * 97
+
+
+def test_a_callers_columns_reach_the_tariff_and_its_answers_the_market(spark, tmp_path):
+    @pricing.per_request
+    def tariff(record):
+        assert set(record) == {"prep_note"}
+        premium = float(record["prep_note"])
+        return {"premium_ht": premium, "premium_ttc": premium, "pp_a": 50, "pp_b": 25, "trace": "x"}
+
+    asked = [("RC", "900"), ("RC", "100"), ("RC", "unreadable"), ("TR", "1")]
+    data_dir = write_tables(
+        tmp_path / "in",
+        pricing_requests=[{"id_client": 1, "package_name": a, "prep_note": b} for a, b in asked],
+        market_offers=[
+            {"custom_qr_id": n, "couverture_demandee": "tiers", "position_vue": 5, "prix": 100}
+            for n in (1, 2)
+        ],
+    )
+    fields = {"pp_a": "double", "pp_b": "double"}
+    market = jobs.reprice_market(spark, data_dir, str(tmp_path), tariff, fields, ["prep_note"])
+    assert set(rows_of(market, "custom_qr_id", "request_id", "pure_premium", "own_top5")) == {
+        (1, 2, 75, True),
+        (2, None, None, False),
+    }
+    saved = StoredTable(spark, str(tmp_path / "pricing_results")).read().where("ok")
+    assert [json.loads(answer)["trace"] for (answer,) in rows_of(saved, "answer")] == ["x"] * 3
+
+
+def test_the_audit_names_each_outcome_and_sets_the_rest_aside(spark, tmp_path):
+    asked = [(1, "RC"), (1, "RC+"), (1, "TR"), (2, "RC"), (None, "RC"), (3, "rc")]
+    saved = [(1, "tiers", 300), (1, "tiers", 500), (1, "tous_risques", 400), (2, "tiers", None)]
+    saved += [(4, "tiers", 450), (5, "autre", 1)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        pricing_requests=[{"id_client": client, "package_name": name} for client, name in asked],
+        priced_quotes=[
+            {"id_client": client, "cover": cover, "premium_ht": premium, "pp_rc": "450"}
+            for client, cover, premium in saved
+        ],
+    )
+    audit = jobs.audit_pricing_run(spark, data_dir, str(tmp_path))
+    assert set(rows_of(audit, "id_client", "cover", "outcome", "below_cost", "below_narrower")) == {
+        (1, "tiers", "conflicting", False, False),
+        (1, "vol_incendie", "unanswered", False, False),
+        (1, "tous_risques", "priced", True, True),
+        (2, "tiers", "unpriced", False, False),
+        (4, "tiers", "unrequested", False, False),
+    }
+    assert len(published(spark, tmp_path / "requests_set_aside")) == 2
+    assert len(published(spark, tmp_path / "answers_set_aside")) == 1

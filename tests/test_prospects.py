@@ -14,7 +14,7 @@ from covermill.operators.prospects import PROSPECT_KEY, link_prospects
 from covermill.operators.reshape import literal_rows
 from covermill.plans.definitions import sql_definition
 from covermill.plans.quotes import queries
-from tests.support import assert_same, by_key, rows_of, run_sql, table
+from tests.support import assert_same, by_key, rows_of, run_sql, table, write_tables
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -90,3 +90,21 @@ def test_estimated_prospects_are_close_to_the_exact_counts(spark, data_dir):
     assert {row[:3] for row in estimates} == set(wanted)
     for row in estimates:
         assert row[3:] == pytest.approx(wanted[row[:3]], rel=0.03, abs=1)
+
+
+def test_a_policy_is_compared_with_strictly_earlier_quotes(spark, tmp_path):
+    def quote(day, crm, km, premium, **others):
+        person = {"md_birthdate": "2000-01-01", "vh_make": "A", "vh_model": "B", "md_postcode": "1"}
+        facts = {"md_crm_coefficient": crm, "vh_annual_km": km, "total_premium_rpt": premium}
+        return {**person, **facts, "submission_created_at": f"2023-03-0{day}", **others}
+
+    licensed = {"md_license_date": "2019-01-01"}
+    quotes = [
+        quote(1, 1.25, 5000, 900.10, previous_claims=[{}], **licensed),
+        quote(2, 0.9, None, 700),
+        quote(3, 1, 8000, 650, period_status="Bound", previous_claims=[], **licensed),
+        quote(3, 1, 30_000, 2000),
+        quote(4, 1, 30_000, 3000, md_license_date="2022-01-01"),
+    ]
+    audit = queries.quote_change_audit(spark, write_tables(tmp_path, submissions=quotes))
+    assert_same(audit, [(3, None, 2, True, True, False, False, 250.1)])

@@ -11,15 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from covermill import workspace
+from covermill.catalog import named_queries
 from covermill.errors import ConfigurationError
 from covermill.operators import comparison, funnel, joins, ledger, market, ordering, quotes
 from covermill.operators.periods import Calendar
 from covermill.operators.prospects import cell_weights
 from covermill.operators.rules import underwriting_rules
 from covermill.operators.segments import segment_flags
+from covermill.plans.accounting.jobs import merge_invoice_batches, refresh_ledger_batches
 from covermill.plans.funnel import layouts
 from covermill.sources.tables import read_table
-from tests.support import data_folder, final_plan, settings
+from tests.support import data_folder, final_plan, rows_scanned, scans, settings
 
 DAY = date(2023, 6, 20)
 
@@ -77,9 +79,49 @@ def test_first_rows_of_a_key_are_cut_before_the_shuffle(skewed):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)
 
 
+def test_thousands_of_first_rows_are_cut_per_task_first(skewed):
+    firsts = ordering.first_per_key(skewed.coalesce(4), ["key"], "id", 1500)
+    assert "Exchange hashpartitioning(key, _task" in re.sub(r"#\d+L?", "", final_plan(firsts))
+    assert sorted(row.id for row in firsts.where("key = 0").collect()) == list(range(0, 4500, 3))
+
+
 def test_a_robot_has_one_row_per_cell_before_it_is_weighted(sample):
     robot = funnel.reported_quotes(sample("submissions"), DAY).withColumn("prospect_id", F.lit(1))
-    assert cell_weights(robot, ["channel", "bucket"]).count() == 6
+    assert cell_weights(robot, ["channel", "bucket"], few_cells=True).count() == 6
+
+
+def test_a_robot_with_a_cell_per_quote_is_spread_over_tasks(skewed):
+    flags = (f"true AS {flag}" for flag in ("called", "viewed", "named", "bound"))
+    cells = cell_weights(skewed.selectExpr("key AS prospect_id", "text", *flags), ["text"])
+    assert busiest_task_share(cells) < 0.1
+    assert cells.agg(F.sum("submitted_weight")).first()[0] == pytest.approx(40_001)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        ("reinsurer_statement", "invoices"),
+        ("premium_ledger", "invoices"),
+        ("daily_funnel_report", "submissions"),
+    ],
+)
+def test_the_main_jobs_read_their_largest_table_twice(spark, sample, query, table):
+    with scans(spark) as found:
+        named_queries()[query](spark, data_folder("sf0.01")).collect()
+    assert rows_scanned(found, f"{table}.parquet") == 2 * sample(table).count()
+
+
+@pytest.mark.parametrize(
+    ("job", "store"),
+    [(merge_invoice_batches, "current_invoices"), (refresh_ledger_batches, "received_invoices")],
+)
+def test_a_batch_of_one_row_reads_a_small_part_of_the_store(spark, sample, tmp_path, job, store):
+    invoices = sample("invoices")
+    correction = workspace.stage(invoices.dropna().limit(1))
+    job(spark, {"all": invoices}, str(tmp_path))
+    with scans(spark) as found:
+        job(spark, {"correction": correction}, str(tmp_path))
+    assert 0 < rows_scanned(found, store) < invoices.count() / 10
 
 
 @pytest.fixture
