@@ -70,8 +70,8 @@ def test_the_review_reads_the_watch_list_built_from_quotes(spark, tmp_path):
 
 
 def test_the_review_stops_if_policies_multiply_claims(spark, tmp_path, monkeypatch):
-    def doubled(submissions, watch_list):
-        policies = fraud.watched_policies(submissions, watch_list)
+    def doubled(*arguments):
+        policies = fraud.watched_policies(*arguments)
         return policies.union(policies)
 
     monkeypatch.setattr(jobs, "watched_policies", doubled)
