@@ -125,8 +125,8 @@ def review_market_months(
     priced = read_prices(spark, data_dir, month).withColumnRenamed("file_month", *within)
     positioned = positioning.position_requests(requests, priced, fees, within)
     table = StoredTable(spark, f"{output}/monthly_positioning", partition_by=within)
-    stored = table.replace_partitions(positioned, [month]) if month else table.replace(positioned)
-    return write_report_set(positioning.monthly_review(stored.read()), f"{output}/monthly_review")
+    stored = table.replace_partitions(positioned, [month] if month else table.partitions()).read()
+    return write_report_set(positioning.monthly_review(stored), f"{output}/monthly_review")
 
 
 def position_market(

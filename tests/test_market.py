@@ -132,7 +132,8 @@ def test_months_reviewed_singly_in_any_order_use_only_their_own_prices(spark, tm
         review.select("market_month", "requests", "top5_share", "previous_top5_share"),
         [("2023-01", 1, 1.0, None), ("2023-02", 2, 0.5, 1.0), ("2023-04", 1, 0.0, None)],
     )
-    assert_same(queries.market_month_review(spark, folder), review)
+    for month in (None, "2023-02"):
+        assert_same(jobs.review_market_months(spark, folder, str(tmp_path), month), review)
 
 
 def test_the_median_reveals_how_many_insurers_answered(spark):
