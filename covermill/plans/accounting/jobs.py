@@ -20,7 +20,7 @@ from covermill.plans.reporting import publish_summary
 from covermill.schemas import INVOICES, require_columns
 from covermill.sources.stored import StoredTable, write_report_set, write_table
 from covermill.sources.tables import Inbox, conform, read_table
-from covermill.workspace import materialize, stage
+from covermill.workspace import concurrently, materialize, stage
 
 
 def close_accounts(
@@ -194,26 +194,53 @@ class _Close:
         calendar.index(closing_month)
         self.closing_month, self.calendar, self.by = closing_month, calendar, by
         self.claims = read_table(spark, data_dir, "claims")
-        self.policies = materialize(read_policies(spark, data_dir, by))
         invoices = read_table(spark, data_dir, "invoices")
-        self.census = ledger.checked_census(invoices, calendar)
-        shares = ledger.invoice_shares(invoices, calendar, self.census)
-        self.postings = materialize(ledger.period_postings(shares))
+        policies = read_policies(spark, data_dir, by)
+        (self.census, self.postings), (self.policies, self.losses) = concurrently(
+            spark, lambda: self._post(invoices), lambda: self._total_claims(policies)
+        )
 
     def publish_statement(self, output: str, run_date: date) -> DataFrame:
-        calendar, by, postings, policies = self.calendar, self.by, self.postings, self.policies
-        losses = materialize(claim_totals(claims_with_policy(self.claims, policies), calendar, by))
-        controls = reconciliation.accounting_controls(self.census, postings, losses, calendar, by)
+        *_, statement = concurrently(
+            self.claims.sparkSession,
+            lambda: self._publish_controls(output),
+            lambda: self._publish_exceptions(output),
+            lambda: materialize(self._statement(run_date)),
+        )
+        return write_report_set(statement, f"{output}/reinsurer_statement")
+
+    def _post(self, invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
+        census = ledger.checked_census(invoices, self.calendar)
+        shares = ledger.invoice_shares(invoices, self.calendar, census)
+        return census, materialize(ledger.period_postings(shares))
+
+    def _total_claims(self, policies: DataFrame) -> tuple[DataFrame, DataFrame]:
+        policies = materialize(policies)
+        matched = claims_with_policy(self.claims, policies)
+        return policies, materialize(claim_totals(matched, self.calendar, self.by))
+
+    def _publish_controls(self, output: str) -> None:
+        controls = reconciliation.accounting_controls(
+            self.census, self.postings, self.losses, self.calendar, self.by
+        )
         publish_summary(controls.coalesce(1), f"{output}/control_totals")
-        exceptions = reconciliation.reconcile_ledger(postings)
+
+    def _publish_exceptions(self, output: str) -> None:
+        exceptions = reconciliation.reconcile_ledger(self.postings)
         exceptions = write_report_set(exceptions, f"{output}/reconciliation")
         publish_summary(reconciliation.exception_counts(exceptions), f"{output}/exception_counts")
 
-        premium = statements.reinsurer_premium(postings, policies, calendar, self.closing_month, by)
-        statement = statements.reinsurer_statement(premium, fill_months(losses, calendar, by), by)
+    def _statement(self, run_date: date) -> DataFrame:
+        calendar, by = self.calendar, self.by
+        statement = statements.reinsurer_statement(
+            statements.reinsurer_premium(
+                self.postings, self.policies, calendar, self.closing_month, by
+            ),
+            fill_months(self.losses, calendar, by),
+            by,
+        )
         key = ["accounting_period", *by]
         measures = statement.drop(*key).columns
         stamped = statement.select(*key, F.lit(run_date).alias("run_date"), *measures)
         # One row per month and segment: a single ordered file suits the reader.
-        ordered = stamped.coalesce(1).sortWithinPartitions(*key)
-        return write_report_set(ordered, f"{output}/reinsurer_statement")
+        return stamped.coalesce(1).sortWithinPartitions(*key)

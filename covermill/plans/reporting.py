@@ -6,18 +6,17 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from covermill.sources.stored import write_report_set
+from covermill.sources.stored import StoredTable
 
 logger = logging.getLogger("covermill")
 
 _PREVIEW_ROWS = 20
 
 
-def publish_summary(summary: DataFrame, path: str) -> DataFrame:
+def publish_summary(summary: DataFrame, path: str) -> None:
     """Publish the whole of a summary table as CSV, and show its first rows in the log."""
-    stored = write_report_set(summary, path)
+    stored = StoredTable(summary.sparkSession, path, csv=True).replace(summary)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Published %s, which begins:", path)
-        for row in stored.take(_PREVIEW_ROWS):
+        for row in stored.read().take(_PREVIEW_ROWS):
             logger.info("  %s", row.asDict())
-    return stored

@@ -5,7 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.errors import ConfigurationError
@@ -49,3 +53,13 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_folder(spark, "staged")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, whose Spark jobs share the cluster instead of queueing.
+
+    All steps have ended when this returns or raises the first error. They inherit the job group.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
