@@ -6,7 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -107,10 +107,10 @@ def format_chats(
       forks there, so later turns that were begun before this event are left out;
     - `delete`: withdraws that message.
 
-    The result has conv_id, part, n_turns, text and loss_spans, the half-open ranges of code points
-    that hold the texts of `loss_roles`. A conversation is cut every `turns_per_part` turn numbers
-    into parts that are folded by different tasks, so one huge conversation doesn't hold up the job.
-    Its transcript is its parts in order.
+    The result has conv_id, part, n_parts, n_turns, text and loss_spans, the half-open ranges of
+    code points that hold the texts of `loss_roles`. A conversation is cut every `turns_per_part`
+    turn numbers into parts that are folded by different tasks, so one huge conversation doesn't
+    hold up the job. Its transcript is its parts in order.
 
     Null texts and roles are empty. Null turns come last, and a null conv_id is one conversation.
     Events of other kinds are ignored, and one without an opening `message` opens it itself. Ties
@@ -128,20 +128,21 @@ def format_chats(
         text_or_empty().alias("text"),
     )
     ordered = (
-        log.unionByName(_inherited_forks(log), allowMissingColumns=True)
+        log.unionByName(_part_headers(log), allowMissingColumns=True)
         .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", F.expr("kind != 'fork'"), *log.columns[2:])
+        .sortWithinPartitions("conv_id", "part", F.isnull("n_parts"), *log.columns[2:])
     )
 
     def render_parts(records: Iterator[tuple]) -> Iterator[tuple]:
         for key, part in groupby(records, itemgetter(0, 1)):
-            messages = list(_fold(record[2:] for record in part))
-            yield *key, len(messages), *template.render(messages, loss_roles)
+            *_, n_parts, fork = next(part)
+            messages = list(_fold((event[2:-2] for event in part), fork))
+            yield *key, n_parts, len(messages), *template.render(messages, loss_roles)
 
     return map_records(
         ordered,
         render_parts,
-        "conv_id long, part long, n_turns long, text string, "
+        "conv_id long, part long, n_parts long, n_turns long, text string, "
         "loss_spans array<struct<start: long, end: long>>",
     )
 
@@ -150,8 +151,9 @@ def audit_transcripts(transcripts: DataFrame, template: ChatTemplate = ChatTempl
     """Parse the output of `format_chats` back and fingerprint each conversation.
 
     turns_sha256 covers role, line feed, text and line feed of every turn; loss_chars and
-    loss_sha256 cover the unescaped text under the loss mask. A digest must be fed in order, so the
-    parts of a conversation stream through one task, which holds one part at a time.
+    loss_sha256 cover the unescaped text under the loss mask. Whole conversations are read where
+    they lie. A digest must be fed in order, so the parts of any other stream through one task,
+    which holds one part at a time.
     """
 
     def fingerprint(records: Iterator[tuple]) -> Iterator[tuple]:
@@ -169,25 +171,32 @@ def audit_transcripts(transcripts: DataFrame, template: ChatTemplate = ChatTempl
                     loss.update(learned.encode())
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
-    ordered = transcripts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_records(
-        ordered.select("conv_id", "text", "loss_spans"),
-        fingerprint,
+    schema = (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long",
+        "formatted_chars long"
+    )
+    whole = transcripts.where("n_parts = 1")
+    split = transcripts.where("n_parts > 1").repartition("conv_id")
+    audits = (
+        map_records(rows.select("conv_id", "text", "loss_spans"), fingerprint, schema)
+        for rows in (whole, split.sortWithinPartitions("conv_id", "part"))
     )
+    return reduce(DataFrame.union, audits)
 
 
-def _inherited_forks(log: DataFrame) -> DataFrame:
-    """A `fork` event that tells each part of the latest rewrite in the parts before it."""
-    earlier = (
-        Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    )
+def _part_headers(log: DataFrame) -> DataFrame:
+    """What a part must know of the others: their number, and the latest rewrite before it."""
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return (
         log.groupBy("conv_id", "part")
-        .agg(F.max(F.when(F.col("kind").isin(*_REWRITES), F.col("seq"))).alias("seq"))
-        .withColumns({"seq": F.max("seq").over(earlier), "kind": F.lit("fork")})
-        .where("seq IS NOT NULL")
+        .agg(F.max(F.when(F.col("kind").isin(*_REWRITES), F.col("seq"))).alias("rewritten"))
+        .select(
+            "conv_id",
+            "part",
+            F.count("*").over(conversation).alias("n_parts"),
+            F.max("rewritten").over(earlier).alias("fork"),
+        )
     )
 
 
@@ -199,16 +208,15 @@ class _Message:
     withdrawn: bool = False
 
 
-def _fold(events: Iterable[tuple]) -> Iterator[tuple[str, str]]:
-    """The surviving (role, text) pairs of (turn, seq, kind, role, text) events in order."""
-    fork = None
+def _fold(events: Iterable[tuple], fork: Any) -> Iterator[tuple[str, str]]:
+    """The surviving (role, text) pairs of (turn, seq, kind, role, text) events in order.
+
+    `fork` is the seq of the latest rewrite of any earlier turn.
+    """
     for _, turn_events in groupby(events, itemgetter(0)):
         messages: list[_Message] = []
         applied = rewritten = None
         for _, seq, kind, role, text in turn_events:
-            if kind == "fork":
-                fork = seq
-                continue
             if seq is not None and seq == applied:
                 continue
             applied = seq
