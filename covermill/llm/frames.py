@@ -49,6 +49,15 @@ def bounded_sample(rows: DataFrame, key: Column | str, size: int, seed: int = 0)
     return rows.where(ticket < sampling_share(size, rows.count())).orderBy(ticket).limit(size)
 
 
+def deal_shards(rows: DataFrame, shards: int) -> DataFrame:
+    """Deal rows by their `shard`, from 0 to `shards` - 1, in turn over the session's partitions.
+
+    Hashing so few keys would leave some tasks with several and others with none.
+    """
+    partitions = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

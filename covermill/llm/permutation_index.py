@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from math import inf
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from covermill.functions.columns import constant
 from covermill.functions.vectors import as_lists, as_matrix
 from covermill.llm.batches import Batches, runs
 from covermill.llm.embeddings import as_doubles, checked_vectors
-from covermill.llm.frames import bounded_sample
+from covermill.llm.frames import bounded_sample, deal_shards
 from covermill.workspace import stage
 
 # A query visits enough cells to have covered this share of the sample's true neighbours.
@@ -32,7 +32,7 @@ class PermutationIndex:
     """Every usable vector with its nearest pivots in order, in shards of a bounded size.
 
     The vectors that are nearest to one pivot are its cell. Cells are laid end to end and cut into
-    shards, so small cells share a shard and a crowded one is spread over many.
+    equal shards, so small cells share a shard and a crowded one is spread over many.
     """
 
     entries: DataFrame
@@ -40,6 +40,7 @@ class PermutationIndex:
     cell_sizes: np.ndarray
     prefix: int
     reach: int
+    shards: int
     shard_rows: int
 
     @classmethod
@@ -56,6 +57,7 @@ class PermutationIndex:
 
         Only the pivots, and the number of cells that a query visits, are fitted on a sample, of at
         most `sample_rows` vectors. Clustered data need few cells and shapeless data most of them.
+        About the square root of the number of rows is a good number of pivots.
 
         A vector that is null or zero, has a null or non-finite component or an unusual length, or
         lacks an id takes no part. Repeated rows count once, other columns are ignored, and an
@@ -78,10 +80,12 @@ class PermutationIndex:
         sizes = np.zeros(len(chosen), np.int64)
         for pivot, size in entries.groupBy(cell).count().collect():
             sizes[pivot] = size
+        shards = max(1, ceil(sizes.sum() / shard_rows))
+        shard_rows = max(1, ceil(sizes.sum() / shards))
         start = constant((sizes.cumsum() - sizes).tolist(), "array<long>")[cell]
         place = start + F.pmod(F.xxhash64("vec_id"), constant(sizes.tolist(), "array<long>")[cell])
         entries = entries.withColumn("shard", F.floor(place / shard_rows))
-        return cls(entries, chosen, sizes, prefix, _reach(sample, chosen), shard_rows)
+        return cls(entries, chosen, sizes, prefix, _reach(sample, chosen), shards, shard_rows)
 
     def search(self, queries: DataFrame, k: int = 10, patience: float = 3) -> DataFrame:
         """The `k` nearest found for each (vec_id, embedding): query_id, rank, vec_id and score.
@@ -127,7 +131,7 @@ class PermutationIndex:
         found = (
             self.entries.withColumn("asks", F.lit(0))
             .unionByName(visits.withColumn("asks", F.lit(1)))
-            .repartition(1 + int(self.cell_sizes.sum()) // self.shard_rows, "shard")
+            .transform(deal_shards, self.shards)
             .sortWithinPartitions("shard", "asks", "vec_id", "embedding")
             .mapInArrow(
                 partial(_search_shards, pivots=len(self.pivots), k=k, patience=patience),
