@@ -82,7 +82,9 @@ def quotes_behind_claims(claims: DataFrame, quotes: DataFrame, facts: Sequence[s
         [F.asc_nulls_last("submission_created_at"), "job_number"],
         {"earlier": F.lit(1)},
     )
-    return claims.join(numbered, "prospect_id", "left").select(
+    # Spark splits a hot key on either side of an inner join, but only on the left of an outer one.
+    paired, alone = claims.join(numbered, "prospect_id"), claims.where("prospect_id IS NULL")
+    return paired.unionByName(alone, allowMissingColumns=True).select(
         "claim_id",
         "job_number",
         *claims.drop("claim_id", "prospect_id", "binding_job").columns,
