@@ -17,11 +17,8 @@ from covermill.llm.cross_polytope import CrossPolytopeHash
 from covermill.llm.embeddings import as_doubles, checked_vectors, unit_rows
 from covermill.llm.linking import TILE, by_tile, class_members, cross_tiles, link_within_buckets
 from covermill.operators.joins import attach_totals, lookup
-from covermill.operators.ordering import first_per_key
 from covermill.workspace import stage
 
-_MEMBERS_PER_CENTRE = 64
-
 
 def embedding_duplicates(
     embeddings: DataFrame,
@@ -70,10 +67,13 @@ def embedding_duplicates(
         block_rows,
     )
     linked = stage(lookup(distinct, class_members(components), ["id"], "inner"))
-    found = lookup(distinct, _count_links(linked, threshold, block_rows), ["id", "digest"])
-    rows = vectors.select("vec_id", F.xxhash64("embedding").alias("digest"), "embedding")
-    component = "coalesce(bucket, id, vec_id)"
-    return lookup(rows, found, {"digest": "digest", "embedding": "payload"}).selectExpr(
+    counted = stage(_count_links(linked, threshold, block_rows))
+    repeated = stage(distinct.where("copies > 1"))
+    rows = vectors.withColumn("digest", F.xxhash64("embedding"))
+    rows = lookup(rows, repeated, {"digest": "digest", "embedding": "payload"})
+    rows = rows.withColumn("id", F.coalesce("id", "vec_id"))
+    component = "coalesce(bucket, id)"
+    return lookup(rows, counted, ["id", "digest"]).selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
         f"{component} AS component_id",
@@ -108,14 +108,12 @@ def _count_links(members: DataFrame, threshold: float, block_rows: int) -> DataF
             counts = pa.array(links @ tile["copies"].to_numpy())
             yield tile.select(["id", "digest", "bucket"]).append_column("links", counts)
 
-    total = """
-        aggregate(slice(few, 2, size(few)), few[0], (sum, v) -> zip_with(sum, v, (a, b) -> a + b))
-    """
     centres = (
-        first_per_key(members, ["bucket"], "digest", _MEMBERS_PER_CENTRE)
+        members.select("bucket", F.posexplode("payload").alias("axis", "value"))
+        .groupBy("bucket", "axis")
+        .agg(F.sum("value").alias("value"))
         .groupBy("bucket")
-        .agg(F.collect_list(F.col("payload").cast("array<double>")).alias("few"))
-        .select("bucket", F.expr(total).alias("centre"))
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
     )
     placed = stage(
         lookup(members, centres, ["bucket"])
