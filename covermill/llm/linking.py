@@ -41,7 +41,7 @@ def link_within_buckets(
     blocks = F.expr("if(id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(id), blocks)))")
     seats = crowd.select("bucket", "id", F.explode(blocks).alias("low"))
     seats = seats.withColumns({"high": F.col("low"), "root": F.col("id")})
-    classes = connected_components(_spanning_links(seats, payloads, comparer))
+    classes = stage(connected_components(_spanning_links(seats, payloads, comparer)))
 
     large = crowd.where("blocks > 1").select("bucket", "id", "weight")
     if large.isEmpty():
@@ -55,7 +55,9 @@ def link_within_buckets(
     )
     settled = F.col("root") == F.col("heaviest")
     seats = cross_tiles(lookup(large, heaviest, ["bucket"]), settled, block_weight)
-    return connected_components(classes.union(_spanning_links(seats, payloads, comparer)))
+    mergers = stage(connected_components(_spanning_links(seats, payloads, comparer)))
+    moved = with_root(classes.withColumnRenamed("root", "id"), mergers).drop("id")
+    return stage(moved.union(mergers))
 
 
 def with_root(rows: DataFrame, classes: DataFrame) -> DataFrame:
