@@ -93,7 +93,7 @@ def near_duplicate_classes(
     suspects = stage(lookup(class_members(families), weights, ["id"], "inner"))
     classes = link_within_buckets(
         suspects,
-        stage(texts.join(suspects.select("id"), "id", "left_semi")),
+        stage(texts.join(suspects.select("id"), "id", "left_semi").distinct()),
         partial(_overlap_comparer, width=shingle_words, threshold=threshold),
         block_docs,
     )
