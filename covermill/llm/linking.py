@@ -21,10 +21,19 @@ TILE = ("bucket", "low", "high")
 
 # Given the payloads of a tile, a test of which of some rows are similar to one row.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Given items (id, root), pairs of ids that chain together all similar items of different roots.
+Regrouper = Callable[[DataFrame], DataFrame]
+
+# Regrouping a bucket costs about as much as comparing its members with so many blocks.
+_BLOCKS_WORTH_REGROUPING = 4
 
 
 def link_within_buckets(
-    members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int
+    members: DataFrame,
+    payloads: DataFrame,
+    comparer: Comparer,
+    block_weight: int,
+    regroup: Regrouper | None = None,
 ) -> DataFrame:
     """The connected components of all similar pairs that share a bucket, as `node` and `root`.
 
@@ -34,8 +43,8 @@ def link_within_buckets(
     A bucket is dealt into blocks that weigh about `block_weight`. First each block is compared with
     itself and with the bucket's lowest id, which settles small buckets and gathers a crowd of near
     copies into one class in linear time. Then, where a large bucket still holds several classes,
-    everything outside its heaviest class meets every other member. The components are therefore
-    those that comparing all pairs of each bucket would give.
+    everything outside its heaviest class meets every other member. If that is a lot, `regroup`
+    first sorts the members into smaller buckets. No similar pair that shares a bucket is missed.
     """
     crowd = stage(lookup(members, _shared_buckets(members, block_weight), ["bucket"], "inner"))
     blocks = F.expr("if(id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(id), blocks)))")
@@ -46,15 +55,15 @@ def link_within_buckets(
     large = crowd.where("blocks > 1").select("bucket", "id", "weight")
     if large.isEmpty():
         return classes
-    large = stage(with_root(large, classes))
-    heaviest = (
-        large.groupBy("bucket", "root")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("weight", "root"))["root"].alias("heaviest"))
-    )
-    settled = F.col("root") == F.col("heaviest")
-    seats = cross_tiles(lookup(large, heaviest, ["bucket"]), settled, block_weight)
+    mixed = _mixed_buckets(with_root(large, classes))
+    is_costly = F.col("scattered") > _BLOCKS_WORTH_REGROUPING * block_weight
+    if regroup and not mixed.where(is_costly).isEmpty():
+        items = stage(mixed.where(is_costly).select("id", "weight", "root").distinct())
+        chained = class_members(connected_components(regroup(items)))
+        renamed = chained.withColumn("bucket", F.xxhash64(F.lit("regrouped"), "bucket"))
+        regrouped = _mixed_buckets(lookup(renamed, items, ["id"], "inner"))
+        mixed = mixed.where(~is_costly).unionByName(regrouped)
+    seats = cross_tiles(mixed, F.col("root") == F.col("heaviest"), block_weight)
     mergers = stage(connected_components(_spanning_links(seats, payloads, comparer)))
     moved = with_root(classes.withColumnRenamed("root", "id"), mergers).drop("id")
     return stage(moved.union(mergers))
@@ -117,6 +126,21 @@ def _shared_buckets(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """Members of buckets with several roots, with the `heaviest` and the others' total weight."""
+    members = stage(members)
+    divided = (
+        members.groupBy("bucket", "root")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("bucket")
+        .agg(
+            F.expr("max(struct(weight, root)).root AS heaviest"),
+            F.expr("sum(weight) - max(weight) AS scattered"),
+        )
+    )
+    return lookup(members, stage(divided.where("scattered > 0")), ["bucket"], "inner")
+
+
 def _spanning_links(seats: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:
     """Per tile, one link for each class that turns out to belong with a lower one."""
 

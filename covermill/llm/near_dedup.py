@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.llm.bagminhash import bag_minhash, shingle_bags
@@ -48,7 +48,8 @@ def near_duplicate_classes(
 
     No link is made below the threshold. With the defaults, a pair exactly at it is missed about
     once in 5,000 times, and one at 0.85 less than once in a million. Crowded buckets and families
-    are compared in blocks of `block_docs`, without losing a link.
+    are compared in blocks of `block_docs`, without losing a link, and a crowd that merely shares a
+    template is ruled out by its rarest shingles instead of pair by pair.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts are all copies.
     Rows that share a doc_id are one document, linked through any of its texts. Rows without a
@@ -82,20 +83,24 @@ def near_duplicate_classes(
     )
     # Four standard deviations below what a pair at the threshold is expected to show.
     least_agreeing = size * threshold - 4 * sqrt(size * threshold * (1 - threshold))
+    regroup = partial(_prefix_links, width=shingle_words, threshold=threshold)
     families = link_within_buckets(
         banded,
         distinct.selectExpr("id", "signature AS payload"),
         partial(_signature_comparer, least_agreeing=least_agreeing),
         block_docs,
+        partial(regroup, texts=texts),
     )
 
     weights = distinct.selectExpr("id", f"1 + bytes div {_BYTES_PER_WEIGHT} AS weight")
     suspects = stage(lookup(class_members(families), weights, ["id"], "inner"))
+    suspect_texts = _texts_of(suspects, texts)
     classes = link_within_buckets(
         suspects,
-        stage(texts.join(suspects.select("id"), "id", "left_semi").distinct()),
+        suspect_texts,
         partial(_overlap_comparer, width=shingle_words, threshold=threshold),
         block_docs,
+        partial(regroup, texts=suspect_texts),
     )
     copies = lookup(sketches, distinct.select("digest", "id"), ["digest"])
     return with_root(copies, classes).selectExpr(
@@ -125,6 +130,54 @@ def _sketch(batches: Batches, width: int, size: int, seed: int) -> Batches:
         )
 
 
+def _texts_of(items: DataFrame, texts: DataFrame) -> DataFrame:
+    return stage(texts.join(items.select("id"), "id", "left_semi").distinct())
+
+
+def _prefix_links(items: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Links that chain together all similar texts of different roots, by prefix filtering.
+
+    Put each text's shingles in order from the rarest. A pair's overlap is at most the `rest` of
+    either text from their first common shingle on, so that shingle comes early in both, and earlier
+    still in the shorter one (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008). A template's shingles come last, and so link only true near copies.
+    """
+
+    def list_shingles(batches: Batches) -> Batches:
+        for batch in portions(batches, "payload", _PORTION_BYTES):
+            elements, counts, offsets = shingle_bags(batch["payload"], width)
+            rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(rows) for name in ("id", "version", "root")},
+                    "size": np.add.reduceat(counts, offsets[:-1])[rows],
+                    "shingle": elements.view(np.int64),
+                    "times": counts,
+                }
+            )
+
+    columns = "id long, version long, root long, size long, shingle long, times long"
+    shingles = (
+        lookup(_texts_of(items, texts), items, ["id"], "inner")
+        .withColumn("version", F.xxhash64("payload"))
+        .mapInArrow(list_shingles, columns)
+    )
+    shared = (
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.expr("min(root) < max(root) AS crosses"))
+        .where("crosses")
+    )
+    commonest_first = Window.partitionBy("id", "version").orderBy(F.desc("holders"), "shingle")
+    early = stage(
+        lookup(shingles, stage(shared), ["shingle"], "inner")
+        .select("id", "shingle", "size", F.sum("times").over(commonest_first).alias("rest"))
+        .where(F.expr("rest / size") >= threshold)
+    )
+    earliest = early.where(F.expr("rest / (2 * size - rest)") >= threshold)
+    anchors = earliest.groupBy("shingle").agg(F.min("id").alias("anchor"))
+    return lookup(early, anchors, ["shingle"], "inner").select("id", "anchor")
+
+
 def _signature_comparer(signatures: pa.Array, least_agreeing: float) -> Callable:
     rows = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(signatures), -1)
     return lambda one, others: (rows[others] == rows[one]).sum(axis=1) >= least_agreeing

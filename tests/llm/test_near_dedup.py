@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from covermill.llm import linking
 from covermill.llm.bagminhash import Bags, bag_minhash, shingle_bags
 from covermill.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import (
@@ -92,12 +93,28 @@ def test_crowds_chains_and_borderline_pairs_equal_brute_force(spark):
     links = [(a, b) for a, b in pairs if overlap(bags[a], bags[b]) >= 0.8]
     lowest = lowest_reachable(range(len(texts)), links)
     expected = [(n, root, n == root) for n, root in lowest.items()]
-    classes = near_duplicate_classes(documents(spark, enumerate(texts)), block_docs=16)
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)), block_docs=8)
     assert sorted(classes.collect()) == expected
     lose_shuffle_output(spark)
     assert sorted(classes.collect()) == expected
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    dice, seats, cross_tiles = random.Random(4), [], linking.cross_tiles
+
+    def counted_tiles(*arguments):
+        seats.append(cross_tiles(*arguments).count())
+        return cross_tiles(*arguments)
+
+    monkeypatch.setattr(linking, "cross_tiles", counted_tiles)
+    template = prose(dice, 100)
+    texts = [" ".join([template, *(f"own{n}.{k}" for k in range(20))]) for n in range(1500)]
+    texts += [f"{text} again" for text in texts[:100]]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)), block_docs=32)
+    assert sorted(classes.collect()) == [(n, n % 1500, n < 1500) for n in range(1600)]
+    assert len(seats) == 2 and max(seats) <= 3 * 100
+
+
 def test_odd_documents(spark):
     dice = random.Random(3)
     long, words = prose(dice, 150_000), [f"w{n}" for n in range(14)]
