@@ -54,12 +54,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = materialize(pairs.where("node != root").distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    while not is_star_forest(edges):
+        edges = materialize(_small_star(materialize(large_star(edges))))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest id around it."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = lookup(edges, lowest, {"root": "node"})
@@ -72,7 +72,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return around.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
+def is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a root has just one, and is no root itself."""
     return (
         edges.unpivot([], ["node", "root"], "role", "id")
