@@ -1,0 +1,67 @@
+"""Connected components of links between near duplicates."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from covermill.llm.batches import Batches, runs
+from covermill.llm.frames import deal_shards
+from covermill.operators.identity import is_star_forest, large_star
+from covermill.workspace import stage
+
+_NODES_PER_SHARD = 250_000
+
+
+def contract_links(links: DataFrame, nodes: int) -> DataFrame:
+    """From two columns of linked ids, each `node` with the lowest id it reaches, its `root`.
+
+    Roots themselves get no row. `nodes` is about how many ids there are at most, and only sizes the
+    shards. Each pass contracts every shard of the links in memory and then moves links on to their
+    root's root. Groups of near duplicates are shallow, so that takes few passes, each written to
+    the shared folder.
+    """
+    shards = 1 + nodes // _NODES_PER_SHARD
+    edges = _contract_shards(links, shards)
+    while not is_star_forest(edges):
+        edges = _contract_shards(large_star(edges), shards)
+    return edges
+
+
+def _contract_shards(links: DataFrame, shards: int) -> DataFrame:
+    """Links are dealt by their higher end, so those of a large group's root spread over all."""
+
+    def contract(batches: Batches) -> Batches:
+        held, size, current = [], 0, None
+        for shard, part in runs(batches, "shard"):
+            if held and (shard != current or size > 8 * _NODES_PER_SHARD):
+                yield _stars(pa.concat_batches(held))
+                held, size = [], 0
+            held.append(part)
+            size, current = size + len(part), shard
+        if held:
+            yield _stars(pa.concat_batches(held))
+
+    return stage(
+        links.toDF("a", "b")
+        .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+        .withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)))
+        .transform(deal_shards, shards)
+        .sortWithinPartitions("shard", "node")
+        .mapInArrow(contract, "node long, root long")
+    )
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """The same connections, with each id linked straight to the lowest that it reaches."""
+    ends = np.stack([links["node"].to_numpy(), links["root"].to_numpy()])
+    ids, ends = np.unique(ends, return_inverse=True)
+    lowest = np.arange(len(ids))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    return pa.record_batch({"node": ids, "root": ids[lowest]}).filter(ids != ids[lowest])

@@ -175,7 +175,7 @@ def _prefix_links(items: DataFrame, texts: DataFrame, width: int, threshold: flo
     )
     earliest = early.where(F.expr("rest / (2 * size - rest)") >= threshold)
     anchors = earliest.groupBy("shingle").agg(F.min("id").alias("anchor"))
-    return lookup(early, anchors, ["shingle"], "inner").select("id", "anchor")
+    return lookup(early, anchors, ["shingle"], "inner").select("id", "anchor").distinct()
 
 
 def _signature_comparer(signatures: pa.Array, least_agreeing: float) -> Callable:
