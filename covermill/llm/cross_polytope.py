@@ -21,7 +21,7 @@ _VALUES_AT_ONCE = 1 << 17
 class CrossPolytopeHash:
     """Each of `tables` tables hashes a vector by its nearest signed axis after several rotations.
 
-    A rotation is three rounds of random signs and a fast Hadamard transform in `width` dimensions.
+    A rotation applies random signs and a fast Hadamard transform in `width` dimensions, thrice.
     `axes` says, per rotation, among how many axes it chooses.
     """
 
