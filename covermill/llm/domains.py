@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermill.llm.frames import bounded_sample, lottery, text_or_empty
-from covermill.operators.ordering import first_per_key
 from covermill.workspace import stage
 
 # A term marks a domain if, two standard errors below the estimate, it is still twice as common
@@ -40,13 +39,13 @@ class DomainClassifier:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 20_000,
-        markers_per_domain: int = 1000,
+        max_markers: int = 20_000,
     ) -> DomainClassifier:
         """Learn from a uniform sample of at most `max_examples` rows of `labels` (doc_id, domain).
 
-        Half of the sample chooses the markers and the other half calibrates them. Labels with a
-        null or without a document are ignored, and of a document's several labels the first by
-        name counts. Without any label, the classifier has no domains.
+        Half of the sample chooses at most `max_markers` markers and the other half calibrates them.
+        Labels with a null or without a document are ignored, and of a document's several labels
+        the first by name counts. Without any label, the classifier has no domains.
         """
         known = labels.selectExpr("bigint(doc_id) AS doc_id", "string(domain) AS domain").dropna()
         chosen = bounded_sample(known, "doc_id", max_examples)
@@ -56,7 +55,7 @@ class DomainClassifier:
         tally = examples.groupBy("domain").agg(F.count_if(~F.col("calibrates")))
         sizes = dict(sorted(tally.collect()))
         domains = tuple(sizes)
-        markers = stage(_markers(examples.where("NOT calibrates"), sizes, markers_per_domain))
+        markers = stage(_markers(examples.where("NOT calibrates"), sizes, max_markers))
         held_out = _evidence(examples.where("calibrates"), markers, len(domains), "domain")
         points = sorted(held_out.select("doc_id", "domain", "evidence").collect())
         features = np.array([[1.0, *point.evidence] for point in points])
@@ -102,8 +101,8 @@ def _with_terms(docs: DataFrame) -> DataFrame:
     )
 
 
-def _markers(examples: DataFrame, sizes: dict[str, int], per_domain: int) -> DataFrame:
-    """Each domain's most common markers, as the term's hash, the domain's place and the ratio."""
+def _markers(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+    """The markers most common in their domain: the term's hash, the domain's place, the ratio."""
     held = examples.select("domain", F.explode("terms").alias("term"))
     tallies = [F.count_if(F.col("domain") == domain) for domain in sizes]
     counts = held.groupBy(F.xxhash64("term").alias("term")).agg(
@@ -112,20 +111,21 @@ def _markers(examples: DataFrame, sizes: dict[str, int], per_domain: int) -> Dat
     size = F.lit(list(sizes.values())).cast("array<long>")[F.col("place")]
     inside, outside = F.col("inside") + 0.5, F.col("anywhere") - F.col("inside") + 0.5
     ratio = F.log(inside / (size + 1)) - F.log(outside / (sum(sizes.values()) - size + 1))
-    markers = (
+    return (
         counts.select("term", "anywhere", F.posexplode("tallies").alias("place", "inside"))
         .withColumn("ratio", ratio - _STANDARD_ERRORS * F.sqrt(1 / inside + 1 / outside))
         .where((F.col("inside") > 1) & (F.col("ratio") > _LEAST_LOG_RATIO))
-        .withColumn("order", F.struct(-F.col("inside"), "term"))
+        .orderBy((F.col("inside") / (size + 1)).desc(), "term", "place")
+        .limit(limit)
+        .select("term", "place", "ratio")
     )
-    return first_per_key(markers, ["place"], "order", per_domain).select("term", "place", "ratio")
 
 
 def _evidence(docs: DataFrame, markers: DataFrame, domains: int, *carried: str) -> DataFrame:
     """Per document, its tokens and the logarithm of its evidence for each domain.
 
-    The markers are bounded by `markers_per_domain`, and terms are summed where they are read, so
-    only one row per document is shuffled.
+    The markers are bounded by `max_markers`, and terms are summed where they are read, so only one
+    row per document is shuffled.
     """
     terms = docs.select("*", F.posexplode_outer("terms").alias("at", "word"))
     found = terms.join(F.broadcast(markers), F.xxhash64("word") == F.col("term"), "left")
