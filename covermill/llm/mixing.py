@@ -20,7 +20,8 @@ _log = logging.getLogger(__name__)
 
 # A domain's last tokens lie in documents that mostly belong elsewhere, so they can't all be had.
 _USABLE_SUPPLY = 0.95
-_STEPS_PER_STAGE = 12
+_STEPS_PER_STAGE = 6
+_STRIDES = (1, 4, 16)
 
 
 def plan_mixture(
@@ -71,11 +72,11 @@ def fit_rates(
 ) -> DataFrame:
     """Add a `rate` to rows of tokens and posteriors, by projected-gradient least squares.
 
-    Rates start out equal. In each step, one aggregate gives the domains' expected totals; every
-    document then moves its own rate down the gradient of the squared errors and clips it to
-    [0, `max_rate`]. The errors are weighted by the inverse of the domains' overlap, which makes a
-    step of 1 safe and lets small domains converge as fast as large ones. Only a few numbers per
-    domain ever leave the executors.
+    The loss is the sum of the domains' squared errors, each over the domain's supply, so that small
+    domains converge as fast as large ones. Rates start out equal. In each step, every document
+    moves its own rate down the gradient and clips it to [0, `max_rate`]. A stride of 1 always
+    helps; the step's one aggregate also tries longer ones, and the gradient corrected for the
+    overlap of domains, and the best is taken. Only a few numbers per domain leave the executors.
 
     It stops when no domain is off by more than `tolerance` of the total, or when steps no longer
     help.
@@ -90,26 +91,28 @@ def fit_rates(
     if total_tokens is None:
         scarcest = (supply[shares > 0] / shares[shares > 0]).min()
         total_tokens = min(supply.sum(), _USABLE_SUPPLY * max_rate * scarcest)
-    # The ridge keeps domains that the classifier can't tell apart from pulling rates to extremes.
-    metric = np.linalg.pinv(overlap + 0.01 * np.diag(supply))
+    weighting = np.linalg.pinv(np.diag(supply))
+    untangling = np.linalg.pinv(overlap + 0.01 * np.diag(supply))
 
-    rate = F.lit(round(float(min(max_rate, total_tokens / supply.sum())), 9))
-    loss = np.inf
+    start = round(float(min(max_rate, total_tokens / supply.sum())), 9)
+    rated, targets = members.withColumn("rate", F.lit(start)), shares * total_tokens
+    errors = start * supply - targets
     for step in range(1, max_steps + 1):
-        rated = members.withColumn("rate", rate)
-        if step % _STEPS_PER_STAGE == 0:
-            members = rated = stage(rated)
-            rate = F.col("rate")
-        errors = _token_sums(rated, [F.col("rate") * p for p in posteriors]) - shares * total_tokens
         if np.abs(errors).max() <= tolerance * total_tokens:
             return rated
-        loss, before = errors @ metric @ errors, loss
-        if loss > 0.995 * before:
+        if step % _STEPS_PER_STAGE == 0:
+            rated = stage(rated)
+        trials = [
+            _moved_rate(stride * metric @ errors, max_rate)
+            for metric in (weighting, untangling)
+            for stride in _STRIDES
+        ]
+        totals = _token_sums(rated, [rate * p for rate in trials for p in posteriors])
+        outcomes = totals.reshape(len(trials), size) - targets
+        losses = (outcomes @ weighting * outcomes).sum(axis=1)
+        if losses.min() > 0.995 * (errors @ weighting @ errors):
             break
-        # Rounding hides the order in which tasks' sums arrived, so that reruns give equal rates.
-        pulls = (metric @ errors).round(9).tolist()
-        gradient = sum(p * pull for p, pull in zip(posteriors, pulls, strict=True))
-        rate = F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+        rated, errors = rated.withColumn("rate", trials[losses.argmin()]), outcomes[losses.argmin()]
     _log.warning("The domains miss their targets by %s tokens", errors.round().tolist())
     return rated
 
@@ -142,6 +145,14 @@ def mixture_report(plan: DataFrame) -> DataFrame:
     )
 
 
+def _moved_rate(pulls: np.ndarray, max_rate: float) -> Column:
+    """A document's rate less each domain's pull times its posterior, within the bounds."""
+    # Rounding hides the order in which tasks' sums arrived, so that reruns give equal rates.
+    terms = (f"posteriors[{place}] * {pull:.9f}D" for place, pull in enumerate(pulls))
+    moved = F.expr(f"greatest(rate - ({' + '.join(terms)}), 0D)")
+    return F.least(moved, F.lit(float(max_rate)))
+
+
 def _token_sums(members: DataFrame, factors: Sequence[Column]) -> np.ndarray:
     sums = [F.coalesce(F.sum(F.col("tokens") * factor), F.lit(0.0)) for factor in factors]
     return np.array(members.agg(F.array(*sums)).first()[0])

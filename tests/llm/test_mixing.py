@@ -67,12 +67,19 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier):
 def test_bounded_rates_match_targets_under_very_soft_membership(spark):
     dice = np.random.default_rng(2)
     tokens, posteriors = dice.integers(0, 500, 400), dice.dirichlet([1, 0.5, 0.3], 400)
-    shares, total = [0.35, 0.35, 0.3], tokens.sum() * 0.4
+    shares, total = [0.35, 0.35, 0.3], tokens.sum() * 0.45
     rates = fitted(spark, tokens, posteriors, shares, total, max_rate=1)
-    assert (rates.min(), rates.max()) == (0, 1)
+    assert 0 <= rates.min() < 0.02 and rates.max() == 1
     assert (rates * tokens) @ posteriors / total == pytest.approx(shares, abs=2e-4)
 
 
+def test_a_rate_stops_at_zero_where_an_exact_fit_needs_a_negative_one(spark):
+    tokens, posteriors = np.array([100, 100]), np.array([[0.9, 0.1], [0.2, 0.8]])
+    wanted, unwanted = fitted(spark, tokens, posteriors, [1, 0], 100, 2)
+    least_squares = (0.9 / 1.1) / (0.9**2 / 1.1 + 0.1**2 / 0.9)
+    assert (wanted, unwanted) == (pytest.approx(least_squares, abs=0.01), 0)
+
+
 def test_a_target_out_of_reach_is_approached_and_reported(spark, caplog):
     tokens, posteriors = np.array([100, 100, 10]), np.array([[1.0, 0], [1, 0], [0, 1]])
     assert fitted(spark, tokens, posteriors, [0.5, 0.5], 200, 2) == pytest.approx(
