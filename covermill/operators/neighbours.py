@@ -166,11 +166,11 @@ def _place_candidates(candidates: DataFrame, cell_size: int) -> tuple[DataFrame,
     placed, boxes = candidates.withColumn("cell", F.lit(0)), {}
     while uncut:
         grafts, divided = {}, set()
-        for cell, (planes, own_axes) in _cut_cells(placed, uncut, cell_size):
-            numbers = [cell, *range(len(axes), len(axes) + len(own_axes) - 1)]
-            axes = own_axes if len(axes) == 1 else axes + [axes[cell]] * (len(numbers) - 1)
+        for cell, planes, regions, own_axes in _cut_cells(placed, uncut, cell_size, not boxes):
+            numbers = [cell, *range(len(axes), len(axes) + regions - 1)]
+            axes = own_axes or axes + [axes[cell]] * (regions - 1)
             grafts[cell] = geometry.replace_regions(planes, dict(enumerate(numbers)))
-            divided.update(numbers if len(numbers) > 1 else ())
+            divided.update(numbers if regions > 1 else ())
         cuts = geometry.replace_regions(cuts, grafts)
         placed, uncut = materialize(candidates.withColumn("cell", _cell_of(cuts))), {}
         for cell, count, low, high in _measure_cells(placed, axes).collect():
@@ -180,8 +180,10 @@ def _place_candidates(candidates: DataFrame, cell_size: int) -> tuple[DataFrame,
     return placed, _Cells(cuts, boxes)
 
 
-def _cut_cells(placed: DataFrame, sizes: dict[int, int], cell_size: int) -> list[tuple]:
-    """For each of these cells, planes that cut it to size and the axes of the regions they make."""
+def _cut_cells(
+    placed: DataFrame, sizes: dict[int, int], cell_size: int, with_axes: bool
+) -> list[tuple]:
+    """Each cell, planes that cut it to size, the number of regions and perhaps their axes."""
     strides = literal_rows(
         placed.sparkSession,
         [(cell, max(1, math.ceil(size / _SAMPLE_PER_CUT))) for cell, size in sizes.items()],
@@ -192,12 +194,13 @@ def _cut_cells(placed: DataFrame, sizes: dict[int, int], cell_size: int) -> list
     def cut(drawn: pa.Table) -> pa.Table:
         sample, stride = as_matrix(drawn.sort_by("id")["vector"]), drawn["stride"][0].as_py()
         planes, regions = geometry.cut_regions(sample, max(fewest, cell_size // stride))
-        fitted = planes, [Box.around(sample[rows]).axes for rows in regions]
+        axes = [Box.around(sample[rows]).axes for rows in regions] if with_axes else None
+        fitted = planes, len(regions), axes
         return pa.table({"cell": drawn["cell"][:1], "fitted": [cloudpickle.dumps(fitted)]})
 
     drawn = placed.join(F.broadcast(strides), "cell").where("xxhash64(id) % stride = 0")
     found = drawn.groupBy("cell").applyInArrow(cut, "cell int, fitted binary").collect()
-    return [(cell, cloudpickle.loads(fitted)) for cell, fitted in sorted(found)]
+    return [(cell, *cloudpickle.loads(fitted)) for cell, fitted in sorted(found)]
 
 
 def _cell_of(cuts: Cut | int) -> Column:
