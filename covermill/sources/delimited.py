@@ -77,13 +77,14 @@ def read_delimited(
         options = {"sep": sep, "multiLine": spans_lines, "mode": "FAILFAST", "enforceSchema": False}
         files = [escape_glob(unquote(uri)) for uri in sorted(alike[header, spans_lines])]
         rows = spark.read.options(**DIALECT, **options).schema(ddl(kinds)).csv(files)
-        return rows.selectExpr(*map(quoted, schema), "_metadata.file_path AS _uri")
+        located = rows.selectExpr(*map(quoted, schema), "_metadata.file_path AS _uri")
+        return located.withColumns(parsed)
 
     nothing = literal_rows(spark, [], ddl({**schema, "_uri": "string"}))
     rows = reduce(DataFrame.union, (scan(*kind) for kind in alike), nothing)
     if source_column:
         rows = rows.join(literal_rows(spark, sources, f"_uri string, {source_column} int"), "_uri")
-    return rows.drop("_uri").withColumns(parsed)
+    return rows.drop("_uri")
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",", partition_by: Sequence[str] = ()) -> None:
