@@ -21,7 +21,7 @@ from covermill.llm.frames import text_or_empty
 TOKEN = np.dtype("<u4")
 
 _PORTION_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
 _SPACING_PROBE = " It's  two words,\n\n12 (naïve) l'été\t-- x . \r\n?"
@@ -92,7 +92,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         self._separator = self._ask(_SEPARATOR)
         self._by_word = len(self._separator) == TOKEN.itemsize and (
             self._ask(_SPACING_PROBE) == b"".join(map(self._ask, _SPACING_PROBE.split()))
@@ -104,22 +104,23 @@ class _Encoder:
             return map(self._ask, texts.to_pylist())
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        ids = pa.array(self._word_ids(coded.dictionary.to_numpy(False).tolist()), pa.binary())
-        per_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        ids = self._word_ids(coded.dictionary).take(coded.indices)
+        per_text = pa.ListArray.from_arrays(words.offsets, ids)
         return iter(pc.binary_join(per_text, b"").to_pylist())
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            for place, word, ids in zip(places, new, self._ask_together(new), strict=True):
-                found[place] = ids
-                if has_room and len(word) <= 32:
-                    self._known[word] = ids
-        return found
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Known ones are kept in Arrow, at a fifth of a dict's size."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
+        new = words.take(missing)
+        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        asked = (ids for call in calls for ids in self._ask_together(call.to_numpy(False).tolist()))
+        learned = pa.table([new, pa.array(asked, pa.binary())], schema=self._known.schema)
+        found = [*self._known["ids"].filter(places.is_valid()).chunks, *learned["ids"].chunks]
+        if self._known.nbytes + learned.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learned])
+        return pa.concat_arrays(found).take(np.argsort(np.append(known, missing)))
 
     def _ask_together(self, words: list[str]) -> list[bytes]:
         """One call for many words, unless one of them contains the separator's token."""
