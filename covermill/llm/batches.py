@@ -42,6 +42,8 @@ def portions(batches: Batches, column: str, size: int) -> Batches:
         changes = np.flatnonzero(np.diff(filled)) + 1
         for start, end in pairwise([0, *changes.tolist(), len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their task, and Arrow would hold on to its peak for as long.
+        pa.default_memory_pool().release_unused()
 
 
 def map_records(

@@ -20,7 +20,7 @@ from covermill.llm.frames import text_or_empty
 
 TOKEN = np.dtype("<u4")
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
