@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from covermill.llm.batches import map_records
 from covermill.llm.frames import lottery, sampling_share
+from covermill.operators.reshape import literal_rows
 
 UNDETERMINED = "und"
 
@@ -88,7 +89,8 @@ class LanguageModel:
         if sum(map(len, pairs.values())) > max_machines:
             raise ValueError(f"The labels need more than {max_machines} machines")
 
-        roles = spark.createDataFrame(
+        roles = literal_rows(
+            spark,
             [
                 (contest, pair, sign, lang, -(-examples_per_language // len(side)))
                 for contest, rivals in pairs.items()
@@ -153,8 +155,9 @@ def _group_by_family(
 
 def _examples(labelled: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
     """The features of a uniform sample of each language, numbered from 1 by `place`."""
-    spark, kinds = labelled.sparkSession, _character_kinds()
-    shares = spark.createDataFrame(
+    kinds = _character_kinds()
+    shares = literal_rows(
+        labelled.sparkSession,
         [(lang, sampling_share(per_language, size)) for lang, size in sizes.items()],
         "lang string, share double",
     )
