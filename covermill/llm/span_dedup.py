@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -34,10 +35,11 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Remove every sentence that lies in a span which occurred earlier in the corpus.
 
-    A span starts at each sentence and covers `sentences` of them. It takes more until it has
-    `min_words` words, as a few short sentences recur by chance, and fewer if they already have
-    `max_words`, so that a passage of one or two long sentences is caught too. Case and spacing
-    don't count. Earlier means in a lower doc_id, or further up in the same text.
+    Every run of `sentences` sentences with at least `min_words` words is a span. A span also starts
+    at each sentence, and one ends at each, so that a repeated passage goes from end to end. These
+    take more sentences until they have `min_words` words, as a few short ones recur by chance, and
+    fewer if they already have `max_words`, so that one or two long sentences are caught too. Case
+    and spacing don't count. Earlier means in a lower doc_id, or further up in the same text.
 
     All rows and columns are returned, with `text` cleaned and with n_sentences, n_removed and
     removed_chars added or replaced. Only 128-bit hashes of spans are shuffled to be compared.
@@ -77,21 +79,36 @@ def remove_repeated_spans(
     return annotate(docs, cuts, key, cleaned)
 
 
-def _spans(
-    text: str, sentences: int, min_words: int, max_words: int
-) -> Iterator[tuple[bytes, int]]:
-    """The hash and the last sentence of the span at each sentence, while the text has one."""
-    words = [sentence.split() for sentence in split_sentences(text.lower())]
-    plain = [" ".join(sentence).encode() for sentence in words]
+def _shortest_runs(
+    sizes: list[int], sentences: int, min_words: int, max_words: int
+) -> Iterator[tuple[int, int]]:
+    """The half-open range of the shortest span from each sentence, given their numbers of words."""
     end = held = 0
-    for first, leaving in enumerate(words):
+    for first, leaving in enumerate(sizes):
         while held < max_words and (end - first < sentences or held < min_words):
-            if end == len(words):
+            if end == len(sizes):
                 return
-            held += len(words[end])
+            held += sizes[end]
             end += 1
-        yield xxhash.xxh3_128_digest(b" ".join(plain[first:end])), end - 1
-        held -= len(leaving)
+        yield first, end
+        held -= leaving
+
+
+def _spans(
+    text: str, sentences: int, min_words: int, max_words: int
+) -> Iterator[tuple[bytes, int, int]]:
+    """The hash and the first and last sentence of each span of a text, each span once."""
+    words = [sentence.split() for sentence in split_sentences(text.lower())]
+    plain = [" ".join(sentence).encode() for sentence in words]
+    sizes, count = list(map(len, words)), len(words)
+    runs = set(_shortest_runs(sizes, sentences, min_words, max_words))
+    for first, end in _shortest_runs(sizes[::-1], sentences, min_words, max_words):
+        runs.add((count - end, count - first))
+    for first, end in enumerate(range(sentences, count + 1)):
+        if sum(sizes[first:end]) >= min_words:
+            runs.add((first, end))
+    for first, end in runs:
+        yield xxhash.xxh3_128_digest(b" ".join(plain[first:end])), first, end - 1
 
 
 def _hash_spans(batches: Batches, **shape: int) -> Batches:
@@ -101,19 +118,20 @@ def _hash_spans(batches: Batches, **shape: int) -> Batches:
     position, so a passage that is in every document doesn't crowd into one task.
     """
     for batch in portions(batches, "text", _PORTION_BYTES):
-        digests, lasts, counts = bytearray(), [], []
+        digests, firsts, lasts, counts = bytearray(), array("i"), array("i"), []
         for text in batch["text"]:
-            found = list(_spans(text.as_py(), **shape))
-            digests += b"".join(digest for digest, _ in found)
-            lasts += [last for _, last in found]
-            counts.append(len(found))
+            earlier = len(lasts)
+            for digest, first, last in _spans(text.as_py(), **shape):
+                digests += digest
+                firsts.append(first)
+                lasts.append(last)
+            counts.append(len(lasts) - earlier)
         if not lasts:
             continue
         high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
         doc_id = np.repeat(batch["doc_id"].to_numpy(), counts)
         version = np.repeat(batch["version"].to_numpy(), counts)
-        first = np.arange(len(lasts)) - np.repeat(np.cumsum(counts) - counts, counts)
-        spans = np.stack([high, low, doc_id, version, first, lasts])
+        spans = np.stack([high, low, doc_id, version, firsts, lasts])
         spans = spans[:, np.lexsort(spans[4::-1])]
 
         is_new = np.append(True, (spans[:2, 1:] != spans[:2, :-1]).any(axis=0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,19 +19,32 @@ def paragraph(dice, sentences, words=8):
     return "".join(f"{prose(dice, words)}. " for _ in range(sentences))
 
 
+def spans_of(sentences):
+    """The shortest full run from and up to each sentence, and every full run of three."""
+    sizes, count = [len(sentence.split()) for sentence in sentences], len(sentences)
+
+    def is_full(run):
+        words = sum(sizes[at] for at in run)
+        return words >= 40 or (words >= 20 and len(run) >= 3)
+
+    found = set()
+    for at in range(count):
+        starting = (range(at, end) for end in range(at + 1, count + 1))
+        ending = (range(first, at + 1) for first in range(at, -1, -1))
+        three = [range(at, at + 3)] if at + 3 <= count else []
+        found |= {next(filter(is_full, runs), None) for runs in (starting, ending, three)}
+    return sorted(found - {None}, key=min)
+
+
 def brute_force(rows):
     """Read the corpus in order, remembering every span."""
     seen = set()
     for doc_id, text in sorted(rows):
         sentences, removed = split_sentences(text), set()
-        for first in range(len(sentences)):
-            span = ()
-            for last in range(first, len(sentences)):
-                span += tuple(sentences[last].lower().split())
-                if len(span) >= 40 or (len(span) >= 20 and last - first >= 2):
-                    removed |= set(range(first, last + 1)) if span in seen else set()
-                    seen.add(span)
-                    break
+        for run in spans_of(sentences):
+            span = tuple(word for at in run for word in sentences[at].lower().split())
+            removed |= set(run) if span in seen else set()
+            seen.add(span)
         left = "".join(sentence for at, sentence in enumerate(sentences) if at not in removed)
         yield doc_id, left, len(sentences), len(removed), len(text) - len(left)
 
@@ -73,6 +87,31 @@ def test_one_long_sentence_is_caught_and_a_few_short_ones_are_not(spark):
     assert cleaned == {1: rows[0][1], 2: own[2] + own[3] + short}
 
 
+def test_a_repeated_passage_goes_whole_whatever_the_length_of_its_sentences(spark):
+    dice = random.Random(4)
+    shapes = [(40, 24, 15), (45, 5), (30, 15, 2, 2, 2), *product((7, 19, 41), repeat=3)]
+    rows, expected = [], []
+    for shape in shapes:
+        passage = "".join(paragraph(dice, 1, words) for words in shape)
+        own = [paragraph(dice, 3) for _ in range(5)]
+        original = own[0] + passage + own[1]
+        rows += [original, own[2] + passage + own[3], own[4] + passage, passage]
+        expected += [original, own[2] + own[3], own[4], ""]
+    cleaned = remove_repeated_spans(documents(spark, list(enumerate(rows))))
+    assert by_key(cleaned, "doc_id", "text") == dict(enumerate(expected))
+
+
+def test_three_long_lines_are_caught_when_broken_at_other_places(spark):
+    words = prose(random.Random(5), 130).split()
+
+    def lines(one, two):
+        return "\n".join(map(" ".join, (words[:one], words[one:two], words[two:])))
+
+    rows = [(1, lines(41, 85)), (2, lines(44, 88))]
+    cleaned = by_key(remove_repeated_spans(documents(spark, rows)), "doc_id", "text")
+    assert cleaned == {1: rows[0][1], 2: ""}
+
+
 def test_odd_documents(spark):
     dice = random.Random(3)
     passage, other, long = paragraph(dice, 3), paragraph(dice, 3), paragraph(dice, 20_000)
