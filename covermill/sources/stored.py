@@ -75,7 +75,7 @@ class StoredTable:
     def read_around(self, batch: DataFrame) -> DataFrame:
         """Current rows that include all that share their `cluster_by` values with a batch's rows.
 
-        Only the batch's buckets are opened, and in them Spark skips what lies outside the batch's
+        Spark prunes the scan to the batch's buckets, and in them skips what lies outside its
         range of the first column. Join the result to the batch to get the exact rows.
         """
         manifest = self.versions.current()
@@ -84,9 +84,8 @@ class StoredTable:
         leading = F.col(manifest.cluster_by[0])
         extent = [F.collect_set(_bucket(manifest)), F.min(leading), F.max(leading)]
         buckets, low, high = batch.agg(*extent).first()
-        wanted = {f"{_BUCKET_COLUMN}={bucket}" for bucket in buckets}
-        folders = [folder for folder in manifest.folders if folder.partition("/")[2] in wanted]
-        return self._read(manifest, folders).where(leading.isNull() | leading.between(low, high))
+        rows = self._read(manifest, manifest.folders, F.col(_BUCKET_COLUMN).isin(buckets))
+        return rows.where(leading.isNull() | leading.between(low, high))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
         """Make `rows` the whole content."""
@@ -160,24 +159,27 @@ class StoredTable:
             merged = self._read(manifest, crowded)
             self._add(merged, replace(manifest, folders=others))
 
-    def _read(self, manifest: Manifest, folders: list[str]) -> DataFrame:
+    def _read(
+        self, manifest: Manifest, folders: list[str], wanted: Column | str = "true"
+    ) -> DataFrame:
         """The rows of some folders. With a key, each key's from the last folder that has it."""
         key, buckets = manifest.key, _by_bucket(folders)
         later = [folder for bucket in buckets for folder in bucket[1:]]
         if key and later:
-            base = self._scan(manifest, [bucket[0] for bucket in buckets])
-            updates = self._scan(manifest, later)
+            base = self._scan(manifest, [bucket[0] for bucket in buckets]).where(wanted)
+            updates = self._scan(manifest, later).where(wanted)
             newest = updates.groupBy(*key).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
             untouched = lookup(base, newest.select(*key), key, "left_anti", match_nulls=True)
             if max(map(len, buckets)) > 2:
                 updates = lookup(updates, newest, newest.columns, "left_semi", match_nulls=True)
             rows = untouched.unionByName(updates)
         else:
-            rows = self._scan(manifest, folders)
+            rows = self._scan(manifest, folders).where(wanted)
         return rows.selectExpr(*map(quoted, manifest.schema))
 
     def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
-        columns = ddl({**manifest.schema, VERSION_COLUMN: "int"})
+        bucket = {_BUCKET_COLUMN: "int"} if manifest.cluster_by else {}
+        columns = ddl({**manifest.schema, VERSION_COLUMN: "int", **bucket})
         if not folders:
             return literal_rows(self._spark, [], columns)
         reader = self._spark.read.schema(columns).option("basePath", self.versions.root.path)

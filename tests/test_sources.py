@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
+import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -19,7 +20,7 @@ from covermill.sources import stored
 from covermill.sources.delimited import read_delimited, write_csv
 from covermill.sources.stored import StoredTable, write_report_set
 from covermill.sources.tables import read_table
-from tests.support import add_file, assert_same, settings, stopping_at_write
+from tests.support import add_file, assert_same, scans, settings, stopping_at_write
 
 
 @pytest.fixture
@@ -137,6 +138,20 @@ def test_upserts_replace_all_rows_of_a_key_and_get_folded(spark, tmp_path, pairs
     assert len(table.paths()) < 3
 
 
+def test_spark_prunes_the_buckets_around_a_batch(spark, tmp_path, pairs):
+    table = StoredTable(spark, str(tmp_path), key=["key"])
+    batch = pairs(("a", 2), ("z", 2), (None, 2))
+    assert table.upsert(pairs()).read_around(batch).isEmpty()
+    table.upsert(pairs(*((key, 1) for key in (*"abcdefghijklmnopqrstuvwxyz", None)))).upsert(batch)
+    with scans(spark) as found:
+        around = table.read_around(batch).collect()
+    assert Counter(row for row in around if row.key in ("a", "z", None)) == Counter(batch.collect())
+    assert len(around) < 13
+    pruned = re.compile(r"PartitionFilters: \[[^]]*key_bucket")
+    assert found and all(pruned.search(scan) for scan, _ in found)
+    assert table.read_around(pairs()).isEmpty()
+
+
 def test_fifty_batches_leave_few_folders_and_a_large_base_untouched(spark, tmp_path):
     def batch(number, keys):
         value = f"sha2(string(id + {number}), 256) AS value"
