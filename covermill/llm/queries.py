@@ -7,14 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.llm.collocations import mine_collocations, top_collocations
 from covermill.llm.domains import DomainClassifier
 from covermill.llm.embedding_dedup import embedding_duplicates
 from covermill.llm.language import LanguageModel
+from covermill.llm.licenses import license_summary
 from covermill.llm.line_dedup import remove_shared_lines
 from covermill.llm.mixing import plan_mixture
 from covermill.llm.near_dedup import near_duplicate_classes
 from covermill.llm.packing import pack_pieces
 from covermill.llm.permutation_index import PermutationIndex
+from covermill.llm.prefix_trie import PrefixTrie
 from covermill.llm.span_dedup import remove_repeated_spans
 from covermill.llm.tables import read_corpus
 from covermill.llm.tokens import token_pieces, tokenizer_file
@@ -90,6 +93,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's mentions of licences, and the labels of all templates that it matches."""
+    return license_summary(read_corpus(spark, data_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the trie of all conversations, with a digest of those that end there."""
+    return PrefixTrie.build(read_corpus(spark, data_dir, "conversations")).fingerprinted()
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    return top_collocations(mine_collocations(read_corpus(spark, data_dir, "documents")))
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize, cut and pack documents, keeping of each piece's ids only their checksum."""
     vocabulary = tokenizer_file(VOCABULARY, tokenizer_dir)

@@ -25,7 +25,10 @@ def folder(tmp_path_factory):
     return path
 
 
-@pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.embedding_components])
+@pytest.mark.parametrize(
+    "query",
+    [queries.deduplicated_lines, queries.embedding_components, queries.strongest_collocations],
+)
 def test_query_matches_its_definition(spark, folder, query):
     with duckdb.connect() as connection:
         for file in folder.iterdir():
