@@ -45,12 +45,12 @@ _SAMPLE_PER_CUT, _SAMPLE_PER_CELL = 2**16, 64
 _MOST_CELLS = 2**17
 _QUERIES_PER_TASK = (2_000, 50_000)
 
-_LISTS = "id long, distances array<double>, neighbour_ids array<long>"
-_LISTS_AND_VISITS = f"{_LISTS}, vector array<double>, radius double, elsewhere array<int>"
+LISTS = "id long, distances array<double>, neighbour_ids array<long>"
+_LISTS_AND_VISITS = f"{LISTS}, vector array<double>, radius double, elsewhere array<int>"
 
 
 @dataclass(frozen=True)
-class _Numbering:
+class Numbering:
     """Consecutive numbers for the tasks that search each cell."""
 
     sizes: np.ndarray
@@ -130,9 +130,10 @@ def nearest_neighbours(
         return _closest(asked, offered, k, slack)[0]
 
     at_home = materialize(queries.withColumn("cell", _cell_of(cells.cuts)))
-    first = materialize(_search_cells(at_home, placed, search_home, _LISTS_AND_VISITS))
+    first = materialize(search_cells(at_home, placed, search_home, _LISTS_AND_VISITS))
     visits = first.select("id", "vector", "radius", F.explode("elsewhere").alias("cell"))
-    return _merge_lists(first, _search_cells(visits, placed, search_away, _LISTS), k)
+    more = search_cells(visits, placed, search_away, LISTS)
+    return merge_lists(first, more, k, "array_size(elsewhere) AS other_cells")
 
 
 def neighbour_edges(lists: DataFrame, key: str) -> DataFrame:
@@ -241,7 +242,7 @@ def _measure_cells(placed: DataFrame, axes: list[np.ndarray]) -> DataFrame:
     )
 
 
-def _search_cells(
+def search_cells(
     visits: DataFrame,
     placed: DataFrame,
     search: Callable[[pa.Table, pa.Table], pa.Table],
@@ -254,7 +255,7 @@ def _search_cells(
     load = dict(visits.groupBy("cell").count().collect())
     counts = np.array([load.get(cell, 0) for cell in range(max(load, default=0) + 1)])
     even_share = counts.sum() / visits.sparkSession.sparkContext.defaultParallelism
-    tasks = _Numbering(np.ceil(counts / math.ceil(np.clip(even_share, *_QUERIES_PER_TASK))))
+    tasks = Numbering(np.ceil(counts / math.ceil(np.clip(even_share, *_QUERIES_PER_TASK))))
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def per_task(rows: DataFrame, task: Column) -> GroupedData:
@@ -286,7 +287,7 @@ def _closest(
     return pa.table(lists), radius
 
 
-def _merge_lists(first: DataFrame, more: DataFrame, k: int) -> DataFrame:
+def merge_lists(first: DataFrame, more: DataFrame, k: int, *carried: str) -> DataFrame:
     """Improve each first list with what other cells found, at most `k` entries from each."""
     entries = F.arrays_zip("distances", "neighbour_ids")
     found = more.where("array_size(distances) > 0").groupBy("id")
@@ -296,5 +297,5 @@ def _merge_lists(first: DataFrame, more: DataFrame, k: int) -> DataFrame:
         "id",
         "coalesce(best.distances, distances) AS distances",
         "coalesce(best.neighbour_ids, neighbour_ids) AS neighbour_ids",
-        "array_size(elsewhere) AS other_cells",
+        *carried,
     )
