@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
+import logging
 import string
 import struct
 import uuid
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -19,18 +22,21 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.errors import MissingInputError
 from covermill.llm.batches import map_records
 from covermill.llm.frames import bounded_sample, text_or_empty
 from covermill.operators.joins import lookup
 from covermill.sources.files import Folder, escape_glob
 from covermill.workspace import stage
 
+_log = logging.getLogger(__name__)
+
 # Skippable frames have one of sixteen magic numbers, followed by their size.
 _SKIPPABLE, _DICTIONARY_FRAME = 0x184D2A50, 0x184D2A5D
 _FRAME_HEADER = "<II"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
-_LARGEST_SAMPLE = 32 << 10
+_MANIFEST = "_archives.json"
 
 RECORD_SCHEMA = (
     "archive string, offset long, length long, record_type string, record_id string, url string, "
@@ -44,6 +50,7 @@ def write_warc(
     captured_at: datetime,
     min_revisit_bytes: int = 0,
     sample_records: int = 1000,
+    sample_bytes: int = 32 << 20,
     dictionary_bytes: int = 110 << 10,
     archive_bytes: int = 32 << 20,
     level: int = 3,
@@ -51,12 +58,14 @@ def write_warc(
     """Write one record per row of (page_id, url, html) to `.warc.zst` files in a new `folder`.
 
     Of pages with the same payload of at least `min_revisit_bytes`, the lowest page_id is a response
-    and the others are revisits of it. The dictionary is trained on the records of at most
-    `sample_records` responses of up to 32 KiB, as small records gain the most; if there is too
-    little to train on, archives have none. A file is closed once it has `archive_bytes`.
+    and the others are revisits of it. The dictionary is trained on at most `sample_records` records
+    of any size, which share `sample_bytes`: one that is longer than its share gives its beginning
+    and its end. If there is too little to train on, archives have no dictionary, with a warning. A
+    file is closed once it has `archive_bytes`.
 
     Tasks build the archives and Spark's own writer commits them, so any file system that Spark
-    reaches will do, and a failed or repeated task leaves nothing behind.
+    reaches will do, and a failed or repeated task leaves nothing behind. A manifest is written
+    last, without which `read_warc` refuses the folder.
 
     Null html is an empty payload, a null or empty url is `about:blank`, and spaces, control and
     non-ASCII characters in urls are percent-encoded. Repeated rows are written as often as they
@@ -70,8 +79,11 @@ def write_warc(
         F.col("url").cast("string"),
         text_or_empty("html").cast("binary").alias("payload"),
     )
-    small = captures.where(F.length("payload") <= _LARGEST_SAMPLE)
-    sample = bounded_sample(small, F.struct("page_id", "url"), sample_records).collect()
+    half = max(1, sample_bytes // (2 * sample_records))
+    ends = F.concat(F.substring("payload", 1, half), F.substring("payload", -half, half))
+    excerpt = F.when(F.length("payload") > 2 * half, ends).otherwise(F.col("payload"))
+    excerpts = captures.withColumn("payload", excerpt)
+    sample = bounded_sample(excerpts, F.struct("page_id", "url"), sample_records).collect()
     distinct = {bytes(page.payload): page for page in sample}
     examples = [_record(*page[:2], payload, None, date) for payload, page in distinct.items()]
     dictionary = _train_dictionary(examples, dictionary_bytes, level)
@@ -95,23 +107,30 @@ def write_warc(
     archives.selectExpr("string(file)").write.options(
         maxRecordsPerFile=1, compression="none", lineSep=_skippable(_SKIPPABLE, b"").decode()
     ).text(folder)
-    _name_archives(pages.sparkSession, folder)
+    _publish_archives(pages.sparkSession, folder)
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, foreign: bool = False) -> DataFrame:
     """One row per record of the `.warc.zst` files in a folder; see `RECORD_SCHEMA`.
 
     archive, offset and length locate the record's frames. A revisit has a null payload, but the
     size and the base32 SHA-1 digest of the payload that it stands for. A damaged or truncated
     frame, or a payload that doesn't match its digest, fails the job. A task holds whole files.
+
+    A folder whose write didn't finish, or that has lost or gained a file since, raises
+    `MissingInputError`. `foreign` archives, from another tool, are read without that check.
     """
+    files = _archive_files(spark, folder)
+    if not foreign:
+        listing = Folder(spark, folder)
+        if not listing.names(_MANIFEST) or listing.read_text(_MANIFEST) != _manifest(files):
+            raise MissingInputError(f"The archives in {folder} are not those of a finished write")
 
     def read_archives(files: Iterator[tuple]) -> Iterator[tuple]:
         for path, content in files:
             for offset, length, record in split_records(content):
                 yield path, offset, length, *_describe(record)
 
-    files = spark.read.load(escape_glob(folder), "binaryFile", pathGlobFilter="*.warc.zst")
     return map_records(files.select("path", "content"), read_archives, RECORD_SCHEMA)
 
 
@@ -173,10 +192,14 @@ def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _train_dictionary(records: list[bytes], size: int, level: int) -> bytes:
     """A dictionary of at most a tenth of the sample, or none if the trainer can't use so little."""
-    size = min(size, sum(map(len, records)) // 10)
-    if len(records) < 8 or size < 256:
+    total = sum(map(len, records))
+    size, step = min(size, total // 10), total // 16
+    if size < 256:
+        _log.warning("A sample of %d bytes is too small to train a dictionary on", total)
         return b""
-    return zstandard.train_dictionary(size, records, k=200, d=8, level=level).as_bytes()
+    # The trainer needs several samples, so a few long records are cut up.
+    samples = [record[at : at + step] for record in records for at in range(0, len(record), step)]
+    return zstandard.train_dictionary(size, samples, k=200, d=8, level=level).as_bytes()
 
 
 def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
@@ -273,12 +296,27 @@ def _record_id(page_id: int | None, target: str, digest: str, date: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{target} {date} {page_id} {digest}').urn}>"
 
 
-def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that the text writer has just committed their proper extension."""
-    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+def _archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(escape_glob(folder), "binaryFile", pathGlobFilter="*.warc.zst")
+
+
+def _manifest(files: DataFrame) -> str:
+    """The number of archives and of their bytes, from the listing alone."""
+    totals = files.selectExpr("count(*) AS archives", "sum(length) AS bytes").first()
+    return json.dumps(totals.asDict())
+
+
+def _publish_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files their proper extension, which Spark's writers can't, and add the manifest."""
+    as_path, listing = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), Folder(spark, folder)
     system = as_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for name in Folder(spark, folder).names("part-*.txt"):
+
+    def rename(name: str) -> None:
         written = as_path(f"{folder}/{name}")
         named = as_path(f"{folder}/{name.removesuffix('.txt')}.warc.zst")
         if system.getFileStatus(written).getLen() and not system.rename(written, named):
             raise OSError(f"Could not rename {folder}/{name}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(rename, listing.names("part-*.txt")))
+    listing.create_text(_MANIFEST, _manifest(_archive_files(spark, folder)))

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
+import shutil
 import struct
 from datetime import datetime
 
 import pytest
 import zstandard
 
-from covermill.llm import queries
+from covermill.errors import MissingInputError
+from covermill.llm import queries, warc
 from covermill.llm.tables import read_corpus
 from covermill.llm.warc import read_warc, restore_pages, split_records, write_warc
 from covermill.operators.reshape import literal_rows
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same, by_key, data_folder
 
 PAGES = "page_id long, url string, html string"
@@ -109,6 +112,34 @@ def test_revisits_name_their_response_unless_the_payload_is_small(spark, tmp_pat
     assert sum(link in record for file in files for *_, record in split_records(file)) == 19
 
 
+@pytest.mark.parametrize("pages", [1, 60])
+def test_large_pages_get_a_dictionary_too(spark, tmp_path, pages):
+    dice = random.Random(1)
+    rows = [(n, f"https://a.example/{n}", f"<p>{prose(dice, 7000)}</p>") for n in range(pages)]
+    write_warc(literal_rows(spark, rows, PAGES), str(tmp_path / "a"), MOMENT)
+    openings = {file.read_bytes()[:4] for file in (tmp_path / "a").glob("*.warc.zst")}
+    assert openings == {struct.pack("<I", 0x184D2A5D)}
+    assert_same(restore_pages(read_warc(spark, str(tmp_path / "a"))), rows)
+
+
+def test_a_stopped_write_is_never_read(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(warc, "_publish_archives", lambda *_: None)
+    write_warc(literal_rows(spark, [(1, None, "x")], PAGES), str(tmp_path / "a"), MOMENT)
+    assert "too small to train a dictionary" in caplog.text
+    with pytest.raises(MissingInputError):
+        read_warc(spark, str(tmp_path / "a"))
+
+
+def test_a_lost_archive_is_noticed(spark, sample, folder, tmp_path):
+    def left_out(_, names):
+        return [min(name for name in names if name.endswith(".warc.zst"))]
+
+    copy = str(shutil.copytree(folder, tmp_path / "copy", ignore=left_out))
+    with pytest.raises(MissingInputError):
+        read_warc(spark, copy)
+    assert 0 < read_warc(spark, copy, foreign=True).count() < sample.count()
+
+
 def test_no_pages(spark, tmp_path):
     write_warc(literal_rows(spark, [], PAGES), str(tmp_path / "a"), MOMENT)
     assert read_warc(spark, str(tmp_path / "a")).collect() == []
