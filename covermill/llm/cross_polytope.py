@@ -40,7 +40,7 @@ class CrossPolytopeHash:
         Tables get enough buckets for unrelated vectors among `rows` to rarely meet. Their number
         follows from how often simulated pairs at the threshold meet in one of them.
         """
-        width = max(32, 1 << (dimension - 1).bit_length())
+        width = padded_width(dimension)
         bits, axes = ceil(log2(16 * probes**2 * max(rows, 1))), []
         while bits > 0:
             axes.append(min(width, max(4, 1 << (bits - 1))))
@@ -76,6 +76,11 @@ class CrossPolytopeHash:
         return keys.reshape(rows, -1).view(np.int64)
 
 
+def padded_width(dimension: int) -> int:
+    """The dimensions in which vectors of this length are rotated."""
+    return max(32, 1 << (dimension - 1).bit_length())
+
+
 def hadamard_transform(values: np.ndarray) -> None:
     """The unscaled Walsh-Hadamard transform along the first axis, in place, in n log n steps."""
     half = len(values) // 2

@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 
 from covermill.functions.vectors import as_lists
 from covermill.llm.batches import Batches, groups
-from covermill.llm.cross_polytope import CrossPolytopeHash
-from covermill.llm.embeddings import as_doubles, checked_vectors, unit_rows
+from covermill.llm.cross_polytope import CrossPolytopeHash, padded_width
+from covermill.llm.embeddings import (
+    as_doubles,
+    by_length,
+    checked_vectors,
+    unit_rows,
+    vector_lengths,
+)
 from covermill.llm.linking import TILE, by_tile, class_members, cross_tiles, link_within_buckets
 from covermill.operators.joins import attach_totals, lookup
 from covermill.workspace import stage
 
+# Counting is one matrix product a tile, so its blocks can be this many times larger.
+_COUNTING_BLOCKS = 4
+_VECTOR = ["id", "digest"]
+
 
 def embedding_duplicates(
     embeddings: DataFrame,
@@ -36,30 +46,39 @@ def embedding_duplicates(
     Equal vectors become one. Each is then posted under `probes` buckets per table of a
     cross-polytope hash, and bucket mates are verified in blocks of `block_rows`. A pair exactly at
     the threshold shares no bucket with about the probability `miss_rate`, at any size of input, and
-    closer pairs far less often. Links are then counted exactly within each component.
+    closer pairs far less often. Each verified pair is counted once; see `_count_links`.
 
-    A vector that is null or zero, has a null or non-finite component or an unusual length, or lacks
-    an id links with nothing and is kept. Repeated rows are linked copies, and different vectors
-    under one vec_id share their component. Other columns are ignored, and an empty table gives no
-    rows.
+    Vectors of different lengths are never linked. One that is null or zero, has a null or
+    non-finite component, or lacks an id links with nothing and is kept. Repeated rows are linked
+    copies, and different vectors under one vec_id share their component. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
-    vectors, dimension = checked_vectors(embeddings)
+    vectors = checked_vectors(embeddings)
     distinct = stage(
         vectors.where("embedding IS NOT NULL")
         .groupBy(F.xxhash64("embedding").alias("digest"), F.col("embedding").alias("payload"))
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-    size = distinct.count()
-    hashing = CrossPolytopeHash.plan(dimension, size, threshold, miss_rate, probes, seed)
+    lengths = vector_lengths(distinct, "payload")
+    size = sum(lengths.values())
+    hashes = {
+        width: CrossPolytopeHash.plan(width, size, threshold, miss_rate, probes, seed)
+        for width in set(map(padded_width, lengths))
+    }
 
     @F.arrow_udf("array<long>")
     def buckets_of(payload: pa.Array) -> pa.Array:
-        buckets = hashing.buckets(unit_rows(as_doubles(payload)))
-        return as_lists(buckets.ravel(), np.full(len(buckets), buckets.shape[1]))
-
-    posted = stage(distinct.select("id", buckets_of("payload").alias("buckets")))
+        order, lists = [], []
+        for places, matrix in by_length(payload):
+            length = matrix.shape[1]
+            buckets = hashes[padded_width(length)].buckets(unit_rows(matrix)) ^ (length << 32)
+            lists.append(as_lists(buckets.ravel(), np.full(len(buckets), buckets.shape[1])))
+            order.append(places)
+        return pa.concat_arrays(lists).take(np.concatenate(order).argsort())
+
+    posted = stage(distinct.select(*_VECTOR, buckets_of("payload").alias("buckets")))
     components = link_within_buckets(
         posted.selectExpr("explode(buckets) AS bucket", "id", "1 AS weight"),
         distinct.select("id", "payload"),
@@ -67,13 +86,13 @@ def embedding_duplicates(
         block_rows,
     )
     linked = stage(lookup(distinct, class_members(components), ["id"], "inner"))
-    counted = stage(_count_links(linked, threshold, block_rows))
+    counted = stage(_count_links(linked, posted, threshold, block_rows))
     repeated = stage(distinct.where("copies > 1"))
     rows = vectors.withColumn("digest", F.xxhash64("embedding"))
     rows = lookup(rows, repeated, {"digest": "digest", "embedding": "payload"})
     rows = rows.withColumn("id", F.coalesce("id", "vec_id"))
-    component = "coalesce(bucket, id)"
-    return lookup(rows, counted, ["id", "digest"]).selectExpr(
+    component = "coalesce(component, id)"
+    return lookup(rows, counted, _VECTOR).selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
         f"{component} AS component_id",
@@ -82,51 +101,128 @@ def embedding_duplicates(
 
 
 def _cosine_comparer(vectors: pa.Array, threshold: float) -> Callable:
-    units = unit_rows(as_doubles(vectors))
-    return lambda one, others: units[others] @ units[one] >= threshold
+    """A tile holds several lengths only where they share a vec_id."""
+    parts = list(by_length(vectors))
+    units, lengths = np.zeros((len(vectors), parts[-1][1].shape[1])), np.zeros(len(vectors))
+    for places, matrix in parts:
+        units[places, : matrix.shape[1]], lengths[places] = unit_rows(matrix), matrix.shape[1]
+
+    def similar(one: int, others: np.ndarray) -> np.ndarray:
+        return (units[others] @ units[one] >= threshold) & (lengths[others] == lengths[one])
 
+    return similar
 
-def _count_links(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Per distinct vector, its component as `bucket` and the rows of other vectors it links with.
 
-    Two vectors within half the threshold's angle of a third point are linked. A component's core,
-    the members that close to its centre, is therefore counted without being compared with itself,
-    and a tight crowd of near copies costs linear time.
+def _count_links(
+    members: DataFrame, posted: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
+    """Per linked vector, its `component` and the rows of other vectors that it links with.
+
+    A pair is verified and counted in the first bucket that it shares, so a long chain costs what
+    its links do. Two vectors within half the threshold's angle of a third point are linked. A
+    component's core, the members that close to its centre, is therefore counted without being
+    compared with itself, and a tight crowd of near copies costs linear time too.
     """
 
+    def count_in_tiles(batches: Batches) -> Batches:
+        found = []
+        for tile in groups(batches, *TILE):
+            counts = _tile_links(tile, threshold)
+            found.append(tile.select(_VECTOR).append_column("links", pa.array(counts)))
+            if len(found) == 256:
+                yield pa.concat_batches(found)
+                found = []
+        yield from found
+
+    placed = stage(_with_cores(members.withColumnRenamed("bucket", "component"), threshold))
+    seats = _counting_buckets(placed, posted, block_rows).withColumn("weight", F.lit(1))
+    tiles = by_tile(cross_tiles(seats, F.col("core"), _COUNTING_BLOCKS * block_rows))
+    core_rows = F.expr("sum(if(core, copies, 0)) AS core_rows")
+    in_core = attach_totals(placed.drop("payload"), ["crowd"], core_rows).selectExpr(
+        *_VECTOR, "if(core, core_rows - copies, 0) AS links", "component"
+    )
+    compared = tiles.mapInArrow(count_in_tiles, "id long, digest long, links long")
+    return (
+        in_core.unionByName(compared, allowMissingColumns=True)
+        .groupBy(*_VECTOR)
+        .agg(F.sum("links").alias("links"), F.min("component").alias("component"))
+    )
+
+
+def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
+    """Add the `crowd`, a component's vectors of one length, and who is in its `core`."""
+
     @F.arrow_udf("boolean")
     def is_central(payload: pa.Array, centre: pa.Array) -> pa.Array:
+        cosines = np.zeros(len(payload))
         with np.errstate(invalid="ignore"):
-            cosines = (unit_rows(as_doubles(payload)) * unit_rows(as_doubles(centre))).sum(axis=1)
+            for places, matrix in by_length(payload):
+                centres = unit_rows(as_doubles(centre.take(places)))
+                cosines[places] = (unit_rows(matrix) * centres).sum(axis=1)
         return pa.array(cosines > sqrt((1 + threshold) / 2) + 1e-9)
 
-    def count_in_tiles(batches: Batches) -> Batches:
-        for tile in groups(batches, *TILE):
-            units, blocks = unit_rows(as_doubles(tile["payload"])), tile["block"].to_numpy()
-            sides = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else blocks
-            links = (units @ units.T >= threshold) & (sides[:, None] != sides)
-            counts = pa.array(links @ tile["copies"].to_numpy())
-            yield tile.select(["id", "digest", "bucket"]).append_column("links", counts)
-
+    members = members.withColumn("crowd", F.xxhash64("component", F.size("payload")))
     centres = (
-        members.select("bucket", F.posexplode("payload").alias("axis", "value"))
-        .groupBy("bucket", "axis")
+        members.select("crowd", F.posexplode("payload").alias("axis", "value"))
+        .groupBy("crowd", "axis")
         .agg(F.sum("value").alias("value"))
-        .groupBy("bucket")
+        .groupBy("crowd")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
     )
-    placed = stage(
-        lookup(members, centres, ["bucket"])
-        .withColumns({"core": is_central("payload", "centre"), "weight": F.lit(1)})
-        .drop("centre")
-    )
-    core = placed.where("core").select("id", "digest", "bucket", "copies")
-    in_core = attach_totals(core, ["bucket"], F.sum("copies").alias("rows"))
-    compared = by_tile(cross_tiles(placed, F.col("core"), block_rows)).mapInArrow(
-        count_in_tiles, "id long, digest long, bucket long, links long"
-    )
+    centred = lookup(members, centres, ["crowd"])
+    return centred.withColumn("core", is_central("payload", "centre")).drop("centre")
+
+
+def _counting_buckets(placed: DataFrame, posted: DataFrame, block_rows: int) -> DataFrame:
+    """Each member once per `bucket` in which it meets others, with its `earlier` such buckets.
+
+    A crowd's buckets are merged into one if that takes fewer comparisons, or if all its members
+    outside the core fit in one block anyway.
+    """
+    sizes = F.count_if(~F.col("core")).alias("outside"), F.count("*").alias("members")
+    large = placed.groupBy("crowd").agg(*sizes).where(F.col("outside") > block_rows)
+    large = stage(large.selectExpr("crowd", "double(outside) * members AS all_pairs"))
+    shared = F.array("crowd")
+    if not large.isEmpty():
+        postings = stage(
+            lookup(placed.drop("payload"), large, ["crowd"], "left_semi")
+            .join(posted, _VECTOR)
+            .selectExpr(*_VECTOR, "crowd", "core", "explode(array_distinct(buckets)) AS bucket")
+            .withColumn("bucket", F.xxhash64("crowd", "bucket"))
+        )
+        met = postings.groupBy("crowd", "bucket").agg(*sizes).where("outside > 0 AND members > 1")
+        pairs = attach_totals(met, ["crowd"], F.expr("sum(double(outside) * members) AS pairs"))
+        sparse = lookup(pairs, large, ["crowd"]).where("pairs < all_pairs").select("bucket")
+        lists = (
+            lookup(postings, sparse, ["bucket"], "left_semi")
+            .groupBy(*_VECTOR)
+            .agg(F.sort_array(F.collect_list("bucket")).alias("shared"))
+        )
+        placed, shared = stage(placed.join(lists, _VECTOR, "left")), F.coalesce("shared", shared)
     return (
-        compared.union(in_core.selectExpr("id", "digest", "bucket", "rows - copies"))
-        .groupBy("id", "digest", "bucket")
-        .agg(F.sum("links").alias("links"))
+        placed.withColumn("shared", shared)
+        .select("*", F.posexplode("shared").alias("place", "bucket"))
+        .withColumn("earlier", F.slice("shared", 1, "place"))
+        .select(*_VECTOR, "payload", "copies", "core", "bucket", "earlier")
     )
+
+
+def _tile_links(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
+    """Per row, the copies of the vectors that it links with here and met in no earlier bucket."""
+    units, blocks = unit_rows(as_doubles(tile["payload"])), tile["block"].to_numpy()
+    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+    links = units[low] @ units[high].T >= threshold
+    holders = np.repeat(np.arange(len(tile)), tile["earlier"].value_lengths())
+    buckets, places = np.unique(tile["earlier"].flatten().to_numpy(), return_inverse=True)
+    for start in range(0, len(buckets), 1024):
+        held = np.zeros((len(tile), min(1024, len(buckets) - start)), np.float32)
+        listed = places // 1024 == start // 1024
+        held[holders[listed], places[listed] - start] = 1
+        held = held[:, held.sum(axis=0) > 1]
+        links &= held[low] @ held[high].T == 0
+    if tile["low"][0] == tile["high"][0]:
+        links = np.triu(links, 1)
+    copies, counts = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    counts[low] += links @ copies[high]
+    counts[high] += copies[low] @ links
+    return counts

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +20,10 @@ _IS_USABLE = """
 """
 
 
-def checked_vectors(rows: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int]:
-    """Every row's vec_id and embedding, which is made null if unusable, and the dimension.
+def checked_vectors(rows: DataFrame) -> DataFrame:
+    """Every row's vec_id and embedding, which is made null if it is unusable.
 
-    A usable vector has an id, `dimension` components, by default the most common number, and is
-    neither zero nor has a null or non-finite component. Without any, the dimension is 0.
+    A usable vector has an id, and is neither zero nor has a null or non-finite component.
     """
     single = dict(rows.select("embedding").dtypes)["embedding"] == "array<float>"
     vectors = rows.select(
@@ -29,16 +31,24 @@ def checked_vectors(rows: DataFrame, dimension: int | None = None) -> tuple[Data
         F.col("embedding").cast("array<float>" if single else "array<double>"),
     )
     usable = F.expr(_IS_USABLE) & F.col("vec_id").isNotNull()
-    if dimension is None:
-        sizes = vectors.where(usable).groupBy(F.size("embedding").alias("size")).count()
-        commonest = sizes.orderBy(F.desc("count"), "size").first()
-        dimension = commonest["size"] if commonest else 0
-    usable &= F.size("embedding") == dimension
-    return vectors.withColumn("embedding", F.when(usable, F.col("embedding"))), dimension
+    return vectors.withColumn("embedding", F.when(usable, F.col("embedding")))
+
+
+def vector_lengths(vectors: DataFrame, column: str = "embedding") -> dict[int, int]:
+    """How many of the vectors have each number of components."""
+    return dict(sorted(vectors.groupBy(F.array_size(column)).count().dropna().collect()))
+
+
+def by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length among usable vectors, the places of those that have it, and their matrix."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        places = np.flatnonzero(lengths == length)
+        yield places, as_doubles(vectors if len(places) == len(vectors) else vectors.take(places))
 
 
 def as_doubles(vectors: pa.Array) -> np.ndarray:
-    """Usable vectors as the rows of a matrix in double precision."""
+    """Usable vectors of one length as the rows of a matrix in double precision."""
     return as_matrix(vectors).astype(np.float64)
 
 

@@ -6,9 +6,11 @@ Files" (2008).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from math import ceil, inf
+from functools import partial, reduce
+from itertools import pairwise
+from math import ceil, inf, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,91 +20,92 @@ from pyspark.sql import functions as F
 from covermill.functions.columns import constant
 from covermill.functions.vectors import as_lists, as_matrix
 from covermill.llm.batches import Batches, runs
-from covermill.llm.embeddings import as_doubles, checked_vectors
+from covermill.llm.embeddings import as_doubles, checked_vectors, vector_lengths
 from covermill.llm.frames import bounded_sample, deal_shards
+from covermill.operators.hashed_neighbours import true_neighbours
+from covermill.operators.reshape import literal_rows
 from covermill.workspace import stage
 
-# A query visits enough cells to have covered this share of the sample's true neighbours.
-_COVERAGE = 0.995
-_ROWS_AT_ONCE = 512
+# A query reads enough inverted files to have covered this share of the trial queries' true
+# neighbours, and as many postings as it takes for the reading to be worth a task's while.
+_COVERAGE, _LEAST_POSTINGS = 0.97, 2000
+_TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 512, 10
+_SAMPLE_PER_PIVOT = 16
+_VALUES_AT_ONCE = 1 << 20
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
-class PermutationIndex:
-    """Every usable vector with its nearest pivots in order, in shards of a bounded size.
+class Space:
+    """The vectors of one length, each posted with its permutation under its nearest pivot.
 
-    The vectors that are nearest to one pivot are its cell. Cells are laid end to end and cut into
-    equal shards, so small cells share a shard and a crowded one is spread over many.
+    The pivots' inverted files are laid end to end and cut into equal shards, so short files share a
+    shard and a crowded one is spread over many. A query reads those of its `reach` nearest pivots.
     """
 
     entries: DataFrame
     pivots: np.ndarray
-    cell_sizes: np.ndarray
+    file_sizes: np.ndarray
     prefix: int
     reach: int
     shards: int
     shard_rows: int
 
+
+@dataclass(frozen=True)
+class PermutationIndex:
+    """Every usable vector with its nearest pivots in order, in a `Space` for each length."""
+
+    spaces: dict[int, Space]
+
     @classmethod
     def build(
         cls,
         embeddings: DataFrame,
-        pivots: int = 512,
+        pivots: int | None = None,
         prefix: int = 64,
-        sample_rows: int = 4096,
+        sample_rows: int = 100_000,
         shard_rows: int = 8192,
         seed: int = 0,
     ) -> PermutationIndex:
         """Index all rows of (vec_id, embedding) by their `prefix` nearest of `pivots` pivots.
 
-        Only the pivots, and the number of cells that a query visits, are fitted on a sample, of at
-        most `sample_rows` vectors. Clustered data need few cells and shapeless data most of them.
-        About the square root of the number of rows is a good number of pivots.
+        The pivots default to four times the square root of the rows, so that a query reads an ever
+        smaller share of a growing table. Only they are fitted on a sample, of at most `sample_rows`
+        vectors. How many files a query reads is measured, by searching all rows for a few hundred
+        of them: clustered data need few, and shapeless data many.
 
-        A vector that is null or zero, has a null or non-finite component or an unusual length, or
-        lacks an id takes no part. Repeated rows count once, other columns are ignored, and an
-        empty table gives an index that finds nothing.
+        Vectors of different lengths never meet. One that is null or zero, has a null or non-finite
+        component, or lacks an id takes no part. Repeated rows count once, other columns are
+        ignored, and an empty table gives an index that finds nothing.
         """
-        vectors, dimension = checked_vectors(embeddings)
-        vectors = vectors.where("embedding IS NOT NULL")
-        drawn = bounded_sample(vectors, "vec_id", sample_rows, seed).toArrow()["embedding"]
-        sample = np.unique(as_doubles(drawn), axis=0) if len(drawn) else np.ones((1, dimension))
-        chosen = _spread_pivots(sample, pivots, seed)
-        prefix = min(prefix, len(chosen))
-
-        @F.arrow_udf("array<short>")
-        def permutation_of(embedding: pa.Array) -> pa.Array:
-            nearest = _pivot_order(as_doubles(embedding), chosen, prefix)
-            return as_lists(nearest.ravel(), np.full(len(nearest), prefix))
-
-        entries = stage(vectors.withColumn("permutation", permutation_of("embedding")))
-        cell = F.col("permutation")[0]
-        sizes = np.zeros(len(chosen), np.int64)
-        for pivot, size in entries.groupBy(cell).count().collect():
-            sizes[pivot] = size
-        shards = max(1, ceil(sizes.sum() / shard_rows))
-        shard_rows = max(1, ceil(sizes.sum() / shards))
-        start = constant((sizes.cumsum() - sizes).tolist(), "array<long>")[cell]
-        place = start + F.pmod(F.xxhash64("vec_id"), constant(sizes.tolist(), "array<long>")[cell])
-        entries = entries.withColumn("shard", F.floor(place / shard_rows))
-        return cls(entries, chosen, sizes, prefix, _reach(sample, chosen), shards, shard_rows)
+        if not 1 <= prefix <= 255:
+            raise ValueError("A permutation lists between 1 and 255 pivots")
+        vectors, spaces = checked_vectors(embeddings), {}
+        for length, size in vector_lengths(vectors).items():
+            own = vectors.where(F.array_size("embedding") == length)
+            wanted = min(pivots or max(4 * isqrt(size), 256), np.iinfo(np.int16).max)
+            sample = _distinct_sample(own, min(_SAMPLE_PER_PIVOT * wanted, sample_rows), seed)
+            spaces[length] = _post(own, _fit_pivots(sample, wanted, seed), prefix, shard_rows, seed)
+        return cls(spaces)
 
     def search(self, queries: DataFrame, k: int = 10, patience: float = 3) -> DataFrame:
         """The `k` nearest found for each (vec_id, embedding): query_id, rank, vec_id and score.
 
-        A query goes to the shards of its nearest cells. There it reads the inverted files of its
-        own pivots, which gives every vector's footrule distance. Vectors are then measured in that
-        order until `patience` times as many have been seen as it took to find the best `k`, so
-        there is no fixed limit on candidates, and a hard query digs deeper.
+        A query goes to the shards with the inverted files of its nearest pivots, and ranks those
+        postings, and no others, by footrule distance. Vectors are then measured in that order until
+        `patience` times as many have been seen as it took to find the best `k`, so there is no
+        fixed limit on candidates, and a hard query digs deeper.
 
         The score is the Euclidean distance in double precision. Ties go to the smaller vec_id, a
-        query never finds its own id, and unusable queries get no rows. Query ids must be unique.
+        query never finds its own id, and unusable queries get no rows. Of several vectors under one
+        query id, the smallest is searched.
         """
-        return self._nearest(queries, k, self.reach, patience)
+        return self._nearest(queries, k, patience, exhaustive=False)
 
     def search_exhaustively(self, queries: DataFrame, k: int = 10) -> DataFrame:
-        """`search` by brute force: every query is measured against every vector."""
-        return self._nearest(queries, k, len(self.pivots), inf)
+        """`search` by brute force: every query is measured against every vector of its length."""
+        return self._nearest(queries, k, inf, exhaustive=True)
 
     def recall(self, queries: DataFrame, k: int = 10, patience: float = 3) -> float:
         """The share of the queries' true neighbours that `search` finds; 1 if there are none."""
@@ -110,81 +113,104 @@ class PermutationIndex:
         truth = self.search_exhaustively(queries, k).join(found, ["query_id", "vec_id"], "left")
         return truth.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
-    def _nearest(self, queries: DataFrame, k: int, reach: int, patience: float) -> DataFrame:
-        asked, _ = checked_vectors(queries, self.pivots.shape[1])
-        route = partial(
-            _route,
-            pivots=self.pivots,
-            cell_sizes=self.cell_sizes,
-            shard_rows=self.shard_rows,
-            prefix=self.prefix,
-            reach=reach,
-            k=k,
-        )
-        routed = f"{asked.schema.toDDL()}, permutation array<short>, shard array<long>"
-        visits = (
-            asked.where("embedding IS NOT NULL")
-            .distinct()
-            .mapInArrow(route, routed)
-            .withColumn("shard", F.explode("shard"))
-        )
-        found = (
-            self.entries.withColumn("asks", F.lit(0))
-            .unionByName(visits.withColumn("asks", F.lit(1)))
-            .transform(deal_shards, self.shards)
+    def share_read(self, queries: DataFrame, k: int = 10) -> float:
+        """The postings that `search` ranks, as a share of the pairs that brute force measures."""
+        read = pairs = 0
+        for space, visits in self._visits(queries, k, exhaustive=False):
+            files = visits.select("vec_id", F.explode("files").alias("file"))
+            size = constant(space.file_sizes.tolist(), "array<long>")[F.col("file")]
+            postings, asked = files.agg(F.sum(size), F.count_distinct("vec_id")).first()
+            read, pairs = read + (postings or 0), pairs + asked * space.file_sizes.sum().item()
+        return read / max(pairs, 1)
+
+    def _visits(
+        self, queries: DataFrame, k: int, exhaustive: bool
+    ) -> Iterator[tuple[Space, DataFrame]]:
+        asked = checked_vectors(queries).groupBy("vec_id").agg(F.expr("min(embedding) embedding"))
+        schema = f"{asked.schema.toDDL()}, permutation array<short>, shard long, files array<short>"
+        for length, space in self.spaces.items():
+            route = partial(
+                _route,
+                pivots=space.pivots,
+                file_sizes=space.file_sizes,
+                shard_rows=space.shard_rows,
+                prefix=space.prefix,
+                reach=len(space.pivots) if exhaustive else space.reach,
+                postings=max(k + 1, _LEAST_POSTINGS),
+            )
+            yield space, asked.where(F.array_size("embedding") == length).mapInArrow(route, schema)
+
+    def _nearest(self, queries: DataFrame, k: int, patience: float, exhaustive: bool) -> DataFrame:
+        searches = (
+            space.entries.withColumn("asks", F.lit(0))
+            .unionByName(visits.withColumn("asks", F.lit(1)), allowMissingColumns=True)
+            .transform(deal_shards, space.shards)
             .sortWithinPartitions("shard", "asks", "vec_id", "embedding")
             .mapInArrow(
-                partial(_search_shards, pivots=len(self.pivots), k=k, patience=patience),
-                "query_id long, vec_id long, score double",
+                partial(_search_shards, pivots=len(space.pivots), k=k, patience=patience), _FOUND
             )
+            for space, visits in self._visits(queries, k, exhaustive)
         )
+        found = reduce(DataFrame.union, searches, literal_rows(queries.sparkSession, [], _FOUND))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
-class InvertedFiles:
-    """For each pivot, the rows that have it among their nearest, and at which position."""
-
-    def __init__(self, permutations: np.ndarray, pivots: int) -> None:
-        self._size, self._prefix = permutations.shape
-        postings = np.argsort(permutations, axis=None, kind="stable")
-        ends = np.bincount(permutations.ravel(), minlength=pivots).cumsum()[:-1]
-        self._rows = np.split(postings // self._prefix, ends)
-        self._positions = np.split((postings % self._prefix).astype(np.int16), ends)
+def footrule(posted: np.ndarray, asked: np.ndarray, pivots: int) -> np.ndarray:
+    """The summed differences in position between each asked and each posted permutation.
 
-    def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """Each row's summed differences in position, an unlisted pivot standing just past the end.
-
-        That is the distance of two rows with nothing in common, less what their shared pivots save.
-        """
-        listed = permutation.tolist()
-        rows = np.concatenate([self._rows[pivot] for pivot in listed])
-        later = [np.maximum(self._positions[pivot], own) for own, pivot in enumerate(listed)]
-        saved = np.bincount(rows, self._prefix - np.concatenate(later), self._size)
-        return self._prefix * (self._prefix + 1) - 2 * saved.astype(np.int64)
+    An unlisted pivot stands just past the end. The distance is then that of two permutations with
+    nothing in common, less what their shared pivots save.
+    """
+    prefix, table = asked.shape[1], np.zeros((pivots, len(asked)), np.uint8)
+    worth = np.arange(prefix, 0, -1, dtype=np.uint8)
+    table[asked, np.arange(len(asked))[:, None]] = worth
+    saved = np.minimum(table[posted.T], worth[:, None, None]).sum(axis=0, dtype=np.uint16)
+    return prefix * (prefix + 1) - 2 * saved.T
 
 
 class _Shard:
-    """The distinct rows of one shard in order of id, with their inverted files."""
+    """The distinct rows of one shard in order of id, and each inverted file's postings."""
 
     def __init__(self, entries: pa.RecordBatch, pivots: int) -> None:
         ids, vectors = entries["vec_id"].to_numpy(), as_doubles(entries["embedding"])
         is_new = np.append(True, (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1))
-        self._ids, self._vectors = ids[is_new], vectors[is_new]
-        self._files = InvertedFiles(as_matrix(entries["permutation"])[is_new], pivots)
+        self._ids, self._vectors, self._pivots = ids[is_new], vectors[is_new], pivots
+        self._permutations = as_matrix(entries["permutation"])[is_new]
+        self._files = dict(_rows_by_value(self._permutations[:, 0]))
+
+    def search(self, queries: pa.RecordBatch, k: int, patience: float) -> pa.RecordBatch:
+        """Each file is ranked at once for all queries that read it."""
+        ids, permutations = queries["vec_id"].to_numpy(), as_matrix(queries["permutation"])
+        readers = np.repeat(np.arange(len(ids)), queries["files"].value_lengths())
+        ranks = np.full((len(ids), len(self._ids)), -1, np.int32)
+        for pivot, readings in _rows_by_value(queries["files"].flatten().to_numpy()):
+            if (rows := self._files.get(pivot)) is not None:
+                own, posted = readers[readings], self._permutations[rows]
+                ranks[own[:, None], rows] = footrule(posted, permutations[own], self._pivots)
+        asked = zip(ids, as_doubles(queries["embedding"]), ranks, strict=True)
+        found, scores = zip(*(self._rerank(*query, k, patience) for query in asked), strict=True)
+        return pa.record_batch(
+            {
+                "query_id": np.repeat(ids, list(map(len, found))),
+                "vec_id": np.concatenate(found),
+                "score": np.concatenate(scores),
+            }
+        )
 
-    def nearest(
-        self, own_id: int, vector: np.ndarray, permutation: np.ndarray, k: int, patience: float
+    def _rerank(
+        self, own_id: int, vector: np.ndarray, ranks: np.ndarray, k: int, patience: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and distances of the best `k` among the rows with the smallest footrule."""
-        size = len(self._ids)
-        ranked = np.sort(self._files.footrule(permutation) * size + np.arange(size)) % size
-        ranked = ranked[self._ids[ranked] != own_id]
+        read = np.flatnonzero(ranks >= 0)
+        read = read[self._ids[read] != own_id]
+        ranked = read[ranks[read].astype(np.uint16).argsort(kind="stable")]
         distances, best, needed = np.empty(0), np.empty(0, int), 4 * k
         while len(distances) < (depth := int(min(len(ranked), patience * needed))):
             fresh = self._vectors[ranked[len(distances) : depth]] - vector
             distances = np.append(distances, np.sqrt((fresh * fresh).sum(axis=1)))
-            best = np.lexsort((ranked[:depth], distances))[:k]
+            close = np.flatnonzero(distances <= np.sort(distances)[:k][-1])
+            best = close[np.lexsort((ranked[close], distances[close]))[:k]]
             needed = best.max() + 1
         return self._ids[ranked[best]], distances[best]
 
@@ -199,79 +225,117 @@ def _search_shards(batches: Batches, pivots: int, k: int, patience: float) -> Ba
             entries.append(part)
         elif entries:
             shard = shard or _Shard(pa.concat_batches(entries), pivots)
-            ids, vectors = part["vec_id"].to_numpy(), as_doubles(part["embedding"])
-            asked = zip(ids, vectors, as_matrix(part["permutation"]), strict=True)
-            lists = [shard.nearest(*query, k, patience) for query in asked]
-            found, scores = zip(*lists, strict=True)
-            yield pa.record_batch(
-                {
-                    "query_id": np.repeat(ids, list(map(len, found))),
-                    "vec_id": np.concatenate(found),
-                    "score": np.concatenate(scores),
-                }
-            )
+            for start in range(0, len(part), 128):
+                yield shard.search(part.slice(start, 128), k, patience)
 
 
 def _route(
     batches: Batches,
     pivots: np.ndarray,
-    cell_sizes: np.ndarray,
+    file_sizes: np.ndarray,
     shard_rows: int,
     prefix: int,
     reach: int,
-    k: int,
+    postings: int,
 ) -> Batches:
-    """Add each query's permutation and the shards of its nearest cells, with over `k` rows."""
-    ends = cell_sizes.cumsum()
-    first_shards, stops = (ends - cell_sizes) // shard_rows, (ends - 1) // shard_rows + 1
-
-    def shards_of(order: np.ndarray) -> np.ndarray:
-        enough = cell_sizes[order].cumsum().searchsorted(k + 1) + 1
-        cells = order[: max(reach, enough)]
-        cells = cells[cell_sizes[cells] > 0]
-        counts = stops[cells] - first_shards[cells]
-        shifts = np.repeat(stops[cells] - counts.cumsum(), counts)
-        return np.unique(shifts + np.arange(len(shifts)))
-
+    """Each query with its permutation, once for every shard and with the `files` to read there."""
+    ends = file_sizes.cumsum()
+    first_shards, stops = (ends - file_sizes) // shard_rows, (ends - 1) // shard_rows + 1
     for whole in batches:
         for start in range(0, len(whole), 64):
             batch = whole.slice(start, 64)
             orders = _pivot_order(as_doubles(batch["embedding"]), pivots, len(pivots))
-            shards = [shards_of(order) for order in orders]
+            sizes, is_read = file_sizes[orders], np.empty(orders.shape, bool)
+            is_near = (np.arange(len(pivots)) < reach) | (sizes.cumsum(axis=1) - sizes < postings)
+            np.put_along_axis(is_read, orders, is_near & (sizes > 0), axis=1)
+
+            rows, files = np.nonzero(is_read)
+            spans = stops[files] - first_shards[files]
+            shards = np.repeat(stops[files] - spans.cumsum(), spans) + np.arange(spans.sum())
+            rows, files = rows.repeat(spans), files.repeat(spans).astype(np.int16)
+            visits = np.flatnonzero(np.diff(rows * stops[-1] + shards, prepend=-1))
             permutations = as_lists(orders[:, :prefix].ravel(), np.full(len(batch), prefix))
-            visited = as_lists(np.concatenate(shards), np.array(list(map(len, shards))))
-            yield batch.append_column("permutation", permutations).append_column("shard", visited)
+            yield (
+                batch.append_column("permutation", permutations)
+                .take(rows[visits])
+                .append_column("shard", pa.array(shards[visits]))
+                .append_column("files", as_lists(files, np.diff(visits, append=len(files))))
+            )
+
+
+def _post(vectors: DataFrame, pivots: np.ndarray, prefix: int, shard_rows: int, seed: int) -> Space:
+    prefix = min(prefix, len(pivots))
+
+    @F.arrow_udf("array<short>")
+    def permutation_of(embedding: pa.Array) -> pa.Array:
+        nearest = _pivot_order(as_doubles(embedding), pivots, prefix)
+        return as_lists(nearest.ravel(), np.full(len(nearest), prefix))
+
+    entries = stage(vectors.withColumn("permutation", permutation_of("embedding")))
+    file, sizes = F.col("permutation")[0], np.zeros(len(pivots), np.int64)
+    for pivot, size in entries.groupBy(file).count().collect():
+        sizes[pivot] = size
+    shards = ceil(sizes.sum() / shard_rows)
+    shard_rows = ceil(sizes.sum() / shards)
+    start = constant((sizes.cumsum() - sizes).tolist(), "array<long>")[file]
+    place = start + F.pmod(F.xxhash64("vec_id"), constant(sizes.tolist(), "array<long>")[file])
+    reach = _reach(entries, sizes.sum().item(), pivots, seed)
+    sharded = entries.withColumn("shard", F.floor(place / shard_rows))
+    return Space(sharded, pivots, sizes, prefix, reach, shards, shard_rows)
+
+
+def _reach(entries: DataFrame, size: int, pivots: np.ndarray, seed: int) -> int:
+    """How far down its own order of pivots a trial query finds the files of its true neighbours."""
+    trials = _distinct_sample(entries, _TRIAL_QUERIES, seed + 1)
+    stock = entries.selectExpr("vec_id AS id", "cast(embedding AS array<double>) AS vector")
+    neighbours = true_neighbours(trials, stock, min(_TRIAL_NEIGHBOURS + 1, size))
+    files = _pivot_order(np.concatenate(neighbours), pivots, 1).reshape(len(trials), -1)
+    positions = np.argsort(_pivot_order(trials, pivots, len(pivots)), axis=1)
+    is_other = (neighbours != trials[:, None]).any(axis=2)
+    needed = np.append(np.take_along_axis(positions, files, 1)[is_other], 0)
+    return 1 + int(np.quantile(needed, _COVERAGE, method="higher"))
+
+
+def _distinct_sample(vectors: DataFrame, size: int, seed: int) -> np.ndarray:
+    drawn = bounded_sample(vectors, "vec_id", size, seed).select("embedding").toArrow()
+    return np.unique(as_doubles(drawn["embedding"]), axis=0)
 
 
 def _pivot_order(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
     """Per vector, its `length` nearest pivots, nearest first."""
-    middle = np.median(pivots, axis=0)
-    centred = pivots - middle
+    middle = np.median(pivots[:256], axis=0)
+    centred, step = pivots - middle, 1 + _VALUES_AT_ONCE // len(pivots)
     halves = (centred * centred).sum(axis=1) / 2
     orders = np.empty((len(vectors), length), np.int16)
-    for start in range(0, len(vectors), _ROWS_AT_ONCE):
-        rows = slice(start, start + _ROWS_AT_ONCE)
-        orders[rows] = np.argsort(halves - (vectors[rows] - middle) @ centred.T)[:, :length]
+    for start in range(0, len(vectors), step):
+        gaps = halves - (vectors[start : start + step] - middle) @ centred.T
+        nearest = gaps.argpartition(length - 1, axis=1)[:, :length]
+        order = np.take_along_axis(gaps, nearest, 1).argsort(axis=1)
+        orders[start : start + step] = np.take_along_axis(nearest, order, 1)
     return orders
 
 
-def _spread_pivots(sample: np.ndarray, wanted: int, seed: int) -> np.ndarray:
-    """Draw pivots with odds that grow with the distance to those drawn, so crowds get few."""
+def _fit_pivots(sample: np.ndarray, wanted: int, seed: int) -> np.ndarray:
+    """Draw pivots with odds that grow with the distance to those drawn, so crowds get few.
+
+    They then move to the middle of the vectors that they attract, which evens out the files.
+    """
     random = np.random.default_rng(seed)
-    chosen, gaps = [random.integers(len(sample))], np.full(len(sample), inf)
-    while len(chosen) < min(wanted, np.iinfo(np.int16).max):
-        gaps = np.minimum(gaps, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
-        if not gaps.any():
-            break
-        chosen.append((gaps / random.exponential(size=len(sample))).argmax())
-    return sample[chosen]
-
-
-def _reach(sample: np.ndarray, pivots: np.ndarray) -> int:
-    """How far down its own order of pivots a sampled vector finds the cells of its neighbours."""
-    probes = sample[:: 1 + len(sample) // _ROWS_AT_ONCE]
-    cells = _pivot_order(sample, pivots, 1)[:, 0]
-    positions = np.argsort(_pivot_order(probes, pivots, len(pivots)), axis=1)
-    gaps = (sample * sample).sum(axis=1) - 2 * probes @ sample.T
-    neighbours = np.argsort(gaps, axis=1)[:, :11]
-    return 1 + int(np.quantile(np.take_along_axis(positions, cells[neighbours], 1), _COVERAGE))
+    pivots, fresh, gaps = sample[:0], sample[random.integers(len(sample), size=1)], inf
+    while len(fresh):
+        pivots = np.vstack([pivots, fresh])
+        nearest = fresh[_pivot_order(sample, fresh, 1)[:, 0]]
+        gaps = np.minimum(gaps, ((sample - nearest) ** 2).sum(axis=1))
+        more = min(wanted - len(pivots), 1 + len(pivots) // 4, np.count_nonzero(gaps))
+        fresh = sample[np.argsort(-gaps / random.exponential(size=len(sample)))[:more]]
+    for _ in range(2):
+        for pivot, rows in _rows_by_value(_pivot_order(sample, pivots, 1)[:, 0]):
+            pivots[pivot] = sample[rows].mean(axis=0)
+    return pivots
+
+
+def _rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = values.argsort(kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    spans = pairwise([*starts.tolist(), len(values)])
+    return zip(distinct.tolist(), (order[start:end] for start, end in spans), strict=True)

@@ -7,6 +7,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from covermill.llm import embedding_dedup
 from covermill.llm.cross_polytope import CrossPolytopeHash, hadamard_transform
 from covermill.llm.embedding_dedup import embedding_duplicates
 from covermill.llm.embeddings import unit_rows
@@ -72,6 +73,30 @@ def test_crowds_chains_and_borderline_pairs_equal_brute_force(spark):
     assert_same(embedding_duplicates(table, miss_rate=1e-5, block_rows=40), expected)
 
 
+def test_a_long_chain_is_counted_in_its_buckets_and_not_in_all_pairs(spark, monkeypatch):
+    dice = np.random.default_rng(4)
+    chain = [unit_rows(dice.normal(size=(1, 32)))]
+    for _ in range(1499):
+        chain.append(turned(dice, chain[-1], 0.93))
+    points, seats, by_tile = np.concatenate(chain), [], embedding_dedup.by_tile
+    monkeypatch.setattr(embedding_dedup, "by_tile", lambda own: seats.append(own) or by_tile(own))
+    table = literal_rows(spark, enumerate(points.tolist()), VECTORS)
+    links = (points @ points.T >= 0.9).sum(axis=1).tolist()
+    expected = [(n, count - 1, 0, n == 0) for n, count in enumerate(links)]
+    assert_same(embedding_duplicates(table, miss_rate=1e-5, block_rows=20), expected)
+    tiles = seats[0].groupBy("bucket", "low", "high").count()
+    assert tiles.selectExpr("sum(count * count)").first()[0] < len(points) ** 2 / 10
+
+
+def test_vectors_link_within_their_own_length(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [1.0, 2.1]), (4, [1.0, 2.0, 0.0])]
+    rows += [(5, [1.0, 2.0, 0.1]), (6, [1.0] * 40), (7, [1.0] * 39 + [2.0]), (7, [1.0, 2.2])]
+    assert_same(
+        embedding_duplicates(literal_rows(spark, rows, VECTORS)).drop("kept"),
+        [(1, 3, 1), (2, 3, 1), (3, 3, 1), (4, 1, 4), (5, 1, 4), (6, 1, 1), (7, 1, 1), (7, 3, 1)],
+    )
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0]]
     rows = [

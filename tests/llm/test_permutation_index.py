@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from covermill.llm import queries
-from covermill.llm.permutation_index import InvertedFiles, PermutationIndex
+from covermill.llm.permutation_index import PermutationIndex, footrule
 from covermill.llm.tables import read_corpus
 from covermill.operators.reshape import literal_rows
 from tests.llm.support import with_clashing_columns
@@ -35,12 +35,12 @@ def checked_recall(found, points, every):
     return np.mean(hits)
 
 
-def test_inverted_files_give_the_footrule_distance():
+def test_prefixes_give_the_footrule_distance():
     dice = np.random.default_rng(1)
     orders = np.array([dice.permutation(20) for _ in range(50)], np.int16)
     positions = np.minimum(np.argsort(orders, axis=1), 6)
-    found = InvertedFiles(orders[:, :6], 20).footrule(orders[0, :6])
-    assert found.tolist() == np.abs(positions - positions[0]).sum(axis=1).tolist()
+    found = footrule(orders[:, :6], orders[:7, :6], 20)
+    assert found.tolist() == np.abs(positions - positions[:7, None]).sum(axis=2).tolist()
 
 
 def test_recall_over_many_shards_when_a_third_are_copies(spark):
@@ -49,7 +49,8 @@ def test_recall_over_many_shards_when_a_third_are_copies(spark):
     points[dice.random(6000) < 1 / 3] = points[0].copy()
     table = literal_rows(spark, enumerate(points.tolist()), VECTORS)
     index = PermutationIndex.build(table, sample_rows=1500, shard_rows=600)
-    assert max(size for _, size in index.entries.groupBy("shard").count().collect()) < 700
+    shards = index.spaces[32].entries.groupBy("shard").count().collect()
+    assert max(size for _, size in shards) < 700
     asked = table.where("vec_id % 50 = 0")
     recall = checked_recall(index.search(asked), points, 50)
     assert recall >= 0.9
@@ -61,10 +62,28 @@ def test_clustered_data_are_searched_in_few_cells(spark):
     points = 100 + 10 * dice.normal(size=(30, 16)).repeat(100, 0) + dice.normal(size=(3000, 16))
     table = literal_rows(spark, enumerate(points.tolist()), VECTORS)
     index = PermutationIndex.build(table, pivots=128, prefix=16, shard_rows=50)
-    assert index.reach <= 12
+    assert index.spaces[16].reach <= 12
     assert checked_recall(index.search(table.where("vec_id % 20 = 0")), points, 20) >= 0.95
 
 
+def test_a_query_reads_a_smaller_share_of_a_larger_table(spark):
+    dice, shares = np.random.default_rng(4), []
+    for size in (10_000, 40_000):
+        points = dice.normal(size=(size, 16))
+        table = literal_rows(spark, enumerate(points.tolist()), VECTORS)
+        index, asked = PermutationIndex.build(table), table.where("vec_id % 200 = 0")
+        assert checked_recall(index.search(asked), points, 200) >= 0.9
+        shares.append(index.share_read(asked))
+    assert shares[1] < 0.75 * shares[0] < 0.25
+
+
+def test_each_length_is_a_space_of_its_own(spark):
+    rows = [(n, [1.0, 0.0, n]) for n in (1, 2, 4)] + [(5, [3.0, 4.0]), (6, [3.0, 4.0])]
+    index = PermutationIndex.build(literal_rows(spark, rows, VECTORS))
+    asked = literal_rows(spark, [rows[0], rows[3], (5, [9.0, 9.0]), (7, [1.0])], VECTORS)
+    assert_same(index.search(asked), [(1, 1, 2, 1), (1, 2, 4, 3), (5, 1, 6, 0)])
+
+
 def test_recall_on_the_sample_corpus(spark):
     folder = data_folder("sf0.1")
     rows = sorted(read_corpus(spark, folder, "embeddings").collect())
