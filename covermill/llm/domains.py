@@ -35,15 +35,11 @@ class DomainClassifier:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 20_000,
-        max_markers: int = 20_000,
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
     ) -> DomainClassifier:
         """Learn from a uniform sample of at most `max_examples` rows of `labels` (doc_id, domain).
 
-        Half of the sample chooses at most `max_markers` markers and the other half calibrates them.
+        Every term that passes the test on one half of it is a marker; the other half calibrates.
         Labels with a null or without a document are ignored, and of a document's several labels
         the first by name counts. Without any label, the classifier has no domains.
         """
@@ -55,7 +51,7 @@ class DomainClassifier:
         tally = examples.groupBy("domain").agg(F.count_if(~F.col("calibrates")))
         sizes = dict(sorted(tally.collect()))
         domains = tuple(sizes)
-        markers = stage(_markers(examples.where("NOT calibrates"), sizes, max_markers))
+        markers = stage(_markers(examples.where("NOT calibrates"), sizes))
         held_out = _evidence(examples.where("calibrates"), markers, len(domains), "domain")
         points = sorted(held_out.select("doc_id", "domain", "evidence").collect())
         features = np.array([[1.0, *point.evidence] for point in points])
@@ -101,8 +97,8 @@ def _with_terms(docs: DataFrame) -> DataFrame:
     )
 
 
-def _markers(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """The markers most common in their domain: the term's hash, the domain's place, the ratio."""
+def _markers(examples: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """All markers: the term's hash, the domain's place, the ratio."""
     held = examples.select("domain", F.explode("terms").alias("term"))
     tallies = [F.count_if(F.col("domain") == domain) for domain in sizes]
     counts = held.groupBy(F.xxhash64("term").alias("term")).agg(
@@ -115,8 +111,6 @@ def _markers(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFram
         counts.select("term", "anywhere", F.posexplode("tallies").alias("place", "inside"))
         .withColumn("ratio", ratio - _STANDARD_ERRORS * F.sqrt(1 / inside + 1 / outside))
         .where((F.col("inside") > 1) & (F.col("ratio") > _LEAST_LOG_RATIO))
-        .orderBy((F.col("inside") / (size + 1)).desc(), "term", "place")
-        .limit(limit)
         .select("term", "place", "ratio")
     )
 
@@ -124,11 +118,11 @@ def _markers(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFram
 def _evidence(docs: DataFrame, markers: DataFrame, domains: int, *carried: str) -> DataFrame:
     """Per document, its tokens and the logarithm of its evidence for each domain.
 
-    The markers are bounded by `max_markers`, and terms are summed where they are read, so only one
-    row per document is shuffled.
+    The markers are staged, so Spark knows their size. If it is small enough to broadcast them,
+    terms are summed where they are read, and only one row per document is shuffled.
     """
     terms = docs.select("*", F.posexplode_outer("terms").alias("at", "word"))
-    found = terms.join(F.broadcast(markers), F.xxhash64("word") == F.col("term"), "left")
+    found = terms.join(markers, F.xxhash64("word") == F.col("term"), "left")
     sums = [F.expr(f"log1p(sum(if(place = {place}, ratio, 0D)))") for place in range(domains)]
     return (
         found.where("at = 0 OR ratio IS NOT NULL")

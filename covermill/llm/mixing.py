@@ -31,6 +31,7 @@ def plan_mixture(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     seed: int = 0,
+    token_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per doc_id: tokens, posteriors (a map by domain), rate, and the number of copies drawn.
 
@@ -40,6 +41,9 @@ def plan_mixture(
     possible, with a warning. A document gets the whole part of its rate in copies, and one more
     with the probability of the rest, drawn from its id.
 
+    Tokens are words, unless `token_counts` has rows of (doc_id, tokens) from a tokenizer. A
+    document then has the sum of its rows there, or none.
+
     Weights are scaled to sum to 1 over the classifier's domains, and a domain without a weight has
     0. If none has a weight, as when there are no labels, the mix is left as it is. Null and empty
     texts have no tokens but get a rate. Rows that share a doc_id, null included, are one document.
@@ -47,7 +51,12 @@ def plan_mixture(
     """
     if max_rate <= 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("Weights can't be negative, and max_rate must be positive")
-    members = stage(classifier.memberships(docs))
+    members = classifier.memberships(docs)
+    if token_counts is not None:
+        counted = token_counts.groupBy("doc_id").agg(F.sum("tokens").alias("tokens"))
+        joined = members.drop("tokens").join(counted, "doc_id", "left")
+        members = joined.fillna(0, ["tokens"]).select(members.columns)
+    members = stage(members)
     shares = np.array([weights.get(domain, 0) for domain in classifier.domains], float)
     if shares.any():
         rated = fit_rates(members, shares / shares.sum(), total_tokens, max_rate)

@@ -9,11 +9,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from covermill.llm import queries
 from covermill.llm.domains import DomainClassifier
 from covermill.llm.mixing import draw_mixture, fit_rates, mixture_report, plan_mixture
+from covermill.llm.tables import read_corpus
 from covermill.operators.reshape import literal_rows
 from tests.llm.support import documents, has_clashing_columns, prose, with_clashing_columns
-from tests.support import by_key, final_plan, rows_of
+from tests.support import by_key, data_folder, final_plan, rows_of
 
 LABELS = "doc_id long, domain string"
 DICE = random.Random(1)
@@ -88,6 +90,40 @@ def test_a_target_out_of_reach_is_approached_and_reported(spark, caplog):
     assert "miss their targets" in caplog.text
 
 
+def test_the_sample_is_mixed_as_by_plain_projected_gradient(spark):
+    folder = data_folder("sf0.1")
+    plan = sorted(queries.domain_mixture(spark, folder).collect())
+    docs = sorted(read_corpus(spark, folder, "documents").select("doc_id", "text").collect())
+    tokens = np.array([len((text or "").encode().split()) for _, text in docs])
+    assert [(row.doc_id, row.tokens) for row in plan] == [*zip(dict(docs), tokens, strict=True)]
+
+    posteriors = np.array([[row.posteriors[name] for name in queries.TARGET_MIX] for row in plan])
+    rates, supply = np.array([row.rate for row in plan]), tokens @ posteriors
+    targets = np.array([*queries.TARGET_MIX.values()]) * tokens.sum()
+    plain = np.ones(len(plan))
+    for _ in range(2000):
+        errors = (plain * tokens) @ posteriors - targets
+        plain = (plain - posteriors @ (errors / supply)).clip(0, 4)
+    assert (rates * tokens) @ posteriors == pytest.approx(targets, abs=2e-4 * tokens.sum())
+    assert np.abs(rates - plain).mean() < 0.01
+    assert sum(row.copies for row in plan) == pytest.approx(rates.sum(), rel=0.02)
+
+
+def test_every_marker_is_kept(spark):
+    texts = [" ".join(f"{side}{number}" for number in range(12_000)) for side in "ab"] * 60
+    labels = literal_rows(spark, [(n, text[0]) for n, text in enumerate(texts)], LABELS)
+    fit = DomainClassifier.fit(documents(spark, enumerate(texts)), labels)
+    assert fit.markers.count() == 24_000
+
+
+def test_the_mix_can_be_met_in_a_tokenizers_tokens(docs, classifier):
+    counts = docs.selectExpr("doc_id", "explode(array(length(text), 1)) AS tokens")
+    plan = plan_mixture(docs, classifier, EVEN, total_tokens=300_000, token_counts=counts)
+    assert by_key(plan, "doc_id", "tokens") == {n: len(text) + 1 for n, text in enumerate(TEXTS)}
+    expected = [row.expected_tokens for row in mixture_report(plan).collect()]
+    assert expected == pytest.approx([100_000] * 3, rel=0.001)
+
+
 def test_odd_documents(spark, classifier):
     long = prose(random.Random(3), 100_000, "es")
     rows = [(1, None), (2, ""), (3, long), (4, TEXTS[0]), (4, TEXTS[0]), (None, TEXTS[1])]
