@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from covermill.llm.batches import scramble
+from covermill.llm.words import all_spaced
 
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -27,7 +28,7 @@ class Bags(NamedTuple):
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """Each text's runs of `width` lower-cased words. A shorter text is a single shingle."""
-    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
+    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(all_spaced(pc.utf8_lower(texts))))
     coded = words.values.dictionary_encode()
     spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))

@@ -39,7 +39,8 @@ def near_duplicate_classes(
     """Per row: doc_id, class_id (the lowest doc_id it is linked to, through any chain) and kept.
 
     Documents are linked if their multisets of shingles overlap by at least `threshold`: the sum of
-    the smaller counts over the sum of the larger. Case and spacing don't count.
+    the smaller counts over the sum of the larger. Case and spacing don't count, and in scripts
+    without spaces each character is a word.
 
     1. Documents with equal multisets become one, so copies cost nothing further.
     2. BagMinHash signatures are cut into `bands`, and an equal band makes a bucket.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from covermill.functions.columns import aliased
 from covermill.llm.batches import Batches, portions
 from covermill.llm.frames import annotate, text_or_empty
+from covermill.llm.words import has_unspaced, spaced
 
 # A sentence ends at a line break, at a full-width stop, or at white space after a stop and any
 # closing quotes or brackets. It owns the white space after it, so the sentences add up to the text.
@@ -39,7 +40,8 @@ def remove_repeated_spans(
     at each sentence, and one ends at each, so that a repeated passage goes from end to end. These
     take more sentences until they have `min_words` words, as a few short ones recur by chance, and
     fewer if they already have `max_words`, so that one or two long sentences are caught too. Case
-    and spacing don't count. Earlier means in a lower doc_id, or further up in the same text.
+    and spacing don't count, and in scripts without spaces each character is a word. Earlier means
+    in a lower doc_id, or further up in the same text.
 
     All rows and columns are returned, with `text` cleaned and with n_sentences, n_removed and
     removed_chars added or replaced. Only 128-bit hashes of spans are shuffled to be compared.
@@ -98,7 +100,8 @@ def _spans(
     text: str, sentences: int, min_words: int, max_words: int
 ) -> Iterator[tuple[bytes, int, int]]:
     """The hash and the first and last sentence of each span of a text, each span once."""
-    words = [sentence.split() for sentence in split_sentences(text.lower())]
+    parts = split_sentences(text.lower())
+    words = [sentence.split() for sentence in (map(spaced, parts) if has_unspaced(text) else parts)]
     plain = [" ".join(sentence).encode() for sentence in words]
     sizes, count = list(map(len, words)), len(words)
     runs = set(_shortest_runs(sizes, sentences, min_words, max_words))

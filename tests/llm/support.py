@@ -28,6 +28,12 @@ def prose(dice: random.Random, words: int, lang: str = "en") -> str:
     return " ".join("".join(dice.choices(syllables, k=dice.randint(1, 4))) for _ in range(words))
 
 
+def unspaced_prose(dice: random.Random, sentences: int) -> str:
+    """Sentences of 40 random Han characters, without any space."""
+    characters = [chr(code) for code in range(0x4E00, 0x5600)]
+    return "".join("".join(dice.choices(characters, k=40)) + "。" for _ in range(sentences))
+
+
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
     """A table of (doc_id, text)."""
     return literal_rows(spark, rows, "doc_id long, text string").repartition(partitions)

@@ -19,6 +19,7 @@ from tests.llm.support import (
     lose_shuffle_output,
     lowest_reachable,
     prose,
+    unspaced_prose,
     with_clashing_columns,
 )
 from tests.support import assert_same
@@ -139,3 +140,9 @@ def test_odd_documents(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_a_near_copy_without_spaces_is_found(spark):
+    text, other = (unspaced_prose(random.Random(seed), 15) for seed in (1, 2))
+    docs = documents(spark, enumerate([text, text[:300] + "の" + text[301:], other]))
+    assert_same(near_duplicate_classes(docs), [(0, 0, True), (1, 0, False), (2, 2, True)])

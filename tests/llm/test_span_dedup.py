@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from covermill.llm import queries
 from covermill.llm.span_dedup import remove_repeated_spans, split_sentences
 from covermill.llm.tables import read_corpus
-from tests.llm.support import documents, has_clashing_columns, prose, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    has_clashing_columns,
+    prose,
+    unspaced_prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same, by_key, data_folder
 
 
@@ -142,3 +148,9 @@ def test_odd_documents(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
+
+
+def test_a_passage_without_spaces_is_removed(spark):
+    passage, own = (unspaced_prose(random.Random(seed), 15) for seed in (1, 2))
+    cleaned = remove_repeated_spans(documents(spark, enumerate([passage, passage, own + passage])))
+    assert by_key(cleaned, "doc_id", "text") == {0: passage, 1: "", 2: own}
