@@ -26,6 +26,28 @@ _SETTINGS = "_index.json"
 _LANES = 512
 
 
+@dataclass(frozen=True)
+class _Amended:
+    """A large table that is left as it is, and all changes to it in two small ones."""
+
+    base: DataFrame
+    withdrawn: DataFrame | None = None
+    added: DataFrame | None = None
+
+    def rows(self) -> DataFrame:
+        """The current rows, in a plan whose size doesn't depend on the number of changes."""
+        if self.withdrawn is None:
+            return self.base
+        return _without(self.base, self.withdrawn).unionByName(self.added)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> _Amended:
+        """With `rows` in place of all that have one of the `keys`. Both are staged."""
+        if self.withdrawn is None:
+            return _Amended(self.base, keys, rows)
+        added = _without(self.added, keys).unionByName(rows).hint("rebalance")
+        return _Amended(self.base, stage(self.withdrawn.union(keys).distinct()), stage(added))
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """Which documents hold which lines.
@@ -47,18 +69,28 @@ class LineIndex:
     lines. A null or empty text is one empty line. Empty tables are allowed everywhere.
     """
 
-    references: DataFrame
-    shared: DataFrame
+    _references: _Amended
+    _shared: _Amended
     filters: DataFrame
     shards: int
     min_chars: int
 
+    @property
+    def references(self) -> DataFrame:
+        """The key and doc_id of every indexed line."""
+        return self._references.rows()
+
+    @property
+    def shared(self) -> DataFrame:
+        """Each shared key with its number of `documents` and its `owner`."""
+        return self._shared.rows()
+
     @classmethod
     def build(cls, docs: DataFrame, min_chars: int = 10) -> LineIndex:
         """The index of all rows of (doc_id, text). Other columns are ignored."""
         references = stage(_line_keys(docs, min_chars).distinct())
         shared = stage(_count_references(references))
-        return cls(references, shared, *_new_filters(shared), min_chars)
+        return cls(_Amended(references), _Amended(shared), *_new_filters(shared), min_chars)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LineIndex:
@@ -66,8 +98,8 @@ class LineIndex:
         folder = Folder(spark, path)
         if not folder.names(_SETTINGS):
             raise MissingInputError(f"No complete line index at {path}")
-        tables = (spark.read.parquet(escape_glob(f"{path}/{name}")) for name in _TABLES)
-        return cls(*tables, **json.loads(folder.read_text(_SETTINGS)))
+        *exact, filters = (spark.read.parquet(escape_glob(f"{path}/{name}")) for name in _TABLES)
+        return cls(*map(_Amended, exact), filters, **json.loads(folder.read_text(_SETTINGS)))
 
     def save(self, path: str) -> LineIndex:
         """Write the index to a new folder, which also compacts its updates, and read it back."""
@@ -84,7 +116,7 @@ class LineIndex:
 
     def delete(self, docs: DataFrame) -> LineIndex:
         """Forget documents, by doc_id alone. Their lines pass to the next lowest holder."""
-        return self._replace(docs, self.references.limit(0))
+        return self._replace(docs, self._references.base.limit(0))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Drop from indexed documents each shared line that another document owns.
@@ -119,11 +151,12 @@ class LineIndex:
         ids = stage(docs.select(F.col("doc_id").cast("long")).dropna().distinct())
         removed = lookup(self.references, ids, ["doc_id"], "left_semi")
         touched = stage(removed.unionByName(added).select("key").distinct())
-        references = lookup(self.references, ids, ["doc_id"], "left_anti").unionByName(added)
-        recounted = stage(_count_references(lookup(references, touched, ["key"], "left_semi")))
-        shared = lookup(self.shared, touched, ["key"], "left_anti").unionByName(recounted)
-        if shared.count() > self.shards * KEYS_PER_FILTER:
-            return LineIndex(references, shared, *_new_filters(shared), self.min_chars)
+        references = self._references.replace(ids, added)
+        holders = lookup(references.rows(), touched, ["key"], "left_semi")
+        recounted = stage(_count_references(holders))
+        shared = self._shared.replace(touched, recounted)
+        if shared.rows().count() > self.shards * KEYS_PER_FILTER:
+            return LineIndex(references, shared, *_new_filters(shared.rows()), self.min_chars)
 
         before = lookup(self.shared, touched, ["key"], "left_semi").selectExpr("key", "-1 AS step")
         changes = (
@@ -211,6 +244,10 @@ def _drop_lines(texts: pa.Array, lost: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["text", "n_dropped"])
 
 
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(rows, keys, keys.columns, "left_anti")
+
+
 def _count_references(references: DataFrame) -> DataFrame:
     counts = [F.count("*").alias("documents"), F.min("doc_id").alias("owner")]
     return references.groupBy("key").agg(*counts).where("documents > 1")

@@ -146,3 +146,17 @@ def test_odd_documents(spark):
 def test_no_documents(spark):
     nothing = documents(spark, [])
     assert LineIndex.build(nothing).insert(nothing).deduplicate(nothing).collect() == []
+
+
+def test_the_plan_does_not_grow_with_the_updates(spark):
+    def joins(index):
+        tables = index.references, index.shared
+        return [rows._jdf.queryExecution().analyzed().toString().count("Join") for rows in tables]
+
+    texts = corpus(1, range(30))
+    index = LineIndex.build(documents(spark, texts.items()))
+    for doc_id in (40, 3, 40, 41):
+        texts |= (update := corpus(doc_id + len(texts), [doc_id]))
+        index = index.insert(documents(spark, update.items(), 1))
+        assert joins(index) == [1, 1]
+    assert_describes(index, spark, texts)
