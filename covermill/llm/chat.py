@@ -6,7 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 
 from covermill.llm.batches import map_records
 from covermill.llm.frames import text_or_empty
+from covermill.operators.joins import lookup
+from covermill.operators.ordering import distinct_on, preceding_totals
+from covermill.workspace import stage
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 _REWRITES = ("edit", "regenerate")
 _UNNUMBERED_PART = 2**63 - 1
+_EVENT = ("turn", "seq", "kind", "role", "text")
+# What is folded together: a span of turn numbers or, where that is crowded, a slice of one turn.
+_PART = ("conv_id", "span", "own_turn", "slice")
 
 
 @dataclass(frozen=True)
@@ -109,8 +115,9 @@ def format_chats(
 
     The result has conv_id, part, n_parts, n_turns, text and loss_spans, the half-open ranges of
     code points that hold the texts of `loss_roles`. A conversation is cut every `turns_per_part`
-    turn numbers into parts that are folded by different tasks, so one huge conversation doesn't
-    hold up the job. Its transcript is its parts in order.
+    turn numbers, or messages where many share a turn or have none, into parts that are folded by
+    different tasks. One huge conversation thus doesn't hold up the job. Its transcript is its
+    parts in order.
 
     Null texts and roles are empty. Null turns come last, and a null conv_id is one conversation.
     Events of other kinds are ignored, and one without an opening `message` opens it itself. Ties
@@ -120,24 +127,25 @@ def format_chats(
     """
     log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(
         F.col("conv_id").cast("long"),
-        F.expr(f"coalesce(bigint(turn) div {turns_per_part}, {_UNNUMBERED_PART}) AS part"),
+        F.expr(f"coalesce(bigint(turn) div {turns_per_part}, {_UNNUMBERED_PART}) AS span"),
         F.col("turn").cast("long"),
         "seq",
         "kind",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
+    log = _slice_crowded_spans(log, turns_per_part).select(*_PART, *_EVENT)
     ordered = (
         log.unionByName(_part_headers(log), allowMissingColumns=True)
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", F.isnull("n_parts"), *log.columns[2:])
+        .repartition(*_PART)
+        .sortWithinPartitions(*_PART, F.isnull("n_parts"), *_EVENT)
     )
 
     def render_parts(records: Iterator[tuple]) -> Iterator[tuple]:
-        for key, part in groupby(records, itemgetter(0, 1)):
-            *_, n_parts, fork = next(part)
-            messages = list(_fold((event[2:-2] for event in part), fork))
-            yield *key, n_parts, len(messages), *template.render(messages, loss_roles)
+        for key, found in groupby(records, itemgetter(slice(len(_PART)))):
+            *_, part, n_parts, fork = next(found)
+            messages = list(_fold((event[len(_PART) : -3] for event in found), fork))
+            yield key[0], part, n_parts, len(messages), *template.render(messages, loss_roles)
 
     return map_records(
         ordered,
@@ -156,46 +164,78 @@ def audit_transcripts(transcripts: DataFrame, template: ChatTemplate = ChatTempl
     which holds one part at a time.
     """
 
-    def fingerprint(records: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(records, itemgetter(0)):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = chars = 0
-            for _, transcript, spans in parts:
-                chars += len(transcript)
-                for role, text in template.parse(transcript):
-                    n_turns += 1
-                    turns.update(f"{role}\n{text}\n".encode())
-                for span in spans:
-                    learned = template.unescape(transcript[span["start"] : span["end"]])
-                    loss_chars += len(learned)
-                    loss.update(learned.encode())
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
-
-    schema = (
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long"
-    )
-    whole = transcripts.where("n_parts = 1")
-    split = transcripts.where("n_parts > 1").repartition("conv_id")
-    audits = (
-        map_records(rows.select("conv_id", "text", "loss_spans"), fingerprint, schema)
-        for rows in (whole, split.sortWithinPartitions("conv_id", "part"))
+    def fingerprint(parts: Iterable[tuple]) -> tuple:
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = chars = 0
+        for transcript, spans in parts:
+            chars += len(transcript)
+            for role, text in template.parse(transcript):
+                n_turns += 1
+                turns.update(f"{role}\n{text}\n".encode())
+            for span in spans:
+                learned = template.unescape(transcript[span["start"] : span["end"]])
+                loss_chars += len(learned)
+                loss.update(learned.encode())
+        return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
+
+    def audit_whole(records: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, part, *content, n_parts in records:
+            if n_parts == 1:
+                yield conv_id, part, None, None, fingerprint([content])
+            else:
+                yield conv_id, part, *content, None
+
+    def audit_split(records: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, audit), parts in groupby(records, itemgetter(0, 4)):
+            yield conv_id, *(audit.values() if audit else fingerprint(row[2:4] for row in parts))
+
+    figures = """
+        n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long
+    """
+    parts = transcripts.select("conv_id", "part", "text", "loss_spans", "n_parts")
+    schema = f"{parts.drop('n_parts').schema.toNullable().toDDL()}, audit struct<{figures}>"
+    gathered = map_records(parts, audit_whole, schema).repartition("conv_id")
+    ordered = gathered.sortWithinPartitions("conv_id", "part")
+    return map_records(ordered, audit_split, f"conv_id long, {figures}")
+
+
+def _slice_crowded_spans(log: DataFrame, size: int) -> DataFrame:
+    """Complete each event's `_PART`. A span is crowded if it opens over twice `size` messages.
+
+    A slice begins with a `message` event, and so needs nothing from the slice before it.
+    """
+    span, turn = ["conv_id", "span"], ["conv_id", "turn"]
+    opens = F.expr("int(kind = 'message')")
+    crowded = stage(log.groupBy(*span).agg(F.sum(opens).alias("n")).where(F.col("n") > 2 * size))
+    whole = {"own_turn": F.lit(None).cast("long"), "slice": F.lit(0).cast("long")}
+    if crowded.isEmpty():
+        return log.withColumns(whole)
+    # The partition's number only spreads the copies of one event, which may stand in any order.
+    numbered = log.withColumn("copy", F.spark_partition_id())
+    events = lookup(numbered, crowded, span, "left_semi", match_nulls=True)
+    once = distinct_on(events.where("seq IS NOT NULL"), [*turn, "seq"], [*_EVENT[2:], "copy"])
+    counted = preceding_totals(
+        once.union(events.where("seq IS NULL")), turn, [*_EVENT[1:], "copy"], {"opened": opens}
     )
-    return reduce(DataFrame.union, audits)
+    place = F.greatest(F.col("opened") + opens - 1, F.lit(0))
+    sliced = counted.withColumns({"own_turn": F.col("turn"), "slice": F.floor(place / size)})
+    others = lookup(log, crowded, span, "left_anti", match_nulls=True).withColumns(whole)
+    return others.unionByName(sliced.drop("copy", "opened"))
 
 
 def _part_headers(log: DataFrame) -> DataFrame:
-    """What a part must know of the others: their number, and the latest rewrite before it."""
+    """What a part must know: its place, the number of parts and earlier turns' latest rewrite."""
     conversation = Window.partitionBy("conv_id")
-    earlier = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_turns = conversation.orderBy("step").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        log.groupBy("conv_id", "part")
+        log.groupBy(*_PART)
         .agg(F.max(F.when(F.col("kind").isin(*_REWRITES), F.col("seq"))).alias("rewritten"))
+        .withColumn("step", F.dense_rank().over(conversation.orderBy("span", "own_turn")))
         .select(
-            "conv_id",
-            "part",
+            *_PART,
+            (F.row_number().over(conversation.orderBy(*_PART[1:])) - 1).alias("part"),
             F.count("*").over(conversation).alias("n_parts"),
-            F.max("rewritten").over(earlier).alias("fork"),
+            F.max("rewritten").over(earlier_turns).alias("fork"),
         )
     )
 

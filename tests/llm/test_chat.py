@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from covermill.llm.chat import ChatTemplate, audit_transcripts, events_from_turns, format_chats
+from covermill.llm.tables import read_corpus
 from covermill.operators.reshape import literal_rows
 from tests.llm.support import with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_same, data_folder, final_plan, rows_of
 
 TEMPLATE = ChatTemplate()
 EVENTS = "conv_id long, turn long, seq long, kind string, role string, text string"
@@ -112,5 +116,39 @@ def test_a_huge_conversation_is_folded_in_parts(spark):
     assert rows_of(audit_transcripts(parts), "n_turns", "loss_sha256") == [(5000, expected)]
 
 
+@pytest.mark.parametrize("turn", ["NULL", "7"])
+def test_a_huge_conversation_with_null_or_tied_turns_is_split_too(spark, turn):
+    turns = spark.range(5000).selectExpr(
+        "1 AS conv_id", f"{turn} AS turn", "'assistant' AS role", "string(id % 3) AS text"
+    )
+    parts = format_chats(events_from_turns(turns))
+    assert rows_of(parts, "n_turns") == [(904,), *[(1024,)] * 4]
+    expected = sha256("".join(sorted(str(number % 3) for number in range(5000))))
+    assert rows_of(audit_transcripts(parts), "n_turns", "loss_sha256") == [(5000, expected)]
+
+
+def test_a_crowded_log_folds_the_same_in_slices(spark):
+    dice, kinds = random.Random(2), ["message"] * 20 + ["delta"] * 9 + ["delete"]
+    events = [
+        (dice.choice([0, 1, 2, 9, None]), dice.choice([None, seq, seq]), dice.choice(kinds), "user")
+        for seq in dice.choices(range(200), k=200)
+    ]
+    events = [(*event, str(n)) for n, event in enumerate([*events, (1, 60, "edit", None)])] * 2
+    assert final_messages(spark, events, turns_per_part=3) == final_messages(spark, events)
+
+
+def test_the_sample_is_folded_once_and_reads_back_as_its_plain_turns(spark):
+    turns = read_corpus(spark, data_folder("sf0.01"), "conversations")
+    expected = []
+    for conv_id, rows in groupby(sorted(turns.collect()), itemgetter(0)):
+        said = [(row.role, row.text) for row in rows]
+        learned = "".join(text for role, text in said if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        expected.append((conv_id, len(said), sha256(whole), len(learned), sha256(learned)))
+    audit = audit_transcripts(format_chats(events_from_turns(turns)))
+    assert_same(audit.drop("formatted_chars"), expected)
+    assert len(re.findall(r"MapInArrow run\([^)]*kind", final_plan(audit))) == 1
+
+
 def test_an_empty_log(spark):
     assert audit_transcripts(format_chats(literal_rows(spark, [], EVENTS))).collect() == []
