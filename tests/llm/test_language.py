@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -100,3 +101,40 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     found = queries.document_languages(spark, folder).collect()
     assert len(found) == len(truth)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.98
+
+
+def test_machines_and_votes_equal_a_plain_version(spark):
+    training, kinds = labelled(spark, 5, 120), language._character_kinds()
+    model, examples = LanguageModel.fit(training), training.collect()
+
+    def vector(text):
+        return np.bincount(*language._features(text, kinds), 1 << 16)
+
+    def machine(first, second):
+        """The dual of the weighted hinge loss, by projected gradient on the whole kernel matrix."""
+        rows = [row for row in examples if row.lang in first + second]
+        signs = np.array([1 if row.lang in first else -1 for row in rows])
+        signed = signs[:, None] * np.array([vector(row.text) for row in rows])
+        kernel, duals = signed @ signed.T, np.zeros(len(rows))
+        ceilings = len(rows) / (signs == signs[:, None]).sum(axis=1)
+        for _ in range(20_000):
+            duals = (duals + (1 - kernel @ duals) / len(rows)).clip(0, ceilings)
+        return duals @ signed
+
+    def winners(rivals, points):
+        wins = np.zeros((len(points), len(rivals)))
+        for first, second in combinations(range(len(rivals)), 2):
+            won = points @ machine(rivals[first], rivals[second]) >= 0
+            wins[np.arange(len(points)), np.where(won, first, second)] += 1
+        return wins.argmax(axis=1)
+
+    texts = rows_of(labelled(spark, 6, 60), "doc_id", "text")
+    points = np.array([vector(text) for _, text in texts])
+    margins = points @ model.machines[0][:, 0]
+    assert margins == pytest.approx(points @ machine(["de"], ["en"]), abs=0.05)
+    within = [winners([[lang] for lang in family], points) for family in model.families]
+    expected = {
+        texts[row][0]: model.families[family][within[family][row]]
+        for row, family in enumerate(winners(model.families, points))
+    }
+    assert by_key(model.predict(documents(spark, texts)), "doc_id", "lang_pred") == expected

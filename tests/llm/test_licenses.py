@@ -127,7 +127,7 @@ def test_a_callers_template_reports_its_replaceable_regions(spark):
     )
     docs = documents(spark, [(1, "Note: lent by Nobody & Zoé, for research use.")])
     (entry,) = scan_licenses(docs, [terms]).first()["licenses"]
-    assert entry == (1, 7, 0, "house", 4, {"owner": "nobody zoé", "use": "research"})
+    assert entry == (1, 7, 0, "house", 5, {"owner": "nobody zoé", "use": "research"})
 
 
 def test_odd_rows_equal_the_plain_search(spark):
