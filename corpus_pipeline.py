@@ -5,15 +5,15 @@ the last return documents with the columns that they were given.
 
 Each stage treats nulls, repeated rows and empty tables as its operator's docstring says. Other
 columns pass through untouched, whatever their names.
+
+`covermill.llm.jobs.build_training_set` takes the same steps and publishes the token sequences.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from covermill.llm.language import LanguageModel
-from covermill.llm.line_dedup import remove_shared_lines
+from covermill.llm.jobs import drop_stubs, in_known_languages, without_shared_lines
 from covermill.llm.mixing import draw_mixture, plan_mixture
 from covermill.llm.near_dedup import drop_near_duplicates
 from covermill.llm.queries import TARGET_MIX, quality_classifier, sequence_layout
@@ -24,9 +24,9 @@ from covermill.workspace import stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`, and drop texts without letters or on the edge of two.
 
-    A document needs no label of its own to stay, but without any label nothing is recognised.
+    A document needs no label of its own to stay, but texts without any label are an error.
     """
-    return LanguageModel.fit(docs).keep_recognised(docs)
+    return in_known_languages(docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,18 +34,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Every document stays, even if none of its lines does.
     """
-    cleaned = remove_shared_lines(
-        docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
-    )
-    doc = F.col("doc").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        doc = doc.withField("n_chars", F.expr("if(n_dropped > 0, length(text), doc.n_chars)"))
-    return cleaned.select(doc.alias("doc")).select("doc.*")
+    return without_shared_lines(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of each class of near duplicates. Empty texts are one class."""
-    return drop_near_duplicates(docs)
+    """Keep the lowest doc_id of each class of near duplicates. Empty texts are one class.
+
+    A near copy that the stage before has cut down to a stub goes too.
+    """
+    return drop_near_duplicates(drop_stubs(docs, read_corpus(spark, sf_dir, "documents")))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
