@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from covermill.errors import MissingInputError
+from covermill.llm.jobs import build_training_set, in_known_languages
+from covermill.llm.language import LanguageModel
+from covermill.llm.queries import VOCABULARY
 from covermill.llm.tables import read_corpus
+from covermill.llm.tokens import tokenizer_file
 from covermill.operators.reshape import literal_rows
+from covermill.sources.stored import StoredTable
 from covermill.workspace import stage
 from tests.llm.support import has_clashing_columns, prose, with_clashing_columns
 
@@ -26,8 +34,8 @@ def write_corpus(spark, folder, docs, labels):
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
-    """The rows after each stage. Every fourth ordinary document is labelled toxic."""
+def folder(spark, tmp_path_factory):
+    """A corpus with copies and odd rows. Every fourth ordinary document is labelled toxic."""
     dice = random.Random(1)
     langs = dice.choices(["en", "fr"], k=len(ORDINARY))
     texts = [f"{prose(dice, 100, langs[n])}{' rude' * (n % 4 == 3)}\n{FOOTER}" for n in ORDINARY]
@@ -39,10 +47,16 @@ def results(spark, tmp_path_factory):
         (1003, texts[12], langs[12], None, 1),
         (1004, texts[16], langs[16], None, 1),
         *[(1005, prose(dice, 3000), None, "web", 0)] * 2,
+        (1006, f"{texts[20]}\nthen ther", langs[20], "web", 0),
         (None, prose(dice, 100), "en", "web", 0),
     ]
     labels = [(n, 1, int(n % 4 == 3)) for n in ORDINARY] + [(1000, None, None)]
-    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), docs, labels)
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), docs, labels)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    """The rows after each stage."""
     table = read_corpus(spark, folder, "documents")
     found = {"input": table.collect()}
     for name, apply_stage in corpus_pipeline.STAGES:
@@ -73,8 +87,8 @@ def test_shared_lines_stay_in_their_first_document(results):
     assert all(row.n_chars == len(row.text) for row in rows if row.doc_id not in (1005, None))
 
 
-def test_one_document_of_each_group_stays(results):
-    assert ids(results["line_dedup"]) - ids(results["near_dedup"]) == {1002, 1004}
+def test_one_document_of_each_group_stays_and_no_stub(results):
+    assert ids(results["line_dedup"]) - ids(results["near_dedup"]) == {1002, 1003, 1004, 1006}
 
 
 def test_mixing_thins_out_toxic_documents_and_repeats_none(results):
@@ -91,3 +105,25 @@ def test_all_that_is_left_is_packed(results):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_texts_without_labels_need_a_fitted_model(spark, folder):
+    labelled = read_corpus(spark, folder, "documents")
+    raw = labelled.where("doc_id < 50").selectExpr("doc_id", "text", "string(NULL) AS lang")
+    with pytest.raises(MissingInputError, match="fitted model"):
+        corpus_pipeline.keep_known_languages(spark, raw, folder)
+    assert in_known_languages(raw, LanguageModel.fit(labelled)).count() == 50
+
+
+def test_the_published_sequences_hold_exactly_the_published_texts(spark, folder, tmp_path):
+    sequences = build_training_set(spark, folder, str(tmp_path), sequence_tokens=512).collect()
+    docs = StoredTable(spark, str(tmp_path / "documents")).read().collect()
+    tokenizer, expected, packed = Tokenizer.from_file(tokenizer_file(VOCABULARY)), [], []
+    for doc in docs:
+        tokens = [*tokenizer.encode(doc.text, add_special_tokens=False).ids, 1]
+        expected += [(doc.doc_id, tokens[at : at + 512]) for at in range(0, len(tokens), 512)]
+    for sequence in sequences:
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+        packed += zip(sequence.doc_ids, (piece.tolist() for piece in pieces), strict=True)
+    assert len(docs) > 270 and sorted(packed) == sorted(expected)
+    assert max(sequence.length for sequence in sequences) <= 512
