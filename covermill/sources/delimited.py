@@ -11,12 +11,13 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.errors import MissingInputError
+from covermill.errors import MissingInputError, SchemaError
 from covermill.functions.columns import quoted
 from covermill.functions.numbers import parse_decimal
 from covermill.operators.reshape import literal_rows
 from covermill.schemas import Schema, ddl, require_columns
 from covermill.sources.files import Folder, escape_glob
+from covermill.sources.records import leaves_value_open, read_records
 
 # Quoting as spreadsheets do it, and no trimming.
 DIALECT = {
@@ -45,12 +46,12 @@ def read_delimited(
 
     Columns are found by name, so their order is free and undeclared ones, such as a saved row
     index, are dropped. A missing path or column fails at once; a file with another header than its
-    folder's first, or with an unreadable value, fails when it is reached. An empty text is null.
+    folder's first, or with an unreadable value, fails at the latest when read. Empty text is null.
     With `decimal=","`, fractions may use a comma or a point, and unreadable ones become null.
     `source_column` adds each row's position in `paths`.
 
-    A first, parallel pass over the lines finds the headers and any quoted line breaks. Files
-    without such breaks are split among tasks; one that has them can only be read by a single task.
+    Every large file is split among tasks. A first pass over the lines finds the headers and the
+    files with quoted line breaks, which `read_records` cuts into records before they are parsed.
     """
     listed = [paths] if isinstance(paths, str) else list(paths)
     missing = [path for path in listed if not Folder(spark, path).has_data()]
@@ -58,10 +59,13 @@ def read_delimited(
         raise MissingInputError(f"Input files not found: {', '.join(missing) or 'none listed'}")
 
     alike, sources = defaultdict(set), []
-    for place, files in enumerate(_inspect_files(spark, listed)):
-        header = tuple(next(csv.reader([files[0].first_line], delimiter=sep))) if files else schema
+    for place, files in enumerate(_inspect_files(spark, listed, sep)):
+        headers = [tuple(next(csv.reader([file.first_line], delimiter=sep))) for file in files]
+        header = headers[0] if files else schema
         require_columns(header, schema, f"The header of {listed[place]}")
-        for file in files:
+        for file, own_header in zip(files, headers, strict=True):
+            if file.spans_lines and own_header != header:
+                raise SchemaError(f"{file.uri} has another header than the first of its folder")
             alike[header, file.spans_lines].add(file.uri)
             sources.append((file.uri, place))
 
@@ -74,10 +78,15 @@ def read_delimited(
     def scan(header: Sequence[str], spans_lines: bool) -> DataFrame:
         kinds = {name: schema.get(name, "string") for name in header}
         kinds |= dict.fromkeys(parsed, "string")
-        options = {"sep": sep, "multiLine": spans_lines, "mode": "FAILFAST", "enforceSchema": False}
+        options = {**DIALECT, "sep": sep, "mode": "FAILFAST", "enforceSchema": "false"}
         files = [escape_glob(unquote(uri)) for uri in sorted(alike[header, spans_lines])]
-        rows = spark.read.options(**DIALECT, **options).schema(ddl(kinds)).csv(files)
-        located = rows.selectExpr(*map(quoted, schema), "_metadata.file_path AS _uri")
+        if spans_lines:
+            row = F.from_csv("record", ddl(kinds), options).alias("row")
+            rows = read_records(spark, files, sep).select(row, "uri")
+            located = rows.selectExpr(*(f"row.{quoted(name)}" for name in schema), "uri AS _uri")
+        else:
+            rows = spark.read.options(**options).schema(ddl(kinds)).csv(files)
+            located = rows.selectExpr(*map(quoted, schema), "_metadata.file_path AS _uri")
         return located.withColumns(parsed)
 
     nothing = literal_rows(spark, [], ddl({**schema, "_uri": "string"}))
@@ -93,11 +102,8 @@ def write_csv(rows: DataFrame, path: str, sep: str = ",", partition_by: Sequence
     rows.write.options(**options).partitionBy(*partition_by).csv(path)
 
 
-def _inspect_files(spark: SparkSession, paths: list[str]) -> list[list[Row]]:
-    """Per path, its files that aren't blank: `uri`, `first_line` and whether a value `spans_lines`.
-
-    Quotation marks come in pairs, so a line with an odd number of them ends inside a value.
-    """
+def _inspect_files(spark: SparkSession, paths: list[str], sep: str) -> list[list[Row]]:
+    """Per path, its files that aren't blank: `uri`, `first_line` and if a value `spans_lines`."""
     reader = spark.read.option("recursiveFileLookup", True)
     patterns = [escape_glob(path) for path in paths]
     lines = reader.text(patterns).select(
@@ -105,13 +111,12 @@ def _inspect_files(spark: SparkSession, paths: list[str]) -> list[list[Row]]:
         F.expr("if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
         "value",
     )
-    marks = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     files = (
         lines.where("trim(value) != ''")
         .groupBy("uri")
         .agg(
             F.min_by("value", "place").alias("first_line"),
-            F.bool_or(marks % 2 == 1).alias("spans_lines"),
+            F.bool_or(leaves_value_open(F.col("value"), sep)).alias("spans_lines"),
         )
     )
     found = {urlsplit(file.uri): file for file in files.collect()}
