@@ -18,4 +18,8 @@ class ControlError(CovermillError):
 
 
 class ConfigurationError(CovermillError):
-    """The Spark session lacks a setting that the job depends on."""
+    """The Spark session lacks a setting that the job depends on, or a path can't be used."""
+
+
+class TariffOutageError(CovermillError):
+    """The tariff stayed down for longer than a pricing run was told to wait."""

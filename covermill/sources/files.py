@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from covermill.errors import ConfigurationError
+
 # Spark ignores names that start with an underscore or a full stop.
 VISIBLE = "[^_.]*"
 
@@ -16,6 +18,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def streamed_path(folder: str, name: str) -> str:
+    """A pattern by which a stream follows a file or a folder, which needn't exist yet.
+
+    Under a path with pattern characters, Spark would read each file of a micro-batch several times.
+    """
+    if escape_glob(folder) != folder:
+        raise ConfigurationError(f"A stream can't follow {folder}, as it has one of *?[]{{}}\\")
+    return f"{folder}/{{{name}}}"
+
+
 class Folder:
     """A folder seen through Hadoop's file system interface. It offers no way to delete."""
 
@@ -42,9 +54,9 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file, or in all files of a folder."""
-        return self._system.getContentSummary(self._child(name)).getLength()
+    def qualified(self, name: str) -> str:
+        """The absolute path of an entry, with its scheme."""
+        return self._system.makeQualified(self._child(name)).toString()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

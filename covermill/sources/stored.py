@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+import operator
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
+from functools import reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,20 +20,23 @@ from covermill.sources.delimited import DIALECT, write_csv
 from covermill.sources.files import escape_glob
 from covermill.sources.versions import VERSION_COLUMN, Manifest, Versions
 
-# Additions are written beside the table. A bucket's folders are merged beyond this many.
-MAX_FOLDERS = 8
-
-_BUCKET_COLUMN = "key_bucket"
+# Parquet skips whole pages, so a table that is read by key gets small ones.
+_PAGE_ROWS = 100
+# A batch with more keys is looked up by their range instead of by a list.
+_MOST_LISTED_KEYS = 1000
+# Spark hands Parquet a list of up to this many values one by one, and of a longer one the range.
+_KEYS_PER_LIST = 10
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
     """Parquet or CSV files under one path. Each write takes effect whole or not at all.
 
-    A write that names a `batch` already applied does nothing, which makes restarts and replayed
-    micro-batches harmless. The options describe writes; a reader needs only the path.
+    A write only adds a folder, and never touches earlier ones. One that names a `batch` already
+    applied does nothing, which makes restarts and replayed micro-batches harmless. The options
+    describe writes; a reader needs only the path.
 
-    A table with `cluster_by` columns, by default its `key`, is partitioned into `buckets` by their
-    hash and sorted by them, so that `read_around` can skip most of it.
+    Each write is sorted by the `cluster_by` columns, by default the `key`, for `read_around`.
     """
 
     def __init__(
@@ -44,12 +48,11 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         csv: bool = False,
         cluster_by: Sequence[str] = (),
-        buckets: int = 16,
     ) -> None:
         self.versions = Versions(spark, path)
         self._spark = spark
-        self._partition_by = list(partition_by)
-        self._layout = Manifest([], {}, list(key), csv, None, list(cluster_by or key), buckets)
+        order = list(cluster_by or key)
+        self._layout = Manifest([], {}, list(key), csv, None, order, list(partition_by))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -63,41 +66,37 @@ class StoredTable:
         """The folders that hold the current files."""
         return [self.versions.path(folder) for folder in self._folders()]
 
-    def partitions(self) -> set[str]:
-        """The values, as text, that `replace_partitions` has filled."""
+    def partitions(self) -> set:
+        """The values that `replace_partitions` has filled, as text and in the form it takes."""
         return set(map(_partition_value, self._folders()))
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them whatever is written afterwards."""
-        manifest = self.versions.current()
-        return self._read(manifest, manifest.folders)
+        return self._read(self.versions.current(), F.lit(True))
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """Current rows that include all that share their `cluster_by` values with a batch's rows.
 
-        Spark prunes the scan to the batch's buckets, and in them skips what lies outside its
-        range of the first column. Join the result to the batch to get the exact rows.
+        The batch's values of the first column become a filter that Spark pushes into the sorted
+        files. Join the result to the batch to get the exact rows.
         """
         manifest = self.versions.current()
         if not manifest.cluster_by:
-            return self._read(manifest, manifest.folders)
-        leading = F.col(manifest.cluster_by[0])
-        extent = [F.collect_set(_bucket(manifest)), F.min(leading), F.max(leading)]
-        buckets, low, high = batch.agg(*extent).first()
-        rows = self._read(manifest, manifest.folders, F.col(_BUCKET_COLUMN).isin(buckets))
-        return rows.where(leading.isNull() | leading.between(low, high))
-
-    def replace(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
-        """Make `rows` the whole content."""
+            return self.read()
+        return self._read(manifest, _matching(batch, F.col(manifest.cluster_by[0])))
+
+    def replace(
+        self, rows: DataFrame, batch: str | None = None, check: Callable[[], object] | None = None
+    ) -> StoredTable:
+        """Make `rows` the whole content, unless `check` raises once their files are written."""
         if not self.has(batch):
-            self._add(rows, self._layout, batch)
+            self._add(rows, self._layout, batch, check)
         return self
 
     def append(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
         """Add `rows` to the content, laid out as the table already is."""
         if not self.has(batch):
-            earlier = self.versions.current() if self.exists() else self._layout
-            self._merge_crowded_buckets(self._add(rows, earlier, batch))
+            self._add(rows, self.versions.current() if self.exists() else self._layout, batch)
         return self
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
@@ -107,79 +106,81 @@ class StoredTable:
         return self.append(rows, batch)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> StoredTable:
-        """Make `rows` the content for these values of the first partition column.
+        """Make `rows` the content for these values, or tuples of values, of the partition columns.
 
         A listed value without rows ends up empty. Partitions of other values stay.
         """
-        folder = self._write(rows, self._layout)
-        written = self._subfolders(folder, self._partition_by[0])
-        replaced = {str(value) for value in values} | set(map(_partition_value, written))
-        kept = [old for old in self._folders() if _partition_value(old) not in replaced]
-        manifest = replace(self._layout, folders=kept + written, schema=dict(rows.dtypes))
-        self.versions.publish(folder, manifest)
+        self._swap(rows, self._layout, {_as_text(value) for value in values})
+        return self
+
+    def compact(self) -> StoredTable:
+        """Write the current rows anew, so that readers no longer open a folder for each batch."""
+        manifest = replace(self.versions.current(), folders=[], batch=None)
+        if any("/" in folder for folder in self._folders()):
+            self._swap(self.read(), manifest, self.partitions())
+        else:
+            self._add(self.read(), manifest)
         return self
 
     def _folders(self) -> list[str]:
         return self.versions.current().folders if self.exists() else []
 
-    def _subfolders(self, folder: str, column: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self.versions.root.names(f"{folder}/{column}=*")]
-
-    def _add(self, rows: DataFrame, earlier: Manifest, batch: str | None = None) -> Manifest:
+    def _add(
+        self,
+        rows: DataFrame,
+        earlier: Manifest,
+        batch: str | None = None,
+        check: Callable[[], object] | None = None,
+    ) -> None:
         """Write the rows, and publish them after the folders of `earlier`."""
         folder = self._write(rows, earlier)
-        written = self._subfolders(folder, _BUCKET_COLUMN) if earlier.cluster_by else [folder]
-        folders = earlier.folders + written
-        manifest = replace(earlier, folders=folders, schema=dict(rows.dtypes), batch=batch)
+        if check:
+            check()
+        folders, schema = [*earlier.folders, folder], dict(rows.dtypes)
+        self.versions.publish(folder, replace(earlier, folders=folders, schema=schema, batch=batch))
+
+    def _swap(self, rows: DataFrame, layout: Manifest, replaced: set) -> None:
+        folder = self._write(rows, layout)
+        written = [folder]
+        for column in layout.partition_by:
+            written = [
+                f"{parent}/{name}"
+                for parent in written
+                for name in self.versions.root.names(f"{escape_glob(parent)}/{column}=*")
+            ]
+        replaced = replaced | set(map(_partition_value, written))
+        kept = [old for old in self._folders() if _partition_value(old) not in replaced]
+        manifest = replace(layout, folders=kept + written, schema=dict(rows.dtypes))
         self.versions.publish(folder, manifest)
-        return manifest
 
     def _write(self, rows: DataFrame, layout: Manifest) -> str:
         folder = self.versions.next_folder()
-        path, by = self.versions.path(folder), self._partition_by
-        if layout.cluster_by:
-            by = [_BUCKET_COLUMN, *by]
-            bucketed = rows.withColumn(_BUCKET_COLUMN, _bucket(layout)).hint("rebalance", *by)
-            rows = bucketed.sortWithinPartitions(*by, *layout.cluster_by)
+        path, by = self.versions.path(folder), layout.partition_by
         if layout.csv:
             write_csv(rows, path, partition_by=by)
+        elif layout.cluster_by:
+            writer = rows.sort(*by, *layout.cluster_by).write.partitionBy(*by)
+            writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
         else:
             rows.write.partitionBy(*by).parquet(path)
         return folder
 
-    def _merge_crowded_buckets(self, manifest: Manifest) -> None:
-        """Merge a bucket's additions, and its first folder too once they are half as large."""
-        crowded, size_of = [], self.versions.root.size_of
-        for first, *later in _by_bucket(manifest.folders):
-            if len(later) >= MAX_FOLDERS:
-                outgrown = 2 * sum(map(size_of, later)) >= size_of(first)
-                crowded += [first, *later] if outgrown else later
-        if crowded:
-            others = sorted(set(manifest.folders) - set(crowded))
-            merged = self._read(manifest, crowded)
-            self._add(merged, replace(manifest, folders=others))
-
-    def _read(
-        self, manifest: Manifest, folders: list[str], wanted: Column | str = "true"
-    ) -> DataFrame:
-        """The rows of some folders. With a key, each key's from the last folder that has it."""
-        key, buckets = manifest.key, _by_bucket(folders)
-        later = [folder for bucket in buckets for folder in bucket[1:]]
+    def _read(self, manifest: Manifest, wanted: Column) -> DataFrame:
+        """The wanted rows. With a key, each key's rows come from the last write that has it."""
+        key, first, later = manifest.key, manifest.folders[:1], manifest.folders[1:]
         if key and later:
-            base = self._scan(manifest, [bucket[0] for bucket in buckets]).where(wanted)
-            updates = self._scan(manifest, later).where(wanted)
+            base, updates = (self._scan(manifest, own).where(wanted) for own in (first, later))
             newest = updates.groupBy(*key).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
-            untouched = lookup(base, newest.select(*key), key, "left_anti", match_nulls=True)
-            if max(map(len, buckets)) > 2:
+            if len(later) > 1:
                 updates = lookup(updates, newest, newest.columns, "left_semi", match_nulls=True)
+            untouched = lookup(base, newest.select(*key), key, "left_anti", match_nulls=True)
             rows = untouched.unionByName(updates)
         else:
-            rows = self._scan(manifest, folders).where(wanted)
+            rows = self._scan(manifest, manifest.folders).where(wanted)
         return rows.selectExpr(*map(quoted, manifest.schema))
 
     def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
-        bucket = {_BUCKET_COLUMN: "int"} if manifest.cluster_by else {}
-        columns = ddl({**manifest.schema, VERSION_COLUMN: "int", **bucket})
+        columns = ddl({**manifest.schema, VERSION_COLUMN: "int"})
         if not folders:
             return literal_rows(self._spark, [], columns)
         reader = self._spark.read.schema(columns).option("basePath", self.versions.root.path)
@@ -190,9 +191,18 @@ class StoredTable:
         return reader.parquet(*paths)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish the rows as Parquet in place of an earlier run's, and return them as stored."""
-    return StoredTable(rows.sparkSession, path, partition_by=partition_by).replace(rows).read()
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    check: Callable[[], object] | None = None,
+) -> DataFrame:
+    """Publish the rows as Parquet in place of an earlier run's, and return them as stored.
+
+    `check` is called between writing and publishing. If it raises, the earlier rows stay current.
+    """
+    table = StoredTable(rows.sparkSession, path, partition_by=partition_by)
+    return table.replace(rows, check=check).read()
 
 
 def write_report_set(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
@@ -212,35 +222,23 @@ def write_table_and_report(
     return table
 
 
-def write_table_set(tables: Mapping[str, DataFrame], path: str) -> None:
-    """Publish several named Parquet tables that must change together."""
-    versions = Versions(next(iter(tables.values())).sparkSession, path)
-    folder = versions.next_folder()
-    for name, rows in tables.items():
-        rows.write.parquet(versions.path(f"{folder}/{name}"))
-    versions.publish(folder, Manifest([f"{folder}/{name}" for name in tables]))
-
-
-def read_table_set(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The tables that `write_table_set` published last."""
-    versions = Versions(spark, path)
-    return {
-        folder.rpartition("/")[2]: spark.read.parquet(escape_glob(versions.path(folder)))
-        for folder in versions.current().folders
-    }
-
-
-def _bucket(layout: Manifest) -> Column:
-    return F.pmod(F.xxhash64(*layout.cluster_by), F.lit(layout.buckets))
+def _matching(batch: DataFrame, column: Column) -> Column:
+    """A condition that holds at least for the batch's values of a column."""
+    values = [value for (value,) in batch.select(column).distinct().take(_MOST_LISTED_KEYS + 1)]
+    if len(values) > _MOST_LISTED_KEYS:
+        return column.isNull() | column.between(*batch.agg(F.min(column), F.max(column)).first())
+    listed = [value for value in values if value is not None]
+    lists = (listed[at : at + _KEYS_PER_LIST] for at in range(0, len(listed), _KEYS_PER_LIST))
+    return reduce(operator.or_, map(column.isin, lists), column.isNull() & F.lit(None in values))
 
 
-def _by_bucket(folders: list[str]) -> list[list[str]]:
-    """The folders of each bucket, oldest first. A table without buckets is a single one."""
-    buckets = defaultdict(list)
-    for folder in folders:
-        buckets[folder.partition("/")[2]].append(folder)
-    return list(buckets.values())
+def _partition_value(folder: str) -> object:
+    names = [unquote(part.partition("=")[2]) for part in folder.split("/")[1:]]
+    values = tuple(None if name == _NULL_PARTITION else name for name in names)
+    return values[0] if len(values) == 1 else values
 
 
-def _partition_value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+def _as_text(value: object) -> object:
+    if isinstance(value, tuple):
+        return tuple(map(_as_text, value))
+    return None if value in (None, "") else str(value)

@@ -36,6 +36,7 @@ class Manifest:
     csv: bool = False
     batch: str | None = None
     cluster_by: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
     buckets: int = 1
 
 
@@ -77,7 +78,14 @@ class Versions:
         name = self._last_manifest()
         if name is None:
             raise MissingInputError(f"Nothing has been published at {self.root.path}")
-        return Manifest(**json.loads(self.root.read_text(f"{_MANIFESTS}/{name}")))
+        return self._manifest(name)
+
+    def previous(self) -> Manifest:
+        """The manifest published before the last."""
+        names = self.root.names(f"{_MANIFESTS}/*.json")
+        if len(names) < 2:
+            raise MissingInputError(f"There is no earlier version at {self.root.path}")
+        return self._manifest(names[-2])
 
     def superseded(self) -> list[str]:
         """Paths of earlier versions that are no longer read, for a retention job to expire."""
@@ -89,6 +97,9 @@ class Versions:
             if _number_of(folder) < newest and _number_of(folder) not in live
         ]
 
+    def _manifest(self, name: str) -> Manifest:
+        return Manifest(**json.loads(self.root.read_text(f"{_MANIFESTS}/{name}")))
+
     def _last_manifest(self) -> str | None:
         return self.root.last_name(f"{_MANIFESTS}/*.json")
 

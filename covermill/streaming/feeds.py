@@ -14,7 +14,7 @@ from covermill.errors import CovermillError
 from covermill.functions.conditions import any_of
 from covermill.operators.reshape import stack_tables
 from covermill.schemas import TABLES, ddl, require_columns
-from covermill.sources.files import escape_glob
+from covermill.sources.files import escape_glob, streamed_path
 
 
 @dataclass(frozen=True)
@@ -75,8 +75,7 @@ def _arriving(
     reader = spark.readStream.schema(ddl({name: TABLES[table][name] for name in columns}))
     # By default Spark ignores a file dated a week before the newest one, as a restored file may be.
     reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
-    # Written as a pattern, the path may be a single file as well as a folder.
-    rows = reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
+    rows = reader.parquet(streamed_path(data_dir, f"{table}.parquet"))
     return rows.select(F.col("_metadata.file_path").alias("file"), F.struct(*columns).alias(table))
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import random
-import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,12 +14,12 @@ import pytest
 
 from covermill.errors import MissingInputError, SchemaError
 from covermill.operators.reshape import literal_rows
+from covermill.plans.upkeep import compact_table
 from covermill.schemas import ddl
-from covermill.sources import stored
 from covermill.sources.delimited import read_delimited, write_csv
 from covermill.sources.stored import StoredTable, write_report_set
 from covermill.sources.tables import read_table
-from tests.support import add_file, assert_same, scans, settings, stopping_at_write
+from tests.support import add_file, assert_same, rows_scanned, scans, settings, stopping_at_write
 
 
 @pytest.fixture
@@ -64,7 +63,7 @@ def test_csv_round_trip(spark, tmp_path, sep):
     assert_same(read_delimited(spark, str(tmp_path / "out"), schema, sep), records)
 
 
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path):
+def test_files_with_and_without_line_breaks_are_read_together(spark, tmp_path):
     plain = [(n, f'say "{n}", twice') for n in range(20_000)]
     broken = [(-n, "two\nlines") for n in range(1, 10_000)]
     for name, records in (("plain file", plain), ("broken", broken)):
@@ -126,55 +125,72 @@ def test_a_named_batch_is_applied_once(spark, tmp_path, pairs):
     assert_same(table.read(), [("a/*", 1), ("b", 1)])
 
 
-def test_upserts_replace_all_rows_of_a_key_and_get_folded(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_FOLDERS", 3)
-    table = StoredTable(spark, str(tmp_path), key=["key"], buckets=1)
+def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, pairs):
+    table = StoredTable(spark, str(tmp_path), key=["key"])
     table.upsert(pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     table.upsert(pairs(("a", 6), ("b", 7), (None, 8)))
     table.upsert(pairs(("b", 9)))
     expected = [("a", 6), ("b", 9), ("c", 4), (None, 8)]
     assert_same(StoredTable(spark, str(tmp_path)).read(), expected)
-    assert_same(table.upsert(pairs(("d", 10))).read(), [*expected, ("d", 10)])
-    assert len(table.paths()) < 3
+    assert_same(compact_table(spark, str(tmp_path)), expected)
+    assert_same(table.upsert(pairs((None, 10))).read(), [*expected[:3], (None, 10)])
+    assert len(table.paths()) == 2
 
 
-def test_spark_prunes_the_buckets_around_a_batch(spark, tmp_path, pairs):
+def test_the_rows_around_a_batch_are_those_of_its_keys(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path), key=["key"])
     batch = pairs(("a", 2), ("z", 2), (None, 2))
     assert table.upsert(pairs()).read_around(batch).isEmpty()
     table.upsert(pairs(*((key, 1) for key in (*"abcdefghijklmnopqrstuvwxyz", None)))).upsert(batch)
-    with scans(spark) as found:
-        around = table.read_around(batch).collect()
-    assert Counter(row for row in around if row.key in ("a", "z", None)) == Counter(batch.collect())
-    assert len(around) < 13
-    pruned = re.compile(r"PartitionFilters: \[[^]]*key_bucket")
-    assert found and all(pruned.search(scan) for scan, _ in found)
+    assert_same(table.read_around(batch), batch)
     assert table.read_around(pairs()).isEmpty()
 
 
-def test_fifty_batches_leave_few_folders_and_a_large_base_untouched(spark, tmp_path):
+@pytest.mark.parametrize(("keys", "share"), [(50, 0.1), (1000, 0.9), (5000, 1)])
+def test_scattered_keys_read_a_small_part_of_a_table(spark, tmp_path, keys, share):
+    rows = spark.range(60_000).selectExpr("md5(string(id)) AS key", "id")
+    table, batch = StoredTable(spark, str(tmp_path), key=["key"]), rows.where(f"id < {keys}")
+    with scans(spark) as found:
+        around = table.upsert(rows).read_around(batch).collect()
+    assert set(batch.collect()) <= set(around)
+    assert 0 < rows_scanned(found, tmp_path.name) <= share * 60_000
+
+
+def test_fifty_batches_rewrite_nothing_until_the_table_is_compacted(spark, tmp_path):
     def batch(number, keys):
         value = f"sha2(string(id + {number}), 256) AS value"
         return spark.range(*keys, numPartitions=1).selectExpr("id", value)
 
-    table = StoredTable(spark, str(tmp_path), key=["id"], buckets=2)
-    base = table.upsert(batch(0, (0, 20_000))).paths()
+    table = StoredTable(spark, str(tmp_path), key=["id"])
+    table.upsert(batch(0, (0, 20_000)))
     for number in range(1, 51):
         table.upsert(batch(number, (number, number + 2)))
-    assert set(base) < set(table.paths()) and len(table.paths()) <= 2 * stored.MAX_FOLDERS
+    assert spark.read.parquet(str(tmp_path)).count() == 20_100
     latest = "sha2(string(id + if(id > 51, 0, least(id, 50))), 256) AS value"
     assert_same(table.read(), spark.range(20_000).selectExpr("id", latest))
+    assert_same(table.compact().read(), spark.range(20_000).selectExpr("id", latest))
+    assert len(table.paths()) == 1
 
 
-def test_appended_folders_are_merged_without_losing_rows(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
+def test_appended_folders_are_compacted_without_losing_rows(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path))
     for number in range(6):
         table.append(pairs(("same", 1)), f"batch {number}")
-    assert len(table.paths()) <= 2 and table.has("batch 0")
+    assert len(table.compact().paths()) == 1 and table.has("batch 0")
     assert_same(table.read(), [("same", 1)] * 6)
 
 
+def test_a_partition_may_have_several_columns_and_nulls(spark, tmp_path, pairs):
+    def rows(note, *values):
+        return pairs(*values).selectExpr("*", f"'{note}' AS note")
+
+    table = StoredTable(spark, str(tmp_path), partition_by=["key", "value"])
+    table.replace_partitions(rows("old", ("a", 1), ("a", None), (None, 1), ("[b]", 2)), [])
+    compact_table(spark, str(tmp_path))
+    table.replace_partitions(rows("new", ("a", None)), [("a", None), (None, 1)])
+    assert_same(table.read(), [("a", 1, "old"), ("a", None, "new"), ("[b]", 2, "old")])
+
+
 def test_replacing_partitions_leaves_the_others(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path), partition_by=["key"])
     table.replace_partitions(pairs(("01", 1), ("a=b/c", 2), ("gone", 3)), ["01", "a=b/c", "gone"])
