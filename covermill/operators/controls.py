@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, Row
 
 from covermill.errors import ControlError
 from covermill.functions.columns import Expression, aliased
@@ -17,11 +18,7 @@ logger = logging.getLogger(__name__)
 def control_totals(
     stages: Mapping[str, DataFrame], measures: Mapping[str, Expression]
 ) -> DataFrame:
-    """One row per named `stage` with the same aggregates over each.
-
-    These are real aggregations rather than observed metrics, which count rows twice when a lost
-    executor's work is redone and would then raise false alarms.
-    """
+    """One row per named `stage` with the same aggregates over each."""
     aggregates = aliased(measures)
     return stack_tables({name: rows.agg(*aggregates) for name, rows in stages.items()}, "stage")
 
@@ -36,3 +33,43 @@ def require_unchanged(totals: DataFrame, measures: Iterable[str]) -> dict[str, R
         if len(set(values.values())) > 1:
             raise ControlError(f"{measure} changed between steps: {values}")
     return stages
+
+
+class ObservedControl:
+    """`require_unchanged` on totals that are taken while the rows flow to where they are going.
+
+    Build the job from what `watch` returns, and `verify` after its write but before publishing.
+    """
+
+    def __init__(self, measures: Mapping[str, Expression]) -> None:
+        self._measures = measures
+        self._stages: dict[str, DataFrame] = {}
+        self._observations: dict[str, Observation] = {}
+
+    def watch(self, stage: str, rows: DataFrame) -> DataFrame:
+        """The same rows, counted under this name by the first action that reads them."""
+        self._stages[stage], self._observations[stage] = rows, Observation()
+        return rows.observe(self._observations[stage], *aliased(self._measures))
+
+    def verify(self) -> dict[str, dict]:
+        """Log each stage's totals and return them; raise `ControlError` if they differ.
+
+        Work that is redone after the loss of an executor is observed twice, and a step that Spark
+        proves to be empty is not observed at all. So totals that don't agree are counted again by a
+        query of their own, and only that can fail the control.
+        """
+        totals = {stage: _observed(seen) for stage, seen in self._observations.items()}
+        first, *others = totals.values()
+        if first and all(other == first for other in others):
+            logger.info("Control totals: %s", totals)
+            return totals
+        counted = require_unchanged(control_totals(self._stages, self._measures), self._measures)
+        return {stage: {name: counted[stage][name] for name in self._measures} for stage in totals}
+
+
+def _observed(observation: Observation) -> dict:
+    """PySpark fails to convert the empty row of an observation that was optimised away."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
