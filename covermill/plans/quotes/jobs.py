@@ -8,18 +8,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.conditions import first_match
+from covermill.functions.conditions import any_of, first_match
 from covermill.functions.dates import week_number
 from covermill.operators import quotes
-from covermill.operators.controls import control_totals, require_unchanged
+from covermill.operators.changes import changed_rows, differing_ranges, range_digests
+from covermill.operators.controls import ObservedControl
+from covermill.operators.linkage import link_people, linkage_quality
+from covermill.operators.patterns import telling_patterns
 from covermill.operators.policies import IS_BOUND
 from covermill.operators.prospects import link_prospects, submission_watchlist
 from covermill.operators.reshape import nest_history, select_columns, unnest_history
 from covermill.operators.rules import Rulebook, underwriting_rules
 from covermill.operators.segments import segment_flags
+from covermill.plans.reporting import publish_summary
 from covermill.schemas import HISTORIES, VEHICLES
+from covermill.sources.bucketed import read_table_set, write_table_set
 from covermill.sources.delimited import read_delimited
-from covermill.sources.stored import read_table_set, write_report_set, write_table, write_table_set
+from covermill.sources.stored import write_report_set, write_table
 from covermill.sources.tables import read_table
 
 QUOTE_COUNTS = {"quotes": "count(*)", "bound_quotes": f"count_if({IS_BOUND})"}
@@ -56,24 +61,69 @@ EXTRACT_COLUMNS = (
 )
 SUPPRESSED_COLUMNS = ("ph_first_name", "ph_last_name", "ph_phone", "ph_email", "vh_sra_code")
 
+# What a rule that the rulebook lacks might turn on.
+REFUSAL_TRAITS = (
+    *quotes.RISK_BANDS,
+    "groupe",
+    "classe",
+    "policy_risk_profile",
+    "md_code_departement",
+    "vh_usage",
+    "package_name",
+)
+
+_COPY, _DIGESTS = "submission_snapshot", "range_digests"
+
 
 def snapshot_submissions(
-    spark: SparkSession, data_dir: str, output: str, refresh: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    refresh: bool = True,
+    buckets: int | None = None,
 ) -> dict[str, DataFrame]:
     """The stored copy of submissions: "submissions" without its lists, and a table per history.
 
     A refresh replaces all five tables at once. Without one, the source isn't touched.
     """
-    path = f"{output}/submission_snapshot"
     if refresh:
-        source = read_table(spark, data_dir, "submissions")
-        histories = {name: unnest_history(source, "job_number", name) for name in HISTORIES}
-        write_table_set({"submissions": source.drop(*HISTORIES), **histories}, path)
-    return read_table_set(spark, path)
+        store_copy(read_table(spark, data_dir, "submissions"), output, buckets)
+    tables = read_table_set(spark, f"{output}/{_COPY}")
+    return {name: tables[name] for name in ("submissions", *HISTORIES)}
+
+
+def store_copy(submissions: DataFrame, output: str, buckets: int | None = None) -> None:
+    """Make these submissions the stored copy, in `buckets` by job number and with its digests."""
+    histories = {name: unnest_history(submissions, "job_number", name) for name in HISTORIES}
+    digests = range_digests(submissions, "job_number").withColumnRenamed("low", "job_number")
+    tables = {"submissions": submissions.drop(*HISTORIES), **histories, _DIGESTS: digests}
+    write_table_set(tables, f"{output}/{_COPY}", "job_number", buckets)
+
+
+def compare_copies(spark: SparkSession, new: str, output: str, old: str | None = None) -> DataFrame:
+    """Publish the quotes that are new, changed or removed between two stored copies, and counts.
+
+    `new` and `old` are outputs of `snapshot_submissions`. Without `old`, it tells what the last
+    refresh of `new` changed. The source isn't read, and of the copies only ranges that differ.
+    """
+    before = read_table_set(spark, f"{old or new}/{_COPY}", previous=old is None)
+    copies = before, read_table_set(spark, f"{new}/{_COPY}")
+    digests = [copy.pop(_DIGESTS).withColumnRenamed("job_number", "low") for copy in copies]
+    narrow = differing_ranges(*digests, "job_number")
+    sides = ({name: narrow(rows) for name, rows in copy.items()} for copy in copies)
+    changed = changed_rows(*map(restore_submissions, sides), "job_number")
+    changes = write_table(changed, f"{output}/submission_changes")
+
+    kinds = ("new", "changed", "removed")
+    size = digests[1].selectExpr("coalesce(sum(row_count), 0)").first()[0]
+    counts = changes.selectExpr(*(f"count_if(change_type = '{kind}') AS {kind}" for kind in kinds))
+    counts = counts.selectExpr("*", f"{size} - new - changed AS unchanged")
+    publish_summary(counts, f"{output}/submission_change_counts")
+    return changes
 
 
 def restore_submissions(snapshot: Mapping[str, DataFrame]) -> DataFrame:
-    """Put the five tables of a snapshot together again, so that the operators can work on them."""
+    """Put the five tables of a snapshot together again. Their buckets spare any shuffle."""
     submissions = snapshot["submissions"]
     for name in HISTORIES:
         submissions = nest_history(submissions, snapshot[name], "job_number", name)
@@ -85,14 +135,14 @@ def build_quotation_base(
 ) -> DataFrame:
     """Publish each quote with its prospect, ages, vehicle and history totals.
 
-    The job stops if the enrichment changes the number of quotes or of bound quotes.
+    Nothing is published if the enrichment changes the number of quotes or of bound quotes.
     """
-    submissions = read_table(spark, data_dir, "submissions")
+    control = ObservedControl(QUOTE_COUNTS)
+    submissions = control.watch("submissions", read_table(spark, data_dir, "submissions"))
     enriched = quotes.quotation_base(submissions, read_table(spark, data_dir, "vehicles"))
-    base = link_prospects(enriched, readable=True)
-    totals = control_totals({"submissions": submissions, "quotation_base": base}, QUOTE_COUNTS)
-    require_unchanged(totals, QUOTE_COUNTS)
-    return write_table(select_columns(base, columns), f"{output}/quotation_base")
+    base = control.watch("quotation_base", link_prospects(enriched, readable=True))
+    published = select_columns(base, columns)
+    return write_table(published, f"{output}/quotation_base", check=control.verify)
 
 
 def build_reporting_base(
@@ -109,6 +159,8 @@ def build_reporting_base(
     The job stops if the number of quotes or of bound quotes differs from the copy's.
     """
     copy = snapshot_submissions(spark, data_dir, output, refresh)
+    control = ObservedControl(QUOTE_COUNTS)
+    copy["submissions"] = control.watch("copy", copy["submissions"])
     base = (
         restore_submissions(copy)
         .transform(quotes.quotation_base, read_table(spark, data_dir, "vehicles"))
@@ -117,10 +169,9 @@ def build_reporting_base(
         .transform(underwriting_rules, rulebook)
         .withColumn("week_number", week_number("quote_day"))
     )
-    totals = control_totals({"copy": copy["submissions"], "base": base}, QUOTE_COUNTS)
-    require_unchanged(totals, QUOTE_COUNTS)
     personal = [name for name in base.columns if name.startswith("ph_")]
-    return write_table(base.drop(*HISTORIES, *personal), f"{output}/reporting_base")
+    published = control.watch("base", base).drop(*HISTORIES, *personal)
+    return write_table(published, f"{output}/reporting_base", check=control.verify)
 
 
 def extract_submissions(
@@ -159,3 +210,55 @@ def build_watchlist(
     """Publish how many quotes lie behind each policy, as CSV that `review_claims` can read."""
     linked = link_prospects(read_table(spark, data_dir, "submissions"))
     return write_report_set(submission_watchlist(linked, many_quotes), f"{output}/quote_watchlist")
+
+
+def identify_people(
+    spark: SparkSession, data_dir: str, output: str, min_probability: float = 0.9
+) -> DataFrame:
+    """Publish each quote's person, allowing for typing errors, and the fitted match weights."""
+    return publish_people(read_table(spark, data_dir, "submissions"), output, min_probability)
+
+
+def publish_people(
+    submissions: DataFrame,
+    output: str,
+    min_probability: float = 0.9,
+    answers: DataFrame | None = None,
+) -> DataFrame:
+    """`identify_people` for any table of submissions.
+
+    Known `answers`, as `linkage_quality` takes them, play no part in the linking. If there are any,
+    its precision and recall are published too.
+    """
+    linked, weights = link_people(submissions, min_probability)
+    people = write_table(linked, f"{output}/people")
+    publish_summary(weights.to_table(people.sparkSession).coalesce(1), f"{output}/match_weights")
+    if answers is not None:
+        publish_summary(linkage_quality(people, answers), f"{output}/linkage_quality")
+    return people
+
+
+def find_missing_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    rulebook: Rulebook = Rulebook(),
+    traits: Sequence[str] = REFUSAL_TRAITS,
+    min_lift: float = 2.0,
+    min_share: float = 0.01,
+    min_refused: int = 5,
+    max_traits: int = 3,
+) -> DataFrame:
+    """Publish the combinations of traits that the carrier often refuses though no rule says so.
+
+    It takes the quotes that were sent to the carrier and break no rule, and calls those refused
+    that got no price. `telling_patterns` explains the thresholds.
+    """
+    called = read_table(spark, data_dir, "submissions", where="carrier_quote_id IS NOT NULL")
+    base = quotes.quotation_base(called, read_table(spark, data_dir, "vehicles"))
+    allowed = underwriting_rules(base, rulebook).where(~any_of(rulebook.families()))
+    thresholds = min_lift, min_share, min_refused, max_traits
+    patterns = telling_patterns(quotes.risk_bands(allowed), traits, "NOT viewed", *thresholds)
+    names = {"row_count": "quotes", "cases": "refused", "case_share": "refused_share"}
+    report = patterns.withColumnsRenamed(names).coalesce(1).sortWithinPartitions(F.desc("refused"))
+    return write_report_set(report, f"{output}/unexplained_refusals")

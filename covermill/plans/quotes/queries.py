@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.dates import week_number
-from covermill.operators import cohorts, prospects, quotes, rules, segments
+from covermill.operators import cohorts, frequent, prospects, quotes, rules, segments
 from covermill.operators.distributions import crosstab_counts
 from covermill.operators.identity import identity_clusters
 from covermill.operators.policies import IS_BOUND
@@ -163,6 +163,18 @@ def column_profile(
     return profile_columns(read_table(spark, data_dir, table), exact=exact)
 
 
+def frequent_values(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+    """The values that at least a `share` of all quotes hold, such as placeholders and robots."""
+    return frequent.frequent_values(_submissions(spark, data_dir), share)
+
+
+def unexplained_refusals(
+    spark: SparkSession, data_dir: str, rulebook: rules.Rulebook = rules.Rulebook()
+) -> DataFrame:
+    """Combinations of risk traits that the carrier often refuses although no rule excludes them."""
+    return jobs.find_missing_rules(spark, data_dir, scratch_folder(spark, "refusals"), rulebook)
+
+
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "submissions")
 

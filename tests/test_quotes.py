@@ -8,13 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from covermill.errors import ControlError, SchemaError
-from covermill.operators import quotes
+from covermill.operators import controls, quotes
 from covermill.operators.cohorts import pick_quote
 from covermill.operators.rules import Rulebook, underwriting_rules
 from covermill.plans.quotes import jobs
 from covermill.schemas import HISTORIES, VEHICLES
+from covermill.sources.stored import StoredTable
 from covermill.sources.tables import read_table
-from tests.support import assert_same, by_key, rows_of, stopping_at_write, table, write_tables
+from tests.support import (
+    assert_same,
+    by_key,
+    data_folder,
+    rows_of,
+    rows_scanned,
+    scans,
+    stopping_at_write,
+    table,
+    write_tables,
+)
 
 
 def test_enriching_twice_changes_nothing(spark, awkward_dir):
@@ -29,7 +40,32 @@ def test_a_repeated_vehicle_stops_the_base_table(spark, tmp_path):
     )
     with pytest.raises(ControlError, match="quotes changed"):
         jobs.build_quotation_base(spark, data_dir, str(tmp_path / "out"))
-    assert not (tmp_path / "out").exists()
+    assert not StoredTable(spark, str(tmp_path / "out/quotation_base")).exists()
+
+
+def test_the_controls_of_both_bases_cost_no_scan_of_their_own(spark, tmp_path):
+    data_dir = data_folder("sf0.01")
+    size = jobs.snapshot_submissions(spark, data_dir, str(tmp_path))["submissions"].count()
+    with scans(spark) as found:
+        jobs.build_quotation_base(spark, data_dir, str(tmp_path))
+        jobs.build_reporting_base(spark, data_dir, str(tmp_path), refresh=False)
+    assert rows_scanned(found, "submissions.parquet") == size
+    assert rows_scanned(found, "table_version=00000001/submissions") == size
+
+
+def test_rows_that_were_observed_twice_raise_no_false_alarm(spark, monkeypatch):
+    control = controls.ObservedControl({"rows": "count(*)"})
+    control.watch("after", control.watch("before", spark.range(5)).repartition(2)).collect()
+    assert control.verify() == {"before": {"rows": 5}, "after": {"rows": 5}}
+    as_after_a_retry = iter([{"rows": 8}, {"rows": 5}])
+    monkeypatch.setattr(controls, "_observed", lambda _: next(as_after_a_retry))
+    assert control.verify()["before"] == {"rows": 5}
+
+
+def test_the_bases_of_an_empty_table(spark, tmp_path):
+    folders = write_tables(tmp_path / "in"), str(tmp_path)
+    assert jobs.build_quotation_base(spark, *folders).isEmpty()
+    assert jobs.build_reporting_base(spark, *folders).isEmpty()
 
 
 def test_rules_can_be_changed_added_and_switched_off(spark):
