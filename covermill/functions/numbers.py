@@ -65,6 +65,13 @@ def parse_decimal(text: Column | str, data_type: str = "double") -> Column:
     return F.when(trimmed.rlike(_DECIMAL_TEXT), number)
 
 
+def strict_double(name: str) -> Column:
+    """A column of text as doubles, NaN and infinities included. An unreadable text is an error."""
+    text = F.col(quoted(name))
+    refusal = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast("double"), refusal))
+
+
 def stable_uniform(key: str, seed: int) -> Column:
     """A number in [0, 1) that looks random but depends on the key and the seed alone.
 

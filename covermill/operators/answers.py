@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.conditions import first_match, holds
+from covermill.functions.dates import month_label
 from covermill.functions.numbers import sum_present
 from covermill.operators.market import COVERS
 
 # Our names of the covers, narrowest first like `COVERS`.
 PACKAGES = ("RC", "RC+", "TR")
 
+# Requests are prepared, and prices kept, in one file for each of these.
+BATCH = ("file_month", "cover")
+
 
 def with_cover(requests: DataFrame) -> DataFrame:
     """Add the comparison site's name for the `package_name`; null for any other package."""
@@ -19,6 +23,18 @@ def with_cover(requests: DataFrame) -> DataFrame:
     return requests.withColumn("cover", first_match(zip(tests, COVERS, strict=True)))
 
 
+def with_batch(requests: DataFrame) -> DataFrame:
+    """Requests with their `BATCH`: that of their file if loaded, else from start and package."""
+    if set(BATCH) <= set(requests.columns):
+        return requests
+    return with_cover(requests.withColumn("file_month", month_label("date_start")))
+
+
+def in_batch(month: str | None, cover: str | None) -> Column:
+    """Whether a row has this file_month and cover. Null is a value like any other."""
+    return F.col("file_month").eqNullSafe(month) & F.col("cover").eqNullSafe(cover)
+
+
 def is_auditable() -> Column:
     """Whether a request or an answer names a client and a known cover."""
     return holds(F.isnotnull("id_client") & F.col("cover").isin(*COVERS))

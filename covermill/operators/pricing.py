@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,15 +18,9 @@ from pyspark.sql.types import StructType
 from covermill.functions.columns import aliased, quoted
 from covermill.functions.conditions import all_matches
 from covermill.functions.numbers import finite
+from covermill.operators.pacing import Answer, Caller, Pacing, Record, Tariff
 from covermill.schemas import PRICING_REQUESTS, Schema, ddl, require_columns
 
-Record = Mapping[str, Any]
-
-# A tariff takes a chunk of records and returns, in the same order, an exception or a mapping with
-# `premium_ht`, `premium_ttc` and any other fields. Spark retries tasks, so it may see a record
-# twice.
-Tariff = Callable[[Sequence[Record]], Sequence[Record | Exception]]
-
 # The request's own id and the preparer's remark are internal.
 PAYLOAD_COLUMNS = tuple(
     name for name in PRICING_REQUESTS if name not in ("request_id", "prep_note")
@@ -38,6 +34,11 @@ _REHEARSAL_BASE = {"RC": 400, "RC+": 520, "TR": 740}
 REHEARSAL_FIELDS: Schema = {"pp_rc": "double", "pp_bdg": "double", "pp_dom": "double"}
 
 
+def null_missing_values(requests: DataFrame) -> DataFrame:
+    """The rows with null for every other spelling of a missing value: NaN, infinity and "nan"."""
+    return requests.select(*aliased({name: _present(requests, name) for name in requests.columns}))
+
+
 def json_payloads(
     requests: DataFrame,
     keep: Sequence[str] = ("request_id",),
@@ -48,15 +49,7 @@ def json_payloads(
     Missing values are left out, however they were spelled: null, NaN, infinity or the text "nan".
     """
     require_columns(requests.columns, [*keep, *columns], "The pricing requests")
-    types = dict(requests.dtypes)
-
-    def cleaned(name: str) -> Column:
-        value = F.col(quoted(name))
-        if types[name] in ("double", "float"):
-            return finite(value)
-        return F.when(value != "nan", value) if types[name] == "string" else value
-
-    fields = {name: cleaned(name) for name in sorted(columns)}
+    fields = {name: _present(requests, name) for name in sorted(columns)}
     names = all_matches({name: F.isnotnull(value) for name, value in fields.items()})
     return requests.select(
         *keep,
@@ -67,7 +60,13 @@ def json_payloads(
 
 
 def batch_price(
-    payloads: DataFrame, tariff: Tariff, chunk_size: int = CHUNK_SIZE, fields: Schema | None = None
+    payloads: DataFrame,
+    tariff: Tariff,
+    chunk_size: int = CHUNK_SIZE,
+    fields: Schema | None = None,
+    pacing: Pacing = Pacing(),
+    callers: int | None = None,
+    pause: float = 0.0,
 ) -> DataFrame:
     """Replace each row's `payload` by the tariff's answer.
 
@@ -75,32 +74,41 @@ def batch_price(
     whole `answer` as JSON, so that undeclared fields aren't lost, and a failure's `message`.
 
     Requests are sent in chunks. A failure is recorded and doesn't stop the others; a premium that
-    is missing or not finite is one, and so is a field of the wrong type. Every partition calls the
-    tariff at the same time, so their number sets the load on it.
+    is missing or not finite is one, and so is a field of the wrong type. An outage of the tariff is
+    no failure: it is waited out as `pacing` says.
+
+    The rows are dealt to `callers` tasks; by default, each partition is one. On a stream, callers
+    rest for `pause` seconds before every micro-batch but the first.
     """
     if chunk_size < 1:
         raise ValueError("A chunk holds at least one request")
+    if callers:
+        payloads = payloads.repartition(callers, *payloads.drop("payload").columns)
+    elif pacing.calls_per_second:
+        raise ValueError("A rate is shared among callers, so it needs their number")
     typed = {**_PREMIUMS, **(fields or {})}
     added = StructType.fromDDL(f"ok boolean, {ddl(typed)}, answer string, message string")
     layout = to_arrow_schema(added)
     kinds = {name: layout.field(name).type for name in typed}
 
-    def price_block(block: pa.Table) -> pa.Table:
+    def price_block(block: pa.Table, caller: Caller) -> pa.Table:
         texts = block["payload"].to_pylist()
         chunks = (texts[start : start + chunk_size] for start in range(0, len(texts), chunk_size))
-        outcomes = [_outcome(answer, kinds) for chunk in chunks for answer in _ask(tariff, chunk)]
+        outcomes = [_outcome(answer, kinds) for chunk in chunks for answer in caller.ask(chunk)]
         kept, answers = block.drop_columns("payload"), pa.Table.from_pylist(outcomes, layout)
         return pa.table(kept.columns + answers.columns, kept.column_names + answers.column_names)
 
     def price_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
+        if int(TaskContext.get().getLocalProperty("streaming.sql.batchId") or 0):
+            time.sleep(pause)
+        caller, waiting = Caller(tariff, pacing, callers or 1), []
         for batch in batches:
             block = pa.Table.from_batches([*waiting, batch])
             full_chunks = len(block) - len(block) % chunk_size
-            yield from price_block(block[:full_chunks]).to_batches()
+            yield from price_block(block[:full_chunks], caller).to_batches()
             waiting = block[full_chunks:].to_batches()
         if waiting:
-            yield from price_block(pa.Table.from_batches(waiting)).to_batches()
+            yield from price_block(pa.Table.from_batches(waiting), caller).to_batches()
 
     return payloads.mapInArrow(price_task, StructType([*payloads.drop("payload").schema, *added]))
 
@@ -108,7 +116,7 @@ def batch_price(
 def per_request(price: Callable[[Record], Record]) -> Tariff:
     """Make a tariff from a function that prices one record and raises if it can't."""
 
-    def attempt(record: Record) -> Record | Exception:
+    def attempt(record: Record) -> Answer:
         try:
             return price(record)
         except Exception as error:
@@ -120,12 +128,32 @@ def per_request(price: Callable[[Record], Record]) -> Tariff:
 @per_request
 def rehearsal_tariff(record: Record) -> Record:
     """A simple offline tariff, for trying a run without calling the carrier."""
+    return _rehearse(record, 1)
+
+
+@per_request
+def revised_rehearsal_tariff(record: Record) -> Record:
+    """The rehearsal tariff with every base a tenth lower, and closed to drivers with a malus."""
+    if record.get("pol_crm_main_driver", 0) > 1:
+        raise ValueError("the driver has a malus")
+    return _rehearse(record, 0.9)
+
+
+def _present(requests: DataFrame, name: str) -> Column:
+    value, kind = F.col(quoted(name)), requests.schema[name].dataType.simpleString()
+    if kind in ("double", "float"):
+        return finite(value)
+    return F.when(value != "nan", value) if kind == "string" else value
+
+
+def _rehearse(record: Record, share_of_base: float) -> Record:
     if record.get("package_name") not in _REHEARSAL_BASE:
         raise ValueError("the package is unknown")
     if "pol_crm_main_driver" not in record:
         raise ValueError("the bonus-malus coefficient is missing")
+    base = share_of_base * _REHEARSAL_BASE[record["package_name"]]
     mileage = 1 + record.get("pol_declared_annual_km", 0) / 100_000
-    premium = _REHEARSAL_BASE[record["package_name"]] * record["pol_crm_main_driver"] * mileage
+    premium = base * record["pol_crm_main_driver"] * mileage
     return {
         "premium_ht": premium,
         "premium_ttc": 1.25 * premium,
@@ -135,20 +163,7 @@ def rehearsal_tariff(record: Record) -> Record:
     }
 
 
-def _ask(tariff: Tariff, payloads: Sequence[str]) -> list[Record | Exception]:
-    """One answer per payload. If a whole chunk fails, its requests are tried one at a time."""
-    try:
-        answers = list(tariff([json.loads(payload) for payload in payloads]))
-        if len(answers) != len(payloads):
-            raise ValueError(f"the tariff gave {len(answers)} answers to {len(payloads)} requests")
-    except Exception as error:
-        if len(payloads) == 1:
-            return [error]
-        return [answer for payload in payloads for answer in _ask(tariff, [payload])]
-    return answers
-
-
-def _outcome(answer: Record | Exception, kinds: Mapping[str, pa.DataType]) -> dict[str, Any]:
+def _outcome(answer: Answer, kinds: Mapping[str, pa.DataType]) -> dict[str, Any]:
     if not isinstance(answer, Exception):
         try:
             if not all(math.isfinite(float(answer[name])) for name in _PREMIUMS):

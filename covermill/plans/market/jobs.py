@@ -16,7 +16,7 @@ from covermill.operators.ordering import distinct_on
 from covermill.operators.periods import Calendar
 from covermill.operators.reshape import melt_measures
 from covermill.plans.reporting import publish_summary
-from covermill.schemas import MARKET_OFFERS, PRICED_QUOTES
+from covermill.schemas import MARKET_OFFERS, PRICED_QUOTES, Schema
 from covermill.sources.delimited import read_delimited
 from covermill.sources.stored import StoredTable, write_report_set, write_table_and_report
 from covermill.sources.tables import read_table
@@ -29,10 +29,10 @@ _PRICE_FILE_COLUMNS = {
 
 @dataclass(frozen=True)
 class PriceFile:
-    """Where the tariff's answers for one month (`yyyy-MM`) and one cover lie."""
+    """Where the tariff's requests or answers for one month (`yyyy-MM`) and one cover lie."""
 
-    month: str
-    cover: str
+    month: str | None
+    cover: str | None
     path: str
 
 
@@ -59,13 +59,17 @@ def load_market_offers(spark: SparkSession, sources: Sequence[str], output: str)
     return loaded
 
 
-def read_priced_quotes(spark: SparkSession, files: Sequence[PriceFile]) -> DataFrame:
-    """The listed price files as one table, with the month and cover that only the list knows."""
-    paths = [file.path for file in files]
-    rows = read_delimited(spark, paths, _PRICE_FILE_COLUMNS, source_column="file")
+def read_price_files(spark: SparkSession, files: Sequence[PriceFile], schema: Schema) -> DataFrame:
+    """The listed files as one table, with the file_month and cover that only the list knows."""
+    rows = read_delimited(spark, [file.path for file in files], schema, source_column="file")
     labels = constant([[file.month, file.cover] for file in files], "array<array<string>>")
     own = labels[F.col("file")]
-    return rows.withColumns({"file_month": own[0], "cover": own[1]}).select(*PRICED_QUOTES)
+    return rows.withColumns({"file_month": own[0], "cover": own[1]}).drop("file")
+
+
+def read_priced_quotes(spark: SparkSession, files: Sequence[PriceFile]) -> DataFrame:
+    """The tariff's answers in the listed files."""
+    return read_price_files(spark, files, _PRICE_FILE_COLUMNS).select(*PRICED_QUOTES)
 
 
 def load_priced_quotes(spark: SparkSession, files: Sequence[PriceFile], output: str) -> DataFrame:

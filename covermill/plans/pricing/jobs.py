@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from time import sleep
+from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.functions.numbers import strict_double
 from covermill.operators import answers, market, positioning
+from covermill.operators.answers import BATCH
 from covermill.operators.controls import control_totals, require_unchanged
-from covermill.operators.pricing import (
-    CHUNK_SIZE,
-    PAYLOAD_COLUMNS,
-    Tariff,
-    batch_price,
-    json_payloads,
-)
-from covermill.plans.reporting import logger, publish_summary
-from covermill.schemas import Schema
+from covermill.operators.pacing import Pacing, Tariff
+from covermill.operators.pricing import CHUNK_SIZE, PAYLOAD_COLUMNS, null_missing_values
+from covermill.plans.market.jobs import PriceFile, read_price_files
+from covermill.plans.pricing.runs import PricingRun
+from covermill.plans.reporting import publish_summary
+from covermill.schemas import PRICING_REQUESTS, Schema
 from covermill.sources.stored import StoredTable, write_report_set, write_table
 from covermill.sources.tables import read_table
-from covermill.workspace import stage
+from covermill.workspace import concurrently, stage
 
-_IDENTIFIERS = ("request_id", "id_client", "package_name")
 
-# Requests that one concurrent caller prices between two saves, unless the user says otherwise:
-# a few minutes' work for a remote tariff.
-_REQUESTS_PER_CALLER = 100 * CHUNK_SIZE
+def load_pricing_requests(
+    spark: SparkSession,
+    files: Sequence[PriceFile],
+    output: str,
+    month: str | None = None,
+    cover: str | None = None,
+) -> DataFrame:
+    """Publish the listed CSV files of prepared requests as a typed table for the pricing jobs.
+
+    With a `month` or a `cover`, only their files are read. A file replaces the requests of its own
+    month and cover and no others. Empty texts, "nan", NaN and infinities become null.
+    """
+    chosen = [file for file in files if month in (None, file.month) and cover in (None, file.cover)]
+    # A cast knows every spelling of NaN and infinity, and the CSV reader only one.
+    numbers = {name: "string" for name, kind in PRICING_REQUESTS.items() if kind == "double"}
+    texts = read_price_files(spark, chosen, {**PRICING_REQUESTS, **numbers})
+    typed = texts.withColumns({name: strict_double(name) for name in numbers})
+    table = StoredTable(spark, f"{output}/pricing_requests", partition_by=BATCH)
+    batches = {(file.month, file.cover) for file in chosen}
+    return table.replace_partitions(null_missing_values(typed), batches).read()
 
 
 def price_table(
@@ -42,14 +56,58 @@ def price_table(
     retry_failed: bool = False,
     columns: Sequence[str] = PAYLOAD_COLUMNS,
     fields: Schema | None = None,
+    pacing: Pacing = Pacing(),
 ) -> DataFrame:
     """Price the input folder's prepared requests through a tariff, resuming an earlier run."""
     requests = read_table(spark, data_dir, "pricing_requests")
     return price_requests(
-        requests, tariff, output, callers, save_every, pause, retry_failed, columns, fields
+        requests, tariff, output, callers, save_every, pause, retry_failed, columns, fields, pacing
     )
 
 
+def price_batches(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    tariff: Tariff,
+    version: int,
+    callers: int | None = None,
+    pacing: Pacing = Pacing(),
+) -> DataFrame:
+    """Price all requests under a `version` of the tariff, into a CSV folder per month and cover."""
+    requests = answers.with_batch(read_table(spark, data_dir, "pricing_requests"))
+    prices = _price_files(spark, output)
+    run = PricingRun(f"{output}/runs/{version}/all", callers, pacing=pacing)
+    rows = _prices_under(version, requests, prices.read() if prices.exists() else None, run, tariff)
+    return prices.replace_partitions(rows, prices.partitions()).read()
+
+
+def reprice_batch(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    month: str | None,
+    cover: str | None,
+    tariff: Tariff,
+    version: int,
+    callers: int | None = None,
+    pacing: Pacing = Pacing(),
+) -> DataFrame:
+    """Replace the prices of one month and cover by those of another `version` of the tariff.
+
+    Only that batch's requests without a saved answer of this version are sent. Each keeps its
+    premium under the version before as `previous_ht`. Returns the prices of all batches.
+    """
+    scope = answers.in_batch(month, cover)
+    requests = answers.with_batch(read_table(spark, data_dir, "pricing_requests")).where(scope)
+    prices = _price_files(spark, output)
+    name = quote(f"{month or ''} {cover or ''}", safe=" ")
+    run = PricingRun(f"{output}/runs/{version}/batch {name}", callers, pacing=pacing)
+    current = prices.read().where(scope) if prices.exists() else None
+    rows = _prices_under(version, requests, current, run, tariff)
+    return prices.replace_partitions(rows, [(month, cover)]).read()
+
+
 def reprice_market(
     spark: SparkSession,
     data_dir: str,
@@ -60,6 +118,7 @@ def reprice_market(
     callers: int | None = None,
     save_every: int | None = None,
     pause: float = 0.0,
+    pacing: Pacing = Pacing(),
 ) -> DataFrame:
     """Price the market through a tariff, and publish each request's new position beside the old.
 
@@ -67,7 +126,7 @@ def reprice_market(
     to the pure premium. Of several answers, that of the highest request_id counts.
     """
     results = price_table(
-        spark, data_dir, output, tariff, callers, save_every, pause, columns=columns, fields=fields
+        spark, data_dir, output, tariff, callers, save_every, pause, False, columns, fields, pacing
     )
     old_prices = market.parse_pure_premiums(read_table(spark, data_dir, "priced_quotes"))
     requests = market.request_summary(read_table(spark, data_dir, "market_offers"))
@@ -111,6 +170,7 @@ def price_requests(
     retry_failed: bool = False,
     columns: Sequence[str] = PAYLOAD_COLUMNS,
     fields: Schema | None = None,
+    pacing: Pacing = Pacing(),
     chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Price every request that has no saved result yet, and publish all results per package.
@@ -118,40 +178,40 @@ def price_requests(
     The tariff receives the `columns` of each request. Its whole answer is saved, with a typed
     column for each of the `fields`, such as `{"pp_rc": "double"}`.
 
-    `callers` tasks, by default one per core, call the tariff at the same time. Results are saved
-    after about `save_every` requests, and the job then rests for `pause` seconds. A stopped run
-    loses only the unsaved part. A failure is a result too, and is asked again only with
-    `retry_failed`, as after an outage of the tariff. Give each table of requests its own output.
+    `PricingRun` explains the other options. A stopped run loses only what it hadn't saved, and an
+    outage of the tariff loses nothing. Give each table of requests its own output.
     """
-    spark = requests.sparkSession
-    callers = callers or spark.sparkContext.defaultParallelism
-    saved = StoredTable(spark, f"{output}/pricing_results")
-    pending = json_payloads(requests, _IDENTIFIERS, columns).select(*_IDENTIFIERS, "payload")
-    if saved.exists():
-        if retry_failed:
-            saved.replace(saved.read().where("ok"))
-        pending = pending.join(saved.read(), "request_id", "left_anti")
-
-    for wave in _waves(pending, save_every or callers * _REQUESTS_PER_CALLER):
-        dealt = wave.repartition(callers, "request_id")
-        saved.append(batch_price(dealt, tariff, chunk_size, fields))
-        sleep(pause)
-
-    results = saved.read()
-    write_report_set(results, f"{output}/prices", ["package_name"])
+    run = PricingRun(f"{output}/pricing_run", callers, save_every, pause, pacing, chunk_size)
+    results = run.price(requests, tariff, columns, fields, retry_failed)
     counts = results.selectExpr("count(*) AS requests", "count_if(NOT ok) AS failed")
-    publish_summary(counts, f"{output}/pricing_counts")
+    concurrently(
+        requests.sparkSession,
+        lambda: write_report_set(results, f"{output}/prices", ["package_name"]),
+        lambda: publish_summary(counts, f"{output}/pricing_counts"),
+    )
     return results
 
 
-def _waves(pending: DataFrame, size: int) -> Iterator[DataFrame]:
-    """The requests in portions of about `size`; always at least one."""
-    waves = max(1, math.ceil(pending.count() / size))
-    # Spark's own hash deals requests to callers, so using it here would leave most of them idle.
-    queue = pending.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(waves)))
-    if waves > 1:
-        # Stored by wave, so that each wave reads its own requests and not the whole table.
-        queue = stage(queue.hint("rebalance", "wave"), "wave")
-    for wave in range(waves):
-        logger.info("Pricing wave %d of %d", wave + 1, waves)
-        yield queue.where(F.col("wave") == wave).drop("wave")
+def _price_files(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/price_files", partition_by=BATCH, csv=True)
+
+
+def _prices_under(
+    version: int, requests: DataFrame, current: DataFrame | None, run: PricingRun, tariff: Tariff
+) -> DataFrame:
+    """The requests' rows of the price files. Those of `current` that have this version stay."""
+    kept, earlier = None, requests.selectExpr("request_id", *BATCH, "double(NULL) AS previous_ht")
+    if current is not None:
+        done = current.where(F.col("tariff_version") == version)
+        kept = done.join(requests, "request_id", "left_semi")
+        requests = requests.join(done, "request_id", "left_anti")
+        premiums = current.selectExpr("request_id", "premium_ht AS previous_ht")
+        earlier = requests.select("request_id", *BATCH).join(premiums, "request_id", "left")
+    priced = earlier.join(run.price(requests, tariff), "request_id").select(
+        "request_id",
+        "id_client",
+        *BATCH,
+        F.lit(version).alias("tariff_version"),
+        *("ok", "premium_ht", "premium_ttc", "previous_ht", "answer", "message"),
+    )
+    return priced if kept is None else priced.unionByName(kept)

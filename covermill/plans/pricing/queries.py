@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.operators.market import REQUEST
-from covermill.operators.pricing import REHEARSAL_FIELDS, Tariff, json_payloads, rehearsal_tariff
+from covermill.operators.pacing import Tariff
+from covermill.operators.pricing import (
+    REHEARSAL_FIELDS,
+    json_payloads,
+    rehearsal_tariff,
+    revised_rehearsal_tariff,
+)
 from covermill.operators.reshape import decimals_as_doubles
 from covermill.plans.pricing import jobs
 from covermill.schemas import Schema
@@ -26,6 +32,21 @@ def bulk_pricing(
     return results.drop("package_name", "answer")
 
 
+def month_cover_repricing(
+    spark: SparkSession,
+    data_dir: str,
+    month: str = "2023-03",
+    cover: str = "tous_risques",
+    tariff: Tariff = rehearsal_tariff,
+    revised_tariff: Tariff = revised_rehearsal_tariff,
+) -> DataFrame:
+    """Every request's current price, after one month and cover went through a revised tariff."""
+    output = scratch_folder(spark, "price-files")
+    jobs.price_batches(spark, data_dir, output, tariff, version=1)
+    prices = jobs.reprice_batch(spark, data_dir, output, month, cover, revised_tariff, version=2)
+    return prices.drop("answer", "message")
+
+
 def market_repricing(
     spark: SparkSession,
     data_dir: str,

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import math
+import time
 from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark import TaskContext
 
-from covermill.errors import SchemaError
+from covermill.errors import ConfigurationError, SchemaError, TariffOutageError
 from covermill.operators import pricing
+from covermill.operators.pacing import Pacing
+from covermill.plans.market.jobs import PriceFile
 from covermill.plans.pricing import jobs, queries
+from covermill.schemas import PRICING_REQUESTS
 from covermill.sources.stored import StoredTable
 from tests.support import (
+    assert_same,
     by_key,
     published,
     rows_of,
@@ -36,6 +42,10 @@ def flat_tariff(premium):
     return pricing.per_request(lambda _: {"premium_ht": premium, "premium_ttc": premium})
 
 
+def saved_answers(spark, output):
+    return spark.read.parquet(f"{output}/pricing_run/answers")
+
+
 def test_payloads_parse_back_to_the_values_that_are_present(spark, awkward_dir):
     def present(value):
         return math.isfinite(value) if isinstance(value, float) else value not in (None, "nan")
@@ -87,16 +97,20 @@ def test_a_bad_request_fails_alone(requests):
     }
 
 
-def test_a_restart_prices_only_what_was_not_saved(spark, requests, tmp_path, monkeypatch):
-    pauses = []
-    monkeypatch.setattr(jobs, "sleep", pauses.append)
-    with stopping_at_write(3):
-        jobs.price_requests(requests, flat_tariff(1), str(tmp_path), 2, save_every=25, pause=10)
-    assert pauses == [10, 10]
-    saved = rows_of(StoredTable(spark, str(tmp_path / "pricing_results")).read(), "request_id")
-    assert 0 < len(saved) < 100
+def test_a_restart_prices_only_what_was_not_saved(spark, requests, tmp_path):
+    def down_from_the_third_save(records):
+        if int(TaskContext.get().getLocalProperty("streaming.sql.batchId")) >= 2:
+            raise ConnectionRefusedError
+        return [{"premium_ht": 1, "premium_ttc": 1}] * len(records)
+
+    tmp_path, options = tmp_path / "a run", {"save_every": 24, "pacing": Pacing(patience=0.1)}
+    with pytest.raises(TariffOutageError):
+        jobs.price_requests(requests, down_from_the_third_save, str(tmp_path), 2, **options)
+    saved = rows_of(saved_answers(spark, tmp_path), "request_id")
+    assert 24 < len(saved) <= 48
 
-    jobs.price_requests(requests, flat_tariff(2), str(tmp_path))
+    with stopping_at_write(1):
+        jobs.price_requests(requests, flat_tariff(2), str(tmp_path))
     results = jobs.price_requests(requests, flat_tariff(3), str(tmp_path))
     assert rows_of(results, "request_id", "premium_ht") == [
         (key, 1 if (key,) in saved else 2) for key in range(1, 101)
@@ -105,6 +119,40 @@ def test_a_restart_prices_only_what_was_not_saved(spark, requests, tmp_path, mon
     assert packages == {"RC": 50, "TR": 50}
 
 
+def test_a_folder_that_a_stream_would_misread_is_refused(requests, tmp_path):
+    with pytest.raises(ConfigurationError, match="can't follow"):
+        jobs.price_requests(requests, flat_tariff(1), str(tmp_path / "a [run]"))
+
+
+def test_a_brief_outage_loses_nothing_and_each_answer_is_written_once(spark, requests, tmp_path):
+    calls = []
+
+    def down_for_a_few_calls(records):
+        calls.append(None)
+        if 2 <= len(calls) <= 5:
+            raise RuntimeError("service unavailable")
+        return [{"premium_ht": 1, "premium_ttc": 1}] * len(records)
+
+    options = {"save_every": 40, "pacing": Pacing(first_wait=0.01)}
+    results = jobs.price_requests(requests, down_for_a_few_calls, str(tmp_path), 1, **options)
+    assert rows_of(results, "request_id", "ok") == [(key, True) for key in range(1, 101)]
+    files = map(str, tmp_path.glob("pricing_run/answers/*.parquet"))
+    assert spark.read.parquet(*files).count() == 100
+
+
+def test_callers_keep_to_the_rate_and_rest_after_each_save(requests, tmp_path):
+    def stamp(records):
+        save = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return [{"premium_ht": time.time(), "premium_ttc": save}] * len(records)
+
+    options = {"save_every": 50, "pause": 1.5, "pacing": Pacing(10), "chunk_size": 5}
+    results = jobs.price_requests(requests, stamp, str(tmp_path), 2, **options)
+    calls = set(rows_of(results, "premium_ht", "premium_ttc"))
+    first, second = ([moment for moment, save in calls if save == number] for number in (0, 1))
+    assert min(second) - max(first) >= 1.5
+    assert len(first) >= 10 and max(first) - min(first) >= 0.95 * (len(first) - 2) / 10
+
+
 def test_every_wave_keeps_all_callers_busy(spark, requests, tmp_path):
     def name_the_task(_):
         return {"premium_ht": TaskContext.get().taskAttemptId(), "premium_ttc": 0}
@@ -162,10 +210,68 @@ def test_a_callers_columns_reach_the_tariff_and_its_answers_the_market(spark, tm
         (1, 2, 75, True),
         (2, None, None, False),
     }
-    saved = StoredTable(spark, str(tmp_path / "pricing_results")).read().where("ok")
+    saved = saved_answers(spark, tmp_path).where("ok")
     assert [json.loads(answer)["trace"] for (answer,) in rows_of(saved, "answer")] == ["x"] * 3
 
 
+def test_one_batch_is_repriced_alone_however_often_it_is_stopped(spark, tmp_path):
+    asked = [("2023-03-01", "TR"), ("2023-03-31", "TR"), ("2023-03-01", "RC"), (None, "TR")]
+    requests = [
+        {"id_client": client, "date_start": start, "package_name": package}
+        for client, (start, package) in enumerate(asked)
+    ]
+    folders = spark, write_tables(tmp_path / "in", pricing_requests=requests), str(tmp_path)
+
+    @pricing.per_request
+    def revised(record):
+        (tmp_path / f"asked {record['id_client']}").touch(exist_ok=False)
+        return {"premium_ht": 5 / record["id_client"], "premium_ttc": 6}
+
+    jobs.price_batches(*folders, flat_tariff(10), 1)
+    before = set(StoredTable(spark, str(tmp_path / "price_files")).paths())
+    with stopping_at_write(1):
+        jobs.reprice_batch(*folders, "2023-03", "tous_risques", revised, 2)
+    for _ in range(2):
+        prices = jobs.reprice_batch(*folders, "2023-03", "tous_risques", revised, 2)
+        assert_same(
+            prices.select("request_id", "tariff_version", "premium_ht", "previous_ht"),
+            [(1, 2, None, 10), (2, 2, 5, 10), (3, 1, 10, None), (4, 1, 10, None)],
+        )
+    assert sorted(file.name for file in tmp_path.glob("asked *")) == ["asked 0", "asked 1"]
+    assert len(before & set(StoredTable(spark, str(tmp_path / "price_files")).paths())) == 2
+    undated = jobs.reprice_batch(*folders, None, "tous_risques", flat_tariff(7), 2)
+    assert by_key(undated, "request_id", "premium_ht") == {1: None, 2: 5, 3: 10, 4: 7}
+
+
+def test_request_files_are_loaded_and_replaced_one_by_one(spark, tmp_path):
+    def deliver(month, cover, *records, columns=PRICING_REQUESTS):
+        with (tmp_path / f"{month} {cover}.csv").open("w", newline="") as file:
+            writer = csv.DictWriter(file, sorted(columns))
+            writer.writeheader()
+            writer.writerows(records)
+        return PriceFile(month, cover, file.name)
+
+    note, output = ' 0 "a",\nNaN', str(tmp_path / "out")
+    files = [
+        deliver("2023-02", "tiers", {"request_id": 1, "pol_antecedent": "nan", "prep_note": note}),
+        deliver("2023-03", "tiers", {"request_id": 2}),
+        deliver(None, None, {"request_id": 3, "pol_antecedent": "-inf", "prep_note": "nan"}),
+    ]
+    jobs.load_pricing_requests(spark, files, output)
+    deliver("2023-03", "tiers", {"request_id": 4, "pol_antecedent": "1e1"})
+    deliver("2023-02", "tiers", columns=["request_id"])
+    loaded = jobs.load_pricing_requests(spark, files, output, "2023-03", "tiers")
+    assert_same(
+        loaded.select("request_id", "file_month", "pol_antecedent", "prep_note"),
+        [(1, "2023-02", None, note), (3, None, None, None), (4, "2023-03", 10, None)],
+    )
+    assert jobs.price_table(spark, output, output, flat_tariff(1)).count() == 3
+    with pytest.raises(SchemaError, match="lacks required columns: id_client"):
+        jobs.load_pricing_requests(spark, files, output)
+    with pytest.raises(Exception, match="pol_antecedent is not a number: many"):
+        jobs.load_pricing_requests(spark, [deliver("a", "b", {"pol_antecedent": "many"})], output)
+
+
 def test_the_audit_names_each_outcome_and_sets_the_rest_aside(spark, tmp_path):
     asked = [(1, "RC"), (1, "RC+"), (1, "TR"), (2, "RC"), (None, "RC"), (3, "rc")]
     saved = [(1, "tiers", 300), (1, "tiers", 500), (1, "tous_risques", 400), (2, "tiers", None)]
