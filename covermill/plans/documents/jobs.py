@@ -1,14 +1,65 @@
-"""The daily check of policy documents."""
+"""Loading the exports of signatures and policy documents, and the daily check of them."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from covermill.operators.documents import DocumentRules, pending_documents, policy_files
-from covermill.sources.stored import write_table_and_report
+from covermill.functions.conditions import holds
+from covermill.operators.documents import (
+    IS_COMPLETED,
+    DocumentRules,
+    pending_documents,
+    policy_files,
+)
+from covermill.operators.joins import flag_exists
+from covermill.schemas import POLICY_DOCUMENTS, SIGNATURES
+from covermill.sources.delimited import read_delimited
+from covermill.sources.stored import StoredTable, write_table, write_table_and_report
 from covermill.sources.tables import read_table
+from covermill.workspace import stage
+
+# The columns that the signature service's export heads differently.
+SIGNATURE_HEADINGS = {"recipient_email": "Adresse e-mail du destinataire", "etat": "État"}
+
+
+def load_signatures(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    headings: Mapping[str, str] = SIGNATURE_HEADINGS,
+) -> DataFrame:
+    """Add a CSV export to the table of signatures, and publish the addresses that have signed.
+
+    Equal rows are stored once, with their `copies`. Of exports that overlap, the one with the most
+    copies counts, so loading one twice adds nothing. A row is `completed` by its own state, and has
+    `address_signed` if any completed row has exactly its address.
+    """
+    headed = {headings.get(name, name): kind for name, kind in SIGNATURES.items()}
+    export = read_delimited(spark, source, headed).toDF(*SIGNATURES)
+    counted = export.groupBy(*SIGNATURES).agg(F.count("*").alias("copies"))
+    table = StoredTable(spark, f"{output}/signatures")
+    if table.exists():
+        both = counted.union(table.read().select(counted.columns))
+        counted = both.groupBy(*SIGNATURES).agg(F.max("copies").alias("copies"))
+    rows, address = stage(counted.withColumn("completed", holds(IS_COMPLETED))), ["recipient_email"]
+    signers = rows.where("completed").select(address).dropna().distinct()
+    signed = write_table(signers, f"{output}/signed_addresses")
+    return table.replace(flag_exists(rows, signed, address, "address_signed")).read()
+
+
+def load_policy_documents(
+    spark: SparkSession, source: str, output: str, sep: str = ","
+) -> DataFrame:
+    """Publish the back office's CSV export of documents as a typed table.
+
+    Its comments run over several lines, and even a single file is read by many tasks.
+    """
+    documents = read_delimited(spark, source, POLICY_DOCUMENTS, sep)
+    return write_table(documents, f"{output}/policy_documents")
 
 
 def read_policy_files(spark: SparkSession, data_dir: str) -> DataFrame:

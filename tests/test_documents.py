@@ -6,9 +6,12 @@ from datetime import date
 
 import pytest
 
+from covermill.errors import SchemaError
 from covermill.operators.documents import DocumentRules
 from covermill.plans.documents import jobs
-from tests.support import by_key, published, write_tables
+from covermill.sources.stored import StoredTable
+from covermill.sources.tables import read_table
+from tests.support import assert_same, by_key, published, write_tables
 
 CHECK_DATE = date(2023, 6, 20)
 HISTORY = "Relevé d'information des différentes compagnies d'assurance"
@@ -72,3 +75,23 @@ def test_other_rules(spark, data_dir, tmp_path):
     rules = DocumentRules({"Contrat de location": "true"}, grace_days=30)
     checked = jobs.check_documents(spark, data_dir, str(tmp_path), CHECK_DATE, rules)
     assert by_key(checked.where("pending"), "document_id", "days_left") == {5: -20}
+
+
+def test_signature_exports_add_up_and_feed_the_check(spark, tmp_path):
+    # The addresses are made up for the test.
+    header = "État,sent_at,Adresse e-mail du destinataire,envelope_id\n"
+    exports = {
+        "first": "Envoyé,2023-05-01 10:00:00.000001,a@example.org,E1\n" * 2 + "Complété,,,E2\n",
+        "second": "Complété,2023-05-02T08:00:00,a@example.org,E3\nComplété ,,b@example.org,E4\n",
+    }
+    for name in ("first", "second", "first"):
+        (tmp_path / name).write_text(header + exports[name], encoding="utf-8")
+        jobs.load_signatures(spark, str(tmp_path / name), str(tmp_path))
+    loaded = read_table(spark, str(tmp_path), "signatures")
+    assert_same(
+        loaded.select("envelope_id", "copies", "completed", "address_signed"),
+        [("E1", 2, False, True), ("E2", 1, True, False), ("E3", 1, True, True), ("E4", 1, 0, 0)],
+    )
+    assert_same(StoredTable(spark, str(tmp_path / "signed_addresses")).read(), [("a@example.org",)])
+    with pytest.raises(SchemaError, match="lacks required columns: recipient_email, etat"):
+        jobs.load_signatures(spark, str(tmp_path / "first"), str(tmp_path), headings={})
