@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions.columns import aliased
+from covermill.functions.columns import Expression, aliased
+from covermill.functions.dates import month_label
 from covermill.functions.numbers import total
 from covermill.operators.joins import lookup
 from covermill.operators.market import MARKET_YEAR, REQUEST, market_requests
@@ -43,21 +44,21 @@ CODED_FEATURES = tuple(f"{feature}_code" for feature in _CATEGORIES)
 def stack_sources(submissions: DataFrame, offers: DataFrame, year: int = MARKET_YEAR) -> DataFrame:
     """One row per quote and per request (`origin`, `row_id`), categories in their own words.
 
-    Quotes keep their `quote_day`, which saves joining back to the submissions for it.
+    Rows keep their `row_month`, and quotes their `quote_day`, which saves joining back for them.
     """
-
-    def described(rows: DataFrame, side: int, **identity: str) -> DataFrame:
-        ages = {name: year - F.expr(pair[side]).cast("bigint") for name, pair in _AGES.items()}
-        amounts = {name: F.expr(pair[side]).cast("bigint") for name, pair in _AMOUNTS.items()}
-        categories = {name: pair[side] for name, pair in _CATEGORIES.items()}
-        return rows.select(*aliased({**identity, **ages, **amounts, **categories}))
-
-    quotes = described(history_counts(submissions), 0, row_id="job_number", quote_day=QUOTE_DAY)
+    dates = {"quote_day": QUOTE_DAY, "row_month": month_label("submission_created_at")}
+    quotes = quote_risks(submissions, year, row_id="job_number", **dates)
     answers = [column for _, column in {**_AGES, **_AMOUNTS, **_CATEGORIES}.values()]
-    requests = described(market_requests(offers, answers), 1, row_id=REQUEST)
+    asked = market_requests(offers, [*answers, "requested_at"])
+    requests = _described(asked, 1, year, row_id=REQUEST, row_month=month_label("requested_at"))
     return stack_tables({"quote": quotes, "market": requests}, "origin")
 
 
+def quote_risks(submissions: DataFrame, year: int = MARKET_YEAR, **more: Expression) -> DataFrame:
+    """Each quote's features as in `stack_sources`, after any `more` columns."""
+    return _described(history_counts(submissions), 0, year, **more)
+
+
 def harmonize_sources(stacked: DataFrame, feature_map: DataFrame) -> DataFrame:
     """Replace each category of `stack_sources` by its shared code, null if the map has none.
 
@@ -98,6 +99,13 @@ def one_sided_codes(risks: DataFrame) -> DataFrame:
     return _per_side(codes.dropna(), "feature", "code").where("found_in != 'both'")
 
 
+def _described(rows: DataFrame, side: int, year: int, **more: Expression) -> DataFrame:
+    ages = {name: year - F.expr(pair[side]).cast("bigint") for name, pair in _AGES.items()}
+    amounts = {name: F.expr(pair[side]).cast("bigint") for name, pair in _AMOUNTS.items()}
+    categories = {name: pair[side] for name, pair in _CATEGORIES.items()}
+    return rows.select(*aliased({**more, **ages, **amounts, **categories}))
+
+
 def _per_side(counts: DataFrame, *by: str) -> DataFrame:
     return counts.groupBy(*by).agg(
         *(total("count", F.col("origin") == side).alias(f"{side}_rows") for side in ORIGINS),

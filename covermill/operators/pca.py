@@ -1,28 +1,46 @@
 """Principal axes of a table with numeric and categorical features.
 
 Missing numbers take their column's mean, each category becomes a 0/1 column, constant columns are
-dropped and the others standardized. All of that is linear, so it can be applied afterwards to the
-raw cross-products: the fit reads the rows twice, where a chain of imputer, indexer, encoder,
-scaler and PCA would read them six times. Whole-number features give exact sums, and therefore
-the same axes however the rows are partitioned.
+dropped and the others standardized. All of that is linear, so tasks work on the raw columns, in
+which a row has only a few entries, and the rest is applied to their sums afterwards.
+
+A narrow encoding is fitted from its cross-products, in two passes over the rows where a chain of
+imputer, indexer, encoder, scaler and PCA would make six. A wide one never forms that square matrix:
+each pass multiplies it with a thin block of directions, which converge on the axes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.errors import SchemaError
-from covermill.functions.conditions import recode
 from covermill.functions.vectors import as_lists
+from covermill.operators.reshape import literal_rows
+from covermill.workspace import stage
+
+logger = logging.getLogger(__name__)
 
-# The cross-products form a square matrix of about this side at most, which one machine decomposes.
-MAX_COLUMNS = 1000
+# Up to this many columns, the cross-products form a matrix that one machine decomposes.
+DENSE_COLUMNS = 1000
+# The axes have a row per column and go to every task.
+MAX_COLUMNS = 100_000
+
+_NO_VARIANCE = 1e-9
+_STORED_COLUMNS = """
+    place int, feature string, level string, minimum double, mean double, deviation double,
+    loadings array<double>, variances array<double>
+"""
+
+# The rows of a batch as a few entries each: their raw columns and their values there.
+Entries = list[tuple[np.ndarray | int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -32,40 +50,115 @@ class Encoding:
     minimums: Mapping[str, float]
     levels: Mapping[str, Sequence[str]]
 
+    @property
+    def width(self) -> int:
+        """The number of `names`."""
+        return len(self.minimums) + sum(map(len, self.levels.values()))
+
+    @property
+    def raw_width(self) -> int:
+        """The number of raw columns. The last `width` of them belong to the `names`."""
+        return 1 + len(self.minimums) + self.width
+
     def names(self) -> list[str]:
         """The columns that the axes combine: the numbers, then `feature=level` per category."""
         coded = (f"{name}={level}" for name, levels in self.levels.items() for level in levels)
         return [*self.minimums, *coded]
 
     def inputs(self) -> list[Column]:
-        """What `raw` takes: 1, the shifted numbers, and each category's place, counted from 1."""
+        """What `entries` takes: 1, the shifted numbers and the categories."""
         numbers = (F.try_subtract(name, F.lit(low)) for name, low in self.minimums.items())
-        places = (
-            recode(name, {level: place for place, level in enumerate(levels, 1)}, "int")
-            for name, levels in self.levels.items()
+        return [F.lit(1.0), *numbers, *(F.col(name).cast("string") for name in self.levels)]
+
+    def entries(self, inputs: Sequence[pa.Array]) -> Entries:
+        """A batch in raw columns. A null or unknown category has the value 0."""
+        constant, *numbers = (
+            column.to_numpy(zero_copy_only=False) for column in inputs[: 1 + len(self.minimums)]
         )
-        return [F.lit(1.0), *numbers, *places]
+        present = [1.0 - np.isnan(number) for number in numbers]
+        entries: Entries = list(enumerate([constant, *present, *map(np.nan_to_num, numbers)]))
+        first = len(entries)
+        for codes, levels in zip(inputs[1 + len(numbers) :], self.levels.values(), strict=True):
+            places = pc.index_in(codes, pa.array(levels, codes.type)).fill_null(-1).to_numpy()
+            entries.append((first + np.maximum(places, 0), 1.0 * (places >= 0)))
+            first += len(levels)
+        return entries
+
+
+@dataclass(frozen=True)
+class Scaling:
+    """The linear map from raw to standardized columns. The `means` are those of the raw ones.
+
+    A number is centred where it is present, which leaves a missing one at the mean.
+    """
 
-    def raw(self, inputs: Sequence[pa.Array]) -> np.ndarray:
-        """The raw columns of a batch, as the rows of a matrix."""
-        constant, *features = (column.to_numpy(zero_copy_only=False) for column in inputs)
-        numbers, places = features[: len(self.minimums)], features[len(self.minimums) :]
-        indicators = [
-            place == 1 + np.arange(len(levels))[:, None]
-            for place, levels in zip(places, self.levels.values(), strict=True)
-        ]
-        present = [~np.isnan(number) for number in numbers]
-        return np.vstack([constant, *present, *map(np.nan_to_num, numbers), *indicators])
+    encoding: Encoding
+    means: np.ndarray
+    deviations: np.ndarray
+
+    def raw_weights(self, weights: np.ndarray) -> np.ndarray:
+        """Weights of the raw columns that give the same as these weights of standardized ones."""
+        scaled, numbers = weights / self.deviations[:, None], len(self.encoding.minimums)
+        shifts = -self.means[:, None] * scaled
+        return np.vstack([shifts[numbers:].sum(axis=0), shifts[:numbers], scaled])
+
+    def standardized(self, sums: np.ndarray) -> np.ndarray:
+        """Sums of products with the standardized columns, from those with the raw ones."""
+        own = sums[len(sums) - self.encoding.width :]
+        return (own - self.means[:, None] * sums[_bases(self.encoding)]) / self.deviations[:, None]
 
 
 @dataclass(frozen=True)
 class PrincipalAxes:
     """A fitted projection. `loadings` has a row per encoded column and a unit column per axis."""
 
-    encoding: Encoding
+    scaling: Scaling
     loadings: np.ndarray
     variances: np.ndarray
-    raw_weights: np.ndarray
+
+    @property
+    def encoding(self) -> Encoding:
+        """The columns that the fit kept."""
+        return self.scaling.encoding
+
+    @property
+    def raw_weights(self) -> np.ndarray:
+        """The scores as combinations of the raw columns."""
+        return self.scaling.raw_weights(self.loadings)
+
+    def with_variance(self) -> PrincipalAxes:
+        """Without the axes along which the fitted rows don't vary, whose direction is arbitrary."""
+        kept = self.variances > _NO_VARIANCE
+        return PrincipalAxes(self.scaling, self.loadings[:, kept], self.variances[kept])
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per encoded column, to store and to read. Each repeats the axes' variances."""
+        encoding, scaling = self.encoding, self.scaling
+        columns = [(name, None, low) for name, low in encoding.minimums.items()]
+        for name, levels in encoding.levels.items():
+            columns += [(name, level, 0.0) for level in levels]
+        figures = zip(columns, scaling.means, scaling.deviations, self.loadings, strict=True)
+        rows = (
+            (place, *column, column[2] + mean, deviation, loadings, self.variances)
+            for place, (column, mean, deviation, loadings) in enumerate(figures)
+        )
+        return literal_rows(spark, rows, _STORED_COLUMNS)
+
+    @staticmethod
+    def from_table(table: DataFrame) -> PrincipalAxes:
+        """The inverse of `to_table`."""
+        rows, minimums, levels = sorted(table.collect()), {}, {}
+        for row in rows:
+            if row["level"] is None:
+                minimums[row["feature"]] = row["minimum"]
+            else:
+                levels.setdefault(row["feature"], []).append(row["level"])
+        means = np.array([row["mean"] - row["minimum"] for row in rows])
+        deviations = np.array([row["deviation"] for row in rows])
+        variances = np.array(rows[0]["variances"] if rows else [])
+        loadings = np.reshape([row["loadings"] for row in rows], (len(rows), len(variances)))
+        scaling = Scaling(Encoding(minimums, levels), means, deviations)
+        return PrincipalAxes(scaling, loadings, variances)
 
 
 def fit_axes(
@@ -74,50 +167,150 @@ def fit_axes(
     categorical: Sequence[str],
     k: int = 20,
     max_columns: int = MAX_COLUMNS,
+    dense_columns: int = DENSE_COLUMNS,
+    tolerance: float = 1e-4,
+    max_passes: int = 100,
 ) -> PrincipalAxes:
     """The `k` axes of largest variance, largest first, or fewer. Categories are text columns.
 
-    More than `max_columns` numbers and categories are an error; memory grows with their square.
+    Beyond `dense_columns` numbers and categories, the axes are improved pass by pass until none is
+    off by more than `tolerance`, or else for `max_passes` with a warning. More than `max_columns`
+    are an error.
     """
     encoding = _varying_columns(rows, numeric, categorical, max_columns)
-    width, numbers = len(encoding.names()), len(encoding.minimums)
-    if not width:
-        return PrincipalAxes(encoding, np.zeros((0, 0)), np.zeros(0), np.zeros((1, 0)))
-
-    products = _cross_products(rows, encoding, 1 + numbers + width)
-    size, sums = products[0, 0], products[0]
-    centring = np.zeros((len(products), width))
-    for column in range(width):
-        # A number is centred where it is present, which leaves a missing one at the mean.
-        value, present = 1 + numbers + column, 1 + column if column < numbers else 0
-        centring[value, column], centring[present, column] = 1.0, -sums[value] / sums[present]
-    covariance = centring.T @ products @ centring / (size - 1)
-    deviations = np.sqrt(np.diag(covariance))
-
-    variances, axes = np.linalg.eigh(covariance / np.outer(deviations, deviations))
-    variances, axes = np.maximum(variances[::-1][:k], 0.0), axes[:, ::-1][:, :k]
+    if not encoding.width:
+        nothing = np.zeros(0)
+        return PrincipalAxes(Scaling(encoding, nothing, nothing), np.zeros((0, 0)), nothing)
+    inputs = rows.select(*(column.alias(str(at)) for at, column in enumerate(encoding.inputs())))
+    if encoding.width <= dense_columns:
+        scaling, variances, axes = _fit_dense(inputs, encoding, k)
+    else:
+        scaling, variances, axes = _fit_sparse(stage(inputs), encoding, k, tolerance, max_passes)
     axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), range(axes.shape[1])])
-    return PrincipalAxes(encoding, axes, variances, centring / deviations @ axes)
+    return PrincipalAxes(scaling, axes, np.maximum(variances, 0.0))
 
 
 def pca_scores(rows: DataFrame, axes: PrincipalAxes) -> DataFrame:
-    """Add each row's `scores` on the axes and their Euclidean length, `score_norm`."""
+    """Add each row's `scores` on the axes and their Euclidean length, `score_norm`.
+
+    A category that the fit never saw counts as null, and features that it dropped are ignored.
+    """
     encoding, weights = axes.encoding, axes.raw_weights
 
     @F.arrow_udf("array<double>")
     def project(*inputs):
-        size, dimensions = len(inputs[0]), weights.shape[1]
-        scores = np.zeros((dimensions, size))
-        # Adding column by column gives equal rows equal scores, which a matrix product may not.
-        for column, weight in zip(encoding.raw(inputs), weights, strict=True):
-            scores += weight[:, None] * column
-        return as_lists(scores.T.ravel(), np.full(size, dimensions))
+        scores = _combine(encoding.entries(inputs), weights)
+        return as_lists(scores.T.ravel(), np.full(scores.shape[1], len(scores)))
 
     squares = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score * score)
     scored = rows.withColumn("scores", project(*encoding.inputs()))
     return scored.withColumn("score_norm", F.sqrt(squares))
 
 
+def _combine(entries: Entries, weights: np.ndarray) -> np.ndarray:
+    """Each column of weights applied to all rows of a batch.
+
+    Adding entry by entry gives equal rows equal results, which a matrix product may not.
+    """
+    combined, by_axis = np.zeros((weights.shape[1], len(entries[0][1]))), weights.T.copy()
+    for columns, values in entries:
+        combined += by_axis.take(np.atleast_1d(columns), axis=1) * values
+    return combined
+
+
+def _bases(encoding: Encoding) -> np.ndarray:
+    """For each encoded column, the raw column that says in which rows it has a value."""
+    places = 1 + np.arange(encoding.width)
+    return np.where(places <= len(encoding.minimums), places, 0)
+
+
+def _scaling(encoding: Encoding, sums: np.ndarray, squares: np.ndarray) -> Scaling:
+    own, own_squares = sums[-encoding.width :], squares[-encoding.width :]
+    means = own / sums[_bases(encoding)]
+    return Scaling(encoding, means, np.sqrt((own_squares - means * own) / (sums[0] - 1)))
+
+
+def _fit_dense(
+    inputs: DataFrame, encoding: Encoding, k: int
+) -> tuple[Scaling, np.ndarray, np.ndarray]:
+    """Whole-number features give exact sums, and so the same axes however rows are partitioned."""
+    side = encoding.raw_width
+
+    def cross_products(entries: Entries) -> np.ndarray:
+        raw = np.zeros((side, len(entries[0][1])))
+        for columns, values in entries:
+            raw[columns, np.arange(len(values))] = values
+        return raw @ raw.T
+
+    products = _summed(inputs, encoding, cross_products, side)
+    scaling = _scaling(encoding, products[0], np.diag(products))
+    correlations = scaling.standardized(scaling.standardized(products).T) / (products[0, 0] - 1)
+    variances, axes = np.linalg.eigh(correlations)
+    return scaling, variances[::-1][:k], axes[:, ::-1][:, :k]
+
+
+def _fit_sparse(
+    inputs: DataFrame, encoding: Encoding, k: int, tolerance: float, max_passes: int
+) -> tuple[Scaling, np.ndarray, np.ndarray]:
+    """Subspace iteration from a random block of twice as many directions as are wanted.
+
+    The axes of 0/1 columns have nearly equal variances, which plain iteration is slow to tell
+    apart. Each step therefore takes the best directions among the block, its errors and the block
+    before, as in Knyazev, "Toward the Optimal Preconditioned Eigensolver" (2001).
+    """
+    side, block = encoding.raw_width, min(2 * k, encoding.width)
+
+    def scattered(entries: Entries, factors: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(factors), side))
+        for columns, values in entries:
+            if isinstance(columns, int):
+                sums[:, columns] += factors @ values
+            else:
+                sums += [np.bincount(columns, factor * values, side) for factor in factors]
+        return sums.T
+
+    def moments(entries: Entries) -> np.ndarray:
+        squared = [(columns, values * values) for columns, values in entries]
+        return np.hstack([scattered(powers, entries[0][1][None]) for powers in (entries, squared)])
+
+    sums, squares = _summed(inputs, encoding, moments, 2).T
+    scaling = _scaling(encoding, sums, squares)
+
+    def correlated(directions: np.ndarray) -> np.ndarray:
+        weights = scaling.raw_weights(directions)
+
+        def products(entries: Entries) -> np.ndarray:
+            return scattered(entries, _combine(entries, weights))
+
+        summed = _summed(inputs, encoding, products, weights.shape[1])
+        return scaling.standardized(summed) / (sums[0] - 1)
+
+    basis = _orthonormal(np.random.default_rng(0).normal(size=(encoding.width, block)))
+    images = correlated(basis)
+    for passes in range(1, max_passes + 1):
+        variances, turn = np.linalg.eigh(basis.T @ images)
+        variances, turn = variances[::-1][:block], turn[:, ::-1][:, :block]
+        axes = basis @ turn
+        errors = images @ turn - axes * variances
+        worst = np.linalg.norm(errors[:, :k], axis=0).max()
+        if worst <= tolerance or passes == max_passes:
+            break
+        kept = np.linalg.qr(np.hstack([turn, np.eye(len(turn), block)]))[0]
+        basis, images = basis @ kept, images @ kept
+        fresh = _orthonormal(errors - basis @ (basis.T @ errors))
+        fresh = _orthonormal(fresh - basis @ (basis.T @ fresh))
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, correlated(fresh)])
+    if worst > tolerance:
+        logger.warning("After %d passes, an axis is still off by %.1e", passes, worst)
+    return scaling, variances[:k], axes[:, :k]
+
+
+def _orthonormal(directions: np.ndarray) -> np.ndarray:
+    """A basis of what the columns span, leaving out mere rounding noise."""
+    basis, sizes, _ = np.linalg.svd(directions, full_matrices=False)
+    return basis[:, sizes > 1e-6 * sizes[0]]
+
+
 def _varying_columns(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], max_columns: int
 ) -> Encoding:
@@ -151,23 +344,28 @@ def _varying_columns(
     )
 
 
-def _cross_products(rows: DataFrame, encoding: Encoding, side: int) -> np.ndarray:
-    """Each task sums its rows; Spark adds the tasks' sums as decimals, so their order is moot."""
+def _summed(
+    inputs: DataFrame, encoding: Encoding, measure: Callable[[Entries], np.ndarray], columns: int
+) -> np.ndarray:
+    """A matrix with a row per raw column, summed over all batches.
+
+    Each task sums its own. Spark adds the tasks' sums as decimals, so their order is moot.
+    """
+    shape = encoding.raw_width, columns
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((side, side))
+        sums = np.zeros(shape)
         for batch in batches:
-            raw = encoding.raw(batch.columns)
-            products += raw @ raw.T
-        yield pa.record_batch({"cell": np.arange(side * side), "product": products.ravel()})
+            sums += measure(encoding.entries(batch.columns))
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "part": sums.ravel()[cells]})
 
-    inputs = encoding.inputs()
     cells = (
-        rows.select(*inputs)
-        .toDF(*map(str, range(len(inputs))))
-        .mapInArrow(sum_task, "cell long, product double")
+        inputs.mapInArrow(sum_task, "cell long, part double")
         .groupBy("cell")
-        .agg(F.expr("double(sum(cast(product AS decimal(38, 9))))"))
-        .collect()
+        .agg(F.expr("double(sum(cast(part AS decimal(38, 9)))) AS total"))
+        .toArrow()
     )
-    return np.array([product for _, product in sorted(cells)]).reshape(side, side)
+    sums = np.zeros(shape)
+    sums.ravel()[cells["cell"].to_numpy()] = cells["total"].to_numpy()
+    return sums

@@ -9,26 +9,33 @@ per distinct `profile` of features, and a single join hands the outcome to the q
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.numbers import ratio
 from covermill.operators import features
+from covermill.operators.hashed_neighbours import RECALL, hashed_neighbours
 from covermill.operators.joins import lookup
 from covermill.operators.market import REQUEST
 from covermill.operators.modelling import modelling_columns
 from covermill.operators.neighbours import CELL_SIZE, nearest_neighbours, neighbour_averages
-from covermill.operators.pca import fit_axes, pca_scores
+from covermill.operators.pca import PrincipalAxes, fit_axes, pca_scores
+from covermill.operators.periods import Calendar
 from covermill.operators.positioning import POSITION_FLAGS
 from covermill.plans.market.jobs import positioned_requests, read_offers
 from covermill.plans.reporting import publish_summary
-from covermill.sources.stored import write_report_set, write_table
+from covermill.sources.stored import StoredTable, write_report_set, write_table
 from covermill.sources.tables import read_table
 from covermill.workspace import stage
 
 AXES = 20
 NEIGHBOURS = 20
 
+# Codes with thousands of values, which only our own quotes have.
+DETAILED_CODES = ("vh_sra_code", "vh_make", "vh_model", "md_postcode", "md_code_departement")
+
 
 class RiskSpace:
     """The quotes and market requests of an input folder, on principal axes fitted to both.
@@ -39,6 +46,8 @@ class RiskSpace:
     of rows. Joins on anything derived from them therefore ask for a merge join.
     """
 
+    _PROFILE = (*features.NUMERIC_FEATURES, *features.CODED_FEATURES)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -53,16 +62,16 @@ class RiskSpace:
 
     def scores(self) -> DataFrame:
         """The `scores` and `score_norm` of every `origin` and `row_id`."""
-        return pca_scores(self.risks, self.axes).select("origin", "row_id", "scores", "score_norm")
+        return self._scored(self.risks).select("origin", "row_id", "scores", "score_norm")
 
     def request_scores(self) -> DataFrame:
         """The `scores` and `score_norm` of every market request."""
-        requests = pca_scores(self.risks.where("origin = 'market'"), self.axes)
+        requests = self._scored(self.risks.where("origin = 'market'"))
         return requests.select(F.col("row_id").alias(REQUEST), "scores", "score_norm")
 
     def quotes(self) -> DataFrame:
         """Every `job_number` with its `quote_day` and its features as one `profile`."""
-        profile = F.struct(*features.NUMERIC_FEATURES, *features.CODED_FEATURES)
+        profile = F.struct(*self._PROFILE)
         return self.risks.where("origin = 'quote'").select(
             F.col("row_id").alias("job_number"), "quote_day", profile.alias("profile")
         )
@@ -72,10 +81,27 @@ class RiskSpace:
         profiles, lists = self._search(neighbours, slack)
         return self._for_each_quote(profiles, lists)
 
+    def hashed_requests(self, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
+        """Every `job_number` with the lists that `hashed_neighbours` finds among requests.
+
+        That search costs less than merging equal profiles and joining their lists back would.
+        """
+        quotes = self._scored(self.risks.where("origin = 'quote'"))
+        queries = quotes.selectExpr("row_id AS id", "scores AS vector")
+        lists = hashed_neighbours(queries, self._candidates(), neighbours, recall)
+        return lists.withColumnRenamed("id", "job_number")
+
     def market_indicators(
-        self, positioned: DataFrame, neighbours: int = NEIGHBOURS, slack: float = 0.0
+        self,
+        positioned: DataFrame,
+        neighbours: int = NEIGHBOURS,
+        slack: float = 0.0,
+        recall: float | None = None,
     ) -> DataFrame:
-        """Each of the `quotes` with the means of the market figures of its similar requests."""
+        """Each of the `quotes` with the means of the market figures of its similar requests.
+
+        With a `recall`, those are found by hashing.
+        """
         figures = positioned.select(
             F.col(REQUEST).alias("id"),
             "offer_count",
@@ -85,7 +111,7 @@ class RiskSpace:
             F.expr("own_price - benchmark_price AS gap"),
             ratio("pure_premium", "price_ht").alias("elr"),
         )
-        profiles, lists = self._search(neighbours, slack)
+        profiles, lists = self._search(neighbours, slack, recall)
         means = neighbour_averages(
             lists,
             figures,
@@ -98,18 +124,104 @@ class RiskSpace:
         )
         return self._for_each_quote(profiles, means)
 
-    def _search(self, neighbours: int, slack: float) -> tuple[DataFrame, DataFrame]:
+    def _scored(self, risks: DataFrame) -> DataFrame:
+        return pca_scores(risks, self.axes)
+
+    def _candidates(self) -> DataFrame:
+        return self.request_scores().withColumnsRenamed({REQUEST: "id", "scores": "vector"})
+
+    def _search(
+        self, neighbours: int, slack: float, recall: float | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         profiles = stage(self.quotes().groupBy("profile").agg(F.min("job_number").alias("id")))
-        scored = pca_scores(profiles.select("id", "profile.*"), self.axes)
-        queries = scored.withColumnRenamed("scores", "vector")
-        candidates = self.request_scores().withColumnsRenamed({REQUEST: "id", "scores": "vector"})
-        return profiles, nearest_neighbours(queries, candidates, neighbours, slack, self.cell_size)
+        scored = self._scored(profiles.select("id", "profile.*"))
+        sides = scored.withColumnRenamed("scores", "vector"), self._candidates()
+        if recall is not None:
+            return profiles, hashed_neighbours(*sides, neighbours, recall)
+        return profiles, nearest_neighbours(*sides, neighbours, slack, self.cell_size)
 
     def _for_each_quote(self, profiles: DataFrame, found: DataFrame) -> DataFrame:
         per_profile = profiles.hint("merge").join(found, "id").drop("id")
         return lookup(self.quotes().hint("merge"), per_profile, ["profile"]).drop("profile")
 
 
+class StoredRiskSpace(RiskSpace):
+    """The rows that `score_risks` published in a folder, with their stored axes and scores."""
+
+    _PROFILE = ("scores", "score_norm")
+
+    def __init__(
+        self, spark: SparkSession, folder: str, month: str | None = None, cell_size: int = CELL_SIZE
+    ) -> None:
+        self.cell_size, self.axes = cell_size, load_axes(spark, folder)
+        risks = _score_table(spark, folder).read()
+        if month is not None:
+            risks = risks.where((F.col("origin") == "quote") | (F.col("row_month") == month))
+        self.risks = risks.withColumn("scores", F.coalesce("scores", F.array()))
+
+    def _scored(self, risks: DataFrame) -> DataFrame:
+        return risks
+
+
+def fit_risk_axes(
+    spark: SparkSession, data_dir: str, output: str, base_month: str, axes: int = AXES
+) -> DataFrame:
+    """Publish principal axes fitted to the quotes and requests up to a month (`yyyy-MM`).
+
+    The table has each encoded column with its mean, deviation and loadings. Axes without variance
+    are left out. Scores from an earlier fit stay as they are until their months are scored again.
+    """
+    in_fit = F.col("row_month") <= Calendar(base_month, base_month).last
+    fitted = stage(harmonized_risks(spark, data_dir).where(in_fit))
+    fit = fit_axes(fitted, features.NUMERIC_FEATURES, features.CODED_FEATURES, axes)
+    table = fit.with_variance().to_table(spark).withColumn("base_month", F.lit(base_month))
+    return write_table(table.coalesce(1), f"{output}/risk_axes")
+
+
+def load_axes(spark: SparkSession, output: str) -> PrincipalAxes:
+    """The axes that `fit_risk_axes` published last."""
+    return PrincipalAxes.from_table(StoredTable(spark, f"{output}/risk_axes").read())
+
+
+def score_risks(
+    spark: SparkSession, data_dir: str, output: str, month: str | None = None
+) -> DataFrame:
+    """Publish the quotes and requests of one month, or all, with scores on the stored axes.
+
+    Nothing is fitted, so months can be compared. A `month` replaces only its own rows. Without any
+    axis the scores are null. Returns all stored months.
+    """
+    axes, table = load_axes(spark, output), _score_table(spark, output)
+    risks = harmonized_risks(spark, data_dir)
+    scored = pca_scores(risks if month is None else risks.where(F.col("row_month") == month), axes)
+    has_axes = F.array_size("scores") > 0
+    scores = {name: F.when(has_axes, F.col(name)) for name in ("scores", "score_norm")}
+    months = table.partitions() if month is None else [month]
+    return table.replace_partitions(scored.withColumns(scores), months).read()
+
+
+def fit_detailed_axes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    codes: Sequence[str] = DETAILED_CODES,
+    axes: int = AXES,
+    tolerance: float = 1e-3,
+) -> DataFrame:
+    """Publish axes of our own quotes that also know the car and the town, and each quote's scores.
+
+    They sum up thousands of 0/1 columns in a few numbers that an outside modelling tool can take.
+    """
+    quotes = harmonized_risks(spark, data_dir).where("origin = 'quote'")
+    details = read_table(spark, data_dir, "submissions", ["job_number", *codes])
+    rows = stage(details.join(quotes.withColumnRenamed("row_id", "job_number"), "job_number"))
+    categories = [*features.CODED_FEATURES, *codes]
+    fit = fit_axes(rows, features.NUMERIC_FEATURES, categories, axes, tolerance=tolerance)
+    write_table(fit.to_table(spark), f"{output}/detailed_axes")
+    scores = pca_scores(rows, fit).select("job_number", "scores", "score_norm")
+    return write_table(scores, f"{output}/detailed_scores")
+
+
 def harmonized_risks(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """All quotes, and all market requests or those of one month, under their shared features."""
     feature_map = read_table(spark, data_dir, "feature_map")
@@ -131,37 +243,61 @@ def enrich_quotes(
     neighbours: int = NEIGHBOURS,
     slack: float = 0.0,
     month: str | None = None,
+    stored: str | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
     """Publish each quote with its market indicators, week and split, and the scored requests.
 
     With a `month` (`yyyy-MM`), quotes are matched to that month's requests and prices alone.
+    `stored` names an output of `score_risks` whose scores are used in place of a new fit. With a
+    `recall`, similar requests are found by hashing, which is faster.
     """
     positioned = positioned_requests(spark, data_dir, month=month)
-    space = RiskSpace(spark, data_dir, axes, month)
+    space = _space(spark, data_dir, axes, month, stored)
     publish_summary(features.one_sided_codes(space.risks), f"{output}/one_sided_codes")
     scored = positioned.join(space.request_scores().hint("merge"), REQUEST, "left")
     requests = write_table(scored, f"{output}/scored_market_requests")
-    indicators = space.market_indicators(requests, neighbours, slack)
+    indicators = space.market_indicators(requests, neighbours, slack, recall)
     enriched = modelling_columns(indicators, "quote_day", "job_number").drop("quote_day")
     return write_table(enriched, f"{output}/market_enriched_quotes")
 
 
 def export_market_table(
-    spark: SparkSession, data_dir: str, output: str, axes: int = AXES, month: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    axes: int = AXES,
+    month: str | None = None,
+    stored: str | None = None,
 ) -> DataFrame:
-    """Publish positioned requests as CSV with a column per axis, for an outside modelling tool."""
+    """Publish positioned requests as CSV with a column per axis, for an outside modelling tool.
+
+    `stored` names an output of `score_risks` whose scores are used in place of a new fit.
+    """
     positioned = positioned_requests(spark, data_dir, month=month).select(
         REQUEST, "cover", "segment", "own_price", "benchmark_price", *POSITION_FLAGS
     )
-    space = RiskSpace(spark, data_dir, axes, month)
-    stored = write_table(space.request_scores(), f"{output}/market_scores")
+    space = _space(spark, data_dir, axes, month, stored)
+    scored = write_table(space.request_scores(), f"{output}/market_scores")
     columns = {f"axis_{n + 1}": F.get("scores", n) for n in range(len(space.axes.variances))}
-    flat = positioned.join(stored, REQUEST, "left").withColumns(columns).drop("scores")
+    flat = positioned.join(scored, REQUEST, "left").withColumns(columns).drop("scores")
     table = write_report_set(flat, f"{output}/market_model_table")
     scores = F.array(*columns).cast("array<double>")
     return table.select(*positioned.columns, scores.alias("scores"), "score_norm")
 
 
+def _space(
+    spark: SparkSession, data_dir: str, axes: int, month: str | None, stored: str | None
+) -> RiskSpace:
+    if stored is not None:
+        return StoredRiskSpace(spark, stored, month)
+    return RiskSpace(spark, data_dir, axes, month)
+
+
+def _score_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/risk_scores", partition_by=["row_month"])
+
+
 def _stacked(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     return features.stack_sources(
         read_table(spark, data_dir, "submissions"), read_offers(spark, data_dir, month)

@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.functions.conditions import holds
 from covermill.functions.dates import week_number
 from covermill.functions.numbers import ratio
 from covermill.operators.funnel import funnel_totals, reported_quotes
+from covermill.operators.hashed_neighbours import RECALL
 from covermill.operators.joins import lookup
 from covermill.operators.market import REQUEST
 from covermill.operators.neighbours import neighbour_edges
@@ -23,7 +25,7 @@ from covermill.workspace import scratch_folder
 
 def harmonized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our quotes and the market's requests, stacked under the same risk features."""
-    return jobs.harmonized_risks(spark, data_dir).drop("quote_day")
+    return jobs.harmonized_risks(spark, data_dir).drop("quote_day", "row_month")
 
 
 def category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +38,34 @@ def shared_pca_scores(spark: SparkSession, data_dir: str, axes: int = jobs.AXES)
     return jobs.RiskSpace(spark, data_dir, axes).scores()
 
 
+def stored_axes_scoring(
+    spark: SparkSession, data_dir: str, base_month: str = "2023-02"
+) -> DataFrame:
+    """Every quote and request on axes that were fitted up to a base month only, and stored."""
+    output = scratch_folder(spark, "axes")
+    jobs.fit_risk_axes(spark, data_dir, output, base_month)
+    in_fit = holds(F.col("row_month") <= base_month).alias("in_fit")
+    scored = jobs.score_risks(spark, data_dir, output)
+    return scored.select("origin", "row_id", "row_month", in_fit, "scores", "score_norm")
+
+
+def detailed_risk_scores(spark: SparkSession, data_dir: str, axes: int = jobs.AXES) -> DataFrame:
+    """Every quote on principal axes that include each car version and postcode as a column."""
+    return jobs.fit_detailed_axes(spark, data_dir, scratch_folder(spark, "axes"), axes=axes)
+
+
 def market_neighbours(
     spark: SparkSession, data_dir: str, neighbours: int = jobs.NEIGHBOURS
 ) -> DataFrame:
     """The market requests closest to each quote, found exactly."""
-    return _neighbour_rows(spark, data_dir, neighbours, slack=0.0)
+    return _neighbour_rows(jobs.RiskSpace(spark, data_dir).similar_requests(neighbours))
 
 
 def approx_market_neighbours(
-    spark: SparkSession, data_dir: str, neighbours: int = jobs.NEIGHBOURS, slack: float = 0.25
+    spark: SparkSession, data_dir: str, neighbours: int = jobs.NEIGHBOURS, recall: float = RECALL
 ) -> DataFrame:
-    """Nearly the closest requests to each quote: none is over 1 + `slack` times too far."""
-    return _neighbour_rows(spark, data_dir, neighbours, slack)
+    """Nearly the closest requests to each quote, by hashing: about a share `recall` are right."""
+    return _neighbour_rows(jobs.RiskSpace(spark, data_dir).hashed_requests(neighbours, recall))
 
 
 def market_enriched_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +101,5 @@ def weekly_market_funnel(
     return lookup(weekly_funnel, weekly_market, ["week_number"], match_nulls=True)
 
 
-def _neighbour_rows(spark: SparkSession, data_dir: str, neighbours: int, slack: float) -> DataFrame:
-    similar = jobs.RiskSpace(spark, data_dir).similar_requests(neighbours, slack)
+def _neighbour_rows(similar: DataFrame) -> DataFrame:
     return neighbour_edges(similar, "job_number").withColumnRenamed("neighbour_id", REQUEST)
