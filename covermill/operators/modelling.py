@@ -9,11 +9,12 @@ from datetime import date
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from covermill.errors import SchemaError
 from covermill.functions.columns import Expression, aliased, as_column, constant, quoted
 from covermill.functions.dates import LAUNCH_DAY, week_number
 from covermill.functions.numbers import ratio, stable_uniform, total
@@ -23,6 +24,11 @@ from covermill.workspace import materialize
 TEST_SHARE = 0.2
 SEED = 0
 
+# A scorecard's levels come to one machine and become part of every plan that scores rows.
+MAX_LEVELS = 100_000
+# The factor under which a scorecard holds the coefficient of a number.
+SLOPE = "(slope)"
+
 _INTERCEPT = "(intercept)"
 _MISSING = "(missing)"
 _ROC_STEPS = 10_000
@@ -79,20 +85,28 @@ def modelling_columns(
 
 
 def fit_scorecard(
-    rows: DataFrame, label: str, factors: Mapping[str, Expression], prior_rows: float = 6.0
+    rows: DataFrame,
+    label: str,
+    factors: Mapping[str, Expression],
+    prior_rows: float = 6.0,
+    number: Column | None = None,
 ) -> Scorecard:
     """A logistic regression of a flag on named factors, each taken as a category, null included.
 
     Every level gets points, however rare it is. Rows with equal factors and label are merged into
     one weighted row first, so iterations get cheaper per row as the table grows. The ridge penalty
     weighs as much as `prior_rows` undecided rows of each level, and so fades on large tables.
+    More than `MAX_LEVELS` levels are an error.
+
+    A `number` that is never null is fitted too. Its coefficient is returned as the factor `SLOPE`.
     """
-    cells = _merged_rows(rows, F.col(label).cast("double"), factors)
+    cells = _merged_rows(rows, F.col(label).cast("double"), factors, number)
     size = cells.agg(total("weight")).first()[0]
     if not size:
         return Scorecard(0.0, {})
     # One undecided row keeps the fit defined when the real ones all have the same label.
-    prior = literal_rows(rows.sparkSession, [([], 0, 0.5), ([], 1, 0.5)], cells.schema.toDDL())
+    halves = [([], side, 0.5, 0.0)[: len(cells.columns)] for side in (0, 1)]
+    prior = literal_rows(rows.sparkSession, halves, cells.schema.toDDL())
     penalty = prior_rows / (4 * size)
     regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
     return _fit_points(cells.union(prior), regression.setTol(1e-5))
@@ -139,20 +153,31 @@ def classifier_quality(scored: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _merged_rows(rows: DataFrame, label: Column, factors: Mapping[str, Expression]) -> DataFrame:
-    """Each distinct list of `levels`, written "factor=level", and `label`, with its `weight`."""
-    merged = rows.groupBy(F.struct(*aliased(factors)).alias("cell"), label.alias("label")).count()
+def _merged_rows(
+    rows: DataFrame, label: Column, factors: Mapping[str, Expression], number: Column | None = None
+) -> DataFrame:
+    """The distinct `levels`, written "factor=level", `label` and `number`, with their `weight`."""
+    numbers = {} if number is None else {"number": number}
+    cell = F.struct(*aliased(factors)).alias("cell")
+    merged = rows.groupBy(cell, label.alias("label"), *aliased(numbers)).count()
     levels = (F.concat(F.lit(f"{name}="), _level(f"cell.{quoted(name)}")) for name in factors)
     weight = F.col("count").cast("double").alias("weight")
-    return materialize(merged.select(F.array(*levels).alias("levels"), "label", weight))
+    return materialize(merged.select(F.array(*levels).alias("levels"), "label", weight, *numbers))
 
 
 def _fit_points(cells: DataFrame, regression: Estimator) -> Scorecard:
-    """Fit a linear model to sparse indicators of all levels."""
-    levels = cells.select(F.explode("levels")).distinct()
-    vocabulary = sorted(level for (level,) in levels.collect())
+    """Fit a linear model to sparse indicators of all levels, and to any number."""
+    levels = cells.select(F.explode("levels").alias("level")).distinct()
+    vocabulary = [level for (level,) in levels.orderBy("level").take(MAX_LEVELS + 1)]
+    if len(vocabulary) > MAX_LEVELS:
+        raise SchemaError(f"The factors have over {MAX_LEVELS} levels; merge rare ones")
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features")
-    model = regression.fit(materialize(encoder.transform(cells).drop("levels")))
+    encoded = encoder.transform(cells).drop("levels")
+    if "number" in cells.columns:
+        assembler = VectorAssembler(inputCols=["indicators", "number"], outputCol="features")
+        encoded = assembler.transform(encoded.withColumnRenamed("features", "indicators"))
+        vocabulary.append(SLOPE)
+    model = regression.fit(materialize(encoded.select("label", "weight", "features")))
     return Scorecard(model.intercept, _by_factor(vocabulary, model.coefficients.toArray().tolist()))
 
 

@@ -64,3 +64,15 @@ def price_factors() -> dict[str, Expression]:
         "claims": "width_bucket(n_claims, 0, 4, 4)",
         "mileage": "width_bucket(annual_km, 0, 40000, 8)",
     }
+
+
+def conversion_factors() -> dict[str, Expression]:
+    """Factors, besides the price, over a quote's shared features, its vehicle and its channel."""
+    return {
+        "aggregator": "is_from_aggregator",
+        "cover": "cover_code",
+        "driver_age": "width_bucket(driver_age, 20, 70, 5)",
+        "vehicle_age": "width_bucket(vehicle_age, 0, 20, 4)",
+        "vehicle_group": "width_bucket(groupe, 24, 36, 3)",
+        "claims": "n_claims > 0",
+    }

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.columns import Expression, aliased
-from covermill.operators import lag, modelling, quotes
+from covermill.functions.conditions import holds
+from covermill.operators import features, lag, modelling, quotes
 from covermill.operators.distributions import describe_by
+from covermill.operators.elasticity import PriceResponse, price_gap
 from covermill.operators.frequency import rating_table
+from covermill.operators.joins import lookup
 from covermill.operators.market import REQUEST, RISK_ANSWERS, rank_prices
 from covermill.operators.modelling import SEED, TEST_SHARE, Scorecard
 from covermill.operators.periods import Calendar
+from covermill.operators.policies import IS_BOUND
 from covermill.operators.prospects import dedup_weights, link_prospects
 from covermill.operators.rules import underwriting_rules
 from covermill.operators.segments import segment_flags
@@ -23,6 +27,7 @@ from covermill.plans.market.jobs import positioned_requests
 from covermill.plans.matching.jobs import harmonized_risks
 from covermill.plans.models.factors import (
     FREQUENCY_FACTORS,
+    conversion_factors,
     footprint_factors,
     price_factors,
     top5_factors,
@@ -171,6 +176,63 @@ def train_price_model(
     return scores
 
 
+def train_conversion_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    price_step: float = 0.1,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Learn how our price, beside the market's, drives binding, and score every priced quote.
+
+    Runs `train_price_model` for the market's price. Publishes the model, its quality, and each
+    quote's chance at its own premium and at a `price_step` less and more. Without a quote to learn
+    from there is no model, and the chances are null.
+    """
+    folder, factors = f"{output}/conversion_model", conversion_factors()
+    train_price_model(spark, data_dir, output, test_share, seed)
+    priced = _priced_quotes(spark, data_dir, output)
+    rows = stage(modelling.split_rows(priced, "job_number", test_share, seed))
+    changes = {"": 0.0, "_cheaper": -price_step, "_dearer": price_step}
+    training, chances = rows.where("split = 'train'"), dict.fromkeys(changes, "double(NULL)")
+    if not training.isEmpty():
+        response = PriceResponse.fit(training, "bound", "gap", factors)
+        write_table(response.to_table(spark).coalesce(1), f"{folder}/scorecard")
+        chances = {name: response.probability("gap", factors, by) for name, by in changes.items()}
+    named = aliased({f"probability{name}": chance for name, chance in chances.items()})
+    scores = write_table(rows.select("job_number", "bound", "split", *named), f"{folder}/scores")
+    publish_summary(modelling.classifier_quality(scores, "bound"), f"{folder}/quality")
+    return scores
+
+
+def score_price_change(
+    spark: SparkSession, data_dir: str, output: str, price_change: float
+) -> DataFrame:
+    """Publish each priced quote's chance of binding before and after a price change like -0.05.
+
+    Nothing is fitted: the models are those that `train_conversion_model` stored in `output`. The
+    policies and the premium to expect are published as well.
+    """
+    folder, factors = f"{output}/conversion_model", conversion_factors()
+    response = PriceResponse.from_table(StoredTable(spark, f"{folder}/scorecard").read())
+    scored = _priced_quotes(spark, data_dir, output).select(
+        "job_number",
+        "premium",
+        response.probability("gap", factors).alias("probability"),
+        (F.col("premium") * (1 + price_change)).alias("new_premium"),
+        response.probability("gap", factors, price_change).alias("new_probability"),
+    )
+    scores = write_table(scored, f"{folder}/price_change")
+    expected = {
+        f"{when}{name}": f"sum({when}probability * {amount})"
+        for when in ("", "new_")
+        for name, amount in (("policies", "1"), ("premium", f"{when}premium"))
+    }
+    publish_summary(scores.agg(*aliased(expected)), f"{folder}/price_change_totals")
+    return scores
+
+
 def fit_frequency_model(
     spark: SparkSession,
     data_dir: str,
@@ -190,6 +252,25 @@ def load_scorecard(spark: SparkSession, folder: str) -> Scorecard:
     return Scorecard.from_table(StoredTable(spark, f"{folder}/scorecard").read())
 
 
+def _priced_quotes(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Quotes that were shown a `premium`, with their risk and its `gap` to the market's."""
+    shown = "has_formulas AND total_premium_rpt > 0"
+    risks = features.quote_risks(
+        read_table(spark, data_dir, "submissions", where=shown),
+        origin="'quote'",
+        bound=holds(IS_BOUND),
+        premium="double(total_premium_rpt)",
+        **{name: name for name in ("job_number", "is_from_aggregator", "vh_sra_code")},
+    )
+    shared = features.harmonize_sources(risks, read_table(spark, data_dir, "feature_map"))
+    market_price = "double(NULL)"
+    if StoredTable(spark, f"{output}/price_model/scorecard").exists():
+        market_price = F.exp(load_scorecard(spark, f"{output}/price_model").total(price_factors()))
+    vehicles = read_table(spark, data_dir, "vehicles")
+    described = lookup(shared, vehicles, {"vh_sra_code": "sra_identifiant"})
+    return described.withColumn("gap", price_gap("premium", market_price))
+
+
 def _train(
     rows: DataFrame, key: str, label: str, factors: Mapping[str, Expression], folder: str
 ) -> DataFrame:

@@ -75,6 +75,11 @@ def market_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_price_model(spark, data_dir, scratch_folder(spark, "price-model"))
 
 
+def conversion_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each priced quote's modelled chance of binding at its premium, and at 10% less and more."""
+    return jobs.train_conversion_model(spark, data_dir, scratch_folder(spark, "conversion-model"))
+
+
 def claim_frequency_model(
     spark: SparkSession, data_dir: str, closing_month: str = CLOSING_MONTH
 ) -> DataFrame:

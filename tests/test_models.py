@@ -8,7 +8,9 @@ from datetime import date
 import numpy as np
 import pytest
 
+from covermill.errors import SchemaError
 from covermill.operators import lag, modelling
+from covermill.operators.elasticity import PriceResponse
 from covermill.operators.frequency import rating_table
 from covermill.operators.market import RISK_ANSWERS
 from covermill.operators.prospects import link_prospects
@@ -213,3 +215,42 @@ def test_the_exported_table_carries_the_risk_but_not_the_person(spark, awkward_d
     assert {line["split"] for line in lines} == {"test"}
     assert {"driver_age", "md_crm_coefficient", "vh_usage"} <= set(lines[0])
     assert not {"ph_email", "md_birthdate", "vh_license_plate"} & set(lines[0])
+
+
+@pytest.mark.parametrize(("true_slope", "expected"), [(-1.5, -1.5), (1, 0)])
+def test_the_price_response_is_recovered_and_never_rises(spark, true_slope, expected):
+    chance = f"1 / (1 + exp(1 - channel - {true_slope} * gap))"
+    rows = spark.range(30_000).selectExpr("id % 2 AS channel", "id % 101 / 101 - 0.5 AS gap", "id")
+    rows = rows.selectExpr("*", f"pmod(xxhash64(id), 1000) < 1000 * {chance} AS bound")
+    response = PriceResponse.fit(rows, "bound", "gap", {"channel": "channel"})
+    assert response.slope == pytest.approx(expected, abs=0.12)
+    assert PriceResponse.from_table(response.to_table(spark)) == response
+
+
+def test_the_conversion_model_holds_on_test_rows_and_scores_from_storage(spark, tmp_path):
+    folders = spark, data_folder("sf0.01"), str(tmp_path)
+    scores = jobs.train_conversion_model(*folders)
+    quality = {row["split"]: row for row in published(spark, tmp_path / "conversion_model/quality")}
+    held_out = {name: float(value) for name, value in quality["test"].items() if name != "split"}
+    assert held_out["row_count"] > 1000 and held_out["area_under_roc"] >= 0.58
+    assert held_out["mean_probability"] == pytest.approx(held_out["label_share"], abs=0.05)
+    gain = scores.where("split = 'test'").selectExpr("avg(probability_cheaper) / avg(probability)")
+    assert 1.01 <= gain.first()[0] <= 1.5
+    in_order = "probability BETWEEN probability_dearer AND probability_cheaper"
+    assert scores.where(in_order).count() == scores.count()
+    cheaper = jobs.score_price_change(*folders, -0.1).select("job_number", "new_probability")
+    assert_same(cheaper, rows_of(scores, "job_number", "probability_cheaper"))
+
+
+def test_conversion_needs_train_rows_but_no_market(spark, tmp_path):
+    quotes = [{"has_formulas": True, "total_premium_rpt": premium} for premium in (500, 0, None)]
+    folders = spark, write_tables(tmp_path / "in", submissions=quotes), str(tmp_path)
+    untrained = jobs.train_conversion_model(*folders, test_share=1)
+    assert_same(untrained, [(1, False, "test", None, None, None)])
+    assert 0 < jobs.train_conversion_model(*folders, test_share=0).first()["probability"] < 0.5
+
+
+def test_a_factor_with_too_many_levels_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(modelling, "MAX_LEVELS", 9)
+    with pytest.raises(SchemaError, match="over 9 levels"):
+        modelling.fit_scorecard(spark.range(10).selectExpr("id", "id < 5 AS y"), "y", {"id": "id"})
