@@ -8,6 +8,8 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from covermill.plans.upkeep import compact_table
+
 # Each business area, with the functions of its `jobs` module that are entry points.
 AREAS = {
     "plans.accounting": (
@@ -19,14 +21,17 @@ AREAS = {
         "merge_invoices",
     ),
     "plans.claims": ("review_claims", "prepare_investigations"),
-    "plans.documents": ("check_documents",),
+    "plans.documents": ("load_signatures", "load_policy_documents", "check_documents"),
     "plans.quotes": (
         "snapshot_submissions",
+        "compare_copies",
         "build_quotation_base",
         "build_reporting_base",
         "extract_submissions",
         "load_vehicle_catalog",
         "build_watchlist",
+        "identify_people",
+        "find_missing_rules",
     ),
     "plans.funnel": (
         "daily_funnel",
@@ -49,7 +54,14 @@ AREAS = {
         "compare_with_benchmark",
         "summarize_price_gap",
     ),
-    "plans.matching": ("list_categories", "enrich_quotes", "export_market_table"),
+    "plans.matching": (
+        "list_categories",
+        "fit_risk_axes",
+        "score_risks",
+        "fit_detailed_axes",
+        "enrich_quotes",
+        "export_market_table",
+    ),
     "plans.models": (
         "fit_lag_model",
         "score_pending_quotes",
@@ -57,9 +69,18 @@ AREAS = {
         "train_footprint_model",
         "train_top5_model",
         "train_price_model",
+        "train_conversion_model",
+        "score_price_change",
         "fit_frequency_model",
     ),
-    "plans.pricing": ("price_table", "reprice_market", "audit_pricing_run"),
+    "plans.pricing": (
+        "load_pricing_requests",
+        "price_table",
+        "price_batches",
+        "reprice_batch",
+        "reprice_market",
+        "audit_pricing_run",
+    ),
     "streaming": (
         "track_footprint",
         "alert_on_requotes",
@@ -76,7 +97,7 @@ def named_jobs() -> dict[str, Callable[..., object]]:
         name: getattr(import_module(f"covermill.{area}.jobs"), name)
         for area, names in AREAS.items()
         for name in names
-    }
+    } | {"compact_table": compact_table}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
