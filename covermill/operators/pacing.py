@@ -64,6 +64,7 @@ class Caller:
         # The task before this one may have called a moment ago.
         self._next_call = time.monotonic() + self._interval
         self._priced_before: str | None = None
+        self._grace_ends = self._next_call + min(pacing.longest_wait, pacing.patience / 2)
 
     def ask(self, payloads: Sequence[str]) -> list[Answer]:
         """One answer per JSON payload, or `TariffOutageError` if the tariff stays down.
@@ -77,7 +78,7 @@ class Caller:
             answers |= zip(pending, replies, strict=True)
             unreached = {at: text for at, text in pending.items() if _is_transient(answers[at])}
             all_failed = all(isinstance(reply, Exception) for reply in replies)
-            doubtful = pending if all_failed and self._priced_before else unreached
+            doubtful = pending if has_raised or (all_failed and self._priced_before) else unreached
             if doubtful and self._sit_out_outage(list(doubtful.values()), waits):
                 pending = doubtful
             elif unreached and attempts > 1:
@@ -93,13 +94,14 @@ class Caller:
         """Probe with single requests until the tariff is up, and say whether it was down.
 
         Until something has been priced, the doubtful requests take turns as the probe, and a lone
-        one proves nothing.
+        one proves nothing. Any error of the whole call then counts as an outage, but only briefly.
         """
         was_down, known = False, self._priced_before
         if known or len(doubtful) > 1:
             for probe in cycle([known] if known else doubtful):
-                (reply,), _ = self._call([probe])
-                if not (isinstance(reply, Exception) if known else _is_transient(reply)):
+                (reply,), has_raised = self._call([probe])
+                is_telling = known or (has_raised and time.monotonic() < self._grace_ends)
+                if not (isinstance(reply, Exception) if is_telling else _is_transient(reply)):
                     break
                 was_down = True
                 self._postpone(next(waits))
@@ -137,4 +139,5 @@ class Caller:
 
 
 def _is_transient(answer: Answer) -> bool:
-    return isinstance(answer, ConnectionError | TimeoutError)
+    """Lost connections, timeouts and the errors of the usual HTTP clients are all of this type."""
+    return isinstance(answer, OSError)

@@ -55,6 +55,17 @@ def test_an_outage_loses_nothing_and_costs_few_small_calls(clock, begins, error,
     assert sizes.count(18) == 6 and sizes.count(1) == len(sizes) - 6 < 15
 
 
+@pytest.mark.parametrize(("seconds", "failures"), [(10, 0), (10_000, 36)])
+def test_a_tariff_that_raises_from_the_start_is_given_a_while(clock, seconds, failures):
+    def starting(records):
+        if clock.now < seconds:
+            raise RuntimeError
+        return records
+
+    assert sum(isinstance(answer, Exception) for answer in ask_all(clock, starting, 2)) == failures
+    assert clock.now < 90
+
+
 def test_the_tariff_can_say_how_long_to_wait(clock):
     def overloaded(records):
         if len(clock.calls) == 2:
