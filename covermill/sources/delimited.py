@@ -81,7 +81,9 @@ def read_delimited(
         options = {**DIALECT, "sep": sep, "mode": "FAILFAST", "enforceSchema": "false"}
         files = [escape_glob(unquote(uri)) for uri in sorted(alike[header, spans_lines])]
         if spans_lines:
-            row = F.from_csv("record", ddl(kinds), options).alias("row")
+            # The parser doubles a stray quotation mark that ends its input, so a field is added.
+            closed = F.concat("record", F.lit(sep))
+            row = F.from_csv(closed, ddl({**kinds, "_end": "string"}), options).alias("row")
             rows = read_records(spark, files, sep).select(row, "uri")
             located = rows.selectExpr(*(f"row.{quoted(name)}" for name in schema), "uri AS _uri")
         else:

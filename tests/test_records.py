@@ -46,7 +46,7 @@ def test_a_file_with_breaks_and_stray_quotes_is_split_and_equals_sparks_read(spa
     dice = random.Random(1)
     # Some quoted values read like whole records, so no line betrays where it lies.
     parts = ["x", " ", sep, "\n", "\n\n", '""', f"\n7{sep}a{sep}b\n", f'{sep}""', "é"]
-    bare = ["", "plain", '17" rim', 'a""b', ' "padded', '6 ft 2"']
+    bare = ["", "plain", '17" rim', 'a""b', ' "padded', '6 ft 2"', '"a\n17" rim"', '"a"b']
 
     def field():
         quoted = '"x' + "".join(dice.choices(parts, k=dice.randint(0, 5))) + '"'
