@@ -159,7 +159,10 @@ class StoredTable:
         if layout.csv:
             write_csv(rows, path, partition_by=by)
         elif layout.cluster_by:
-            writer = rows.sort(*by, *layout.cluster_by).write.partitionBy(*by)
+            # The hash of the whole row lets a hot key's range be cut too.
+            order, spread = [*by, *layout.cluster_by], F.xxhash64(*map(quoted, rows.columns))
+            ranged = rows.repartitionByRange(*order, spread).sortWithinPartitions(*order)
+            writer = ranged.write.partitionBy(*by)
             writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
         else:
             rows.write.partitionBy(*by).parquet(path)

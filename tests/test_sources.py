@@ -156,6 +156,13 @@ def test_scattered_keys_read_a_small_part_of_a_table(spark, tmp_path, keys, shar
     assert 0 < rows_scanned(found, tmp_path.name) <= share * 60_000
 
 
+def test_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, id) AS key", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = StoredTable(spark, str(tmp_path), key=["key"]).upsert(rows).read()
+    assert stored.where("key = 7").selectExpr("input_file_name()").distinct().count() >= 3
+
+
 def test_fifty_batches_rewrite_nothing_until_the_table_is_compacted(spark, tmp_path):
     def batch(number, keys):
         value = f"sha2(string(id + {number}), 256) AS value"
