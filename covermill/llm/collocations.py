@@ -12,6 +12,8 @@ from covermill.workspace import stage
 
 # In decimals of 38 digits, this is exact for counts below 10^16.
 _SCORE = "(1000000 * cast(a AS decimal(19)) * a) div (cast(l AS decimal(19)) * r)"
+# Steps of the histogram per factor e of the score, which makes under 500 in all.
+_GRADES = 32
 
 
 def mine_collocations(
@@ -58,7 +60,7 @@ def mine_collocations(
     whole = lookup(weakest, extended, ["lang", "phrase"]).where(
         f"longer IS NULL OR 100 * longer < {nested_percent} * a"
     )
-    sizes = counts.where("words = 0").selectExpr("lang", "count AS n")
+    sizes = stage(counts.where("words = 0").selectExpr("lang", "count AS n"))
     return lookup(whole, sizes, ["lang"], "inner").select(
         "lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )
@@ -67,9 +69,17 @@ def mine_collocations(
 def top_collocations(collocations: DataFrame, per_language: int = 2000) -> DataFrame:
     """Each lang's best rows of `mine_collocations`, with their `rank` from 1.
 
-    Ties in score go to the more frequent phrase, and then to the first in the order of bytes.
+    Ties in score go to the more frequent phrase, and then to the first in the order of bytes. A
+    histogram of the scores first rules out nearly all rows, so that few are gathered per language.
     """
-    ordered = collocations.withColumn("standing", F.expr("struct(-score, -a, phrase)"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("standing")).cast("long")
+    graded = stage(collocations.withColumn("grade", F.floor(_GRADES * F.log1p("score"))))
+    language = Window.partitionBy("lang")
+    better = F.sum("count").over(language.orderBy(F.desc("grade"))) - F.col("count")
+    grades = graded.groupBy("lang", "grade").count().withColumn("better", better)
+    needed = stage(grades.where(F.col("better") < per_language))
+    ordered = lookup(graded, needed, ["lang", "grade"], "left_semi").withColumn(
+        "standing", F.expr("struct(-score, -a, phrase)")
+    )
+    rank = F.row_number().over(language.orderBy("standing")).cast("long")
     best = first_per_key(ordered, ["lang"], "standing", per_language)
     return best.select("lang", rank.alias("rank"), *collocations.drop("lang").columns)
