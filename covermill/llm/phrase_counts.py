@@ -14,7 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count, groupby, pairwise
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -33,6 +33,7 @@ from covermill.llm.hat_trie import HatTrie
 _FOLDING = bytes.maketrans(b"\t.,;:!?\v\f\r", b" " + b"\n" * 9).lower()
 _REST_OF_WORD = re.compile(rb"[^ \n]*")
 _CHUNK_BYTES = 1 << 20
+_KEYS_IN_CACHE = 1 << 14
 # A word in the vocabulary takes about as much memory as so many keys in a trie.
 _KEYS_PER_WORD = 4
 
@@ -84,6 +85,7 @@ class _Tally:
 
     def __init__(self, words: int) -> None:
         self._words, self._bits = words, 63 // words
+        self._shifts = self._bits * np.arange(words, dtype=np.uint64)[::-1, None]
         self._ids = defaultdict(count(1).__next__, {b"": 0})
         self._trie = HatTrie(words, self._bits)
         self.size = 0
@@ -107,33 +109,41 @@ class _Tally:
         self.size = len(self._trie) + _KEYS_PER_WORD * len(self._ids)
 
     def spill(self, partitions: int) -> Iterator[tuple[int, Run]]:
-        """All counts, as a run in the order of bytes for each partition that has any.
-
-        The first two words choose the partition. Longer phrases fan out from there over a sixteenth
-        of all partitions, so that a very common pair can't crowd one.
-        """
+        """All counts, as a run in the order of bytes for each partition that has any."""
         keys, counts = self._trie.prefix_counts()
         vocabulary = pa.array(list(self._ids), pa.large_binary())
-        alphabetical = pc.sort_indices(vocabulary).to_numpy()
-        ranks = alphabetical.argsort().astype(np.uint64)
+        ranks = pc.sort_indices(vocabulary).to_numpy().argsort().astype(np.uint64)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self._ids), np.uint64, len(ranks))
-        shifts, mask = self._bits * np.arange(self._words, dtype=np.uint64)[::-1], 2**self._bits - 1
-
-        ranked, mixed = np.zeros_like(keys), np.zeros((2, len(keys)), np.uint64)
-        for place, shift in enumerate(shifts):
-            ids = (keys >> shift & mask).view(np.int64)
-            ranked |= ranks[ids] << shift
-            mixed[place // 2] = scramble(mixed[place // 2] + hashes[ids])
-        owners = (mixed[0] % partitions + mixed[1] % (1 + partitions // 16)) % partitions
-        owners, order = owners.astype(np.min_scalar_type(partitions)), ranked.argsort()
+        ranked, owners = np.empty_like(keys), np.empty(len(keys), np.min_scalar_type(partitions))
+        for start in range(0, len(keys), _KEYS_IN_CACHE):
+            block = slice(start, start + _KEYS_IN_CACHE)
+            ids = self._unpacked(keys[block])
+            ranked[block] = (ranks[ids] << self._shifts).sum(axis=0)
+            owners[block] = _prefix_partitions(hashes[ids], partitions)
+
+        order = ranked.argsort()
         order = order[owners[order].argsort(kind="stable")]
-        present, starts = np.unique(owners[order], return_index=True)
-        for partition, (start, end) in zip(present, pairwise([*starts, len(keys)]), strict=True):
-            own = order[start:end]
-            spelled = vocabulary.take((keys[own, None] >> shifts & mask).ravel())
+        present, sizes = np.unique(owners, return_counts=True)
+        for partition, own in zip(present.tolist(), np.split(order, sizes.cumsum()), strict=False):
+            spelled = vocabulary.take(self._unpacked(keys[own]).T.ravel())
             offsets, data = spelled.buffers()[1:]
             ends = np.frombuffer(offsets, np.int64, len(spelled) + 1)[:: self._words]
-            yield int(partition), (_as_phrases(data, np.diff(ends)), counts[own])
+            yield partition, (_as_phrases(data, np.diff(ends)), counts[own])
+
+    def _unpacked(self, keys: np.ndarray) -> np.ndarray:
+        """The ids in the keys, with a row for each place."""
+        return (keys >> self._shifts & 2**self._bits - 1).view(np.int64)
+
+
+def _prefix_partitions(hashes: np.ndarray, partitions: int) -> np.ndarray:
+    """The partition of each phrase, from the hashes of its words.
+
+    The first two words choose it. Longer phrases fan out from there over a sixteenth of all
+    partitions, so that a very common pair can't crowd one.
+    """
+    first, second, *rest = hashes
+    fanned = scramble(sum(rest, first)) % (1 + partitions // 16)
+    return (scramble(scramble(first) + second) % partitions + fanned) % partitions
 
 
 def _spill_runs(
