@@ -89,8 +89,8 @@ def drop_stubs(
     have no doc_id or no original, stay, and of several originals the shortest counts.
     """
     size = F.octet_length(text_or_empty())
-    short = stage(docs.select("doc_id", size.alias("size")).where(F.col("size") < stub_bytes))
-    before = originals.select("doc_id", size.alias("before")).join(short, "doc_id")
+    short = docs.select("doc_id", size.alias("size")).where(F.col("size") < stub_bytes).distinct()
+    before = originals.select("doc_id", size.alias("before")).join(stage(short), "doc_id")
     stubs = before.groupBy("doc_id", "size").agg(F.min("before").alias("before"))
     stubs = stubs.where(f"size < before AND before - size >= {lost_share} * before")
     marked = annotate(
