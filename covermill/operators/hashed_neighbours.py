@@ -52,6 +52,9 @@ def hashed_neighbours(
     Inputs and lists are as in `nearest_neighbours`, and distances are the true ones. About a share
     `recall` of all entries are true neighbours, as measured on `sample_queries` queries. Every list
     has `k` entries, or all candidates if there are fewer, and a rerun gives the same.
+
+    Buckets get only as fine as the sample can tell, about one in 64 x `sample_queries` candidates,
+    so raise it for hundreds of millions.
     """
     if k < 1 or not 0 < recall <= 1 or shard_rows < k:
         raise ValueError("The search needs k >= 1, a recall in (0, 1] and shard_rows >= k")

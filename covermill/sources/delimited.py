@@ -17,7 +17,7 @@ from covermill.functions.numbers import parse_decimal
 from covermill.operators.reshape import literal_rows
 from covermill.schemas import Schema, ddl, require_columns
 from covermill.sources.files import Folder, escape_glob
-from covermill.sources.records import leaves_value_open, read_records
+from covermill.sources.records import FILE_ID, leaves_value_open, read_records
 
 # Quoting as spreadsheets do it, and no trimming.
 DIALECT = {
@@ -79,23 +79,25 @@ def read_delimited(
         kinds = {name: schema.get(name, "string") for name in header}
         kinds |= dict.fromkeys(parsed, "string")
         options = {**DIALECT, "sep": sep, "mode": "FAILFAST", "enforceSchema": "false"}
-        files = [escape_glob(unquote(uri)) for uri in sorted(alike[header, spans_lines])]
+        uris = sorted(alike[header, spans_lines])
         if spans_lines:
             # The parser doubles a stray quotation mark that ends its input, so a field is added.
             closed = F.concat("record", F.lit(sep))
             row = F.from_csv(closed, ddl({**kinds, "_end": "string"}), options).alias("row")
-            rows = read_records(spark, files, sep).select(row, "uri")
-            located = rows.selectExpr(*(f"row.{quoted(name)}" for name in schema), "uri AS _uri")
+            rows = read_records(spark, uris, sep).select(row, "file")
+            located = rows.selectExpr(*(f"row.{quoted(name)}" for name in schema), "file AS _file")
         else:
+            files = [escape_glob(unquote(uri)) for uri in uris]
             rows = spark.read.options(**options).schema(ddl(kinds)).csv(files)
-            located = rows.selectExpr(*map(quoted, schema), "_metadata.file_path AS _uri")
+            located = rows.selectExpr(*map(quoted, schema), f"{FILE_ID} AS _file")
         return located.withColumns(parsed)
 
-    nothing = literal_rows(spark, [], ddl({**schema, "_uri": "string"}))
+    nothing = literal_rows(spark, [], ddl({**schema, "_file": "bigint"}))
     rows = reduce(DataFrame.union, (scan(*kind) for kind in alike), nothing)
     if source_column:
-        rows = rows.join(literal_rows(spark, sources, f"_uri string, {source_column} int"), "_uri")
-    return rows.drop("_uri")
+        places = literal_rows(spark, sources, f"_file string, {source_column} int")
+        rows = rows.join(places.withColumn("_file", F.xxhash64("_file")), "_file")
+    return rows.drop("_file")
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",", partition_by: Sequence[str] = ()) -> None:
@@ -112,13 +114,14 @@ def _inspect_files(spark: SparkSession, paths: list[str], sep: str) -> list[list
         F.col("_metadata.file_path").alias("uri"),
         F.expr("if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
         "value",
+        leaves_value_open(F.col("value"), sep).alias("opens"),
     )
     files = (
-        lines.where("trim(value) != ''")
+        lines.where("(opens OR place IS NOT NULL) AND trim(value) != ''")
         .groupBy("uri")
         .agg(
             F.min_by("value", "place").alias("first_line"),
-            F.bool_or(leaves_value_open(F.col("value"), sep)).alias("spans_lines"),
+            F.bool_or("opens").alias("spans_lines"),
         )
     )
     found = {urlsplit(file.uri): file for file in files.collect()}

@@ -1,29 +1,47 @@
 """The records of delimited text whose values hold line breaks, found by many tasks at once.
 
 A task that starts in the middle of a file can't know whether it is inside a quoted value. So it
-follows both possibilities through its range of bytes, noting for each line where its record began
-and whether it goes on. The last line of a range then tells how the range ends for either start, and
-a prefix scan over those few rows gives every range its true one. Only the lines of records that
-span several are shuffled.
+follows both possibilities through its range of bytes, and stages the text in blocks with the places
+where records would end in either case. The last block of a range then tells how the range ends for
+either start, and a prefix scan over those few rows gives every range its true one. Only a record
+that crosses from one block into the next is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from covermill.errors import SchemaError
+from covermill.functions.vectors import as_lists
 from covermill.operators.joins import lookup
-from covermill.workspace import stage
+from covermill.operators.reshape import literal_rows
+from covermill.sources.files import escape_glob
+from covermill.workspace import materialize, stage
 
-# Stands for the first line of a record that began in an earlier range.
+# Every line is labelled with its file, for which a number is much cheaper than a path.
+FILE_ID = "xxhash64(_metadata.file_path)"
+
+_BLOCK_BYTES = 1 << 20
+# A record is known by the number of its first line, or by this if it began in an earlier range.
 _EARLIER = -1
-_COURSE = "struct<first_line: long, goes_on: boolean>"
+_COURSE = """
+    struct<ends: binary, first_end: int, last_end: int, first_record: long, last_record: long,
+           goes_on: boolean>
+"""
+_BLOCK = f"""
+    file long, start long, line long, text binary, runs_on boolean,
+    outside {_COURSE}, inside {_COURSE}
+"""
 
 
 def leaves_value_open(line: Column, sep: str) -> Column:
@@ -38,69 +56,89 @@ def leaves_value_open(line: Column, sep: str) -> Column:
     return line.contains('"') & line.rlike(pattern)
 
 
-def read_records(spark: SparkSession, files: Sequence[str], sep: str) -> DataFrame:
-    """The whole text of each `record` after a file's header, with the file's `uri`.
+def read_records(spark: SparkSession, uris: Sequence[str], sep: str) -> DataFrame:
+    """The whole text of each `record` after a file's header, with the `FILE_ID` as `file`.
 
     Records end in a line feed, with or without a carriage return, and blank ones are skipped. A
     file that ends inside a quoted value, or whose lines end otherwise, raises `SchemaError`.
     """
-    lines = stage(_followed_lines(spark, files, sep))
-    ranges = stage(_scan_ranges(lines))
+    # Parquet would hand back thousands of these large rows at a time.
+    blocks = materialize(_blocks(spark, uris, sep))
+    ranges = stage(_scan_ranges(blocks))
     for damaged in ranges.where("fault IS NOT NULL").take(1):
-        raise SchemaError(f"{damaged['uri']} {damaged['fault']}")
+        files = literal_rows(spark, zip(uris), "uri string")
+        (uri,) = files.where(F.xxhash64("uri") == damaged["file"]).first()
+        raise SchemaError(f"{uri} {damaged['fault']}")
 
     placed = (
-        lookup(lines, ranges.drop("fault"), ["uri", "start"], "inner")
-        .withColumn("course", F.expr("if(starts_inside, courses.inside, courses.outside)"))
-        .select("uri", "start", "line", "value", "course.*", "begun_at", "header_line")
+        lookup(blocks, ranges, ["file", "start"], "inner")
+        .withColumn("course", F.expr("if(starts_inside, inside, outside)"))
+        .select("file", "start", "line", "text", "course.*", "begun_at")
     )
-    is_whole = F.expr("first_line = line AND NOT goes_on")
-    joined = (
-        placed.where(~is_whole)
-        .groupBy("uri", F.expr(f"if(first_line = {_EARLIER}, begun_at, first_line)"))
-        .agg(F.sort_array(F.collect_list(F.struct("start", "line", "value"))).alias("lines"))
-        .select("uri", F.array_join("lines.value", "\n").alias("text"))
+    edges = """
+        inline(array(
+            struct(first_record AS record, substring(text, 1, nvl(first_end, 0)) AS piece),
+            struct(last_record AS record, substring(text, nvl(last_end, 0) + 1) AS piece)))
+    """
+    crossing = (
+        placed.selectExpr("file", "start", "line", "begun_at", edges)
+        .where("length(piece) > 0")
+        .groupBy("file", F.expr(f"if(record = {_EARLIER}, begun_at, record)"))
+        .agg(F.expr("sort_array(collect_list((start, line, string(piece) AS piece))) AS pieces"))
+        .selectExpr("file", "binary(array_join(pieces.piece, ''))", "NULL")
     )
-    # Spark may apply a caller's filter before these, so whatever is no record must also be null.
-    is_record = is_whole & F.expr("line IS DISTINCT FROM header_line")
-    single = placed.select("uri", F.when(is_record, F.col("value")))
-    record = F.expr(r"if(btrim(text, ' \r') = '', NULL, trim(TRAILING '\r' FROM text)) AS record")
-    return joined.union(single).select("uri", record).where("record IS NOT NULL")
+    whole = placed.select("file", "text", "ends").union(crossing)
+    return whole.mapInArrow(_cut_records, "file long, record string")
 
 
-def _followed_lines(spark: SparkSession, files: Sequence[str], sep: str) -> DataFrame:
-    """Each line with the `start` of its range, a number that rises in it, and its two `courses`."""
+def _blocks(spark: SparkSession, uris: Sequence[str], sep: str) -> DataFrame:
+    """Consecutive lines of one range as a `text`, and their course from either start."""
+    schema = StructType.fromDDL(_BLOCK)
+    layout = to_arrow_schema(schema)
 
-    @F.arrow_udf(f"struct<outside: {_COURSE}, inside: {_COURSE}>")
-    def follow(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
-        for batch in batches:
-            ranges, *lines = (column.to_numpy(zero_copy_only=False) for column in batch)
-            firsts, goes_on = np.empty((2, len(ranges)), np.int64), np.empty((2, len(ranges)), bool)
-            for begin, end in pairwise([0, *np.flatnonzero(np.diff(ranges)) + 1, len(ranges)]):
-                if ranges[begin] != current:
-                    current, state = ranges[begin], (_EARLIER, np.array([[False], [True]]))
-                courses = _follow(*state, *(column[begin:end] for column in lines))
-                firsts[:, begin:end], goes_on[:, begin:end] = courses
-                state = [course[:, -1:] for course in courses]
-            both = zip(firsts, goes_on, strict=True)
-            courses = [pa.StructArray.from_arrays(own, ["first_line", "goes_on"]) for own in both]
-            yield pa.StructArray.from_arrays(courses, ["outside", "inside"])
-
-    lines = spark.read.text(list(files), lineSep="\n").selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS start",
-        "monotonically_increasing_id() AS line",
-        "value",
+        for key, lines in _by_range(batches):
+            if key != current:
+                current, state, header = key, (_EARLIER, np.array([[False], [True]])), b""
+            while key[1] == 0 and len(lines) and not header:
+                header, lines = lines["value"][0].as_py().strip(), lines[1:]
+            numbers, *flags = (own.to_numpy(zero_copy_only=False) for own in lines.columns[3:])
+            text, courses = b"", [None, None]
+            if len(lines):
+                followed = _follow(*state, numbers, *flags)
+                state = [facts[:, -1:] for facts in followed]
+                ends = np.cumsum(pc.binary_length(lines["value"]).to_numpy() + 1, dtype=np.int32)
+                courses = [_course(ends, *facts) for facts in zip(*followed, strict=True)]
+                listed = as_lists(lines["value"], [len(lines)])
+                text = pc.binary_join(listed, b"\n")[0].as_py() + b"\n"
+            block = *key, numbers.max(initial=0), text, b"\r" in header, *courses
+            yield pa.record_batch([[value] for value in block], layout)
+
+    files, value = [escape_glob(unquote(uri)) for uri in uris], F.col("value")
+    stays_open = ~value.contains('"') | leaves_value_open(F.concat(F.lit('"'), value), sep)
+    lines = spark.read.text(files, lineSep="\n").select(
+        F.expr(f"{FILE_ID} AS file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        value.cast("binary"),
+        F.monotonically_increasing_id().alias("line"),
+        leaves_value_open(value, sep).alias("opens"),
+        stays_open.alias("stays_open"),
     )
-    opens = leaves_value_open(F.col("value"), sep)
-    stays_open = ~F.col("value").contains('"') | leaves_value_open(F.expr("'\"' || value"), sep)
-    courses = follow(F.xxhash64("uri", "start"), "line", opens, stays_open)
-    return lines.withColumn("courses", courses)
+    return lines.mapInArrow(gather, schema)
+
+
+def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        filled = np.cumsum(pc.binary_length(batch["value"]).to_numpy(), dtype=np.int64)
+        keys = np.stack([batch["file"], batch["start"], filled // _BLOCK_BYTES])
+        changes = np.flatnonzero(np.diff(keys).any(axis=0)) + 1
+        for begin, end in pairwise([0, *changes.tolist(), len(batch)]):
+            yield keys[:2, begin].tolist(), batch[begin:end]
 
 
 def _follow(
-    first_line: np.ndarray | int,
+    record: np.ndarray | int,
     is_inside: np.ndarray,
     lines: np.ndarray,
     opens: np.ndarray,
@@ -115,42 +153,59 @@ def _follow(
     settled = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)), -1))
     goes_on = np.where(settled < 0, is_inside, (opens ^ flips)[settled]) ^ flips
     continues = np.hstack([is_inside, goes_on[:, :-1]])
-    return np.maximum.accumulate(np.where(continues, first_line, lines), axis=1), goes_on
+    return np.maximum.accumulate(np.where(continues, record, lines), axis=1), goes_on
+
+
+def _course(line_ends: np.ndarray, records: np.ndarray, goes_on: np.ndarray) -> tuple:
+    ends = line_ends[~goes_on]
+    first_end, last_end = ends[[0, -1]] if len(ends) else (None, None)
+    return ends.tobytes(), first_end, last_end, records[0], records[-1], goes_on[-1]
 
 
-def _scan_ranges(lines: DataFrame) -> DataFrame:
+def _scan_ranges(blocks: DataFrame) -> DataFrame:
     """Per range, whether it `starts_inside` a value and the line at which that record was begun.
 
     This is `_follow` again, with whole ranges in place of lines.
     """
-    file = Window.partitionBy("uri")
+    file = Window.partitionBy("file")
     so_far = file.orderBy("start")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     opens, stays_open = F.col("outside_goes_on"), F.col("inside_goes_on")
     flips = F.count_if(opens & ~stays_open).over(so_far) % 2 == 1
     settled = F.last(F.when(opens == stays_open, opens != F.col("flips")), True).over(so_far)
-    own_record = f"nullif(if(starts_inside, inside_first_line, outside_first_line), {_EARLIER})"
-    last_line = [
-        F.max_by(f"courses.{side}.{fact}", "line").alias(f"{side}_{fact}")
+    own_record = f"nullif(if(starts_inside, inside_last_record, outside_last_record), {_EARLIER})"
+    last_block = [
+        F.max_by(f"{side}.{fact}", "line").alias(f"{side}_{fact}")
         for side in ("outside", "inside")
-        for fact in ("first_line", "goes_on")
+        for fact in ("last_record", "goes_on")
     ]
-    header = F.expr(r"min(line) FILTER (WHERE start = 0 AND btrim(value, ' \r') != '')")
-    bare_return = F.expr(r"min(line) FILTER (WHERE start = 0 AND value RLIKE '\r[^\r]')")
     return (
-        lines.groupBy("uri", "start")
-        .agg(*last_line, header.alias("header_line"), (header == bare_return).alias("runs_on"))
+        blocks.groupBy("file", "start")
+        .agg(*last_block, F.bool_or("runs_on").alias("runs_on"))
         .withColumn("flips", flips)
         .withColumn("ends_inside", F.coalesce(settled, F.lit(False)) != F.col("flips"))
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(so_far))
         .select(
-            "uri",
+            "file",
             "start",
             "starts_inside",
             F.last(F.expr(own_record), True).over(before).alias("begun_at"),
-            "header_line",
             F.when(F.col("runs_on"), "ends its lines without a line feed")
             .when(F.max_by("ends_inside", "start").over(file), "ends inside a quoted value")
             .alias("fault"),
         )
     )
+
+
+def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records between the `ends` of each text. A text with null for them is one record."""
+    for batch in batches:
+        for file, text, ends in zip(*batch.columns, strict=True):
+            data = text.as_buffer()
+            offsets = np.frombuffer(ends.as_py(), np.int32) if ends.is_valid else [0, len(data)]
+            if len(offsets) > 1:
+                buffers = pa.py_buffer(np.array(offsets, np.int32)), data
+                lines = pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
+                is_filled = pc.match_substring_regex(lines.view(pa.binary()), r"[^ \r\n]")
+                records = pc.ascii_rtrim(lines.filter(is_filled), "\r\n")
+                yield pa.record_batch({"file": pa.repeat(file, len(records)), "record": records})

@@ -58,7 +58,7 @@ def test_a_file_with_breaks_and_stray_quotes_is_split_and_equals_sparks_read(spa
     expected = whole.schema(ddl(SCHEMA)).csv(str(tmp_path))
     with small_ranges(spark, "16k"):
         rows = read_delimited(spark, str(tmp_path), SCHEMA, sep)
-        assert tasks(records._followed_lines(spark, [str(tmp_path)], sep)) > 20
+        assert tasks(records._blocks(spark, [str(tmp_path)], sep)) > 20
         assert tasks(rows) > 8 and tasks(expected) == 1
     assert rows.count() == 20_000
     assert_same(rows, expected)
