@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.llm.batches import Batches, groups
-from covermill.llm.components import contract_links
+from covermill.operators.components import connected_components
 from covermill.operators.joins import attach_totals, lookup
 from covermill.workspace import stage
 
@@ -51,7 +51,7 @@ def link_within_buckets(
     seats = crowd.select("bucket", "id", F.explode(blocks).alias("low"))
     seats = seats.withColumns({"high": F.col("low"), "root": F.col("id")})
     nodes = crowd.count()
-    classes = contract_links(_spanning_links(seats, payloads, comparer), nodes)
+    classes = connected_components(_spanning_links(seats, payloads, comparer), nodes)
 
     large = crowd.where("blocks > 1").select("bucket", "id", "weight")
     if large.isEmpty():
@@ -60,12 +60,12 @@ def link_within_buckets(
     is_costly = F.col("scattered") > _BLOCKS_WORTH_REGROUPING * block_weight
     if regroup and not mixed.where(is_costly).isEmpty():
         items = stage(mixed.where(is_costly).select("id", "weight", "root").distinct())
-        chained = class_members(contract_links(regroup(items), nodes))
+        chained = class_members(connected_components(regroup(items), nodes))
         renamed = chained.withColumn("bucket", F.xxhash64(F.lit("regrouped"), "bucket"))
         regrouped = _mixed_buckets(lookup(renamed, items, ["id"], "inner"))
         mixed = mixed.where(~is_costly).unionByName(regrouped)
     seats = cross_tiles(mixed, F.col("root") == F.col("heaviest"), block_weight)
-    mergers = contract_links(_spanning_links(seats, payloads, comparer), nodes)
+    mergers = connected_components(_spanning_links(seats, payloads, comparer), nodes)
     moved = with_root(classes.withColumnRenamed("root", "id"), mergers).drop("id")
     return stage(moved.union(mergers))
 

@@ -8,8 +8,8 @@ from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
-from covermill.llm import components
 from covermill.llm.linking import TILE, cross_tiles
+from covermill.operators.components import connected_components
 from covermill.operators.reshape import literal_rows
 from tests.llm.support import lowest_reachable
 from tests.support import settings
@@ -39,13 +39,12 @@ def test_a_settled_crowd_is_copied_once_and_into_small_tiles(spark):
     assert sum(sizes) < 33_000
 
 
-def test_chains_and_hubs_are_connected_across_many_shards(spark, monkeypatch):
-    monkeypatch.setattr(components, "_NODES_PER_SHARD", 20)
+def test_chains_and_hubs_are_connected_across_many_shards(spark):
     dice = random.Random(1)
     links = [*pairwise(dice.sample(range(300), 300)), (7, 7), (-5, 2**62), (2**62, -5)]
     links += [(999, leaf) for leaf in range(300, 800)]
     links += [tuple(dice.choices(range(1000, 1500), k=2)) for _ in range(300)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        found = components.contract_links(literal_rows(spark, links, "a long, b long"), 1500)
+        found = connected_components(literal_rows(spark, links, "a long, b long"), 1500, 20)
     lowest = lowest_reachable({end for link in links for end in link}, links)
     assert sorted(found.collect()) == sorted(pair for pair in lowest.items() if pair[0] != pair[1])
