@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from covermill.errors import ConfigurationError, MissingInputError
 from covermill.llm.frames import text_or_empty
 from covermill.llm.license_templates import MENTIONS, NOTICES, Template
 from covermill.llm.templates import TokenAutomaton, split_words
+from covermill.sources.files import Folder, escape_glob
 
 _SCAN = """
     n_words long,
@@ -22,6 +26,30 @@ _SCAN = """
 """
 # A match with this many words of fixed wording scores one half.
 _HALF_SURE = 5
+_TEMPLATE_SUFFIX = ".template.txt"
+
+
+def read_templates(spark: SparkSession, folder: str, max_bytes: int = 32 << 20) -> list[Template]:
+    """The files `<label>.template.txt` of a folder, with labels in lower case and in order.
+
+    Every task is given all templates, so more than `max_bytes` of them are refused. So is a folder
+    without any, and one with unusable markup, whose files the error names.
+    """
+    if not Folder(spark, folder).last_name(f"*{_TEMPLATE_SUFFIX}"):
+        raise MissingInputError(f"{folder} has no file that ends in {_TEMPLATE_SUFFIX}")
+    files = spark.read.text(f"{escape_glob(folder)}/*{_TEMPLATE_SUFFIX}", wholetext=True)
+    if (files.agg(F.sum("_metadata.file_size")).first()[0] or 0) > max_bytes:
+        raise ConfigurationError(f"The templates in {folder} take more than {max_bytes} bytes")
+    templates, faults = [], []
+    for name, markup in files.select("_metadata.file_name", "value").collect():
+        templates.append(Template(unquote(name).removesuffix(_TEMPLATE_SUFFIX).lower(), markup))
+        try:
+            TokenAutomaton(markup)
+        except ValueError as fault:
+            faults.append(f"{unquote(name)}: {fault}")
+    if faults:
+        raise ConfigurationError("Unusable templates. " + "; ".join(sorted(faults)))
+    return sorted(templates)
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = MENTIONS + NOTICES) -> DataFrame:
@@ -40,18 +68,18 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = MENTIONS + NO
     # A template is run only on texts that hold all its mandatory words, looked up by the longest.
     by_word = defaultdict(list)
     for place, (label, markup) in enumerate(templates):
-        automaton = TokenAutomaton(markup)
-        by_word[max(sorted(automaton.mandatory), key=len)].append((place, label, automaton))
-    wanted = {word for found in by_word.values() for *_, one in found for word in one.mandatory}
+        mandatory = TokenAutomaton(markup).mandatory
+        by_word[max(sorted(mandatory), key=len)].append((place, label, markup, mandatory))
+    wanted = {word for found in by_word.values() for *_, mandatory in found for word in mandatory}
     schema = StructType.fromDDL(_SCAN)
     layout = to_arrow_type(schema)
 
     def entries(words: list[bytes]) -> Iterator[tuple]:
         present = wanted.intersection(words)
         for word in present & by_word.keys():
-            for place, label, automaton in by_word[word]:
-                if automaton.mandatory <= present:
-                    for first, last, fixed_words, fields in automaton.matches(words):
+            for place, label, markup, mandatory in by_word[word]:
+                if mandatory <= present:
+                    for first, last, fixed_words, fields in _compiled(markup).matches(words):
                         yield first, last, place, label, fixed_words, fields
 
     @F.arrow_udf(schema)
@@ -92,3 +120,9 @@ def license_summary(
         listed(found).alias("labels"),
         (wording / (wording + _HALF_SURE)).alias("score"),
     )
+
+
+@lru_cache(maxsize=256)
+def _compiled(markup: str) -> TokenAutomaton:
+    """Tasks are sent markup, and compile only the templates that their texts might match."""
+    return TokenAutomaton(markup)

@@ -10,11 +10,16 @@ Everything else is mandatory. Case, punctuation and spacing never count.
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
+from itertools import islice, product
 from typing import NamedTuple
 
+# A sequence of choices that multiplies out to more than this is refused.
+MOST_SPELLINGS = 4096
+
 # Words are runs of digits, letters and non-ASCII characters. All other bytes become spaces.
 _FOLDING = bytes(
     byte if byte > 0x7F or bytes([byte]).isalnum() else 0x20 for byte in range(256)
@@ -22,6 +27,11 @@ _FOLDING = bytes(
 _TAG = re.compile(r"<<(beginOptional|endOptional|var)(.*?)>>", re.DOTALL)
 _ATTRIBUTE = re.compile(r';\s*(\w+)="(.*?)"(?=\s*(?:;|$))', re.DOTALL)
 _ANY_TEXT = re.compile(r"\.(?:([*+])|\{(\d+),(\d+)\})")
+_PATTERN_ITEM = re.compile(
+    rf"""(?P<wildcard>{_ANY_TEXT.pattern})\?? | (?P<space>\\s[*+]?|\\\W|\.)
+         | \[(?P<listed>-?[^]\\^-]+-?)] | \(\?: | .""",
+    re.DOTALL | re.VERBOSE,
+)
 _START = 0
 
 
@@ -51,14 +61,16 @@ class TokenAutomaton:
     """A position automaton: one state for each word of the template, and no empty transitions.
 
     An optional region, which may be nested, is there whole or not at all. A replaceable region's
-    `match` is a choice of wordings such as "the|this|", or any words: ".+", ".*", or ".{m,n}" for
-    at most as many as fit in n characters. Other patterns, unbalanced tags and a template that
-    needs no particular word raise a `ValueError`.
+    `match` is made of wording, choices such as "the|this|" or "licen[cs]e", groups, parts that "?"
+    makes optional, and wildcards for any words: ".+", ".*", or ".{m,n}" for at most as many as fit
+    in n characters. Other patterns, unbalanced tags and a template that needs no particular word
+    raise a `ValueError`.
     """
 
     def __init__(self, markup: str) -> None:
         self._after: list[dict[bytes | None, list[int]]] = [defaultdict(list)]
         self._region: list[str | None] = [None]
+        self._room: dict[int, float] = {}
         self.mandatory: set[bytes] = set()
 
         ends, skipping = {_START}, []
@@ -100,13 +112,14 @@ class TokenAutomaton:
         ]
 
     def _accepted(self, words: Sequence[bytes]) -> Iterator[tuple[int, _Attempt]]:
-        openings, active = self._after[_START], {}
+        openings, active, gaps = self._after[_START], {}, defaultdict(deque)
         opens_anywhere = None in openings
         for place, word in enumerate(words):
             if opens_anywhere or word in openings:
                 active[_START] = _Attempt(place, 0, ())
             if active:
                 active = self._step(active, place, word)
+                self._cross_gaps(gaps, active, place)
                 if finished := self._accepting & active.keys():
                     yield place, min(map(active.get, finished))
 
@@ -124,6 +137,28 @@ class TokenAutomaton:
                 reached[target] = min(attempt, reached.get(target, attempt))
         return reached
 
+    def _cross_gaps(self, gaps: dict[int, deque], active: dict[int, _Attempt], place: int) -> None:
+        """Put in each wildcard's state the best attempt that entered it recently enough.
+
+        That is the minimum of a sliding window, so a wide wildcard costs no more than a narrow one.
+        """
+        for state in active.keys() & self._room.keys():
+            waiting = gaps[state]
+            while waiting and waiting[-1][1] >= active[state]:
+                waiting.pop()
+            if not waiting or waiting[-1][0] < math.inf:
+                waiting.append((place + self._room[state], active[state]))
+        for state, waiting in list(gaps.items()):
+            if waiting[0][0] == place:
+                waiting.popleft()
+            if not waiting:
+                del gaps[state]
+                continue
+            first, minus_fixed, regions = waiting[0][1]
+            if self._region[state]:
+                regions = (*regions[:-1], (*regions[-1][:2], place))
+            active[state] = _Attempt(first, minus_fixed, regions)
+
     def _chain(self, ends: set[int], words: Sequence[bytes | None], region: str | None) -> set[int]:
         """Append states that take these words in turn, None being any, and return the new ends."""
         for word in words:
@@ -136,18 +171,56 @@ class TokenAutomaton:
         return ends
 
     def _replaceable(self, ends: set[int], name: str, pattern: str) -> set[int]:
-        wildcard = _ANY_TEXT.fullmatch(pattern)
-        if not wildcard:
-            if re.search(r"[][(){}*+?\\]", pattern):
-                raise ValueError(f"{pattern!r} is neither a choice of wordings nor a wildcard")
-            choices = (split_words(choice.encode()) for choice in pattern.split("|"))
-            return set().union(*(self._chain(ends, words, name) for words in choices))
-
-        repeat, least, most = wildcard.groups()
-        exits = set(ends) if repeat == "*" or least == "0" else set()
-        for _ in range(1 if repeat else (int(most) + 1) // 2):
-            ends = self._chain(ends, [None], name)
-            exits |= ends
-        if repeat:
-            self._after[-1][None].extend(ends)
+        exits = set()
+        for spelling in _spellings(pattern):
+            own, parts = ends, iter(_ANY_TEXT.split(spelling))
+            for wording in parts:
+                own = self._chain(own, split_words(wording.encode()), name)
+                if wildcard := list(islice(parts, _ANY_TEXT.groups)):
+                    own = self._gap(own, name, *wildcard)
+            exits |= own
         return exits
+
+    def _gap(self, ends: set[int], name: str, repeat: str, least: str, most: str) -> set[int]:
+        """Append one state for any words, however many it may take, and return the new ends."""
+        room = math.inf if repeat else (int(most) + 1) // 2
+        inside = self._chain(ends, [None], name) if room else set()
+        self._room |= dict.fromkeys(inside, room)
+        return inside | ends if repeat == "*" or least == "0" else inside
+
+
+def _spellings(pattern: str) -> list[str]:
+    """Every text that a pattern allows, with its wildcards left standing."""
+
+    def spelled(items: list[list[str]]) -> list[str]:
+        if math.prod(map(len, items)) > MOST_SPELLINGS:
+            raise ValueError(f"{pattern!r} has too many spellings; cut it into several regions")
+        return list(map("".join, product(*items)))
+
+    enclosing, choices, items = [], [], []
+    for found in _PATTERN_ITEM.finditer(pattern):
+        item = found[0]
+        if found["wildcard"]:
+            items.append([found["wildcard"]])
+        elif found["space"]:
+            items.append([" ", ""] if item == r"\s*" else [" "])
+        elif found["listed"]:
+            items.append(list(found["listed"].replace(".", " ")))
+        elif item in ("(", "(?:"):
+            enclosing.append((choices, items))
+            choices, items = [], []
+        elif item == "|":
+            choices, items = choices + spelled(items), []
+        elif item == ")" and enclosing:
+            group = choices + spelled(items)
+            choices, items = enclosing.pop()
+            items.append(group)
+        elif item == "?" and items:
+            items[-1].append("")
+        elif item in "()[]{}*+?\\":
+            raise ValueError(f"{pattern!r} is more than wordings, choices and wildcards")
+        else:
+            items.append([item])
+    if enclosing:
+        raise ValueError(f"{pattern!r} leaves a group open")
+    return sorted({*choices, *spelled(items)})

@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from covermill.errors import ConfigurationError, MissingInputError
 from covermill.llm.license_templates import Template, optional, replaceable
-from covermill.llm.licenses import license_summary, scan_licenses
+from covermill.llm.licenses import license_summary, read_templates, scan_licenses
 from covermill.llm.queries import document_licenses
 from covermill.llm.tables import read_corpus
 from covermill.llm.templates import TokenAutomaton, split_words
@@ -49,6 +50,8 @@ REGIONS = st.recursive(
             (replaceable(".{0,1}"), ".?"),
             (replaceable(".+"), ".+"),
             (replaceable(".*"), ".*"),
+            (replaceable(".{0,7}", "gap"), ".{0,4}"),
+            (replaceable("(a )?[bc].{1,5}a|c.+", "mixed"), "(?:a?[bc].{1,3}a|c.+)"),
         ]
     ),
     lambda inner: st.lists(inner, min_size=1, max_size=3).map(
@@ -97,6 +100,54 @@ def test_unusable_markup_is_refused(markup):
         TokenAutomaton(markup)
 
 
+@pytest.mark.parametrize("pattern", ["(a", "a)", "?", "a+", r"\d", "[^a]", "(?=a)", "(a|b) " * 13])
+def test_a_pattern_that_words_cannot_express_is_refused(pattern):
+    with pytest.raises(ValueError):
+        TokenAutomaton("x " + replaceable(pattern))
+
+
+@pytest.mark.parametrize(
+    ("wording", "is_accepted"),
+    [
+        ("Neither the name of Nobody Ltd. nor its licensors may", True),
+        ("neither the NAMES of A, B and C nor licencors may", True),
+        ("The name of Nobody may not", True),
+        ("The name of may not", False),
+        ("Neither the named of Nobody nor its licensors may", False),
+    ],
+)
+def test_a_region_may_mix_choices_and_wildcards(wording, is_accepted):
+    pattern = r"(The name of.+?may not)|Neither the names? of.+nor\s+(?:its )?licen[cs]ors may"
+    automaton = TokenAutomaton(f"3. {replaceable(pattern, 'who')} be used")
+    found = automaton.matches(split_words(f"3. {wording} be used".encode()))
+    who = b" ".join(split_words(wording.encode())).decode()
+    assert [match.fields for match in found] == [{"who": who}] * is_accepted
+
+
+def test_a_wide_wildcard_is_one_state_and_keeps_its_limit():
+    automaton = TokenAutomaton(f"{replaceable('.{0,5000}', 'notice')} is granted")
+    assert len(automaton._after) == 4
+    (match,) = automaton.matches([b"x"] * 50_000 + [b"is", b"granted"])
+    assert match == (47_500, 50_001, 2, {"notice": " ".join("x" * 2500)})
+
+
+def test_templates_are_read_from_a_folder(spark, tmp_path):
+    folder = tmp_path / "our [terms]"
+    folder.mkdir()
+    with pytest.raises(MissingInputError):
+        read_templates(spark, str(folder))
+    (folder / "House 1.0+.template.txt").write_text(f"Lent by\n{replaceable('.+', 'who')} only")
+    (folder / "notes.txt").write_text("<<endOptional>>")
+    templates = read_templates(spark, str(folder))
+    (entry,) = scan_licenses(documents(spark, [(1, "lent by me only")]), templates).first().licenses
+    assert (entry.label, entry.fields) == ("house 1.0+", {"who": "me"})
+    with pytest.raises(ConfigurationError, match="more than 10 bytes"):
+        read_templates(spark, str(folder), max_bytes=10)
+    (folder / "torn.template.txt").write_text("a <<beginOptional>>")
+    with pytest.raises(ConfigurationError, match=r"torn\.template\.txt: .* open"):
+        read_templates(spark, str(folder))
+
+
 def test_mandatory_wording_decides_the_label(spark):
     expected = {
         "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
