@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,18 +53,16 @@ def numbered_turns(conversations: DataFrame) -> DataFrame:
     key = ["conv_id", "turn"]
     turns = conversations.select(
         *(F.col(name).cast("long") for name in key),
-        *(text_or_empty(name).alias(name) for name in ("role", "text")),
+        *(text_or_empty(name).cast("binary").alias(name) for name in ("role", "text")),
     ).where("conv_id IS NOT NULL")
     tied = stage(turns.groupBy(*key).count().where("count > 1"))
-    digest = "unhex(left(sha2(concat(length(role), ':', role, text), 256), 32)) AS digest"
-    tokens = r"bigint(regexp_count(text, '[^\\x20\\x09-\\x0D]+')) AS tokens"
+    measured = F.arrow_udf(_measure, "digest binary, tokens long")("role", "text")
     # The partition's number only spreads the copies of one row, which may stand in any order.
     marked = lookup(turns.withColumn("copy", F.spark_partition_id()), tied, key, match_nulls=True)
-    digested = stage(
-        marked.selectExpr(*key, digest, tokens, "copy", "if(count > 1, (role, text), NULL) AS tie")
-    )
+    tie = F.expr("if(count > 1, (role, text), NULL) AS tie")
+    digested = stage(marked.select(*key, measured.alias("measured"), "copy", tie))
     placed = preceding_totals(digested, ["conv_id"], ["turn", "tie", "copy"], {"before": F.lit(1)})
-    return placed.selectExpr("conv_id", "before + 1 AS depth", "digest", "tokens")
+    return placed.selectExpr("conv_id", "before + 1 AS depth", "measured.*")
 
 
 @dataclass(frozen=True)
@@ -139,6 +138,16 @@ class PrefixTrie:
         return joined.fillna(hashlib.sha256().hexdigest(), ["ends_sha256"])
 
 
+def _measure(roles: pa.Array, texts: pa.Array) -> pa.Array:
+    """Each turn's digest and words. Splitting bytes is far cheaper than matching a pattern."""
+    digests, tokens = [], []
+    for role, text in zip(roles.to_numpy(False), texts.to_numpy(False), strict=True):
+        digests.append(hashlib.sha256(b"%d:%b%b" % (len(role), role, text)).digest()[:16])
+        tokens.append(len(text.split()))
+    columns = pa.array(digests, pa.binary()), pa.array(tokens, pa.int64())
+    return pa.StructArray.from_arrays(columns, ["digest", "tokens"])
+
+
 def _bands(turns: DataFrame, conv_ids: DataFrame | None, width: int) -> DataFrame:
     """Per conv_id and band, its `path`: two hash halves and the tokens for anchor and each turn.
 
