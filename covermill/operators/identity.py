@@ -7,8 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covermill.operators.components import connected_components
 from covermill.operators.joins import attach_totals, lookup
-from covermill.workspace import materialize
+from covermill.workspace import stage
 
 
 def identity_clusters(quotes: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def identity_clusters(quotes: DataFrame) -> DataFrame:
     )
     is_named = ~F.lower("ph_first_name").contains("anonymous")
     # Each prospect is one node of the graph, known by its lowest job number.
-    members = materialize(
+    members = stage(
         attach_totals(quotes, ["prospect_id"], F.min("job_number").alias("node")).select(
             "job_number", "node", "bound", F.when(is_named, identifiers).alias("identifiers")
         )
@@ -35,7 +36,7 @@ def identity_clusters(quotes: DataFrame) -> DataFrame:
         F.min("node").alias("root"), F.max("node").alias("highest")
     )
     links = lookup(held, shared.where("root < highest"), ["kind", "value"], "inner")
-    roots = connected_components(links.select("node", "root"))
+    roots = connected_components(links.select("node", "root"), members.count())
     rooted = lookup(members, roots, ["node"])
     return attach_totals(
         rooted.withColumn("cluster_id", F.coalesce("root", "node")),
@@ -45,44 +46,6 @@ def identity_clusters(quotes: DataFrame) -> DataFrame:
     ).select("job_number", "cluster_id", "cluster_quotes", "cluster_bound")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of linked ids, each `node` with the lowest id it reaches, its `root`.
-
-    Roots themselves get no row. This is the alternating algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014): the links never grow in number, and the passes
-    grow only with the logarithm of a chain's length. Each pass ends in a reliable checkpoint.
-    """
-    pairs = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = materialize(pairs.where("node != root").distinct())
-    while not is_star_forest(edges):
-        edges = materialize(_small_star(materialize(large_star(edges))))
-    return edges
-
-
-def large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's higher neighbours to the lowest id around it."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = lookup(edges, lowest, {"root": "node"})
-    return moved.selectExpr("node", "coalesce(lowest, root) AS root")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lower neighbours to the lowest of them."""
-    around = attach_totals(edges, ["node"], F.min("root").alias("lowest"))
-    return around.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
-
-
-def is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a root has just one, and is no root itself."""
-    return (
-        edges.unpivot([], ["node", "root"], "role", "id")
-        .groupBy("id")
-        .agg(F.expr("bool_or(role = 'node') AND count(*) > 1").alias("unsettled"))
-        .where("unsettled")
-        .isEmpty()
-    )
-
-
 def _folded(text: str) -> Column:
     """Without outer spaces, and with the letters A to Z, but no others, in lower case."""
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from covermill.functions.columns import constant
 from covermill.functions.conditions import all_present
 from covermill.functions.numbers import ratio
-from covermill.operators.identity import connected_components
+from covermill.operators.components import connected_components
 from covermill.operators.joins import attach_totals, lookup
 from covermill.operators.prospects import PROSPECT_KEY
 from covermill.operators.reshape import literal_rows
@@ -80,14 +80,15 @@ def link_people(
         raise ValueError("The probability must lie between 0 and 1")
     names, key = [*facts, *contact_facts], list(PROSPECT_KEY)
     prospects = stage(_prospects(submissions, facts, contact_facts))
+    size = prospects.count()
     pairs, by_chance = concurrently(
         submissions.sparkSession,
         lambda: stage(candidate_pairs(prospects, names)),
-        lambda: _chance_levels(prospects, names, stranger_pairs),
+        lambda: _chance_levels(prospects, size, names, stranger_pairs),
     )
     weights = fit_match_weights(pairs, names, by_chance)
     is_match = weights.log_odds() >= float(np.log(min_probability / (1 - min_probability)))
-    roots = connected_components(pairs.where(is_match).select("node", "other"))
+    roots = connected_components(pairs.where(is_match).select("node", "other"), size)
 
     people = attach_totals(
         lookup(prospects, roots, ["node"]).withColumn("person_id", F.coalesce("root", "node")),
@@ -214,10 +215,12 @@ def _level(fact: str) -> Column:
     return F.least(*edits).alias(fact)
 
 
-def _chance_levels(prospects: DataFrame, facts: Sequence[str], wanted: int) -> np.ndarray:
-    """Per fact, the share of each level among pairs of prospects drawn at random."""
+def _chance_levels(
+    prospects: DataFrame, size: int, facts: Sequence[str], wanted: int
+) -> np.ndarray:
+    """Per fact, the share of each level among pairs drawn at random from `size` prospects."""
     ticket = F.xxhash64("node")
-    drawn = prospects.where(F.pmod(ticket, F.lit(max(prospects.count(), 1))) < wanted)
+    drawn = prospects.where(F.pmod(ticket, F.lit(max(size, 1))) < wanted)
     shuffled = Window.partitionBy(F.shiftright(ticket, 60)).orderBy(ticket)
     pairs = drawn.select(
         F.struct(*facts).alias("ours"), F.lag(F.struct(*facts)).over(shuffled).alias("theirs")
