@@ -77,13 +77,13 @@ def batch_price(
     is missing or not finite is one, and so is a field of the wrong type. An outage of the tariff is
     no failure: it is waited out as `pacing` says.
 
-    The rows are dealt to `callers` tasks; by default, each partition is one. On a stream, callers
-    rest for `pause` seconds before every micro-batch but the first.
+    Each partition is one caller, and partitions beyond `callers` are merged without a shuffle. On a
+    stream, callers rest for `pause` seconds before every micro-batch but the first.
     """
     if chunk_size < 1:
         raise ValueError("A chunk holds at least one request")
     if callers:
-        payloads = payloads.repartition(callers, *payloads.drop("payload").columns)
+        payloads = payloads.coalesce(callers)
     elif pacing.calls_per_second:
         raise ValueError("A rate is shared among callers, so it needs their number")
     typed = {**_PREMIUMS, **(fields or {})}

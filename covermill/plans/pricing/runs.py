@@ -1,9 +1,9 @@
 """A pricing run whose progress Spark keeps.
 
 Requests are written to a queue of files, which a stream takes through the tariff into Spark's file
-sink. Each micro-batch is one save. The stream's checkpoint knows which files are done, and the
-sink's log shows only whole micro-batches, so however a run is stopped, no answer is saved twice and
-none is ever rewritten.
+sink. Each micro-batch is one save, in which every caller takes one file and nothing is shuffled. The
+stream's checkpoint knows which files are done, and the sink's log shows only whole micro-batches,
+so however a run is stopped, no answer is saved twice and none is ever rewritten.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from covermill.sources.files import Folder, streamed_path
 
 _IDENTIFIERS = ("request_id", "id_client", "package_name")
 _ATTEMPT = ["request_id", "attempt"]
+# Beside the requests' own columns, the attempt goes by a name that a tariff won't ask for.
+_DUE = "_due_attempt"
 
 # Requests that one concurrent caller prices between two saves, unless the user says otherwise:
 # a few minutes' work for a remote tariff.
@@ -60,10 +62,10 @@ class PricingRun:
         """
         spark = requests.sparkSession
         callers = self.callers or spark.sparkContext.defaultParallelism
-        payloads = json_payloads(requests, _IDENTIFIERS, columns).select(*_IDENTIFIERS, "payload")
-        wanted = payloads.withColumn("attempt", F.lit(1))
+        wanted = requests.withColumn(_DUE, F.lit(1))
+        layout = _queue_entries(wanted, columns).schema
 
-        reader = spark.readStream.schema(wanted.schema).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(layout).option("maxFileAge", "36500d")
         queue = streamed_path(self.folder, "queue")
         waves = reader.option("maxFilesPerTrigger", callers).parquet(queue)
         priced = batch_price(
@@ -71,20 +73,24 @@ class PricingRun:
         )
         if retry_failed and Folder(spark, f"{self.folder}/answers").exists():
             failed = self._answers(priced).where("NOT ok")
-            again = failed.selectExpr("request_id", "attempt + 1 AS attempt")
-            wanted = wanted.unionByName(payloads.join(again, "request_id"))
-        self._enqueue(wanted, callers)
+            again = failed.selectExpr("request_id", f"attempt + 1 AS {_DUE}")
+            wanted = wanted.unionByName(requests.join(again, "request_id"))
+        self._enqueue(wanted, columns, callers)
         self._drain(priced)
         return self._answers(priced).drop("attempt")
 
-    def _enqueue(self, wanted: DataFrame, callers: int) -> None:
-        """Add what the queue lacks, in files of one caller's share of a save."""
+    def _enqueue(self, wanted: DataFrame, columns: Sequence[str], callers: int) -> None:
+        """Deal what the queue lacks evenly to the callers, in files of one share of a save.
+
+        Payloads are built last, so a restart builds none for requests that are already queued.
+        """
         spark, queue = wanted.sparkSession, f"{self.folder}/queue"
         if Folder(spark, queue).has_data():
-            queued = spark.read.schema(wanted.schema).parquet(queue)
-            wanted = wanted.join(queued, _ATTEMPT, "left_anti")
+            queued = spark.read.parquet(queue).selectExpr("request_id", f"attempt AS {_DUE}")
+            wanted = wanted.join(queued, queued.columns, "left_anti")
         share = math.ceil(self.save_every / callers) if self.save_every else _REQUESTS_PER_CALLER
-        wanted.hint("rebalance").write.option("maxRecordsPerFile", share).parquet(queue, "append")
+        entries = _queue_entries(wanted.repartition(callers), columns)
+        entries.write.option("maxRecordsPerFile", share).parquet(queue, "append")
 
     def _drain(self, priced: DataFrame) -> None:
         writer = priced.writeStream.option("checkpointLocation", f"{self.folder}/progress")
@@ -105,3 +111,8 @@ class PricingRun:
         if superseded.isEmpty():
             return saved
         return saved.join(superseded, _ATTEMPT, "left_anti").select(saved.columns)
+
+
+def _queue_entries(wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    payloads = json_payloads(wanted, [*_IDENTIFIERS, _DUE], columns)
+    return payloads.selectExpr(*_IDENTIFIERS, "payload", f"{_DUE} AS attempt")

@@ -162,6 +162,27 @@ def test_every_wave_keeps_all_callers_busy(spark, requests, tmp_path):
     assert results.select("premium_ht").distinct().count() == 4
 
 
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_a_small_table_is_shared_evenly_in_one_save(requests, tmp_path, partitions):
+    @pricing.per_request
+    def name_the_caller(_):
+        task = TaskContext.get()
+        save = task.getLocalProperty("streaming.sql.batchId")
+        return {"premium_ht": task.partitionId(), "premium_ttc": save}
+
+    scattered = requests.repartition(partitions)
+    results = jobs.price_requests(scattered, name_the_caller, str(tmp_path), 2)
+    shares = Counter(rows_of(results, "premium_ht", "premium_ttc"))
+    assert set(shares) == {(0, 0), (1, 0)} and min(shares.values()) >= 40
+
+
+def test_a_request_may_have_a_column_named_like_the_runs_own(requests, tmp_path):
+    echo = pricing.per_request(lambda record: {"premium_ht": record["attempt"], "premium_ttc": 0})
+    numbered = requests.selectExpr("*", "7 AS attempt")
+    results = jobs.price_requests(numbered, echo, str(tmp_path), 2, columns=["attempt"])
+    assert rows_of(results, "premium_ht") == [(7,)] * 100
+
+
 def test_failures_are_asked_again_only_on_request(requests, tmp_path):
     def half_down(record):
         if record["package_name"] == "TR":
