@@ -1,9 +1,9 @@
 """A pricing run whose progress Spark keeps.
 
 Requests are written to a queue of files, which a stream takes through the tariff into Spark's file
-sink. Each micro-batch is one save, in which every caller takes one file and nothing is shuffled. The
-stream's checkpoint knows which files are done, and the sink's log shows only whole micro-batches,
-so however a run is stopped, no answer is saved twice and none is ever rewritten.
+sink. Each micro-batch is one save, in which every caller takes one file and nothing is shuffled.
+The stream's checkpoint knows which files are done, and the sink's log shows only whole
+micro-batches, so however a run is stopped, no answer is saved twice and none is ever rewritten.
 """
 
 from __future__ import annotations
