@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from covermill.llm.batches import Batches, groups
 from covermill.operators.components import connected_components
-from covermill.operators.joins import attach_totals, lookup
+from covermill.operators.joins import merge_lookup
 from covermill.workspace import stage
 
 TILE = ("bucket", "low", "high")
@@ -46,7 +46,8 @@ def link_within_buckets(
     everything outside its heaviest class meets every other member. If that is a lot, `regroup`
     first sorts the members into smaller buckets. No similar pair that shares a bucket is missed.
     """
-    crowd = stage(lookup(members, _shared_buckets(members, block_weight), ["bucket"], "inner"))
+    shared = _shared_buckets(members, block_weight)
+    crowd = stage(merge_lookup(members, shared, ["bucket"], "inner"))
     blocks = F.expr("if(id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(id), blocks)))")
     seats = crowd.select("bucket", "id", F.explode(blocks).alias("low"))
     seats = seats.withColumns({"high": F.col("low"), "root": F.col("id")})
@@ -62,7 +63,7 @@ def link_within_buckets(
         items = stage(mixed.where(is_costly).select("id", "weight", "root").distinct())
         chained = class_members(connected_components(regroup(items), nodes))
         renamed = chained.withColumn("bucket", F.xxhash64(F.lit("regrouped"), "bucket"))
-        regrouped = _mixed_buckets(lookup(renamed, items, ["id"], "inner"))
+        regrouped = _mixed_buckets(merge_lookup(renamed, items, ["id"], "inner"))
         mixed = mixed.where(~is_costly).unionByName(regrouped)
     seats = cross_tiles(mixed, F.col("root") == F.col("heaviest"), block_weight)
     mergers = connected_components(_spanning_links(seats, payloads, comparer), nodes)
@@ -72,7 +73,8 @@ def link_within_buckets(
 
 def with_root(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the `root` of each row's `id`, which is the id itself if it is linked to none lower."""
-    return lookup(rows, classes, {"id": "node"}).withColumn("root", F.coalesce("root", "id"))
+    rooted = merge_lookup(rows, classes, {"id": "node"})
+    return rooted.withColumn("root", F.coalesce("root", "id"))
 
 
 def class_members(classes: DataFrame) -> DataFrame:
@@ -87,12 +89,12 @@ def cross_tiles(members: DataFrame, settled: Column, block_weight: int) -> DataF
     A member lies in one `block` of its bucket. A tile (bucket, low, high) holds two blocks, or one
     if the numbers are equal. Settled members have blocks of their own, and these never meet.
     """
-    counted = attach_totals(
-        members.withColumn("settled", settled),
-        ["bucket"],
+    marked = members.withColumn("settled", settled)
+    totals = marked.groupBy("bucket").agg(
         F.expr(f"ceil(sum(if(settled, 0, weight)) / {block_weight}) AS open_blocks"),
         F.expr(f"ceil(sum(if(settled, weight, 0)) / {block_weight}) AS settled_blocks"),
     )
+    counted = merge_lookup(marked, totals, ["bucket"])
     block = """
         if(settled, open_blocks, 0) + pmod(xxhash64(id), if(settled, settled_blocks, open_blocks))
     """
@@ -139,7 +141,7 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
             F.expr("sum(weight) - max(weight) AS scattered"),
         )
     )
-    return lookup(members, divided.where("scattered > 0"), ["bucket"], "inner")
+    return merge_lookup(members, divided.where("scattered > 0"), ["bucket"], "inner")
 
 
 def _spanning_links(seats: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:
@@ -158,7 +160,7 @@ def _spanning_links(seats: DataFrame, payloads: DataFrame, comparer: Comparer) -
         if found:
             yield _as_links(found)
 
-    loaded = lookup(seats.select(*TILE, "id", "root"), payloads, ["id"], "inner")
+    loaded = merge_lookup(seats.select(*TILE, "id", "root"), payloads, ["id"], "inner")
     return by_tile(loaded.drop("id")).mapInArrow(link, "node long, root long")
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermill.operators.joins import lookup
+from covermill.operators.joins import merge_lookup
 from covermill.workspace import stage
 
 
@@ -78,7 +78,7 @@ def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest id around it."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = lookup(edges, lowest, {"root": "node"})
+    moved = merge_lookup(edges, lowest, {"root": "node"})
     return moved.selectExpr("node", "coalesce(lowest, root) AS root")
 
 

@@ -39,6 +39,16 @@ def lookup(
     return joined.drop("_row_hash", "_table_hash", *hidden.values())
 
 
+def merge_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+    """`lookup` that broadcasts neither side, for sides that are far larger than they look.
+
+    Spark judges a side by the files that it comes from. It knows neither how well those compress
+    nor how many rows an explode or a Python function makes of one, and it builds every broadcast
+    table in a single process.
+    """
+    return lookup(rows, table.hint("merge"), on, how)
+
+
 def attach_totals(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put aggregates of each group on the group's rows; rows with a null key get nulls.
 

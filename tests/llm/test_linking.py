@@ -8,11 +8,12 @@ from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
-from covermill.llm.linking import TILE, cross_tiles
+from covermill.llm.linking import TILE, cross_tiles, link_within_buckets
 from covermill.operators.components import connected_components
 from covermill.operators.reshape import literal_rows
+from covermill.workspace import stage
 from tests.llm.support import lowest_reachable
-from tests.support import settings
+from tests.support import broadcasts, settings
 
 
 def tiles_of(spark, size, unsettled):
@@ -48,3 +49,14 @@ def test_chains_and_hubs_are_connected_across_many_shards(spark):
         found = connected_components(literal_rows(spark, links, "a long, b long"), 1500, 20)
     lowest = lowest_reachable({end for link in links for end in link}, links)
     assert sorted(found.collect()) == sorted(pair for pair in lowest.items() if pair[0] != pair[1])
+
+
+def test_members_exploded_from_a_small_file_are_not_broadcast(spark):
+    items = stage(spark.range(2000).selectExpr("id", "id div 2 AS payload"))
+    members = items.selectExpr("*", "explode(sequence(1, 32)) AS band").selectExpr(
+        "xxhash64(band, payload) AS bucket", "id", "1 AS weight"
+    )
+    with broadcasts(spark) as sent:
+        classes = link_within_buckets(members, items, lambda _: lambda one, rest: rest >= 0, 50)
+        assert sorted(classes.collect()) == [(root + 1, root) for root in range(0, 2000, 2)]
+    assert not sent

@@ -8,7 +8,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -157,9 +157,26 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def scans(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
+def scans(spark: SparkSession) -> AbstractContextManager[list[tuple[str, int]]]:
     """Afterwards, the description and the number of rows of each file scan in the block."""
+    return plan_steps(spark, ("Scan parquet", "Scan csv"))
+
+
+def broadcasts(spark: SparkSession) -> AbstractContextManager[list[tuple[str, int]]]:
+    """Afterwards, the description and the number of rows of each broadcast in the block."""
+    return plan_steps(spark, ("BroadcastExchange",))
+
+
+def shuffles(spark: SparkSession) -> AbstractContextManager[list[tuple[str, int]]]:
+    """Afterwards, the description and the number of rows of each shuffle in the block."""
+    return plan_steps(spark, ("Exchange",), "shuffle records written")
+
+
+@contextmanager
+def plan_steps(
+    spark: SparkSession, kinds: tuple[str, ...], metric: str = "number of output rows"
+) -> Iterator[list[tuple[str, int]]]:
+    """Afterwards, the description and one count of each step of these kinds in the block."""
     store, found = spark._jsparkSession.sharedState().statusStore(), []
     listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -175,8 +192,8 @@ def scans(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
         metrics = store.executionMetrics(execution).toString()
         measured = dict(re.findall(r"(\d+) -> ([\d,]+)", metrics))
         for node in listed(store.planGraph(execution).allNodes()):
-            if node.name().startswith(("Scan parquet", "Scan csv")):
-                counter = re.search(r"number of output rows,(\d+)", node.metrics().toString())[1]
+            if node.name().startswith(kinds):
+                counter = re.search(rf"{metric},(\d+)", node.metrics().toString())[1]
                 if counter in measured:
                     found.append((node.desc(), int(measured[counter].replace(",", ""))))
 
