@@ -18,7 +18,7 @@ from covermill.llm.bagminhash import bag_minhash, shingle_bags
 from covermill.llm.batches import Batches, portions
 from covermill.llm.frames import text_or_empty
 from covermill.llm.linking import class_members, link_within_buckets, with_root
-from covermill.operators.joins import lookup
+from covermill.operators.joins import merge_lookup
 from covermill.workspace import stage
 
 # Small enough for the arrays of the signatures to stay in the processor's cache.
@@ -94,7 +94,7 @@ def near_duplicate_classes(
     )
 
     weights = distinct.selectExpr("id", f"1 + bytes div {_BYTES_PER_WEIGHT} AS weight")
-    suspects = stage(lookup(class_members(families), weights, ["id"], "inner"))
+    suspects = stage(merge_lookup(class_members(families), weights, ["id"], "inner"))
     suspect_texts = _texts_of(suspects, texts)
     classes = link_within_buckets(
         suspects,
@@ -103,7 +103,7 @@ def near_duplicate_classes(
         block_docs,
         partial(regroup, texts=suspect_texts),
     )
-    copies = lookup(sketches, distinct.select("digest", "id"), ["digest"])
+    copies = merge_lookup(sketches, distinct.select("digest", "id"), ["digest"])
     return with_root(copies, classes).selectExpr(
         "doc_id", "nvl2(doc_id, root, NULL) AS class_id", "coalesce(doc_id = root, true) AS kept"
     )
@@ -159,7 +159,7 @@ def _prefix_links(items: DataFrame, texts: DataFrame, width: int, threshold: flo
 
     columns = "id long, version long, root long, size long, shingle long, times long"
     shingles = (
-        lookup(_texts_of(items, texts), items, ["id"], "inner")
+        merge_lookup(_texts_of(items, texts), items, ["id"], "inner")
         .withColumn("version", F.xxhash64("payload"))
         .mapInArrow(list_shingles, columns)
     )
@@ -170,13 +170,13 @@ def _prefix_links(items: DataFrame, texts: DataFrame, width: int, threshold: flo
     )
     commonest_first = Window.partitionBy("id", "version").orderBy(F.desc("holders"), "shingle")
     early = stage(
-        lookup(shingles, stage(shared), ["shingle"], "inner")
+        merge_lookup(shingles, stage(shared), ["shingle"], "inner")
         .select("id", "shingle", "size", F.sum("times").over(commonest_first).alias("rest"))
         .where(F.expr("rest / size") >= threshold)
     )
     earliest = early.where(F.expr("rest / (2 * size - rest)") >= threshold)
     anchors = earliest.groupBy("shingle").agg(F.min("id").alias("anchor"))
-    return lookup(early, anchors, ["shingle"], "inner").select("id", "anchor").distinct()
+    return merge_lookup(early, anchors, ["shingle"], "inner").select("id", "anchor").distinct()
 
 
 def _signature_comparer(signatures: pa.Array, least_agreeing: float) -> Callable:

@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from covermill.llm import linking
+from covermill.llm import linking, near_dedup
 from covermill.llm.bagminhash import Bags, bag_minhash, shingle_bags
 from covermill.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from covermill.workspace import stage
 from tests.llm.support import (
     documents,
     has_clashing_columns,
@@ -22,7 +23,7 @@ from tests.llm.support import (
     unspaced_prose,
     with_clashing_columns,
 )
-from tests.support import assert_same
+from tests.support import assert_same, broadcasts
 
 
 def shingles(text):
@@ -146,3 +147,15 @@ def test_a_near_copy_without_spaces_is_found(spark):
     text, other = (unspaced_prose(random.Random(seed), 15) for seed in (1, 2))
     docs = documents(spark, enumerate([text, text[:300] + "の" + text[301:], other]))
     assert_same(near_duplicate_classes(docs), [(0, 0, True), (1, 0, False), (2, 2, True)])
+
+
+def test_no_broadcast_has_more_than_a_row_per_document(spark):
+    dice = random.Random(9)
+    template = prose(dice, 300)
+    docs = stage(documents(spark, [(n, f"{template} {prose(dice, 5)}") for n in range(60)]))
+    texts = docs.selectExpr("doc_id AS id", "text AS payload")
+    with broadcasts(spark) as sent:
+        assert {row.class_id for row in near_duplicate_classes(docs).collect()} == {0}
+        links = near_dedup._prefix_links(texts.selectExpr("id", "id AS root"), texts, 5, 0.8)
+        assert {row.id for row in links.collect()} == set(range(60))
+    assert all(rows <= 60 for _, rows in sent)
