@@ -3,7 +3,8 @@
 1. Quotes that are equal in all four are one prospect, so a robot is a single row from there on.
 2. Prospects are blocked on three of the four. Such a block can be huge, so it is split by the
    spellings that the fourth has with a character left out. Only prospects one slip apart still
-   meet, and a value has no more such variants than its length times the alphabet.
+   meet, and a value has no more such variants than its length times the alphabet. Pairs outgrow
+   the prospects as keys crowd together, so they are compared where they meet and never shuffled.
 3. Each pair's other facts are compared. How much an agreement weighs is fitted to the pairs by
    expectation maximisation, without known answers, in the model of Fellegi and Sunter, "A Theory
    for Record Linkage" (1969).
@@ -12,10 +13,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from covermill.functions.columns import constant
 from covermill.functions.conditions import all_present
 from covermill.functions.numbers import ratio
 from covermill.operators.components import connected_components
-from covermill.operators.joins import attach_totals, lookup
+from covermill.operators.joins import lookup, merge_lookup
 from covermill.operators.prospects import PROSPECT_KEY
 from covermill.operators.reshape import literal_rows
 from covermill.workspace import concurrently, stage
@@ -39,6 +41,15 @@ LEVELS = ("equal", "one edit apart", "different")
 # What is assumed before any pair is seen, counted in pairs per level.
 _PRIOR_OF_MATCHES, _PRIOR_OF_STRANGERS = np.array([8.5, 0.5, 1.0]), np.array([0.1, 0.4, 9.5])
 
+# Places in the key. A slip in one half leaves the other half equal, so two shuffles serve all four.
+_HALVES = ((0, 1), (2, 3))
+# About the most prospects with an equal half that a task pairs at once, and the size of a sample
+# that is enough to tell such a crowd.
+_CROWD, _CROWD_SAMPLE = 10_000, 100
+_PAIRS_PER_BATCH = 10_000
+# A variant holds its slip above so many bits of hash.
+_HASH_BITS = 61
+
 
 @dataclass(frozen=True)
 class MatchWeights:
@@ -90,15 +101,24 @@ def link_people(
     is_match = weights.log_odds() >= float(np.log(min_probability / (1 - min_probability)))
     roots = connected_components(pairs.where(is_match).select("node", "other"), size)
 
-    people = attach_totals(
-        lookup(prospects, roots, ["node"]).withColumn("person_id", F.coalesce("root", "node")),
-        ["person_id"],
-        F.sum("quotes").alias("person_quotes"),
-    ).select(*key, "person_id", "person_quotes")
-    linked = lookup(submissions.select("job_number", *key), people, key).selectExpr(
+    joined = stage(merge_lookup(prospects.select("node", "quotes"), roots, ["node"], "inner"))
+    gains = joined.groupBy(F.col("root").alias("node")).agg(F.sum("quotes").alias("gained"))
+    leaders = stage(
+        merge_lookup(prospects, gains, ["node"], "inner").selectExpr(
+            "node AS root", "quotes + gained AS person_quotes"
+        )
+    )
+    chained = merge_lookup(joined.drop("quotes"), leaders, ["root"]).unionByName(
+        leaders.withColumn("node", F.col("root"))
+    )
+    people = merge_lookup(prospects, chained, ["node"]).selectExpr(
+        *key, "coalesce(root, node) AS person_id", "coalesce(person_quotes, quotes) AS total"
+    )
+    quotes = submissions.select("job_number", *key)
+    linked = merge_lookup(quotes, people.where("total > 1"), key).selectExpr(
         "job_number",
         "coalesce(person_id, job_number) AS person_id",
-        "coalesce(person_quotes, 1) AS person_quotes",
+        "coalesce(total, 1) AS person_quotes",
     )
     return linked, weights
 
@@ -110,33 +130,35 @@ def candidate_pairs(prospects: DataFrame, facts: Sequence[str]) -> DataFrame:
     that is missing, wrong or moved, by case and outer spaces, or by one day of birth.
     """
     texts = [f"lower(trim(string({name})))" for name in PROSPECT_KEY]
-    blocks = []
-    for slip, text in enumerate(texts):
-        others = ", ".join(texts[:slip] + texts[slip + 1 :])
-        next_day = "array(string(md_birthdate + 1))" if "md_birthdate" in text else "array()"
-        blocks.append(f"(xxhash64({slip}, {others}) AS block, {text} AS text, {next_day} AS more)")
-    members = prospects.selectExpr("node", f"posexplode(array({', '.join(blocks)})) AS (slip, own)")
-    members = members.select("node", "slip", "own.*")
-    # Most prospects are alone in a block, and are spared their spellings.
-    shared = members.groupBy("block").count().where("count > 1")
-    spellings = """
-        explode(array_distinct(concat(more, transform(
-            sequence(1, length(text) + 1), at -> overlay(text, '', at, 1))))) AS spelling
-    """
-    posted = (
-        lookup(members, shared, ["block"], "left_semi")
-        .selectExpr("node", "slip", "block", spellings)
-        .select("node", "slip", F.xxhash64("block", "spelling").alias("variant"))
+    in_half = (F.concat(*(_variants(texts, slip) for slip in half)) for half in _HALVES)
+    variants = F.when(F.col("half") == 0, next(in_half)).otherwise(next(in_half))
+    groups = (F.xxhash64(*(F.expr(texts[at]) for at in half)) for half in reversed(_HALVES))
+    # Plain columns travel lighter than lists, and a second value only where it differs.
+    values = {}
+    for at, fact in enumerate(facts):
+        values[f"low_{at}"] = F.col(fact)[0]
+        values[f"high_{at}"] = F.nullif(F.col(fact)[1], F.col(fact)[0])
+    members = prospects.withColumns(values).select(
+        "node", *PROSPECT_KEY, *values, F.posexplode(F.array(*groups)).alias("half", "group")
     )
-    pairs = (
-        posted.join(posted.selectExpr("node AS other", "variant"), "variant")
-        .where("node < other")
-        .groupBy("node", "other")
-        .agg(F.min("slip").alias("slip"))
+    seats = (
+        _split_crowds(members, variants)
+        .repartition("group", "part")
+        .sortWithinPartitions("group", "part")
+        .select(
+            *("node", "half", "group", "part", "parts"),
+            F.xxhash64(*map(F.expr, texts)).alias("whole"),
+            variants.alias("variants"),
+            F.struct(*values).alias("declared"),
+        )
     )
-    for side, own in (("node", "ours"), ("other", "theirs")):
-        declared = prospects.select("node", F.struct(*facts).alias(own))
-        pairs = lookup(pairs, declared, {side: "node"}, "inner")
+    declared = seats.schema["declared"].dataType.simpleString()
+    pairs = seats.mapInArrow(
+        _pair_groups, f"node long, other long, slip int, ours {declared}, theirs {declared}"
+    )
+    for side in ("ours", "theirs"):
+        both = (F.array(f"{side}.low_{at}", f"{side}.high_{at}") for at in range(len(facts)))
+        pairs = pairs.withColumn(side, F.struct(*(next(both).alias(fact) for fact in facts)))
     return pairs.select("node", "other", "slip", *map(_level, facts))
 
 
@@ -174,6 +196,7 @@ def linkage_quality(people: DataFrame, answers: DataFrame) -> DataFrame:
     found with, if any. Precision is the share of quotes filed under another quote of their person.
     """
     judged = people.join(answers, "job_number")
+    judged = judged.where("person_id != job_number OR partner IS NOT NULL")
     leaders = answers.selectExpr("job_number", "true_person AS leaders_person")
     partners = people.selectExpr("job_number", "person_id AS partners_person")
     judged = lookup(judged, leaders, {"person_id": "job_number"})
@@ -207,6 +230,90 @@ def _prospects(
     )
 
 
+def _variants(texts: Sequence[str], slip: int) -> Column:
+    """Numbers of which two prospects share one if they differ by at most this slip."""
+    text, others = texts[slip], ", ".join([*texts[:slip], *texts[slip + 1 :]])
+    next_day = "array(string(md_birthdate + 1))" if "md_birthdate" in text else "array()"
+    return F.expr(f"""
+        transform(array(({text} AS text, xxhash64({others}) AS block)), own -> transform(
+            array_distinct(concat({next_day}, transform(
+                sequence(1, length(own.text) + 1), at -> overlay(own.text, '', at, 1)))),
+            spelling -> {slip << _HASH_BITS}L
+                + shiftrightunsigned(xxhash64(own.block, spelling), {64 - _HASH_BITS})))[0]
+    """)
+
+
+def _split_crowds(members: DataFrame, variants: Column) -> DataFrame:
+    """Give each member a `part` of its group's `parts`. In a crowd, it follows its variants.
+
+    A sample finds the crowds. It only spreads the work: any number of parts gives the same pairs.
+    """
+    stride = max(1, _CROWD // _CROWD_SAMPLE)
+    crowds = (
+        members.where(F.xxhash64("node") % stride == 0)
+        .groupBy("group")
+        .agg(F.count("*").alias("drawn"), F.sum(F.array_size(variants)).alias("posts"))
+        .where(F.col("drawn") * stride > _CROWD)
+        .select("group", F.ceil(F.col("posts") * stride / _CROWD).alias("parts"))
+    )
+    spread = F.array_distinct(F.transform(variants, lambda variant: variant % F.col("parts")))
+    return (
+        lookup(members, stage(crowds), ["group"])
+        .withColumn("part", F.explode_outer(F.when(F.isnotnull("parts"), spread)))
+        .fillna({"part": 0, "parts": 1})
+    )
+
+
+def _pair_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of sorted batches. A batch's last part waits for its rest in the next batch."""
+    held = []
+    for batch in filter(len, batches):
+        seats = pa.concat_batches([*held, batch])
+        group, part = seats["group"].to_numpy(), seats["part"].to_numpy()
+        last = int(((group == group[-1]) & (part == part[-1])).argmax())
+        yield from _pairs_among(seats.slice(0, last))
+        held = [seats.slice(last)]
+    for seats in held:
+        yield from _pairs_among(seats)
+
+
+def _pairs_among(seats: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The pairs that share a variant. Each belongs to the part of the lowest one that it shares."""
+    node, half, part, parts, whole = (
+        seats[name].to_numpy() for name in ("node", "half", "part", "parts", "whole")
+    )
+    variants = seats["variants"].flatten().to_numpy()
+    rows = np.repeat(np.arange(len(seats)), seats["variants"].value_lengths().to_numpy())
+    # Rows come by part, and a stable sort keeps them so among the holders of a variant.
+    order = variants.argsort(kind="stable")
+    variants, rows = variants[order], rows[order]
+    opens = np.append(True, (np.diff(variants) != 0) | (np.diff(part[rows]) != 0))[: len(rows)]
+    places = np.arange(len(rows))
+    earlier = places - np.maximum.accumulate(places * opens)
+    second = np.repeat(places, earlier)
+    first = second + np.arange(len(second)) - np.repeat(earlier.cumsum(), earlier)
+
+    ends = np.stack([rows[first], rows[second]])
+    ours, theirs = np.where(node[ends[0]] < node[ends[1]], ends, ends[::-1])
+    _, once = np.unique(ours * len(seats) + theirs, return_index=True)
+    ours, theirs, lowest = ours[once], theirs[once], variants[first[once]]
+    # Keys that differ only by case or spaces meet in both halves, and count in the first.
+    is_new = (half[ours] == 0) | (whole[ours] != whole[theirs])
+    is_here = lowest % parts[ours] == part[ours]
+    kept = np.flatnonzero(is_new & is_here & (node[ours] < node[theirs]))
+    for start in range(0, len(kept), _PAIRS_PER_BATCH):
+        some = kept[start : start + _PAIRS_PER_BATCH]
+        yield pa.record_batch(
+            {
+                "node": node[ours[some]],
+                "other": node[theirs[some]],
+                "slip": (lowest[some] >> _HASH_BITS).astype(np.int32),
+                "ours": seats["declared"].take(ours[some]),
+                "theirs": seats["declared"].take(theirs[some]),
+            }
+        )
+
+
 def _level(fact: str) -> Column:
     """The place in `LEVELS` of the closest two values in `ours` and `theirs`; null without any."""
     pairs = [(f"ours.{fact}[{a}]", f"theirs.{fact}[{b}]") for a in (0, 1) for b in (0, 1)]

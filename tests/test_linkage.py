@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from covermill.operators import linkage
 from covermill.operators.reshape import literal_rows
 from covermill.plans.quotes import jobs
-from tests.support import assert_same, by_key, published, table, write_tables
+from tests.support import assert_same, by_key, published, settings, shuffles, table, write_tables
 
 CARS = [("RENAULT", "CLIO"), ("RENAULT", "TWINGO"), ("CITROEN", "C3"), ("CITROEN", "C4")]
 
@@ -116,3 +117,33 @@ def test_chains_missing_keys_and_placeholders(spark, tmp_path):
 
 def test_no_quotes(spark):
     assert linkage.link_people(table(spark, "submissions"))[0].isEmpty()
+
+
+def one_town(spark):
+    """600 prospects who differ only in their postcode, and the pairs among them."""
+    prospects = spark.range(600).selectExpr(
+        "id AS node",
+        "date'1990-01-01' AS md_birthdate",
+        "'FIAT' AS vh_make",
+        "'PANDA' AS vh_model",
+        "string(100 + id) AS md_postcode",
+        "array(string(id % 2), string(id % 2)) AS fact",
+    )
+    codes = [str(100 + node) for node in range(600)]
+    spellings = [{code[:at] + code[at + 1 :] for at in range(3)} for code in codes]
+    close = [(a, b) for a, b in combinations(range(600), 2) if spellings[a] & spellings[b]]
+    return prospects, [(a, b, 3, (a + b) % 2) for a, b in close]
+
+
+def test_pairs_are_compared_without_being_shuffled(spark):
+    prospects, expected = one_town(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as moved:
+        assert_same(linkage.candidate_pairs(prospects, ["fact"]), expected)
+    assert max(rows for _, rows in moved) <= 2 * 600 < len(expected) / 5
+
+
+def test_a_crowd_cut_into_parts_gives_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "_CROWD", 100)
+    prospects, expected = one_town(spark)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        assert_same(linkage.candidate_pairs(prospects, ["fact"]), expected)
