@@ -27,6 +27,7 @@ from covermill.functions.vectors import as_lists, as_matrix
 from covermill.operators.neighbours import (
     LISTS,
     Numbering,
+    Unpack,
     merge_lists,
     nearest_neighbours,
     search_cells,
@@ -46,6 +47,7 @@ def hashed_neighbours(
     shard_rows: int = SHARD_ROWS,
     sample_queries: int = 500,
     seed: int = 0,
+    unpack: Unpack = as_matrix,
 ) -> DataFrame:
     """For each query `id`, the `distances` and `neighbour_ids` of about its `k` closest candidates.
 
@@ -63,19 +65,19 @@ def hashed_neighbours(
     eligible, (_, tried) = concurrently(
         spark,
         lambda: stage(first_per_key(candidates, [F.xxhash64("vector"), "vector"], "id", k)),
-        lambda: _sample(queries, sample_queries),
+        lambda: _sample(queries, sample_queries, unpack),
     )
-    size, sample = _sample(eligible, 8 * sample_queries)
+    size, sample = _sample(eligible, 8 * sample_queries, unpack)
     if not (tried.size and sample.size):
-        return nearest_neighbours(queries, eligible, k).drop("other_cells")
+        return nearest_neighbours(queries, eligible, k, unpack=unpack).drop("other_cells", "cell")
     k = min(k, size)
-    truth = true_neighbours(tried, eligible, k)
+    truth = true_neighbours(tried, eligible, k, unpack)
     hashing = ProjectionHash.tune(tried, truth, sample, size, recall, seed)
     bits = min(max(math.ceil(math.log2(size / shard_rows)), 0), len(hashing.offsets))
 
     @F.arrow_udf("array<int>")
     def shards_of(vectors: pa.Array) -> pa.Array:
-        rows, shards = hashing.probes(as_matrix(vectors), bits)
+        rows, shards = hashing.probes(unpack(vectors), bits)
         return as_lists(shards[rows.argsort(kind="stable")].astype(np.int32), np.bincount(rows))
 
     sharded, sizes = eligible.withColumn("shard", shards_of("vector")[0]), np.zeros(1 << bits)
@@ -100,52 +102,60 @@ def hashed_neighbours(
     )
 
     def search(asked: DataFrame, at_home: bool) -> DataFrame:
-        in_cell = partial(_search, hashing=hashing, k=k, at_home=at_home)
+        in_cell = partial(_search, hashing=hashing, k=k, at_home=at_home, unpack=unpack)
         return search_cells(asked.select("id", "vector", "cell"), placed, in_cell, LISTS)
 
     lists = search(served.withColumnRenamed("home", "cell"), at_home=True)
     if cells.starts[-1] > 1:
         lists = merge_lists(lists, search(visits, at_home=False), k)
     if sizes.min() < k and not routed.where(is_stranded).isEmpty():
-        exact = nearest_neighbours(routed.where(is_stranded), eligible, k)
+        exact = nearest_neighbours(routed.where(is_stranded), eligible, k, unpack=unpack)
         lists = lists.union(exact.select(lists.columns))
     return lists
 
 
-def _sample(rows: DataFrame, wanted: int) -> tuple[int, np.ndarray]:
+def _sample(rows: DataFrame, wanted: int, unpack: Unpack) -> tuple[int, np.ndarray]:
     """The number of rows, and the vectors of about `wanted` of them, always the same."""
     size = rows.count()
     drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(max(size, 1))) < wanted).toArrow()
-    return size, as_matrix(drawn.sort_by("id")["vector"]) if len(drawn) else np.zeros((0, 0))
+    return size, unpack(drawn.sort_by("id")["vector"]) if len(drawn) else np.zeros((0, 0))
 
 
-def true_neighbours(points: np.ndarray, candidates: DataFrame, k: int) -> np.ndarray:
+def true_neighbours(
+    points: np.ndarray, candidates: DataFrame, k: int, unpack: Unpack = as_matrix
+) -> np.ndarray:
     """The vectors of each point's `k` closest among all candidates, of which there are enough."""
-    schema = StructType.fromDDL("id long, vector array<double>, point long, distance double")
+    vector = candidates.schema["vector"].dataType.simpleString()
+    schema = StructType.fromDDL(f"id long, vector {vector}, point long, distance double")
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in filter(len, batches):
             stock = pa.concat_batches([batch] if kept is None else [kept, batch]).sort_by("id")
-            rows = closest_of_all(points, as_matrix(stock["vector"]), min(k, len(stock)))
+            rows = closest_of_all(points, unpack(stock["vector"]), min(k, len(stock)))
             kept = stock.take(np.unique(rows))
         if kept is not None:
             found, point = stock.take(rows.ravel()), np.arange(len(points)).repeat(rows.shape[1])
-            distance = np.linalg.norm(as_matrix(found["vector"]) - points[point], axis=1)
+            distance = np.linalg.norm(unpack(found["vector"]) - points[point], axis=1)
             yield pa.record_batch([*found.columns, point, distance], schema.names)
 
     found = candidates.mapInArrow(shortlist, schema).withColumn("place", F.struct("distance", "id"))
     closest = first_per_key(found, ["point"], "place", k).select("point", "id", "vector").toArrow()
     ordered = closest.sort_by([("point", "ascending"), ("id", "ascending")])
-    return as_matrix(ordered["vector"]).reshape(len(points), k, -1)
+    return unpack(ordered["vector"]).reshape(len(points), k, -1)
 
 
 def _search(
-    asked: pa.Table, offered: pa.Table, hashing: ProjectionHash, k: int, at_home: bool
+    asked: pa.Table,
+    offered: pa.Table,
+    hashing: ProjectionHash,
+    k: int,
+    at_home: bool,
+    unpack: Unpack,
 ) -> pa.Table:
     """One task's lists. In its own cell, a query with a short list is measured against all rows."""
     offered = offered.sort_by("id")
-    points, stock = as_matrix(asked["vector"]), as_matrix(offered["vector"])
+    points, stock = unpack(asked["vector"]), unpack(offered["vector"])
     rows = hashing.closest(points, stock, k)
     if at_home:
         short = (rows < 0).any(axis=1)

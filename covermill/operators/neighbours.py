@@ -5,8 +5,9 @@
    to a bounded sample of it, until none is left.
 3. Each query is searched in its own cell. Its k-th neighbour there limits how far the true
    neighbours can be.
-4. It is then sent to just those other cells that lie within that distance, typically two or three,
-   and the lists are merged.
+4. It is then sent to just those other cells that lie within that distance, typically two or three.
+5. It takes the few candidates that it found there back to its own cell, where its list is made.
+   Whole lists, which weigh many times more than a query, are thus neither stored nor shuffled.
 
 A task never holds more than one cell and a bounded number of queries: a cell with many queries is
 searched by several tasks.
@@ -21,6 +22,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -31,10 +33,10 @@ from covermill.functions import geometry
 from covermill.functions.columns import constant
 from covermill.functions.geometry import Box, Cut
 from covermill.functions.vectors import as_lists, as_matrix
-from covermill.operators.joins import lookup
+from covermill.operators.joins import lookup, merge_lookup
 from covermill.operators.ordering import first_per_key
 from covermill.operators.reshape import literal_rows
-from covermill.workspace import materialize
+from covermill.workspace import stage
 
 CELL_SIZE = 10_000
 
@@ -46,7 +48,10 @@ _MOST_CELLS = 2**17
 _QUERIES_PER_TASK = (2_000, 50_000)
 
 LISTS = "id long, distances array<double>, neighbour_ids array<long>"
-_LISTS_AND_VISITS = f"{LISTS}, vector array<double>, radius double, elsewhere array<int>"
+_FINDS = "array<struct<distances:double,neighbour_ids:long>>"
+
+# Turns a non-empty column of vectors, in whatever form they travel, into a matrix with a row each.
+Unpack = Callable[[pa.Array | pa.ChunkedArray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -99,6 +104,7 @@ def nearest_neighbours(
     k: int = 20,
     slack: float = 0.0,
     cell_size: int = CELL_SIZE,
+    unpack: Unpack = as_matrix,
 ) -> DataFrame:
     """For each query `id`, the `distances` and `neighbour_ids` of its `k` closest candidates.
 
@@ -107,33 +113,48 @@ def nearest_neighbours(
 
     With `slack` above 0 the search is approximate: it skips places that could bring a neighbour
     closer by only a factor 1 + `slack`, so no distance exceeds the true one by more than that.
-    `other_cells` counts the cells besides its own that a query had to visit.
+    `other_cells` counts the cells besides its own `cell` that a query had to visit.
+
+    Where vectors are computed from something shorter, give that as the `vector` of both inputs,
+    and the computation as `unpack`. Only the short form is then shuffled.
     """
     if k < 1 or slack < 0 or cell_size < k:
         raise ValueError("The search needs k >= 1, slack >= 0 and cell_size >= k")
     queries, candidates = queries.select("id", "vector"), candidates.select("id", "vector")
-    eligible = materialize(first_per_key(candidates, [F.xxhash64("vector"), "vector"], "id", k))
-    placed, cells = _place_candidates(eligible, cell_size)
+    eligible = stage(first_per_key(candidates, [F.xxhash64("vector"), "vector"], "id", k))
+    placed, cells = _place_candidates(eligible, cell_size, unpack)
 
-    def search_home(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        lists, radius = _closest(asked, offered, k, slack)
-        points, home = as_matrix(asked["vector"]), asked["cell"][0].as_py()
-        elsewhere = cells.within(points, radius / (1 + slack), home)
-        travelling = pa.array(np.arange(len(asked)), mask=np.diff(elsewhere.offsets) == 0)
+    def scout(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        points, home = unpack(asked["vector"]), asked["cell"][0].as_py()
+        stock = unpack(offered.sort_by("id")["vector"]) if len(offered) else points[:0]
+        radius = geometry.closest(points, stock, k, math.inf, slack)[2]
         return (
-            lists.append_column("vector", asked["vector"].take(travelling))
+            asked.select(["id", "vector", "cell"])
             .append_column("radius", pa.array(radius))
-            .append_column("elsewhere", elsewhere)
+            .append_column("elsewhere", cells.within(points, radius / (1 + slack), home))
         )
 
     def search_away(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _closest(asked, offered, k, slack)[0]
+        return _closest(asked, offered, k, slack, unpack)
 
-    at_home = materialize(queries.withColumn("cell", _cell_of(cells.cuts)))
-    first = materialize(search_cells(at_home, placed, search_home, _LISTS_AND_VISITS))
-    visits = first.select("id", "vector", "radius", F.explode("elsewhere").alias("cell"))
-    more = search_cells(visits, placed, search_away, LISTS)
-    return merge_lists(first, more, k, "array_size(elsewhere) AS other_cells")
+    def search_home(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        lists = _closest(asked, offered, k, 0.0, unpack)
+        for name in ("more", "other_cells", "cell"):
+            lists = lists.append_column(name, asked[name])
+        return lists
+
+    at_home = stage(queries.withColumn("cell", _cell_of(cells.cuts, unpack)))
+    vector = queries.schema["vector"].dataType.simpleString()
+    routes = f"id long, vector {vector}, cell int, radius double, elsewhere array<int>"
+    scouted = stage(search_cells(at_home, placed, scout, routes))
+    visits = scouted.select("id", "vector", "radius", F.explode("elsewhere").alias("cell"))
+    returned = _with_finds(
+        scouted.withColumn("other_cells", F.array_size("elsewhere")).drop("elsewhere"),
+        search_cells(visits, placed, search_away, LISTS),
+    )
+    schema = f"{LISTS}, more {_FINDS}, other_cells int, cell int"
+    lists = search_cells(returned, placed, search_home, schema, counted=scouted)
+    return _best_of(lists, k, "other_cells", "cell")
 
 
 def neighbour_edges(lists: DataFrame, key: str) -> DataFrame:
@@ -149,32 +170,63 @@ def neighbour_edges(lists: DataFrame, key: str) -> DataFrame:
 def neighbour_averages(lists: DataFrame, candidates: DataFrame, *aggregates: Column) -> DataFrame:
     """For each query `id`, its number of `neighbours` and aggregates over their rows.
 
-    `candidates` has the `id` and whatever the aggregates read.
+    `candidates` has the unique `id` and whatever the aggregates read.
+
+    The queries of a `cell` mostly share their neighbours. If the lists have one, each such row is
+    therefore fetched once per cell, and the pairs are made and summed inside a task.
     """
-    pairs = lists.select("id", F.explode_outer("neighbour_ids").alias("neighbour_id"))
-    described = lookup(pairs, candidates, {"neighbour_id": "id"})
+    if "cell" in lists.columns:
+        described = _described_by_cell(lists, candidates)
+    else:
+        pairs = lists.select("id", F.explode_outer("neighbour_ids").alias("neighbour_id"))
+        described = lookup(pairs, candidates, {"neighbour_id": "id"})
     return described.groupBy("id").agg(F.count("neighbour_id").alias("neighbours"), *aggregates)
 
 
-def _place_candidates(candidates: DataFrame, cell_size: int) -> tuple[DataFrame, _Cells]:
+def _described_by_cell(lists: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each `id` and `neighbour_id` with that candidate's columns; one row of nulls for no list."""
+
+    def describe(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        listed = asked["neighbour_ids"].combine_chunks()
+        places = pc.index_in(listed.flatten(), offered["neighbour_id"])
+        rows = offered.drop_columns(["cell", "task"]).take(places)
+        return rows.add_column(0, "id", asked["id"].take(listed.value_parent_indices()))
+
+    # The candidates' columns travel under names that can't clash with those of the search.
+    hidden = {name: f"_column_{at}" for at, name in enumerate(candidates.columns) if name != "id"}
+    rows = candidates.withColumnsRenamed({**hidden, "id": "neighbour_id"})
+    listed = "if(array_size(neighbour_ids) > 0, neighbour_ids, array(NULL)) AS neighbour_ids"
+    lists = stage(lists.selectExpr("id", "cell", listed))
+    wanted = lists.select("cell", F.explode("neighbour_ids")).toDF("cell", "neighbour_id")
+    fetched = merge_lookup(wanted.distinct(), rows, ["neighbour_id"])
+    schema = f"id long, {fetched.drop('cell').schema.toDDL()}"
+    described = search_cells(lists, fetched, describe, schema)
+    return described.withColumnsRenamed({alias: name for name, alias in hidden.items()})
+
+
+def _place_candidates(
+    candidates: DataFrame, cell_size: int, unpack: Unpack = as_matrix
+) -> tuple[DataFrame, _Cells]:
     """Give each candidate its `cell`, and measure the cells.
 
     The first cut gives each cell its own axes. Later ones inherit them, which keeps boxes small.
     """
-    size, dimensions = candidates.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    size = candidates.count()
+    dimensions = unpack(pa.array([candidates.first()["vector"]])).shape[1] if size else 0
     cell_size = max(cell_size, 2 * size // _MOST_CELLS)
-    cuts, axes, uncut = 0, [np.eye(dimensions or 0)], {0: size}
+    cuts, axes, uncut = 0, [np.eye(dimensions)], {0: size}
     placed, boxes = candidates.withColumn("cell", F.lit(0)), {}
     while uncut:
         grafts, divided = {}, set()
-        for cell, planes, regions, own_axes in _cut_cells(placed, uncut, cell_size, not boxes):
+        fitted = _cut_cells(placed, uncut, cell_size, not boxes, unpack)
+        for cell, planes, regions, own_axes in fitted:
             numbers = [cell, *range(len(axes), len(axes) + regions - 1)]
             axes = own_axes or axes + [axes[cell]] * (regions - 1)
             grafts[cell] = geometry.replace_regions(planes, dict(enumerate(numbers)))
             divided.update(numbers if regions > 1 else ())
         cuts = geometry.replace_regions(cuts, grafts)
-        placed, uncut = materialize(candidates.withColumn("cell", _cell_of(cuts))), {}
-        for cell, count, low, high in _measure_cells(placed, axes).collect():
+        placed, uncut = stage(candidates.withColumn("cell", _cell_of(cuts, unpack))), {}
+        for cell, count, low, high in _measure_cells(placed, axes, unpack).collect():
             boxes[cell] = Box(axes[cell], np.array(low), np.array(high))
             if count > 2 * cell_size and cell in divided:
                 uncut[cell] = count
@@ -182,7 +234,7 @@ def _place_candidates(candidates: DataFrame, cell_size: int) -> tuple[DataFrame,
 
 
 def _cut_cells(
-    placed: DataFrame, sizes: dict[int, int], cell_size: int, with_axes: bool
+    placed: DataFrame, sizes: dict[int, int], cell_size: int, with_axes: bool, unpack: Unpack
 ) -> list[tuple]:
     """Each cell, planes that cut it to size, the number of regions and perhaps their axes."""
     strides = literal_rows(
@@ -193,7 +245,7 @@ def _cut_cells(
     fewest = min(_SAMPLE_PER_CELL, cell_size)
 
     def cut(drawn: pa.Table) -> pa.Table:
-        sample, stride = as_matrix(drawn.sort_by("id")["vector"]), drawn["stride"][0].as_py()
+        sample, stride = unpack(drawn.sort_by("id")["vector"]), drawn["stride"][0].as_py()
         planes, regions = geometry.cut_regions(sample, max(fewest, cell_size // stride))
         axes = [Box.around(sample[rows]).axes for rows in regions] if with_axes else None
         fitted = planes, len(regions), axes
@@ -204,22 +256,22 @@ def _cut_cells(
     return [(cell, *cloudpickle.loads(fitted)) for cell, fitted in sorted(found)]
 
 
-def _cell_of(cuts: Cut | int) -> Column:
+def _cell_of(cuts: Cut | int, unpack: Unpack) -> Column:
     @F.arrow_udf("int")
     def locate(vectors):
-        return pa.array(geometry.region_of(cuts, as_matrix(vectors)))
+        return pa.array(geometry.region_of(cuts, unpack(vectors)))
 
     return locate("vector")
 
 
-def _measure_cells(placed: DataFrame, axes: list[np.ndarray]) -> DataFrame:
+def _measure_cells(placed: DataFrame, axes: list[np.ndarray], unpack: Unpack) -> DataFrame:
     """One row per cell: its size, and the extent of all its points along its axes."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             ordered = batch.sort_by("cell")
             present, starts = np.unique(ordered["cell"].to_numpy(), return_index=True)
-            groups = zip(present, np.split(as_matrix(ordered["vector"]), starts[1:]), strict=True)
+            groups = zip(present, np.split(unpack(ordered["vector"]), starts[1:]), strict=True)
             turned = [points @ axes[cell] for cell, points in groups]
             yield pa.record_batch(
                 {
@@ -247,12 +299,14 @@ def search_cells(
     placed: DataFrame,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Bring each visit together with the candidates of its `cell`, in tasks of bounded size.
 
     A cell's visits are dealt among as many tasks as they need, and each gets a copy of the cell.
+    If the visits are costly to compute, give cheaper rows with the same cells to be `counted`.
     """
-    load = dict(visits.groupBy("cell").count().collect())
+    load = dict((visits if counted is None else counted).groupBy("cell").count().collect())
     counts = np.array([load.get(cell, 0) for cell in range(max(load, default=0) + 1)])
     even_share = counts.sum() / visits.sparkSession.sparkContext.defaultParallelism
     tasks = Numbering(np.ceil(counts / math.ceil(np.clip(even_share, *_QUERIES_PER_TASK))))
@@ -270,28 +324,36 @@ def search_cells(
 
 
 def _closest(
-    asked: pa.Table, offered: pa.Table, k: int, slack: float
-) -> tuple[pa.Table, np.ndarray]:
-    """One task's lists, within each query's `radius` if it has one, and the radius left to beat."""
+    asked: pa.Table, offered: pa.Table, k: int, slack: float, unpack: Unpack
+) -> pa.Table:
+    """One task's lists, within each query's `radius`."""
     offered = offered.sort_by("id")
-    points = as_matrix(asked["vector"])
-    stock = as_matrix(offered["vector"]) if len(offered) else points[:0]
-    limit = asked["radius"].to_numpy() if "radius" in asked.column_names else math.inf
-    distances, rows, radius = geometry.closest(points, stock, k, limit, slack)
+    points = unpack(asked["vector"])
+    stock = unpack(offered["vector"]) if len(offered) else points[:0]
+    distances, rows, _ = geometry.closest(points, stock, k, asked["radius"].to_numpy(), slack)
     filled = np.isfinite(distances)
     lists = {
         "id": asked["id"],
         "distances": as_lists(distances[filled], filled.sum(axis=1)),
         "neighbour_ids": as_lists(offered["id"].to_numpy()[rows[filled]], filled.sum(axis=1)),
     }
-    return pa.table(lists), radius
+    return pa.table(lists)
 
 
 def merge_lists(first: DataFrame, more: DataFrame, k: int, *carried: str) -> DataFrame:
     """Improve each first list with what other cells found, at most `k` entries from each."""
+    return _best_of(_with_finds(first, more), k, *carried)
+
+
+def _with_finds(queries: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the entries of all of a query's `lists` as `more`, which is null without any."""
+    entries = F.flatten(F.collect_list(F.arrays_zip("distances", "neighbour_ids")))
+    found = lists.where("array_size(distances) > 0").groupBy("id")
+    return queries.join(found.agg(entries.cast(_FINDS).alias("more")).hint("merge"), "id", "left")
+
+
+def _best_of(joined: DataFrame, k: int, *carried: str) -> DataFrame:
     entries = F.arrays_zip("distances", "neighbour_ids")
-    found = more.where("array_size(distances) > 0").groupBy("id")
-    joined = first.join(found.agg(F.flatten(F.collect_list(entries)).alias("more")), "id", "left")
     best = F.slice(F.sort_array(F.concat("more", entries)), 1, k)
     return joined.withColumn("best", F.when(F.isnotnull("more"), best)).selectExpr(
         "id",

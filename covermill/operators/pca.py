@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.errors import SchemaError
+from covermill.functions.columns import constant
 from covermill.functions.vectors import as_lists
 from covermill.operators.reshape import literal_rows
 from covermill.workspace import stage
@@ -34,6 +35,7 @@ DENSE_COLUMNS = 1000
 MAX_COLUMNS = 100_000
 
 _NO_VARIANCE = 1e-9
+_ROWS_IN_CACHE = 4096
 _STORED_COLUMNS = """
     place int, feature string, level string, minimum double, mean double, deviation double,
     loadings array<double>, variances array<double>
@@ -70,16 +72,41 @@ class Encoding:
         numbers = (F.try_subtract(name, F.lit(low)) for name, low in self.minimums.items())
         return [F.lit(1.0), *numbers, *(F.col(name).cast("string") for name in self.levels)]
 
+    def packed(self) -> Column:
+        """A row as one short text: 1, its numbers, and each category's place among the levels."""
+        places = (
+            F.array_position(constant(list(levels), "array<string>"), F.col(name).cast("string"))
+            for name, levels in self.levels.items()
+        )
+        return F.concat_ws(
+            ",",
+            F.lit("1"),
+            *(F.coalesce(F.col(name).cast("string"), F.lit("nan")) for name in self.minimums),
+            *(F.coalesce(place - 1, F.lit(-1)) for place in places),
+        )
+
+    def unpacked(self, texts: pa.Array | pa.ChunkedArray) -> list[pa.Array]:
+        """What `entries` takes, from `packed` rows."""
+        fields = pc.list_flatten(pc.split_pattern(texts, ",")).cast(pa.float64()).to_numpy()
+        numbers, places = np.split(fields.reshape(len(texts), -1).T, [1 + len(self.minimums)])
+        shifted = numbers - np.array([0.0, *self.minimums.values()])[:, None]
+        return [*map(pa.array, shifted), *map(pa.array, places.astype(np.int32))]
+
     def entries(self, inputs: Sequence[pa.Array]) -> Entries:
-        """A batch in raw columns. A null or unknown category has the value 0."""
-        constant, *numbers = (
+        """A batch in raw columns. A null or unknown category has the value 0.
+
+        A category is its text, or else its place among the levels with -1 for none.
+        """
+        ones, *numbers = (
             column.to_numpy(zero_copy_only=False) for column in inputs[: 1 + len(self.minimums)]
         )
         present = [1.0 - np.isnan(number) for number in numbers]
-        entries: Entries = list(enumerate([constant, *present, *map(np.nan_to_num, numbers)]))
+        entries: Entries = list(enumerate([ones, *present, *map(np.nan_to_num, numbers)]))
         first = len(entries)
         for codes, levels in zip(inputs[1 + len(numbers) :], self.levels.values(), strict=True):
-            places = pc.index_in(codes, pa.array(levels, codes.type)).fill_null(-1).to_numpy()
+            if not pa.types.is_integer(codes.type):
+                codes = pc.index_in(codes, pa.array(levels, codes.type)).fill_null(-1)
+            places = codes.to_numpy()
             entries.append((first + np.maximum(places, 0), 1.0 * (places >= 0)))
             first += len(levels)
         return entries
@@ -126,6 +153,15 @@ class PrincipalAxes:
         """The scores as combinations of the raw columns."""
         return self.scaling.raw_weights(self.loadings)
 
+    def scores_of_packed(self, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The scores that `pca_scores` gives, one row each, for the encoding's `packed` rows."""
+        scores, weights = np.empty((len(texts), len(self.variances))), self.raw_weights
+        for start in range(0, len(texts), _ROWS_IN_CACHE):
+            rows = slice(start, start + _ROWS_IN_CACHE)
+            entries = self.encoding.entries(self.encoding.unpacked(texts[rows]))
+            scores[rows] = _combine(entries, weights).T
+        return scores
+
     def with_variance(self) -> PrincipalAxes:
         """Without the axes along which the fitted rows don't vary, whose direction is arbitrary."""
         kept = self.variances > _NO_VARIANCE

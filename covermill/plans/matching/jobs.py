@@ -4,23 +4,25 @@ Our own quotes come without competitors' prices. Requests on the comparison site
 quote borrows the market figures of the requests that describe the most similar risks.
 
 People ask again and again with the same answers. The search and the averages therefore run once
-per distinct `profile` of features, and a single join hands the outcome to the quotes.
+per distinct `profile` of features, and a single join hands the outcome to the quotes. A profile is
+a fraction of the size of its scores, so it is what travels, and tasks score it where they need to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.numbers import ratio
+from covermill.functions.vectors import as_matrix
 from covermill.operators import features
 from covermill.operators.hashed_neighbours import RECALL, hashed_neighbours
-from covermill.operators.joins import lookup
+from covermill.operators.joins import merge_lookup
 from covermill.operators.market import REQUEST
 from covermill.operators.modelling import modelling_columns
-from covermill.operators.neighbours import CELL_SIZE, nearest_neighbours, neighbour_averages
+from covermill.operators.neighbours import CELL_SIZE, Unpack, nearest_neighbours, neighbour_averages
 from covermill.operators.pca import PrincipalAxes, fit_axes, pca_scores
 from covermill.operators.periods import Calendar
 from covermill.operators.positioning import POSITION_FLAGS
@@ -46,8 +48,6 @@ class RiskSpace:
     of rows. Joins on anything derived from them therefore ask for a merge join.
     """
 
-    _PROFILE = (*features.NUMERIC_FEATURES, *features.CODED_FEATURES)
-
     def __init__(
         self,
         spark: SparkSession,
@@ -71,24 +71,24 @@ class RiskSpace:
 
     def quotes(self) -> DataFrame:
         """Every `job_number` with its `quote_day` and its features as one `profile`."""
-        profile = F.struct(*self._PROFILE)
         return self.risks.where("origin = 'quote'").select(
-            F.col("row_id").alias("job_number"), "quote_day", profile.alias("profile")
+            F.col("row_id").alias("job_number"), "quote_day", self._profile().alias("profile")
         )
 
     def similar_requests(self, neighbours: int = NEIGHBOURS, slack: float = 0.0) -> DataFrame:
         """Each of the `quotes` with the lists that `nearest_neighbours` finds among requests."""
         profiles, lists = self._search(neighbours, slack)
-        return self._for_each_quote(profiles, lists)
+        return self._for_each_quote(profiles, lists.drop("cell"))
 
     def hashed_requests(self, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
         """Every `job_number` with the lists that `hashed_neighbours` finds among requests.
 
         That search costs less than merging equal profiles and joining their lists back would.
         """
-        quotes = self._scored(self.risks.where("origin = 'quote'"))
-        queries = quotes.selectExpr("row_id AS id", "scores AS vector")
-        lists = hashed_neighbours(queries, self._candidates(), neighbours, recall)
+        queries = self.quotes().selectExpr("job_number AS id", "profile AS vector")
+        lists = hashed_neighbours(
+            queries, self._candidates(), neighbours, recall, unpack=self._unpack()
+        )
         return lists.withColumnRenamed("id", "job_number")
 
     def market_indicators(
@@ -127,29 +127,34 @@ class RiskSpace:
     def _scored(self, risks: DataFrame) -> DataFrame:
         return pca_scores(risks, self.axes)
 
+    def _profile(self) -> Column:
+        return self.axes.encoding.packed()
+
+    def _unpack(self) -> Unpack:
+        return self.axes.scores_of_packed
+
     def _candidates(self) -> DataFrame:
-        return self.request_scores().withColumnsRenamed({REQUEST: "id", "scores": "vector"})
+        requests = self.risks.where("origin = 'market'")
+        return requests.select(F.col("row_id").alias("id"), self._profile().alias("vector"))
 
     def _search(
         self, neighbours: int, slack: float, recall: float | None = None
     ) -> tuple[DataFrame, DataFrame]:
         profiles = stage(self.quotes().groupBy("profile").agg(F.min("job_number").alias("id")))
-        scored = self._scored(profiles.select("id", "profile.*"))
-        sides = scored.withColumnRenamed("scores", "vector"), self._candidates()
+        sides = profiles.withColumnRenamed("profile", "vector"), self._candidates()
         if recall is not None:
-            return profiles, hashed_neighbours(*sides, neighbours, recall)
-        return profiles, nearest_neighbours(*sides, neighbours, slack, self.cell_size)
+            return profiles, hashed_neighbours(*sides, neighbours, recall, unpack=self._unpack())
+        lists = nearest_neighbours(*sides, neighbours, slack, self.cell_size, self._unpack())
+        return profiles, lists
 
     def _for_each_quote(self, profiles: DataFrame, found: DataFrame) -> DataFrame:
-        per_profile = profiles.hint("merge").join(found, "id").drop("id")
-        return lookup(self.quotes().hint("merge"), per_profile, ["profile"]).drop("profile")
+        numbered = merge_lookup(self.quotes(), profiles, ["profile"]).drop("profile")
+        return merge_lookup(numbered, found, ["id"]).drop("id")
 
 
 class StoredRiskSpace(RiskSpace):
     """The rows that `score_risks` published in a folder, with their stored axes and scores."""
 
-    _PROFILE = ("scores", "score_norm")
-
     def __init__(
         self, spark: SparkSession, folder: str, month: str | None = None, cell_size: int = CELL_SIZE
     ) -> None:
@@ -162,6 +167,12 @@ class StoredRiskSpace(RiskSpace):
     def _scored(self, risks: DataFrame) -> DataFrame:
         return risks
 
+    def _profile(self) -> Column:
+        return F.col("scores")
+
+    def _unpack(self) -> Unpack:
+        return as_matrix
+
 
 def fit_risk_axes(
     spark: SparkSession, data_dir: str, output: str, base_month: str, axes: int = AXES

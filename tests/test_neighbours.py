@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from covermill.functions import geometry
 from covermill.operators import neighbours
 from covermill.operators.reshape import literal_rows
-from tests.support import closest_pairs
+from tests.support import assert_same, closest_pairs, settings, shuffles
 
 
 def cloud(seed, size, dimensions=6):
@@ -79,3 +80,15 @@ def test_the_search_inside_a_task_is_exact(dimensions, offset):
     exact = np.array(list(closest_pairs(queries, stock, np.arange(len(stock)), 20)))
     assert (distances == exact[..., 0]).all()
     assert (rows == exact[..., 1]).all()
+
+
+def test_averages_are_taken_without_shuffling_a_row_per_neighbour(spark):
+    points = spark.range(1000).selectExpr("id", "array(double(id)) AS vector")
+    figures = spark.range(990).selectExpr("id", "2 * id AS cell")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as moved:
+        lists = neighbours.nearest_neighbours(points, points, k=11, cell_size=300)
+        means = neighbours.neighbour_averages(lists, figures, F.avg("cell")).toArrow()
+    starts = np.clip(np.arange(1000) - 5, 0, 989)
+    expected = [(n, 11, float(start + min(start + 10, 989))) for n, start in enumerate(starts)]
+    assert_same(means, expected)
+    assert max(rows for _, rows in moved) < 2000
