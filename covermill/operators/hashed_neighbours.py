@@ -6,7 +6,8 @@
    and there is measured only against the buckets that it probes.
 3. A list that comes out short is filled by an exact search, so every query is served.
 
-A crowded shard is dealt into several cells, and a busy cell is searched by several tasks.
+A crowded shard is dealt into several cells, and a busy cell is searched by several tasks. Only the
+lists of queries that visit several cells are shuffled, to be merged.
 """
 
 from __future__ import annotations
@@ -105,9 +106,14 @@ def hashed_neighbours(
         in_cell = partial(_search, hashing=hashing, k=k, at_home=at_home, unpack=unpack)
         return search_cells(asked.select("id", "vector", "cell"), placed, in_cell, LISTS)
 
-    lists = search(served.withColumnRenamed("home", "cell"), at_home=True)
+    homes = served.withColumnRenamed("home", "cell")
     if cells.starts[-1] > 1:
-        lists = merge_lists(lists, search(visits, at_home=False), k)
+        is_dealt = F.col("shard").isin(np.flatnonzero(cells.sizes > 1).tolist())
+        travels = is_dealt | (F.array_size("shards") > 1)
+        first, more = search(homes.where(travels), at_home=True), search(visits, at_home=False)
+        lists = search(homes.where(~travels), at_home=True).union(merge_lists(first, more, k))
+    else:
+        lists = search(homes, at_home=True)
     if sizes.min() < k and not routed.where(is_stranded).isEmpty():
         exact = nearest_neighbours(routed.where(is_stranded), eligible, k, unpack=unpack)
         lists = lists.union(exact.select(lists.columns))

@@ -10,7 +10,7 @@ from covermill.operators import hashed_neighbours as hashed
 from covermill.operators.hashed_neighbours import hashed_neighbours
 from covermill.operators.reshape import literal_rows
 from covermill.plans.matching import jobs, queries
-from tests.support import closest_pairs, data_folder, rows_of
+from tests.support import closest_pairs, data_folder, rows_of, shuffles
 
 
 def clusters(seed, size):
@@ -97,3 +97,13 @@ def test_nine_in_ten_market_neighbours_are_hits(spark):
         found[quote].append((distance, places[request]))
     points, stock = (np.array(list(side.values())) for side in (quotes, requests))
     assert checked_hits(list(found.values()), points, stock, 20) >= 0.9
+
+
+def test_only_the_lists_of_queries_near_a_plane_are_shuffled(spark, monkeypatch):
+    halves = ProjectionHash(np.ones((1, 1)), np.array([199.5]), 5.0)
+    monkeypatch.setattr(hashed.ProjectionHash, "tune", lambda *_: halves)
+    line = np.arange(400.0)[:, None]
+    with shuffles(spark) as moved:
+        found = search(spark, line, line, 4, shard_rows=200)
+    assert checked_hits(found, line, line, 4) == 1
+    assert max(rows for step, rows in moved if "hashpartitioning(id#" in step) == 10
