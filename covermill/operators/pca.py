@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from covermill.errors import SchemaError
 from covermill.functions.columns import constant
-from covermill.functions.vectors import as_lists
+from covermill.functions.vectors import as_lists, as_matrix
 from covermill.operators.reshape import literal_rows
 from covermill.workspace import stage
 
@@ -36,6 +37,9 @@ MAX_COLUMNS = 100_000
 
 _NO_VARIANCE = 1e-9
 _ROWS_IN_CACHE = 4096
+# Up to so many 0/1 columns cost less in a matrix product than their feature does entry by entry.
+_FEW_LEVELS = 32
+_SLAB_CELLS = 1024
 _STORED_COLUMNS = """
     place int, feature string, level string, minimum double, mean double, deviation double,
     loadings array<double>, variances array<double>
@@ -221,7 +225,8 @@ def fit_axes(
     if encoding.width <= dense_columns:
         scaling, variances, axes = _fit_dense(inputs, encoding, k)
     else:
-        scaling, variances, axes = _fit_sparse(stage(inputs), encoding, k, tolerance, max_passes)
+        numbered = stage(_with_places(inputs, encoding))
+        scaling, variances, axes = _fit_sparse(numbered, encoding, k, tolerance, max_passes)
     axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), range(axes.shape[1])])
     return PrincipalAxes(scaling, axes, np.maximum(variances, 0.0))
 
@@ -314,10 +319,7 @@ def _fit_sparse(
 
     def correlated(directions: np.ndarray) -> np.ndarray:
         weights = scaling.raw_weights(directions)
-
-        def products(entries: Entries) -> np.ndarray:
-            return scattered(entries, _combine(entries, weights))
-
+        products = partial(_products, encoding=encoding, weights=weights)
         summed = _summed(inputs, encoding, products, weights.shape[1])
         return scaling.standardized(summed) / (sums[0] - 1)
 
@@ -341,6 +343,53 @@ def _fit_sparse(
     return scaling, variances[:k], axes[:, :k]
 
 
+def _with_places(inputs: DataFrame, encoding: Encoding) -> DataFrame:
+    """The inputs with each category as its place among the levels, so that no pass looks it up."""
+    first = 1 + len(encoding.minimums)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [pa.array(levels, pa.string()) for levels in encoding.levels.values()]
+        for batch in batches:
+            places = (at.fill_null(-1) for at in map(pc.index_in, batch.columns[first:], known))
+            yield pa.record_batch([*batch.columns[:first], *places], batch.schema.names)
+
+    kinds = ("double" if at < first else "int" for at in range(len(inputs.columns)))
+    return inputs.mapInArrow(number, ", ".join(map("`{}` {}".format, inputs.columns, kinds)))
+
+
+def _products(entries: Entries, encoding: Encoding, weights: np.ndarray) -> np.ndarray:
+    """The cross-products of a batch's raw columns, times the weights.
+
+    Numbers and categories with few levels go through matrix products. Only a category with many
+    is gathered and scattered row by row, and then just within its own columns.
+    """
+    first = 1 + 2 * len(encoding.minimums)
+    dense, dense_columns, wide = [values for _, values in entries[:first]], [*range(first)], []
+    for (columns, values), levels in zip(entries[first:], encoding.levels.values(), strict=True):
+        own = np.arange(first, first + len(levels))
+        if len(levels) <= _FEW_LEVELS:
+            dense.extend((columns == own[:, None]) * values)
+            dense_columns.extend(own)
+        else:
+            wide.append((first, len(levels), columns, np.flatnonzero(values == 0)))
+        first += len(levels)
+
+    raw = np.stack(dense)
+    scores = raw.T @ weights[dense_columns]
+    for _, _, columns, missing in wide:
+        gathered = weights.take(columns, axis=0)
+        gathered[missing] = 0
+        scores += gathered
+    sums, by_axis = np.zeros(weights.shape[::-1]), scores.T.copy()
+    sums[:, dense_columns] = (raw @ scores).T
+    for start, size, columns, missing in wide:
+        places = columns.astype(np.intp) - start
+        places[missing] = size
+        for axis, factors in enumerate(by_axis):
+            sums[axis, start : start + size] = np.bincount(places, factors, size)[:size]
+    return sums.T
+
+
 def _orthonormal(directions: np.ndarray) -> np.ndarray:
     """A basis of what the columns span, leaving out mere rounding noise."""
     basis, sizes, _ = np.linalg.svd(directions, full_matrices=False)
@@ -351,18 +400,22 @@ def _varying_columns(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], max_columns: int
 ) -> Encoding:
     """Find the numbers that vary and the categories that some rows have and others don't."""
-    no_level, no_range = F.expr("string(NULL)"), [F.expr("double(NULL)")] * 2
-    entries = [
-        *((F.lit(name), no_level, F.min(name), F.max(name)) for name in numeric),
-        *((F.lit(name), name, *no_range) for name in categorical),
-    ]
     record = "struct<name:string,level:string,low:double,high:double>"
+
+    def listed(entries: Iterator[tuple]) -> Column:
+        records = (F.struct(*map(F.lit, entry)).cast(record) for entry in entries)
+        return F.array(*records).cast(f"array<{record}>")
+
+    # Feature by feature, as rows are nearly all different in a combination of detailed codes.
+    ranges = listed((name, None, F.min(name), F.max(name)) for name in numeric)
+    categories = listed((name, F.col(name), None, None) for name in categorical)
     found = (
-        rows.groupBy(*categorical)
-        .agg(F.array(*(F.struct(*entry).cast(record) for entry in entries)).alias("entries"))
+        rows.agg(ranges.alias("entries"))
         .select(F.inline("entries"))
-        .groupBy("name", "level")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .unionByName(
+            rows.select(F.inline(categories)).select("name", "level").distinct(),
+            allowMissingColumns=True,
+        )
         .orderBy("name", "level")
         .take(max_columns + 1)
     )
@@ -385,7 +438,8 @@ def _summed(
 ) -> np.ndarray:
     """A matrix with a row per raw column, summed over all batches.
 
-    Each task sums its own. Spark adds the tasks' sums as decimals, so their order is moot.
+    Each task sums its own, and hands that on in slabs of cells. The tasks' sums are added as whole
+    numbers and billionths, so their order is moot.
     """
     shape = encoding.raw_width, columns
 
@@ -393,15 +447,16 @@ def _summed(
         sums = np.zeros(shape)
         for batch in batches:
             sums += measure(encoding.entries(batch.columns))
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "part": sums.ravel()[cells]})
-
-    cells = (
-        inputs.mapInArrow(sum_task, "cell long, part double")
-        .groupBy("cell")
-        .agg(F.expr("double(sum(cast(part AS decimal(38, 9)))) AS total"))
-        .toArrow()
-    )
-    sums = np.zeros(shape)
-    sums.ravel()[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    return sums
+        slabs = np.arange(0, sums.size, _SLAB_CELLS)
+        cells = as_lists(sums.ravel(), np.diff(slabs, append=sums.size))
+        yield pa.record_batch({"slab": slabs, "cells": cells})
+
+    def sum_slab(parts: pa.Table) -> pa.Table:
+        fractions, wholes = np.modf(as_matrix(parts["cells"]))
+        billionths = np.rint(fractions * 1e9).sum(axis=0).astype(np.longdouble)
+        cells = wholes.sum(axis=0, dtype=np.longdouble) + billionths / 1e9
+        return pa.table({"slab": parts["slab"][:1], "cells": [cells.astype(float)]})
+
+    schema = "slab long, cells array<double>"
+    slabs = inputs.mapInArrow(sum_task, schema).groupBy("slab").applyInArrow(sum_slab, schema)
+    return pc.list_flatten(slabs.toArrow().sort_by("slab")["cells"]).to_numpy().reshape(shape)

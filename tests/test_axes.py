@@ -9,7 +9,7 @@ import pytest
 from covermill.operators import features, pca
 from covermill.plans.matching import jobs, queries
 from covermill.sources.stored import StoredTable
-from tests.support import assert_same, data_folder, rows_of, write_tables
+from tests.support import assert_same, data_folder, rows_of, shuffles, write_tables
 
 
 def standardized(rows, fitted, numeric, categorical):
@@ -87,3 +87,14 @@ def test_without_any_axis_the_scores_are_null(spark, tmp_path):
     scored = queries.stored_axes_scoring(spark, write_tables(tmp_path, submissions=quotes))
     expected = [(1, "2023-01", True, None, None), (2, None, False, None, None)]
     assert_same(scored.drop("origin"), expected)
+
+
+def test_a_wide_fit_shuffles_neither_its_rows_nor_a_row_per_sum(spark):
+    code = "string(nullif(id % 3 + 3 * pmod(xxhash64({0}, id), 40), 0)) AS c{0}"
+    codes = map(code.format, range(3))
+    rows = spark.range(9000, numPartitions=2).selectExpr("id % 7 AS age", *codes)
+    fit = rows, ["age"], rows.columns[1:], 2
+    with shuffles(spark) as moved:
+        sparse = pca.fit_axes(*fit, dense_columns=0, tolerance=1e-6)
+    assert max(count for _, count in moved) <= 2 * 360
+    assert sparse.variances == pytest.approx(pca.fit_axes(*fit).variances, abs=1e-9)
