@@ -16,6 +16,9 @@ DECIMALS = 6
 _ROUNDING = 10.0**-DECIMALS
 
 _REGION_SIZE = 1024
+# So many points against one region stay in the processor's cache.
+_BLOCK_SIZE = 256
+_GROUPS = 64
 _CUT_SAMPLE = 1000
 _SMALLEST_SIDE = 0.05
 
@@ -52,6 +55,23 @@ class Cut:
     above: Cut | int
 
 
+@dataclass(frozen=True)
+class _Screen:
+    """A region's points within one `unit` of their `origin`, as weights of squared distances."""
+
+    origin: np.ndarray
+    unit: float
+    weights: np.ndarray
+
+    @staticmethod
+    def of(points: np.ndarray) -> _Screen:
+        origin = points.mean(axis=0)
+        unit = max(np.linalg.norm(points - origin, axis=1).max(), _ROUNDING)
+        near = (points - origin) / unit
+        weights = np.column_stack([-2 * near, np.einsum("ij,ij->i", near, near)])
+        return _Screen(origin, unit, weights.astype(np.float32))
+
+
 def cut_regions(points: np.ndarray, size: int) -> tuple[Cut | int, list[np.ndarray]]:
     """Cut the points into regions of at most `size`, and list the rows in each region."""
     regions: list[np.ndarray] = []
@@ -122,9 +142,11 @@ def closest(
 
     def visit(region: int, rows: np.ndarray) -> None:
         rows = rows[boxes[region].distance(points[rows]) <= reach[rows]]
-        for start in range(0, len(rows), _REGION_SIZE):
-            block = rows[start : start + _REGION_SIZE]
-            hit, entries = _within(points[block], stock, regions[region], radius[block], k)
+        for start in range(0, len(rows), _BLOCK_SIZE):
+            block = rows[start : start + _BLOCK_SIZE]
+            hit, entries = _within(
+                points[block], stock, regions[region], screens[region], radius[block], k
+            )
             block = block[hit]
             best[block] = np.sort(np.hstack([best[block], entries]), axis=1, kind="stable")[:, :k]
             radius[block] = np.minimum(radius[block], best[block, -1].real + _ROUNDING)
@@ -133,6 +155,7 @@ def closest(
     if len(stock):
         cuts, regions = cut_regions(stock, max(_REGION_SIZE, k))
         boxes = [Box.around(stock[rows]) for rows in regions]
+        screens = [_Screen.of(stock[rows]) for rows in regions]
         homes = region_of(cuts, points)
         for region in np.unique(homes):
             visit(region, np.flatnonzero(homes == region))
@@ -142,32 +165,53 @@ def closest(
 
 
 def _within(
-    points: np.ndarray, stock: np.ndarray, rows: np.ndarray, radius: np.ndarray, k: int
+    points: np.ndarray,
+    stock: np.ndarray,
+    rows: np.ndarray,
+    screen: _Screen,
+    radius: np.ndarray,
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The points with any of the stock's `rows` in their radius, and those entries, padded.
 
-    A matrix product screens the pairs. It loses precision on close ones, so it is given a margin,
-    and the few pairs that pass are measured directly.
+    A matrix product in single precision screens the pairs. It is given a margin for the most that
+    it can be off by, and the few pairs that pass are measured directly, in double precision.
     """
-    origin = stock[rows[0]]
-    near, offered = points - origin, stock[rows] - origin
-    own, theirs = np.einsum("ij,ij->i", near, near), np.einsum("ij,ij->i", offered, offered)
-    partial = near @ (-2 * offered.T)
-    partial += theirs
-    margin = 1e-12 * (own + theirs.max())
-    passed = partial <= (radius**2 + margin - own)[:, None]
-
-    crowded = np.flatnonzero(np.count_nonzero(passed, axis=1) > 2 * k)
+    near = (points - screen.origin) / screen.unit
+    own = np.einsum("ij,ij->i", near, near)
+    # With each row at most 1 long, no product can overflow and all share one bound on the error.
+    length = np.sqrt(own + 1)
+    rough = (np.column_stack([near, np.ones(len(near))]) / length[:, None]).astype(np.float32)
+    partial = screen.weights @ rough.T
+    margin = 3 * (near.shape[1] + 5) * 2.0**-24 + 1e-12 * length
+
+    def bound(within: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+        exact = ((within / screen.unit) ** 2 - own[at]) / length[at] + margin[at]
+        return exact.clip(-4, 4).astype(np.float32)
+
+    # The k-th lowest of a few groups' minimums is hardly above the k-th lowest of all the rows.
+    groups = min(max(_GROUPS, 3 * k), len(rows))
+    whole = len(rows) - len(rows) % groups
+    lowest = partial[:whole].reshape(-1, groups, len(points)).min(axis=0)
+    np.minimum(lowest[: len(rows) - whole], partial[whole:], out=lowest[: len(rows) - whole])
+    limit = bound(radius, slice(None))
+    counts = (lowest <= limit).sum(axis=0, dtype=np.int32)
+    crowded = np.flatnonzero(counts > k)
     if len(crowded):
-        screened, own, margin = partial[crowded], own[crowded], margin[crowded]
-        kth = np.sqrt(np.partition(screened, k - 1, axis=1)[:, k - 1] + own + margin) + _ROUNDING
-        passed[crowded] = screened <= (kth**2 + margin - own)[:, None]
-
-    point, column = np.divmod(np.flatnonzero(passed), len(rows))
-    apart = points[point] - stock[rows[column]]
+        kth = np.partition(lowest.T[crowded], k - 1, axis=1)[:, k - 1] + margin[crowded]
+        kth = np.sqrt(kth * length[crowded] + own[crowded]) * screen.unit + _ROUNDING
+        limit[crowded] = np.minimum(limit[crowded], bound(kth, crowded))
+
+    column, point = np.divmod(np.flatnonzero(partial <= limit), len(points))
+    order = point.astype(np.int16).argsort(kind="stable")
+    point, column = point[order], column[order]
+    apart = points.take(point, axis=0)
+    apart -= stock.take(rows[column], axis=0)
     distances = np.sqrt(np.einsum("ij,ij->i", apart, apart)).round(DECIMALS)
-    hit, first, line = np.unique(point, return_index=True, return_inverse=True)
-    slot = np.arange(len(point)) - first[line]
+    found = np.bincount(point)
+    hit = np.flatnonzero(found)
+    line = np.arange(len(hit)).repeat(found[hit])
+    slot = np.arange(len(point)) - (found.cumsum() - found)[point]
     entries = np.full((len(hit), slot.max(initial=0) + 1), complex(np.inf, 0))
     entries[line, slot] = distances + 1j * rows[column]
     return hit, entries

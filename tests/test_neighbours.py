@@ -92,3 +92,18 @@ def test_averages_are_taken_without_shuffling_a_row_per_neighbour(spark):
     expected = [(n, 11, float(start + min(start + 10, 989))) for n, start in enumerate(starts)]
     assert_same(means, expected)
     assert max(rows for _, rows in moved) < 2000
+
+
+@pytest.mark.parametrize("scale", [1e-4, 1, 1e5])
+def test_the_screen_ranks_no_whole_region_and_loses_no_neighbour(monkeypatch, scale):
+    dice, widths, partition = np.random.default_rng(8), [], np.partition
+    queries, stock = scale * dice.normal(size=(300, 20)), scale * dice.normal(size=(5000, 20))
+    exact = np.array(list(closest_pairs(queries, stock, np.arange(len(stock)), 20)))
+
+    def ranked(values, kth, axis):
+        widths.append(values.shape[axis])
+        return partition(values, kth, axis)
+
+    monkeypatch.setattr(np, "partition", ranked)
+    assert (geometry.closest(queries, stock, 20, np.inf, 0.0)[1] == exact[..., 1]).all()
+    assert max(widths) <= 64
