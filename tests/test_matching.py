@@ -23,6 +23,8 @@ from tests.support import (
     published,
     run_sql,
     run_together,
+    settings,
+    shuffles,
     write_tables,
 )
 
@@ -227,3 +229,9 @@ def test_constant_and_empty_columns_are_dropped(spark):
 def test_an_id_is_refused_as_a_category(spark):
     with pytest.raises(SchemaError, match="merge rare categories"):
         pca.fit_axes(spark.range(pca.MAX_COLUMNS + 1), [], ["id"])
+
+
+def test_the_weekly_funnel_shuffles_no_row_per_neighbour(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as moved:
+        weeks = queries.weekly_market_funnel(spark, data_folder("sf0.01")).collect()
+    assert max(rows for _, rows in moved) < 4 * sum(week["quotes"] for week in weeks)
