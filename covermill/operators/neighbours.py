@@ -6,17 +6,18 @@
 3. Each query is searched in its own cell. Its k-th neighbour there limits how far the true
    neighbours can be.
 4. It is then sent to just those other cells that lie within that distance, typically two or three.
-5. It takes the few candidates that it found there back to its own cell, where its list is made.
-   Whole lists, which weigh many times more than a query, are thus neither stored nor shuffled.
+5. The candidates found there are lent to the task that the query came from, where its list is made.
+   Queries of one task mostly find the same ones, so far fewer rows go back than were found.
 
-A task never holds more than one cell and a bounded number of queries: a cell with many queries is
-searched by several tasks.
+Queries are only ever shuffled by task, and nothing is joined back to them. A task holds one cell,
+what was lent to it and a bounded number of queries: a cell with many queries is searched by several
+tasks. Equal queries of a task are searched once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from covermill.functions import geometry
-from covermill.functions.columns import constant
+from covermill.functions.columns import constant, quoted
 from covermill.functions.geometry import Box, Cut
 from covermill.functions.vectors import as_lists, as_matrix
 from covermill.operators.joins import lookup, merge_lookup
@@ -46,12 +47,16 @@ _SAMPLE_PER_CUT, _SAMPLE_PER_CELL = 2**16, 64
 # many, cells get larger instead of more numerous.
 _MOST_CELLS = 2**17
 _QUERIES_PER_TASK = (2_000, 50_000)
+# Equal queries share a task if their ids differ only in so many last bits, so none can swamp one.
+_TOGETHER_BITS = 10
 
 LISTS = "id long, distances array<double>, neighbour_ids array<long>"
 _FINDS = "array<struct<distances:double,neighbour_ids:long>>"
 
 # Turns a non-empty column of vectors, in whatever form they travel, into a matrix with a row each.
 Unpack = Callable[[pa.Array | pa.ChunkedArray], np.ndarray]
+# Makes one task's result from its queries and its candidates.
+Search = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -64,10 +69,10 @@ class Numbering:
     def starts(self) -> np.ndarray:
         return np.concatenate([[0], np.cumsum(self.sizes)]).astype(np.int32)
 
-    def one_of(self, group: str) -> Column:
-        """One number of the row's group, drawn by its `id`."""
+    def one_of(self, group: str, by: Column | str = "id") -> Column:
+        """One number of the row's group, the same for rows that are equal in `by`."""
         first, stop = self._ends(group)
-        return first + F.pmod(F.hash("id", F.lit(group)), stop - first)
+        return first + F.pmod(F.hash(by, F.lit(group)), stop - first)
 
     def each_of(self, group: str) -> Column:
         """A generator that repeats a row for every number of its group."""
@@ -105,11 +110,13 @@ def nearest_neighbours(
     slack: float = 0.0,
     cell_size: int = CELL_SIZE,
     unpack: Unpack = as_matrix,
+    carry: Sequence[str] = (),
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """For each query `id`, the `distances` and `neighbour_ids` of its `k` closest candidates.
 
     Both inputs have a unique bigint `id` and a `vector` of finite doubles. Lists are ordered by
-    Euclidean distance, rounded to six decimals, and then by id. Merge equal queries beforehand.
+    Euclidean distance, rounded to six decimals, and then by id.
 
     With `slack` above 0 the search is approximate: it skips places that could bring a neighbour
     closer by only a factor 1 + `slack`, so no distance exceeds the true one by more than that.
@@ -117,44 +124,79 @@ def nearest_neighbours(
 
     Where vectors are computed from something shorter, give that as the `vector` of both inputs,
     and the computation as `unpack`. Only the short form is then shuffled.
+
+    Lists weigh many times more than queries, so avoid joining them. They keep the queries' columns
+    named in `carry`. With `details`, a table with a unique candidate `id`, they also have
+    `neighbour_details`: each `neighbour_id` with its columns there, which are null if it has none.
     """
     if k < 1 or slack < 0 or cell_size < k:
         raise ValueError("The search needs k >= 1, slack >= 0 and cell_size >= k")
-    queries, candidates = queries.select("id", "vector"), candidates.select("id", "vector")
+    # Carried columns travel under names that can't clash with those of the search.
+    hidden = {f"_carried_{at}": name for at, name in enumerate(carry)}
+    queries = queries.select("id", "vector", *carry).toDF("id", "vector", *hidden)
+    candidates = candidates.select("id", "vector")
     eligible = stage(first_per_key(candidates, [F.xxhash64("vector"), "vector"], "id", k))
     placed, cells = _place_candidates(eligible, cell_size, unpack)
+    stocked = placed if details is None else stage(_with_details(placed, details))
+    listed = {"neighbour_ids": "id"} | ({} if details is None else {"neighbour_details": "details"})
 
     def scout(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        points, home = unpack(asked["vector"]), asked["cell"][0].as_py()
+        points, firsts, copies = _distinct(unpack(asked["vector"]))
         stock = unpack(offered.sort_by("id")["vector"]) if len(offered) else points[:0]
         radius = geometry.closest(points, stock, k, math.inf, slack)[2]
+        elsewhere = cells.within(points, radius / (1 + slack), asked["cell"][0].as_py())
         return (
-            asked.select(["id", "vector", "cell"])
-            .append_column("radius", pa.array(radius))
-            .append_column("elsewhere", cells.within(points, radius / (1 + slack), home))
+            asked.append_column("radius", pa.array(radius[copies]))
+            .append_column("elsewhere", elsewhere.take(copies))
+            .append_column("travels", pa.array(firsts[copies] == np.arange(len(asked))))
         )
 
     def search_away(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _closest(asked, offered, k, slack, unpack)
+        offered, points = offered.sort_by("id"), unpack(asked["vector"])
+        _, rows, lengths = _closest(points, asked["radius"].to_numpy(), offered, k, slack, unpack)
+        homes = asked["home"].to_numpy().astype(np.int64).repeat(lengths)
+        homes, rows = np.divmod(np.unique(homes * len(offered) + rows), len(offered))
+        found = offered.drop_columns("task").take(rows)
+        return found.append_column("task", pa.array(homes, pa.int32()))
 
     def search_home(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        lists = _closest(asked, offered, k, 0.0, unpack)
-        for name in ("more", "other_cells", "cell"):
-            lists = lists.append_column(name, asked[name])
+        # Several tasks of one cell may have lent the same candidate.
+        offered = offered.take(np.unique(offered["id"].to_numpy(), return_index=True)[1])
+        points, firsts, copies = _distinct(unpack(asked["vector"]))
+        radius = asked["radius"].to_numpy()[firsts]
+        distances, rows, lengths = _closest(points, radius, offered, k, 0.0, unpack)
+        lists = asked.drop_columns(["vector", "radius", "task"])
+        lists = lists.append_column("distances", as_lists(distances, lengths).take(copies))
+        rows = as_lists(rows, lengths).take(copies).flatten()
+        for name, source in listed.items():
+            values = offered[source].combine_chunks().take(rows)
+            lists = lists.append_column(name, as_lists(values, lengths[copies]))
         return lists
 
     at_home = stage(queries.withColumn("cell", _cell_of(cells.cuts, unpack)))
-    vector = queries.schema["vector"].dataType.simpleString()
-    routes = f"id long, vector {vector}, cell int, radius double, elsewhere array<int>"
-    scouted = stage(search_cells(at_home, placed, scout, routes))
-    visits = scouted.select("id", "vector", "radius", F.explode("elsewhere").alias("cell"))
-    returned = _with_finds(
-        scouted.withColumn("other_cells", F.array_size("elsewhere")).drop("elsewhere"),
-        search_cells(visits, placed, search_away, LISTS),
+    home_tasks = _tasks_for(at_home)
+    together = F.xxhash64("vector", F.shiftright("id", _TOGETHER_BITS))
+    dealt = at_home.withColumn("task", home_tasks.one_of("cell", together))
+    routes = f"{dealt.schema.toDDL()}, radius double, elsewhere array<int>, travels boolean"
+    scouted = stage(_search_tasks(dealt, _copied(placed, home_tasks), home_tasks, scout, routes))
+
+    visits = scouted.where("travels").select(
+        "vector", "radius", F.col("task").alias("home"), F.explode("elsewhere").alias("cell")
+    )
+    away_tasks, own = _tasks_for(visits), _copied(stocked, home_tasks)
+    visits = visits.withColumn("task", away_tasks.one_of("cell", "vector")).drop("cell")
+    lent = _search_tasks(
+        visits, _copied(stocked, away_tasks), away_tasks, search_away, own.schema.toDDL()
     )
-    schema = f"{LISTS}, more {_FINDS}, other_cells int, cell int"
-    lists = search_cells(returned, placed, search_home, schema, counted=scouted)
-    return _best_of(lists, k, "other_cells", "cell")
+
+    arrays = stocked.select(*(F.array(source).alias(name) for name, source in listed.items()))
+    returned = scouted.withColumn("other_cells", F.array_size("elsewhere"))
+    returned = returned.drop("elsewhere", "travels")
+    kept = returned.drop("vector", "radius", "task")
+    schema = f"{kept.schema.toDDL()}, distances array<double>, {arrays.schema.toDDL()}"
+    lists = _search_tasks(returned, own.unionByName(lent), home_tasks, search_home, schema)
+    ordered = lists.select("id", *hidden, "distances", *listed, "other_cells", "cell")
+    return ordered.withColumnsRenamed(hidden)
 
 
 def neighbour_edges(lists: DataFrame, key: str) -> DataFrame:
@@ -167,20 +209,35 @@ def neighbour_edges(lists: DataFrame, key: str) -> DataFrame:
     )
 
 
-def neighbour_averages(lists: DataFrame, candidates: DataFrame, *aggregates: Column) -> DataFrame:
-    """For each query `id`, its number of `neighbours` and aggregates over their rows.
+def neighbour_averages(
+    lists: DataFrame, candidates: DataFrame | None, *aggregates: Column, carry: Sequence[str] = ()
+) -> DataFrame:
+    """For each query `id`, its `carry`, its number of `neighbours` and aggregates over their rows.
 
-    `candidates` has the unique `id` and whatever the aggregates read.
+    `candidates` has the unique `id` and whatever the aggregates read. Give None if the search had
+    them as its `details`, which is cheapest: the pairs are then summed where the lists are made.
 
     The queries of a `cell` mostly share their neighbours. If the lists have one, each such row is
     therefore fetched once per cell, and the pairs are made and summed inside a task.
     """
+    measures = F.count("neighbour_id").alias("neighbours"), *aggregates
+    if candidates is None:
+        described = lists.select("id", *carry, F.inline_outer("neighbour_details"))
+        return described.groupBy("id", *carry).agg(*measures)
     if "cell" in lists.columns:
         described = _described_by_cell(lists, candidates)
     else:
         pairs = lists.select("id", F.explode_outer("neighbour_ids").alias("neighbour_id"))
         described = lookup(pairs, candidates, {"neighbour_id": "id"})
-    return described.groupBy("id").agg(F.count("neighbour_id").alias("neighbours"), *aggregates)
+    averages = described.groupBy("id").agg(*measures)
+    return merge_lookup(lists.select("id", *carry), averages, ["id"]) if carry else averages
+
+
+def _with_details(placed: DataFrame, details: DataFrame) -> DataFrame:
+    """Add the struct `details`: the candidate's id as `neighbour_id`, and its other columns."""
+    rows = details.select("id", F.struct(*map(quoted, details.drop("id").columns)).alias("row"))
+    described = F.struct(F.col("id").alias("neighbour_id"), "row.*").alias("details")
+    return merge_lookup(placed, rows, ["id"]).select(*placed.columns, described)
 
 
 def _described_by_cell(lists: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -294,50 +351,56 @@ def _measure_cells(placed: DataFrame, axes: list[np.ndarray], unpack: Unpack) ->
     )
 
 
-def search_cells(
-    visits: DataFrame,
-    placed: DataFrame,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    counted: DataFrame | None = None,
-) -> DataFrame:
+def search_cells(visits: DataFrame, placed: DataFrame, search: Search, schema: str) -> DataFrame:
     """Bring each visit together with the candidates of its `cell`, in tasks of bounded size.
 
     A cell's visits are dealt among as many tasks as they need, and each gets a copy of the cell.
-    If the visits are costly to compute, give cheaper rows with the same cells to be `counted`.
     """
-    load = dict((visits if counted is None else counted).groupBy("cell").count().collect())
+    tasks = _tasks_for(visits)
+    dealt = visits.withColumn("task", tasks.one_of("cell"))
+    return _search_tasks(dealt, _copied(placed, tasks), tasks, search, schema)
+
+
+def _tasks_for(visits: DataFrame) -> Numbering:
+    """As many tasks for each `cell` as its visits need."""
+    load = dict(visits.groupBy("cell").count().collect())
     counts = np.array([load.get(cell, 0) for cell in range(max(load, default=0) + 1)])
     even_share = counts.sum() / visits.sparkSession.sparkContext.defaultParallelism
-    tasks = Numbering(np.ceil(counts / math.ceil(np.clip(even_share, *_QUERIES_PER_TASK))))
+    return Numbering(np.ceil(counts / math.ceil(np.clip(even_share, *_QUERIES_PER_TASK))))
+
+
+def _copied(placed: DataFrame, tasks: Numbering) -> DataFrame:
+    return placed.withColumn("task", tasks.each_of("cell"))
+
+
+def _search_tasks(
+    visits: DataFrame, candidates: DataFrame, tasks: Numbering, search: Search, schema: str
+) -> DataFrame:
+    """Search the visits and candidates of each `task` in a partition of their own."""
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
-    def per_task(rows: DataFrame, task: Column) -> GroupedData:
-        dealt = rows.withColumn("task", task).repartitionById(max(int(tasks.starts[-1]), 1), "task")
-        return dealt.groupBy("task")
+    def per_task(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(max(int(tasks.starts[-1]), 1), "task").groupBy("task")
 
     def search_task(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return search(asked, offered) if len(asked) else nothing
 
-    asked, offered = per_task(visits, tasks.one_of("cell")), per_task(placed, tasks.each_of("cell"))
-    return asked.cogroup(offered).applyInArrow(search_task, schema)
+    return per_task(visits).cogroup(per_task(candidates)).applyInArrow(search_task, schema)
+
+
+def _distinct(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different points, the first row of each, and for every row which of them it is."""
+    return np.unique(points, axis=0, return_index=True, return_inverse=True)
 
 
 def _closest(
-    asked: pa.Table, offered: pa.Table, k: int, slack: float, unpack: Unpack
-) -> pa.Table:
-    """One task's lists, within each query's `radius`."""
-    offered = offered.sort_by("id")
-    points = unpack(asked["vector"])
+    points: np.ndarray, radius: np.ndarray, offered: pa.Table, k: int, slack: float, unpack: Unpack
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distances and rows that the points find within their `radius`, and how many each does."""
     stock = unpack(offered["vector"]) if len(offered) else points[:0]
-    distances, rows, _ = geometry.closest(points, stock, k, asked["radius"].to_numpy(), slack)
+    distances, rows, _ = geometry.closest(points, stock, k, radius, slack)
     filled = np.isfinite(distances)
-    lists = {
-        "id": asked["id"],
-        "distances": as_lists(distances[filled], filled.sum(axis=1)),
-        "neighbour_ids": as_lists(offered["id"].to_numpy()[rows[filled]], filled.sum(axis=1)),
-    }
-    return pa.table(lists)
+    return distances[filled], rows[filled], filled.sum(axis=1)
 
 
 def merge_lists(first: DataFrame, more: DataFrame, k: int, *carried: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Our own quotes come without competitors' prices. Requests on the comparison site have them, so each
 quote borrows the market figures of the requests that describe the most similar risks.
 
-People ask again and again with the same answers. The search and the averages therefore run once
-per distinct `profile` of features, and a single join hands the outcome to the quotes. A profile is
-a fraction of the size of its scores, so it is what travels, and tasks score it where they need to.
+A quote's `profile` of features is a fraction of the size of its scores, so it is what travels, and
+tasks score it where they need to. The exact search takes along the quotes' days and the requests'
+figures, so that its outcome needs no join.
 """
 
 from __future__ import annotations
@@ -77,8 +77,7 @@ class RiskSpace:
 
     def similar_requests(self, neighbours: int = NEIGHBOURS, slack: float = 0.0) -> DataFrame:
         """Each of the `quotes` with the lists that `nearest_neighbours` finds among requests."""
-        profiles, lists = self._search(neighbours, slack)
-        return self._for_each_quote(profiles, lists.drop("cell"))
+        return self._search(neighbours, slack).drop("cell").withColumnRenamed("id", "job_number")
 
     def hashed_requests(self, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
         """Every `job_number` with the lists that `hashed_neighbours` finds among requests.
@@ -106,23 +105,24 @@ class RiskSpace:
             F.col(REQUEST).alias("id"),
             "offer_count",
             "own_top5",
-            "own_price",
+            F.col("own_price").cast("double").alias("own_price"),
             "pure_premium",
             F.expr("own_price - benchmark_price AS gap"),
             ratio("pure_premium", "price_ht").alias("elr"),
         )
-        profiles, lists = self._search(neighbours, slack, recall)
-        means = neighbour_averages(
-            lists,
-            figures,
+        means = (
             F.avg("offer_count").alias("mean_offers"),
             F.avg(F.col("own_top5").cast("int")).alias("top5_share"),
-            F.avg(F.col("own_price").cast("double")).alias("mean_price"),
+            F.avg("own_price").alias("mean_price"),
             F.avg("pure_premium").alias("mean_pure_premium"),
             ratio(F.sum("gap"), F.count("gap")).alias("mean_gap"),
             F.avg("elr").alias("mean_elr"),
         )
-        return self._for_each_quote(profiles, means)
+        if recall is not None:
+            return self._hashed_averages(figures, means, neighbours, recall)
+        lists = self._search(neighbours, slack, figures)
+        averages = neighbour_averages(lists, None, *means, carry=["quote_day"])
+        return averages.withColumnRenamed("id", "job_number")
 
     def _scored(self, risks: DataFrame) -> DataFrame:
         return pca_scores(risks, self.axes)
@@ -137,19 +137,20 @@ class RiskSpace:
         requests = self.risks.where("origin = 'market'")
         return requests.select(F.col("row_id").alias("id"), self._profile().alias("vector"))
 
-    def _search(
-        self, neighbours: int, slack: float, recall: float | None = None
-    ) -> tuple[DataFrame, DataFrame]:
+    def _search(self, neighbours: int, slack: float, details: DataFrame | None = None) -> DataFrame:
+        queries = self.quotes().withColumnsRenamed({"job_number": "id", "profile": "vector"})
+        options = neighbours, slack, self.cell_size, self._unpack()
+        return nearest_neighbours(queries, self._candidates(), *options, ["quote_day"], details)
+
+    def _hashed_averages(
+        self, figures: DataFrame, means: Sequence[Column], neighbours: int, recall: float
+    ) -> DataFrame:
+        """These averages shuffle a row per neighbour, so they run once per distinct profile."""
         profiles = stage(self.quotes().groupBy("profile").agg(F.min("job_number").alias("id")))
         sides = profiles.withColumnRenamed("profile", "vector"), self._candidates()
-        if recall is not None:
-            return profiles, hashed_neighbours(*sides, neighbours, recall, unpack=self._unpack())
-        lists = nearest_neighbours(*sides, neighbours, slack, self.cell_size, self._unpack())
-        return profiles, lists
-
-    def _for_each_quote(self, profiles: DataFrame, found: DataFrame) -> DataFrame:
+        lists = hashed_neighbours(*sides, neighbours, recall, unpack=self._unpack())
         numbered = merge_lookup(self.quotes(), profiles, ["profile"]).drop("profile")
-        return merge_lookup(numbered, found, ["id"]).drop("id")
+        return merge_lookup(numbered, neighbour_averages(lists, figures, *means), ["id"]).drop("id")
 
 
 class StoredRiskSpace(RiskSpace):

@@ -91,12 +91,14 @@ def weekly_market_funnel(
         .withColumn("conversion_rate", ratio("policies", "viewed"))
     )
     indicators = ("mean_offers", "top5_share", "mean_price", "mean_gap")
+    # Decimals add up to the same in whatever order the search returns the quotes.
+    sums = {name: F.sum(F.col(name).cast("decimal(38, 15)")) for name in indicators}
     weekly_market = (
         jobs.RiskSpace(spark, data_dir)
         .market_indicators(positioned_requests(spark, data_dir))
         .where(F.isnull("quote_day") | (F.col("quote_day") <= report_date))
         .groupBy(week.alias("week_number"))
-        .agg(*(F.avg(name).alias(name) for name in indicators))
+        .agg(*(ratio(sums[name], F.count(name)).alias(name) for name in indicators))
     )
     return lookup(weekly_funnel, weekly_market, ["week_number"], match_nulls=True)
 

@@ -14,6 +14,7 @@ from covermill.operators import pca
 from covermill.operators.features import CODED_FEATURES, NUMERIC_FEATURES
 from covermill.operators.reshape import literal_rows
 from covermill.plans.definitions import sql_definition
+from covermill.plans.market.jobs import positioned_requests
 from covermill.plans.matching import jobs, queries
 from covermill.sources.stored import StoredTable
 from tests.support import (
@@ -235,3 +236,14 @@ def test_the_weekly_funnel_shuffles_no_row_per_neighbour(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as moved:
         weeks = queries.weekly_market_funnel(spark, data_folder("sf0.01")).collect()
     assert max(rows for _, rows in moved) < 4 * sum(week["quotes"] for week in weeks)
+
+
+def test_market_indicators_are_not_joined_back_to_the_quotes(spark, tmp_path):
+    quotes = [{"vh_annual_km": 10 * n} for n in range(2000)]
+    offers = [{"custom_qr_id": n, "km_annuel": 500 * n} for n in range(40)]
+    data_dir = write_tables(tmp_path, submissions=quotes, market_offers=offers)
+    space = jobs.RiskSpace(spark, data_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as moved:
+        found = space.market_indicators(positioned_requests(spark, data_dir)).toArrow()
+    assert_same(found.select(["neighbours", "mean_offers"]), [(20, 1.0)] * len(quotes))
+    assert sum(rows for _, rows in moved) < 4 * len(quotes)

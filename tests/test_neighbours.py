@@ -94,6 +94,26 @@ def test_averages_are_taken_without_shuffling_a_row_per_neighbour(spark):
     assert max(rows for _, rows in moved) < 2000
 
 
+def test_equal_queries_keep_their_own_columns_and_get_their_neighbours_details(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", (60, 60))
+    queries, stock, columns = cloud(1, 300), cloud(2, 600), "id long, vector array<double>"
+    asked = literal_rows(spark, enumerate(queries.tolist()), columns)
+    lists = neighbours.nearest_neighbours(
+        asked.selectExpr("100 * id AS id", "vector", "-id AS task"),
+        literal_rows(spark, enumerate(stock.tolist()), columns),
+        k=10,
+        cell_size=150,
+        carry=["task"],
+        details=spark.range(1, 500).selectExpr("id", "2 * id AS cell"),
+    )
+    sums = neighbours.neighbour_averages(lists, None, F.sum("cell"), carry=["task"])
+    expected = [
+        (100 * n, -n, 10, sum(2 * int(near) for _, near in found if near < 500) or None)
+        for n, found in enumerate(closest_pairs(queries, stock, np.arange(600), 10))
+    ]
+    assert_same(sums, expected)
+
+
 @pytest.mark.parametrize("scale", [1e-4, 1, 1e5])
 def test_the_screen_ranks_no_whole_region_and_loses_no_neighbour(monkeypatch, scale):
     dice, widths, partition = np.random.default_rng(8), [], np.partition
