@@ -7,10 +7,10 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from covermill.functions.columns import aliased, quoted
 from covermill.functions.numbers import finite
@@ -72,10 +72,27 @@ def also_under(rows: DataFrame, column: str, value: str) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(F.col(column).cast("string"), F.lit(value))))
 
 
-def unnest_history(rows: DataFrame, key: str, column: str) -> DataFrame:
+def unnest_history(rows: DataFrame, key: str, column: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per entry of a list of records, with its `entry_index` from 0 and its fields."""
-    entries = rows.select(key, F.posexplode(column).alias("entry_index", "_entry"))
-    return entries.select(key, "entry_index", "_entry.*")
+    entries = rows.select(key, *keep, F.posexplode(column).alias("entry_index", "_entry"))
+    return entries.select(key, *keep, "entry_index", "_entry.*")
+
+
+def unnest_histories(rows: DataFrame, key: str, columns: Sequence[str], label: str) -> DataFrame:
+    """`unnest_history` of several lists in one scan, with each entry's list named in `label`.
+
+    Fields are aligned by name, and null where a list lacks them.
+    """
+    records = {name: rows.schema[name].dataType.elementType for name in columns}
+    fields = (field for record in records.values() for field in record)
+    empty = {field.name: F.array().cast(ArrayType(field.dataType)) for field in fields}
+
+    def aligned(name: str) -> Column:
+        own = {field: F.col(name)[field] for field in records[name].names}
+        return F.arrays_zip(*aliased({**empty, **own})).alias(name)
+
+    lists = rows.unpivot(key, [aligned(name) for name in columns], label, "_entries")
+    return unnest_history(lists, key, "_entries", keep=[label])
 
 
 def nest_history(rows: DataFrame, entries: DataFrame, key: str, column: str) -> DataFrame:

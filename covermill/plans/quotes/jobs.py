@@ -17,7 +17,12 @@ from covermill.operators.linkage import link_people, linkage_quality
 from covermill.operators.patterns import telling_patterns
 from covermill.operators.policies import IS_BOUND
 from covermill.operators.prospects import link_prospects, submission_watchlist
-from covermill.operators.reshape import nest_history, select_columns, unnest_history
+from covermill.operators.reshape import (
+    nest_history,
+    select_columns,
+    unnest_histories,
+    unnest_history,
+)
 from covermill.operators.rules import Rulebook, underwriting_rules
 from covermill.operators.segments import segment_flags
 from covermill.plans.reporting import publish_summary
@@ -72,7 +77,7 @@ REFUSAL_TRAITS = (
     "package_name",
 )
 
-_COPY, _DIGESTS = "submission_snapshot", "range_digests"
+_COPY, _HISTORY, _DIGESTS = "submission_snapshot", "history", "range_digests"
 
 
 def snapshot_submissions(
@@ -94,10 +99,11 @@ def snapshot_submissions(
 
 def store_copy(submissions: DataFrame, output: str, buckets: int | None = None) -> None:
     """Make these submissions the stored copy, in `buckets` by job number and with its digests."""
-    histories = {name: unnest_history(submissions, "job_number", name) for name in HISTORIES}
+    entries = unnest_histories(submissions, "job_number", HISTORIES, _HISTORY)
+    columns = {name: unnest_history(submissions, "job_number", name).columns for name in HISTORIES}
     digests = range_digests(submissions, "job_number").withColumnRenamed("low", "job_number")
-    tables = {"submissions": submissions.drop(*HISTORIES), **histories, _DIGESTS: digests}
-    write_table_set(tables, f"{output}/{_COPY}", "job_number", buckets)
+    tables = {"submissions": submissions.drop(*HISTORIES), _HISTORY: entries, _DIGESTS: digests}
+    write_table_set(tables, f"{output}/{_COPY}", "job_number", buckets, {_HISTORY: columns})
 
 
 def compare_copies(spark: SparkSession, new: str, output: str, old: str | None = None) -> DataFrame:

@@ -7,12 +7,13 @@ Such a table is external: dropping it from the catalog leaves its files alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covermill.functions.columns import quoted
 from covermill.sources.versions import Manifest, Versions
@@ -23,12 +24,20 @@ _IS_PATTERN = "__globPaths__"
 
 
 def write_table_set(
-    tables: Mapping[str, DataFrame], path: str, key: str, buckets: int | None = None
+    tables: Mapping[str, DataFrame],
+    path: str,
+    key: str,
+    buckets: int | None = None,
+    stacked: Mapping[str, Mapping[str, Sequence[str]]] | None = None,
 ) -> None:
     """Publish named Parquet tables at once, in the same `buckets` by `key` and sorted by it.
 
     By default there is a bucket for each partition in which the first table is read.
+
+    An entry named in `stacked` holds several tables that share one scan and one shuffle. Its column
+    of the same name tells them apart, and `stacked` lists their columns. Each gets its own folder.
     """
+    stacked = stacked or {}
     first = next(iter(tables.values()))
     spark, versions = first.sparkSession, Versions(first.sparkSession, path)
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
@@ -36,14 +45,24 @@ def write_table_set(
     folder = versions.next_folder()
 
     def write(name: str) -> None:
-        writer = tables[name].repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        if name in stacked:
+            dealt = _by_table_and_bucket(tables[name], name, list(stacked[name]), key, buckets)
+            writer = dealt.write.partitionBy(name)
+        else:
+            writer = tables[name].repartition(buckets, key).write
+        writer = writer.bucketBy(buckets, key).sortBy(key)
         with _catalog_entry(spark) as entry:
             location = versions.root.qualified(f"{folder}/{name}")
             writer.saveAsTable(entry, "parquet", path=location, **{_IS_PATTERN: "false"})
 
     concurrently(spark, *(partial(write, name) for name in tables))
-    folders = [f"{folder}/{name}" for name in tables]
-    schemas = {name: rows.schema.toNullable().toDDL() for name, rows in tables.items()}
+    folders, schemas = [], {}
+    for name, rows in tables.items():
+        for table, columns in stacked.get(name, {name: rows.columns}).items():
+            folders.append(f"{folder}/{name}" + (f"/{name}={table}" if name in stacked else ""))
+            schemas[table] = rows.select(*map(quoted, columns)).schema.toNullable().toDDL()
+            # Spark makes no folder for a partition without rows.
+            versions.root.create_folder(folders[-1])
     versions.publish(folder, Manifest(folders, schemas, cluster_by=[key], buckets=buckets))
 
 
@@ -67,6 +86,15 @@ def read_table_set(spark: SparkSession, path: str, previous: bool = False) -> di
     return {name: read(columns, folder) for (name, columns), folder in listed}
 
 
+def _by_table_and_bucket(
+    rows: DataFrame, label: str, names: list[str], key: str, buckets: int
+) -> DataFrame:
+    """A partition for each bucket of each stacked table, so that a task sorts just one of them."""
+    place = F.array_position(F.lit(names), F.col(label)) - 1
+    partition = place * buckets + F.pmod(F.hash(key), buckets)
+    return rows.repartitionById(len(names) * buckets, partition.cast("int"))
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """An unused name in the session's catalog, which is freed again afterwards."""

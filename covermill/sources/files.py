@@ -66,6 +66,10 @@ class Folder:
         finally:
             stream.close()
 
+    def create_folder(self, name: str) -> None:
+        """Create a folder, unless it exists."""
+        self._system.mkdirs(self._child(name))
+
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         target = self._child(name)

@@ -8,10 +8,20 @@ import pytest
 
 from covermill.errors import MissingInputError
 from covermill.operators.changes import changed_rows, differing_ranges, range_digests
-from covermill.operators.reshape import literal_rows
+from covermill.operators.reshape import literal_rows, unnest_history
 from covermill.plans.quotes import jobs
+from covermill.schemas import HISTORIES
 from covermill.sources.tables import read_table
-from tests.support import assert_same, data_folder, final_plan, published, settings, table
+from tests.support import (
+    assert_same,
+    data_folder,
+    final_plan,
+    published,
+    rows_scanned,
+    scans,
+    settings,
+    table,
+)
 
 COLUMNS = "id long, a string, b string, list array<struct<x: int, y: int>>"
 
@@ -28,6 +38,38 @@ def test_a_copy_is_restored_without_a_shuffle(spark, tmp_path):
     assert spark.catalog.listTables() == before
 
 
+def test_a_refresh_scans_the_source_once_for_all_histories(spark, tmp_path):
+    submissions = read_table(spark, data_folder("sf0.01"), "submissions")
+    with scans(spark) as found:
+        jobs.store_copy(submissions, str(tmp_path))
+    assert rows_scanned(found, "submissions.parquet") == 3 * submissions.count()
+
+
+def test_a_task_writes_one_bucket_of_one_history(spark, tmp_path):
+    jobs.snapshot_submissions(spark, data_folder("sf0.01"), str(tmp_path), buckets=3)
+    tasks = [file.name.split("-")[1] for file in tmp_path.rglob("history=*/*.parquet")]
+    assert len(tasks) == len(set(tasks)) == 3 * len(HISTORIES)
+
+
+def test_each_stored_history_has_its_own_entries_and_columns(spark, tmp_path):
+    repeated = {"job_number": 7, "previous_insurers": [{"insurer_name": ""}] * 2}
+    quotes = [
+        {"previous_claims": [None, {}, {"amount": 5}], "previous_insurers": []},
+        {"job_number": None, "previous_terminations": [{"reason": "Non paiement"}, None]},
+        {},
+        repeated,
+        repeated,
+    ]
+    submissions = table(spark, "submissions", *quotes)
+    jobs.store_copy(submissions, str(tmp_path), buckets=2)
+    copy = jobs.snapshot_submissions(spark, "nowhere", str(tmp_path), refresh=False)
+    assert [copy[name].count() for name in HISTORIES] == [3, 4, 2, 0]
+    for name in HISTORIES:
+        expected = unnest_history(submissions, "job_number", name)
+        assert copy[name].dtypes == expected.dtypes
+        assert_same(copy[name], expected)
+
+
 def test_the_differing_ranges_hold_every_change_of_a_full_join(spark):
     dice = random.Random(1)
     texts, lists = [None, "", "x"], [None, [], [None], [(None, None)], [(1, None)], [(None, 1)]]
