premium_ledger: write the months without sorting the rows

Symptom: Writing the ledger by month held all of a task's output in memory, about twelve rows per invoice, and spilled once the tasks were large.
Evidence: On 634,115 invoice rows, the Sort that Spark puts before the partitioned write held 285 MB in a task; no other step held over 43 MB.
Fix: build_ledger keeps one file per month open instead of sorting. The open files share one row group's buffer and get smaller dictionaries, so their memory is bounded; the session's settings are restored afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 644 -> 612 s, shuffle 0.26 -> 0.26 GB, spill 1.47 -> 0.00 GB, read 1.48 -> 1.51 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 805 -> 152 MB; at 6 GB of input CPU 2500 -> 2284 s, shuffle 3.39 -> 3.39 GB, spill 12.50 -> 0.00 GB, read 12.73 -> 12.80 GB, longest task 88 -> 79 s, peak JVM execution memory of a task 805 -> 539 MB; with hot keys, at 1 GB of input CPU 607 -> 552 s, shuffle 0.26 -> 0.26 GB, spill 1.47 -> 0.00 GB, read 1.47 -> 1.51 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 805 -> 152 MB.

@@ -18,7 +18,7 @@ from covermill.operators.policies import SEGMENT, policies_of
 from covermill.operators.quotes import risk_bands
 from covermill.plans.reporting import publish_summary
 from covermill.schemas import INVOICES, require_columns
-from covermill.sources.stored import StoredTable, write_report_set, write_table
+from covermill.sources.stored import StoredTable, open_partitions, write_report_set, write_table
 from covermill.sources.tables import Inbox, conform, read_table
 from covermill.workspace import concurrently, materialize, stage
 
@@ -92,7 +92,8 @@ def build_ledger(
     shares = ledger.invoice_shares(invoices, calendar, ledger.checked_census(invoices, calendar))
     entries = ledger.premium_ledger(stage(shares), calendar)
     stamped = entries.withColumn("run_date", F.lit(run_date))
-    return write_table(stamped, f"{output}/premium_ledger", ["accounting_period"])
+    with open_partitions(spark, calendar.size):
+        return write_table(stamped, f"{output}/premium_ledger", ["accounting_period"])
 
 
 def read_policies(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

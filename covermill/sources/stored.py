@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import reduce
+from threading import RLock
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -27,6 +29,9 @@ _MOST_LISTED_KEYS = 1000
 # Spark hands Parquet a list of up to this many values one by one, and of a longer one the range.
 _KEYS_PER_LIST = 10
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What Parquet buffers for one open file by default: a row group, and per column a page.
+_ROW_GROUP_BYTES, _PAGE_BYTES = 128 * 2**20, 2**20
+_CHANGING_SETTINGS = RLock()
 
 
 class StoredTable:
@@ -225,6 +230,37 @@ def write_table_and_report(
     return table
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let tasks write up to `count` partitions side by side, instead of sorting all their rows.
+
+    The open files share the row group that one would buffer, and get smaller pages and
+    dictionaries, so what a task holds doesn't grow with its rows. Spark has no such option for a
+    single write, so it applies to all writes of the session until the block ends.
+    """
+    row_group = _ROW_GROUP_BYTES // count
+    page = min(row_group // 16, _PAGE_BYTES)
+    settings = {
+        # Spark goes back to sorting as soon as this many files are open.
+        "spark.sql.maxConcurrentOutputFileWriters": count + 1,
+        "parquet.block.size": row_group,
+        "parquet.page.size": page,
+        "parquet.dictionary.page.size": page,
+    }
+    with _CHANGING_SETTINGS:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def _matching(batch: DataFrame, column: Column) -> Column:
     """A condition that holds at least for the batch's values of a column."""
     values = [value for (value,) in batch.select(column).distinct().take(_MOST_LISTED_KEYS + 1)]

@@ -157,6 +157,13 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def last_plan(spark: SparkSession) -> str:
+    """The physical plan of the query or write that the session ran last."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return runs.last().physicalPlanDescription()
+
+
 def scans(spark: SparkSession) -> AbstractContextManager[list[tuple[str, int]]]:
     """Afterwards, the description and the number of rows of each file scan in the block."""
     return plan_steps(spark, ("Scan parquet", "Scan csv"))

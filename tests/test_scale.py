@@ -18,10 +18,23 @@ from covermill.operators.periods import Calendar
 from covermill.operators.prospects import cell_weights
 from covermill.operators.rules import underwriting_rules
 from covermill.operators.segments import segment_flags
-from covermill.plans.accounting.jobs import merge_invoice_batches, refresh_ledger_batches
+from covermill.plans.accounting.jobs import (
+    build_ledger,
+    merge_invoice_batches,
+    refresh_ledger_batches,
+)
 from covermill.plans.funnel import layouts
+from covermill.sources.stored import open_partitions
 from covermill.sources.tables import read_table
-from tests.support import data_folder, final_plan, rows_scanned, scans, settings
+from tests.support import (
+    assert_same,
+    data_folder,
+    final_plan,
+    last_plan,
+    rows_scanned,
+    scans,
+    settings,
+)
 
 DAY = date(2023, 6, 20)
 
@@ -150,6 +163,24 @@ def test_the_ledger_generates_its_months_instead_of_joining_them(sample):
     assert not re.search("Python|NestedLoop|Cartesian|Window|bill_date", plan)
 
 
+def test_the_ledger_is_written_by_month_without_a_sort(spark, awkward_dir, tmp_path):
+    stored = build_ledger(spark, awkward_dir, str(tmp_path), DAY)
+    plan = last_plan(spark)
+    assert "WriteFiles" in plan and "Generate" in plan and "Sort" not in plan
+    shares = ledger.invoice_shares(read_table(spark, awkward_dir, "invoices"), Calendar())
+    assert_same(stored.drop("run_date"), ledger.premium_ledger(shares, Calendar()))
+
+
+def test_open_partitions_share_one_buffer_and_leave_the_settings_as_they_were(spark):
+    with settings(spark, {"parquet.page.size": "4096"}):
+        before = spark.conf.getAll
+        with pytest.raises(OSError), open_partitions(spark, 32):
+            assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "33"
+            assert int(spark.conf.get("parquet.block.size")) == 4 * 2**20
+            raise OSError("stopped by the test")
+        assert spark.conf.getAll == before
+
+
 def test_requests_are_summarized_in_one_shuffle(sample):
     plan = final_plan(market.request_summary(sample("market_offers")))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
