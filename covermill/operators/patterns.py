unexplained_refusals: count patterns as numbers, not text arrays

Symptom: The search for refusal patterns took 706 CPU seconds per GB of submissions, nearly all in the JVM.
Evidence: On 1,000,000 submissions, the two stages that count pairs and triples of traits took 36 of 42 JVM seconds. For every combination they copied, hashed and joined arrays of texts.
Fix: telling_patterns numbers the traits that can still be extended, counts combinations as integer columns and spells out only those it returns. A triple is dropped before it is counted if one of its pairs is rare or already qualifies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 697 -> 330 s, shuffle 0.32 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.24 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2328 -> 684 s, shuffle 1.83 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.31 GB, longest task 108 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 793 -> 320 s, shuffle 0.32 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.24 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -6,14 +6,18 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from covermill.functions.columns import Expression, as_column, quoted
+from covermill.functions.columns import Expression, as_column, constant, quoted
+from covermill.functions.conditions import recode
 from covermill.functions.numbers import ratio, totals
 from covermill.workspace import stage
 
+_TALLIES = ("row_count", "cases")
+
 
 def telling_patterns(
     rows: DataFrame,
@@ -33,40 +37,47 @@ def telling_patterns(
     Patterns grow by a trait at a time, and only from parts that have enough cases without yet
     qualifying. The rows of one choice of columns fall into disjoint patterns, so each choice has at
     most 1 / `min_share` such parts, whatever the size of the table, and they can be broadcast.
+    The traits that can be extended are numbered, and longer patterns counted as columns of numbers.
     """
     if not 0 < min_share <= 1 or max_traits < 1:
         raise ValueError("The share must lie in (0, 1], and a pattern needs a trait")
     tallies = [F.count("*").alias("row_count"), F.count_if(as_column(outcome)).alias("cases")]
-    texts = [F.concat(F.lit(f"{name}="), F.col(quoted(name)).cast("string")) for name in traits]
+    values = [f"value_{place}" for place in range(len(traits))]
     cells = stage(
         rows.groupBy(*map(quoted, traits))
         .agg(F.struct(*tallies).alias("_tallies"))
-        .select(F.sort_array(F.array_compact(F.array(*texts))).alias("rest"), "_tallies.*")
+        .select(*(F.col(quoted(name)).cast("string") for name in traits), "_tallies.*")
+        .toDF(*values, *_TALLIES)
     )
-    size, cases = cells.agg(*totals(["row_count", "cases"])).first()
+    size, cases = cells.agg(*totals(_TALLIES)).first()
     least = max(min_cases, math.ceil(Fraction(str(min_share)) * cases), 1)
     times, over = Fraction(str(min_lift)).as_integer_ratio()
     qualifies = F.expr(f"cases * {size * over}BD >= row_count * {cases * times}BD")
 
-    found, held, extensible = [], cells.selectExpr("*", "slice(rest, 1, 0) AS traits"), None
-    for length in range(1, max_traits + 1):
-        held = held.selectExpr("*", "posexplode(rest) AS (place, trait)").selectExpr(
-            "array_append(traits, trait) AS traits",
-            "slice(rest, place + 2, size(rest)) AS rest",
-            "row_count",
-            "cases",
-        )
-        counted = held.groupBy("traits").agg(*totals(["row_count", "cases"]))
-        counted = counted.where(F.col("cases") >= least)
-        for left_out in range(length - 1):
-            part = F.array_remove("traits", F.col("traits")[left_out])
-            counted = counted.join(extensible, part == F.col("part"), "left_semi")
-        counted = stage(counted)
-        found.append(counted.where(qualifies))
-        extensible = F.broadcast(counted.where(~qualifies).selectExpr("traits AS part"))
-        held = held.join(extensible, F.col("traits") == F.col("part"), "left_semi")
-        if length == 1:
-            held = _only(held, [part[0] for (part,) in extensible.collect()])
+    def common(held: DataFrame, by: Sequence[str]) -> DataFrame:
+        return stage(held.groupBy(*by).agg(*totals(_TALLIES)).where(F.col("cases") >= least))
+
+    held = cells.select(*_TALLIES, F.posexplode(F.array(*values)).alias("place", "value"))
+    trait = F.concat(F.lit([f"{name}=" for name in traits])[F.col("place")], "value")
+    singles = common(held.dropna(), ["place", "value"]).withColumn("trait", trait)
+    found = [singles.where(qualifies).select(F.array("trait").alias("traits"), *_TALLIES)]
+    usable = singles.where(~qualifies).collect()
+    names = constant([single.trait for single in usable], "array<string>")
+
+    pattern, extensible = ["code_1"], None
+    held = _only(cells, values, usable).withColumn("code_1", F.explode("codes")).where("code_1 > 0")
+    for length in range(2, max_traits + 1):
+        # Codes only ascend, so a cell yields each of its patterns once.
+        pattern.append(f"code_{length}")
+        held = held.withColumn(pattern[-1], F.explode("codes"))
+        held = held.where(F.col(pattern[-1]) > F.col(pattern[-2]))
+        if extensible is not None:
+            for part in combinations(pattern, length - 1):
+                held = held.join(F.broadcast(extensible.toDF(*part)), list(part), "left_semi")
+        counted = common(held, pattern)
+        spelled = F.sort_array(F.array(*(F.element_at(names, F.col(code)) for code in pattern)))
+        found.append(counted.where(qualifies).select(spelled.alias("traits"), *_TALLIES))
+        extensible = counted.where(~qualifies).select(*pattern)
 
     share = ratio("cases", "row_count")
     return reduce(DataFrame.union, found).select(
@@ -79,6 +90,13 @@ def telling_patterns(
     )
 
 
-def _only(held: DataFrame, traits: list[str]) -> DataFrame:
-    """Let patterns grow by these traits alone, so that rare values are never combined."""
-    return held.withColumn("rest", F.filter("rest", lambda trait: trait.isin(traits)))
+def _only(cells: DataFrame, values: Sequence[str], traits: Sequence[Row]) -> DataFrame:
+    """Let patterns grow by these traits alone, so that rare values are never combined.
+
+    A cell's `codes` hold the number of each of its traits in that list, from 1, and 0 for others.
+    """
+    numbers = [{} for _ in values]
+    for number, trait in enumerate(traits, 1):
+        numbers[trait.place][trait.value] = number
+    codes = (recode(name, own, "int") for name, own in zip(values, numbers, strict=True))
+    return cells.select(*_TALLIES, F.array(*codes).alias("codes"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from datetime import datetime
 from functools import reduce
@@ -19,7 +20,7 @@ from covermill.operators.patterns import telling_patterns
 from covermill.operators.reshape import literal_rows
 from covermill.operators.rules import Rulebook
 from covermill.plans.quotes.jobs import find_missing_rules
-from tests.support import assert_same, published, rows_of, write_tables
+from tests.support import assert_same, published, rows_of, shuffles, write_tables
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -83,6 +84,28 @@ def test_patterns_equal_a_search_of_all_combinations(spark, max_traits, min_lift
     assert telling_patterns(table.limit(0), names, "hit").isEmpty()
 
 
+def test_longer_patterns_are_counted_as_numbers(spark):
+    rows = spark.range(64).selectExpr("id % 2 AS a", "id % 4 < 2 AS b", "id % 8 < 4 AS c", "id")
+    with shuffles(spark) as found:
+        assert telling_patterns(rows, ["a", "b", "c"], "id % 8 = 0", 8).count() == 1
+    keys = [re.sub(r"#\d+", "", description) for description, _ in found]
+    assert any("hashpartitioning(code_1, code_2, code_3," in key for key in keys)
+    assert not any("hashpartitioning(traits" in key for key in keys)
+
+
+def test_patterns_of_empty_odd_and_missing_texts(spark):
+    odd = 'é "\\ & ='
+    rows = [("", odd, True), ("", "x", False), ("x", odd, False), (None, None, True)] * 5
+    rows += [("x", "x", None)] * 5
+    table = literal_rows(spark, rows, "z string, a string, hit boolean")
+    found = telling_patterns(table, ["z", "a"], "hit")
+    assert_same(found, [(f"a={odd} & z=", 2, 5, 5, 1.0, 2.5)])
+    assert telling_patterns(table, ["z", "a"], "hit", max_traits=1).isEmpty()
+    assert telling_patterns(table, ["z", "a"], "false").isEmpty()
+    singles = telling_patterns(table, ["z", "a"], "hit", min_lift=1.25)
+    assert rows_of(singles, "pattern") == [(f"a={odd}",), ("z=",)]
+
+
 def test_a_missing_rule_shows_until_the_rulebook_has_it(spark, tmp_path):
     called = {"carrier_quote_id": "c", "has_formulas": True}
     quotes = [{**called, "vh_parking": "Garage"}] * 20 + [{"vh_parking": "Field"}] * 9
